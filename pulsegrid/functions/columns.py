@@ -1,7 +1,12 @@
-"""Small helpers shared by the column expressions."""
+"""Small helpers shared by the column expressions.
+
+Long formulas in this package are written as Spark SQL text. That reads better than a chain of ``Column``
+operators, and each of those operators would be several calls into the JVM.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from functools import reduce
 from operator import and_, or_
@@ -11,6 +16,9 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# A column name, a SQL expression, or a number.
+Sql = str | float
+
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -21,6 +29,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def term(value: Sql) -> str:
+    """A value as an operand for a SQL formula. Numbers become doubles; a bare ``0.1`` would be a decimal."""
+    text = value if isinstance(value, str) else f"{float(value)!r}D"
+    return text if re.fullmatch(r"[\w.]+", text) else f"({text})"
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 
@@ -36,13 +50,13 @@ def fails(condition: Column) -> Column:
 
 def first_failure(checks: dict[str, Column]) -> Column:
     """The name of the first check that a row doesn't pass, or null if it passes all."""
-    return F.coalesce(*(F.when(fails(passes), name) for name, passes in checks.items()))
+    return F.coalesce(*(F.when(passes, None).otherwise(name) for name, passes in checks.items()))
 
 
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
-def integers_between(first: Column, last: Column) -> Column:
+def integers_between(first: str, last: str) -> Column:
     """The array from ``first`` to ``last``. Unlike ``sequence`` it never counts down: a reversed range is null."""
-    return F.when(first <= last, F.sequence(first, last))
+    return F.expr(f"IF({first} <= {last}, sequence({first}, {last}), NULL)")

@@ -1,7 +1,7 @@
 """GeoJSON geometries to and from nested arrays, parsed in the JVM.
 
 All supported kinds are brought to the nesting of a MultiPolygon, called a *shape* here: polygons, rings,
-positions, numbers.
+positions, numbers. The arguments are column names.
 """
 
 from __future__ import annotations
@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.geometry import Box
-from pulsegrid.functions.grid import is_placed
+from pulsegrid.functions.geometry import WORLD, Box, in_box
 
 # The supported geometry types: how deeply their coordinates nest, and the fewest positions of a line or ring.
 NESTING = {"Point": 1, "LineString": 2, "Polygon": 3, "MultiPolygon": 4}
@@ -18,73 +17,68 @@ FEWEST_POSITIONS = {"Point": 1, "LineString": 2, "Polygon": 4, "MultiPolygon": 4
 POLYGON_KINDS = ("Polygon", "MultiPolygon")
 SRID = 4326
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def header(text: Column) -> Column:
+def header(text: str) -> Column:
     """A struct with the ``type`` member of a text, or null unless the text is exactly one JSON object.
 
     ``from_json`` ignores whatever follows the first value. So the text is parsed inside an array that ends with
     the text's own digest, which is only reached in second place if nothing else came between.
     """
-    digest = F.md5(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"type":"'), digest, F.lit('"}]'))
-    parsed = F.array(F.from_json(wrapped, "array<struct<type: string>>", _STRICT))
-    whole = F.filter(parsed, lambda values: F.get(values, 1).type == digest)
-    return F.get(F.get(whole, 0), 0)
+    digest = f"string(xxhash64({text}))"
+    wrapped = f"""concat('[', {text}, ',{{"type":"', {digest}, '"}}]')"""
+    parsed = f"from_json({wrapped}, 'array<struct<type: string>>', {_STRICT})"
+    return F.expr(f"transform(array({parsed}), pair -> IF(get(pair, 1).type = {digest}, get(pair, 0), NULL))[0]")
 
 
-def shape(text: Column, kind: Column) -> Column:
+def shape(text: str, kind: str) -> Column:
     """The coordinates of a geometry, or null if they don't nest as its kind demands."""
-    choices = []
-    for name, depth in NESTING.items():
-        nested = F.from_json(text, f"coordinates {'array<' * depth}double{'>' * depth}", _STRICT).coordinates
-        for _ in range(NESTING["MultiPolygon"] - depth):
-            nested = F.array(nested)
-        choices.append(F.when(kind == name, nested))
-    return F.coalesce(*choices)
 
+    def parsed(depth: int) -> str:
+        schema, missing = f"coordinates {'array<' * depth}double{'>' * depth}", NESTING["MultiPolygon"] - depth
+        return f"{'array(' * missing}from_json({text}, '{schema}', {_STRICT}).coordinates{')' * missing}"
 
-def is_well_formed(polygons: Column, kind: Column) -> Column:
-    """Whether a shape has no empty list, enough positions, closed rings and only positions on the globe."""
-    fewest = F.coalesce(*(F.when(kind == name, count) for name, count in FEWEST_POSITIONS.items()))
-
-    def position_ok(numbers: Column) -> Column:
-        return is_placed(F.get(numbers, 0), F.get(numbers, 1)) & F.forall(numbers, lambda number: number.isNotNull())
+    return F.expr(_by_kind(kind, {name: parsed(depth) for name, depth in NESTING.items()}))
 
-    def ring_ok(ring: Column) -> Column:
-        closed = F.slice(F.get(ring, 0), 1, 2) == F.slice(F.try_element_at(ring, F.lit(-1)), 1, 2)
-        return (F.size(ring) >= fewest) & F.forall(ring, position_ok) & (~kind.isin(*POLYGON_KINDS) | closed)
 
-    return (F.size(polygons) > 0) & F.forall(polygons, lambda rings: (F.size(rings) > 0) & F.forall(rings, ring_ok))
+def is_well_formed(shape: str, kind: str) -> Column:
+    """Whether a shape has no empty list, enough positions, closed rings and only positions on the globe."""
+    return F.expr(
+        f"""size({shape}) > 0 AND forall({shape}, rings -> size(rings) > 0 AND forall(rings, ring ->
+            size(ring) >= {_by_kind(kind, FEWEST_POSITIONS)}
+            AND forall(ring, p -> {in_box(WORLD, "get(p, 0)", "get(p, 1)")} AND forall(p, n -> n IS NOT NULL))
+            AND ({kind} NOT IN {POLYGON_KINDS} OR slice(get(ring, 0), 1, 2) = slice(try_element_at(ring, -1), 1, 2))
+        ))"""
+    )
 
 
-def positions(polygons: Column) -> Column:
-    return F.flatten(F.flatten(polygons))
+def position_count(shape: str) -> Column:
+    return F.expr(f"size(flatten(flatten({shape})))")
 
 
-def envelope(polygons: Column) -> Box:
-    xs = F.transform(positions(polygons), lambda position: position[0])
-    ys = F.transform(positions(polygons), lambda position: position[1])
-    return Box(F.array_min(xs), F.array_min(ys), F.array_max(xs), F.array_max(ys))
+def envelope(shape: str) -> Box:
+    xs, ys = (f"transform(flatten(flatten({shape})), p -> p[{axis}])" for axis in (0, 1))
+    return Box(f"array_min({xs})", f"array_min({ys})", f"array_max({xs})", f"array_max({ys})")
 
 
-def edges(polygons: Column) -> Column:
+def edges(shape: str) -> Column:
     """A well-formed shape as the parts that the geometry predicates take."""
-
-    def ring_edges(ring: Column) -> Column:
-        def edge(start: Column, place: Column) -> Column:
-            end = F.coalesce(F.get(ring, place + 1), start)
-            return F.struct(start[0].alias("x1"), start[1].alias("y1"), end[0].alias("x2"), end[1].alias("y2"))
-
-        return F.transform(F.slice(ring, 1, F.greatest(F.size(ring) - 1, F.lit(1))), edge)
-
-    return F.transform(polygons, lambda rings: F.flatten(F.transform(rings, ring_edges)))
+    end = "coalesce(get(ring, n + 1), p)"
+    return F.expr(
+        f"""transform({shape}, rings -> flatten(transform(rings, ring ->
+            transform(slice(ring, 1, greatest(size(ring) - 1, 1)), (p, n) ->
+                struct(p[0] AS x1, p[1] AS y1, {end}[0] AS x2, {end}[1] AS y2)))))"""
+    )
 
 
 def box_polygon(box: Box) -> Column:
     """A box as a GeoJSON Polygon, anticlockwise from its south-east corner."""
     west, south, east, north = box
     corners = ((east, south), (east, north), (west, north), (west, south), (east, south))
-    ring = F.array(*(F.array(x, y) for x, y in corners))
-    return F.struct(F.lit("Polygon").alias("type"), F.array(ring).alias("coordinates"))
+    ring = ", ".join(f"array({x}, {y})" for x, y in corners)
+    return F.expr(f"struct('Polygon' AS type, array(array({ring})) AS coordinates)")
+
+
+def _by_kind(kind: str, choices: dict[str, object]) -> str:
+    return f"CASE {kind} " + " ".join(f"WHEN '{name}' THEN {value}" for name, value in choices.items()) + " END"

@@ -1,20 +1,18 @@
-"""Planar geometry in degrees, as built-in Spark expressions.
+"""Planar geometry in degrees, as Spark SQL text that nests, and that ``where`` and ``expr`` accept.
 
-A geometry is a list of *parts*, each a list of edges: one part per polygon with the edges of all its rings,
+A geometry is an array of *parts*, each an array of edges: one part per polygon with the edges of all its rings,
 one part for a line, and one edge of length zero for a point.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.columns import ColumnOrName, any_of, as_column, clamp
+from pulsegrid.functions.columns import ColumnOrName, Sql, term
 
 # Far above the rounding error of coordinates and far below their precision. Coarse filters widen by this much
 # so that they never reject what the exact test would accept.
@@ -24,35 +22,77 @@ _ON_RING = 1 << 32
 
 
 class Box(NamedTuple):
-    """A closed rectangle whose bounds are numbers or columns."""
+    """A closed rectangle whose bounds are numbers or SQL."""
 
-    xmin: Column | float
-    ymin: Column | float
-    xmax: Column | float
-    ymax: Column | float
+    xmin: Sql
+    ymin: Sql
+    xmax: Sql
+    ymax: Sql
 
     @classmethod
     def of_columns(cls, prefix: str = "") -> Box:
-        return cls(*(F.col(prefix + name) for name in cls._fields))
+        return cls(*(prefix + name for name in cls._fields))
 
-    def widened(self, margin: Column | float) -> Box:
+    @classmethod
+    def around(cls, x: Sql, y: Sql, radius: Sql) -> Box:
+        """A box that surely holds a disc."""
+        return cls(x, y, x, y).widened(radius).widened(SLACK)
+
+    def widened(self, margin: Sql) -> Box:
+        if any(isinstance(value, str) for value in (*self, margin)):
+            return Box(*(f"{term(bound)} {sign} {term(margin)}" for bound, sign in zip(self, "--++")))
         return Box(self.xmin - margin, self.ymin - margin, self.xmax + margin, self.ymax + margin)
 
+    def nearest_to(self, x: Sql, y: Sql) -> tuple[str, str]:
+        """The point of this box that is nearest to a position."""
+        west, south, east, north = map(term, self)
+        return f"least(greatest({term(x)}, {west}), {east})", f"least(greatest({term(y)}, {south}), {north})"
+
+    def clamped_into(self, outer: Box) -> Box:
+        return Box(*outer.nearest_to(self.xmin, self.ymin), *outer.nearest_to(self.xmax, self.ymax))
+
     def named(self, prefix: str = "") -> dict[str, Column]:
         """The bounds as an argument for ``DataFrame.withColumns``."""
-        return {prefix + name: F.lit(bound) for name, bound in zip(self._fields, self)}
+        return {prefix + name: F.expr(term(bound)) for name, bound in zip(self._fields, self)}
 
 
 class Edge(NamedTuple):
-    x1: float
-    y1: float
-    x2: float
-    y2: float
+    """A directed segment whose ends are numbers or SQL."""
+
+    x1: Sql
+    y1: Sql
+    x2: Sql
+    y2: Sql
+
+    @classmethod
+    def of_struct(cls, name: str) -> Edge:
+        return cls(*(f"{name}.{field}" for field in cls._fields))
+
+    def box(self) -> Box:
+        x1, y1, x2, y2 = map(term, self)
+        return Box(f"least({x1}, {x2})", f"least({y1}, {y2})", f"greatest({x1}, {x2})", f"greatest({y1}, {y2})")
+
+    def side(self, x: Sql, y: Sql) -> str:
+        """Positive for a position to the left of the edge, negative to its right and zero on its line."""
+        x1, y1, x2, y2 = map(term, self)
+        return f"({x2} - {x1}) * ({term(y)} - {y1}) - ({y2} - {y1}) * ({term(x)} - {x1})"
+
+    def distance_to(self, x: Sql, y: Sql) -> str:
+        """From a position to the nearest point of the edge, which may have length zero."""
+        x, y, x1, y1, x2, y2 = map(term, (x, y, *self))
+        return f"""CASE
+            WHEN ({x} - {x1}) * ({x2} - {x1}) + ({y} - {y1}) * ({y2} - {y1}) <= 0
+                THEN sqrt({squared_distance(x, y, x1, y1)})
+            WHEN ({x} - {x2}) * ({x2} - {x1}) + ({y} - {y2}) * ({y2} - {y1}) >= 0
+                THEN sqrt({squared_distance(x, y, x2, y2)})
+            ELSE abs({self.side(x, y)}) / hypot({x2} - {x1}, {y2} - {y1}) END"""
 
 
 BOUNDS = Box._fields
 WORLD = Box(-180.0, -90.0, 180.0, 90.0)
 
+_EDGE = Edge.of_struct("edge")
+
 
 def extent(x: ColumnOrName = "longitude", y: ColumnOrName = "latitude") -> list[Column]:
     """Aggregates for the box around a group of positions."""
@@ -61,101 +101,85 @@ def extent(x: ColumnOrName = "longitude", y: ColumnOrName = "latitude") -> list[
 
 def merged_extent() -> list[Column]:
     """Aggregates for the box around a group of boxes."""
-    return [extreme(name).alias(name) for extreme, name in zip((F.min, F.min, F.max, F.max), BOUNDS)]
+    return [F.expr(f"{name[1:]}({name}) AS {name}") for name in BOUNDS]
 
 
-def in_box(box: Box, x: ColumnOrName = "longitude", y: ColumnOrName = "latitude") -> Column:
-    return as_column(x).between(box.xmin, box.xmax) & as_column(y).between(box.ymin, box.ymax)
+def in_box(box: Box, x: Sql = "longitude", y: Sql = "latitude") -> str:
+    return boxes_meet(Box(x, y, x, y), box)
 
 
-def boxes_meet(a: Box, b: Box) -> Column:
-    return (a.xmin <= b.xmax) & (a.xmax >= b.xmin) & (a.ymin <= b.ymax) & (a.ymax >= b.ymin)
+def boxes_meet(a: Box, b: Box) -> str:
+    a, b = Box(*map(term, a)), Box(*map(term, b))
+    return f"({a.xmax} >= {b.xmin} AND {a.xmin} <= {b.xmax} AND {a.ymax} >= {b.ymin} AND {a.ymin} <= {b.ymax})"
 
 
-def squared_length(dx: Column, dy: Column) -> Column:
-    return dx * dx + dy * dy
+def squared_distance(x1: Sql, y1: Sql, x2: Sql, y2: Sql) -> str:
+    return _squared_length(f"({term(x1)} - {term(x2)})", f"({term(y1)} - {term(y2)})")
 
 
-def least_squared_distance(box: Box, x: Column, y: Column) -> Column:
+def least_squared_distance(box: Box, x: Sql, y: Sql) -> str:
     """From a position to the nearest point of a box."""
-    zero = F.lit(0.0)
-    return squared_length(F.greatest(box.xmin - x, x - box.xmax, zero), F.greatest(box.ymin - y, y - box.ymax, zero))
+    return squared_distance(*box.nearest_to(x, y), x, y)
 
 
-def greatest_squared_distance(box: Box, x: Column, y: Column) -> Column:
+def greatest_squared_distance(box: Box, x: Sql, y: Sql) -> str:
     """From a position to the farthest corner of a box."""
-    return squared_length(F.greatest(x - box.xmin, box.xmax - x), F.greatest(y - box.ymin, box.ymax - y))
+    x, y, west, south, east, north = map(term, (x, y, *box))
+    return _squared_length(f"greatest({x} - {west}, {east} - {x})", f"greatest({y} - {south}, {north} - {y})")
 
 
-def is_radius(radius: ColumnOrName) -> Column:
+def is_radius(radius: str) -> str:
     """Whether a search radius can find anything. Spark orders NaN above all numbers, so it needs its own test."""
-    return (as_column(radius) >= 0) & ~F.isnan(radius)
+    return f"({radius} >= 0 AND NOT isnan({radius}))"
 
 
-def distance_to_edge(edge: Column, x: Column, y: Column) -> Column:
-    """From a position to the nearest point of a segment, which may have length zero."""
-    dx, dy, px, py = edge.x2 - edge.x1, edge.y2 - edge.y1, x - edge.x1, y - edge.y1
-    along = clamp(F.coalesce(F.try_divide(px * dx + py * dy, squared_length(dx, dy)), F.lit(0.0)), 0.0, 1.0)
-    return F.sqrt(squared_length(px - along * dx, py - along * dy))
-
-
-def edge_box(edge: Column | Edge) -> Box:
-    low, high = (F.least, F.greatest) if isinstance(edge, Column) else (min, max)
-    x1, y1, x2, y2 = edge.x1, edge.y1, edge.x2, edge.y2
-    return Box(low(x1, x2), low(y1, y2), high(x1, x2), high(y1, y2))
-
-
-def edges_in_band(parts: Column, south: Column, north: Column) -> Column:
+def edges_in_band(parts: str, south: Sql, north: Sql) -> str:
     """Keep the edges that reach a band of latitudes. Inside the band, all predicates answer as before."""
+    south, north = term(south), term(north)
+    reaches = f"IF(edge.y1 < {south}, edge.y2 >= {south}, edge.y1 <= {north} OR edge.y2 <= {north})"
+    return f"filter(transform({parts}, edges -> filter(edges, edge -> {reaches})), edges -> size(edges) > 0)"
 
-    def reaches(edge: Column) -> Column:
-        return (F.least(edge.y1, edge.y2) <= north) & (F.greatest(edge.y1, edge.y2) >= south)
-
-    return F.transform(parts, lambda edges: F.filter(edges, reaches))
 
-
-def contains(polygons: Column | Sequence[Sequence[Edge]], x: Column, y: Column) -> Column:
+def contains(polygons: str | Sequence[Sequence[Edge]], x: Sql = "longitude", y: Sql = "latitude") -> str:
     """Whether a position lies on any ring, or inside any one polygon by the even-odd rule.
 
     Edges given as Python values are unrolled into plain arithmetic, which stays in whole-stage code generation.
     """
-
-    def inside(score: Column) -> Column:
-        return score.bitwiseAND(-_ON_RING | 1) != 0
-
-    if not isinstance(polygons, Column):
-        return any_of(inside(reduce(add, (_ray_score(edge, x, y) for edge in edges))) for edges in polygons)
-    zero = F.lit(0).cast("bigint")
-    return F.exists(polygons, lambda edges: inside(F.aggregate(edges, zero, lambda n, e: n + _ray_score(e, x, y))))
+    on_ring_or_odd = -_ON_RING | 1
+    if isinstance(polygons, str):
+        score = f"aggregate(edges, 0L, (score, edge) -> score + {_ray_score(_EDGE, x, y)})"
+        return f"exists({polygons}, edges -> {score} & {on_ring_or_odd} != 0)"
+    scores = (" + ".join(_ray_score(edge, x, y) for edge in edges) for edges in polygons)
+    return "(" + " OR ".join(f"({score}) & {on_ring_or_odd} != 0" for score in scores) + ")"
 
 
-def outline_meets(parts: Column, box: Box) -> Column:
-    """Whether any edge shares a point with a closed box."""
-    return F.exists(parts, lambda edges: F.exists(edges, lambda edge: _edge_meets(edge, box)))
+def outline_meets(parts: str, box: Box) -> str:
+    """Whether any edge shares a point with a closed box: their boxes meet, and the corners aren't all on one side."""
+    sides = ", ".join(_EDGE.side(x, y) for x in (box.xmin, box.xmax) for y in (box.ymin, box.ymax))
+    edge_meets = f"{boxes_meet(box, _EDGE.box())} AND least({sides}) <= 0 AND greatest({sides}) >= 0"
+    return f"exists({parts}, edges -> exists(edges, edge -> {edge_meets}))"
 
 
-def meets(parts: Column, filled: Column | bool, box: Box) -> Column:
+def meets(parts: str, filled: str, box: Box) -> str:
     """Whether a geometry shares a point with a closed box. ``filled`` says that its parts are polygons."""
-    centre = ((box.xmin + box.xmax) / 2, (box.ymin + box.ymax) / 2)
-    return outline_meets(parts, box) | (F.lit(filled) & contains(parts, *centre))
+    west, south, east, north = map(term, box)
+    covers_centre = contains(parts, f"({west} + {east}) / 2", f"({south} + {north}) / 2")
+    return f"({outline_meets(parts, box)} OR {term(filled)} AND {covers_centre})"
 
 
-def side(edge: Column | Edge, x: Column, y: Column) -> Column:
-    """Positive to the left of a directed edge, negative to its right and zero on its line."""
-    return (edge.x2 - edge.x1) * (y - edge.y1) - (edge.y2 - edge.y1) * (x - edge.x1)
+def _squared_length(dx: str, dy: str) -> str:
+    return f"({dx} * {dx} + {dy} * {dy})"
 
 
-def _ray_score(edge: Column | Edge, x: Column, y: Column) -> Column:
-    """1 if a ray going east from the position crosses the edge, and ``_ON_RING`` if it starts on the edge."""
-    span, turn = edge_box(edge), side(edge, x, y)
-    return (
-        F.when(~y.between(span.ymin, span.ymax), 0)
-        .when((turn == 0) & x.between(span.xmin, span.xmax), _ON_RING)
-        .when((y < span.ymax) & ((turn > 0) == (edge.y2 > edge.y1)), 1)
-        .otherwise(0)
-    )
+def _ray_score(edge: Edge, x: Sql, y: Sql) -> str:
+    """1 if a ray going east from the position crosses the edge, and ``_ON_RING`` if it starts on the edge.
 
-
-def _edge_meets(edge: Column, box: Box) -> Column:
-    sides = [side(edge, x, y) for x in (box.xmin, box.xmax) for y in (box.ymin, box.ymax)]
-    return boxes_meet(box, edge_box(edge)) & (F.least(*sides) <= 0) & (F.greatest(*sides) >= 0)
+    The ray crosses an edge that rises past a position on its left, or falls past one on its right.
+    """
+    span, side = edge.box(), edge.side(x, y)
+    x, y, y1, y2 = map(term, (x, y, edge.y1, edge.y2))
+    return f"""CASE
+        WHEN {y} < {span.ymin} OR {y} > {span.ymax} OR {x} > {span.xmax} THEN 0
+        WHEN {x} < {span.xmin} THEN IF({y} < {span.ymax}, 1, 0)
+        WHEN {side} = 0 THEN {_ON_RING}
+        ELSE IF({y} < {span.ymax} AND ({side} > 0) = ({y2} > {y1}), 1, 0) END"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.columns import ColumnOrName, as_column, integers_between
+from pulsegrid.functions.columns import Sql, integers_between, term
 from pulsegrid.functions.geometry import WORLD, Box, in_box
 from pulsegrid.functions.time import shot_year
 
@@ -17,52 +17,46 @@ TILE_DEGREES = 5
 TILE_KEYS = ("lon", "lat", "year")
 CELL = ("cell_x", "cell_y")
 
+# The closed square of the storage tile in the columns lon and lat.
+TILE_BOX = Box("double(lon)", "double(lat)", f"lon + {TILE_DEGREES}D", f"lat + {TILE_DEGREES}D")
+
 PACKED_AXIS_BITS = 28
 _PACKED_OFFSET = 1 << (PACKED_AXIS_BITS - 1)
 
 
-def is_placed(x: ColumnOrName = "longitude", y: ColumnOrName = "latitude") -> Column:
+def is_placed(x: str = "longitude", y: str = "latitude") -> Column:
     """Whether a position is on the globe. Null and NaN are not."""
-    return in_box(WORLD, x, y)
+    return F.expr(in_box(WORLD, x, y))
 
 
-def cell_index(coordinate: ColumnOrName, size: Column | float) -> Column:
-    return F.floor(as_column(coordinate) / size)
+def cell_index(coordinate: str, size: Sql) -> Column:
+    return F.expr(index_sql(coordinate, size))
 
 
-def cell_corner(coordinate: ColumnOrName, size: int = TILE_DEGREES) -> Column:
+def cell_corner(coordinate: str, size: int = TILE_DEGREES) -> Column:
     """The west or south edge of the whole-degree cell that holds a coordinate."""
-    return cell_index(coordinate, size) * size
+    return F.expr(_corner_sql(coordinate, size))
 
 
-def cell_hundredths(coordinate: ColumnOrName, size: float) -> Column:
+def cell_hundredths(coordinate: str, size: float) -> Column:
     """A cell's edge in hundredths of a degree, multiplied in integers so that fractional sizes stay exact."""
-    return cell_index(coordinate, size) * round(size * 100)
+    return F.expr(f"{index_sql(coordinate, size)} * {round(size * 100)}")
 
 
 def cell_columns(size: float) -> list[Column]:
     """``cell_x`` and ``cell_y`` of a placed point."""
-    return [
-        cell_index("longitude", size).cast("int").alias("cell_x"),
-        cell_index("latitude", size).cast("int").alias("cell_y"),
-    ]
+    return [F.expr(f"int({index_sql(axis, size)}) AS {name}") for axis, name in zip(("longitude", "latitude"), CELL)]
 
 
-def cells_between(low: ColumnOrName, high: ColumnOrName, size: Column | float) -> Column:
-    """The indexes of all cells from that of ``low`` to that of ``high``, as an array."""
-    return integers_between(cell_index(low, size), cell_index(high, size))
+def cells_between(low: Sql, high: Sql, size: Sql) -> Column:
+    """A generator of the indexes of all cells from that of ``low`` to that of ``high``."""
+    return F.explode(integers_between(index_sql(low, size), index_sql(high, size)))
 
 
-def cell_box(width: Column | float, height: Column | float) -> Box:
+def cell_box(width: Sql, height: Sql) -> Box:
     """The closed rectangle of the cell in the columns ``cell_x`` and ``cell_y``."""
-    x, y = F.col("cell_x").cast("double"), F.col("cell_y").cast("double")
-    return Box(x * width, y * height, (x + 1) * width, (y + 1) * height)
-
-
-def tile_box() -> Box:
-    """The closed square of the storage tile in the columns ``lon`` and ``lat``."""
-    west, south = F.col("lon").cast("double"), F.col("lat").cast("double")
-    return Box(west, south, west + TILE_DEGREES, south + TILE_DEGREES)
+    width, height = term(width), term(height)
+    return Box(f"cell_x * {width}", f"cell_y * {height}", f"(cell_x + 1) * {width}", f"(cell_y + 1) * {height}")
 
 
 def tile_keys() -> dict[str, Column]:
@@ -71,31 +65,44 @@ def tile_keys() -> dict[str, Column]:
     return {name: key.cast("smallint") for name, key in zip(TILE_KEYS, keys)}
 
 
-def tile_name(west: ColumnOrName, south: ColumnOrName) -> Column:
+def tile_name(west: str, south: str) -> Column:
     """Spell a whole-degree corner: (-2, 7) is ``002W_07N``. Zero counts as east and north."""
-    west, south = as_column(west), as_column(south)
-    return F.concat(
-        F.lpad(F.abs(west).cast("string"), 3, "0"),
-        F.when(west < 0, "W_").otherwise("E_"),
-        F.lpad(F.abs(south).cast("string"), 2, "0"),
-        F.when(south < 0, "S").otherwise("N"),
+    return F.expr(
+        f"""concat(lpad(string(abs({west})), 3, '0'), IF({west} < 0, 'W_', 'E_'),
+                   lpad(string(abs({south})), 2, '0'), IF({south} < 0, 'S', 'N'))"""
     )
 
 
-def tile_corner(name: ColumnOrName) -> tuple[Column, Column]:
+def tile_name_of_point(width: int, height: int) -> Column:
+    return tile_name(_corner_sql("longitude", width), _corner_sql("latitude", height))
+
+
+def tile_corner(name: str) -> tuple[Column, Column]:
     """The corner that a tile name spells."""
-    name = as_column(name)
-    west, south = name.substr(1, 3).cast("int"), name.substr(6, 2).cast("int")
-    return F.when(name.contains("W"), -west).otherwise(west), F.when(name.endswith("S"), -south).otherwise(south)
+    return (
+        F.expr(f"int(substr({name}, 1, 3)) * IF(contains({name}, 'W'), -1, 1)"),
+        F.expr(f"int(substr({name}, 6, 2)) * IF(contains({name}, 'S'), -1, 1)"),
+    )
+
+
+def packed_cell(size: float, x: str = "longitude", y: str = "latitude") -> Column:
+    """The cell of a position as one non-negative bigint that sorts by x, then y."""
+    return F.expr(packed_sql(index_sql(x, size), index_sql(y, size)))
+
+
+def unpack_cell(packed: str) -> list[Column]:
+    """``cell_x`` and ``cell_y`` of a packed cell."""
+    indexes = (f"shiftright({packed}, {PACKED_AXIS_BITS})", f"({packed} & {(1 << PACKED_AXIS_BITS) - 1})")
+    return [F.expr(f"int({index} - {_PACKED_OFFSET}) AS {name}") for index, name in zip(indexes, CELL)]
+
+
+def index_sql(coordinate: Sql, size: Sql) -> str:
+    return f"floor({term(coordinate)} / {term(size)})"
 
 
-def pack_cell(x: ColumnOrName = "cell_x", y: ColumnOrName = "cell_y") -> Column:
-    """Two cell indexes as one non-negative bigint that sorts by x, then y."""
-    x, y = as_column(x).cast("bigint"), as_column(y).cast("bigint")
-    return F.shiftleft(x + _PACKED_OFFSET, PACKED_AXIS_BITS).bitwiseOR(y + _PACKED_OFFSET)
+def packed_sql(cell_x: str, cell_y: str) -> str:
+    return f"shiftleft({cell_x} + {_PACKED_OFFSET}L, {PACKED_AXIS_BITS}) | ({cell_y} + {_PACKED_OFFSET}L)"
 
 
-def unpack_cell(packed: ColumnOrName) -> tuple[Column, Column]:
-    packed = as_column(packed)
-    low_bits = packed.bitwiseAND((1 << PACKED_AXIS_BITS) - 1)
-    return F.shiftright(packed, PACKED_AXIS_BITS) - _PACKED_OFFSET, low_bits - _PACKED_OFFSET
+def _corner_sql(coordinate: str, size: int) -> str:
+    return f"{index_sql(coordinate, size)} * {size}"

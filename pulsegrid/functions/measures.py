@@ -1,15 +1,11 @@
-"""Conversions between physical values and the scaled integers that are stored.
-
-These expressions are built for up to 94 columns at once, so each is one piece of SQL rather than a chain of
-calls into the JVM.
-"""
+"""Conversions between physical values and the scaled integers that are stored."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.columns import quoted
+from pulsegrid.functions.columns import quoted, term
 from pulsegrid.functions.grid import is_placed
 from pulsegrid.fields import INTEGER_LIMITS, PUBLISHED_FIELDS, Field
 
@@ -19,14 +15,14 @@ RAW_FILL_VALUE = -9999
 
 def masked(name: str, field: Field | None = None) -> Column:
     """A stored column with its no-data value turned to null."""
-    return F.expr(_masked_sql(name, field or PUBLISHED_FIELDS[name]))
+    return F.expr(masked_sql(name, field))
 
 
 def decoded(name: str, field: Field | None = None) -> Column:
     """A stored column in physical units. Columns that are not scaled keep their type."""
     field = field or PUBLISHED_FIELDS[name]
-    value = _masked_sql(name, field)
-    return F.expr(f"{value} * {field.scale!r}D" if field.scale < 1 else value)
+    value = masked_sql(name, field)
+    return F.expr(f"{value} * {term(field.scale)}" if field.scale < 1 else value)
 
 
 def scale_of(name: str) -> float:
@@ -49,60 +45,51 @@ def is_power_beam() -> Column:
 
 def raw_value(name: str) -> Column:
     """An upstream column with NaN and the fill value turned to null."""
-    return F.expr(_raw_sql(name))
-
-
-def quotient(name: str, field: Field) -> Column:
-    """An upstream value in stored units, before rounding. Null if it is missing."""
-    return F.expr(_quotient_sql(name, field))
+    return F.expr(f"IF({is_present_sql(name)}, {quoted(name)}, NULL)")
 
 
-def nearest_code(name: str) -> Column:
-    """A column of doubles rounded half away from zero."""
-    return F.expr(_round_sql(quoted(name)))
-
-
-def overflows(name: str, field: Field) -> Column:
-    """Whether an upstream value is present, but its code is outside the storage type or equal to no-data."""
-    return F.expr(f"coalesce(NOT ({_fits_sql(name, field)}), false)")
+def is_storable(name: str, field: Field) -> Column:
+    """Whether an upstream value is missing, or has a code that is inside the storage type and is not no-data."""
+    return F.expr(f"IF({is_present_sql(name)}, {fits_sql(name, field)}, true)")
 
 
 def encoded(name: str, field: Field) -> Column:
     """An upstream value as stored, with no-data where it is missing. A value that overflows fails the job."""
     nodata = "NULL" if field.nodata is None else field.nodata
-    return F.expr(
-        f"""CAST(CASE WHEN {_raw_sql(name)} IS NULL THEN {nodata}
-                      WHEN {_fits_sql(name, field)} THEN {_round_sql(f"{quoted(name)} / {field.scale!r}D")}
-                      ELSE raise_error(concat({quoted(name)}, ' cannot be stored as {field.data_type}'))
-                 END AS {field.spark_type})"""
-    )
+    error = f"raise_error('A value cannot be stored as {field.data_type} with scale {field.scale}.')"
+    code = f"IF({fits_sql(name, field)}, {code_sql(name, field)}, {error})"
+    return F.expr(f"CAST(IF({is_present_sql(name)}, {code}, {nodata}) AS {field.spark_type})")
+
 
+def masked_sql(name: str, field: Field | None = None) -> str:
+    column, nodata = quoted(name), (field or PUBLISHED_FIELDS[name]).nodata
+    return column if nodata is None else f"IF({column} = {nodata}, NULL, {column})"
 
-def _masked_sql(name: str, field: Field) -> str:
-    column = quoted(name)
-    return column if field.nodata is None else f"IF({column} = {field.nodata}, NULL, {column})"
 
+def is_present_sql(name: str) -> str:
+    """True for an upstream value that is not missing, and false or null for one that is."""
+    return f"({quoted(name)} != {RAW_FILL_VALUE} AND NOT isnan({quoted(name)}))"
 
-def _raw_sql(name: str) -> str:
-    column = quoted(name)
-    return f"IF(isnan({column}) OR {column} = {RAW_FILL_VALUE}, NULL, {column})"
 
+def quotient_sql(name: str, field: Field) -> str:
+    """An upstream value in stored units, before rounding."""
+    return f"{quoted(name)} / {term(field.scale)}"
 
-def _quotient_sql(name: str, field: Field) -> str:
-    return f"{_raw_sql(name)} / {field.scale!r}D"
 
+def code_sql(name: str, field: Field) -> str:
+    """The quotient rounded half away from zero, as ``round`` gives it but without a BigDecimal per value.
 
-def _round_sql(value: str) -> str:
-    # Gives what round() gives, without its BigDecimal per value.
-    return f"IF(abs({value} - rint({value})) = 0.5D, {value} + signum({value}) * 0.5D, rint({value}))"
+    Doubling is exact, so counting whole halves avoids the error that adding 0.5 would make just below a tie.
+    """
+    return f"shiftright(floor(abs({quotient_sql(name, field)}) * 2) + 1, 1) * IF({quoted(name)} < 0, -1, 1)"
 
 
-def _fits_sql(name: str, field: Field) -> str:
-    # Stated on the quotient, which is cheaper than on the code: a code covers half a step on either side.
-    value = _quotient_sql(name, field)
+def fits_sql(name: str, field: Field) -> str:
+    """Whether a value that is present can be stored. A code covers half a step on either side."""
+    value = quotient_sql(name, field)
     low, high = INTEGER_LIMITS[field.data_type]
     low, high = low + (field.nodata == low), high - (field.nodata == high)
-    in_type = f"{value} > {low - 0.5}D AND {value} < {high + 0.5}D"
+    in_type = f"({value} > {term(low - 0.5)} AND {value} < {term(high + 0.5)})"
     if field.nodata is None or not low <= field.nodata <= high:
         return in_type
-    return f"{in_type} AND {_round_sql(value)} != {field.nodata}"
+    return f"IF({in_type}, {code_sql(name, field)} != {field.nodata}, false)"

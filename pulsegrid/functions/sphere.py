@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.columns import ColumnOrName
+from pulsegrid.functions.columns import term
 from pulsegrid.functions.geometry import Box
 
 EARTH_RADIUS_KM = 6371.01
@@ -14,19 +14,20 @@ EARTH_RADIUS_M = 6_371_010.0
 
 def box_km2(box: Box) -> Column:
     """The surface between two meridians and two parallels."""
-    sine_span = F.sin(F.radians(box.ymax)) - F.sin(F.radians(box.ymin))
-    return EARTH_RADIUS_KM**2 * F.radians(box.xmax - box.xmin) * sine_span
+    west, south, east, north = map(term, box)
+    sine_span = f"(sin(radians({north})) - sin(radians({south})))"
+    return F.expr(f"{term(EARTH_RADIUS_KM**2)} * radians({east} - {west}) * {sine_span}")
 
 
-def great_circle_metres(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
+def great_circle_metres(x1: str, y1: str, x2: str, y2: str) -> Column:
     """The haversine distance, which stays accurate for positions a few metres apart."""
-    across, along = F.sin(F.radians(x2 - x1) / 2), F.sin(F.radians(y2 - y1) / 2)
-    haversine = along * along + F.cos(F.radians(y1)) * F.cos(F.radians(y2)) * across * across
-    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
+    along, across = f"pow(sin(radians({y2} - {y1}) / 2), 2)", f"pow(sin(radians({x2} - {x1}) / 2), 2)"
+    haversine = f"{along} + cos(radians({y1})) * cos(radians({y2})) * {across}"
+    return F.expr(f"{term(2 * EARTH_RADIUS_M)} * asin(sqrt(least({haversine}, 1D)))")
 
 
-def cartesian_metres(x: ColumnOrName = "longitude", y: ColumnOrName = "latitude") -> tuple[Column, Column, Column]:
+def cartesian_metres(x: str = "longitude", y: str = "latitude") -> list[Column]:
     """Earth-centred coordinates, in which neither the poles nor the 180th meridian are special."""
-    lon, lat = F.radians(x), F.radians(y)
-    parallel = EARTH_RADIUS_M * F.cos(lat)
-    return parallel * F.cos(lon), parallel * F.sin(lon), EARTH_RADIUS_M * F.sin(lat)
+    lon, lat = f"radians({x})", f"radians({y})"
+    direction = (f"cos({lat}) * cos({lon})", f"cos({lat}) * sin({lon})", f"sin({lat})")
+    return [F.expr(f"{term(EARTH_RADIUS_M)} * {axis}") for axis in direction]

@@ -26,7 +26,7 @@ def is_wkb_point(geometry: ColumnOrName) -> Column:
     return (F.length(geometry) == POINT_BYTES) & header.isin(F.lit(LITTLE_ENDIAN_HEADER), F.lit(BIG_ENDIAN_HEADER))
 
 
-def point_to_wkb(x: ColumnOrName = "longitude", y: ColumnOrName = "latitude") -> Column:
+def point_to_wkb(x: str = "longitude", y: str = "latitude") -> Column:
     """A little-endian WKB point, or null for a position that is not on the globe."""
     return F.when(is_placed(x, y), F.arrow_udf(_encode, "binary")(x, y))
 

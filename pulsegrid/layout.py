@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.grid import TILE_DEGREES, cell_corner, cell_hundredths, tile_corner, tile_name
+from pulsegrid.functions.grid import TILE_DEGREES, cell_corner, cell_hundredths, tile_corner, tile_name_of_point
 from pulsegrid.functions.time import shot_date
 
 _SPACE_KEYS = {"corner": ("lon", "lat"), "named": ("tile",), "grid": ("lat_key", "lon_key")}
@@ -53,13 +53,13 @@ class Layout:
         if self.key_kind == "grid":
             values["lon_key"] = cell_hundredths("longitude", self.cell_lon).cast("int")
             values["lat_key"] = cell_hundredths("latitude", self.cell_lat).cast("int")
-            return {key: values[key] for key in self.keys}
-        west, south = cell_corner("longitude", round(self.cell_lon)), cell_corner("latitude", round(self.cell_lat))
-        if self.key_kind == "named":
-            values["tile"] = tile_name(west, south)
-            return {key: values[key] for key in self.keys}
-        values.update(lon=west, lat=south)
-        return {key: values[key].cast("smallint") for key in self.keys}
+        elif self.key_kind == "named":
+            values["tile"] = tile_name_of_point(round(self.cell_lon), round(self.cell_lat))
+        else:
+            values["lon"] = cell_corner("longitude", round(self.cell_lon))
+            values["lat"] = cell_corner("latitude", round(self.cell_lat))
+            values = {key: value.cast("smallint") for key, value in values.items()}
+        return {key: values[key] for key in self.keys}
 
     def stored_cell(self) -> tuple[Column, Column]:
         """The cell indexes that a row's folder keys stand for. Filters on them prune folders."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.functions import geojson
@@ -10,6 +10,8 @@ from pulsegrid.functions.columns import first_failure
 from pulsegrid.functions.time import MISSION_YEARS
 from pulsegrid.staging import spread, with_evaluated
 
+IS_POLYGON = f"kind IN {geojson.POLYGON_KINDS}"
+
 
 def parse_areas(areas: DataFrame) -> DataFrame:
     """Turn ``geojson`` and ``srid`` into a geometry that Spark can compute with. No bad area stops the job.
@@ -17,26 +19,25 @@ def parse_areas(areas: DataFrame) -> DataFrame:
     ``status`` is ok or the first fault found: bad_crs, bad_json, unsupported_type or bad_coordinates. Areas that
     are ok get their ``kind``, ``n_positions``, envelope and ``parts``; the others get nulls.
     """
-    text, kind, shape = F.col("geojson"), F.col("header.type"), F.col("shape")
     fault = first_failure(
         {
-            "bad_crs": F.col("srid") == geojson.SRID,
-            "bad_json": F.col("header").isNotNull(),
-            "unsupported_type": kind.isin(*geojson.NESTING),
-            "bad_coordinates": geojson.is_well_formed(shape, kind),
+            "bad_crs": F.expr(f"srid = {geojson.SRID}"),
+            "bad_json": F.expr("header IS NOT NULL"),
+            "unsupported_type": F.expr(f"header.type IN {tuple(geojson.NESTING)}"),
+            "bad_coordinates": geojson.is_well_formed("shape", "header.type"),
         }
     )
-    parsed = with_evaluated(spread(areas, "area_id"), "header", geojson.header(text))
-    parsed = with_evaluated(parsed, "shape", geojson.shape(text, kind))
+    parsed = with_evaluated(spread(areas, "area_id"), "header", geojson.header("geojson"))
+    parsed = with_evaluated(parsed, "shape", geojson.shape("geojson", "header.type"))
     parsed = with_evaluated(parsed, "status", F.coalesce(fault, F.lit("ok")))
     summary = F.struct(
-        kind.alias("kind"),
-        F.size(geojson.positions(shape)).alias("n_positions"),
-        *(bound.alias(name) for name, bound in geojson.envelope(shape).named().items()),
+        F.col("header.type").alias("kind"),
+        geojson.position_count("shape").alias("n_positions"),
+        *(bound.alias(name) for name, bound in geojson.envelope("shape").named().items()),
     )
-    ok = F.col("status") == "ok"
+    ok = F.expr("status = 'ok'")
     return with_evaluated(parsed, "summary", F.when(ok, summary)).select(
-        *areas.columns, "status", "summary.*", F.when(ok, geojson.edges(shape)).alias("parts")
+        *areas.columns, "status", "summary.*", F.when(ok, geojson.edges("shape")).alias("parts")
     )
 
 
@@ -45,10 +46,6 @@ def usable_areas(areas: DataFrame) -> DataFrame:
     return parse_areas(areas).where(F.col("status") == "ok").drop("status", "geojson", "srid")
 
 
-def is_polygon() -> Column:
-    return F.col("kind").isin(*geojson.POLYGON_KINDS)
-
-
-def wants_year(year: Column) -> Column:
-    """Whether a year is among an area's ``years``. A null list means all years of the mission."""
-    return F.when(F.col("years").isNull(), year.isin(*MISSION_YEARS)).otherwise(F.array_contains("years", year))
+def wants_year(year: str = "year") -> str:
+    """SQL for whether a year is among an area's ``years``. A null list means all years of the mission."""
+    return f"IF(years IS NULL, {year} IN {MISSION_YEARS}, array_contains(years, {year}))"

@@ -1,8 +1,4 @@
-"""Data quality reports.
-
-The reports with one row per column turn the columns into rows inside each task and aggregate them there. That
-takes one scan and a tiny shuffle, and avoids an aggregate with hundreds of expressions.
-"""
+"""Data quality reports."""
 
 from __future__ import annotations
 
@@ -12,10 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.fields import INTEGER_LIMITS, PER_SETTING_MEASURES, SETTINGS, Field, Fields
-from pulsegrid.functions.columns import quoted
-from pulsegrid.functions.measures import is_power_beam, masked, nearest_code, quotient, scale_of
-
-_VERDICTS = ("n_null", "n_nodata", "n_below", "n_above", "n_valid")
+from pulsegrid.functions.columns import quoted, term
+from pulsegrid.functions.measures import (
+    code_sql,
+    fits_sql,
+    is_power_beam,
+    is_present_sql,
+    masked,
+    masked_sql,
+    quotient_sql,
+    scale_of,
+)
+from pulsegrid.operators.filters import union_selections
+
+# An aggregate over more columns than this outgrows what the JVM compiles, and runs many times slower.
+COLUMNS_PER_AGGREGATE = 12
 
 
 def schema_mismatches(points: DataFrame, fields: Fields) -> list[str]:
@@ -33,48 +40,19 @@ def schema_mismatches(points: DataFrame, fields: Fields) -> list[str]:
 def validate_ranges(points: DataFrame, fields: Fields) -> DataFrame:
     """Per numeric column, how many values are null, no-data, below or above the valid range, or valid."""
     types = {name: kind for name, kind in points.dtypes if name in fields and kind != "boolean"}
-    verdicts = [_verdict(name, fields[name], kind in ("float", "double")) for name, kind in types.items()]
-    counts = [F.count_if(F.col("value") == code).alias(label) for code, label in enumerate(_VERDICTS)]
-    return _per_column(points, verdicts, counts, column_name=list(types)).fillna(0)
+    return _per_column(points, [_range_counts(name, fields[name], kind) for name, kind in types.items()])
 
 
 def quantization_report(raw: DataFrame, fields: Fields) -> DataFrame:
     """Per measure of a raw product, how many values are missing, overflow or fit, and what encoding loses."""
     known = {name: fields[name] for name in raw.columns if name in fields}
     measures = {name: f for name, f in known.items() if f.nodata is not None and f.data_type in INTEGER_LIMITS}
-    value, code = F.col("value"), nearest_code("value")
-    low, high = (_of_column([float(INTEGER_LIMITS[f.data_type][end]) for f in measures.values()]) for end in (0, 1))
-    fits = code.between(low, high) & (code != _of_column([float(field.nodata) for field in measures.values()]))
-    stored = F.when(fits, code.cast("bigint"))
-    statistics = [
-        F.count_if(value.isNull()).alias("n_missing"),
-        F.count_if(~fits).alias("n_overflow"),
-        F.count(stored).alias("n_encoded"),
-        F.min(stored).alias("min_code"),
-        F.max(stored).alias("max_code"),
-        F.sum(stored).alias("sum_code"),
-        F.round(F.max(F.abs(value - stored)), 6).alias("max_error"),
-    ]
-    quotients = [quotient(name, field) for name, field in measures.items()]
-    report = _per_column(raw, quotients, statistics, column_name=list(measures))
-    return report.fillna(0, ["n_missing", "n_overflow", "n_encoded"])
+    return _per_column(raw, [_encoding_losses(name, field) for name, field in measures.items()])
 
 
 def algorithm_agreement(points: DataFrame) -> DataFrame:
     """How far each of the six processing settings is from the published value of every measure."""
-    measures, settings = zip(*((name, setting) for name in PER_SETTING_MEASURES for setting in SETTINGS))
-    published = {name: masked(name).cast("double") for name in PER_SETTING_MEASURES}
-    differences = [masked(f"{name}_a{setting}") - published[name] for name, setting in zip(measures, settings)]
-    value, scale = F.col("value"), _of_column([scale_of(name) for name in measures])
-    statistics = [
-        F.count(value).alias("n_pairs"),
-        F.count_if(value == 0).alias("n_equal"),
-        (F.avg(value) * scale).alias("bias"),
-        (F.sqrt(F.avg(value * value)) * scale).alias("rmse"),
-        (F.max(F.abs(value)) * scale).alias("max_abs"),
-    ]
-    report = _per_column(points, differences, statistics, measure=measures, setting=settings)
-    return report.fillna(0, ["n_pairs", "n_equal"])
+    return _per_column(points, [_agreement(name, setting) for name in PER_SETTING_MEASURES for setting in SETTINGS])
 
 
 def beam_quality_cube(points: DataFrame) -> DataFrame:
@@ -108,26 +86,45 @@ def beam_quality_cube(points: DataFrame) -> DataFrame:
     return cube.fillna("all")
 
 
-def _per_column(
-    rows: DataFrame, values: Sequence[Column], aggregates: Sequence[Column], **labels: Sequence[object]
-) -> DataFrame:
-    """Aggregate each of ``values`` on its own, as the column ``value``. Each gets a row even if there is no input."""
-    long = rows.select(F.posexplode(F.array(*values)).alias("position", "value"))
-    summary = long.groupBy("position").agg(*aggregates)
-    positions = rows.sparkSession.range(0, len(values), 1, 1).toDF("position")
-    named = (_of_column(choices).alias(name) for name, choices in labels.items())
-    # The summary has one row per column.
-    return positions.join(F.broadcast(summary), "position", "left").select(*named, *summary.columns[1:])
+def _per_column(rows: DataFrame, reports: Sequence[str]) -> DataFrame:
+    """One row for each list of SQL aggregates. Groups of them are computed apart, each reading only its columns."""
+    groups = (reports[n : n + COLUMNS_PER_AGGREGATE] for n in range(0, len(reports), COLUMNS_PER_AGGREGATE))
+    arrays = (", ".join(f"struct({report})" for report in group) for group in groups)
+    return union_selections(*(rows.selectExpr(f"array({array}) AS report") for array in arrays)).select(F.inline("report"))
 
 
-def _of_column(choices: Sequence[object]) -> Column:
-    return F.lit(list(choices))[F.col("position")]
+def _label(name: str) -> str:
+    return "'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _verdict(name: str, field: Field, floating: bool) -> Column:
+def _range_counts(name: str, field: Field, kind: str) -> str:
     column = quoted(name)
-    cases = [f"WHEN {column} IS NULL {f'OR isnan({column})' if floating else ''} THEN 0"]
-    for code, (test, bound) in enumerate((("=", field.nodata), ("<", field.valid_min), (">", field.valid_max)), 1):
-        if bound is not None:
-            cases.append(f"WHEN {column} {test} {int(bound) if bound == int(bound) else f'{bound!r}D'} THEN {code}")
-    return F.expr(f"CASE {' '.join(cases)} ELSE {_VERDICTS.index('n_valid')} END")
+    present = f"nanvl({column}, NULL)" if kind in ("float", "double") else column
+    is_nodata = "false" if field.nodata is None else f"{column} = {field.nodata}"
+
+    def beyond(test: str, bound: float | None) -> str:
+        if bound is None:
+            return "0L"
+        return f"count_if({present} {test} {int(bound) if bound == int(bound) else term(bound)} AND NOT {is_nodata})"
+
+    nodata, below, above = f"count_if({is_nodata})", beyond("<", field.valid_min), beyond(">", field.valid_max)
+    return f"""{_label(name)} AS column_name, count(*) - count({present}) AS n_null, {nodata} AS n_nodata,
+        {below} AS n_below, {above} AS n_above, count({present}) - {nodata} - {below} - {above} AS n_valid"""
+
+
+def _encoding_losses(name: str, field: Field) -> str:
+    present = f"count_if({is_present_sql(name)})"
+    code = f"IF({is_present_sql(name)} AND {fits_sql(name, field)}, {code_sql(name, field)}, NULL)"
+    return f"""{_label(name)} AS column_name, count(*) - {present} AS n_missing,
+        {present} - count({code}) AS n_overflow, count({code}) AS n_encoded,
+        min({code}) AS min_code, max({code}) AS max_code, sum({code}) AS sum_code,
+        round(max(abs({quotient_sql(name, field)} - {code})), 6) AS max_error"""
+
+
+def _agreement(name: str, setting: int) -> str:
+    difference, scale = f"(double({masked_sql(f'{name}_a{setting}')}) - {masked_sql(name)})", term(scale_of(name))
+    pairs = f"count({difference})"
+    return f"""'{name}' AS measure, {setting} AS setting, {pairs} AS n_pairs, count_if({difference} = 0) AS n_equal,
+        try_divide(sum({difference}), {pairs}) * {scale} AS bias,
+        sqrt(try_divide(sum({difference} * {difference}), {pairs})) * {scale} AS rmse,
+        max(abs({difference})) * {scale} AS max_abs"""

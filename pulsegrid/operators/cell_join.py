@@ -10,103 +10,101 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.columns import ColumnOrName, clamp
+from pulsegrid.functions.columns import term
 from pulsegrid.functions.geometry import WORLD, Box
-from pulsegrid.functions.grid import PACKED_AXIS_BITS, cell_index, cells_between, is_placed, pack_cell
+from pulsegrid.functions.grid import PACKED_AXIS_BITS, index_sql, is_placed, packed_sql
+from pulsegrid.operators.cells import explode_cells
+from pulsegrid.operators.salting import crowded_keys, salted_join
 from pulsegrid.staging import fits_broadcast, materialize_with, total_bytes
 
 # Cell sizes in degrees. They are powers of two, so that indexes and cell edges are exact in doubles.
-GRID_SIZES = (1.0, 1 / 8, 1 / 64, 1 / 512)
-MAX_CELLS_ACROSS = 2
+_BITS_PER_LEVEL = 3
+GRID_SIZES = tuple(2.0 ** (-_BITS_PER_LEVEL * level) for level in range(4))
+MAX_CELLS_ACROSS = 3
 
+_LEVEL_SHIFT = 2 * PACKED_AXIS_BITS
 
-def grid_level(box: Box) -> Column:
-    """The finest grid on which a box is at most ``MAX_CELLS_ACROSS`` cells wide and high."""
-    span = F.greatest(box.xmax - box.xmin, box.ymax - box.ymin)
-    return sum(((span <= size * MAX_CELLS_ACROSS).cast("int") for size in GRID_SIZES[1:]), F.lit(0))
 
-
-def grid_size() -> Column:
-    """The cell size of the grid in the column ``level``."""
-    return F.lit(list(GRID_SIZES))[F.col("level")]
+def choose_grid(regions: DataFrame, box: Box) -> DataFrame:
+    """Add the ``level`` and ``grid_size`` of the finest grid on which a box is at most a few cells across."""
+    west, south, east, north = map(term, box)
+    span = f"greatest({east} - {west}, {north} - {south})"
+    level = " + ".join(f"int({span} <= {term(size * MAX_CELLS_ACROSS)})" for size in GRID_SIZES[1:])
+    return regions.selectExpr("*", f"{level} AS level").selectExpr(
+        "*", f"1D / shiftleft(1, {_BITS_PER_LEVEL} * level) AS grid_size"
+    )
 
 
 def cover_boxes(regions: DataFrame, box: Box) -> DataFrame:
-    """One row per region and cell that its box overlaps, with ``level``, ``cell_x`` and ``cell_y``."""
-    west, east = (clamp(bound, WORLD.xmin, WORLD.xmax) for bound in (box.xmin, box.xmax))
-    south, north = (clamp(bound, WORLD.ymin, WORLD.ymax) for bound in (box.ymin, box.ymax))
-    return (
-        regions.withColumn("level", grid_level(box))
-        .withColumn("cell_y", F.explode(cells_between(south, north, grid_size())))
-        .withColumn("cell_x", F.explode(cells_between(west, east, grid_size())))
-    )
+    """One row per region and cell that its box overlaps, as a ``CellIndex`` takes them."""
+    return explode_cells(choose_grid(regions, box), box.clamped_into(WORLD), "grid_size")
 
 
 class CellIndex:
     """Regions by cell, stored once and measured.
 
     An index that is small enough is broadcast, and the points are never shuffled. A larger one is merged with
-    the points by cell, and adaptive execution splits the crowded cells.
+    the points by cell, and its crowded cells are salted.
     """
 
     def __init__(self, cells: DataFrame):
         """``cells`` has ``level``, ``cell_x`` and ``cell_y``, and whatever the conditions and results need."""
-        level, size = F.col("level"), grid_size()
-        keyed = cells.withColumns(
-            {
-                "region_cell": _key(level, F.col("cell_x"), F.col("cell_y")),
-                "region_degree": _key(level, F.floor(F.col("cell_x") * size), F.floor(F.col("cell_y") * size)),
-            }
-        ).drop("cell_x", "cell_y")
-        stored, measured = materialize_with(keyed, size=total_bytes(keyed), levels=F.collect_set("level"))
+        keyed = cells.withColumn("grid_cell", F.expr(_key("level", "cell_x", "cell_y")))
+        keyed = keyed.drop("level", "grid_size", "cell_x", "cell_y")
+        self._cells, measured = materialize_with(keyed, size=total_bytes(keyed), levels=F.collect_set(_level()))
         self._levels = sorted(measured["levels"]) or [0]
         self._broadcast = fits_broadcast(cells, measured["size"])
-        self._cells = stored.drop("region_degree")
-        self._degrees = stored.select("region_degree").distinct()
 
-    def join(
-        self, points: DataFrame, condition: Column, x: ColumnOrName = "longitude", y: ColumnOrName = "latitude"
-    ) -> DataFrame:
+    def join(self, points: DataFrame, condition: Column, x: str = "longitude", y: str = "latitude") -> DataFrame:
         """Pair each placed point with the regions that cover the position ``x``, ``y`` and meet the condition."""
-        probes = points.where(is_placed())
-        if self._broadcast:
-            keys = F.array(*(_point_key(level, x, y) for level in self._levels))
-            probes = probes.withColumn("point_cell", F.explode(keys))
-        else:
-            probes = self._probes_near_regions(probes, x, y)
-        matches = (F.col("point_cell") == F.col("region_cell")) & condition
-        return probes.join(self._hinted(self._cells.drop("level")), matches).drop("point_cell", "region_cell")
+        probes = self._probes(points, x, y)
+        return self._match(probes, self._cells, self._crowded(probes), condition, "inner")
 
     def exclude(self, points: DataFrame, condition: Column) -> DataFrame:
         """The placed points for which no region meets the condition."""
+        crowded = self._crowded(self._probes(points, "longitude", "latitude"))
         remaining = points.where(is_placed())
         for level in self._levels:
-            cells = self._cells.where(F.col("level") == level).drop("level")
-            matches = (_point_key(level, "longitude", "latitude") == F.col("region_cell")) & condition
-            remaining = remaining.join(self._hinted(cells), matches, "left_anti")
+            probes = remaining.withColumn("grid_cell", F.expr(_point_key(level, "longitude", "latitude")))
+            remaining = self._match(probes, self._cells.where(_level() == level), crowded, condition, "left_anti")
         return remaining
 
-    def _probes_near_regions(self, points: DataFrame, x: ColumnOrName, y: ColumnOrName) -> DataFrame:
-        """Shuffle a point only for the grids that have a region in its square degree."""
-        probes = (
-            F.struct(
-                _point_key(level, x, y).alias("point_cell"),
-                _key(F.lit(level), F.floor(x), F.floor(y)).alias("region_degree"),
-            )
-            for level in self._levels
-        )
-        # The globe bounds this table: 361 by 181 square degrees for each of the four grids.
-        degrees = F.broadcast(self._degrees)
-        keyed = points.select("*", F.inline(F.array(*probes)))
-        return keyed.join(degrees, "region_degree", "left_semi").drop("region_degree")
+    def _probes(self, points: DataFrame, x: str, y: str) -> DataFrame:
+        keys = ", ".join(_point_key(level, x, y) for level in self._levels)
+        probes = points.where(is_placed()).selectExpr("*", f"explode(array({keys})) AS grid_cell")
+        if self._broadcast:
+            return probes
+        # A point is shuffled only for the grids that have a region in its square degree. The globe bounds this
+        # table: 361 by 181 square degrees for each of the four grids.
+        degrees = self._cells.select(_square_degree().alias("occupied")).distinct()
+        return probes.join(F.broadcast(degrees), _square_degree() == F.col("occupied"), "left_semi")
+
+    def _crowded(self, probes: DataFrame) -> DataFrame | None:
+        return None if self._broadcast or probes.isStreaming else crowded_keys(probes, self._cells, "grid_cell")
+
+    def _match(
+        self, probes: DataFrame, cells: DataFrame, crowded: DataFrame | None, condition: Column, how: str
+    ) -> DataFrame:
+        if crowded is not None:
+            salt = F.xxhash64("longitude", "latitude", F.spark_partition_id())
+            return salted_join(probes, cells, "grid_cell", crowded, salt, condition, how)
+        cells = cells.withColumnRenamed("grid_cell", "region_cell").hint("broadcast" if self._broadcast else "merge")
+        return probes.join(cells, F.expr("grid_cell = region_cell") & condition, how).drop("grid_cell", "region_cell")
+
+
+def _key(level: object, cell_x: str, cell_y: str) -> str:
+    return f"shiftleft(bigint({level}), {_LEVEL_SHIFT}) | {packed_sql(cell_x, cell_y)}"
+
 
-    def _hinted(self, cells: DataFrame) -> DataFrame:
-        return cells.hint("broadcast" if self._broadcast else "merge")
+def _point_key(level: int, x: str, y: str) -> str:
+    return _key(level, index_sql(x, GRID_SIZES[level]), index_sql(y, GRID_SIZES[level]))
 
 
-def _key(level: Column, cell_x: Column, cell_y: Column) -> Column:
-    return F.shiftleft(level.cast("bigint"), 2 * PACKED_AXIS_BITS).bitwiseOR(pack_cell(cell_x, cell_y))
+def _level() -> Column:
+    return F.shiftright("grid_cell", _LEVEL_SHIFT)
 
 
-def _point_key(level: int, x: ColumnOrName, y: ColumnOrName) -> Column:
-    return _key(F.lit(level), cell_index(x, GRID_SIZES[level]), cell_index(y, GRID_SIZES[level]))
+def _square_degree() -> Column:
+    """A key that all cells of one grid in one square degree share: their own, with the finer bits set."""
+    finer_bits = f"(shiftleft(1L, {_BITS_PER_LEVEL} * int(shiftright(grid_cell, {_LEVEL_SHIFT}))) - 1)"
+    return F.expr(f"grid_cell | shiftleft({finer_bits}, {PACKED_AXIS_BITS}) | {finer_bits}")

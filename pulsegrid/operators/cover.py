@@ -4,51 +4,43 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.columns import integers_between
-from pulsegrid.functions.geometry import Box, edges_in_band, meets
-from pulsegrid.functions.grid import CELL, cell_box, cell_columns, cells_between, is_placed, tile_name
+from pulsegrid.functions.columns import integers_between, term
+from pulsegrid.functions.geometry import Box, meets
+from pulsegrid.functions.grid import CELL, cell_box, cell_columns, is_placed, tile_name
 from pulsegrid.functions.time import MISSION_END, MISSION_START, month_label, month_number, shot_date, utc_date
-from pulsegrid.operators.areas import is_polygon
+from pulsegrid.operators.areas import IS_POLYGON
+from pulsegrid.operators.cells import explode_banded_cells, explode_cells
 from pulsegrid.region import THIN_MARGIN
-from pulsegrid.staging import join_side, with_evaluated
+from pulsegrid.staging import join_side
+
+_COVER_BOX = Box.of_columns().widened(f"IF({IS_POLYGON}, 0, {term(THIN_MARGIN)})")
 
 
 def cover_envelope(areas: DataFrame, size: int = 1) -> DataFrame:
     """One row per area and cell of its envelope, with ``cell_x``, ``cell_y`` and the ``tile`` name."""
-    box = _cover_box()
-    return (
-        areas.withColumn("cell_y", F.explode(cells_between(box.ymin, box.ymax, size).cast("array<int>")))
-        .withColumn("cell_x", F.explode(cells_between(box.xmin, box.xmax, size).cast("array<int>")))
-        .withColumn("tile", tile_name(F.col("cell_x") * size, F.col("cell_y") * size))
-    )
+    indexes = {axis: F.col(axis).cast("int") for axis in CELL}
+    name = tile_name(f"cell_x * {size}", f"cell_y * {size}")
+    return explode_cells(areas, _COVER_BOX, size).withColumns({**indexes, "tile": name})
 
 
 def cover_exact(areas: DataFrame, sizes: Sequence[int] = (1, 3, 6)) -> DataFrame:
-    """For each tile size, only those cells of an area's envelope that its true geometry meets.
-
-    Each row of cells is tested against just the edges that reach it.
-    """
-    box, size = _cover_box(), F.col("size_deg")
-    cell = cell_box(size, size)
-    west, south = (F.col("cell_x") * size).cast("int"), (F.col("cell_y") * size).cast("int")
-    rows = areas.withColumn("size_deg", F.explode(F.lit(list(sizes))))
-    rows = rows.withColumn("cell_y", F.explode(cells_between(box.ymin, box.ymax, size)))
+    """For each tile size, only those cells of an area's envelope that its true geometry meets."""
+    sized = areas.withColumn("size_deg", F.explode(F.lit(list(sizes))))
     return (
-        with_evaluated(rows, "band", edges_in_band(F.col("parts"), cell.ymin, cell.ymax))
-        .withColumn("cell_x", F.explode(cells_between(box.xmin, box.xmax, size)))
-        .where(meets(F.col("band"), is_polygon(), cell))
-        .select("area_id", "size_deg", west.alias("west"), south.alias("south"), tile_name(west, south).alias("tile"))
+        explode_banded_cells(sized, _COVER_BOX, "size_deg")
+        .where(meets("band", IS_POLYGON, cell_box("size_deg", "size_deg")))
+        .selectExpr("area_id", "size_deg", "int(cell_x * size_deg) AS west", "int(cell_y * size_deg) AS south")
+        .withColumn("tile", tile_name("west", "south"))
     )
 
 
 def expand_months(areas: DataFrame) -> DataFrame:
     """One row per area and ``month`` that its dates touch. A null bound stands for that end of the mission."""
-    number = F.col("month")
-    months = areas.withColumn("month", F.explode(integers_between(*_month_range())))
-    return months.withColumn("month", month_label(F.floor(number / 12), F.pmod(number, F.lit(12)) + 1))
+    months = _with_month_range(areas).withColumn("month", F.explode(integers_between("first_month", "last_month")))
+    return months.select(*areas.columns, month_label(F.expr("month div 12"), F.expr("month % 12 + 1")).alias("month"))
 
 
 def time_blocks(areas: DataFrame) -> DataFrame:
@@ -56,21 +48,19 @@ def time_blocks(areas: DataFrame) -> DataFrame:
 
     Twelve months collapse into their year's folder, and an area without dates reads whole tiles.
     """
-    first, last = _month_range()
-
-    def block(label: Column, path: Column) -> Column:
-        return F.struct(label.alias("block"), path.alias("path"))
-
-    def blocks_of(year: Column) -> Column:
-        path = F.format_string("/year=%d", year)
-        months = F.sequence(F.greatest(first - year * 12, F.lit(0)) + 1, F.least(last - year * 12, F.lit(11)) + 1)
-        single = F.transform(months, lambda m: block(month_label(year, m), F.format_string("%s/month=%d", path, m)))
-        return F.when(F.size(months) == 12, F.array(block(year.cast("string"), path))).otherwise(single)
-
-    dated = F.flatten(F.transform(F.sequence(F.floor(first / 12), F.floor(last / 12)), blocks_of))
-    blocks = F.when(_undated(), F.array(block(F.lit("all"), F.lit("")))).when(first <= last, dated)
-    planned = cover_envelope(areas.select("*", F.inline(blocks)))
-    return planned.select("area_id", "tile", "block", F.concat(F.lit("tile="), "tile", "path").alias("dir"))
+    months = "sequence(greatest(first_month - year * 12, 0) + 1, least(last_month - year * 12, 11) + 1)"
+    blocks = (
+        _with_month_range(areas)
+        .where("first_month <= last_month")
+        .selectExpr("*", "explode_outer(IF(undated, NULL, sequence(first_month div 12, last_month div 12))) AS year")
+        .selectExpr("*", f"explode_outer(IF(undated OR size({months}) = 12, NULL, {months})) AS month")
+    )
+    return cover_envelope(blocks).selectExpr(
+        "area_id",
+        "tile",
+        "IF(undated, 'all', concat_ws('-', string(year), lpad(string(month), 2, '0'))) AS block",
+        "concat_ws('/', 'tile=' || tile, 'year=' || year, 'month=' || month) AS dir",
+    )
 
 
 def count_selection(points: DataFrame, areas: DataFrame) -> DataFrame:
@@ -80,30 +70,26 @@ def count_selection(points: DataFrame, areas: DataFrame) -> DataFrame:
     """
     month = month_number(shot_date()).alias("month")
     counts = points.where(is_placed()).groupBy(*cell_columns(1), month).agg(F.count("*").alias("n"))
-    monthly = join_side(counts.groupBy(*CELL).agg(F.collect_list(F.struct("month", "n")).alias("months")))
-    first, last = _month_range()
-    bounds = {"undated": _undated(), "first_month": first, "last_month": last}
-    selected = F.filter("months", lambda m: F.col("undated") | m.month.between(F.col("first_month"), F.col("last_month")))
-    rows = F.aggregate("selected", F.lit(0).cast("bigint"), lambda total, m: total + m.n)
+    monthly = counts.groupBy(*CELL).agg(F.collect_list(F.struct("month", "n")).alias("months"))
+    selected = "coalesce(filter(months, m -> undated OR m.month >= first_month AND m.month <= last_month), array())"
     return (
-        cover_envelope(areas.withColumns(bounds))
-        .join(monthly, list(CELL), "left")
-        .withColumn("selected", F.coalesce(selected, F.array()))
+        cover_envelope(_with_month_range(areas))
+        .join(join_side(monthly), list(CELL), "left")
+        .withColumn("selected", F.expr(selected))
         .groupBy("area_id")
-        .agg(F.count("*").alias("n_tiles"), F.sum(F.size("selected")).alias("n_tile_months"), F.sum(rows).alias("n_rows"))
+        .agg(
+            F.count("*").alias("n_tiles"),
+            F.expr("sum(size(selected)) AS n_tile_months"),
+            F.expr("sum(aggregate(selected, 0L, (total, m) -> total + m.n)) AS n_rows"),
+        )
     )
 
 
-def _cover_box() -> Box:
-    return Box.of_columns().widened(F.when(is_polygon(), 0.0).otherwise(THIN_MARGIN))
-
-
-def _undated() -> Column:
-    return F.col("start_ts").isNull() & F.col("end_ts").isNull()
-
-
-def _month_range() -> tuple[Column, Column]:
-    return (
-        month_number(F.coalesce(utc_date("start_ts"), F.lit(MISSION_START))),
-        month_number(F.coalesce(utc_date("end_ts"), F.lit(MISSION_END))),
+def _with_month_range(areas: DataFrame) -> DataFrame:
+    return areas.withColumns(
+        {
+            "undated": F.expr("start_ts IS NULL AND end_ts IS NULL"),
+            "first_month": month_number(F.coalesce(utc_date("start_ts"), F.expr(f"DATE '{MISSION_START}'"))),
+            "last_month": month_number(F.coalesce(utc_date("end_ts"), F.expr(f"DATE '{MISSION_END}'"))),
+        }
     )

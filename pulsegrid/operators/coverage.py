@@ -6,20 +6,20 @@ and both the areas and the observations are handled as 64-pixel bit masks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.columns import integers_between
-from pulsegrid.functions.geometry import edge_box, side
-from pulsegrid.functions.grid import cell_index
+from pulsegrid.functions.columns import integers_between, term
+from pulsegrid.functions.geometry import Edge
+from pulsegrid.functions.grid import cell_index, index_sql
 from pulsegrid.functions.measures import is_good_shot
-from pulsegrid.operators.areas import is_polygon
+from pulsegrid.operators.areas import IS_POLYGON
 from pulsegrid.staging import materialize, spread
 
 
 def area_coverage(points: DataFrame, areas: DataFrame, size: float = 0.01) -> DataFrame:
     """Per polygon area, the pixels whose centre it contains, and how many of them hold a good shot."""
-    polygons = materialize(areas.where(is_polygon()).select("area_id", "parts"))
+    polygons = materialize(areas.where(IS_POLYGON).select("area_id", "parts"))
     observed = (
         points.where(is_good_shot())
         .select(cell_index("latitude", size).alias("row"), cell_index("longitude", size).alias("pixel"))
@@ -44,47 +44,44 @@ def area_coverage(points: DataFrame, areas: DataFrame, size: float = 0.01) -> Da
 
 def pixel_spans(polygons: DataFrame, size: float) -> DataFrame:
     """Runs of pixels, from ``first`` to ``last`` in a ``row``, whose centres each area contains. Runs may overlap."""
-    edge = F.col("edge")
-    reach = edge_box(edge)
+    edge = Edge(*Edge._fields)
+    reach = edge.box()
 
-    def centre(index: Column) -> Column:
-        return (index + 0.5) * size
+    def centre(index: str) -> str:
+        return f"({index} + 0.5D) * {term(size)}"
 
-    def first_from(low: Column) -> Column:
-        index = cell_index(low, size)
-        return index + (centre(index) < low).cast("int")
+    def first_from(low: str) -> str:
+        return f"{index_sql(low, size)} + int({centre(index_sql(low, size))} < {low})"
 
-    def last_to(high: Column) -> Column:
-        index = cell_index(high, size)
-        return index - (centre(index) > high).cast("int")
+    def last_to(high: str) -> str:
+        return f"{index_sql(high, size)} - int({centre(index_sql(high, size))} > {high})"
 
     # Only the centre nearest to a crossing can be in doubt. The exact side test settles it.
-    y, pixel, turn = centre(F.col("row")), F.col("pixel"), F.col("turn")
-    crossing = edge.x1 + (edge.x2 - edge.x1) * F.try_divide(y - edge.y1, edge.y2 - edge.y1)
-    west_of_edge = (turn != 0) & ((turn > 0) == (edge.y2 > edge.y1))
     crossings = (
-        polygons.select("area_id", F.posexplode("parts").alias("part", "edges"))
-        .select("area_id", "part", F.explode("edges").alias("edge"))
+        polygons.selectExpr("area_id", "posexplode(parts) AS (part, edges)")
+        .selectExpr("area_id", "part", "inline(edges)")
         .withColumn("row", F.explode(integers_between(first_from(reach.ymin), last_to(reach.ymax))))
-        .withColumn("pixel", cell_index(crossing, size))
-        .withColumn("turn", side(edge, centre(pixel), y))
+        .withColumn("y", F.expr(centre("row")))
+        .withColumn("pixel", cell_index("x1 + (x2 - x1) * try_divide(y - y1, y2 - y1)", size))
+        .withColumn("x", F.expr(centre("pixel")))
+        .withColumn("side", F.expr(edge.side("x", "y")))
     )
-    on_edge = F.when(edge.y1 == edge.y2, _span(first_from(reach.xmin), last_to(reach.xmax))).when(
-        (turn == 0) & centre(pixel).between(reach.xmin, reach.xmax), _span(pixel, pixel)
+    marks = crossings.selectExpr(
+        "area_id",
+        "part",
+        "row",
+        f"IF(y < {reach.ymax}, pixel + int(side != 0 AND (side > 0) = (y2 > y1)), NULL) AS flip",
+        f"""CASE WHEN y1 = y2 THEN struct({first_from(reach.xmin)} AS first, {last_to(reach.xmax)} AS last)
+                 WHEN side = 0 AND x >= {reach.xmin} AND x <= {reach.xmax} THEN struct(pixel AS first, pixel AS last)
+            END AS on_edge""",
     )
-    flip = F.when(y < reach.ymax, pixel + west_of_edge.cast("int"))
-    marks = crossings.select("area_id", "part", "row", on_edge.alias("on_edge"), flip.alias("flip"))
 
     # Going east, a row enters the polygon at every odd flip and leaves it at the next.
-    eastward = Window.partitionBy("area_id", "row", "part").orderBy(F.col("flip").asc_nulls_last())
-    between = F.when(F.row_number().over(eastward) % 2 == 1, _span(F.col("flip"), F.lead("flip").over(eastward) - 1))
+    eastward = "OVER (PARTITION BY area_id, row, part ORDER BY flip NULLS LAST)"
+    inside = f"IF(row_number() {eastward} % 2 = 1, struct(flip AS first, lead(flip) {eastward} - 1 AS last), NULL)"
     return (
         spread(marks, "area_id", "row")
-        .withColumn("between", between)
-        .select("area_id", "row", F.inline(F.array("between", "on_edge")))
-        .where(F.col("first") <= F.col("last"))
+        .withColumn("inside", F.expr(inside))
+        .selectExpr("area_id", "row", "inline(array(inside, on_edge))")
+        .where("first <= last")
     )
-
-
-def _span(first: Column, last: Column) -> Column:
-    return F.struct(first.alias("first"), last.alias("last"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulsegrid.fields import CANOPY_FIELDS, PUBLISHED_FIELDS, REDUCED_COLUMNS, Fields
 from pulsegrid.functions.columns import first_failure
 from pulsegrid.functions.grid import is_placed, tile_keys
-from pulsegrid.functions.measures import encoded, overflows, raw_value
+from pulsegrid.functions.measures import encoded, is_storable, raw_value
 from pulsegrid.functions.time import is_timed
 from pulsegrid.sources.schemas import RAW_CANOPY_MEASURES, RAW_HEIGHT_MEASURES
 
@@ -45,7 +45,7 @@ def screen_deliveries(heights: DataFrame, canopy: DataFrame, fields: Fields = PU
     rows.
     """
     checks = {**basic_checks(), "unknown_beam": F.col("beam").isin(*BEAM_CODES)}
-    checks.update({f"overflow_{name}": ~overflows(name, field) for name, field in _storage(fields).items()})
+    checks.update({f"overflow_{name}": is_storable(name, field) for name, field in _storage(fields).items()})
     joined = current_rows(heights).join(_current_canopy(canopy), "shotnumber", "left")
     return joined.withColumn("reason", first_failure(checks))
 

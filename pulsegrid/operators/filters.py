@@ -51,7 +51,7 @@ def filter_bbox(points: DataFrame, box: Box, edges: bool = True) -> DataFrame:
 
 def filter_half_open(points: DataFrame, box: Box) -> DataFrame:
     """The points in a box without its east and north edge, so that adjacent boxes share no point."""
-    return points.where(in_box(box) & (F.col("longitude") < box.xmax) & (F.col("latitude") < box.ymax))
+    return points.where(in_box(box)).where((F.col("longitude") < box.xmax) & (F.col("latitude") < box.ymax))
 
 
 def filter_years(rows: DataFrame, years: Iterable[int]) -> DataFrame:

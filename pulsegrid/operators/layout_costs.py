@@ -7,17 +7,16 @@ those counts.
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.columns import all_of
-from pulsegrid.functions.geometry import SLACK, Box, in_box, is_radius, least_squared_distance, merged_extent
-from pulsegrid.functions.grid import CELL, cell_box, cell_index, cells_between, is_placed
+from pulsegrid.functions.geometry import SLACK, Box, in_box, least_squared_distance, merged_extent
+from pulsegrid.functions.grid import CELL, cell_box, cell_index, is_placed
 from pulsegrid.functions.time import month_number, shot_date, utc_date
 from pulsegrid.layout import Layout, period_of
+from pulsegrid.operators.cells import explode_cells
 from pulsegrid.operators.proximity import points_in_probes
 from pulsegrid.staging import collect_bounded, join_side, materialize
 
@@ -26,6 +25,7 @@ MAX_LAYOUTS = 1000
 Layouts = Mapping[int, Layout]
 
 _QUERY = ["layout_id", "probe_id"]
+_FINITE = "abs(lon) + abs(lat) + abs(radius_deg) < double('infinity')"
 _QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
@@ -46,8 +46,8 @@ def partition_counts(points: DataFrame, layouts: Layouts) -> DataFrame:
         shots.select("*", _each_layout(layouts))
         .groupBy(
             "layout_id",
-            cell_index("longitude", F.col("cell_lon")).alias("cell_x"),
-            cell_index("latitude", F.col("cell_lat")).alias("cell_y"),
+            cell_index("longitude", "cell_lon").alias("cell_x"),
+            cell_index("latitude", "cell_lat").alias("cell_y"),
             period_of(F.col("month"), F.col("period_months")).alias("period"),
         )
         .agg(F.count("*").alias("n_rows"))
@@ -60,23 +60,17 @@ def probe_cells(probes: DataFrame, layouts: Layouts) -> DataFrame:
     ``touched`` says that the disc reaches the cell. ``read`` says that the layout would read it: named tiles are
     listed one by one, while numeric keys are filtered by range.
     """
-    x, y, radius = F.col("lon"), F.col("lat"), F.col("radius_deg")
-    width, height = F.col("cell_lon"), F.col("cell_lat")
-    touched = is_radius(radius) & (least_squared_distance(cell_box(width, height), x, y) <= radius * radius)
+    nearest = least_squared_distance(cell_box("cell_lon", "cell_lat"), "lon", "lat")
+    touched = F.expr(f"radius_deg >= 0 AND {nearest} <= radius_deg * radius_deg")
     first, last = (period_of(month_number(utc_date(bound)), F.col("period_months")) for bound in ("start_ts", "end_ts"))
-    return (
-        probes.where(all_of(F.abs(value) < math.inf for value in (x, y, radius)))
-        .select("*", _each_layout(layouts))
-        .withColumn("cell_x", F.explode(cells_between(x - radius, x + radius, width)))
-        .withColumn("cell_y", F.explode(cells_between(y - radius, y + radius, height)))
-        .select(
-            *_QUERY,
-            *CELL,
-            first.alias("first_period"),
-            last.alias("last_period"),
-            touched.alias("touched"),
-            (touched | ~F.col("named")).alias("read"),
-        )
+    queries = probes.where(_FINITE).select("*", _each_layout(layouts))
+    return explode_cells(queries, Box("lon", "lat", "lon", "lat").widened("radius_deg"), "cell_lon", "cell_lat").select(
+        *_QUERY,
+        *CELL,
+        first.alias("first_period"),
+        last.alias("last_period"),
+        touched.alias("touched"),
+        (touched | ~F.col("named")).alias("read"),
     )
 
 
@@ -171,9 +165,8 @@ def _costs(partitions: DataFrame, cells: DataFrame) -> DataFrame:
 
 def _near_workload(points: DataFrame, probes: DataFrame, layouts: Layouts) -> DataFrame:
     """Narrow the scan to a box that holds every cell that any probe can read."""
-    x, y = F.col("lon"), F.col("lat")
-    reach = Box(x, y, x, y).widened(F.abs("radius_deg"))
-    box = Box(*probes.withColumns(reach.named()).dropna().agg(*merged_extent()).first())
+    reach = Box.around("lon", "lat", "abs(radius_deg)")
+    box = Box(*probes.where(_FINITE).withColumns(reach.named()).agg(*merged_extent()).first())
     if box.xmin is None:
         return points.limit(0)
     largest_cell = max((max(layout.cell_lon, layout.cell_lat) for layout in layouts.values()), default=0.0)

@@ -7,22 +7,23 @@ enough shots cap its distance, and all cells beyond the cap are discarded. Only
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsegrid.functions.columns import term
 from pulsegrid.functions.geometry import (
     BOUNDS,
-    SLACK,
     Box,
     extent,
     greatest_squared_distance,
     least_squared_distance,
     merged_extent,
-    squared_length,
+    squared_distance,
 )
-from pulsegrid.functions.grid import cell_index, cells_between, is_placed, pack_cell
+from pulsegrid.functions.grid import CELL, is_placed, packed_cell, packed_sql
 from pulsegrid.operators.cell_join import GRID_SIZES
-from pulsegrid.staging import join_side, materialize
+from pulsegrid.operators.cells import explode_cells
+from pulsegrid.staging import join_side, materialize, spread
 
 _SITE = ("site_id", "site_x", "site_y")
 
@@ -30,16 +31,11 @@ _SITE = ("site_id", "site_x", "site_y")
 def nearest_shots(points: DataFrame, sites: DataFrame, count: int = 5, max_distance: float = 1.0) -> DataFrame:
     """The ``count`` nearest shots of every placed site, up to ``max_distance`` planar degrees away."""
     shots = points.where(is_placed()).select(
-        "shotnumber", "delta_time", "longitude", "latitude", _cell("longitude", "latitude", GRID_SIZES[-1])
-    )
-    x, y, reach = F.col("site_x"), F.col("site_y"), max_distance + SLACK
-    frontier = (
-        sites.where(is_placed("lon", "lat"))
-        .select("site_id", F.col("lon").alias("site_x"), F.col("lat").alias("site_y"))
-        .withColumn("cell_y", F.explode(cells_between(y - reach, y + reach, GRID_SIZES[0])))
-        .withColumn("cell_x", F.explode(cells_between(x - reach, x + reach, GRID_SIZES[0])))
-        .select(*_SITE, pack_cell().alias("cell"), F.lit(max_distance * max_distance).alias("cap"))
+        "shotnumber", "delta_time", "longitude", "latitude", packed_cell(GRID_SIZES[-1]).alias("cell")
     )
+    centres = sites.where(is_placed("lon", "lat")).selectExpr("site_id", "lon AS site_x", "lat AS site_y")
+    frontier = explode_cells(spread(centres, "site_id"), Box.around("site_x", "site_y", max_distance), GRID_SIZES[0])
+    frontier = frontier.selectExpr(*_SITE, f"{packed_sql(*CELL)} AS cell", f"{term(max_distance**2)} AS cap")
     for size, nodes in zip(GRID_SIZES, _pyramid(shots)):
         frontier = _descend(frontier, nodes, size, count)
     frontier = join_side(frontier)
@@ -51,45 +47,38 @@ def nearest_shots(points: DataFrame, sites: DataFrame, count: int = 5, max_dista
     return (
         contenders.where(F.col("place") <= count)
         .join(frontier, "cell")
-        .withColumn("squared_distance", squared_length(F.col("longitude") - x, F.col("latitude") - y))
-        .where(F.col("squared_distance") <= F.col("cap"))
+        .withColumn("squared_distance", F.expr(squared_distance("longitude", "latitude", "site_x", "site_y")))
+        .where("squared_distance <= cap")
         .withColumn("neighbour", F.row_number().over(by_distance))
         .where(F.col("neighbour") <= count)
         .select("site_id", "neighbour", "shotnumber", "delta_time", F.sqrt("squared_distance").alias("distance_deg"))
     )
 
 
-def _cell(x: str, y: str, size: float) -> Column:
-    return pack_cell(cell_index(x, size), cell_index(y, size)).alias("cell")
-
-
 def _pyramid(shots: DataFrame) -> list[DataFrame]:
     """From coarse to fine, each occupied cell's count and tight box, keyed by the ``cell`` that leads to it."""
     nodes = materialize(shots.groupBy("cell").agg(F.count("*").alias("n"), *extent()).drop("cell"))
     levels = []
     for parent_size in reversed(GRID_SIZES[:-1]):
-        levels.append(nodes.select("n", *BOUNDS, _cell("xmin", "ymin", parent_size)))
+        levels.append(nodes.select("n", *BOUNDS, packed_cell(parent_size, "xmin", "ymin").alias("cell")))
         nodes = levels[-1].groupBy("cell").agg(F.sum("n").alias("n"), *merged_extent())
     return [nodes, *reversed(levels)]
 
 
 def _descend(frontier: DataFrame, nodes: DataFrame, size: float, count: int) -> DataFrame:
-    box, x, y = Box.of_columns(), F.col("site_x"), F.col("site_y")
-    site = Window.partitionBy("site_id")
-    in_reach = F.col("nearest") <= F.col("cap")
+    """Replace each site's cells by their children, tighten its squared ``cap``, and drop what lies beyond it."""
+    box = Box.of_columns()
     return (
         frontier.join(nodes, "cell")
-        .select(
-            *_SITE,
-            "cap",
-            "n",
-            _cell("xmin", "ymin", size),
-            least_squared_distance(box, x, y).alias("nearest"),
-            greatest_squared_distance(box, x, y).alias("farthest"),
+        .withColumn("cell", packed_cell(size, "xmin", "ymin"))
+        .selectExpr(
+            "*",
+            f"{least_squared_distance(box, 'site_x', 'site_y')} AS nearest",
+            f"{greatest_squared_distance(box, 'site_x', 'site_y')} AS farthest",
         )
-        .where(in_reach)
-        .withColumn("enough", F.sum("n").over(site.orderBy("farthest")) >= count)
-        .withColumn("cap", F.least("cap", F.min(F.when(F.col("enough"), F.col("farthest"))).over(site)))
-        .where(in_reach)
+        .where("nearest <= cap")
+        .selectExpr("*", f"sum(n) OVER (PARTITION BY site_id ORDER BY farthest) >= {count} AS enough")
+        .withColumn("cap", F.expr("least(cap, min(IF(enough, farthest, NULL)) OVER (PARTITION BY site_id))"))
+        .where("nearest <= cap")
         .select(*_SITE, "cell", "cap")
     )

@@ -7,64 +7,81 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.columns import clamp
-from pulsegrid.functions.geometry import SLACK, Box, contains, edges_in_band, in_box, outline_meets
-from pulsegrid.functions.grid import cells_between
+from pulsegrid.functions.columns import term
+from pulsegrid.functions.geometry import SLACK, Box, Edge, contains, edges_in_band, in_box, outline_meets
+from pulsegrid.functions.grid import cell_box, cells_between
 from pulsegrid.functions.time import in_window, shot_time
-from pulsegrid.operators.areas import is_polygon
-from pulsegrid.operators.cell_join import CellIndex, grid_level, grid_size
-from pulsegrid.region import MAX_UNROLLED_EDGES, Region
+from pulsegrid.operators.areas import IS_POLYGON
+from pulsegrid.operators.cell_join import MAX_CELLS_ACROSS, CellIndex, choose_grid
+from pulsegrid.operators.cells import explode_bands
+from pulsegrid.region import Region
 from pulsegrid.staging import with_evaluated
 
-MAX_STRIPS_PER_CELL = 4096.0
+MAX_STRIPS_PER_CELL = 4096
+
+# Beyond this many edges, unrolled arithmetic outgrows what the JVM compiles.
+MAX_UNROLLED_EDGES = 8
+
+_ENVELOPE = Box.of_columns("area_")
+_STRIPS = ("strip_height", "first_strip", "strips")
+_EDGES_AT_POINT = "get(strips, int(floor(latitude / strip_height) - first_strip))"
 
 
 class PolygonIndex:
     """Polygon areas, cut up so that testing a point is cheap however many vertices they have.
 
-    Each cell of a polygon is sliced into horizontal strips, which carry only the edges that reach them. Slices
-    outside the polygon are dropped, and slices wholly inside it carry no edges and accept every point.
+    Cells outside a polygon are dropped, and cells wholly inside it accept every point. A cell on the outline is
+    sliced into horizontal strips, and a point is tested against only the edges that reach its strip.
     """
 
     def __init__(self, areas: DataFrame, carry: Sequence[str] = ()):
         """``carry`` names the area columns, besides ``area_id``, that conditions and results need."""
-        size, height = grid_size(), F.col("strip_height")
-        west, south = F.col("cell_x") * size, F.col("strip") * height
-        piece = Box(west, south, west + size, south + height)
-        band = F.col("band")
-
-        strips = (
-            areas.where(is_polygon())
-            .withColumn("level", grid_level(Box.of_columns()))
-            .withColumn("strip_height", size / _strips_per_cell())
-            .withColumn("strip", F.explode(cells_between("ymin", "ymax", height)))
-        )
-        pieces = with_evaluated(strips, "band", edges_in_band(F.col("parts"), piece.ymin, piece.ymax))
-        pieces = pieces.withColumn("cell_x", F.explode(cells_between("xmin", "xmax", size)))
-        pieces = with_evaluated(pieces, "on_outline", outline_meets(band, piece.widened(SLACK)))
+        envelope, cell = Box.of_columns(), cell_box("grid_size", "grid_size")
+        # Strips by the root of the vertex count balance the cost of cutting against that of testing.
+        wanted = f"IF(n_positions <= {MAX_UNROLLED_EDGES}, 0, 1.5D * sqrt(n_positions))"
+        per_cell = f"least(greatest({wanted} * grid_size / (ymax - ymin + {term(SLACK)}), 1), {MAX_STRIPS_PER_CELL})"
+        first_strip = f"floor(greatest(ymin, {cell.ymin}) / strip_height)"
+        last_strip = f"least(floor(ymax / strip_height), floor({cell.ymax} / strip_height) - 1)"
+        strip_edges = edges_in_band("band", "strip * strip_height", "(strip + 1) * strip_height")
+        # Only a polygon that is wider than its grid was chosen for has many cells off its outline.
+        on_outline = f"xmax - xmin <= {MAX_CELLS_ACROSS - 1} * grid_size OR {outline_meets('band', cell.widened(SLACK))}"
+
+        polygons = choose_grid(areas.where(IS_POLYGON), envelope)
+        polygons = polygons.selectExpr("*", f"grid_size / pow(2, ceil(log2({per_cell}))) AS strip_height")
+        bands = explode_bands(polygons, envelope, "grid_size").selectExpr("*", f"{first_strip} AS first_strip")
+        bands = with_evaluated(bands, "strips", f"transform(sequence(first_strip, {last_strip}), strip -> {strip_edges})")
+        cells = bands.withColumn("cell_x", cells_between("xmin", "xmax", "grid_size"))
         self._index = CellIndex(
-            pieces.where(F.col("on_outline") | contains(band, west + size / 2, south + height / 2)).select(
-                "area_id",
-                *carry,
-                "level",
-                "cell_x",
-                F.floor(south / size).alias("cell_y"),
-                F.col("xmin").alias("piece_xmin"),
-                F.greatest("ymin", piece.ymin).alias("piece_ymin"),
-                F.col("xmax").alias("piece_xmax"),
-                F.col("ymax").alias("piece_ymax"),
-                piece.ymax.alias("piece_top"),
-                F.when(F.col("on_outline"), band).alias("piece_edges"),
-            )
+            with_evaluated(cells, "on_outline", on_outline)
+            .where(f"on_outline OR {contains('band', cell.xmin, cell.ymin)}")
+            .withColumns({**envelope.named("area_"), "strips": F.expr("IF(on_outline, strips, NULL)")})
+            .select("area_id", *carry, "level", "cell_x", "cell_y", *_ENVELOPE, *_STRIPS)
         )
 
     def join(self, points: DataFrame, condition: Column | None = None) -> DataFrame:
-        """Pair each point with every area that contains it and meets the condition."""
-        pairs = self._index.join(points, _in_piece(F.lit(True) if condition is None else condition))
-        return pairs.drop("piece_xmin", "piece_ymin", "piece_xmax", "piece_ymax", "piece_top", "piece_edges")
+        """Pair each point with every area that contains it and meets the condition.
+
+        Spark interprets loops over arrays. So the exact test stays out of the join, which keeps its generated
+        code, and the usual strip with a few edges of one polygon is tested without a loop.
+        """
+        in_envelope = F.expr(in_box(_ENVELOPE))
+        candidates = self._index.join(points, in_envelope if condition is None else in_envelope & condition)
+        slots = [f"edge_{n}" for n in range(MAX_UNROLLED_EDGES)]
+        first_edges = ", ".join(f"get(get(near_edges, 0), {n}) AS {slot}" for n, slot in enumerate(slots))
+        inside = f"""CASE
+            WHEN near_edges IS NULL THEN true
+            WHEN size(near_edges) > 1 OR size(get(near_edges, 0)) > {MAX_UNROLLED_EDGES} THEN {contains("near_edges")}
+            ELSE {contains([list(map(Edge.of_struct, slots))])} END"""
+        return (
+            with_evaluated(candidates, "near_edges", _EDGES_AT_POINT)
+            .selectExpr("*", f"inline(array(struct({first_edges})))")
+            .where(inside)
+            .drop(*_ENVELOPE, *_STRIPS, "near_edges", *slots)
+        )
 
     def exclude(self, points: DataFrame) -> DataFrame:
-        return self._index.exclude(points, _in_piece(F.lit(True)))
+        inside = f"{in_box(_ENVELOPE)} AND (strips IS NULL OR {contains(_EDGES_AT_POINT)})"
+        return self._index.exclude(points, F.expr(inside))
 
 
 def points_in_areas(points: DataFrame, areas: DataFrame) -> DataFrame:
@@ -84,19 +101,7 @@ def clip_polygon(points: DataFrame, region: Region) -> DataFrame:
         raise ValueError(f"Only a Polygon or MultiPolygon can clip points, not a {region.kind}.")
     nearby = points.where(in_box(region.envelope))
     if region.n_edges <= MAX_UNROLLED_EDGES:
-        return nearby.where(contains(region.parts, F.col("longitude"), F.col("latitude")))
-    columns = {"kind": F.lit(region.kind), "n_positions": F.lit(region.n_edges), "parts": region.parts_column()}
-    area = points.sparkSession.range(1).toDF("area_id").withColumns({**columns, **region.envelope.named()})
+        return nearby.where(contains(region.parts))
+    columns = {"kind": F.lit(region.kind), "n_positions": F.lit(region.n_edges), "parts": F.expr(region.parts_sql())}
+    area = points.sparkSession.range(0, 1, 1, 1).toDF("area_id").withColumns({**columns, **region.envelope.named()})
     return PolygonIndex(area).join(nearby).select(nearby["*"])
-
-
-def _strips_per_cell() -> Column:
-    """A power of two that gives about the root of the vertex count in strips, to balance strips and edges."""
-    cells_high = F.greatest((F.col("ymax") - F.col("ymin")) / grid_size(), F.lit(SLACK))
-    return F.pow(2.0, F.floor(F.log2(clamp(F.sqrt("n_positions") / cells_high, 1.0, MAX_STRIPS_PER_CELL))))
-
-
-def _in_piece(condition: Column) -> Column:
-    x, y, edges = F.col("longitude"), F.col("latitude"), F.col("piece_edges")
-    in_strip = in_box(Box.of_columns("piece_")) & (y < F.col("piece_top"))
-    return in_strip & condition & (edges.isNull() | contains(edges, x, y))

@@ -5,21 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.geometry import (
-    SLACK,
-    Box,
-    boxes_meet,
-    distance_to_edge,
-    edge_box,
-    in_box,
-    is_radius,
-    squared_length,
-)
+from pulsegrid.functions.columns import term
+from pulsegrid.functions.geometry import SLACK, Box, Edge, boxes_meet, in_box, is_radius, squared_distance
 from pulsegrid.functions.grid import cell_box, cell_index, cells_between, is_placed
 from pulsegrid.functions.measures import is_good_shot, scale_of
-from pulsegrid.functions.sphere import cartesian_metres, great_circle_metres
+from pulsegrid.functions.sphere import EARTH_RADIUS_M, cartesian_metres, great_circle_metres
 from pulsegrid.functions.time import DAY_SECONDS, EPOCH_SECONDS, in_window, shot_time
-from pulsegrid.operators.cell_join import CellIndex, cover_boxes, grid_size
+from pulsegrid.operators.cell_join import CellIndex, cover_boxes
 from pulsegrid.staging import with_evaluated
 
 
@@ -28,11 +20,10 @@ def points_in_discs(points: DataFrame, discs: DataFrame, condition: Column | Non
 
     ``discs`` has ``lon``, ``lat`` and ``radius_deg``. Its other columns are passed on.
     """
-    x, y, radius = F.col("disc_x"), F.col("disc_y"), F.col("radius_deg")
-    centred = discs.where(is_radius(radius)).withColumnsRenamed({"lon": "disc_x", "lat": "disc_y"})
-    index = CellIndex(cover_boxes(centred, Box(x, y, x, y).widened(radius + SLACK)))
-    distance = squared_length(F.col("longitude") - x, F.col("latitude") - y)
-    within = distance <= radius * radius
+    centred = discs.where(is_radius("radius_deg")).withColumnsRenamed({"lon": "disc_x", "lat": "disc_y"})
+    index = CellIndex(cover_boxes(centred, Box.around("disc_x", "disc_y", "radius_deg")))
+    distance = F.expr(squared_distance("longitude", "latitude", "disc_x", "disc_y"))
+    within = distance <= F.expr("radius_deg * radius_deg")
     pairs = index.join(points, within if condition is None else within & condition)
     return pairs.withColumn("squared_distance", distance).drop("disc_x", "disc_y", "radius_deg")
 
@@ -76,20 +67,18 @@ def points_along_lines(points: DataFrame, areas: DataFrame, half_width: float =
 
     A cell carries only the segments that come near it.
     """
-    margin = half_width + SLACK
-    lines = areas.where(F.col("kind") == "LineString")
-    reach = cell_box(grid_size(), grid_size()).widened(margin)
-    nearby = F.filter(F.col("parts")[0], lambda edge: boxes_meet(reach, edge_box(edge)))
-    cells = with_evaluated(cover_boxes(lines, Box.of_columns().widened(margin)), "segments", nearby)
-
-    def bound(name: str, extreme) -> Column:
-        return extreme(F.transform("segments", lambda edge: getattr(edge_box(edge), name)))
-
-    corridor = Box(*map(bound, Box._fields, (F.array_min, F.array_min, F.array_max, F.array_max))).widened(margin)
-    cells = cells.where(F.size("segments") > 0).select("area_id", "level", "cell_x", "cell_y", "segments")
-    candidates = CellIndex(cells.withColumns(corridor.named("line_"))).join(points, in_box(Box.of_columns("line_")))
-    distances = F.transform("segments", lambda edge: distance_to_edge(edge, F.col("longitude"), F.col("latitude")))
-    measured = with_evaluated(candidates, "distance_deg", F.array_min(distances))
+    margin, edge = half_width + SLACK, Edge.of_struct("edge")
+    lines = cover_boxes(areas.where("kind = 'LineString'"), Box.of_columns().widened(margin))
+    reach = cell_box("grid_size", "grid_size").widened(margin)
+    cells = with_evaluated(lines, "segments", f"filter(parts[0], edge -> {boxes_meet(reach, edge.box())})")
+    extremes = zip(("array_min", "array_min", "array_max", "array_max"), edge.box())
+    corridor = Box(*(f"{extreme}(transform(segments, edge -> {bound}))" for extreme, bound in extremes)).widened(margin)
+    cells = cells.where("size(segments) > 0").select("area_id", "level", "cell_x", "cell_y", "segments")
+
+    index = CellIndex(cells.withColumns(corridor.named("line_")))
+    candidates = index.join(points, F.expr(in_box(Box.of_columns("line_"))))
+    distance = f"array_min(transform(segments, edge -> {edge.distance_to('longitude', 'latitude')}))"
+    measured = with_evaluated(candidates, "distance_deg", distance)
     return measured.where(F.col("distance_deg") <= half_width).select(*points.columns, "area_id", "distance_deg")
 
 
@@ -104,22 +93,24 @@ def repeat_footprints(points: DataFrame, metres: float = 25.0, min_days: int = 3
     identity = ("shotnumber", "delta_time", "longitude", "latitude", "rh95")
     shots = points.where(is_good_shot()).select(*identity).distinct().withColumns(axes)
 
-    earlier = shots.withColumns({f"{axis}_cube": cell_index(axis, cube) for axis in axes})
-    later = shots
+    earlier, later = shots.withColumns({axis: cell_index(axis, cube) for axis in axes}), shots
     for axis in axes:
-        later = later.withColumn(f"{axis}_cube", F.explode(cells_between(F.col(axis) - reach, F.col(axis) + reach, cube)))
-    pairs = earlier.alias("a").join(later.alias("b"), [f"{axis}_cube" for axis in axes])
-
-    def change(name: str) -> Column:
-        return F.col(f"b.{name}") - F.col(f"a.{name}")
-
-    chord_fits = sum(change(axis) * change(axis) for axis in axes) <= reach * reach
-    distance = great_circle_metres(*(F.col(f"{side}.{name}") for side in "ab" for name in ("longitude", "latitude")))
-    return pairs.where((change("delta_time") >= min_days * DAY_SECONDS) & chord_fits & (distance <= metres)).select(
-        F.col("a.shotnumber").alias("shot_before"),
-        F.col("b.shotnumber").alias("shot_after"),
-        shot_time("a.delta_time").alias("time_before"),
-        shot_time("b.delta_time").alias("time_after"),
-        F.round(distance, 3).alias("distance_m"),
-        ((F.col("b.rh95").cast("int") - F.col("a.rh95")) * scale_of("rh95")).alias("rh95_change"),
+        later = later.withColumn(axis, cells_between(f"{axis} - {term(reach)}", f"{axis} + {term(reach)}", cube))
+    earlier, later = (side.select(F.xxhash64(*axes).alias("cube"), *identity) for side in (earlier, later))
+
+    distance = great_circle_metres("a.longitude", "a.latitude", "b.longitude", "b.latitude")
+    return (
+        earlier.alias("a")
+        .join(later.alias("b"), "cube")
+        .where(f"abs(radians(b.latitude - a.latitude)) <= {term(reach / EARTH_RADIUS_M)}")
+        .where(f"b.delta_time - a.delta_time >= {min_days * DAY_SECONDS}")
+        .where(distance <= metres)
+        .select(
+            F.col("a.shotnumber").alias("shot_before"),
+            F.col("b.shotnumber").alias("shot_after"),
+            shot_time("a.delta_time").alias("time_before"),
+            shot_time("b.delta_time").alias("time_after"),
+            F.round(distance, 3).alias("distance_m"),
+            (F.expr("int(b.rh95) - a.rh95") * scale_of("rh95")).alias("rh95_change"),
+        )
     )

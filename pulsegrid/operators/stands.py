@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsegrid.functions.columns import term
 from pulsegrid.functions.geometry import (
     SLACK,
     Box,
     extent,
     greatest_squared_distance,
     least_squared_distance,
-    squared_length,
+    squared_distance,
 )
-from pulsegrid.functions.grid import PACKED_AXIS_BITS, cell_index, is_placed, pack_cell, unpack_cell
+from pulsegrid.functions.grid import PACKED_AXIS_BITS, is_placed, packed_cell, unpack_cell
 from pulsegrid.functions.measures import is_good_shot, masked, scale_of
 from pulsegrid.operators.cell_join import CellIndex, cover_boxes
 from pulsegrid.operators.components import label_components
@@ -32,7 +33,7 @@ def forest_patches(points: DataFrame, size: float = 0.01, min_cover: int = 3000)
     """
     forest = materialize(
         points.where(is_placed() & masked("cover").isNotNull())
-        .groupBy(_cell(size).alias("cell"))
+        .groupBy(packed_cell(size).alias("cell"))
         .agg(F.count("*").alias("n"), F.sum("cover").alias("total_cover"))
         .where(F.col("total_cover") >= F.col("n") * min_cover)
     )
@@ -40,10 +41,9 @@ def forest_patches(points: DataFrame, size: float = 0.01, min_cover: int = 3000)
     links = steps.withColumn("b", F.col("a") + F.col("step")).join(
         forest.select(F.col("cell").alias("b")), "b", "left_semi"
     )
-    x, y = unpack_cell("component")
     return (
         label_components(forest, links)
-        .groupBy(x.cast("int").alias("cell_x"), y.cast("int").alias("cell_y"))
+        .groupBy(*unpack_cell("component"))
         .agg(
             F.count("*").alias("n_cells"),
             F.sum("n").alias("n_shots"),
@@ -67,29 +67,32 @@ def density_clusters(points: DataFrame, radius: float, min_neighbours: int) -> D
     the least name that it reaches.
     """
     positions = points.where(is_placed()).select(*_POSITION).distinct()
-    positions = materialize(positions.withColumn("cell", _cell(radius / 1.5)))
-    x, y, box = F.col("longitude"), F.col("latitude"), Box.of_columns()
-    some_near = least_squared_distance(box, x, y) <= radius * radius
-    all_near = greatest_squared_distance(box, x, y) <= radius * radius
-
-    def is_near(member: Column) -> Column:
-        return squared_length(member.longitude - x, member.latitude - y) <= radius * radius
-
-    found = F.size(F.when(all_near, F.col("members")).otherwise(F.filter("members", is_near)))
-    counted = _bundles(positions, radius).join(positions, some_near).groupBy(*_POSITION, "cell")
-    counted = materialize(counted.agg(F.sum(found).alias("n_neighbours")))
+    positions = materialize(positions.withColumn("cell", packed_cell(radius / 1.5)))
+    box, limit = Box.of_columns(), term(radius * radius)
+    some_near = F.expr(f"{least_squared_distance(box, *_POSITION)} <= {limit}")
+    all_near = f"{greatest_squared_distance(box, *_POSITION)} <= {limit}"
+    is_near = f"{squared_distance('member.longitude', 'member.latitude', *_POSITION)} <= {limit}"
+
+    # A bundle that is wholly in reach is counted without being opened.
+    met = _bundles(positions, radius).join(positions, some_near)
+    met = met.selectExpr("*", "size(members) AS n", f"explode_outer(IF({all_near}, NULL, members)) AS member")
+    n_neighbours = F.expr(f"sum(IF(member IS NULL, n, int({is_near}))) AS n_neighbours")
+    counted = materialize(met.groupBy(*_POSITION, "cell").agg(n_neighbours))
     is_core = F.col("n_neighbours") >= min_neighbours
     cores = counted.where(is_core)
 
-    new_contact = (~is_core | (F.col("cell") < F.col("bundle_cell"))) & some_near
-    contacts = _bundles(cores, radius).join(counted, new_contact & (all_near | F.exists("members", is_near)))
+    # For a core point only the link between the two cells matters, and only in one direction.
+    met = _bundles(cores, radius).join(counted, (~is_core | F.expr("cell < bundle_cell")) & some_near)
+    met = met.selectExpr("*", f"explode_outer(IF({all_near}, NULL, members)) AS member")
     outsider = (F.when(~is_core, F.col(name)).alias(name) for name in _POSITION)
-    contacts = materialize(contacts.select(*outsider, "cell", "bundle_cell").distinct())
-    links = contacts.where(x.isNull()).select(F.col("cell").alias("a"), F.col("bundle_cell").alias("b"))
+    contacts = met.where(f"member IS NULL OR {is_near}").select(*outsider, "cell", "bundle_cell")
+    contacts = materialize(contacts.distinct())
+    links = contacts.where("longitude IS NULL").selectExpr("cell AS a", "bundle_cell AS b")
 
-    cells = materialize(label_components(cores.groupBy("cell").agg(F.min(F.struct(x, y)).alias("least")), links))
+    cells = cores.groupBy("cell").agg(F.min(F.struct(*_POSITION)).alias("least"))
+    cells = materialize(label_components(cells, links))
     names = cells.join(cells.groupBy("component").agg(F.min("least").alias("name")), "component")
-    reached = cores.select(*_POSITION, "cell").union(contacts.where(x.isNotNull()).select(*_POSITION, "bundle_cell"))
+    reached = cores.select(*_POSITION, "cell").union(contacts.dropna().select(*_POSITION, "bundle_cell"))
     members = reached.join(names, "cell").groupBy(*_POSITION).agg(F.min("name").alias("name"))
     return counted.join(members, _POSITION, "left").select(
         *_POSITION,
@@ -100,10 +103,6 @@ def density_clusters(points: DataFrame, radius: float, min_neighbours: int) -> D
     )
 
 
-def _cell(size: float) -> Column:
-    return pack_cell(cell_index("longitude", size), cell_index("latitude", size))
-
-
 def _bundles(positions: DataFrame, radius: float) -> CellIndex:
     """Each cell's points as lists with a box around them. A crowded cell is split into several lists."""
     crowded = positions.groupBy("cell").agg(F.ceil(F.count("*") / POINTS_PER_BUNDLE).alias("splits")).where("splits > 1")

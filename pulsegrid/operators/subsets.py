@@ -7,9 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.columns import clamp
 from pulsegrid.functions.geometry import BOUNDS, Box, in_box
-from pulsegrid.functions.grid import tile_box
+from pulsegrid.functions.grid import TILE_BOX
 from pulsegrid.functions.time import MISSION_YEARS
 from pulsegrid.operators.cell_join import CellIndex, cover_boxes
 from pulsegrid.operators.filters import Columns, filter_bbox, filter_years, select_columns
@@ -44,14 +43,9 @@ def _serve(points: DataFrame, requests: DataFrame) -> DataFrame:
     the tile to find the cell: a position in the box stays in the clamped box, and a box that spans continents
     shrinks to the cells of one tile.
     """
-    box, tile = Box.of_columns(), tile_box()
-
-    def into_tile(x, y):
-        return clamp(x, tile.xmin, tile.xmax), clamp(y, tile.ymin, tile.ymax)
-
-    cells = cover_boxes(requests, Box(*into_tile(box.xmin, box.ymin), *into_tile(box.xmax, box.ymax)))
+    box = Box.of_columns()
+    cells = cover_boxes(requests, box.clamped_into(TILE_BOX))
     index = CellIndex(cells.withColumnsRenamed({"lon": "wanted_lon", "lat": "wanted_lat"}))
-    same_tile = (F.col("lon") == F.col("wanted_lon")) & (F.col("lat") == F.col("wanted_lat"))
-    wanted = same_tile & in_box(box) & F.array_contains("years", F.col("year"))
-    pairs = index.join(points, wanted, *into_tile(F.col("longitude"), F.col("latitude")))
+    wanted = F.expr(f"lon = wanted_lon AND lat = wanted_lat AND {in_box(box)} AND array_contains(years, year)")
+    pairs = index.join(points, wanted, *TILE_BOX.nearest_to("longitude", "latitude"))
     return pairs.drop("wanted_lon", "wanted_lat", "years", *BOUNDS)

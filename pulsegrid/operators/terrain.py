@@ -52,7 +52,7 @@ def _clip_in_tasks(histogram: DataFrame) -> DataFrame:
 
 
 def _clip_batch(values: pa.Array, counts: pa.Array) -> pa.Array:
-    return pa.array(list(map(_clip, values.to_pylist(), counts.to_pylist())))
+    return pa.array([_clip(*(cell.values.to_numpy().tolist() for cell in pair)) for pair in zip(values, counts)])
 
 
 def _clip(values: list[int], counts: list[int]) -> dict[str, float]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.grid import TILE_KEYS, cell_index, is_placed, pack_cell
+from pulsegrid.functions.grid import TILE_KEYS, is_placed, packed_cell
 from pulsegrid.functions.measures import decoded, is_good_shot, is_valid_height
 from pulsegrid.functions.time import shot_time
 from pulsegrid.staging import join_side
@@ -45,9 +45,8 @@ def covered_pixels(points: DataFrame, size: float = 0.01, precision: int = 14) -
     One HyperLogLog sketch per tile-year serves both, because sketches merge. The default precision has a
     standard error under 1 percent.
     """
-    pixel = pack_cell(cell_index("longitude", size), cell_index("latitude", size))
     yearly = points.where(is_placed()).groupBy(*TILE_KEYS).agg(
-        F.count("*").alias("n_shots"), F.hll_sketch_agg(pixel, precision).alias("sketch")
+        F.count("*").alias("n_shots"), F.hll_sketch_agg(packed_cell(size), precision).alias("sketch")
     )
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy("lon", "lat").orderBy("year"))
     estimates = {"pixels_year": F.hll_sketch_estimate("sketch"), "pixels_to_date": F.hll_sketch_estimate(so_far)}

@@ -8,20 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.geometry import BOUNDS, Box, boxes_meet, extent, meets
-from pulsegrid.functions.grid import (
-    CELL,
-    TILE_DEGREES,
-    TILE_KEYS,
-    cell_corner,
-    cell_index,
-    cells_between,
-    is_placed,
-    tile_box,
-)
+from pulsegrid.functions.grid import TILE_BOX, TILE_DEGREES, TILE_KEYS, cell_corner, index_sql, is_placed
 from pulsegrid.functions.names import folder_name
 from pulsegrid.functions.sphere import box_km2
 from pulsegrid.functions.time import MISSION_YEARS
-from pulsegrid.operators.areas import is_polygon, wants_year
+from pulsegrid.operators.areas import IS_POLYGON, wants_year
+from pulsegrid.operators.cells import explode_cells
 from pulsegrid.operators.filters import filter_years
 from pulsegrid.region import Region
 from pulsegrid.staging import join_side
@@ -48,13 +40,13 @@ def describe_tiles(index: DataFrame, base_url: str) -> DataFrame:
         folder.alias("dir"),
         F.concat(F.lit(base_url), folder).alias("url"),
         "n_points",
-        *(bound.cast("int").alias(name) for name, bound in tile_box().named().items()),
+        *(bound.cast("int").alias(name) for name, bound in TILE_BOX.named().items()),
     )
 
 
 def tile_density(index: DataFrame) -> DataFrame:
     """The numbers behind an overview map: millions of points, and points per square kilometre."""
-    return index.withColumn("tile_km2", box_km2(tile_box())).select(
+    return index.withColumn("tile_km2", box_km2(TILE_BOX)).select(
         "year",
         "lon",
         "lat",
@@ -92,7 +84,7 @@ def tiles_by_bbox(index: DataFrame, areas: DataFrame) -> DataFrame:
 
 def estimate_volume(index: DataFrame, areas: DataFrame, limit: int = CONFIRMATION_POINTS) -> DataFrame:
     """The size of each area's whole-tile download, and whether it is large enough to need confirming."""
-    wanted = F.filter("tile_years", lambda entry: wants_year(entry.year))
+    wanted = F.expr(f"filter(tile_years, entry -> {wants_year('entry.year')})")
     selected = _join_tiles(index, areas, _touches_tile(), "left").select("area_id", F.inline_outer(wanted))
     points = F.coalesce(F.sum("n_points"), F.lit(0))
     return selected.groupBy("area_id").agg(
@@ -121,19 +113,16 @@ def tiles_by_points(index: DataFrame, sites: DataFrame, years: Iterable[int] = M
 
 
 def _touches_tile() -> Column:
-    tile, envelope = tile_box(), Box.of_columns()
-    return boxes_meet(tile, envelope) & meets(F.col("parts"), is_polygon(), tile)
+    return F.expr(f"{boxes_meet(TILE_BOX, Box.of_columns())} AND {meets('parts', IS_POLYGON, TILE_BOX)}")
 
 
 def _join_tiles(index: DataFrame, areas: DataFrame, condition: Column, how: str) -> DataFrame:
     """Pair areas with the tiles near their envelope. A tile is tested once, however many years it has."""
     tiles = index.groupBy("lon", "lat").agg(F.collect_list(F.struct("year", "n_points")).alias("tile_years"))
-    near = areas
-    for axis, low, high in zip(CELL, BOUNDS[:2], BOUNDS[2:]):
-        near = near.withColumn(axis, F.explode(cells_between(F.col(low) - TILE_DEGREES, high, TILE_DEGREES)))
-    same_cell = (cell_index("lon", TILE_DEGREES) == F.col("cell_x")) & (cell_index("lat", TILE_DEGREES) == F.col("cell_y"))
-    return near.join(join_side(tiles), same_cell & condition, how)
+    corners = Box(f"xmin - {TILE_DEGREES}", f"ymin - {TILE_DEGREES}", "xmax", "ymax")
+    same_cell = F.expr(f"{index_sql('lon', TILE_DEGREES)} = cell_x AND {index_sql('lat', TILE_DEGREES)} = cell_y")
+    return explode_cells(areas, corners, TILE_DEGREES).join(join_side(tiles), same_cell & condition, how)
 
 
 def _tile_years(pairs: DataFrame) -> DataFrame:
-    return pairs.select("*", F.inline("tile_years")).where(wants_year(F.col("year")))
+    return pairs.select("*", F.inline("tile_years")).where(wants_year())

@@ -9,11 +9,13 @@ from pulsegrid.functions.geometry import extent, merged_extent
 from pulsegrid.functions.grid import is_placed
 from pulsegrid.functions.measures import is_power_beam
 from pulsegrid.functions.time import shot_time
+from pulsegrid.operators.filters import union_selections
+from pulsegrid.staging import materialize
 
 OVERPASS_GAP_SECONDS = 600
 
-# Runs are joined inside aligned blocks of 2**bits shot numbers, from small blocks to the whole 64-bit range.
-_BLOCK_BITS = (20, 42, 64)
+# Runs are joined inside aligned blocks of 2**bits shot numbers, and at last over the whole 64-bit range.
+_BLOCK_BITS = (20, 42)
 
 
 def track_runs(points: DataFrame) -> DataFrame:
@@ -29,9 +31,14 @@ def track_runs(points: DataFrame) -> DataFrame:
         shot_time(F.max("delta_time")).alias("end_time"),
         *extent(),
     )
-    for joined_bits, bits in zip((0, *_BLOCK_BITS), _BLOCK_BITS):
-        runs = _join_runs(runs, joined_bits, bits)
-    return runs
+    finished = []
+    for bits in _BLOCK_BITS:
+        runs = materialize(_join_runs(runs, F.shiftright("first_shot", bits)))
+        low_bits = (1 << bits) - 1
+        can_continue = F.expr(f"first_shot & {low_bits} = 0 OR last_shot & {low_bits} = {low_bits}")
+        finished.append(runs.where(~can_continue))
+        runs = runs.where(can_continue)
+    return union_selections(*finished, _join_runs(runs, F.lit(0)))
 
 
 def overpass_pieces(points: DataFrame, gap: int = OVERPASS_GAP_SECONDS) -> DataFrame:
@@ -63,24 +70,20 @@ def merge_overpasses(pieces: DataFrame, gap: int = OVERPASS_GAP_SECONDS) -> Data
     )
 
 
-def _join_runs(runs: DataFrame, joined_bits: int, bits: int) -> DataFrame:
-    first, last, low_bits = F.col("first_shot"), F.col("last_shot"), (1 << joined_bits) - 1
-    can_continue = (first.bitwiseAND(low_bits) == 0) | (last.bitwiseAND(low_bits) == low_bits)
-    block_start = first.bitwiseAND(-(1 << bits)) if bits < 64 else F.lit(0)
-    # A finished run is a group of its own. It can't start on a block's first number, so the keys don't clash.
-    grouped = runs.withColumn("group", F.when(can_continue, block_start).otherwise(first))
-    ascending = Window.partitionBy("group").orderBy("first_shot")
+def _join_runs(runs: DataFrame, block: Column) -> DataFrame:
+    """Join adjacent runs in each block. Their distance from the count of all numbers so far is the same."""
+    so_far = Window.partitionBy("block").orderBy("first_shot").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        grouped.withColumn("opens", first != F.lag("last_shot").over(ascending) + 1)
-        .withColumn("run", F.count_if("opens").over(ascending.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("group", "run")
+        runs.withColumn("block", block)
+        .withColumn("run", F.col("last_shot") - (F.expr("sum(last_shot - first_shot + 1)").over(so_far) - 1))
+        .groupBy("block", "run")
         .agg(
-            F.min(first).alias("first_shot"),
-            F.max(last).alias("last_shot"),
+            F.min("first_shot").alias("first_shot"),
+            F.max("last_shot").alias("last_shot"),
             F.sum("n_rows").alias("n_rows"),
             F.min("start_time").alias("start_time"),
             F.max("end_time").alias("end_time"),
             *merged_extent(),
         )
-        .drop("group", "run")
+        .drop("block", "run")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.fields import MONTHLY_EDITION_FIELDS, PUBLISHED_FIELDS, Fields
-from pulsegrid.functions.grid import TILE_KEYS, cell_corner, cell_hundredths, is_placed, tile_name
+from pulsegrid.functions.grid import TILE_KEYS, cell_corner, cell_hundredths, is_placed, tile_name_of_point
 from pulsegrid.functions.measures import decoded, encoded, masked
 from pulsegrid.functions.time import is_timed, shot_date, shot_time
 from pulsegrid.functions.wkb import is_wkb_point, point_from_wkb, point_to_wkb
@@ -57,8 +57,7 @@ def assign_cells(points: DataFrame, size: float = 0.1) -> DataFrame:
 def assign_tile_ids(points: DataFrame, sizes: tuple[int, ...] = (1, 3, 6)) -> DataFrame:
     """Add ``tile_<size>``, the name of the point's tile, for each size. They are null for unplaced rows."""
     placed = is_placed()
-    names = {size: tile_name(cell_corner("longitude", size), cell_corner("latitude", size)) for size in sizes}
-    return points.withColumns({f"tile_{size}": F.when(placed, name) for size, name in names.items()})
+    return points.withColumns({f"tile_{size}": F.when(placed, tile_name_of_point(size, size)) for size in sizes})
 
 
 def assign_layout(points: DataFrame, layout: Layout) -> DataFrame:

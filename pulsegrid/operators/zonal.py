@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.columns import clamp
-from pulsegrid.functions.geometry import BOUNDS, SLACK, Box, contains, edges_in_band, extent, outline_meets
-from pulsegrid.functions.grid import CELL, cell_box, cell_columns, cells_between, is_placed
+from pulsegrid.functions.geometry import BOUNDS, SLACK, Box, contains, extent, outline_meets
+from pulsegrid.functions.grid import CELL, cell_box, cell_columns, is_placed
 from pulsegrid.functions.measures import is_good_shot, masked, scale_of
 from pulsegrid.functions.time import shot_year
-from pulsegrid.operators.areas import is_polygon, wants_year
+from pulsegrid.operators.areas import IS_POLYGON, wants_year
+from pulsegrid.operators.cells import explode_banded_cells
 from pulsegrid.operators.polygons import PolygonIndex, points_in_areas
 from pulsegrid.staging import join_side, materialize, with_evaluated
 
 # Where in a boundary cell's box, as fractions of its sides, containment is tried to estimate the share inside.
-_TRIAL_POINTS = [[0.1, 0.3], [0.3, 0.9], [0.5, 0.5], [0.7, 0.1], [0.9, 0.7]]
+_TRIAL_POINTS = "array(array(.1D, .3D), array(.3D, .9D), array(.5D, .5D), array(.7D, .1D), array(.9D, .7D))"
 
 
 def zonal_statistics(points: DataFrame, areas: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def zonal_statistics(points: DataFrame, areas: DataFrame) -> DataFrame:
 
     The median is exact. Its state is a count per stored height, so it doesn't grow with the number of shots.
     """
-    polygons = materialize(areas.where(is_polygon()))
+    polygons = materialize(areas.where(IS_POLYGON))
     height = scale_of("rh95")
     statistics = points_in_areas(points.where(is_good_shot()), polygons).groupBy("area_id").agg(
         F.count("*").alias("n_shots"),
@@ -40,7 +40,7 @@ def yearly_change(points: DataFrame, areas: DataFrame) -> DataFrame:
     shots = points.where(is_good_shot()).withColumn("year", shot_year())
     yearly = (
         PolygonIndex(areas, ["years"])
-        .join(shots, wants_year(F.col("year")))
+        .join(shots, F.expr(wants_year()))
         .groupBy("area_id", "year")
         .agg(F.count("*").alias("n_shots"), (F.avg("rh95") * scale_of("rh95")).alias("mean_rh95"))
     )
@@ -56,35 +56,18 @@ def estimate_counts(points: DataFrame, areas: DataFrame, size: float = 0.1) -> D
     that the outline passes through counts toward the upper bound only.
     """
     occupied = points.where(is_placed()).groupBy(*cell_columns(size)).agg(F.count("*").alias("n"), *extent())
-    square, envelope, band = cell_box(size, size), Box.of_columns().widened(SLACK), F.col("band")
-    rows = areas.where(is_polygon()).withColumn("cell_y", F.explode(cells_between(envelope.ymin, envelope.ymax, size)))
-    cells = (
-        with_evaluated(rows, "band", edges_in_band(F.col("parts"), square.ymin - SLACK, square.ymax + SLACK))
-        .withColumn("cell_x", F.explode(cells_between(envelope.xmin, envelope.xmax, size)))
-        .drop(*BOUNDS)
-        .join(join_side(occupied), list(CELL), "left")
-    )
-
-    shots = Box.of_columns()
-    west, east = (clamp(bound, square.xmin, square.xmax) for bound in (shots.xmin, shots.xmax))
-    south, north = (clamp(bound, square.ymin, square.ymax) for bound in (shots.ymin, shots.ymax))
-
-    def encloses(edges):
-        polygon = F.array(edges)
-        return contains(polygon, west, south) & ~outline_meets(polygon, Box(west, south, east, north))
-
-    def hits(trial):
-        return contains(band, west + (east - west) * trial[0], south + (north - south) * trial[1])
-
-    share = F.size(F.filter(F.lit(_TRIAL_POINTS), hits)) / len(_TRIAL_POINTS)
-    relation = (
-        F.when(F.col("n").isNull(), "outside")
-        .when(F.exists(band, encloses), "inside")
-        .when(outline_meets(band, shots.widened(SLACK / 2)), "boundary")
-    )
-    n, inside, boundary = F.col("n"), F.col("relation") == "inside", F.col("relation") == "boundary"
-    return with_evaluated(cells, "relation", relation).groupBy("area_id").agg(
-        F.sum(F.when(inside, n).otherwise(0)).alias("low_bound"),
-        F.round(F.sum(F.when(inside, n).when(boundary, n * share).otherwise(0))).cast("bigint").alias("estimate"),
-        F.sum(F.when(inside | boundary, n).otherwise(0)).alias("high_bound"),
-    )
+    box = Box.of_columns()
+    occupied = occupied.withColumns(box.clamped_into(cell_box(size, size)).named())
+    cells = explode_banded_cells(areas.where(IS_POLYGON), box.widened(SLACK), size).drop(*BOUNDS)
+
+    encloses = f"{contains('array(part)', box.xmin, box.ymin)} AND NOT {outline_meets('array(part)', box)}"
+    hit = contains("band", "xmin + (xmax - xmin) * trial[0]", "ymin + (ymax - ymin) * trial[1]")
+    share = f"size(filter({_TRIAL_POINTS}, trial -> {hit})) / size({_TRIAL_POINTS})"
+    counts = f"""CASE
+        WHEN n IS NULL THEN array(0, 0, 0)
+        WHEN exists(band, part -> {encloses}) THEN array(n, n, n)
+        WHEN {outline_meets("band", box.widened(SLACK / 2))} THEN array(0, bigint(rint(n * {share})), n)
+        ELSE array(0, 0, 0) END"""
+    counted = with_evaluated(cells.join(join_side(occupied), list(CELL), "left"), "counts", counts)
+    names = ("low_bound", "estimate", "high_bound")
+    return counted.groupBy("area_id").agg(*(F.expr(f"sum(counts[{n}]) AS {name}") for n, name in enumerate(names)))

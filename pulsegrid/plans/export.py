@@ -27,14 +27,12 @@ from pulsegrid.operators.tiles import (
 )
 from pulsegrid.region import Region
 from pulsegrid.sources.dataset import Dataset, cluster, spatial_order
-from pulsegrid.sources.store import MAX_FOLDERS_PER_READ, PointStore
+from pulsegrid.sources.store import MAX_FOLDERS_PER_READ, PointStore, Source
 from pulsegrid.staging import collect_bounded, materialize
 
 # A whole-tile export commits after about this many points, which is the most that a stop can cost.
 POINTS_PER_COMMIT = 5_000_000_000
 
-Source = PointStore | DataFrame
-
 
 class ConfirmationRequired(RuntimeError):
     """A whole-tile export is larger than the limit, and was not confirmed."""

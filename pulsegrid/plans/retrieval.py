@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pulsegrid.functions.columns import clamp
-from pulsegrid.functions.geometry import SLACK, WORLD, Box, boxes_meet, is_radius
+from pulsegrid.functions.geometry import WORLD, Box, boxes_meet, is_radius
 from pulsegrid.functions.time import MISSION_END, MISSION_START, Instant, as_utc
 from pulsegrid.operators.filters import Columns, filter_half_open, filter_time_range, select_columns
 from pulsegrid.operators.items import search_items
@@ -24,12 +23,10 @@ from pulsegrid.operators.polygons import clip_polygon
 from pulsegrid.operators.proximity import points_in_probes
 from pulsegrid.operators.values import rescale_fixed
 from pulsegrid.region import Region
-from pulsegrid.sources.store import PointStore
+from pulsegrid.sources.store import PointStore, Source
 
 log = logging.getLogger(__name__)
 
-Source = PointStore | DataFrame
-
 
 class Selection(NamedTuple):
     """The size and shape of a result."""
@@ -71,9 +68,7 @@ def select_polygon(source: Source, region: Region, start: Instant | None = None,
 def select_discs(source: Source, probes: DataFrame) -> DataFrame:
     """Exactly the shots in each probe's disc and time range, with its ``probe_id``, in one pass for all probes."""
     if isinstance(source, PointStore):
-        x, y = F.col("lon"), F.col("lat")
-        reach = Box(x, y, x, y).widened(F.col("radius_deg") + SLACK)
-        on_globe = Box(*(clamp(bound, -abs(limit), abs(limit)) for bound, limit in zip(reach, WORLD)))
+        on_globe = Box.around("lon", "lat", "radius_deg").clamped_into(WORLD)
         boxes = probes.where(is_radius("radius_deg")).withColumns({"area_id": F.col("probe_id"), **on_globe.named()})
         source = source.read(search_items(source.index(), boxes).select("version", "dir").distinct())
     return points_in_probes(source, probes)

@@ -30,8 +30,8 @@ def file_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stac_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog items as a table, with their names and whole-degree footprints. Nothing is written."""
-    footprint = (bound.alias(name) for name, bound in zip(_FOOTPRINT, items.footprint()))
-    return _items(spark, data_dir).select(*_ITEM, *footprint)
+    footprint = (f"{bound} AS {name}" for name, bound in zip(_FOOTPRINT, items.footprint()))
+    return _items(spark, data_dir).selectExpr(*_ITEM, *footprint)
 
 
 def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ from collections.abc import Iterable
 
 from pulsegrid.fields import PUBLISHED_FIELDS
 
-PLACED = "(longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90)"
-PLACED_SITE = "(lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90)"
-TIMED = "(delta_time BETWEEN 0 AND 1e9)"
+# Parquet statistics leave out NaN, and DuckDB may skip a comparison that they seem to prove. Hence isfinite.
+PLACED = "(longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90 AND isfinite(longitude + latitude))"
+PLACED_SITE = "(lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90 AND isfinite(lon + lat))"
+TIMED = "(delta_time BETWEEN 0 AND 1e9 AND isfinite(delta_time))"
 GOOD = f"({PLACED} AND rh95 BETWEEN -21300 AND 21300 AND l2b_quality_flag)"
 MICROS = "((floor(delta_time)::BIGINT + 1514764800) * 1000000)"
 TIME = f"make_timestamp({MICROS})"
@@ -75,8 +76,12 @@ def cell(size: str) -> str:
     return f"floor(longitude / {size})::INT AS cell_x, floor(latitude / {size})::INT AS cell_y"
 
 
+def is_number(column: str) -> str:
+    return f"(isfinite({column}) OR isinf({column}))"
+
+
 def raw(column: str) -> str:
-    return f"IF(isnan({column}) OR {column} = -9999, NULL, {column})"
+    return f"IF({is_number(column)} AND {column} <> -9999, {column}, NULL)"
 
 
 def tile_name(west: str, south: str) -> str:
@@ -177,5 +182,5 @@ TILES_OF_LISTS = f"""(
 
 SHOTS_IN_PROBES = f"""(
   SELECT probe_id, shotnumber, delta_time, longitude, latitude, rh95 FROM probes p, shots
-  WHERE {PLACED} AND radius_deg >= 0 AND NOT isnan(radius_deg) AND {IN_WINDOW}
+  WHERE {PLACED} AND radius_deg >= 0 AND {is_number("radius_deg")} AND {IN_WINDOW}
     AND (longitude - p.lon) * (longitude - p.lon) + (latitude - p.lat) * (latitude - p.lat) <= radius_deg * radius_deg)"""

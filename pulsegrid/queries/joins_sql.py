@@ -15,6 +15,7 @@ from pulsegrid.queries.common_sql import (
     YEARS,
     cell,
     contained,
+    is_number,
 )
 
 
@@ -23,7 +24,7 @@ def shots_around_sites(radius: str) -> str:
     return f"""(
       SELECT *, (longitude - x) * (longitude - x) + (latitude - y) * (latitude - y) AS d2
       FROM (SELECT * EXCLUDE (lon, lat), lon AS x, lat AS y, {radius} AS r FROM sites
-            WHERE {PLACED_SITE} AND r >= 0 AND NOT isnan(r))
+            WHERE {PLACED_SITE} AND r >= 0 AND {is_number("r")})
       JOIN shots ON longitude BETWEEN x - r - 1e-6 AND x + r + 1e-6
       WHERE {PLACED} AND d2 <= r * r)"""
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.columns import any_of
-from pulsegrid.functions.measures import decoded, overflows
+from pulsegrid.functions.columns import all_of
+from pulsegrid.functions.measures import decoded, is_storable
 from pulsegrid.functions.time import shot_time
 from pulsegrid.layout import MONTHLY_TILES
 from pulsegrid.operators import filters, polygons, values
@@ -106,8 +106,8 @@ def rescale_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
 def quantize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw canopy rows whose measures all fit their storage types, encoded."""
     fields = load_fields(read_table(spark, data_dir, "field_specs"))
-    too_large = any_of(overflows(name, fields[name]) for name in RAW_CANOPY_MEASURES if name in fields)
-    return values.quantize(read_table(spark, data_dir, "raw_canopy").where(~too_large), fields)
+    storable = all_of(is_storable(name, fields[name]) for name in RAW_CANOPY_MEASURES if name in fields)
+    return values.quantize(read_table(spark, data_dir, "raw_canopy").where(storable), fields)
 
 
 def make_points(spark: SparkSession, data_dir: str) -> DataFrame:

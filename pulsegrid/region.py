@@ -14,14 +14,11 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.geojson import FEWEST_POSITIONS, NESTING, POLYGON_KINDS, SRID
 from pulsegrid.functions.geometry import WORLD, Box, Edge, meets
-from pulsegrid.functions.grid import TILE_DEGREES, tile_box
+from pulsegrid.functions.grid import TILE_BOX, TILE_DEGREES
 
 # Points and lines have no width, so their envelope is widened by this much before it is covered with cells.
 THIN_MARGIN = 1e-10
 
-# Beyond this many edges, unrolled arithmetic outgrows what the JVM compiles.
-MAX_UNROLLED_EDGES = 6
-
 Position = Sequence[float]
 
 
@@ -85,10 +82,10 @@ class Region:
     def cover_box(self) -> Box:
         return self.envelope if self.filled else self.envelope.widened(THIN_MARGIN)
 
-    def parts_column(self) -> Column:
+    def parts_sql(self) -> str:
         """The edges as one constant, in the form that parsed areas have."""
         text = json.dumps([[edge._asdict() for edge in edges] for edges in self.parts])
-        return F.from_json(F.lit(text), "array<array<struct<x1: double, y1: double, x2: double, y2: double>>>")
+        return f"from_json('{text}', 'array<array<struct<x1: double, y1: double, x2: double, y2: double>>>')"
 
     def selects_tile(self) -> Column:
         """Whether the tile in ``lon`` and ``lat`` touches the region. It reads only keys, so it prunes folders."""
@@ -97,7 +94,7 @@ class Region:
             return F.concat_ws(",", "lon", "lat").isin([f"{west},{south}" for west, south in corners])
         if self == Region.box(*self.envelope):
             return self.near_tile()
-        return self.near_tile() & meets(self.parts_column(), self.filled, tile_box())
+        return self.near_tile() & F.expr(meets(self.parts_sql(), str(self.filled), TILE_BOX))
 
     def near_tile(self) -> Column:
         """Whether the tile in ``lon`` and ``lat`` touches the region's envelope."""

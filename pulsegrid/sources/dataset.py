@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pulsegrid.session import scoped_settings
+from pulsegrid.session import CODEGEN_SETTINGS, scoped_settings
 from pulsegrid.sources.filesystem import Folder
 from pulsegrid.sources.tables import scan
 
@@ -24,7 +24,7 @@ MAX_ROWS_PER_FILE = 4_000_000
 _MARKERS = "_versions"
 
 # Creating files costs more than their bytes suggest, so even a small write should use all cores.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+_FOLDER_SETTINGS = {**CODEGEN_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 
 def cluster(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str] = ()) -> DataFrame:
@@ -75,7 +75,7 @@ class Dataset:
     ) -> None:
         """Write one table of a version, in ``key=value`` folders if asked. ``hidden`` keys are not read back."""
         writer = rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*folders)
-        with scoped_settings(rows.sparkSession, _WRITE_SETTINGS if folders else {}):
+        with scoped_settings(rows.sparkSession, _FOLDER_SETTINGS if folders else CODEGEN_SETTINGS):
             writer.parquet(self.path(table, version))
         self.declare(table, version, rows.drop(*hidden).schema)
 

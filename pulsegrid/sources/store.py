@@ -107,6 +107,10 @@ class PointStore(IndexedTable):
         return point_statistics()
 
 
+# What selections read from: a store, whose index lets them skip folders, or any table of shots.
+Source = PointStore | DataFrame
+
+
 def point_statistics() -> list[Column]:
     """Aggregates for a group of shots: their count, their time span and the box around the placed ones."""
     placed = is_placed()

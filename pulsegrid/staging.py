@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from pulsegrid.session import shared_folder
+from pulsegrid.functions.columns import quoted
+from pulsegrid.session import CODEGEN_SETTINGS, scoped_settings, shared_folder
 
 BROADCAST_SETTING = "spark.pulsegrid.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
@@ -20,7 +21,8 @@ _HASH_ENTRY_BYTES = 32
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it survives the loss of any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    with scoped_settings(frame.sparkSession, CODEGEN_SETTINGS):
+        return frame.checkpoint()
 
 
 def materialize_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -33,8 +35,8 @@ def materialize_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame,
 def total_bytes(frame: DataFrame) -> Column:
     """An aggregate for the memory that a frame's rows would take in a hash table."""
     fixed = _HASH_ENTRY_BYTES + _WORD_BYTES * len(frame.columns)
-    variable = (_variable_bytes(frame[field.name], field.dataType) for field in frame.schema if _varies(field.dataType))
-    return F.coalesce(F.sum(sum(variable, F.lit(fixed))), F.lit(0))
+    variable = (_variable_bytes(quoted(field.name), field.dataType) for field in frame.schema if _varies(field.dataType))
+    return F.expr(f"coalesce(sum({' + '.join([f'{fixed}L', *variable])}), 0)")
 
 
 def fits_broadcast(frame: DataFrame, measured_bytes: int) -> bool:
@@ -59,32 +61,36 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def task_count(frame: DataFrame) -> int:
+    """How many tasks a stage should have to use the whole cluster."""
+    spark = frame.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Deal a compact table over all cores before work that costs far more than reading it."""
-    spark = frame.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return frame.repartition(tasks, *keys)
+    return frame.repartition(task_count(frame), *keys)
 
 
-def with_evaluated(frame: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that it is evaluated once per row.
+def with_evaluated(frame: DataFrame, name: str, value: Column | str) -> DataFrame:
+    """Add a costly column, or SQL expression, so that it is evaluated once per row.
 
     After a plain ``withColumn`` the optimizer copies the expression into every filter that mentions it.
     """
-    return frame.withColumn(name, F.explode(F.array(value)))
+    return frame.withColumn(name, F.explode(F.array(F.expr(value) if isinstance(value, str) else value)))
 
 
 def _varies(kind: DataType) -> bool:
     return isinstance(kind, (StringType, BinaryType, ArrayType, StructType))
 
 
-def _variable_bytes(value: Column, kind: DataType) -> Column:
+def _variable_bytes(value: str, kind: DataType) -> str:
     if isinstance(kind, StructType):
-        members = (_variable_bytes(value[field.name], field.dataType) for field in kind if _varies(field.dataType))
-        return sum(members, F.lit(_WORD_BYTES * (len(kind) + 1)))
+        members = (_variable_bytes(f"{value}.{quoted(f.name)}", f.dataType) for f in kind if _varies(f.dataType))
+        return " + ".join([str(_WORD_BYTES * (len(kind) + 1)), *members])
     if not isinstance(kind, ArrayType):
-        return F.coalesce(F.octet_length(value), F.lit(0))
-    size = (F.array_size(value).cast("bigint") + 2) * _WORD_BYTES
+        return f"coalesce(octet_length({value}), 0)"
+    size = f"(array_size({value}) + 2L) * {_WORD_BYTES}"
     if _varies(kind.elementType):
-        size = F.aggregate(value, size, lambda total, element: total + _variable_bytes(element, kind.elementType))
-    return F.coalesce(size, F.lit(0))
+        size = f"aggregate({value}, {size}, (total, element) -> total + {_variable_bytes('element', kind.elementType)})"
+    return f"coalesce({size}, 0)"

@@ -30,7 +30,7 @@ def feed_areas(shots: DataFrame, areas: DataFrame, out_dir: str, every: str | No
 
     The parsed ``areas`` are indexed once. The join keeps no state, and the file sink commits each batch once.
     """
-    deliveries = PolygonIndex(areas, ["years"]).join(shots, wants_year(F.col("year")))
+    deliveries = PolygonIndex(areas, ["years"]).join(shots, F.expr(wants_year()))
     writer = deliveries.select("area_id", *REDUCED_COLUMNS).writeStream.format("parquet")
     return start(writer.option("path", f"{out_dir}/feed"), out_dir, every)
 
