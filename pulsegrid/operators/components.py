@@ -29,7 +29,7 @@ def label_components(cells: DataFrame, links: DataFrame, max_links_per_task: int
         few = counts["total"] <= max_links_per_task
         block = F.lit(0) if few else _block("a", bits)
         inside = (links if few else links.where(~crossing)).withColumn("block", block)
-        merged = materialize(inside.groupBy("block").applyInArrow(_solve_block, "node bigint, root bigint"))
+        merged = materialize(inside.groupBy("block").applyInArrow(solve_block, "node bigint, root bigint"))
         labelled = _relabel(labelled, "component", merged)
         if few or not counts["crossing"]:
             break
@@ -48,7 +48,7 @@ def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("root", column)).drop("root")
 
 
-def _solve_block(links: pa.Table) -> pa.Table:
+def solve_block(links: pa.Table) -> pa.Table:
     """Hook the greater root of every link under the lesser and flatten the trees, until all links agree."""
     nodes, ends = np.unique(np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()]), return_inverse=True)
     a, b = ends.reshape(2, -1)
