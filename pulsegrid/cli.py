@@ -52,6 +52,7 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 OPTIONS = {
     "points": {"required": True, "help": "a store, or Parquet files of shots"},
+    "store": {"required": True, "help": "the folder of a store"},
     "heights": {"required": True, "help": "Parquet files of the raw height product"},
     "canopy": {"required": True, "help": "Parquet files of the raw canopy product"},
     "areas": {"required": True, "help": "a Parquet table of areas"},
@@ -95,11 +96,11 @@ def run_ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     return ingest.ingest_granules(spark, args.heights, args.canopy, args.out, _fields(spark, args)).index()
 
 
-@command("merge", "heights", "canopy", "out", "dictionary")
+@command("merge", "heights", "canopy", "store", "dictionary")
 def run_merge(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Upsert raw deliveries into the store in the output folder."""
+    """Upsert raw deliveries into a store."""
     heights, canopy = scan(spark, schemas.RAW_HEIGHTS, args.heights), scan(spark, schemas.RAW_CANOPY, args.canopy)
-    return ingest.merge_deliveries(PointStore(spark, args.out), heights, canopy, _fields(spark, args))
+    return ingest.merge_deliveries(PointStore(spark, args.store), heights, canopy, _fields(spark, args))
 
 
 @command("publish", "points", "out")
@@ -120,10 +121,18 @@ def run_geoparquet(spark: SparkSession, args: Namespace) -> DataFrame:
     return publish.publish_geoparquet(_points(spark, args), args.out).read("data").groupBy(*YEARLY_TILES.keys).count()
 
 
-@command("repair", "points", "out")
+@command("repair", "store")
 def run_repair(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Move shots that are filed under a wrong tile or year."""
-    return maintenance.repair_tile_keys(_points(spark, args), args.out)
+    """Move the shots of a store that are filed under a wrong tile or year."""
+    return maintenance.repair_in_place(PointStore(spark, args.store))
+
+
+@command("tidy", "store", "layout")
+def run_tidy(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compact a store's appended partitions, and list the folders that it no longer uses."""
+    store = PointStore(spark, args.store, args.layout)
+    maintenance.compact_in_place(store)
+    return maintenance.retired_folders(store)
 
 
 @command("dedupe", "points", "out")
@@ -205,7 +214,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         subparser = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         for option in options:
             subparser.add_argument(f"--{option}", **OPTIONS[option])
-        subparser.add_argument("--save", help="write the result to this new Parquet folder instead of showing its start")
+        subparser.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
         subparser.set_defaults(run=run)
     args = parser.parse_args(argv)
     try:

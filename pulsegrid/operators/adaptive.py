@@ -49,7 +49,8 @@ def quadtree(points: DataFrame, min_shots: int = 50, target_cells: int = 2000, m
         leaves = nodes.where(~splits) if leaves is None else leaves.union(nodes.where(~splits))
         if not found["unfinished"]:
             return leaves.select("depth", *CELL, (TILE_DEGREES / F.pow(2.0, depth)).alias("size_deg"), "n_shots")
-        crowded, top = nodes.where(unfinished).select(*(F.col(axis).alias(f"crowded_{axis}") for axis in CELL)), bottom + 1
+        crowded = nodes.where(unfinished).selectExpr(*(f"{axis} AS crowded_{axis}" for axis in CELL))
+        top = bottom + 1
 
 
 def balanced_chunks(points: DataFrame, chunks: int = 32, seed: int = 0) -> DataFrame:

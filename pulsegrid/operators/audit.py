@@ -78,19 +78,22 @@ def beam_quality_cube(points: DataFrame) -> DataFrame:
         *(F.count(masked(name)).alias(f"n_{name}") for name in averaged),
     )
     means = {name: F.try_divide(F.sum(f"sum_{name}"), F.sum(f"n_{name}")) * scale_of(name) for name in averaged}
-    cube = finest.cube(*dimensions).agg(
-        F.sum("n").alias("n_shots"),
+    totals = [
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_shots"),
         (F.sum("n_passed") / F.sum("n")).alias("quality_share"),
         *(mean.alias(f"mean_{name}") for name, mean in means.items()),
-    )
-    return cube.fillna("all")
+    ]
+    # The cube's own grand total is missing for an empty table.
+    subtotals = finest.cube(*dimensions).agg(*totals).dropna("all", subset=list(dimensions))
+    return union_selections(subtotals, finest.agg(*totals)).fillna("all")
 
 
 def _per_column(rows: DataFrame, reports: Sequence[str]) -> DataFrame:
     """One row for each list of SQL aggregates. Groups of them are computed apart, each reading only its columns."""
     groups = (reports[n : n + COLUMNS_PER_AGGREGATE] for n in range(0, len(reports), COLUMNS_PER_AGGREGATE))
     arrays = (", ".join(f"struct({report})" for report in group) for group in groups)
-    return union_selections(*(rows.selectExpr(f"array({array}) AS report") for array in arrays)).select(F.inline("report"))
+    results = (rows.selectExpr(f"array({array}) AS report") for array in arrays)
+    return union_selections(*results).select(F.inline("report"))
 
 
 def _label(name: str) -> str:

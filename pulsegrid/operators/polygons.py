@@ -12,7 +12,7 @@ from pulsegrid.functions.geometry import SLACK, Box, Edge, contains, edges_in_ba
 from pulsegrid.functions.grid import cell_box, cells_between
 from pulsegrid.functions.time import in_window, shot_time
 from pulsegrid.operators.areas import IS_POLYGON
-from pulsegrid.operators.cell_join import MAX_CELLS_ACROSS, CellIndex, choose_grid
+from pulsegrid.operators.cell_join import CellIndex, choose_grid
 from pulsegrid.operators.cells import explode_bands
 from pulsegrid.region import Region
 from pulsegrid.staging import with_evaluated
@@ -43,13 +43,14 @@ class PolygonIndex:
         first_strip = f"floor(greatest(ymin, {cell.ymin}) / strip_height)"
         last_strip = f"least(floor(ymax / strip_height), floor({cell.ymax} / strip_height) - 1)"
         strip_edges = edges_in_band("band", "strip * strip_height", "(strip + 1) * strip_height")
-        # Only a polygon that is wider than its grid was chosen for has many cells off its outline.
-        on_outline = f"xmax - xmin <= {MAX_CELLS_ACROSS - 1} * grid_size OR {outline_meets('band', cell.widened(SLACK))}"
+        strips = f"transform(sequence(first_strip, {last_strip}), strip -> {strip_edges})"
+        # A narrow polygon has hardly a cell off its outline, so it isn't worth looking for one.
+        on_outline = f"xmax - xmin <= 2 * grid_size OR {outline_meets('band', cell.widened(SLACK))}"
 
         polygons = choose_grid(areas.where(IS_POLYGON), envelope)
         polygons = polygons.selectExpr("*", f"grid_size / pow(2, ceil(log2({per_cell}))) AS strip_height")
         bands = explode_bands(polygons, envelope, "grid_size").selectExpr("*", f"{first_strip} AS first_strip")
-        bands = with_evaluated(bands, "strips", f"transform(sequence(first_strip, {last_strip}), strip -> {strip_edges})")
+        bands = with_evaluated(bands, "strips", strips)
         cells = bands.withColumn("cell_x", cells_between("xmin", "xmax", "grid_size"))
         self._index = CellIndex(
             with_evaluated(cells, "on_outline", on_outline)

@@ -51,7 +51,9 @@ class LinearModel:
         return cls(terms.pop("intercept"), terms)
 
 
-def fit(estimator: LinearRegression | LogisticRegression, rows: DataFrame, features: Features, label: Column) -> LinearModel:
+def fit(
+    estimator: LinearRegression | LogisticRegression, rows: DataFrame, features: Features, label: Column
+) -> LinearModel:
     """Fit a model with an intercept. Without training rows it scores 0."""
     columns = {**features, "label": label}
     training = rows.select(*(value.cast("double").alias(name) for name, value in columns.items()))
@@ -75,11 +77,12 @@ def impute_cover(points: DataFrame) -> DataFrame:
     cover = decoded("cover")
     shots = points.where(has_profile()).withColumn("role", _role(cover.isNull(), "filled", "delta_time"))
     model = fit(LinearRegression(solver="normal"), shots.where(_trains()), features, cover)
-    return shots.where(~_trains()).withColumns({"cover": cover, "predicted_cover": clamp(model.score(features), 0.0, 100.0)})
+    predicted = clamp(model.score(features), 0.0, 100.0)
+    return shots.where(~_trains()).withColumns({"cover": cover, "predicted_cover": predicted})
 
 
 def classify_quality(points: DataFrame) -> DataFrame:
-    """The ``probability`` of passing canopy screening, for unflagged shots (``scored``) and held-out ones (``test``)."""
+    """The ``probability`` of passing canopy screening, for unflagged (``scored``) and held-out (``test``) shots."""
     features = {
         "rh95": decoded("rh95"),
         "sensitivity": decoded("sensitivity"),

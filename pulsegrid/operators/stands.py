@@ -105,7 +105,8 @@ def density_clusters(points: DataFrame, radius: float, min_neighbours: int) -> D
 
 def _bundles(positions: DataFrame, radius: float) -> CellIndex:
     """Each cell's points as lists with a box around them. A crowded cell is split into several lists."""
-    crowded = positions.groupBy("cell").agg(F.ceil(F.count("*") / POINTS_PER_BUNDLE).alias("splits")).where("splits > 1")
+    splits = F.ceil(F.count("*") / POINTS_PER_BUNDLE).alias("splits")
+    crowded = positions.groupBy("cell").agg(splits).where("splits > 1")
     split = F.pmod(F.xxhash64(*_POSITION), F.col("splits"))
     bundles = (
         positions.join(join_side(crowded), "cell", "left")

@@ -29,7 +29,8 @@ def learn_centres(profiles: DataFrame, classes: int = 5, tolerance: float = 0.00
     if len(bins) == 0:
         return np.zeros((classes, len(PROFILE)))
     random = np.random.default_rng(seed)
-    _, centres = min((_weighted_kmeans(bins[:, 1:], bins[:, 0], classes, random) for _ in range(STARTS)), key=lambda run: run[0])
+    starts = (_weighted_kmeans(bins[:, 1:], bins[:, 0], classes, random) for _ in range(STARTS))
+    _, centres = min(starts, key=lambda start: start[0])
     for _ in range(MAX_STEPS):
         centres = centres[np.argsort(centres[:, -1], kind="stable")]
         moved = _lloyd_step(profiles, centres)

@@ -7,8 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsegrid.functions.columns import any_of
 from pulsegrid.functions.geometry import BOUNDS, Box, boxes_meet, extent, meets
-from pulsegrid.functions.grid import TILE_BOX, TILE_DEGREES, TILE_KEYS, cell_corner, index_sql, is_placed
+from pulsegrid.functions.grid import TILE_BOX, TILE_DEGREES, TILE_KEYS, cell_corner, index_sql, is_placed, tile_keys
 from pulsegrid.functions.names import folder_name
 from pulsegrid.functions.sphere import box_km2
 from pulsegrid.functions.time import MISSION_YEARS
@@ -56,6 +57,20 @@ def tile_density(index: DataFrame) -> DataFrame:
     )
 
 
+def key_moves(points: DataFrame) -> DataFrame:
+    """The placed rows whose stored keys contradict their position or time, counted by stored and true keys."""
+    true_keys = tile_keys()
+    misfiled = points.where(is_placed() & any_of(F.col(key) != value for key, value in true_keys.items()))
+    moves = misfiled.groupBy(*TILE_KEYS, *(value.alias(f"true_{key}") for key, value in true_keys.items()))
+    return moves.agg(F.count("*").alias("n_moved"), F.min("shotnumber").alias("min_shotnumber"))
+
+
+def with_true_keys(points: DataFrame) -> DataFrame:
+    """Set the keys of every placed row from its position and time. Other rows keep theirs."""
+    placed = is_placed()
+    return points.withColumns({key: F.when(placed, value).otherwise(F.col(key)) for key, value in tile_keys().items()})
+
+
 def tile_query(rows: DataFrame, region: Region, years: Iterable[int] = MISSION_YEARS) -> DataFrame:
     """The index rows, or points, stored under the tiles that one region touches in the given years."""
     return filter_years(rows, years).where(region.selects_tile())

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pulsegrid.functions.geometry import Box, is_radius
+from pulsegrid.functions.columns import term
+from pulsegrid.functions.geometry import Box, is_radius, squared_distance
 from pulsegrid.functions.grid import CELL
 from pulsegrid.functions.time import EPOCH_SECONDS
 from pulsegrid.layout import Layout
@@ -21,7 +24,8 @@ from pulsegrid.sources.store import PointStore
 from pulsegrid.staging import collect_bounded, materialize
 
 MAX_PROBES = 1000
-WORKLOAD_COLUMNS = ("shotnumber", "delta_time", "longitude", "latitude", "rh95")
+ROWS_PER_TASK = 1_000_000
+WORKLOAD_COLUMNS = "shotnumber bigint, delta_time bigint, longitude double, latitude double, rh95 smallint"
 
 _TIMINGS = (
     "layout_id bigint, probe_id bigint, partitions_read bigint, rows_read bigint, rows_kept bigint, "
@@ -53,7 +57,8 @@ def benchmark_layouts(
     with ThreadPoolExecutor(clients) as pool:
         prepared = list(pool.map(prepare, candidates, candidates.values()))
         for layout_id, (store, folders) in zip(candidates, prepared):
-            timings += [(layout_id, *timing) for timing in pool.map(partial(_time_probe, store, folders), workload)]
+            time_probe = partial(_time_probe, store, StructType.fromDDL(WORKLOAD_COLUMNS), folders)
+            timings += [(layout_id, *timing) for timing in pool.map(time_probe, workload)]
 
     saved = Dataset(spark, out_dir).save(timings=spark.createDataFrame(timings, _TIMINGS)).read("timings")
     extract, refine = F.col("extract_seconds"), F.col("refine_seconds")
@@ -70,23 +75,31 @@ def _folders_by_probe(store: PointStore, layout_id: int, probes: DataFrame) -> d
     layout = store.layout
     keys = {"layout_id": F.lit(layout_id), "period": layout.stored_period(), **dict(zip(CELL, layout.stored_cell()))}
     reads = partitions_read(store.index().withColumns(keys), probe_cells(probes, {layout_id: layout}))
-    return dict(reads.groupBy("probe_id").agg(F.collect_list(F.struct("version", "dir"))).collect())
+    return dict(reads.groupBy("probe_id").agg(F.collect_list(F.struct("version", "dir", "n_points"))).collect())
 
 
-def _time_probe(store: PointStore, folders_by_probe: dict[int, list[Row]], probe: Row) -> tuple:
+def _time_probe(store: PointStore, schema: StructType, folders_by_probe: dict[int, list[Row]], probe: Row) -> tuple:
     folders = folders_by_probe.get(probe.probe_id, [])
     if not folders:
         return probe.probe_id, 0, 0, 0, 0.0, 0.0
-    dx, dy = f"(longitude - {probe.lon!r}D)", f"(latitude - {probe.lat!r}D)"
-    in_disc = f"{dx} * {dx} + {dy} * {dy} <= {probe.radius_deg!r}D * {probe.radius_deg!r}D"
-    in_time = f"delta_time > {probe.start_ts!r}D AND delta_time < {probe.end_ts!r}D"
+    radius = term(probe.radius_deg)
+    in_disc = f"{squared_distance('longitude', 'latitude', probe.lon, probe.lat)} <= {radius} * {radius}"
+    in_time = f"delta_time > {term(probe.start_ts)} AND delta_time < {term(probe.end_ts)}"
+    tasks = math.ceil(sum(folder.n_points for folder in folders) / ROWS_PER_TASK)
 
     started = time.perf_counter()
-    rows = store.read_folders(folders).select(*WORKLOAD_COLUMNS).persist()
+    rows = store.read_folders([(folder.version, folder.dir) for folder in folders], schema).coalesce(tasks).persist()
     try:
-        n_read = rows.count()
+        n_read = _consume(rows)
         extracted = time.perf_counter()
-        n_kept = rows.where(f"{in_disc} AND {in_time}").count()
+        n_kept = _consume(rows.where(f"{in_disc} AND {in_time}"))
         return probe.probe_id, len(folders), n_read, n_kept, extracted - started, time.perf_counter() - extracted
     finally:
         rows.unpersist()
+
+
+def _consume(rows: DataFrame) -> int:
+    """Produce every row and column, and count the rows without the extra stage that ``count`` takes."""
+    seen = Observation()
+    rows.observe(seen, F.expr("count(*) AS rows")).write.format("noop").mode("append").save()
+    return seen.get["rows"]

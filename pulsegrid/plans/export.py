@@ -6,9 +6,9 @@ with the tile keys.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.grid import TILE_KEYS
@@ -20,7 +20,6 @@ from pulsegrid.operators.subsets import area_subsets, bbox_query
 from pulsegrid.operators.tiles import (
     CONFIRMATION_POINTS,
     build_tile_index,
-    points_in_tiles,
     tile_query,
     tiles_by_geometry,
     total_by_tile,
@@ -66,7 +65,8 @@ def scan_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_exports(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """Read exports with different columns as one table. ``origin`` is the key of the folder that a row comes from."""
-    return union_selections(*(scan_export(spark, path).select(F.lit(name).alias("origin"), "*") for name, path in folders.items()))
+    exports = (scan_export(spark, path).select(F.lit(name).alias("origin"), "*") for name, path in folders.items())
+    return union_selections(*exports)
 
 
 def export_tiles(
@@ -83,24 +83,30 @@ def export_tiles(
     Above ``limit`` points nothing is written unless ``confirmed``. Tile-years that the folder already holds with
     the right count are skipped, so running again after a stop finishes the export.
     """
-    years, keys = list(years), list(TILE_KEYS)
-    selection = materialize(tile_query(_tile_index(source), region, years).withColumn("dir", folder_name(keys)))
-    total = selection.agg(F.sum("n_points")).first()[0] or 0
+    keys, folder = list(TILE_KEYS), folder_name(TILE_KEYS)
+
+    def counts(index: DataFrame) -> dict[str, int]:
+        return dict(collect_bounded(index.select(folder, "n_points"), MAX_FOLDERS_PER_READ, "tile-years"))
+
+    index = _tile_index(source)
+    wanted = counts(tile_query(index, region, years))
+    total = sum(wanted.values())
     if total > limit and not confirmed:
-        raise ConfirmationRequired(f"The selected tiles hold {total:,} points, more than the limit of {limit:,}.")
-
-    export = PointStore(selection.sparkSession, out_dir)
-    pending = selection.join(export.index(), [*keys, "n_points"], "left_anti") if export.exists() else selection
-    batches = list(_batches(collect_bounded(pending, MAX_FOLDERS_PER_READ, "tile-years"), points_per_commit))
-    for folders in batches or ([] if export.exists() else [[]]):
-        tiles = selection.where(F.col("dir").isin(folders))
-        if isinstance(source, PointStore):
-            rows = source.read_partitions(tiles)
-        else:
-            rows = points_in_tiles(source.where(region.near_tile()), tiles)
-        export.replace(tiles, rows, "export")
-
-    exported = export.index().join(selection, keys, "left_semi")
+        raise ConfirmationRequired(f"The {len(wanted)} selected tile-years hold {total:,} points; confirm to export.")
+
+    export = PointStore(index.sparkSession, out_dir)
+    done = counts(export.index()) if export.exists() else {}
+    pending = {name: points for name, points in wanted.items() if done.get(name) != points}
+    if pending or not export.exists():
+        for names in _batches(pending, points_per_commit):
+            in_batch = folder.isin(names)
+            if isinstance(source, PointStore):
+                rows = source.read(source.index().where(in_batch))
+            else:
+                rows = source.where(region.near_tile() & in_batch)
+            export.replace(in_batch, rows, "export")
+
+    exported = export.index().where(folder.isin(list(wanted)))
     return exported.select(
         *keys,
         export_name("tile", keys).alias("export_name"),
@@ -135,16 +141,16 @@ def export_area_subsets(source: Source, areas: DataFrame, out_dir: str, columns:
 
 
 def _tile_index(source: Source) -> DataFrame:
-    return total_by_tile(source.index()) if isinstance(source, PointStore) else build_tile_index(source)
-
-
-def _batches(tiles: list[Row], points_per_batch: int) -> Iterator[list[str]]:
-    batch, points = [], 0
-    for tile in sorted(tiles):
-        batch.append(tile.dir)
-        points += tile.n_points
-        if points >= points_per_batch:
-            yield batch
-            batch, points = [], 0
-    if batch:
-        yield batch
+    # Stored first, or the optimizer would move a test of tiles below the count and run it for every point.
+    return total_by_tile(source.index()) if isinstance(source, PointStore) else materialize(build_tile_index(source))
+
+
+def _batches(sizes: dict[str, int], size_per_batch: int) -> list[list[str]]:
+    batches, room = [[]], size_per_batch
+    for name, size in sorted(sizes.items()):
+        if room <= 0:
+            batches.append([])
+            room = size_per_batch
+        batches[-1].append(name)
+        room -= size
+    return batches

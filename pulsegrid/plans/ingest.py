@@ -49,11 +49,11 @@ def merge_deliveries(
     store.replace(affected, merged, "merge", quarantine=rejected_shots(screened))
 
     known = replaced.select("shotnumber", F.lit(True).alias("known")).distinct()
-    updates = F.col("known").isNotNull().cast("bigint")
+    landed, updates = incoming.join(known, "shotnumber", "left"), F.col("known").isNotNull().cast("bigint")
     tallies = union_selections(
         before.select(*keys, F.col("n_points").alias("n_before")),
         replaced.select(*keys, F.col("count").alias("n_removed")),
-        incoming.join(known, "shotnumber", "left").select(*keys, updates.alias("n_updated"), (1 - updates).alias("n_inserted")),
+        landed.select(*keys, updates.alias("n_updated"), (1 - updates).alias("n_inserted")),
         store.read().select(*keys, F.lit(1).alias("n_after"), masked("rh95", fields.get("rh95")).alias("rh95_sum")),
     )
     return tallies.groupBy(*keys).agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _MERGE_COUNTS))

@@ -23,7 +23,7 @@ from pulsegrid.staging import spread
 CHUNK_BYTES = 8 * 2**20
 
 _REPORT = pa.schema(
-    {"object_name": pa.string(), "size_bytes": pa.int64(), "status": pa.string(), "sha256": pa.string(), "error": pa.string()}
+    {"object_name": "string", "size_bytes": "int64", "status": "string", "sha256": "string", "error": "string"}
 )
 
 

@@ -35,7 +35,8 @@ def write_structure_classes(points: DataFrame, out_dir: str, classes: int = 5) -
     """Learn canopy structure classes. Stores every shot's class in ``labels``, and returns the stored ``centres``."""
     profiles = structure.height_profiles(points)
     centres = structure.learn_centres(profiles, classes)
-    labels = structure.assign_classes(profiles, centres).select("shotnumber", "longitude", "latitude", "class_id", "cost")
+    assigned = structure.assign_classes(profiles, centres)
+    labels = assigned.select("shotnumber", "longitude", "latitude", "class_id", "cost")
     dataset = Dataset(points.sparkSession, out_dir)
     with dataset.new_version() as version:
         dataset.write("labels", version, labels)

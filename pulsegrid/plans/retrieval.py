@@ -60,7 +60,9 @@ def describe_selection(rows: DataFrame) -> Selection:
     return selection
 
 
-def select_polygon(source: Source, region: Region, start: Instant | None = None, end: Instant | None = None) -> DataFrame:
+def select_polygon(
+    source: Source, region: Region, start: Instant | None = None, end: Instant | None = None
+) -> DataFrame:
     """Exactly the shots in one polygon with ``start < time < end``."""
     return clip_polygon(filter_time_range(_overlapping(source, region.envelope, start, end), start, end), region)
 

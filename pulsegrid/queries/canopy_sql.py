@@ -107,7 +107,8 @@ FROM tall p JOIN counted USING (id) LEFT JOIN reached USING (id) LEFT JOIN tall
 
 TALLEST_SHOTS = f"""
 SELECT lon, lat,
-       (row_number() OVER (PARTITION BY lon, lat ORDER BY h DESC, delta_time, shotnumber, longitude, latitude))::INT AS place,
+       (row_number() OVER (PARTITION BY lon, lat
+                           ORDER BY h DESC, delta_time, shotnumber, longitude, latitude))::INT AS place,
        shotnumber, {TIME} AS shot_time, longitude, latitude, h * 1e-4 AS rh95
 FROM (SELECT DISTINCT lon, lat, shotnumber, delta_time, longitude, latitude, rh95 AS h FROM shots WHERE {GOOD})
 QUALIFY place <= 10

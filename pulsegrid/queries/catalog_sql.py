@@ -40,7 +40,7 @@ FROM ({ITEMS})
 OVERVIEW_FEATURES = f"""
 SELECT href AS asset_file, item_id, size_bytes / 1048576 AS size_in_mb, n_points AS point_counts,
        strftime(start_time, '%Y-%m-%dT%H:%M:%SZ') AS start_date, strftime(end_time, '%Y-%m-%dT%H:%M:%SZ') AS end_date,
-       replace([[east, south], [east, north], [west, north], [west, south], [east, south]]::VARCHAR, ' ', '') AS footprint
+       to_json([[east, south], [east, north], [west, north], [west, south], [east, south]])::VARCHAR AS footprint
 FROM ({ITEMS})
 """
 
@@ -48,6 +48,7 @@ ITEMS_OF_AREAS = f"""
 WITH {AREAS}
 SELECT area_id, object_name, size_bytes, n_points FROM usable a, ({ITEMS}) i
 WHERE i.xmin <= a.xmax AND i.xmax >= a.xmin AND i.ymin <= a.ymax AND i.ymax >= a.ymin
-  AND coalesce(epoch_us(end_time) > epoch_us(start_ts), true) AND coalesce(epoch_us(start_time) < epoch_us(end_ts), true)
+  AND coalesce(epoch_us(end_time) > epoch_us(start_ts), true)
+  AND coalesce(epoch_us(start_time) < epoch_us(end_ts), true)
   AND coalesce(start_ts < end_ts, true)
 """

@@ -141,7 +141,7 @@ def contained(candidates: str) -> str:
 
 
 def met(candidates: str) -> str:
-    """The rows of a query with ``area_id``, ``filled``, ``west``, ``south`` and ``size`` whose square the area meets."""
+    """The rows with ``area_id``, ``filled``, ``west``, ``south`` and ``size`` whose square that area meets."""
     turns = ", ".join(_side(x, y) for x in ("west", "west + size") for y in ("south", "south + size"))
     corners = "SELECT area_id, west, south, size, west AS longitude, south AS latitude FROM squares WHERE filled"
     return f"""(
@@ -183,4 +183,5 @@ TILES_OF_LISTS = f"""(
 SHOTS_IN_PROBES = f"""(
   SELECT probe_id, shotnumber, delta_time, longitude, latitude, rh95 FROM probes p, shots
   WHERE {PLACED} AND radius_deg >= 0 AND {is_number("radius_deg")} AND {IN_WINDOW}
-    AND (longitude - p.lon) * (longitude - p.lon) + (latitude - p.lat) * (latitude - p.lat) <= radius_deg * radius_deg)"""
+    AND (longitude - p.lon) * (longitude - p.lon) + (latitude - p.lat) * (latitude - p.lat)
+        <= radius_deg * radius_deg)"""

@@ -43,8 +43,10 @@ FROM shots ANTI JOIN {SHOTS_IN_POLYGONS} USING (longitude, latitude) WHERE {PLAC
 TRANSECTS = f"""
 WITH {AREAS}, distances AS (
   SELECT area_id, longitude, latitude, x2 - x1 AS dx, y2 - y1 AS dy,
-         CASE WHEN (longitude - x1) * dx + (latitude - y1) * dy <= 0 THEN sqrt((longitude - x1) ^ 2 + (latitude - y1) ^ 2)
-              WHEN (longitude - x2) * dx + (latitude - y2) * dy >= 0 THEN sqrt((longitude - x2) ^ 2 + (latitude - y2) ^ 2)
+         CASE WHEN (longitude - x1) * dx + (latitude - y1) * dy <= 0
+                THEN sqrt((longitude - x1) ^ 2 + (latitude - y1) ^ 2)
+              WHEN (longitude - x2) * dx + (latitude - y2) * dy >= 0
+                THEN sqrt((longitude - x2) ^ 2 + (latitude - y2) ^ 2)
               ELSE abs(dx * (latitude - y1) - dy * (longitude - x1)) / sqrt(dx * dx + dy * dy) END AS d
   FROM usable JOIN edges USING (area_id)
   JOIN (SELECT DISTINCT longitude, latitude FROM shots WHERE {PLACED})

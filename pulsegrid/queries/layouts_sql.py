@@ -6,7 +6,8 @@ from pulsegrid.queries.common_sql import PLACED, SHOTS_IN_PROBES, TIME, utc
 
 
 def _period(time: str) -> str:
-    return f"CASE time_grain WHEN 'year' THEN year({time}) WHEN 'month' THEN year({time}) * 100 + month({time}) ELSE 0 END"
+    month = f"year({time}) * 100 + month({time})"
+    return f"CASE time_grain WHEN 'year' THEN year({time}) WHEN 'month' THEN {month} ELSE 0 END"
 
 
 _PARTITIONS = f"""

@@ -85,7 +85,8 @@ TOUCHED_TILES = f"WITH {AREAS} SELECT area_id, lon, lat, year, n_points, xmin, y
 SNAPPED_TILES = f"""
 WITH {AREAS}
 SELECT area_id, lon, lat, year, n_points FROM usable, ({TILE_INDEX})
-WHERE lon BETWEEN floor(xmin / 5) * 5 AND floor(xmax / 5) * 5 AND lat BETWEEN floor(ymin / 5) * 5 AND floor(ymax / 5) * 5
+WHERE lon BETWEEN floor(xmin / 5) * 5 AND floor(xmax / 5) * 5
+  AND lat BETWEEN floor(ymin / 5) * 5 AND floor(ymax / 5) * 5
   AND list_contains({YEARS}, year)
 """
 

@@ -58,7 +58,8 @@ FROM judged GROUP BY 1
 
 GRANULE_COMPLETENESS = f"""
 SELECT coalesce(h.granule_id, c.granule_id) AS granule_id,
-       count(*) FILTER (h.revision = c.revision) AS n_matched, count(*) FILTER (h.revision <> c.revision) AS n_mismatched,
+       count(*) FILTER (h.revision = c.revision) AS n_matched,
+       count(*) FILTER (h.revision <> c.revision) AS n_mismatched,
        count(*) FILTER (c.revision IS NULL) AS n_heights_only, count(*) FILTER (h.revision IS NULL) AS n_canopy_only,
        {utc("max(greatest(h.received_at, c.received_at))")} AS last_received, n_matched = count(*) AS complete
 FROM {current("raw_heights")} h FULL JOIN {current("raw_canopy")} c USING (shotnumber) GROUP BY 1

@@ -39,7 +39,8 @@ STACKED_BOXES = f"""
 
 FIRST_SHOTS = f"""
 SELECT (row_number() OVER (ORDER BY delta_time, shotnumber, longitude, latitude, cover NULLS LAST))::INT AS row_no,
-       shotnumber, {TIME} AS shot_time, longitude, latitude, cover AS cover_stored, nullif(cover, -32768) * 1e-2 AS cover
+       shotnumber, {TIME} AS shot_time, longitude, latitude,
+       cover AS cover_stored, nullif(cover, -32768) * 1e-2 AS cover
 FROM shots QUALIFY row_no <= 6
 """
 

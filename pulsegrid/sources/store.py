@@ -10,7 +10,9 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from pulsegrid.functions.columns import fails
 from pulsegrid.functions.geometry import extent
 from pulsegrid.functions.grid import is_placed
 from pulsegrid.functions.names import folder_name
@@ -53,10 +55,11 @@ class IndexedTable:
         """The rows whose keys occur in ``partitions``. Keys that the table lacks give no rows."""
         return self.read(self.index().join(partitions, self.keys, "left_semi"))
 
-    def read_folders(self, folders: Iterable[tuple[int, str]]) -> DataFrame:
+    def read_folders(self, folders: Iterable[tuple[int, str]], schema: StructType | None = None) -> DataFrame:
+        """The rows of folders given by version and ``dir``, with all columns or those of a narrower schema."""
         dataset = self.dataset
         paths = sorted({f"{dataset.path('data', version)}/{folder}" for version, folder in folders})
-        schema = dataset.schema("data", dataset.latest())
+        schema = schema or dataset.schema("data", dataset.latest())
         return scan(dataset.spark, schema, *paths, base_path=f"{dataset.folder.uri}/data")
 
     def publish(self, rows: DataFrame, label: str = "publish", **tables: SideTable) -> None:
@@ -66,9 +69,19 @@ class IndexedTable:
     def append(self, rows: DataFrame, label: str = "append", **tables: SideTable) -> None:
         self._commit(rows, self.index() if self.exists() else None, label, tables)
 
-    def replace(self, partitions: DataFrame, rows: DataFrame, label: str = "replace", **tables: SideTable) -> None:
-        """Make ``rows`` the content of the given partitions. One that gets no rows leaves the table."""
-        untouched = self.index().join(partitions, self.keys, "left_anti") if self.exists() else None
+    def replace(
+        self, partitions: DataFrame | Column, rows: DataFrame, label: str = "replace", **tables: SideTable
+    ) -> None:
+        """Make ``rows`` the content of some partitions, given by their keys or by a condition on the keys.
+
+        A partition that gets no rows leaves the table.
+        """
+        if not self.exists():
+            untouched = None
+        elif isinstance(partitions, Column):
+            untouched = self.index().where(fails(partitions))
+        else:
+            untouched = self.index().join(partitions, self.keys, "left_anti")
         self._commit(rows, untouched, label, tables)
 
     def _statistics(self) -> list[Column]:

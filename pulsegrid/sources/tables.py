@@ -19,7 +19,11 @@ def scan(spark: SparkSession, schema: StructType | str, *paths: str, base_path:
     listing_tasks = 2 * spark.sparkContext.defaultParallelism
     with scoped_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
         rows = reader.parquet(*paths)
-    return rows if rows.columns == schema.names else rows.select(*schema.names)
+    # Spark moves folder keys to the end, and appends those that were not declared.
+    declared, undeclared = rows.columns[: len(schema)], rows.columns[len(schema) :]
+    if declared != schema.names:
+        return rows.select(*schema.names)
+    return rows.drop(*undeclared) if undeclared else rows
 
 
 def scan_points(spark: SparkSession, path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from pulsegrid.functions.columns import quoted
-from pulsegrid.session import CODEGEN_SETTINGS, scoped_settings, shared_folder
+from pulsegrid.session import CODEGEN_SETTINGS, is_single_machine, scoped_settings, shared_folder
 
 BROADCAST_SETTING = "spark.pulsegrid.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
@@ -35,7 +35,7 @@ def materialize_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame,
 def total_bytes(frame: DataFrame) -> Column:
     """An aggregate for the memory that a frame's rows would take in a hash table."""
     fixed = _HASH_ENTRY_BYTES + _WORD_BYTES * len(frame.columns)
-    variable = (_variable_bytes(quoted(field.name), field.dataType) for field in frame.schema if _varies(field.dataType))
+    variable = (_variable_bytes(quoted(f.name), f.dataType) for f in frame.schema if _varies(f.dataType))
     return F.expr(f"coalesce(sum({' + '.join([f'{fixed}L', *variable])}), 0)")
 
 
@@ -55,16 +55,17 @@ def join_side(frame: DataFrame) -> DataFrame:
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a table of settings or metadata whole, or fail if it is larger than such a table should be."""
-    rows = frame.take(limit + 1)
+    rows = frame.limit(limit + 1).collect()
     if len(rows) > limit:
         raise ValueError(f"Expected at most {limit:,} {what}.")
     return rows
 
 
 def task_count(frame: DataFrame) -> int:
-    """How many tasks a stage should have to use the whole cluster."""
+    """How many tasks a stage should have to use all cores. A cluster's executors may not all have started yet."""
     spark = frame.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:

@@ -15,10 +15,10 @@ from pulsegrid.sources.store import IndexedTable, PointStore
 from pulsegrid.staging import materialize
 from pulsegrid.streaming.runner import start_commits, start_snapshots
 
-# Tables keyed by shot are hashed into buckets, and consecutive shot numbers stay together, so that a granule
-# touches few buckets. Choose more buckets for a large table, and keep the number for the table's lifetime.
-DEFAULT_BUCKETS = 64
-_RUN_BITS = 20
+# Tables keyed by shot are cut into buckets of 2**bits consecutive shot numbers. Numbers rise with time, so a batch
+# touches only the buckets of its own orbits however long the table has grown. The default is about a month of
+# orbits. A table must keep the value it was started with.
+BUCKET_BITS = 52
 
 _WEEK_MICROS = WEEK_SECONDS * 10**6
 
@@ -36,7 +36,7 @@ def land_deliveries(heights: DataFrame, store_dir: str, every: str | None = None
 
 
 def upsert_shots(
-    heights: DataFrame, out_dir: str, every: str | None = None, buckets: int = DEFAULT_BUCKETS
+    heights: DataFrame, out_dir: str, every: str | None = None, bucket_bits: int = BUCKET_BITS
 ) -> StreamingQuery:
     """Keep a table of every shot's newest revision. A batch rewrites only the buckets of its own shots."""
 
@@ -45,7 +45,7 @@ def upsert_shots(
         newest = current_rows(batch.unionByName(_stored_with(table, batch)))
         table.replace(batch.select("bucket").distinct(), newest, label)
 
-    return start_commits(heights.withColumn("bucket", _bucket(buckets)), out_dir, commit, every)
+    return start_commits(heights.withColumn("bucket", _bucket(bucket_bits)), out_dir, commit, every)
 
 
 def read_newest_shots(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def read_newest_shots(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def join_products(
-    heights: DataFrame, canopy: DataFrame, out_dir: str, every: str | None = None, buckets: int = DEFAULT_BUCKETS
+    heights: DataFrame, canopy: DataFrame, out_dir: str, every: str | None = None, bucket_bits: int = BUCKET_BITS
 ) -> StreamingQuery:
     """Pair the height and canopy rows of one shot and revision that were received at most a week apart.
 
@@ -70,7 +70,7 @@ def join_products(
         table.append(fresh, label, pairs=_pairs(fresh, stored.unionByName(fresh)).union(_pairs(stored, fresh)))
 
     arrivals = tagged(heights, True, "rh95").union(tagged(canopy, False, "cover"))
-    return start_commits(arrivals.withColumn("bucket", _bucket(buckets)), out_dir, commit, every)
+    return start_commits(arrivals.withColumn("bucket", _bucket(bucket_bits)), out_dir, commit, every)
 
 
 def read_joined_products(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -78,7 +78,8 @@ def read_joined_products(spark: SparkSession, out_dir: str) -> DataFrame:
     table = _by_shot(spark, out_dir)
     heights = _heights(table.read())
     pairs = table.dataset.read_history("pairs")
-    return heights.join(pairs.drop("rh95"), ["shotnumber", "revision", "heights_received"], "left").select(*pairs.columns)
+    joined = heights.join(pairs.drop("rh95"), ["shotnumber", "revision", "heights_received"], "left")
+    return joined.select(*pairs.columns)
 
 
 def monitor_deliveries(heights: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
@@ -94,8 +95,8 @@ def monitor_deliveries(heights: DataFrame, out_dir: str, every: str | None = Non
     return start_snapshots(days, out_dir, "days", every)
 
 
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.hash(F.shiftright("shotnumber", _RUN_BITS)), F.lit(buckets))
+def _bucket(bits: int) -> Column:
+    return F.shiftright("shotnumber", bits)
 
 
 def _by_shot(spark: SparkSession, out_dir: str) -> IndexedTable:
@@ -114,11 +115,13 @@ def _unseen(batch: DataFrame, stored: DataFrame, identity: list[str]) -> DataFra
 
 
 def _heights(arrivals: DataFrame) -> DataFrame:
-    return arrivals.where("is_height").select(*SENDING, "value").toDF("shotnumber", "revision", "heights_received", "rh95")
+    heights = arrivals.where("is_height")
+    return heights.selectExpr("shotnumber", "revision", "received_at AS heights_received", "value AS rh95")
 
 
 def _pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    canopy = right.where("NOT is_height").select(*SENDING, "value").toDF("shotnumber", "revision", "canopy_received", "cover")
+    """The height rows of ``left`` with their partners among the canopy rows of ``right``."""
+    canopy = right.where("NOT is_height").withColumnsRenamed({"received_at": "canopy_received", "value": "cover"})
     close = F.abs(F.unix_micros("heights_received") - F.unix_micros("canopy_received")) <= _WEEK_MICROS
     pairs = _heights(left).join(canopy, ["shotnumber", "revision"]).where(close)
     return pairs.select("shotnumber", "revision", "heights_received", "canopy_received", "rh95", "cover")

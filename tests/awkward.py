@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import cmath
 import math
 import struct
 
@@ -32,7 +33,7 @@ SHOTS = [
     *(shot(2.25, 2.25, shotnumber=2**58 + n % 150, rh95=12000 + n % 3) for n in range(300)),
     *(shot(2.26 + n % 30 * 1e-5, 2.26 + n // 30 * 1e-5) for n in range(900)),
     # Consecutive shot numbers across the borders of blocks, across zero, and at the ends of the 64-bit range.
-    *(shot(40, 40, shotnumber=start + n) for start in (-3, 2**20 - 2, 2**42 - 2, 2**63 - 5, -(2**63)) for n in range(5)),
+    *(shot(40, 40, shotnumber=low + n) for low in (-3, 2**20 - 2, 2**42 - 2, 2**63 - 5, -(2**63)) for n in range(5)),
     # Gaps of exactly 600 and 601 seconds, the turn of a year, a time before the epoch, and an unknown beam.
     *(shot(60, 60, 94_694_400 + offset) for offset in (-600, 0, 601, -1)),
     shot(60, 60, -1, beamname=9),
@@ -45,7 +46,7 @@ SHOTS = [
     *(shot(n / 100 + 0.005, 30.005 + n / 100) for n in range(-150, 150)),
 ]
 
-_STAR = [(1 + (1.5 + n % 2) * math.cos(n * math.pi / 200), 1 + (1.5 + n % 2) * math.sin(n * math.pi / 200)) for n in range(400)]
+_STAR = [(1 + tip.real, 1 + tip.imag) for tip in (cmath.rect(1.5 + n % 2, n * math.pi / 200) for n in range(400))]
 _POINT = '{"type": "Point", "coordinates": [1, 2]}'
 
 AREAS = [
@@ -102,14 +103,14 @@ PROBES = [
 LAYOUTS = [
     {"layout_id": 100 + n, "key_kind": kind, "cell_lon": width, "cell_lat": height, "time_grain": grain}
     for n, (kind, width, height, grain) in enumerate(
-        [("grid", 0.0, 1.0, "none"), ("grid", 1.0, NAN, "year"), ("named", 0.5, 0.5, "year"), ("other", 2.0, 2.0, "week")]
+        [("grid", 0, 1, "none"), ("grid", 1, NAN, "year"), ("named", 0.5, 0.5, "year"), ("other", 2, 2, "week")]
     )
 ]
 
 RAW_HEIGHTS = [
     # Ties in rounding, and both sides of each limit of the storage type.
     *(height_row(n, rh95=value) for n, value in enumerate((0.00025, -0.00025, 3.2767, 3.27675, -3.2767, -3.2768, INF))),
-    *(height_row(10 + n, elev_lowestmode=value) for n, value in enumerate((0.125, -0.125, 0.004999999999999999, 1e300))),
+    *(height_row(10 + n, elev_lowestmode=z) for n, z in enumerate((0.125, -0.125, 0.004999999999999999, 1e300))),
     *(height_row(20 + n, sensitivity=value) for n, value in enumerate((0.95, 0.9499, NAN, INF, None))),
     *(height_row(30 + n, delta_time=value) for n, value in enumerate((0.0, 1e9, -0.5, NAN, INF))),
     *(height_row(40 + n, solar_elevation=value) for n, value in enumerate((-9999.0, NAN, -0.0, -INF))),

@@ -21,6 +21,7 @@ def spark():
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseSerialGC",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[4]", settings)

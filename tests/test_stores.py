@@ -83,6 +83,19 @@ def test_a_repair_changes_only_keys_and_a_second_one_finds_nothing(spark, tmp_pa
     assert maintenance.repair_tile_keys(repaired, str(tmp_path)).isEmpty()
 
 
+def test_work_in_place_touches_only_the_partitions_that_need_it(spark, shots, tmp_path):
+    store, appended = publish.publish_tiled_store(shots, str(tmp_path)), [shot(7, 3), shot(2, 2)]
+    store.append(table(spark, "shots", [{**appended[0], "lon": 50}, appended[1]]))
+    assert bag(maintenance.repair_in_place(store), "lon", "true_lon", "n_moved") == {(50, 5, 1): 1}
+    maintenance.compact_in_place(store)
+    assert bag(store.index(), "lon", "version") == {(-15, 1): 1, (5, 3): 1, (0, 4): 1}
+    assert bag(store.read()) == bag(table(spark, "shots", ROWS + appended))
+
+    retired = {Path(row.path.removeprefix("file:")) for row in maintenance.retired_folders(store).collect()}
+    live = {Path(file.removeprefix("file://")).parent for file in store.read().inputFiles()}
+    assert retired == set(tmp_path.glob("data/version=*/lon=*/lat=*/year=*")) - live
+
+
 def test_dedupe_tells_null_from_no_data(spark, tmp_path):
     twins = [shot(1, 1, shotnumber=9, pai=value) for value in (None, None, -32768)]
     report = maintenance.dedupe_store(table(spark, "shots", [*twins, ROWS[0]]), str(tmp_path))
