@@ -174,12 +174,15 @@ def _squared_length(dx: str, dy: str) -> str:
 def _ray_score(edge: Edge, x: Sql, y: Sql) -> str:
     """1 if a ray going east from the position crosses the edge, and ``_ON_RING`` if it starts on the edge.
 
-    The ray crosses an edge that rises past a position on its left, or falls past one on its right.
+    Most edges lie wholly to one side of the position, so those cases come first. Otherwise the ray crosses an edge
+    that rises past a position on its left, or falls past one on its right.
     """
-    span, side = edge.box(), edge.side(x, y)
-    x, y, y1, y2 = map(term, (x, y, edge.y1, edge.y2))
+    side = edge.side(x, y)
+    x, y, x1, y1, x2, y2 = map(term, (x, y, *edge))
+    passes = f"({y1} > {y}) != ({y2} > {y})"
     return f"""CASE
-        WHEN {y} < {span.ymin} OR {y} > {span.ymax} OR {x} > {span.xmax} THEN 0
-        WHEN {x} < {span.xmin} THEN IF({y} < {span.ymax}, 1, 0)
-        WHEN {side} = 0 THEN {_ON_RING}
-        ELSE IF({y} < {span.ymax} AND ({side} > 0) = ({y2} > {y1}), 1, 0) END"""
+        WHEN {x1} < {x} AND {x2} < {x} THEN 0L
+        WHEN {x1} > {x} AND {x2} > {x} THEN IF({passes}, 1L, 0L)
+        WHEN IF({y1} > {y}, {y2} > {y}, {y1} < {y} AND {y2} < {y}) THEN 0L
+        WHEN {side} = 0 THEN {_ON_RING}L
+        ELSE IF({passes} AND ({side} > 0) = ({y2} > {y1}), 1L, 0L) END"""

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.columns import term
-from pulsegrid.functions.geometry import WORLD, Box
-from pulsegrid.functions.grid import PACKED_AXIS_BITS, index_sql, is_placed, packed_sql
+from pulsegrid.functions.columns import Sql, term
+from pulsegrid.functions.geometry import BOUNDS, WORLD, Box, in_box
+from pulsegrid.functions.grid import CELL, PACKED_AXIS_BITS, cell_box, index_sql, is_placed, packed_sql
 from pulsegrid.operators.cells import explode_cells
 from pulsegrid.operators.salting import crowded_keys, salted_join
 from pulsegrid.staging import fits_broadcast, materialize_with, total_bytes
@@ -20,19 +20,18 @@ from pulsegrid.staging import fits_broadcast, materialize_with, total_bytes
 # Cell sizes in degrees. They are powers of two, so that indexes and cell edges are exact in doubles.
 _BITS_PER_LEVEL = 3
 GRID_SIZES = tuple(2.0 ** (-_BITS_PER_LEVEL * level) for level in range(4))
-MAX_CELLS_ACROSS = 3
+CELLS_ACROSS = 3
 
+_GRID_SIZE = f"1D / shiftleft(1, {_BITS_PER_LEVEL} * level)"
 _LEVEL_SHIFT = 2 * PACKED_AXIS_BITS
 
 
-def choose_grid(regions: DataFrame, box: Box) -> DataFrame:
-    """Add the ``level`` and ``grid_size`` of the finest grid on which a box is at most a few cells across."""
+def choose_grid(regions: DataFrame, box: Box, cells_across: Sql = CELLS_ACROSS) -> DataFrame:
+    """Add the ``level`` and ``grid_size`` of the finest grid on which a box is at most so many cells across."""
     west, south, east, north = map(term, box)
     span = f"greatest({east} - {west}, {north} - {south})"
-    level = " + ".join(f"int({span} <= {term(size * MAX_CELLS_ACROSS)})" for size in GRID_SIZES[1:])
-    return regions.selectExpr("*", f"{level} AS level").selectExpr(
-        "*", f"1D / shiftleft(1, {_BITS_PER_LEVEL} * level) AS grid_size"
-    )
+    level = " + ".join(f"int({span} <= {term(size)} * {term(cells_across)})" for size in GRID_SIZES[1:])
+    return regions.selectExpr("*", f"{level} AS level").selectExpr("*", f"{_GRID_SIZE} AS grid_size")
 
 
 def cover_boxes(regions: DataFrame, box: Box) -> DataFrame:
@@ -44,14 +43,16 @@ class CellIndex:
     """Regions by cell, stored once and measured.
 
     An index that is small enough is broadcast, and the points are never shuffled. A larger one is merged with
-    the points by cell, and its crowded cells are salted.
+    the points by cell, and its crowded cells are salted. Either way, the box around all regions goes to the scan.
     """
 
     def __init__(self, cells: DataFrame):
         """``cells`` has ``level``, ``cell_x`` and ``cell_y``, and whatever the conditions and results need."""
-        keyed = cells.withColumn("grid_cell", F.expr(_key("level", "cell_x", "cell_y")))
-        keyed = keyed.drop("level", "grid_size", "cell_x", "cell_y")
-        self._cells, measured = materialize_with(keyed, size=total_bytes(keyed), levels=F.collect_set(_level()))
+        cells = cells.drop("grid_size")
+        bounds = {name: F.expr(f"{name[1:]}({edge})") for name, edge in zip(BOUNDS, cell_box(_GRID_SIZE, _GRID_SIZE))}
+        stored, measured = materialize_with(cells, size=total_bytes(cells), levels=F.collect_set("level"), **bounds)
+        self._cells = stored.withColumn("grid_cell", F.expr(_key("level", *CELL))).drop("level", *CELL)
+        self._extent = Box(*(measured[name] or 0.0 for name in BOUNDS))
         self._levels = sorted(measured["levels"]) or [0]
         self._broadcast = fits_broadcast(cells, measured["size"])
 
@@ -71,7 +72,8 @@ class CellIndex:
 
     def _probes(self, points: DataFrame, x: str, y: str) -> DataFrame:
         keys = ", ".join(_point_key(level, x, y) for level in self._levels)
-        probes = points.where(is_placed()).selectExpr("*", f"explode(array({keys})) AS grid_cell")
+        nearby = points.where(is_placed()).where(in_box(self._extent, x, y))
+        probes = nearby.selectExpr("*", f"explode(array({keys})) AS grid_cell")
         if self._broadcast:
             return probes
         # A point is shuffled only for the grids that have a region in its square degree. The globe bounds this

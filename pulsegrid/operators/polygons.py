@@ -12,7 +12,7 @@ from pulsegrid.functions.geometry import SLACK, Box, Edge, contains, edges_in_ba
 from pulsegrid.functions.grid import cell_box, cells_between
 from pulsegrid.functions.time import in_window, shot_time
 from pulsegrid.operators.areas import IS_POLYGON
-from pulsegrid.operators.cell_join import CellIndex, choose_grid
+from pulsegrid.operators.cell_join import CELLS_ACROSS, CellIndex, choose_grid
 from pulsegrid.operators.cells import explode_bands
 from pulsegrid.region import Region
 from pulsegrid.staging import with_evaluated
@@ -47,7 +47,8 @@ class PolygonIndex:
         # A narrow polygon has hardly a cell off its outline, so it isn't worth looking for one.
         on_outline = f"xmax - xmin <= 2 * grid_size OR {outline_meets('band', cell.widened(SLACK))}"
 
-        polygons = choose_grid(areas.where(IS_POLYGON), envelope)
+        # The more vertices, the dearer a test, and the more it pays to have small cells that need none.
+        polygons = choose_grid(areas.where(IS_POLYGON), envelope, f"greatest({CELLS_ACROSS}, sqrt(n_positions) / 2)")
         polygons = polygons.selectExpr("*", f"grid_size / pow(2, ceil(log2({per_cell}))) AS strip_height")
         bands = explode_bands(polygons, envelope, "grid_size").selectExpr("*", f"{first_strip} AS first_strip")
         bands = with_evaluated(bands, "strips", strips)

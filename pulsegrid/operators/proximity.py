@@ -86,22 +86,26 @@ def repeat_footprints(points: DataFrame, metres: float = 25.0, min_days: int = 3
     """Pairs of good shots on the same footprint at least ``min_days`` apart, with their change in height.
 
     Shots are matched in cubes of Earth-centred space, so pairs are found across tile borders, the 180th
-    meridian and the poles alike. Copies of a shot are merged first.
+    meridian and the poles alike. Copies of a shot are merged first. A shot then looks up the days on which a cube
+    was visited late enough, and meets only the shots of those days, never those of its own overpass.
     """
     cube, reach = 8 * metres, metres * (1 + 1e-6)
     axes = dict(zip(("space_x", "space_y", "space_z"), cartesian_metres()))
     identity = ("shotnumber", "delta_time", "longitude", "latitude", "rh95")
     shots = points.where(is_good_shot()).select(*identity).distinct().withColumns(axes)
 
-    earlier, later = shots.withColumns({axis: cell_index(axis, cube) for axis in axes}), shots
+    earlier, later = shots, shots.withColumns({axis: cell_index(axis, cube) for axis in axes})
     for axis in axes:
-        later = later.withColumn(axis, cells_between(f"{axis} - {term(reach)}", f"{axis} + {term(reach)}", cube))
+        earlier = earlier.withColumn(axis, cells_between(f"{axis} - {term(reach)}", f"{axis} + {term(reach)}", cube))
     earlier, later = (side.select(F.xxhash64(*axes).alias("cube"), *identity) for side in (earlier, later))
+    later = later.withColumn("day", cell_index("delta_time", DAY_SECONDS))
+    visits = later.groupBy("cube", "day").agg(F.max("delta_time").alias("visit_end"))
+    earlier = earlier.join(visits, "cube").where(f"visit_end - delta_time >= {min_days * DAY_SECONDS}")
 
     distance = great_circle_metres("a.longitude", "a.latitude", "b.longitude", "b.latitude")
     return (
         earlier.alias("a")
-        .join(later.alias("b"), "cube")
+        .join(later.alias("b"), ["cube", "day"])
         .where(f"abs(radians(b.latitude - a.latitude)) <= {term(reach / EARTH_RADIUS_M)}")
         .where(f"b.delta_time - a.delta_time >= {min_days * DAY_SECONDS}")
         .where(distance <= metres)

@@ -12,7 +12,7 @@ from pulsegrid.operators.filters import union_selections
 from pulsegrid.sources import schemas
 from pulsegrid.sources.store import PointStore
 from pulsegrid.sources.tables import scan
-from pulsegrid.staging import join_side, materialize
+from pulsegrid.staging import join_side, materialize, materialize_as_table
 
 _MERGE_COUNTS = ("n_before", "n_removed", "n_updated", "n_inserted", "n_after", "rh95_sum")
 
@@ -22,7 +22,7 @@ def ingest_granules(
 ) -> PointStore:
     """Screen, encode and tile the two products into a store. Rejected shots go to its ``quarantine`` table."""
     heights, canopy = scan(spark, schemas.RAW_HEIGHTS, heights_path), scan(spark, schemas.RAW_CANOPY, canopy_path)
-    screened = materialize(screen_deliveries(heights, canopy, fields))
+    screened = materialize_as_table(screen_deliveries(heights, canopy, fields))
     store = PointStore(spark, store_dir)
     store.publish(accepted_shots(screened, fields), "ingest", quarantine=rejected_shots(screened))
     return store
@@ -37,7 +37,7 @@ def merge_deliveries(
     Only tile-years that lose or gain a row are written again. Rejected shots are quarantined and remove nothing.
     """
     keys, before = store.keys, store.index()
-    screened = materialize(screen_deliveries(heights, canopy, fields))
+    screened = materialize_as_table(screen_deliveries(heights, canopy, fields))
     incoming = accepted_shots(screened, fields)
     numbers = join_side(incoming.select("shotnumber"))
     replaced = materialize(store.read().join(numbers, "shotnumber", "left_semi").groupBy(*keys, "shotnumber").count())

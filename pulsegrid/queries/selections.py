@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pulsegrid.functions.columns import all_of
 from pulsegrid.functions.measures import decoded, is_storable
 from pulsegrid.functions.time import shot_time
-from pulsegrid.layout import MONTHLY_TILES
 from pulsegrid.operators import filters, polygons, values
 from pulsegrid.queries.downloads import BOW_TIE, MERIDIAN_BOX, SQUARE
 from pulsegrid.sources import tables
@@ -39,23 +38,11 @@ def filter_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.filter_years(read_table(spark, data_dir, "shots"), [2019, 2023]).select(*_BRIEF, "year")
 
 
-def filter_tile_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shots of some named 1-degree tiles."""
-    keyed = values.assign_layout(read_table(spark, data_dir, "shots"), MONTHLY_TILES)
-    return filters.filter_tile_ids(keyed, ["002W_07N", "017E_06N", "001W_44N"]).select(*_BRIEF, "tile")
-
-
 def filter_cell_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shots stored under the tiles between a box's snapped corners."""
     return filters.filter_cell_range(read_table(spark, data_dir, "shots"), MERIDIAN_BOX.envelope).select(*_BRIEF)
 
 
-def filter_month_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shots of whole months across three calendar years."""
-    keyed = values.assign_layout(read_table(spark, data_dir, "shots"), MONTHLY_TILES)
-    return filters.filter_month_range(keyed, "2020-11-14", "2022-02-03").select(*_BRIEF, "year", "month")
-
-
 def filter_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shots strictly between two instants."""
     return filters.filter_time_range(read_table(spark, data_dir, "shots"), "2020-11-14", "2022-02-03").select(*_BRIEF)

@@ -17,18 +17,8 @@ SHOTS_IN_BOX = f"SELECT {_BRIEF} FROM shots WHERE longitude BETWEEN 12 AND 18 AN
 
 SHOTS_OF_YEARS = f"SELECT {_BRIEF}, year FROM shots WHERE year IN (2019, 2023)"
 
-SHOTS_OF_NAMED_TILES = f"""
-SELECT {_BRIEF}, {tile_name("floor(longitude)", "floor(latitude)")} AS tile FROM shots
-WHERE (floor(longitude), floor(latitude)) IN ((-2, 7), (17, 6), (-1, 44))
-"""
-
 SHOTS_OF_CELL_RANGE = f"SELECT {_BRIEF} FROM shots WHERE lon BETWEEN -5 AND 4 AND lat BETWEEN 40 AND 44"
 
-SHOTS_OF_MONTHS = f"""
-SELECT {_BRIEF}, year({TIME})::INT AS year, month({TIME})::INT AS month FROM shots
-WHERE {PLACED} AND {TIME} >= '2020-11-01' AND {TIME} < '2022-03-01'
-"""
-
 SHOTS_OF_TIME_RANGE = f"SELECT {_BRIEF} FROM shots WHERE {TIME} > '2020-11-14' AND {TIME} < '2022-02-03'"
 
 CLIPPED_SHOTS = f"SELECT {_BRIEF} FROM shots WHERE {IN_BOW_TIE}"

@@ -31,8 +31,6 @@ SELECT lon, lat, year, printf('/lon=%d/lat=%d/year=%d', lon, lat, year) AS dir,
 FROM ({TILE_INDEX})
 """
 
-BUSIEST_TILE = "SELECT * FROM shots WHERE lon = 15 AND lat = 5"
-
 MERGE_CHANGES = f"""
 WITH incoming AS MATERIALIZED ({ACCEPTED_SHOTS}), everything AS (
   SELECT lon, lat, year, rh95, true AS stored, shotnumber IN (SELECT shotnumber FROM incoming) AS matched FROM shots
@@ -81,8 +79,3 @@ WITH kept AS (SELECT *, count(*) OVER (PARTITION BY shotnumber) AS sharing FROM
 SELECT lon, lat, year, n_points AS n_rows, count(*) AS n_kept, count(*) FILTER (sharing > 1) AS n_shared_number
 FROM kept JOIN ({TILE_INDEX}) USING (lon, lat, year) GROUP BY ALL
 """
-
-CHECKED_EDITION = f"""
-SELECT lon::INT AS lon, lat::INT AS lat, year::INT AS year, count(*) AS n_rows, count(*) FILTER ({PLACED}) AS n_matching
-FROM shots GROUP BY 1, 2, 3
-"""

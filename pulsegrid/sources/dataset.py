@@ -103,14 +103,14 @@ class Dataset:
         return scan(self.spark, self.schema(table, version), self.path(table, version))
 
     def read_history(self, table: str) -> DataFrame:
-        """What all complete versions wrote to a table, such as a quarantine that every run adds to."""
+        """What all complete versions wrote to a table without key folders, such as a quarantine."""
         commits = self.commits()
         written = (int(name.removeprefix("version=")) for name in self.folder.names(table))
         versions = sorted(version for version in written if version in commits)
         if not versions:
             raise FileNotFoundError(f"No table {table!r} under {self.folder.uri}.")
         paths = (self.path(table, version) for version in versions)
-        return scan(self.spark, self.schema(table, versions[-1]), *paths, base_path=f"{self.folder.uri}/{table}")
+        return scan(self.spark, self.schema(table, versions[-1]), *paths)
 
 
 def _schema_file(table: str, version: int) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from pulsegrid.functions.columns import quoted
-from pulsegrid.session import CODEGEN_SETTINGS, is_single_machine, scoped_settings, shared_folder
+from pulsegrid.session import CODEGEN_SETTINGS, is_single_machine, scoped_settings, scratch_folder, shared_folder
 
 BROADCAST_SETTING = "spark.pulsegrid.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
@@ -25,6 +25,15 @@ def materialize(frame: DataFrame) -> DataFrame:
         return frame.checkpoint()
 
 
+def materialize_as_table(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: for wide rows of which later steps need only a few columns each."""
+    spark = frame.sparkSession
+    path = scratch_folder(spark, "staged")
+    with scoped_settings(spark, CODEGEN_SETTINGS):
+        frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def materialize_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize a frame, and take global aggregates of it in the same pass."""
     observation = Observation()

@@ -16,11 +16,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pulsegrid.sources.dataset import Dataset
 
 
-def file_stream(spark: SparkSession, schema: str, path: str, max_files: int | None = None) -> DataFrame:
+def file_stream(spark: SparkSession, schema: str, path: str, max_files: int = 10_000) -> DataFrame:
     """The Parquet files that arrive in a folder, or one file, as a stream of at most ``max_files`` per batch."""
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
     # The file source takes a folder or a pattern, but no single file. A pattern for just this name serves both.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(parent + slash + "{" + re.sub(r"([,*?{}\[\]\\])", r"\\\1", name) + "}")

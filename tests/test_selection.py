@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.geometry import Box
+from pulsegrid.layout import MONTHLY_TILES
 from pulsegrid.operators import filters
 from pulsegrid.operators.areas import usable_areas
 from pulsegrid.operators.cover import time_blocks
@@ -17,10 +18,11 @@ from pulsegrid.operators.polygons import clip_polygon, points_in_areas
 from pulsegrid.operators.salting import crowded_keys, salted_join
 from pulsegrid.operators.subsets import bbox_query
 from pulsegrid.operators.tiles import tile_query
+from pulsegrid.operators.values import assign_layout
 from pulsegrid.queries import downloads, joins
 from pulsegrid.region import Region
 from pulsegrid.sources.tables import scan_points
-from tests.rows import area, at, bag, plan_of, ring, shot, table, utc
+from tests.rows import DAY, MID_2020, area, at, bag, plan_of, ring, shot, table, utc
 
 LATTICE = [(x, y) for x in range(9) for y in range(9)]
 
@@ -144,6 +146,19 @@ def test_box_query_prunes_folders_and_columns_without_a_shuffle(spark, tmp_path)
     assert subset.count() == 1
 
 
+def test_tile_names_and_months_prune_the_monthly_layout(spark, tmp_path):
+    shots = table(spark, "shots", [shot(x, 7.2, MID_2020 + days * DAY) for x in (-1.5, 1.5) for days in (0, 200, 400)])
+    assign_layout(shots, MONTHLY_TILES).write.partitionBy(*MONTHLY_TILES.keys).parquet(str(tmp_path / "monthly"))
+    tile = filters.filter_tile_ids(spark.read.parquet(str(tmp_path / "monthly")), ["002W_07N"])
+    months = filters.filter_month_range(tile, "2020-07-31", "2021-01-01")
+    assert re.search(r"PartitionFilters: .*tile.*month", plan_of(months))
+    assert bag(months, *MONTHLY_TILES.keys) == {("002W_07N", 2020, 7): 1, ("002W_07N", 2021, 1): 1}
+
+
+def test_the_box_around_all_discs_reaches_the_scan(spark, small_dir):
+    assert re.search(r"GreaterThanOrEqual\(longitude,1\d\.0\)", plan_of(downloads.spacetime_query(spark, small_dir)))
+
+
 def test_time_bounds_reach_the_scan(spark, small_dir):
     plan = plan_of(downloads.polygon_time_query(spark, small_dir))
     assert "GreaterThan(delta_time,63072000)" in plan and "Exchange" not in plan

@@ -1,5 +1,6 @@
 """Streams give the batch result when rows come shuffled, twice, in several batches, and across a replay."""
 
+import json
 from pathlib import Path
 
 import numpy as np
@@ -64,6 +65,8 @@ def test_landing_stores_each_sending_once(spark, arrivals):
     store = PointStore(spark, arrivals.out)
     columns = ("shotnumber", "revision", "received_at", "shot_time", "longitude", "latitude", *store.keys)
     arrivals.assert_matches(store.read().select(*columns), streams_sql.LANDED_SENDINGS)
+    query_id = json.loads(Path(arrivals.out, "_checkpoint/metadata").read_text())["id"]
+    assert store.dataset.commits() == {1: f"batch-0-of-{query_id}", 2: f"batch-1-of-{query_id}"}
     reasons = bag(store.dataset.read_history("quarantine"), "reason")
     assert set(reasons) == {("unplaced",), ("untimed",), ("low_sensitivity",)}
 
