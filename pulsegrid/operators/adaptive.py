@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from bisect import bisect_right
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsegrid.functions.columns import term
 from pulsegrid.functions.grid import CELL, TILE_DEGREES, cell_columns, is_placed
-from pulsegrid.staging import join_side, materialize_with
+from pulsegrid.staging import join_side, materialize, materialize_with
 
 DEPTHS_PER_SCAN = 4
-SAMPLE_PER_CHUNK = 2000
-MAX_SAMPLE = 4_000_000
+SAMPLE_PER_CHUNK = 5000
+QUANTILES = 200
 
 _AXES = ("longitude", "latitude")
 
@@ -56,23 +58,33 @@ def quadtree(points: DataFrame, min_shots: int = 50, target_cells: int = 2000, m
 def balanced_chunks(points: DataFrame, chunks: int = 32, seed: int = 0) -> DataFrame:
     """Give every placed point a ``chunk_id``, so that chunks are about equally large and their boxes don't overlap.
 
-    Like a range partitioning, this takes its cuts from a sample of fixed size. The cuts form a k-d tree, and
-    each point finds its leaf with a few comparisons.
+    Regions are halved along their longer side until there are enough, as in a k-d tree. Like a range
+    partitioning, this takes its cuts from a sample of fixed size. Each point then finds its chunk with a few
+    comparisons.
     """
     placed = points.where(is_placed())
-    positions = placed.select(*_AXES)
-    fraction = min(1.0, min(SAMPLE_PER_CHUNK * chunks, MAX_SAMPLE) / max(positions.count(), 1))
-    sample = positions.sample(fraction=fraction, seed=seed).toArrow()
-    return placed.withColumn("chunk_id", _kd_tree(np.column_stack([sample[axis] for axis in _AXES]), 0, chunks))
-
-
-def _kd_tree(sample: np.ndarray, first_id: int, chunks: int) -> Column:
-    if chunks == 1 or len(sample) == 0 or not np.ptp(sample, axis=0).any():
-        return F.lit(first_id)
-    axis, lower_chunks = int(np.ptp(sample, axis=0).argmax()), chunks // 2
-    values, counts = np.unique(sample[:, axis], return_counts=True)
-    cut = float(values[np.abs(counts.cumsum()[:-1] - len(sample) * lower_chunks / chunks).argmin()])
-    lower = sample[:, axis] <= cut
-    return F.when(F.col(_AXES[axis]) <= cut, _kd_tree(sample[lower], first_id, lower_chunks)).otherwise(
-        _kd_tree(sample[~lower], first_id + lower_chunks, chunks - lower_chunks)
-    )
+    fraction = min(1.0, SAMPLE_PER_CHUNK * chunks / max(placed.count(), 1))
+    sample = materialize(placed.select(*_AXES).sample(fraction=fraction, seed=seed))
+    shares = ", ".join(term(n / QUANTILES) for n in range(QUANTILES + 1))
+    quantiles = [F.expr(f"percentile_approx({axis}, array({shares})) AS {axis}") for axis in _AXES]
+
+    cuts: dict[range, str] = {}
+    for _ in range((chunks - 1).bit_length()):
+        for region in sample.groupBy(F.expr(f"{_locate(range(chunks), cuts)} AS ids")).agg(*quantiles).collect():
+            ids, axis = range(*region.ids), max(_AXES, key=lambda name: region[name][-1] - region[name][0])
+            if len(ids) > 1:
+                cuts[ids] = f"{axis} <= {term(_nearest_cut(region[axis], len(ids) // 2 / len(ids)))}"
+    return placed.withColumn("chunk_id", F.expr(f"{_locate(range(chunks), cuts)}[0]"))
+
+
+def _nearest_cut(quantiles: list[float], share: float) -> float:
+    """The value up to which closest to ``share`` of the rows lie. With many equal values, that isn't the median."""
+    return min(quantiles, key=lambda value: abs((bisect_right(quantiles, value) - 0.5) / len(quantiles) - share))
+
+
+def _locate(ids: range, cuts: dict[range, str]) -> str:
+    """SQL for the start and stop of the chunk ids that the cuts leave for a point."""
+    if ids not in cuts:
+        return f"array({ids.start}, {ids.stop})"
+    half = len(ids) // 2
+    return f"IF({cuts[ids]}, {_locate(ids[:half], cuts)}, {_locate(ids[half:], cuts)})"

@@ -19,8 +19,8 @@ def crowded_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
     By that definition there are fewer than ``SLICES_PER_TASK`` of them per task, so they are broadcast.
     """
-    counts = (side.groupBy(key).agg(F.count("*").alias(name)) for side, name in ((rows, "n"), (table, "m")))
-    pairs = next(counts).join(next(counts), key).selectExpr(key, "double(n) * m AS pairs")
+    left, right = rows.groupBy(key).agg(F.count("*").alias("n")), table.groupBy(key).agg(F.count("*").alias("m"))
+    pairs = left.join(right, key).selectExpr(key, "double(n) * m AS pairs")
     pairs, totals = materialize_with(pairs, pairs=F.sum("pairs"))
     share = (totals["pairs"] or 1.0) / (SLICES_PER_TASK * task_count(rows))
     return F.broadcast(pairs.where(F.col("pairs") > share).select(key, F.ceil(F.col("pairs") / share).alias("slices")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.columns import term
@@ -68,25 +68,14 @@ def density_clusters(points: DataFrame, radius: float, min_neighbours: int) -> D
     """
     positions = points.where(is_placed()).select(*_POSITION).distinct()
     positions = materialize(positions.withColumn("cell", packed_cell(radius / 1.5)))
-    box, limit = Box.of_columns(), term(radius * radius)
-    some_near = F.expr(f"{least_squared_distance(box, *_POSITION)} <= {limit}")
-    all_near = f"{greatest_squared_distance(box, *_POSITION)} <= {limit}"
-    is_near = f"{squared_distance('member.longitude', 'member.latitude', *_POSITION)} <= {limit}"
-
-    # A bundle that is wholly in reach is counted without being opened.
-    met = _bundles(positions, radius).join(positions, some_near)
-    met = met.selectExpr("*", "size(members) AS n", f"explode_outer(IF({all_near}, NULL, members)) AS member")
-    n_neighbours = F.expr(f"sum(IF(member IS NULL, n, int({is_near}))) AS n_neighbours")
-    counted = materialize(met.groupBy(*_POSITION, "cell").agg(n_neighbours))
+    counted = materialize(_count_neighbours(positions, radius))
     is_core = F.col("n_neighbours") >= min_neighbours
     cores = counted.where(is_core)
 
     # For a core point only the link between the two cells matters, and only in one direction.
-    met = _bundles(cores, radius).join(counted, (~is_core | F.expr("cell < bundle_cell")) & some_near)
-    met = met.selectExpr("*", f"explode_outer(IF({all_near}, NULL, members)) AS member")
+    near_cores = _neighbours(counted, cores, radius, ~is_core | F.expr("cell < bundle_cell"))
     outsider = (F.when(~is_core, F.col(name)).alias(name) for name in _POSITION)
-    contacts = met.where(f"member IS NULL OR {is_near}").select(*outsider, "cell", "bundle_cell")
-    contacts = materialize(contacts.distinct())
+    contacts = materialize(near_cores.select(*outsider, "cell", "bundle_cell").distinct())
     links = contacts.where("longitude IS NULL").selectExpr("cell AS a", "bundle_cell AS b")
 
     cells = cores.groupBy("cell").agg(F.min(F.struct(*_POSITION)).alias("least"))
@@ -103,6 +92,28 @@ def density_clusters(points: DataFrame, radius: float, min_neighbours: int) -> D
     )
 
 
+def _count_neighbours(positions: DataFrame, radius: float) -> DataFrame:
+    found = _neighbours(positions, positions, radius, F.lit(True))
+    return found.groupBy(*_POSITION, "cell").agg(F.sum("n_found").alias("n_neighbours"))
+
+
+def _neighbours(points: DataFrame, others: DataFrame, radius: float, wanted: Column) -> DataFrame:
+    """Rows that say a point has ``n_found`` of the others, from the cell ``bundle_cell``, within the radius.
+
+    A bundle that is wholly in reach gives one row without being opened, so a dense clump isn't compared pairwise.
+    """
+    box, limit = Box.of_columns(), term(radius * radius)
+    some_near = F.expr(f"{least_squared_distance(box, *_POSITION)} <= {limit}")
+    all_near = f"{greatest_squared_distance(box, *_POSITION)} <= {limit}"
+    return (
+        _bundles(others, radius)
+        .join(points, wanted & some_near)
+        .selectExpr("*", f"IF({all_near}, size(members), 1) AS n_found")
+        .selectExpr("*", f"explode_outer(IF({all_near}, NULL, members)) AS member")
+        .where(f"member IS NULL OR {squared_distance('member.longitude', 'member.latitude', *_POSITION)} <= {limit}")
+    )
+
+
 def _bundles(positions: DataFrame, radius: float) -> CellIndex:
     """Each cell's points as lists with a box around them. A crowded cell is split into several lists."""
     splits = F.ceil(F.count("*") / POINTS_PER_BUNDLE).alias("splits")

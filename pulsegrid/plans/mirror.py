@@ -55,7 +55,7 @@ def mirror_files(listing: DataFrame, remote: Remote, out_dir: str) -> DataFrame:
     """Copy the listed objects to ``<out_dir>/files``, and report each as copied, present or failed.
 
     A file gets its name only when it has arrived with the listed size. Those that are already there are skipped,
-    so running again resumes after a stop and retries the failures.
+    so running again resumes after a stop and retries the failures. A file of another size is never replaced.
     """
     dataset = Dataset(listing.sparkSession, out_dir)
     target = f"{dataset.folder.uri}/files"
@@ -78,8 +78,11 @@ def copy_object(remote: Remote, target_uri: str, object_name: str, size_bytes: i
     for attempt in range(remote.attempts):
         time.sleep(remote.first_pause * (2**attempt // 2))
         try:
-            if files.get_file_info(path).size == size_bytes:
+            existing_size = files.get_file_info(path).size
+            if existing_size == size_bytes:
                 return {"status": "present"}
+            if existing_size is not None:
+                return {"status": "failed", "error": f"A file of {existing_size} bytes is in the way."}
             digest, received = hashlib.sha256(), 0
             with remote.open(object_name) as source, whole_file(files, path) as sink:
                 while chunk := source.read(CHUNK_BYTES):
