@@ -85,7 +85,7 @@ def tile_corner(name: str) -> tuple[Column, Column]:
     )
 
 
-def packed_cell(size: float, x: str = "longitude", y: str = "latitude") -> Column:
+def packed_cell(size: Sql, x: str = "longitude", y: str = "latitude") -> Column:
     """The cell of a position as one non-negative bigint that sorts by x, then y."""
     return F.expr(packed_sql(index_sql(x, size), index_sql(y, size)))
 

@@ -23,6 +23,7 @@ from pulsegrid.functions.geometry import (
 from pulsegrid.functions.grid import CELL, is_placed, packed_cell, packed_sql
 from pulsegrid.operators.cell_join import GRID_SIZES
 from pulsegrid.operators.cells import explode_cells
+from pulsegrid.operators.filters import union_selections
 from pulsegrid.staging import join_side, materialize, spread
 
 _SITE = ("site_id", "site_x", "site_y")
@@ -34,9 +35,11 @@ def nearest_shots(points: DataFrame, sites: DataFrame, count: int = 5, max_dista
         "shotnumber", "delta_time", "longitude", "latitude", packed_cell(GRID_SIZES[-1]).alias("cell")
     )
     centres = sites.where(is_placed("lon", "lat")).selectExpr("site_id", "lon AS site_x", "lat AS site_y")
-    frontier = explode_cells(spread(centres, "site_id"), Box.around("site_x", "site_y", max_distance), GRID_SIZES[0])
-    frontier = frontier.selectExpr(*_SITE, f"{packed_sql(*CELL)} AS cell", f"{term(max_distance**2)} AS cap")
-    for size, nodes in zip(GRID_SIZES, _pyramid(shots)):
+    levels = _pyramid(shots)
+    capped = _first_caps(centres, levels, count, max_distance)
+    frontier = explode_cells(capped, Box.around("site_x", "site_y", "sqrt(cap)"), GRID_SIZES[0])
+    frontier = frontier.selectExpr(*_SITE, f"{packed_sql(*CELL)} AS cell", "cap")
+    for size, nodes in zip(GRID_SIZES, levels):
         frontier = _descend(frontier, nodes, size, count)
     frontier = join_side(frontier)
 
@@ -65,6 +68,22 @@ def _pyramid(shots: DataFrame) -> list[DataFrame]:
     return [nodes, *reversed(levels)]
 
 
+def _first_caps(centres: DataFrame, levels: list[DataFrame], count: int, max_distance: float) -> DataFrame:
+    """Cap each site's squared distance by its own cells, which among dense shots leaves the descent little to do."""
+    own_cell = packed_cell("size", "site_x", "site_y")
+    nodes = union_selections(*(level.withColumn("size", F.lit(size)) for size, level in zip(GRID_SIZES, levels)))
+    full = nodes.where(F.col("n") >= count).withColumn("cell", packed_cell("size", "xmin", "ymin"))
+    farthest = greatest_squared_distance(Box.of_columns(), "site_x", "site_y")
+    return (
+        centres.withColumn("size", F.explode(F.lit(list(GRID_SIZES))))
+        .withColumn("cell", own_cell)
+        .join(full, ["cell", "size"], "left")
+        .transform(spread, "site_id")
+        .groupBy(*_SITE)
+        .agg(F.expr(f"least({term(max_distance**2)}, min({farthest})) AS cap"))
+    )
+
+
 def _descend(frontier: DataFrame, nodes: DataFrame, size: float, count: int) -> DataFrame:
     """Replace each site's cells by their children, tighten its squared ``cap``, and drop what lies beyond it."""
     box = Box.of_columns()

@@ -88,6 +88,7 @@ def export_tiles(
     def counts(index: DataFrame) -> dict[str, int]:
         return dict(collect_bounded(index.select(folder, "n_points"), MAX_FOLDERS_PER_READ, "tile-years"))
 
+    source = source if isinstance(source, PointStore) else source.where(region.near_tile())
     index = _tile_index(source)
     wanted = counts(tile_query(index, region, years))
     total = sum(wanted.values())
@@ -100,10 +101,8 @@ def export_tiles(
     if pending or not export.exists():
         for names in _batches(pending, points_per_commit):
             in_batch = folder.isin(names)
-            if isinstance(source, PointStore):
-                rows = source.read(source.index().where(in_batch))
-            else:
-                rows = source.where(region.near_tile() & in_batch)
+            stored = isinstance(source, PointStore)
+            rows = source.read(source.index().where(in_batch)) if stored else source.where(in_batch)
             export.replace(in_batch, rows, "export")
 
     exported = export.index().where(folder.isin(list(wanted)))

@@ -5,19 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsegrid.functions.grid import is_placed
 from pulsegrid.operators import rasters, regression, structure
-from pulsegrid.operators.items import file_statistics
+from pulsegrid.operators.sampling import group_sizes
 from pulsegrid.sources.dataset import Dataset
 
 
 def write_overviews(points: DataFrame, out_dir: str, max_points: int = rasters.OVERVIEW_POINTS) -> DataFrame:
     """Store the overview raster of every point file in the table ``blocks``, and describe each as read back."""
-    blocks = rasters.overview_blocks(points, max_points).sortWithinPartitions("object_name", "block_row", "block_col")
+    files = group_sizes(points.where(is_placed()), "object_name")
+    blocks = rasters.overview_blocks(points, files, max_points).sortWithinPartitions("object_name")
     stored = Dataset(points.sparkSession, out_dir).save(blocks=blocks).read("blocks")
     described = stored.groupBy("object_name", "width", "height").agg(
         F.sum("n_burned").alias("n_sampled"), F.sum(F.size("pixels")).alias("n_pixels"), F.count("*").alias("n_blocks")
     )
-    return described.join(file_statistics(points), "object_name").select(
+    return described.join(files, "object_name").select(
         "object_name", "n_points", "n_sampled", "width", "height", "n_pixels", "n_blocks"
     )
 
