@@ -60,7 +60,7 @@ OPTIONS = {
     "listing": {"required": True, "help": "a Parquet table of object names and sizes"},
     "bucket": {"required": True, "help": "the root of the bucket with the GeoParquet files"},
     "out": {"required": True, "help": "the folder to write to"},
-    "geometry": {"required": True, "help": "GeoJSON, or a box as xmin,ymin,xmax,ymax"},
+    "geometry": {"required": True, "help": "GeoJSON, or xmin,ymin,xmax,ymax as in --geometry=-2,3,7,6"},
     "base-url": {"required": True, "help": "the address in front of object names"},
     "name": {"required": True, "help": "the name of a function in pulsegrid.queries"},
     "data-dir": {"required": True, "help": "the folder with the input tables"},

@@ -4,7 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from pulsegrid.cli import COMMANDS, main
-from tests.rows import arrow_table, canopy_row, height_row
+from tests.awkward import PROBES
+from tests.rows import area, arrow_table, canopy_row, height_row, shot
 
 
 @pytest.mark.parametrize("name", COMMANDS)
@@ -14,15 +15,31 @@ def test_every_command_explains_itself(name, capsys):
     assert stopped.value.code == 0 and "--save" in capsys.readouterr().out
 
 
-def test_deliveries_become_a_store_an_export_and_a_catalog(spark, tmp_path):
-    def run(line):
+@pytest.fixture
+def run(spark, tmp_path):
+    """Runs a command line, in which ``@`` stands for a folder with small input tables, and returns its rows."""
+    inputs = {
+        "raw_heights": [height_row(1), height_row(2, longitude=-9.0)],
+        "raw_canopy": [canopy_row(1)],
+        "shots": [shot(0.5, 0.5, lon=20)] * 2,
+        "areas": [area("Point", [0.5, 0.5])],
+        "probes": PROBES[1:2],
+        "bucket_objects": [{"object_name": "note.txt", "size_bytes": 2}],
+    }
+    for name, rows in inputs.items():
+        pq.write_table(arrow_table(name, rows), tmp_path / name)
+    (tmp_path / "note.txt").write_text("hi")
+
+    def run_line(line):
         result = tmp_path / f"result-{line.split()[0]}"
         main([*line.replace("@", f"{tmp_path}/").split(), "--save", str(result)])
         return pq.read_table(result).to_pylist()
 
-    pq.write_table(arrow_table("raw_heights", [height_row(1), height_row(2, longitude=-9.0)]), tmp_path / "heights")
-    pq.write_table(arrow_table("raw_canopy", [canopy_row(1)]), tmp_path / "canopy")
-    assert len(run("ingest --heights @heights --canopy @canopy --out @store")) == 2
+    return run_line
+
+
+def test_deliveries_become_a_store_an_export_and_a_catalog(run, tmp_path):
+    assert len(run("ingest --heights @raw_heights --canopy @raw_canopy --out @store")) == 2
     exported = run("export-box --points @store --geometry 1,2,2,3 --columns shotnumber cover --out @box")
     assert exported == [{"shotnumber": 1, "cover": 4200}]
     point = '{"type":"Point","coordinates":[1.9,2.9]}'
@@ -32,6 +49,24 @@ def test_deliveries_become_a_store_an_export_and_a_catalog(spark, tmp_path):
     items = run("catalog --bucket @bucket --prefix data/version=1/ --base-url https://store.example --out @catalog")
     assert sorted(item["xmin"] for item in items) == [-9, 1.5]
     assert all(item["size_bytes"] == (tmp_path / "bucket" / item["object_name"]).stat().st_size for item in items)
+    folders = run("compact --bucket @bucket --prefix data/version=1/ --out @compacted")
+    assert [folder["n_files_after"] for folder in folders] == [1, 1]
+
+
+def test_a_store_is_maintained_and_served(run):
+    def values(line, column):
+        return sorted(row[column] for row in run(line))
+
+    assert values("publish --points @shots --out @store", "lon") == [20]
+    assert values("repair --store @store", "true_lon") == [0]
+    assert values("dedupe --points @store --out @store", "n_kept") == [1]
+    assert values("merge --heights @raw_heights --canopy @raw_canopy --store @store", "n_after") == [1, 2]
+    assert values("tidy --store @store", "n_points") == [1, 2, 2]
+    assert values("export-tiles --points @store --geometry=-9,1,-8,2 --out @tiles", "lon") == [-10]
+    assert values("export-areas --points @store --areas @areas --out @subsets", "n_points") == [1]
+    assert values("relayout --points @shots --to named,1,1,month --out @monthly", "tile") == ["000E_00N"]
+    assert values("spacetime --points @monthly --layout named,1,1,month --probes @probes", "longitude") == [0.5, 0.5]
+    assert values("mirror --listing @bucket_objects --base-url file:@ --suffix .txt --out @m", "status") == ["copied"]
 
 
 def test_bad_requests_end_with_a_message(spark, small_dir, tmp_path, capsys):
