@@ -41,6 +41,13 @@ def materialize_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     return stored, observation.get
 
 
+def materialize_as_table_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize a frame as Parquet, and take global aggregates of it in the same pass."""
+    observation = Observation()
+    observed = frame.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+    return materialize_as_table(observed), observation.get
+
+
 def total_bytes(frame: DataFrame) -> Column:
     """An aggregate for the memory that a frame's rows would take in a hash table."""
     fixed = _HASH_ENTRY_BYTES + _WORD_BYTES * len(frame.columns)
