@@ -12,6 +12,7 @@ import hashlib
 import math
 import re
 import string
+import unicodedata
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pulsegrid.llm.arrays import struct_of
 from pulsegrid.llm.text import text_function
 
-ROUNDS = 10
+STEPS = 10
 DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("length", pa.int64())]))
@@ -41,25 +42,9 @@ class Feistel:
     inverse: bool = False
 
     def permute(self, number: int, size: int, tweak: str) -> int:
-        """Permute ``range(size)``, by permuting the next square and walking on until the result is in range."""
-        side = math.isqrt(size - 1) + 1
-        keyed = hashlib.shake_256(hashlib.sha256(self.key).digest() + f"{tweak}|{size:x}|".encode())
-
-        def noise(step: int, half: int) -> int:
-            state = keyed.copy()
-            state.update(b"%d|%x" % (step, half))
-            return int.from_bytes(state.digest(side.bit_length() // 8 + 16))
-
-        while True:
-            left, right = divmod(number, side)
-            for step in range(ROUNDS):
-                if self.inverse:
-                    left, right = (right - noise(ROUNDS - 1 - step, left)) % side, left
-                else:
-                    left, right = right, (left + noise(step, right)) % side
-            number = left * side + right
-            if number < size:
-                return number
+        """The next number in a secret cyclic order of ``range(size)``. So no value is its own pseudonym."""
+        place = self._network(number, size, tweak, backwards=False) + (-1 if self.inverse else 1)
+        return self._network(place % size, size, tweak, backwards=True)
 
     def permute_fields(self, values: Sequence, domains: Sequence[Sequence], tweak: str) -> list | None:
         """Permute a tuple among all tuples with each field in its domain. None if it is not one of them."""
@@ -78,6 +63,27 @@ class Feistel:
     def permute_digits(self, digits: str, tweak: str) -> str:
         return f"{self.permute(int(digits), 10 ** len(digits), tweak):0{len(digits)}d}"
 
+    def _network(self, number: int, size: int, tweak: str, backwards: bool) -> int:
+        """Permute the least square that holds ``range(size)``, and walk on until the result is in the range."""
+        side = math.isqrt(size - 1) + 1
+        keyed = hashlib.shake_256(hashlib.sha256(self.key).digest() + f"{tweak}|{size:x}|".encode())
+
+        def noise(step: int, half: int) -> int:
+            state = keyed.copy()
+            state.update(b"%d|%x" % (step, half))
+            return int.from_bytes(state.digest(side.bit_length() // 8 + 16))
+
+        while True:
+            left, right = divmod(number, side)
+            for step in range(STEPS):
+                if backwards:
+                    left, right = (right - noise(STEPS - 1 - step, left)) % side, left
+                else:
+                    left, right = right, (left + noise(step, right)) % side
+            number = left * side + right
+            if number < size:
+                return number
+
 
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, the ``text`` with pseudonyms, ``n_replaced``, and their ``spans``.
@@ -163,9 +169,10 @@ def _iban(value: str, cipher: Feistel) -> str | None:
 
 
 def _phone(value: str, cipher: Feistel) -> str | None:
-    """A North American number, whose area code starts with 2 to 9."""
+    """A North American number. Without ``+1`` or brackets to vouch for it, its area code must be a possible one."""
     digits = _digits(value)
-    fields = cipher.permute_fields(digits[-10:], [string.digits[2:], *[string.digits] * 9], "phone")
+    unassigned = digits[-10] in "01" and ("+" in value or "(" in value)
+    fields = cipher.permute_fields(digits[-10:], ["01" if unassigned else "23456789", *[string.digits] * 9], "phone")
     return fields and _with_digits(value, [*digits[:-10], *fields])
 
 
@@ -205,15 +212,21 @@ def _date(value: str, cipher: Feistel) -> str | None:
 
 
 def _email(value: str, cipher: Feistel) -> str | None:
-    """Letters of the mailbox become letters of the same case, and digits digits. The domain stays."""
+    """The letters and digits of the mailbox become others of their kind. The domain stays."""
     mailbox, _, domain = value.partition("@")
-    chars = [char.lower() for char in re.findall("[A-Za-z0-9]", mailbox)]
-    if not chars:
-        return None
-    domains = [string.digits if char.isdigit() else string.ascii_lowercase for char in chars]
-    supply = iter(cipher.permute_fields(chars, domains, f"email {domain.lower()}"))
-    mailbox = re.sub("[A-Za-z0-9]", lambda old: next(supply).upper() if old[0].isupper() else next(supply), mailbox)
-    return f"{mailbox}@{domain}"
+    chars = [char.lower() if char.isascii() else char for char in mailbox if char.isalnum()]
+    supply = iter(cipher.permute_fields(chars, [_alphabet(char) for char in chars], f"email {domain.lower()}"))
+    changed = ((char, next(supply) if char.isalnum() else char) for char in mailbox)
+    mailbox = "".join(new.upper() if old in string.ascii_uppercase else new for old, new in changed)
+    return f"{mailbox}@{domain}" if chars else None
+
+
+def _alphabet(char: str) -> Sequence[str]:
+    """The characters of the same category in the same 128 code points, which mostly means of the same script."""
+    if char.isascii():
+        return string.digits if char.isdigit() else string.ascii_lowercase
+    neighbours = map(chr, range(ord(char) & ~127, (ord(char) | 127) + 1))
+    return [other for other in neighbours if unicodedata.category(other) == unicodedata.category(char)]
 
 
 # For each kind, the pattern of its candidates and the function that validates and permutes one. A pattern never
@@ -221,7 +234,7 @@ def _email(value: str, cipher: Feistel) -> str | None:
 KINDS: dict[str, tuple[str, Callable[[str, Feistel], str | None]]] = {
     "email": (r"\w[\w.%+-]{0,63}+@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
     "iban": (r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)", _iban),
-    "card": (r"[2-6][0-9]{3}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})", _card),
+    "card": (r"[0-9]{4}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})", _card),
     "ipv4": (r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", _ipv4),
     "date": (r"[0-9]{4}(?:(?:-[0-9]{2}){2}|(?:/[0-9]{2}){2})|(?:(?:[0-9]{2}/){2}|(?:[0-9]{2}\.){2})[0-9]{4}", _date),
     "ssn": (r"[0-9]{3}-[0-9]{2}-[0-9]{4}", _ssn),

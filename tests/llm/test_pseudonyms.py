@@ -1,6 +1,7 @@
 """All numbers, addresses and keys here are made up for the tests, or are published examples."""
 
 import re
+import unicodedata
 from datetime import date
 from random import Random
 
@@ -26,14 +27,15 @@ VALID = {
 INVALID = "4111111111111112 DE00370400440532013000 666-12-3456 300.1.2.3 1.2.3.4.5 2023-02-29 123-555-0100 v4.0 +44 1"
 
 
-def shape(text: str) -> str:
-    return re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub("[0-9]", "0", text)))
+def shape(text: str) -> list:
+    return [(unicodedata.category(char), char.isascii()) if char.isalnum() else char for char in text]
 
 
 @pytest.mark.parametrize("size", [1, 2, 10, 97, 256, 1000])
 def test_the_network_permutes_any_range(size):
     images = [FORWARD.permute(number, size, "tweak") for number in range(size)]
     assert sorted(images) == [BACKWARD.permute(image, size, "tweak") for image in images] == list(range(size))
+    assert size == 1 or all(image != number for number, image in enumerate(images))
 
 
 @pytest.mark.parametrize(("kind", "value"), [(kind, value) for kind in VALID for value in VALID[kind]])
