@@ -2,7 +2,8 @@
 
 A logistic model scores each sentence from its words and word stems. Noisy-or combines the scores:
 ``1 - prod(1 - p)``. Training sees document labels only, yet the sentence scores then say where the offence is.
-Weights are never negative, so harmless words around an insult cannot hide it.
+Weights are never negative, so harmless words around an insult cannot hide it. A sentence without any learned
+feature scores 0, so a harmless text stays harmless however long it is.
 """
 
 from __future__ import annotations
@@ -14,15 +15,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsegrid.llm.arrays import GOLDEN, Vocabulary, distinct, lists_of, mix, offsets_of, owners, run_bounds, struct_of
+from pulsegrid.llm.arrays import GOLDEN, Vocabulary, distinct, lists_of, mix, owners, run_bounds, struct_of
 from pulsegrid.llm.optimizer import Adam, sigmoid
 from pulsegrid.llm.sharing import share
 from pulsegrid.llm.text import Words, map_chunks, text_function
-from pulsegrid.staging import materialize_as_table, spread
+from pulsegrid.staging import materialize_as_table
 
 DEFAULT_THRESHOLD = 0.3
 STEM_BYTES = (4, 5, 6, 7)
 
+# The log odds of a sentence before the weights of its features are added.
+BASE_LOGIT = -11.0
+
+_LEARNING_RATE = 0.3
+_COUNTS = ("toxic_documents", "clean_documents", "toxic_uses", "clean_uses")
 _SCORE_TYPE = "score double, n_sentences long, offending array<struct<start: long, length: long, score: double>>"
 
 
@@ -30,16 +36,21 @@ _SCORE_TYPE = "score double, n_sentences long, offending array<struct<start: lon
 class Training:
     """The model is fitted on at most ``max_documents`` labelled documents, which are chosen by a hash of their id.
 
-    It has at most ``max_features`` weights, for the features whose G statistic is highest and above
-    ``min_evidence``. ``sparsity`` and ``shrinkage`` weigh the L1 and L2 penalties against the summed log loss.
+    It has at most ``max_features`` weights, for features whose G statistic is high enough, counted both by
+    documents and by uses. ``sparsity`` and ``shrinkage`` weigh the L1 and L2 penalties against the summed log loss.
+    Each step hides ``sentence_dropout`` of the toxic documents' sentences, or else the commonest insults would
+    explain every label and the rarer ones would never be learned.
     """
 
     max_documents: int = 30_000
     max_features: int = 20_000
-    min_evidence: float = 8.0
+    min_document_evidence: float = 6.0
+    min_use_evidence: float = 24.0
     sparsity: float = 0.1
-    shrinkage: float = 0.01
-    steps: int = 400
+    shrinkage: float = 0.003
+    sentence_dropout: float = 0.5
+    steps: int = 300
+    seed: int = 0
 
 
 class Sentences:
@@ -88,13 +99,13 @@ class Sentences:
 class ToxicityModel:
     vocabulary: Vocabulary
     weights: np.ndarray
-    bias: float
 
     def score(self, texts: pa.Array, threshold: float) -> pa.StructArray:
         sentences = Sentences(texts)
         sentence, feature = sentences.known_features(self.vocabulary)
-        logits = self.bias + np.bincount(sentence, self.weights[feature], len(sentences.text_of))
-        scores = -np.expm1(-np.bincount(sentences.text_of, np.logaddexp(0, logits), len(texts)).astype(float))
+        evidence = np.bincount(sentence, self.weights[feature], len(sentences.text_of))
+        logits = np.where(evidence > 0, BASE_LOGIT + evidence, -np.inf)
+        scores = 1 - np.exp(-np.bincount(sentences.text_of, np.logaddexp(0, logits), len(texts)))
         chances = sigmoid(logits)
         worst = np.zeros(len(texts))
         np.maximum.at(worst, sentences.text_of, chances)
@@ -118,7 +129,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_documents)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = materialize_as_table(spread(examples.groupBy("text").agg(F.max("toxic").alias("toxic")), "text"))
+    examples = materialize_as_table(examples.groupBy("text").agg(F.max("toxic").alias("toxic")))
     vocabulary = _telling_features(examples, training)
 
     def as_bags(chunk: pa.RecordBatch) -> dict:
@@ -127,10 +138,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
         starts, sizes = run_bounds(sentence)
         per_text = np.bincount(sentences.text_of[sentence[starts]], minlength=len(chunk))
         marked = lists_of(lists_of(feature.astype(np.int32), sizes), per_text)
-        return {"key": chunk["key"], "toxic": chunk["toxic"], "n_sentences": sentences.counts, "marked": marked}
+        return {"key": chunk["key"], "toxic": chunk["toxic"], "marked": marked}
 
-    schema = "key long, toxic boolean, n_sentences long, marked array<array<int>>"
-    bags = map_chunks(examples.withColumn("key", F.xxhash64("text")), as_bags, schema).where("n_sentences > 0")
+    schema = "key long, toxic boolean, marked array<array<int>>"
+    bags = map_chunks(examples.withColumn("key", F.xxhash64("text")), as_bags, schema)
     return _fit_noisy_or(bags.toArrow().sort_by("key"), vocabulary, training)
 
 
@@ -157,51 +168,57 @@ def _scores(docs: DataFrame, model: ToxicityModel, threshold: float) -> Column:
 def _telling_features(examples: DataFrame, training: Training) -> Vocabulary:
     """The features that toxic documents have at least twice as often as clean ones, by strength of evidence."""
     n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    counts = map_chunks(examples, _document_counts, "feature long, toxic long, clean long")
-    counts = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    toxic, clean = F.col("toxic"), F.col("clean")
-    evidence = 2 * (_fit(toxic, n_toxic) + _fit(clean, n_clean) - _fit(toxic + clean, n_toxic + n_clean))
-    telling = counts.where((toxic * n_clean > 2 * clean * n_toxic) & (evidence >= training.min_evidence))
-    best = telling.orderBy(evidence.desc(), "feature").limit(training.max_features).select("feature")
+    counts = map_chunks(examples, _feature_counts, ", ".join(f"{name} long" for name in ("feature", *_COUNTS)))
+    counts = counts.groupBy("feature").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    toxic, clean, toxic_uses, clean_uses = map(F.col, _COUNTS)
+
+    def evidence(in_toxic: Column, in_clean: Column) -> Column:
+        """The G statistic of two counts, against the shares that the classes have of all documents."""
+        per_document = (in_toxic + in_clean) / (n_toxic + n_clean)
+        sides = (in_toxic, n_toxic), (in_clean, n_clean)
+        return 2 * sum(F.when(seen > 0, seen * F.log(seen / per_document / size)).otherwise(0) for seen, size in sides)
+
+    telling = counts.where(
+        (toxic * n_clean > 2 * clean * n_toxic)
+        & (evidence(toxic, clean) >= training.min_document_evidence)
+        & (evidence(toxic_uses, clean_uses) >= training.min_use_evidence)
+    )
+    best = telling.orderBy(evidence(toxic, clean).desc(), "feature").limit(training.max_features).select("feature")
     return Vocabulary(np.sort(best.toArrow()["feature"].to_numpy().view(np.uint64)))
 
 
-def _fit(hits: Column, trials: int) -> Column:
-    """The greatest binomial log likelihood of so many hits."""
-    return sum(F.when(count > 0, count * F.log(count / trials)).otherwise(0.0) for count in (hits, trials - hits))
-
-
-def _document_counts(chunk: pa.RecordBatch) -> dict:
+def _feature_counts(chunk: pa.RecordBatch) -> dict:
+    """How many documents of each class have each feature, and how often they use it."""
     sentences = Sentences(chunk["text"])
     sentence, hashes = sentences.features()
     coded = pa.array(hashes.view(np.int64)).dictionary_encode()
-    size = len(coded.dictionary)
-    text, feature = np.divmod(distinct(sentences.text_of[sentence] * size + coded.indices.to_numpy()), max(size, 1))
-    is_toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[text]
-    toxic, clean = (np.bincount(feature[side], minlength=size) for side in (is_toxic, ~is_toxic))
-    return {"feature": coded.dictionary, "toxic": toxic, "clean": clean}
+    size, labels = len(coded.dictionary), chunk["toxic"].to_numpy(zero_copy_only=False)
+    uses, counts = sentences.text_of[sentence] * size + coded.indices.to_numpy(), []
+    for pairs in (distinct(uses), uses):
+        text, feature = np.divmod(pairs, max(size, 1))
+        counts += [np.bincount(feature[labels[text] == label], minlength=size) for label in (True, False)]
+    return {"feature": coded.dictionary, **dict(zip(_COUNTS, counts))}
 
 
 def _fit_noisy_or(bags: pa.Table, vocabulary: Vocabulary, training: Training) -> ToxicityModel:
     """Maximise the penalised likelihood of the bag labels by projected gradient steps.
 
-    A bag lists its ``marked`` sentences, those with a feature. The others all have the bias as their logit.
+    A bag lists the features of each of its ``marked`` sentences, those that have any.
     """
-    toxic = bags["toxic"].to_numpy()
-    marked = bags["marked"].combine_chunks()
-    n_marked = marked.value_lengths().to_numpy()
-    n_plain = bags["n_sentences"].to_numpy() - n_marked
-    bag, sentence = owners(n_marked), owners(marked.flatten().value_lengths().to_numpy())
+    toxic, marked = bags["toxic"].to_numpy(), bags["marked"].combine_chunks()
+    bag, sentence = (owners(lists.value_lengths().to_numpy()) for lists in (marked, marked.flatten()))
     feature = marked.flatten().flatten().to_numpy()
 
-    weights, bias = np.zeros(len(vocabulary.keys)), np.full(1, -12.0)
+    weights, generator = np.zeros(len(vocabulary.keys)), np.random.default_rng(training.seed)
     optimizer = Adam([weights])
     for step in range(training.steps):
-        logits = bias + np.bincount(sentence, weights[feature], len(bag))
-        hazard = np.bincount(bag, np.logaddexp(0, logits), len(toxic)) + n_plain * np.logaddexp(0, bias)
+        hidden = toxic[bag] & (generator.random(len(bag)) < training.sentence_dropout)
+        logits = np.where(hidden, -np.inf, BASE_LOGIT + np.bincount(sentence, weights[feature], len(bag)))
+        hazard = np.bincount(bag, np.logaddexp(0, logits), len(toxic)) + np.exp(BASE_LOGIT)
         slope = np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
         gradient = np.bincount(feature, (slope[bag] * sigmoid(logits))[sentence], len(weights))
-        optimizer.step([gradient + training.sparsity + training.shrinkage * weights], 0.3 * (1 - step / training.steps))
+        penalty = training.sparsity + training.shrinkage * weights
+        optimizer.step([gradient + penalty], _LEARNING_RATE * (1 - step / training.steps))
         np.maximum(weights, 0, out=weights)
     used = weights > 0
-    return ToxicityModel(Vocabulary(vocabulary.keys[used]), weights[used], float(bias[0]))
+    return ToxicityModel(Vocabulary(vocabulary.keys[used]), weights[used])
