@@ -28,14 +28,14 @@ REMARK = "<p>I have lived by this river for forty years and have never seen it s
 
 # Made-up pages in styles that the given pages do not have.
 STYLES = {
-    "landmarks": f"<header><h1>The Valley Post</h1></header><nav>{LINKS}</nav><main><article>{BODY.format('')}</article>"
+    "landmarks": f"<header><h1>The Post</h1></header><nav>{LINKS}</nav><main><article>{BODY.format('')}</article>"
     f"<section id=comments><h3>Comments</h3>{REMARK}{REMARK}</section></main><aside><h3>Most read</h3>{LINKS}</aside>"
     "<form><p>Get our letter each morning.</p><button>Join</button></form><footer>All rights reserved.</footer>",
-    "names": f"<div class='cookie-banner'><p>We use cookies to improve this site.</p></div><div id=topMenu>{LINKS}</div>"
+    "names": f"<div class='cookie-banner'><p>We use cookies on this site.</p></div><div id=topMenu>{LINKS}</div>"
     f"<div class='post-content'>{BODY.format('<div class=advert>Buy two pumps and get a third one free.</div>')}</div>"
     f"<div class=comment-list><div class=comment>{REMARK}</div></div><div class=site-footer>Made in the valley</div>",
-    "mute": f"<div class=x1>{LINKS}</div><div class=x2><div>{BODY.format('')}</div><div><h3>More</h3>{LINKS}</div></div>"
-    "<div class=x3>&copy; 2020 The Valley Post</div>",
+    "mute": f"<div class=x1>{LINKS}</div><div class=x2><div>{BODY.format('')}</div><div><h3>More</h3>{LINKS}</div>"
+    "</div><div class=x3>&copy; 2020 The Valley Post</div>",
     "bare": BODY.format(""),
 }
 

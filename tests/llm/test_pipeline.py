@@ -24,7 +24,8 @@ def stages(spark, small_dir):
 
 def test_each_stage_applies_its_decisions_to_what_the_last_one_kept(spark, stages, small_dir, given_rows):
     polite, unique, clean, mixed, encoded = (Counter(row.doc_id for row in rows) for rows in stages)
-    assert polite == Counter(row.doc_id for row in queries.toxicity_scores(spark, small_dir).where("predicted = 0").collect())
+    scores = queries.toxicity_scores(spark, small_dir).collect()
+    assert polite == Counter(row.doc_id for row in scores if not row.predicted)
     assert unique == Counter(set(near_duplicate_components([(row.doc_id, row.text) for row in stages[0]]).values()))
     items = [text for text, in given_rows(small_dir, "benchmark", "text")]
     assert clean == Counter(row.doc_id for row in stages[1] if not any(item in row.text for item in items))

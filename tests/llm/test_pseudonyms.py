@@ -71,7 +71,8 @@ def test_odd_rows_make_a_round_trip(spark):
     rows = [*enumerate([*ODD_TEXTS, INVALID, " and ".join(Random(16).choices(values, k=500)), "1" * 50_000 + "@"])]
     rows += [(None, values[0]), *[(99, values[0])] * 2]
     changed = pseudonymize(documents(spark, rows), KEY)
-    assert bag(changed.where("n_replaced > 0").select("doc_id", "n_replaced")) == bag([(8, 500), (None, 1), *[(99, 1)] * 2])
+    counts = bag(changed.where("n_replaced > 0").select("doc_id", "n_replaced"))
+    assert counts == {(8, 500): 1, (None, 1): 1, (99, 1): 2}
     assert bag(reidentify(changed, KEY).select("doc_id", "text")) == bag(rows)
     assert pseudonymize(documents(spark, []), KEY).collect() == []
 
@@ -80,6 +81,6 @@ def test_no_personal_value_of_the_given_documents_is_left(spark, medium_dir, giv
     personal = re.compile(r"\S+@\S+|\+1 \(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+|\b\d{16}\b")
     changed = dict(queries.pseudonymized_texts(spark, medium_dir).select("doc_id", "text").collect())
     for doc_id, text in given_rows(medium_dir, "documents", "doc_id", "text"):
-        found = [value for value in personal.findall(text) if not value.isdigit() or luhn_digit(value[:-1]) == value[-1]]
+        found = [one for one in personal.findall(text) if not one.isdigit() or luhn_digit(one[:-1]) == one[-1]]
         assert not any(value in changed[doc_id] for value in found)
         assert found or changed[doc_id] == text

@@ -16,7 +16,8 @@ def test_a_hot_passage_near_copies_and_odd_rows_match_brute_force(spark, nothing
     random = Random(8)
     hot, base, own, long = prose(random, 70), prose(random, 400), prose(random, 60), prose(random, 8000)
     texts = [prose(random, random.randint(0, 40)) + hot + prose(random, random.randint(0, 40)) for _ in range(200)]
-    texts += [*texts[:20], *(edited(random, base, 4) for _ in range(10)), own * 2, long, long[5:], ["a"] * 200, ["a"] * 60]
+    texts += [*texts[:20], *(edited(random, base, 4) for _ in range(10))]
+    texts += [own * 2, long, long[5:], ["a"] * 200, ["a"] * 60]
     texts += [prose(random, 5) + base[100 : 100 + length] + prose(random, 5) for length in (49, 50, 51)]
     texts = [random.choice([" ", "\n", " \t"]).join(words) for words in texts] + ODD_TEXTS * 2
     rows = list(zip(random.sample(range(-100, 5000), len(texts)), texts))

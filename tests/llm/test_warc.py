@@ -66,6 +66,7 @@ def test_damaged_records_are_reported_and_not_dropped(spark, tmp_path):
     def whole(name: str, block: bytes, kind: str = "response", **headers: str) -> list[bytes]:
         return [format_record({"WARC-Type": kind, "WARC-Record-ID": name, **headers}, block)]
 
+    other_digest = {"WARC-Payload-Digest": "sha1:" + "A" * 32}
     cases = {
         ("reversed", "ok"): segments("reversed")[::-1],
         ("twice", "ok"): segments("twice") * 2,
@@ -76,7 +77,7 @@ def test_damaged_records_are_reported_and_not_dropped(spark, tmp_path):
         ("length", "wrong_length"): segments("length", extra=1),
         ("huge", "too_large"): segments("huge", bytes(9000)),
         ("framing", "broken_framing"): whole("framing", CHUNKED + b"9\r\nshort"),
-        ("digest", "wrong_digest"): whole("digest", http_response(b"", 1), **{"WARC-Payload-Digest": "sha1:" + "A" * 32}),
+        ("digest", "wrong_digest"): whole("digest", http_response(b"", 1), **other_digest),
         ("orphan", "missing_original"): whole("orphan", b"", "revisit", **{"WARC-Refers-To": "gone"}),
     }
     (tmp_path / "plain.warc").write_bytes(b"".join(sum(cases.values(), whole("info", b"a: b", "warcinfo"))))
