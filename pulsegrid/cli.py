@@ -8,6 +8,7 @@ import inspect
 import pkgutil
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,15 +18,18 @@ from pulsegrid.functions.geometry import Box
 from pulsegrid.functions.names import Edition
 from pulsegrid.functions.time import MISSION_YEARS
 from pulsegrid.layout import YEARLY_TILES, Layout
-from pulsegrid.plans import catalog, export, ingest, maintenance, mirror, publish, retrieval
+from pulsegrid.operators.rasters import OVERVIEW_POINTS
+from pulsegrid.plans import catalog, editions, export, ingest, maintenance, mirror, publish, requests, retrieval
 from pulsegrid.region import Region
 from pulsegrid.session import build_session
 from pulsegrid.sources import schemas
 from pulsegrid.sources.dictionary import load_fields, read_dictionary_csv
-from pulsegrid.sources.geoparquet import scan_geoparquet
+from pulsegrid.sources.geoparquet import scan_geoparquet, scan_listed_files
 from pulsegrid.sources.listing import list_objects
-from pulsegrid.sources.store import PointStore, Source
+from pulsegrid.sources.stac import Collection, Provider
+from pulsegrid.sources.store import PointStore, Source, read_all
 from pulsegrid.sources.tables import scan, scan_points
+from pulsegrid.sources.tree import TileTree
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
@@ -56,6 +60,9 @@ OPTIONS = {
     "heights": {"required": True, "help": "Parquet files of the raw height product"},
     "canopy": {"required": True, "help": "Parquet files of the raw canopy product"},
     "areas": {"required": True, "help": "a Parquet table of areas"},
+    "sites": {"required": True, "help": "a Parquet table of sites in point lists"},
+    "selection": {"required": True, "help": "a Parquet table of tile index rows"},
+    "new": {"required": True, "help": "the newer edition: a store, or Parquet files of shots"},
     "probes": {"required": True, "help": "a Parquet table of discs with time ranges"},
     "listing": {"required": True, "help": "a Parquet table of object names and sizes"},
     "bucket": {"required": True, "help": "the root of the bucket with the GeoParquet files"},
@@ -75,10 +82,19 @@ OPTIONS = {
     "dictionary": {"help": "a column dictionary as CSV, in place of the built-in one"},
     "prefix": {"default": "", "help": "the edition's folder in the bucket, ending in a slash"},
     "suffix": {"default": ".parquet", "help": "how the names of data files end"},
+    "index": {"help": "where the index lies if the points are another writer's tree; it is made on first use"},
+    "extensions": {"nargs": "+", "default": (), "help": "the addresses of the STAC extensions that items declare"},
+    "provider-name": {"default": Provider.name},
+    "provider-description": {},
+    "provider-roles": {"nargs": "+", "default": Provider.roles},
+    "provider-url": {},
+    "all-points": {"action": "store_true", "help": "draw overviews from all points and not from a sample"},
     "confirm": {"action": "store_true", "help": "export even more than ten million points"},
     "refresh": {"action": "store_true", "help": "update the catalog that is there"},
 }
 
+_PUBLISHER_OPTIONS = ("extensions", "provider-name", "provider-description", "provider-roles", "provider-url")
+
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
@@ -121,6 +137,20 @@ def run_geoparquet(spark: SparkSession, args: Namespace) -> DataFrame:
     return publish.publish_geoparquet(_points(spark, args), args.out).read("data").groupBy(*YEARLY_TILES.keys).count()
 
 
+@command("index", "points", "out", "suffix")
+def run_index(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Index another writer's lon=/lat=/year= tree in place, and report on its files."""
+    tree = TileTree(spark, args.points, args.out, args.suffix)
+    tree.reindex()
+    return tree.files()
+
+
+@command("diff", "points", "new", "out", "columns")
+def run_diff(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare two editions shot by shot, and write the change set."""
+    return editions.diff_editions(_open(spark, args.points), _open(spark, args.new), args.out, args.columns)
+
+
 @command("repair", "store")
 def run_repair(spark: SparkSession, args: Namespace) -> DataFrame:
     """Move the shots of a store that are filed under a wrong tile or year."""
@@ -147,26 +177,43 @@ def run_compact(spark: SparkSession, args: Namespace) -> DataFrame:
     return maintenance.compact_files(scan_geoparquet(spark, args.bucket, args.prefix, args.suffix, None), args.out)
 
 
-@command("export-box", "points", "geometry", "out", "srid", "years", "columns")
+@command("export-box", "points", "geometry", "out", "index", "srid", "years", "columns")
 def run_export_box(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export the shots in a geometry's envelope."""
-    return export.export_subset(_source(spark, args), _region(args), args.out, args.years, args.columns)
+    rows = export.export_subset(_source(spark, args), _region(args), args.out, args.years, args.columns)
+    print(*export.export_paths(spark, args.out), sep="\n")
+    return rows
 
 
-@command("export-tiles", "points", "geometry", "out", "srid", "years", "confirm")
+@command("export-tiles", "points", "geometry", "out", "index", "srid", "years", "confirm")
 def run_export_tiles(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export whole the tiles that a geometry touches."""
-    return export.export_tiles(_source(spark, args), _region(args), args.out, args.years, args.confirm)
+    report = export.export_tiles(_source(spark, args), _region(args), args.out, args.years, args.confirm)
+    print(*export.export_paths(spark, args.out), sep="\n")
+    return report
 
 
-@command("export-areas", "points", "areas", "out", "columns")
+@command("export-selection", "points", "selection", "out", "index", "confirm")
+def run_export_selection(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bring a folder into step with a table of tile-years."""
+    return export.export_selection(_source(spark, args), spark.read.parquet(args.selection), args.out, args.confirm)
+
+
+@command("serve", "points", "areas", "sites", "out", "index", "columns")
+def run_serve(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Find the shots of every polygon area, site and point list."""
+    areas, sites = scan(spark, schemas.AREAS, args.areas), scan(spark, schemas.SITES, args.sites)
+    return requests.serve_requests(_source(spark, args), areas, sites, args.out, args.columns)
+
+
+@command("export-areas", "points", "areas", "out", "index", "columns")
 def run_export_areas(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export the box subset of every area in a table."""
     areas = scan(spark, schemas.AREAS, args.areas)
     return export.export_area_subsets(_source(spark, args), areas, args.out, args.columns)
 
 
-@command("retrieve", "points", "geometry", "layout", "srid", "start", "end", "columns")
+@command("retrieve", "points", "geometry", "index", "layout", "srid", "start", "end", "columns")
 def run_retrieve(spark: SparkSession, args: Namespace) -> DataFrame:
     """Retrieve the whole 1-degree tiles and whole months that a geometry and dates touch."""
     rows = retrieval.retrieve(_source(spark, args, args.layout), _region(args), args.start, args.end, args.columns)
@@ -175,19 +222,25 @@ def run_retrieve(spark: SparkSession, args: Namespace) -> DataFrame:
     return rows
 
 
-@command("spacetime", "points", "probes", "layout")
+@command("spacetime", "points", "probes", "index", "layout")
 def run_spacetime(spark: SparkSession, args: Namespace) -> DataFrame:
     """Select exactly the shots in each disc and time range."""
     return retrieval.select_discs(_source(spark, args, args.layout), scan(spark, schemas.PROBES, args.probes))
 
 
-@command("catalog", "bucket", "base-url", "out", "prefix", "suffix", "refresh")
+@command("catalog", "bucket", "base-url", "out", "prefix", "suffix", "refresh", "all-points", *_PUBLISHER_OPTIONS)
 def run_catalog(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build or refresh the STAC catalog of a bucket's GeoParquet files."""
     files = (spark, args.bucket, args.prefix, args.suffix)
     job = catalog.refresh_catalog if args.refresh else catalog.build_catalog
+    points = partial(scan_listed_files, bucket=args.bucket) if args.refresh else scan_geoparquet(*files)
     edition = Edition(args.prefix, args.suffix, args.base_url.rstrip("/") + "/")
-    return job(list_objects(*files), scan_geoparquet(*files), edition, args.out)
+    provider = Provider(args.provider_name, args.provider_description, tuple(args.provider_roles), args.provider_url)
+    collection = Collection(provider=provider, extensions=tuple(args.extensions))
+    sample = None if args.all_points else OVERVIEW_POINTS
+    items = job(list_objects(*files), points, edition, args.out, collection, sample)
+    print(f"{catalog.current_catalog(spark, args.out)}/catalog.json")
+    return items
 
 
 @command("mirror", "listing", "base-url", "out", "prefix", "suffix")
@@ -227,14 +280,17 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
 
 
+def _open(spark: SparkSession, path: str, layout: Layout = YEARLY_TILES) -> Source:
+    store = PointStore(spark, path, layout)
+    return store if store.exists() else scan_points(spark, path)
+
+
 def _source(spark: SparkSession, args: Namespace, layout: Layout = YEARLY_TILES) -> Source:
-    store = PointStore(spark, args.points, layout)
-    return store if store.exists() else scan_points(spark, args.points)
+    return TileTree(spark, args.points, args.index) if args.index else _open(spark, args.points, layout)
 
 
 def _points(spark: SparkSession, args: Namespace) -> DataFrame:
-    source = _source(spark, args)
-    return source.read() if isinstance(source, PointStore) else source
+    return read_all(_open(spark, args.points))
 
 
 def _region(args: Namespace) -> Region:

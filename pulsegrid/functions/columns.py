@@ -53,6 +53,15 @@ def first_failure(checks: dict[str, Column]) -> Column:
     return F.coalesce(*(F.when(passes, None).otherwise(name) for name, passes in checks.items()))
 
 
+def row_digest(columns: Iterable[str]) -> Column:
+    """A hash of a row that can be summed: equal multisets of rows have equal sums, and others all but never.
+
+    Spark's hashes skip nulls, so which columns are null is hashed as well.
+    """
+    values = ", ".join(f"{quoted(name)}, isnull({quoted(name)})" for name in columns)
+    return F.expr(f"CAST(xxhash64({values}) AS decimal(20, 0))")
+
+
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 

@@ -6,6 +6,9 @@ expression, so a point on a cell edge is never lost between the two.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -65,6 +68,19 @@ def tile_keys() -> dict[str, Column]:
     return {name: key.cast("smallint") for name, key in zip(TILE_KEYS, keys)}
 
 
+def has_keys(names: Sequence[str], wanted: Collection[Sequence[int]]) -> Column:
+    """Whether up to three smallint keys are one of the wanted tuples.
+
+    Each key is also tested by itself, because only such tests reach Parquet's statistics.
+    """
+    if not wanted:
+        return F.lit(False)
+    packed = " + ".join(f"{name} * {1 << 16 * place}L" for place, name in enumerate(names))
+    tuples = {sum(value << 16 * place for place, value in enumerate(keys)) for keys in wanted}
+    tests = (*zip(names, map(set, zip(*wanted))), (packed, tuples))
+    return F.expr(" AND ".join(f"{key} IN ({', '.join(map(str, sorted(values)))})" for key, values in tests))
+
+
 def tile_name(west: str, south: str) -> Column:
     """Spell a whole-degree corner: (-2, 7) is ``002W_07N``. Zero counts as east and north."""
     return F.expr(
@@ -85,6 +101,12 @@ def tile_corner(name: str) -> tuple[Column, Column]:
     )
 
 
+def parse_tile_name(name: str) -> tuple[int, int] | None:
+    """The corner that one tile name spells, or None if it is not such a name."""
+    parts = re.fullmatch(r"([0-9]{3})([EW])_([0-9]{2})([NS])", name)
+    return parts and (int(parts[1]) * (-1 if parts[2] == "W" else 1), int(parts[3]) * (-1 if parts[4] == "S" else 1))
+
+
 def packed_cell(size: Sql, x: str = "longitude", y: str = "latitude") -> Column:
     """The cell of a position as one non-negative bigint that sorts by x, then y."""
     return F.expr(packed_sql(index_sql(x, size), index_sql(y, size)))

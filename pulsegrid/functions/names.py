@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.columns import ColumnOrName
 
+MAX_NAME_BYTES = 255
+
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _READABLE_CHARACTERS = 120
 
@@ -59,6 +61,15 @@ def parent_folder(path: ColumnOrName) -> Column:
     return F.regexp_extract(path, r"(?s)^(.*)/", 1)
 
 
+def is_plain_path(path: str) -> Column:
+    """Whether a path is relative, and all its names are ones that file systems accept and listings show."""
+
+    def is_plain(name: Column) -> Column:
+        return name.rlike(r"\A(?![._])[^:\\\p{Cntrl}]+\z") & (F.octet_length(name) <= MAX_NAME_BYTES)
+
+    return F.forall(F.split(path, "/"), is_plain)
+
+
 def path_key(path: ColumnOrName, key: str) -> Column:
     """The integer in the first path segment of the form ``key=N``, or null."""
     return F.regexp_extract(path, rf"(?:^|/){key}=(-?[0-9]+)(?:/|\z)", 1).try_cast("int")

@@ -30,6 +30,13 @@ def as_utc(instant: Instant) -> datetime:
     return parsed.astimezone(timezone.utc) if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
 
 
+def month_start(instant: Instant, months_later: int = 0) -> datetime:
+    """The first moment of an instant's month, or of a later month."""
+    moment = as_utc(instant)
+    year, month = divmod(moment.year * 12 + moment.month - 1 + months_later, 12)
+    return datetime(year, month + 1, 1, tzinfo=timezone.utc)
+
+
 def is_timed(delta_time: ColumnOrName = "delta_time") -> Column:
     """Whether a raw time offset is plausible. Null and NaN are not."""
     return as_column(delta_time).between(0, MAX_DELTA_TIME)

@@ -61,14 +61,16 @@ class Layout:
             values = {key: value.cast("smallint") for key, value in values.items()}
         return {key: values[key] for key in self.keys}
 
-    def stored_cell(self) -> tuple[Column, Column]:
-        """The cell indexes that a row's folder keys stand for. Filters on them prune folders."""
+    def stored_corner(self) -> tuple[Column, Column]:
+        """The west and south edge that a row's folder keys spell, in the units of ``key_steps``."""
         if self.key_kind == "named":
-            west, south = tile_corner("tile")
-        else:
-            west, south = map(F.col, ("lon_key", "lat_key") if self.key_kind == "grid" else ("lon", "lat"))
-        width, height = round(self.cell_lon * self._key_units), round(self.cell_lat * self._key_units)
-        return F.floor(west / width), F.floor(south / height)
+            return tile_corner("tile")
+        return (F.col("lon_key"), F.col("lat_key")) if self.key_kind == "grid" else (F.col("lon"), F.col("lat"))
+
+    @property
+    def key_steps(self) -> tuple[int, int]:
+        """A cell's width and height as its keys count them: in degrees, or in hundredths."""
+        return round(self.cell_lon * self._key_units), round(self.cell_lat * self._key_units)
 
     def stored_period(self) -> Column:
         """The period that a row's folder keys stand for, numbered like ``period_of``."""

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.columns import term
 from pulsegrid.functions.grid import CELL, TILE_DEGREES, cell_columns, is_placed
-from pulsegrid.staging import join_side, materialize, materialize_with
+from pulsegrid.staging import join_side, materialize_with
 
 DEPTHS_PER_SCAN = 4
-SAMPLE_PER_CHUNK = 5000
 QUANTILES = 200
 
 _AXES = ("longitude", "latitude")
@@ -55,22 +54,20 @@ def quadtree(points: DataFrame, min_shots: int = 50, target_cells: int = 2000, m
         top = bottom + 1
 
 
-def balanced_chunks(points: DataFrame, chunks: int = 32, seed: int = 0) -> DataFrame:
+def balanced_chunks(points: DataFrame, chunks: int = 32) -> DataFrame:
     """Give every placed point a ``chunk_id``, so that chunks are about equally large and their boxes don't overlap.
 
-    Regions are halved along their longer side until there are enough, as in a k-d tree. Like a range
-    partitioning, this takes its cuts from a sample of fixed size. Each point then finds its chunk with a few
+    Regions are halved along their longer side until there are enough, as in a k-d tree. Each level takes its
+    cuts from quantile sketches of all points, in one scan of two columns. A point then finds its chunk with a few
     comparisons.
     """
     placed = points.where(is_placed())
-    fraction = min(1.0, SAMPLE_PER_CHUNK * chunks / max(placed.count(), 1))
-    sample = materialize(placed.select(*_AXES).sample(fraction=fraction, seed=seed))
     shares = ", ".join(term(n / QUANTILES) for n in range(QUANTILES + 1))
     quantiles = [F.expr(f"percentile_approx({axis}, array({shares})) AS {axis}") for axis in _AXES]
 
     cuts: dict[range, str] = {}
     for _ in range((chunks - 1).bit_length()):
-        for region in sample.groupBy(F.expr(f"{_locate(range(chunks), cuts)} AS ids")).agg(*quantiles).collect():
+        for region in placed.groupBy(F.expr(f"{_locate(range(chunks), cuts)} AS ids")).agg(*quantiles).collect():
             ids, axis = range(*region.ids), max(_AXES, key=lambda name: region[name][-1] - region[name][0])
             if len(ids) > 1:
                 cuts[ids] = f"{axis} <= {term(_nearest_cut(region[axis], len(ids) // 2 / len(ids)))}"

@@ -14,8 +14,9 @@ from pulsegrid.functions.columns import Sql, term
 from pulsegrid.functions.geometry import BOUNDS, WORLD, Box, in_box
 from pulsegrid.functions.grid import CELL, PACKED_AXIS_BITS, cell_box, index_sql, is_placed, packed_sql
 from pulsegrid.operators.cells import explode_cells
+from pulsegrid.operators.lookup import Lookup
 from pulsegrid.operators.salting import crowded_keys, salted_join
-from pulsegrid.staging import fits_broadcast, materialize_with, total_bytes
+from pulsegrid.staging import fits_broadcast, materialize, materialize_with, total_bytes
 
 # Cell sizes in degrees. They are powers of two, so that indexes and cell edges are exact in doubles.
 _BITS_PER_LEVEL = 3
@@ -24,6 +25,7 @@ CELLS_ACROSS = 3
 
 _GRID_SIZE = f"1D / shiftleft(1, {_BITS_PER_LEVEL} * level)"
 _LEVEL_SHIFT = 2 * PACKED_AXIS_BITS
+_POSITION = ("longitude", "latitude")
 
 
 def choose_grid(regions: DataFrame, box: Box, cells_across: Sql = CELLS_ACROSS) -> DataFrame:
@@ -62,13 +64,26 @@ class CellIndex:
         return self._match(probes, self._cells, self._crowded(probes), condition, "inner")
 
     def exclude(self, points: DataFrame, condition: Column) -> DataFrame:
-        """The placed points for which no region meets the condition."""
-        crowded = self._crowded(self._probes(points, "longitude", "latitude"))
+        """The placed points for which no region meets the condition.
+
+        Without a broadcast, the regions meet only distinct positions. The whole rows are then shuffled once,
+        and only those from a square degree in which some position is covered.
+        """
         remaining = points.where(is_placed())
-        for level in self._levels:
-            probes = remaining.withColumn("grid_cell", F.expr(_point_key(level, "longitude", "latitude")))
-            remaining = self._match(probes, self._cells.where(_level() == level), crowded, condition, "left_anti")
-        return remaining
+        if self._broadcast:
+            for level in self._levels:
+                probes = remaining.withColumn("grid_cell", F.expr(_point_key(level, *_POSITION)))
+                remaining = self._match(probes, self._cells.where(_level() == level), None, condition, "left_anti")
+            return remaining
+
+        probes = materialize(self._probes(points, *_POSITION).groupBy("grid_cell", *_POSITION).count())
+        covered = self._match(probes, self._cells, self._crowded(probes), condition, "left_semi").distinct()
+        position, degree = F.struct(*_POSITION).alias("position"), F.expr(_point_key(0, *_POSITION))
+        covered = Lookup.of(covered.select(position, degree.alias("occupied"), "count"), "position", "count")
+        degrees = F.broadcast(covered.table.select("occupied").distinct())
+        near, far = (remaining.join(degrees, degree == F.col("occupied"), how) for how in ("left_semi", "left_anti"))
+        near = covered.join(near.select("*", position), F.spark_partition_id(), "left_anti")
+        return far.union(near.drop("position"))
 
     def _probes(self, points: DataFrame, x: str, y: str) -> DataFrame:
         keys = ", ".join(_point_key(level, x, y) for level in self._levels)
@@ -82,15 +97,17 @@ class CellIndex:
         return probes.join(F.broadcast(degrees), _square_degree() == F.col("occupied"), "left_semi")
 
     def _crowded(self, probes: DataFrame) -> DataFrame | None:
-        return None if self._broadcast or probes.isStreaming else crowded_keys(probes, self._cells, "grid_cell")
+        """A stream's points cannot be counted ahead, so they are taken to crowd where the regions do."""
+        counted = self._cells if probes.isStreaming else probes
+        return None if self._broadcast else crowded_keys(counted, self._cells, "grid_cell")
 
     def _match(
         self, probes: DataFrame, cells: DataFrame, crowded: DataFrame | None, condition: Column, how: str
     ) -> DataFrame:
         if crowded is not None:
             salt = F.xxhash64("longitude", "latitude", F.spark_partition_id())
-            return salted_join(probes, cells, "grid_cell", crowded, salt, condition, how)
-        cells = cells.withColumnRenamed("grid_cell", "region_cell").hint("broadcast" if self._broadcast else "merge")
+            return salted_join(probes, cells, "grid_cell", crowded, salt, condition, how).drop("grid_cell")
+        cells = F.broadcast(cells.withColumnRenamed("grid_cell", "region_cell"))
         return probes.join(cells, F.expr("grid_cell = region_cell") & condition, how).drop("grid_cell", "region_cell")
 
 

@@ -16,22 +16,19 @@ from pulsegrid.functions.grid import PACKED_AXIS_BITS
 from pulsegrid.staging import materialize, materialize_with
 
 BLOCK_BITS = (9, 13, 17, 21, PACKED_AXIS_BITS)
-MAX_LINKS_PER_TASK = 1_000_000
 
 
-def label_components(cells: DataFrame, links: DataFrame, max_links_per_task: int = MAX_LINKS_PER_TASK) -> DataFrame:
+def label_components(cells: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``component``, the least packed ``cell`` that each cell is connected to by ``links`` from ``a`` to ``b``."""
     labelled = cells.withColumn("component", F.col("cell"))
     links = links.select("a", "b")
     for bits in BLOCK_BITS:
         crossing = _block("a", bits) != _block("b", bits)
-        links, counts = materialize_with(links, total=F.count("*"), crossing=F.count_if(crossing))
-        few = counts["total"] <= max_links_per_task
-        block = F.lit(0) if few else _block("a", bits)
-        inside = (links if few else links.where(~crossing)).withColumn("block", block)
+        links, counts = materialize_with(links, crossing=F.count_if(crossing))
+        inside = links.where(~crossing).withColumn("block", _block("a", bits))
         merged = materialize(inside.groupBy("block").applyInArrow(solve_block, "node bigint, root bigint"))
         labelled = _relabel(labelled, "component", merged)
-        if few or not counts["crossing"]:
+        if not counts["crossing"]:
             break
         # A component's label is one of its cells, so relabelled links still say which blocks they join.
         links = _relabel(_relabel(links.where(crossing), "a", merged), "b", merged).distinct()

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pulsegrid.fields import REDUCED_COLUMNS
 from pulsegrid.functions.columns import ColumnOrName
 from pulsegrid.functions.geometry import Box, in_box
-from pulsegrid.functions.time import EPOCH, Instant, as_utc
+from pulsegrid.functions.grid import parse_tile_name
+from pulsegrid.functions.time import EPOCH, Instant, as_utc, month_start
 from pulsegrid.layout import MONTHLY_TILES, YEARLY_TILES, Layout
 
 Columns = str | Sequence[str]
@@ -59,24 +60,35 @@ def filter_years(rows: DataFrame, years: Iterable[int]) -> DataFrame:
     return rows.where(F.col("year").isin(list(years)))
 
 
-def filter_tile_ids(rows: DataFrame, tiles: Iterable[str]) -> DataFrame:
-    return rows.where(F.col("tile").isin(list(tiles)))
+def filter_tile_ids(points: DataFrame, tiles: Iterable[str], layout: Layout = MONTHLY_TILES) -> DataFrame:
+    """The points of some named tiles. The tiles' boxes are tested too, which prunes where the name is no folder."""
+    tiles = list(tiles)
+    corners = filter(None, map(parse_tile_name, tiles))
+    boxes = (in_box(Box(x, y, x + layout.cell_lon, y + layout.cell_lat)) for x, y in corners)
+    return points.where(F.col("tile").isin(tiles)).where(" OR ".join(["false", *boxes]))
 
 
 def filter_cell_range(rows: DataFrame, box: Box, layout: Layout = YEARLY_TILES) -> DataFrame:
     """The rows stored under the cells between a box's snapped corners."""
-    x, y = layout.stored_cell()
-    west, east = (math.floor(bound / layout.cell_lon) for bound in (box.xmin, box.xmax))
-    south, north = (math.floor(bound / layout.cell_lat) for bound in (box.ymin, box.ymax))
-    return rows.where(x.between(west, east) & y.between(south, north))
+    axes = zip(layout.stored_corner(), layout.key_steps, (layout.cell_lon, layout.cell_lat), box[:2], box[2:])
+    for key, step, size, low, high in axes:
+        rows = rows.where((key >= math.floor(low / size) * step) & (key < (math.floor(high / size) + 1) * step))
+    return rows
 
 
-def filter_month_range(rows: DataFrame, start: Instant, end: Instant, layout: Layout = MONTHLY_TILES) -> DataFrame:
-    """The rows stored under the months, or years, from that of ``start`` to that of ``end``."""
+def filter_month_range(points: DataFrame, start: Instant, end: Instant, layout: Layout = MONTHLY_TILES) -> DataFrame:
+    """The points stored under the months, or years, from that of ``start`` to that of ``end``.
+
+    Month keys come from the shots' times, so those are bounded too, which prunes where the month is no folder.
+    """
     if layout.period_months is None:
-        return rows
-    first, last = ((bound.year * 12 + bound.month - 1) // layout.period_months for bound in map(as_utc, (start, end)))
-    return rows.where(layout.stored_period().between(first, last))
+        return points
+    start, end = as_utc(start), as_utc(end)
+    points = points.where(F.col("year").between(start.year, end.year))
+    if layout.time_grain == "year":
+        return points
+    points = points.where(layout.stored_period().between(*(day.year * 12 + day.month - 1 for day in (start, end))))
+    return filter_time_range(filter_time_range(points, month_start(start), inclusive=True), end=month_start(end, 1))
 
 
 def filter_time_range(

@@ -21,6 +21,7 @@ from pulsegrid.operators.proximity import points_in_probes
 from pulsegrid.staging import collect_bounded, join_side, materialize
 
 MAX_LAYOUTS = 1000
+PARTITION = ("layout_id", *CELL, "period")
 
 Layouts = Mapping[int, Layout]
 
@@ -39,19 +40,18 @@ def load_layouts(table: DataFrame) -> Layouts:
     }
 
 
+def assign_partitions(points: DataFrame, layouts: Layouts) -> DataFrame:
+    """Each placed point once per layout, with the layout's settings and its partition there: a cell and a period."""
+    shots = points.where(is_placed()).withColumn("month", month_number(shot_date()))
+    cells = {"cell_x": cell_index("longitude", "cell_lon"), "cell_y": cell_index("latitude", "cell_lat")}
+    period = period_of(F.col("month"), F.col("period_months"))
+    return shots.select("*", _each_layout(layouts)).withColumns({**cells, "period": period})
+
+
 def partition_counts(points: DataFrame, layouts: Layouts) -> DataFrame:
-    """``n_rows`` for every non-empty partition, a cell and a ``period``, of every layout."""
-    shots = points.where(is_placed()).select("longitude", "latitude", month_number(shot_date()).alias("month"))
-    return (
-        shots.select("*", _each_layout(layouts))
-        .groupBy(
-            "layout_id",
-            cell_index("longitude", "cell_lon").alias("cell_x"),
-            cell_index("latitude", "cell_lat").alias("cell_y"),
-            period_of(F.col("month"), F.col("period_months")).alias("period"),
-        )
-        .agg(F.count("*").alias("n_rows"))
-    )
+    """``n_rows`` for every non-empty partition of every layout."""
+    shots = assign_partitions(points.select("longitude", "latitude", "delta_time"), layouts)
+    return shots.groupBy(*PARTITION).agg(F.count("*").alias("n_rows"))
 
 
 def probe_cells(probes: DataFrame, layouts: Layouts) -> DataFrame:
@@ -67,6 +67,7 @@ def probe_cells(probes: DataFrame, layouts: Layouts) -> DataFrame:
     return explode_cells(queries, Box("lon", "lat", "lon", "lat").widened("radius_deg"), "cell_lon", "cell_lat").select(
         *_QUERY,
         *CELL,
+        "named",
         first.alias("first_period"),
         last.alias("last_period"),
         touched.alias("touched"),
@@ -91,7 +92,7 @@ def partition_sizes(points: DataFrame, layouts: Layouts) -> DataFrame:
         F.max("n_rows").alias("max_rows"),
         (F.max("n_rows") / F.sum("n_rows")).alias("largest_share"),
     )
-    return _layout_ids(points.sparkSession, layouts).join(sizes, "layout_id", "left").fillna({"n_partitions": 0})
+    return layout_ids(points.sparkSession, layouts).join(sizes, "layout_id", "left").fillna({"n_partitions": 0})
 
 
 def selectivity(points: DataFrame, probes: DataFrame, layouts: Layouts) -> DataFrame:
@@ -126,7 +127,7 @@ def comparison(points: DataFrame, probes: DataFrame, layouts: Layouts) -> DataFr
     # The window holds one row per layout.
     cheapest_first = Window.orderBy("rows_median", "partitions_median", "layout_id")
     return (
-        _layout_ids(points.sparkSession, layouts)
+        layout_ids(points.sparkSession, layouts)
         .join(partitions.groupBy("layout_id").agg(F.count("*").alias("n_partitions")), "layout_id", "left")
         .join(quartiles, "layout_id", "left")
         .fillna({"n_partitions": 0})
@@ -150,7 +151,7 @@ def _each_layout(layouts: Layouts) -> Column:
     return F.inline(F.from_json(F.lit(json.dumps(settings)), f"array<struct<{fields}>>"))
 
 
-def _layout_ids(spark: SparkSession, layouts: Layouts) -> DataFrame:
+def layout_ids(spark: SparkSession, layouts: Layouts) -> DataFrame:
     return spark.range(0, 1, 1, 1).select(_each_layout(layouts)).select("layout_id")
 
 

@@ -46,6 +46,9 @@ class Lookup:
     def select(self, *columns: Column | str) -> Lookup:
         return replace(self, table=self.table.select(self.key, *columns))
 
+    def where(self, condition: Column) -> Lookup:
+        return replace(self, table=self.table.where(condition))
+
     def join(self, rows: DataFrame, salt: Column, how: str = "inner", on: str | None = None) -> DataFrame:
         """Add the table's columns to the rows. Null is a key like any other.
 

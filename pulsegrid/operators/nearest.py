@@ -24,7 +24,8 @@ from pulsegrid.functions.grid import CELL, is_placed, packed_cell, packed_sql
 from pulsegrid.operators.cell_join import GRID_SIZES
 from pulsegrid.operators.cells import explode_cells
 from pulsegrid.operators.filters import union_selections
-from pulsegrid.staging import join_side, materialize, spread
+from pulsegrid.operators.salting import sized_join
+from pulsegrid.staging import materialize, spread
 
 _SITE = ("site_id", "site_x", "site_y")
 
@@ -41,15 +42,15 @@ def nearest_shots(points: DataFrame, sites: DataFrame, count: int = 5, max_dista
     frontier = frontier.selectExpr(*_SITE, f"{packed_sql(*CELL)} AS cell", "cap")
     for size, nodes in zip(GRID_SIZES, levels):
         frontier = _descend(frontier, nodes, size, count)
-    frontier = join_side(frontier)
+    frontier, salt = materialize(frontier), F.struct("shotnumber", F.spark_partition_id())
 
     # Of the shots at one position only the first few can matter, however many there are.
     at_position = Window.partitionBy("longitude", "latitude").orderBy("shotnumber", "delta_time")
-    contenders = shots.join(frontier, "cell", "left_semi").withColumn("place", F.row_number().over(at_position))
+    reached = sized_join(shots, frontier.select("cell").distinct(), "cell", salt, how="left_semi")
+    contenders = reached.withColumn("place", F.row_number().over(at_position)).where(F.col("place") <= count)
     by_distance = Window.partitionBy("site_id").orderBy("squared_distance", "shotnumber", "delta_time")
     return (
-        contenders.where(F.col("place") <= count)
-        .join(frontier, "cell")
+        sized_join(materialize(contenders), frontier, "cell", salt)
         .withColumn("squared_distance", F.expr(squared_distance("longitude", "latitude", "site_x", "site_y")))
         .where("squared_distance <= cap")
         .withColumn("neighbour", F.row_number().over(by_distance))

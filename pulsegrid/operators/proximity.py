@@ -12,7 +12,8 @@ from pulsegrid.functions.measures import is_good_shot, scale_of
 from pulsegrid.functions.sphere import EARTH_RADIUS_M, cartesian_metres, great_circle_metres
 from pulsegrid.functions.time import DAY_SECONDS, EPOCH_SECONDS, in_window, shot_time
 from pulsegrid.operators.cell_join import CellIndex, cover_boxes
-from pulsegrid.staging import with_evaluated
+from pulsegrid.operators.salting import sized_join
+from pulsegrid.staging import materialize, with_evaluated
 
 
 def points_in_discs(points: DataFrame, discs: DataFrame, condition: Column | None = None) -> DataFrame:
@@ -36,8 +37,17 @@ def points_near_sites(points: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def points_in_probes(points: DataFrame, probes: DataFrame) -> DataFrame:
-    """Each shot with the ``probe_id`` of every disc and time range that holds it."""
+    """Each shot with the ``probe_id`` of every disc and time range that holds it.
+
+    The earliest start and the latest end go to the scan, as the box around all discs does.
+    """
     discs = probes.select("probe_id", "lon", "lat", "radius_deg", "start_ts", "end_ts")
+    first, last = discs.selectExpr(
+        f"IF(every(start_ts IS NOT NULL), unix_seconds(min(start_ts)) - {EPOCH_SECONDS}, NULL)",
+        f"IF(every(end_ts IS NOT NULL), unix_seconds(max(end_ts)) - {EPOCH_SECONDS}, NULL)",
+    ).first()
+    points = points if first is None else points.where(F.col("delta_time") >= first)
+    points = points if last is None else points.where(F.col("delta_time") <= last)
     return points_in_discs(points, discs, in_window(shot_time())).drop("start_ts", "end_ts", "squared_distance")
 
 
@@ -92,22 +102,24 @@ def repeat_footprints(points: DataFrame, metres: float = 25.0, min_days: int = 3
     cube, reach = 8 * metres, metres * (1 + 1e-6)
     axes = dict(zip(("space_x", "space_y", "space_z"), cartesian_metres()))
     identity = ("shotnumber", "delta_time", "longitude", "latitude", "rh95")
-    shots = points.where(is_good_shot()).select(*identity).distinct().withColumns(axes)
+    shots = materialize(points.where(is_good_shot()).select(*identity).distinct()).withColumns(axes)
 
     earlier, later = shots, shots.withColumns({axis: cell_index(axis, cube) for axis in axes})
     for axis in axes:
         earlier = earlier.withColumn(axis, cells_between(f"{axis} - {term(reach)}", f"{axis} + {term(reach)}", cube))
-    earlier, later = (side.select(F.xxhash64(*axes).alias("cube"), *identity) for side in (earlier, later))
-    later = later.withColumn("day", cell_index("delta_time", DAY_SECONDS))
-    visits = later.groupBy("cube", "day").agg(F.max("delta_time").alias("visit_end"))
-    earlier = earlier.join(visits, "cube").where(f"visit_end - delta_time >= {min_days * DAY_SECONDS}")
+    earlier, later = (
+        side.select(F.xxhash64(*axes).alias("cube"), F.struct(*identity).alias(name))
+        for side, name in ((earlier, "a"), (later, "b"))
+    )
+    later = later.withColumn("visit", F.xxhash64("cube", cell_index("b.delta_time", DAY_SECONDS)))
+    visits = later.groupBy("cube", "visit").agg(F.max("b.delta_time").alias("visit_end"))
+    gap, salt = min_days * DAY_SECONDS, F.col("a")
+    earlier = materialize(sized_join(earlier, visits, "cube", salt, f"visit_end - a.delta_time >= {gap}"))
 
     distance = great_circle_metres("a.longitude", "a.latitude", "b.longitude", "b.latitude")
+    close = f"abs(radians(b.latitude - a.latitude)) <= {term(reach / EARTH_RADIUS_M)}"
     return (
-        earlier.alias("a")
-        .join(later.alias("b"), ["cube", "day"])
-        .where(f"abs(radians(b.latitude - a.latitude)) <= {term(reach / EARTH_RADIUS_M)}")
-        .where(f"b.delta_time - a.delta_time >= {min_days * DAY_SECONDS}")
+        sized_join(earlier, later.drop("cube"), "visit", salt, f"{close} AND b.delta_time - a.delta_time >= {gap}")
         .where(distance <= metres)
         .select(
             F.col("a.shotnumber").alias("shot_before"),

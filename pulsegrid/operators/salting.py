@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsegrid.staging import materialize_with, task_count
+from pulsegrid.staging import fits_broadcast, materialize_with, task_count, total_bytes
 
 SLICES_PER_TASK = 16
 
@@ -29,14 +29,22 @@ def crowded_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 def salted_join(
     rows: DataFrame, table: DataFrame, key: str, crowded: DataFrame, salt: Column, condition: Column, how: str
 ) -> DataFrame:
-    """Join on a key and a condition. Each row of a crowded key picks one slice by ``salt``; the table is in all.
-
-    The key is not part of the result.
-    """
+    """Join on a key and a condition. A crowded key's rows each pick a slice by ``salt``; the table is in all."""
     dealt = rows.withColumn("slice", salt).join(crowded, key, "left")
     dealt = dealt.withColumn("slice", F.expr("pmod(slice, coalesce(slices, 1))")).drop("slices")
     copied = table.join(crowded, key, "left").selectExpr(
         f"* EXCEPT ({key}, slices)", f"{key} AS table_key", "explode(sequence(0L, coalesce(slices, 1) - 1)) AS copy"
     )
     matches = F.expr(f"{key} = table_key AND slice = copy") & condition
-    return dealt.join(copied.hint("merge"), matches, how).drop(key, "table_key", "slice", "copy")
+    return dealt.join(copied.hint("merge"), matches, how).drop("table_key", "slice", "copy")
+
+
+def sized_join(
+    rows: DataFrame, table: DataFrame, key: str, salt: Column, condition: str = "true", how: str = "inner"
+) -> DataFrame:
+    """Store and measure ``table``. Broadcast it if it fits, and otherwise split crowded keys by ``salt``."""
+    table, measured = materialize_with(table, size=total_bytes(table))
+    if not fits_broadcast(table, measured["size"]):
+        return salted_join(rows, table, key, crowded_keys(rows, table, key), F.xxhash64(salt), F.expr(condition), how)
+    table = F.broadcast(table.withColumnRenamed(key, "table_key"))
+    return rows.join(table, F.expr(f"{key} = table_key AND ({condition})"), how).drop("table_key")

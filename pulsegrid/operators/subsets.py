@@ -12,8 +12,9 @@ from pulsegrid.functions.grid import TILE_BOX
 from pulsegrid.functions.time import MISSION_YEARS
 from pulsegrid.operators.cell_join import CellIndex, cover_boxes
 from pulsegrid.operators.filters import Columns, filter_bbox, filter_years, select_columns
-from pulsegrid.operators.tiles import list_tiles, tile_query
+from pulsegrid.operators.tiles import list_tiles, points_in_tiles, tile_query
 from pulsegrid.region import Region
+from pulsegrid.staging import materialize
 
 
 def bbox_query(
@@ -33,7 +34,8 @@ def point_list_query(points: DataFrame, sites: DataFrame, years: Iterable[int] =
     """For every point list, the shots from the tiles under its sites that lie in the list's box."""
     years = list(years)
     requests = list_tiles(sites).drop("n_sites").withColumn("years", F.lit(years).cast("array<smallint>"))
-    return _serve(filter_years(points, years), requests)
+    requests = materialize(requests)
+    return _serve(points_in_tiles(filter_years(points, years), requests), requests)
 
 
 def _serve(points: DataFrame, requests: DataFrame) -> DataFrame:

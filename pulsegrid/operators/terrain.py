@@ -1,93 +1,67 @@
 """A terrain grid free of cloud returns, by repeated three-sigma clipping of each cell's ground elevations.
 
-Shots first shrink to a count per cell and stored elevation. A cell whose histogram is short is then clipped to
-the end within one task. The rare longer ones are clipped by repeated aggregation across the cluster. Both ways
-compare in integers, so a value at exactly three deviations stays.
+Shots first shrink to a count per cell and stored elevation. What remains of a cell is always one range of values,
+so a pass only has to narrow that range, and cells that have stopped shrinking take no further part. Values are
+compared in integers, so one at exactly three deviations stays.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
-from math import isqrt
-from operator import mul
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.grid import CELL, cell_columns, is_placed
+from pulsegrid.functions.grid import is_placed, packed_cell, unpack_cell
 from pulsegrid.functions.measures import masked, scale_of
-from pulsegrid.staging import join_side, materialize, materialize_with
+from pulsegrid.operators.filters import union_selections
+from pulsegrid.operators.lookup import Lookup
+from pulsegrid.staging import materialize
 
 SIGMAS = 3
-MAX_HISTOGRAM_LENGTH = 200_000
-
-_CLIPPED = "n_kept bigint, n_rounds bigint, mean double, low bigint, high bigint"
 
 
-def terrain_grid(points: DataFrame, size: float = 0.1, max_histogram_length: int = MAX_HISTOGRAM_LENGTH) -> DataFrame:
+def terrain_grid(points: DataFrame, size: float = 0.1) -> DataFrame:
     """Per cell, the ground elevations that remain once clipping drops nothing more."""
-    values = points.where(is_placed()).select(*cell_columns(size), masked("elev_lowestmode").alias("value"))
-    histogram = materialize(values.dropna(subset="value").groupBy(*CELL, "value").agg(F.count("*").alias("n")))
-    crowded = join_side(histogram.groupBy(*CELL).count().where(F.col("count") > max_histogram_length))
+    values = points.where(is_placed()).select(packed_cell(size).alias("cell"), masked("elev_lowestmode").alias("value"))
+    histogram = materialize(values.dropna().groupBy("cell", "value").agg(F.count("*").alias("n")))
+    settled = _is_near("low") & _is_near("high")
 
-    clipped = _clip_in_tasks(histogram.join(crowded, list(CELL), "left_anti"))
-    if not crowded.isEmpty():
-        clipped = clipped.unionByName(_clip_by_aggregation(histogram.join(crowded, list(CELL), "left_semi")))
-    elevations = {"mean_elevation": "mean", "min_elevation": "low", "max_elevation": "high"}
-    return clipped.select(
-        *CELL,
+    cells, finished = histogram.groupBy("cell").agg(F.sum("n").alias("n_shots"), *_moments()), []
+    while True:
+        stored = Lookup.of(cells, "cell", "n_values")
+        finished.append(stored.table.where(settled).withColumn("n_rounds", F.lit(len(finished))))
+        shrinking = stored.where(~settled)
+        if shrinking.table.isEmpty():
+            break
+        remaining = shrinking.join(histogram, F.col("value")).where("value BETWEEN low AND high")
+        cells = remaining.where(_is_near("value")).groupBy("cell", "n_shots").agg(*_moments())
+
+    elevations = {"mean": F.col("total").cast("double") / F.col("n_kept"), "min": F.col("low"), "max": F.col("high")}
+    return union_selections(*finished).select(
+        *unpack_cell("cell"),
         "n_shots",
         "n_kept",
-        F.col("n_rounds").cast("int"),
-        *((F.col(name) * scale_of("elev_lowestmode")).alias(label) for label, name in elevations.items()),
+        "n_rounds",
+        *((value * scale_of("elev_lowestmode")).alias(f"{name}_elevation") for name, value in elevations.items()),
     )
 
 
-def _clip_in_tasks(histogram: DataFrame) -> DataFrame:
-    bins = F.sort_array(F.collect_list(F.struct("value", "n"))).alias("bins")
-    cells = histogram.groupBy(*CELL).agg(F.sum("n").alias("n_shots"), bins)
-    clipped = F.arrow_udf(_clip_batch, _CLIPPED)("bins.value", "bins.n")
-    return cells.withColumn("clipped", clipped).select(*CELL, "n_shots", "clipped.*")
-
-
-def _clip_batch(values: pa.Array, counts: pa.Array) -> pa.Array:
-    return pa.array([_clip(*(cell.values.to_numpy().tolist() for cell in pair)) for pair in zip(values, counts)])
-
-
-def _clip(values: list[int], counts: list[int]) -> dict[str, float]:
-    passes = 0
-    while True:
-        weighted = list(map(mul, values, counts))
-        n, total, squares = sum(counts), sum(weighted), sum(map(mul, values, weighted))
-        reach = isqrt(SIGMAS**2 * (n * squares - total * total))
-        start, stop = bisect_left(values, -((reach - total) // n)), bisect_right(values, (total + reach) // n)
-        if stop - start == len(values):
-            return {"n_kept": n, "n_rounds": passes, "mean": total / n, "low": values[0], "high": values[-1]}
-        values, counts, passes = values[start:stop], counts[start:stop], passes + 1
-
-
-def _clip_by_aggregation(histogram: DataFrame) -> DataFrame:
-    """What remains of a cell is always one range of values, so a pass only has to narrow that range."""
-    value, n = F.col("value").cast("decimal(10, 0)"), F.col("n")
-    n_kept, total = F.col("n_kept"), F.col("total")
-    moments = [
+def _moments() -> list[Column]:
+    value, n = _exact("value"), F.col("n")
+    return [
+        F.count("*").alias("n_values"),
         F.sum(n).alias("n_kept"),
         F.sum(value * n).alias("total"),
         F.sum(value * value * n).alias("squares"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     ]
-    deviation = value * n_kept - total
-    stays = deviation * deviation <= SIGMAS**2 * (F.col("squares") * n_kept - total * total)
-    stays &= F.col("value").between(F.col("low"), F.col("high"))
-    shrank = (F.sum(n) < F.max("n_kept")).cast("bigint")
 
-    cells = histogram.groupBy(*CELL).agg(F.sum(n).alias("n_shots"), F.lit(0).alias("n_rounds"), *moments)
-    while True:
-        remaining = histogram.join(join_side(cells), list(CELL)).where(stays).groupBy(*CELL, "n_shots")
-        narrowed = remaining.agg(shrank.alias("shrank"), (F.max("n_rounds") + shrank).alias("n_rounds"), *moments)
-        cells, progress = materialize_with(narrowed, shrunk=F.sum("shrank"))
-        if not progress["shrunk"]:
-            mean = (total.cast("double") / n_kept).alias("mean")
-            return cells.select(*CELL, "n_shots", "n_kept", "n_rounds", mean, "low", "high")
+
+def _is_near(value: str) -> Column:
+    n_kept, total = F.col("n_kept"), F.col("total")
+    deviation = _exact(value) * n_kept - total
+    return deviation * deviation <= SIGMAS**2 * (F.col("squares") * n_kept - total * total)
+
+
+def _exact(value: str) -> Column:
+    return F.col(value).cast("decimal(10, 0)")

@@ -8,8 +8,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.columns import any_of
-from pulsegrid.functions.geometry import BOUNDS, Box, boxes_meet, extent, meets
-from pulsegrid.functions.grid import TILE_BOX, TILE_DEGREES, TILE_KEYS, cell_corner, index_sql, is_placed, tile_keys
+from pulsegrid.functions.geometry import BOUNDS, Box, boxes_meet, extent, is_radius, least_squared_distance, meets
+from pulsegrid.functions.grid import (
+    TILE_BOX,
+    TILE_DEGREES,
+    TILE_KEYS,
+    cell_corner,
+    has_keys,
+    index_sql,
+    is_placed,
+    tile_keys,
+)
 from pulsegrid.functions.names import folder_name
 from pulsegrid.functions.sphere import box_km2
 from pulsegrid.functions.time import MISSION_YEARS
@@ -17,11 +26,14 @@ from pulsegrid.operators.areas import IS_POLYGON, wants_year
 from pulsegrid.operators.cells import explode_cells
 from pulsegrid.operators.filters import filter_years
 from pulsegrid.region import Region
-from pulsegrid.staging import join_side
+from pulsegrid.staging import collect_bounded, join_side
 
 # A whole-tile download of more points than this has to be confirmed.
 CONFIRMATION_POINTS = 10_000_000
 
+# The globe has 73 by 37 tiles. This allows for a century of them.
+MAX_TILE_YEARS = 73 * 37 * 100
+
 
 def build_tile_index(points: DataFrame) -> DataFrame:
     """Count the rows under each stored tile and year."""
@@ -73,14 +85,16 @@ def with_true_keys(points: DataFrame) -> DataFrame:
 
 def tile_query(rows: DataFrame, region: Region, years: Iterable[int] = MISSION_YEARS) -> DataFrame:
     """The index rows, or points, stored under the tiles that one region touches in the given years."""
-    return filter_years(rows, years).where(region.selects_tile())
+    return filter_years(rows, years).where(region.selects_tile(rows.sparkSession))
 
 
 def points_in_tiles(points: DataFrame, tiles: DataFrame) -> DataFrame:
-    """The points stored under any of the given tile-years, each once."""
-    return points.join(join_side(tiles.select(*TILE_KEYS).distinct()), list(TILE_KEYS), "left_semi").select(
-        *points.columns
-    )
+    """The points stored under any of the given tiles or tile-years, each once.
+
+    The distinct keys, which the globe and the calendar bound, become a filter that prunes folders and row groups.
+    """
+    keys = [key for key in TILE_KEYS if key in tiles.columns]
+    return points.where(has_keys(keys, collect_bounded(tiles.select(keys).dropna().distinct(), MAX_TILE_YEARS, "keys")))
 
 
 def tiles_by_geometry(index: DataFrame, areas: DataFrame) -> DataFrame:
@@ -97,6 +111,17 @@ def tiles_by_bbox(index: DataFrame, areas: DataFrame) -> DataFrame:
     return _tile_years(_join_tiles(index, areas, snapped, "inner")).select("area_id", *TILE_KEYS, "n_points")
 
 
+def tiles_by_radius(index: DataFrame, sites: DataFrame, years: Iterable[int] = MISSION_YEARS) -> DataFrame:
+    """The index rows whose tile comes within each placed site's ``radius_deg``."""
+    discs = sites.where(is_placed("lon", "lat")).where(is_radius("radius_deg"))
+    discs = discs.selectExpr("site_id", "lon AS x", "lat AS y", "radius_deg")
+    occupied = Box(*(bound or 0 for bound in index.agg(*extent("lon", "lat")).first()))
+    reach = Box.around("x", "y", "radius_deg").clamped_into(occupied)
+    discs = discs.withColumns({**reach.named(), "years": F.lit(list(years)).cast("array<smallint>")})
+    within = F.expr(f"{least_squared_distance(TILE_BOX, 'x', 'y')} <= radius_deg * radius_deg")
+    return _tile_years(_join_tiles(index, discs, within, "inner")).select("site_id", *TILE_KEYS, "n_points")
+
+
 def estimate_volume(index: DataFrame, areas: DataFrame, limit: int = CONFIRMATION_POINTS) -> DataFrame:
     """The size of each area's whole-tile download, and whether it is large enough to need confirming."""
     wanted = F.expr(f"filter(tile_years, entry -> {wants_year('entry.year')})")

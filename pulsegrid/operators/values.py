@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.fields import MONTHLY_EDITION_FIELDS, PUBLISHED_FIELDS, Fields
 from pulsegrid.functions.grid import TILE_KEYS, cell_corner, cell_hundredths, is_placed, tile_name_of_point
-from pulsegrid.functions.measures import decoded, encoded, masked
+from pulsegrid.functions.measures import decoded, encoded, is_storable, masked
 from pulsegrid.functions.time import is_timed, shot_date, shot_time
 from pulsegrid.functions.wkb import is_wkb_point, point_from_wkb, point_to_wkb
 from pulsegrid.layout import Layout
@@ -35,6 +35,17 @@ def quantize(points: DataFrame, fields: Fields = PUBLISHED_FIELDS) -> DataFrame:
     return points.withColumns({name: encoded(name, field) for name, field in _measures(points, fields).items()})
 
 
+def quantize_with_status(points: DataFrame, fields: Fields = PUBLISHED_FIELDS) -> DataFrame:
+    """Like ``quantize``, but a value that overflows becomes null, and ``overflow`` names the columns of such values.
+
+    No other encoded value is null, and ``overflow`` is null for a row that fits whole.
+    """
+    fits = {name: is_storable(name, field) for name, field in _measures(points, fields).items()}
+    overflow = F.nullif(F.concat_ws(",", *(F.when(~fit, name) for name, fit in fits.items())), F.lit(""))
+    codes = {name: F.when(fit, encoded(name, fields[name])) for name, fit in fits.items()}
+    return points.withColumns({**codes, "overflow": overflow})
+
+
 def assign_time(points: DataFrame) -> DataFrame:
     """Add ``shot_time`` with its ``year`` and ``month``. They are null where the offset is implausible."""
     offset = F.when(is_timed(), F.col("delta_time"))

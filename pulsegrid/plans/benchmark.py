@@ -1,105 +1,128 @@
-"""The layout study with a stopwatch: write each candidate layout for real, and time the workload on it."""
+"""The layout study with a stopwatch: write each candidate layout for real, and time the workload on it.
+
+One job writes all layouts, and a second runs all probes on all of them. Its tasks search the folders, load the
+files and refine the rows, and time each step themselves. A probe's seconds are the sum over its steps, wherever
+they ran: the time that it costs one core, free of any queueing.
+"""
 
 from __future__ import annotations
 
-import math
-import time
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from collections.abc import Iterable, Iterator
+from itertools import chain
+from time import perf_counter
 
-from pyspark.sql import DataFrame, Observation, Row
+import pyarrow as pa
+import pyarrow.fs as pafs
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from pulsegrid.functions.columns import term
-from pulsegrid.functions.geometry import Box, is_radius, squared_distance
-from pulsegrid.functions.grid import CELL
+from pulsegrid.functions.geometry import Box, is_radius
+from pulsegrid.functions.grid import TILE_KEYS
 from pulsegrid.functions.time import EPOCH_SECONDS
-from pulsegrid.layout import Layout
 from pulsegrid.operators.filters import filter_half_open
-from pulsegrid.operators.layout_costs import Layouts, partitions_read, probe_cells
-from pulsegrid.plans.publish import relayout
-from pulsegrid.sources.dataset import Dataset
-from pulsegrid.sources.store import PointStore
-from pulsegrid.staging import collect_bounded, materialize
-
-MAX_PROBES = 1000
-ROWS_PER_TASK = 1_000_000
-WORKLOAD_COLUMNS = "shotnumber bigint, delta_time bigint, longitude double, latitude double, rh95 smallint"
+from pulsegrid.operators.layout_costs import PARTITION, Layouts, assign_partitions, layout_ids, probe_cells
+from pulsegrid.sources.dataset import Dataset, cluster
+from pulsegrid.sources.filesystem import task_filesystem
+from pulsegrid.sources.parquet_files import write_folders
+from pulsegrid.staging import materialize, spread
 
-_TIMINGS = (
-    "layout_id bigint, probe_id bigint, partitions_read bigint, rows_read bigint, rows_kept bigint, "
-    "extract_seconds double, refine_seconds double"
-)
+_QUERY = ["layout_id", "probe_id"]
+_COUNTS = ("partitions_read", "rows_read", "rows_kept")
+_SEARCH = pa.struct({"files": pa.list_(pa.string()), "partitions_read": pa.int64(), "extract_seconds": pa.float64()})
+_READ = "layout_id long, probe_id long, rows_read long, rows_kept long, extract_seconds double, refine_seconds double"
 
 
-def benchmark_layouts(
-    points: DataFrame, layouts: Layouts, probes: DataFrame, region: Box, out_dir: str, clients: int = 1
-) -> DataFrame:
+def benchmark_layouts(points: DataFrame, layouts: Layouts, probes: DataFrame, region: Box, out_dir: str) -> DataFrame:
     """Write a region in every layout, run each probe on each, and report the median seconds per layout.
 
-    Each probe is a query of its own, as a user would send it. *Extract* lists and loads the folders that the
-    layout's keys select, and *refine* applies the exact disc and time range to the loaded rows. ``clients`` probes
-    run at a time. The single timings are kept in the table ``timings``.
+    *Extract* finds the folders that the layout's keys select and loads all their columns. *Refine* applies the
+    exact disc and time range to the loaded rows. Each probe's figures are kept in the table ``timings``.
     """
-    spark = points.sparkSession
-    study = materialize(filter_half_open(points, region))
+    dataset = Dataset(points.sparkSession, out_dir)
     probes = probes.where(is_radius("radius_deg"))
-    offsets = {bound: F.unix_micros(bound) / 1e6 - EPOCH_SECONDS for bound in ("start_ts", "end_ts")}
-    workload = collect_bounded(probes.withColumns(offsets), MAX_PROBES, "probes to time one by one")
-    candidates = {layout_id: layout for layout_id, layout in layouts.items() if layout.storable}
-
-    def prepare(layout_id: int, layout: Layout) -> tuple[PointStore, dict[int, list[Row]]]:
-        store = relayout(study, layout, f"{out_dir}/layouts/{layout_id}", region)
-        return store, _folders_by_probe(store, layout_id, probes)
-
-    timings = []
-    with ThreadPoolExecutor(clients) as pool:
-        prepared = list(pool.map(prepare, candidates, candidates.values()))
-        for layout_id, (store, folders) in zip(candidates, prepared):
-            time_probe = partial(_time_probe, store, StructType.fromDDL(WORKLOAD_COLUMNS), folders)
-            timings += [(layout_id, *timing) for timing in pool.map(time_probe, workload)]
+    with dataset.new_version("benchmark") as version:
+        root = dataset.path("layouts", version)
+        _write_layouts(filter_half_open(points, region).drop(*TILE_KEYS), layouts, root)
+        searches = materialize(_search(probes, layouts, root))
+        steps = _read(searches, probes).unionByName(searches.drop("files"), allowMissingColumns=True).fillna(0)
+        sums = (F.sum(name).alias(name) for name in steps.drop(*_QUERY).columns)
+        dataset.write("timings", version, steps.groupBy(*_QUERY).agg(*sums))
 
-    saved = Dataset(spark, out_dir).save(timings=spark.createDataFrame(timings, _TIMINGS)).read("timings")
     extract, refine = F.col("extract_seconds"), F.col("refine_seconds")
-    return saved.groupBy("layout_id").agg(
+    medians = dataset.read("timings").groupBy("layout_id").agg(
         F.count("*").alias("n_probes"),
-        *(F.sum(name).alias(name) for name in ("partitions_read", "rows_read", "rows_kept")),
+        *(F.sum(name).alias(name) for name in _COUNTS),
         F.median(extract).alias("median_extract_seconds"),
         F.median(refine).alias("median_refine_seconds"),
         F.median(extract + refine).alias("median_total_seconds"),
     )
+    return layout_ids(dataset.spark, layouts).join(medians, "layout_id", "left").fillna(0, ["n_probes", *_COUNTS])
 
 
-def _folders_by_probe(store: PointStore, layout_id: int, probes: DataFrame) -> dict[int, list[Row]]:
-    layout = store.layout
-    keys = {"layout_id": F.lit(layout_id), "period": layout.stored_period(), **dict(zip(CELL, layout.stored_cell()))}
-    reads = partitions_read(store.index().withColumns(keys), probe_cells(probes, {layout_id: layout}))
-    return dict(reads.groupBy("probe_id").agg(F.collect_list(F.struct("version", "dir", "n_points"))).collect())
-
-
-def _time_probe(store: PointStore, schema: StructType, folders_by_probe: dict[int, list[Row]], probe: Row) -> tuple:
-    folders = folders_by_probe.get(probe.probe_id, [])
-    if not folders:
-        return probe.probe_id, 0, 0, 0, 0.0, 0.0
-    radius = term(probe.radius_deg)
-    in_disc = f"{squared_distance('longitude', 'latitude', probe.lon, probe.lat)} <= {radius} * {radius}"
-    in_time = f"delta_time > {term(probe.start_ts)} AND delta_time < {term(probe.end_ts)}"
-    tasks = math.ceil(sum(folder.n_points for folder in folders) / ROWS_PER_TASK)
-
-    started = time.perf_counter()
-    rows = store.read_folders([(folder.version, folder.dir) for folder in folders], schema).coalesce(tasks).persist()
-    try:
-        n_read = _consume(rows)
-        extracted = time.perf_counter()
-        n_kept = _consume(rows.where(f"{in_disc} AND {in_time}"))
-        return probe.probe_id, len(folders), n_read, n_kept, extracted - started, time.perf_counter() - extracted
-    finally:
-        rows.unpersist()
-
-
-def _consume(rows: DataFrame) -> int:
-    """Produce every row and column, and count the rows without the extra stage that ``count`` takes."""
-    seen = Observation()
-    rows.observe(seen, F.expr("count(*) AS rows")).write.format("noop").mode("append").save()
-    return seen.get["rows"]
+def _write_layouts(points: DataFrame, layouts: Layouts, root: str) -> None:
+    """Folders spell cell indexes and not corners, so that any cell size can be stored."""
+    named, grid = (F.format_string(pattern, "cell_y", "cell_x") for pattern in ("tile=%d_%d", "row=%d/column=%d"))
+    folder = F.format_string("%d/%s/period=%d", "layout_id", F.when(F.col("named"), named).otherwise(grid), "period")
+    write_folders(cluster(assign_partitions(points, layouts), PARTITION), folder, points.columns, root)
+
+
+def _search(probes: DataFrame, layouts: Layouts, root_uri: str) -> DataFrame:
+    """One timed search for each layout, probe and row of cells. Named tiles are opened, and grid rows listed."""
+
+    def search(rows: pa.Array) -> pa.Array:
+        files, root = task_filesystem(root_uri)
+        return pa.array([_search_row(files, f"{root}/{row['layout_id']}", row) for row in rows.to_pylist()], _SEARCH)
+
+    cells = probe_cells(probes, layouts).where("read")
+    rows = cells.groupBy(*_QUERY, "named", "cell_y", "first_period", "last_period")
+    rows = spread(rows.agg(F.min("cell_x").alias("first_x"), F.max("cell_x").alias("last_x")), *_QUERY, "cell_y")
+    found = F.arrow_udf(search, "files array<string>, partitions_read long, extract_seconds double")(F.struct("*"))
+    files = F.transform("found.files", lambda path: F.concat(F.lit(f"{root_uri}/"), "layout_id", path))
+    return rows.withColumn("found", found).select(
+        *_QUERY, files.alias("files"), "found.partitions_read", "found.extract_seconds"
+    )
+
+
+def _search_row(files: pafs.FileSystem, root: str, row: dict) -> tuple[list[str], int, float]:
+    def children(folders: Iterable[str]) -> list[str]:
+        listings = (files.get_file_info(pafs.FileSelector(folder, allow_not_found=True)) for folder in folders)
+        return [info.path for info in chain.from_iterable(listings)]
+
+    def keyed_between(folders: list[str], first: int, last: int) -> list[str]:
+        return [folder for folder in folders if first <= int(folder.rpartition("=")[2]) <= last]
+
+    started = perf_counter()
+    if row["named"]:
+        cells = [f"{root}/tile={row['cell_y']}_{x}" for x in range(row["first_x"], row["last_x"] + 1)]
+    else:
+        cells = keyed_between(children([f"{root}/row={row['cell_y']}"]), row["first_x"], row["last_x"])
+    partitions = keyed_between(children(cells), row["first_period"], row["last_period"])
+    return [path.removeprefix(root) for path in children(partitions)], len(partitions), perf_counter() - started
+
+
+def _read(searches: DataFrame, probes: DataFrame) -> DataFrame:
+    """One timed read for each file that a probe has found."""
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield pa.RecordBatch.from_pylist([_read_file(row) for row in batch.to_pylist()])
+
+    offsets = {bound: F.unix_micros(bound) / 1e6 - EPOCH_SECONDS for bound in ("start_ts", "end_ts")}
+    wanted = searches.select(*_QUERY, "files").join(probes.withColumns(offsets), "probe_id")
+    return spread(wanted.withColumn("uri", F.explode("files")).drop("files"), "probe_id", "uri").mapInArrow(read, _READ)
+
+
+def _read_file(probe: dict) -> dict:
+    rows_read = rows_kept = 0
+    refining, (files, path), started = 0.0, task_filesystem(probe["uri"]), perf_counter()
+    with pq.ParquetFile(path, filesystem=files) as file:
+        for batch in file.iter_batches(use_threads=False):
+            loaded = perf_counter()
+            x, y, seconds = (batch[name].to_numpy() for name in ("longitude", "latitude", "delta_time"))
+            in_disc = (x - probe["lon"]) ** 2 + (y - probe["lat"]) ** 2 <= probe["radius_deg"] ** 2
+            rows_read += len(batch)
+            rows_kept += len(batch.filter(in_disc & (seconds > probe["start_ts"]) & (seconds < probe["end_ts"])))
+            refining += perf_counter() - loaded
+    seconds = {"extract_seconds": perf_counter() - started - refining, "refine_seconds": refining}
+    return {name: probe[name] for name in _QUERY} | {"rows_read": rows_read, "rows_kept": rows_kept} | seconds

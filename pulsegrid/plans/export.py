@@ -1,37 +1,35 @@
 """Downloads: box subsets and whole tiles, for one region or for a table of areas.
 
-The source is a tiled ``PointStore``, of which only the needed folders are listed, or any DataFrame of points
-with the tile keys.
+The source is a tiled ``PointStore`` or a ``TileTree``, of which only the needed folders are opened, or any
+DataFrame of points with the tile keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pulsegrid.functions.columns import row_digest
 from pulsegrid.functions.grid import TILE_KEYS
-from pulsegrid.functions.names import export_name, folder_name
+from pulsegrid.functions.names import export_name
 from pulsegrid.functions.time import MISSION_YEARS
 from pulsegrid.operators.areas import parse_areas
 from pulsegrid.operators.filters import Columns, resolve_columns, union_selections
 from pulsegrid.operators.subsets import area_subsets, bbox_query
-from pulsegrid.operators.tiles import (
-    CONFIRMATION_POINTS,
-    build_tile_index,
-    tile_query,
-    tiles_by_geometry,
-    total_by_tile,
-)
+from pulsegrid.operators.tiles import CONFIRMATION_POINTS, MAX_TILE_YEARS, tile_query, tiles_by_geometry, total_by_tile
 from pulsegrid.region import Region
 from pulsegrid.sources.dataset import Dataset, cluster, spatial_order
-from pulsegrid.sources.store import MAX_FOLDERS_PER_READ, PointStore, Source
+from pulsegrid.sources.store import PointStore, Source, entry_path, read_tiles, tile_index
 from pulsegrid.staging import collect_bounded, materialize
 
 # A whole-tile export commits after about this many points, which is the most that a stop can cost.
 POINTS_PER_COMMIT = 5_000_000_000
 
+TileYear = tuple[int, int, int]
+
 
 class ConfirmationRequired(RuntimeError):
     """A whole-tile export is larger than the limit, and was not confirmed."""
@@ -42,7 +40,7 @@ def export_subset(
 ) -> DataFrame:
     """Export the undecoded rows in a region's envelope from the tiles it touches, and read them back as one table."""
     years = list(years)
-    points = source.read(tile_query(source.index(), region, years)) if isinstance(source, PointStore) else source
+    points = source if isinstance(source, DataFrame) else source.read(tile_query(source.index(), region, years))
     return write_export(bbox_query(points, region, years, "all"), out_dir, columns)
 
 
@@ -69,49 +67,77 @@ def scan_exports(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     return union_selections(*exports)
 
 
-def export_tiles(
+def export_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The folders from which any Parquet reader gets exactly an export's current rows."""
+    dataset = Dataset(spark, folder)
+    if not dataset.has("index"):
+        return [dataset.path("data", dataset.latest())]
+    paths = dataset.read("index").select(entry_path(dataset))
+    return sorted(row.path for row in collect_bounded(paths, MAX_TILE_YEARS, "tile-years"))
+
+
+def export_selection(
     source: Source,
-    region: Region,
+    selection: DataFrame,
     out_dir: str,
-    years: Iterable[int] = MISSION_YEARS,
     confirmed: bool = False,
     limit: int = CONFIRMATION_POINTS,
     points_per_commit: int = POINTS_PER_COMMIT,
 ) -> DataFrame:
-    """Export whole the tile-years that a region touches, and report each with the count that was read back.
+    """Make a folder hold exactly the tile-years of a ``selection``, which is any table of the source's index rows.
 
-    Above ``limit`` points nothing is written unless ``confirmed``. Tile-years that the folder already holds with
-    the right count are skipped, so running again after a stop finishes the export.
-    """
-    keys, folder = list(TILE_KEYS), folder_name(TILE_KEYS)
+    Above ``limit`` points nothing is written unless ``confirmed``. A tile-year that the folder already holds
+    with the very same rows is left untouched, so running again after a stop finishes the export.
 
-    def counts(index: DataFrame) -> dict[str, int]:
-        return dict(collect_bounded(index.select(folder, "n_points"), MAX_FOLDERS_PER_READ, "tile-years"))
-
-    source = source if isinstance(source, PointStore) else source.where(region.near_tile())
-    index = _tile_index(source)
-    wanted = counts(tile_query(index, region, years))
+    Each tile-year of this or the earlier export is reported with its ``action``: added, replaced, kept or
+    dropped; and unless dropped, with the ``n_points`` read back and the ``path`` of its Parquet files.
+    """
+    spark, keys = selection.sparkSession, list(TILE_KEYS)
+    if isinstance(source, DataFrame):
+        wanted = _sizes(selection.dropDuplicates(keys))
+    else:
+        wanted = _sizes(source.index().join(selection, keys, "left_semi"))
     total = sum(wanted.values())
     if total > limit and not confirmed:
         raise ConfirmationRequired(f"The {len(wanted)} selected tile-years hold {total:,} points; confirm to export.")
 
-    export = PointStore(index.sparkSession, out_dir)
-    done = counts(export.index()) if export.exists() else {}
-    pending = {name: points for name, points in wanted.items() if done.get(name) != points}
-    if pending or not export.exists():
-        for names in _batches(pending, points_per_commit):
-            in_batch = folder.isin(names)
-            stored = isinstance(source, PointStore)
-            rows = source.read(source.index().where(in_batch)) if stored else source.where(in_batch)
-            export.replace(in_batch, rows, "export")
-
-    exported = export.index().where(folder.isin(list(wanted)))
-    return exported.select(
-        *keys,
-        export_name("tile", keys).alias("export_name"),
+    export = PointStore(spark, out_dir)
+    earlier = _sizes(export.index()) if export.exists() else {}
+    kept = _unchanged(source, export, wanted.keys() & earlier.keys())
+    dropped = earlier.keys() - wanted.keys()
+    if dropped or kept != wanted.keys() or not export.exists():
+        for batch in _batches({key: size for key, size in wanted.items() if key not in kept}, points_per_commit):
+            rows = read_tiles(source, _key_table(spark, batch))
+            export.replace(_key_table(spark, [*batch, *dropped]), rows, "export")
+
+    actions = {key: "replaced" if key in earlier else "added" for key in wanted}
+    actions |= dict.fromkeys(kept, "kept") | dict.fromkeys(dropped, "dropped")
+    current = export.index().select(*keys, "n_points", entry_path(export.dataset))
+    return _key_table(spark, actions, action=pa.array(actions.values(), pa.string())).join(current, keys, "left")
+
+
+def export_tiles(
+    source: Source,
+    region: Region,
+    out_dir: str,
+    years: Iterable[int] = MISSION_YEARS,
+    confirmed: bool = False,
+    limit: int = CONFIRMATION_POINTS,
+    points_per_commit: int = POINTS_PER_COMMIT,
+) -> DataFrame:
+    """Export the tile-years that a region touches, as ``export_selection`` does, and report each with its count."""
+    source = source.where(region.near_tile()) if isinstance(source, DataFrame) else source
+    report = export_selection(
+        source, tile_query(tile_index(source), region, years), out_dir, confirmed, limit, points_per_commit
+    )
+    # The window holds one row per tile-year.
+    total = F.sum("n_points").over(Window.partitionBy())
+    return report.where("action != 'dropped'").select(
+        *TILE_KEYS,
+        export_name("tile", TILE_KEYS).alias("export_name"),
         "n_points",
-        F.lit(total).cast("bigint").alias("total_points"),
-        F.lit(total > limit).alias("needs_confirmation"),
+        total.alias("total_points"),
+        (total > limit).alias("needs_confirmation"),
     )
 
 
@@ -123,8 +149,8 @@ def export_area_subsets(source: Source, areas: DataFrame, out_dir: str, columns:
     """
     keys = ["area_id", *TILE_KEYS]
     parsed, usable = materialize(parse_areas(areas)), F.col("status") == "ok"
-    selection = materialize(tiles_by_geometry(_tile_index(source), parsed.where(usable)))
-    points = source.read_partitions(selection) if isinstance(source, PointStore) else source
+    selection = materialize(tiles_by_geometry(tile_index(source), parsed.where(usable)))
+    points = read_tiles(source, selection)
     chosen = dict.fromkeys(["area_id", *resolve_columns(points.columns, columns), "shotnumber", *TILE_KEYS])
     dataset = Dataset(areas.sparkSession, out_dir).save(
         "export",
@@ -139,17 +165,34 @@ def export_area_subsets(source: Source, areas: DataFrame, out_dir: str, columns:
     return selection.select(*keys).join(written, keys, "left").fillna({"n_points": 0})
 
 
-def _tile_index(source: Source) -> DataFrame:
-    # Stored first, or the optimizer would move a test of tiles below the count and run it for every point.
-    return total_by_tile(source.index()) if isinstance(source, PointStore) else materialize(build_tile_index(source))
+def _sizes(index: DataFrame) -> dict[TileYear, int]:
+    rows = collect_bounded(total_by_tile(index), MAX_TILE_YEARS, "tile-years")
+    return {tuple(keys): n_points for *keys, n_points in rows}
+
+
+def _key_table(spark: SparkSession, tile_years: Collection[TileYear], **more: pa.Array) -> DataFrame:
+    keys = {name: pa.array([key[place] for key in tile_years], pa.int16()) for place, name in enumerate(TILE_KEYS)}
+    return spark.createDataFrame(pa.table(keys | more))
+
+
+def _unchanged(source: Source, export: PointStore, candidates: set[TileYear]) -> set[TileYear]:
+    """The tile-years in which the source and the export have the same rows. Only their digests are shuffled."""
+    if not candidates:
+        return set()
+    tiles = _key_table(export.dataset.spark, candidates)
+    ours, theirs = read_tiles(source, tiles), export.read_partitions(tiles)
+    if ours.dtypes != theirs.dtypes:
+        return set()
+    ours, theirs = (rows.groupBy(*TILE_KEYS).agg(F.sum(row_digest(rows.columns))) for rows in (ours, theirs))
+    return set(map(tuple, ours.intersect(theirs).select(*TILE_KEYS).collect()))
 
 
-def _batches(sizes: dict[str, int], size_per_batch: int) -> list[list[str]]:
+def _batches(sizes: dict[TileYear, int], size_per_batch: int) -> list[list[TileYear]]:
     batches, room = [[]], size_per_batch
-    for name, size in sorted(sizes.items()):
+    for key, size in sorted(sizes.items()):
         if room <= 0:
             batches.append([])
             room = size_per_batch
-        batches[-1].append(name)
+        batches[-1].append(key)
         room -= size
     return batches

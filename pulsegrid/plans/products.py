@@ -19,7 +19,7 @@ def write_overviews(points: DataFrame, out_dir: str, max_points: int = rasters.O
     described = stored.groupBy("object_name", "width", "height").agg(
         F.sum("n_burned").alias("n_sampled"), F.sum(F.size("pixels")).alias("n_pixels"), F.count("*").alias("n_blocks")
     )
-    return described.join(files, "object_name").select(
+    return described.join(files.table, "object_name").select(
         "object_name", "n_points", "n_sampled", "width", "height", "n_pixels", "n_blocks"
     )
 

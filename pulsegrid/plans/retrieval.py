@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import logging
 import math
-from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,14 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulsegrid.functions.geometry import WORLD, Box, boxes_meet, is_radius
-from pulsegrid.functions.time import MISSION_END, MISSION_START, Instant, as_utc
+from pulsegrid.functions.time import MISSION_END, MISSION_START, Instant, as_utc, month_start
 from pulsegrid.operators.filters import Columns, filter_half_open, filter_time_range, select_columns
 from pulsegrid.operators.items import search_items
 from pulsegrid.operators.polygons import clip_polygon
 from pulsegrid.operators.proximity import points_in_probes
 from pulsegrid.operators.values import rescale_fixed
 from pulsegrid.region import Region
-from pulsegrid.sources.store import PointStore, Source
+from pulsegrid.sources.store import Source
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +46,7 @@ def retrieve(
     tiles = Box(west, south, east + 1, north + 1)
     first = after = None
     if start is not None or end is not None:
-        first, after = _month_start(start or MISSION_START, 0), _month_start(end or MISSION_END, 1)
+        first, after = month_start(start or MISSION_START), month_start(end or MISSION_END, 1)
     points = filter_half_open(_overlapping(source, tiles, first, after), tiles)
     points = filter_time_range(filter_time_range(points, start=first, inclusive=True), end=after)
     return rescale_fixed(select_columns(points, columns))
@@ -69,15 +68,15 @@ def select_polygon(
 
 def select_discs(source: Source, probes: DataFrame) -> DataFrame:
     """Exactly the shots in each probe's disc and time range, with its ``probe_id``, in one pass for all probes."""
-    if isinstance(source, PointStore):
+    if not isinstance(source, DataFrame):
         on_globe = Box.around("lon", "lat", "radius_deg").clamped_into(WORLD)
         boxes = probes.where(is_radius("radius_deg")).withColumns({"area_id": F.col("probe_id"), **on_globe.named()})
-        source = source.read(search_items(source.index(), boxes).select("version", "dir").distinct())
+        source = source.read(search_items(source.index(), boxes).drop("area_id").distinct())
     return points_in_probes(source, probes)
 
 
 def _overlapping(source: Source, box: Box, start: Instant | None, end: Instant | None) -> DataFrame:
-    if not isinstance(source, PointStore):
+    if isinstance(source, DataFrame):
         return source
     entries = source.index().where(boxes_meet(Box.of_columns(), box))
     if start is not None:
@@ -85,9 +84,3 @@ def _overlapping(source: Source, box: Box, start: Instant | None, end: Instant |
     if end is not None:
         entries = entries.where(F.col("start_time") <= as_utc(end))
     return source.read(entries)
-
-
-def _month_start(instant: Instant, months_later: int) -> datetime:
-    moment = as_utc(instant)
-    year, month = divmod(moment.year * 12 + moment.month - 1 + months_later, 12)
-    return datetime(year, month + 1, 1, tzinfo=moment.tzinfo)

@@ -10,9 +10,13 @@ from pulsegrid.operators import items
 from pulsegrid.operators.areas import usable_areas
 from pulsegrid.plans import catalog
 from pulsegrid.session import scratch_folder
+from pulsegrid.sources.dictionary import load_fields
+from pulsegrid.sources.stac import Collection, Provider
 from pulsegrid.sources.tables import read_table
 
 EDITION = Edition(prefix="lidar/ard/level2/points_v2/", suffix="shots.parquet", base_url="https://store.example/")
+PUBLISHER = Provider(description="Point store host", url="https://store.example/")
+EXTENSION = "https://store.example/schema.json"
 
 _ITEM = ("object_name", "item_id", "asset_key", "href", "size_bytes", "n_points", "start_time", "end_time", *BOUNDS)
 _FOOTPRINT = ("west", "south", "east", "north")
@@ -40,6 +44,15 @@ def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select(*_ITEM, *_FOOTPRINT)
 
 
+def publish_item_overviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the catalog for map clients, with a GeoTIFF of all points beside each item, and describe the files."""
+    folder = scratch_folder(spark, "catalog")
+    described = load_fields(read_table(spark, data_dir, "field_specs"))
+    collection = Collection(provider=PUBLISHER, extensions=(EXTENSION,), columns=tuple(described))
+    catalog.build_catalog(*_listing_and_points(spark, data_dir), EDITION, folder, collection, overview_points=None)
+    return catalog.describe_item_overviews(spark, folder)
+
+
 def collection_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection's totals and its extent in space and time."""
     return items.collection_extent(_items(spark, data_dir))
@@ -47,7 +60,8 @@ def collection_extent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overview_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the GeoJSON overview of the items, and return its features as read back."""
-    return catalog.publish_overview(_items(spark, data_dir), scratch_folder(spark, "overview")).drop("platform")
+    features = catalog.publish_overview(_items(spark, data_dir), scratch_folder(spark, "overview"))
+    return features.drop("platform", "extension")
 
 
 def search_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pulsegrid.queries.common_sql import AREAS, DATA_FILE, FILE_STATISTICS
+from pulsegrid.queries.rasters_sql import BURNED_PIXELS
 
 _ITEM_ID = "split_part(array_to_string(split(object_name, '/')[5:], '_'), '.', 1)"
 
@@ -29,6 +30,16 @@ SELECT object_name, {_ITEM_ID} AS item_id, split_part(object_name, '/', 4) AS as
 FROM bucket_objects JOIN ({FILE_STATISTICS}) USING (object_name) WHERE {DATA_FILE}
 """
 
+ITEM_RASTERS = f"""
+SELECT object_name, IF(strlen(item_id) <= 242, 'overview_' || item_id || '.tif', 'overview.tif') AS file_name,
+       width, height, x0, y1,
+       (xmax + 1e-2 - x0) / width AS pixel_width, (y1 - (ymin - 1e-2)) / height AS pixel_height,
+       count(*) FILTER (value <> 0) AS n_pixels, sum(value)::BIGINT AS value_sum,
+       'https://store.example/schema.json' AS extension, 'https://store.example/' AS provider_url,
+       'Point store host' AS provider_description
+FROM ({ITEMS}) JOIN ({BURNED_PIXELS}) USING (object_name) GROUP BY ALL
+"""
+
 COLLECTION_EXTENT = f"""
 SELECT count(*) AS n_items, coalesce(sum(size_bytes), 0)::BIGINT AS size_bytes,
        coalesce(sum(n_points), 0)::BIGINT AS n_points,

@@ -122,7 +122,8 @@ def fits(name: str) -> str:
 
 def encoded(name: str) -> str:
     field = PUBLISHED_FIELDS[name]
-    return name if field.nodata is None else f"coalesce({_code(name)}, {spec(name, 'nodata')})::{field.spark_type}"
+    code = f"coalesce({_code(name)}, {spec(name, 'nodata')})"
+    return name if field.nodata is None else f"TRY_CAST({code} AS {field.spark_type})"
 
 
 def contained(candidates: str) -> str:

@@ -11,8 +11,6 @@ from pulsegrid.queries.stores import STUDY_REGION
 from pulsegrid.session import scratch_folder
 from pulsegrid.sources.tables import read_table
 
-BENCHMARK_CLIENTS = 8
-
 
 def layout_partition_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many partitions each candidate layout would make, and how uneven they would be."""
@@ -32,10 +30,9 @@ def layout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layout_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the study region in every layout, and time the workload on each with eight clients at once."""
+    """Write the study region in every layout, and time the workload on each."""
     shots, probes = read_table(spark, data_dir, "shots"), read_table(spark, data_dir, "probes")
-    folder = scratch_folder(spark, "benchmark")
-    return benchmark_layouts(shots, _layouts(spark, data_dir), probes, STUDY_REGION, folder, BENCHMARK_CLIENTS)
+    return benchmark_layouts(shots, _layouts(spark, data_dir), probes, STUDY_REGION, scratch_folder(spark, "benchmark"))
 
 
 def quadtree_layout(spark: SparkSession, data_dir: str) -> DataFrame:

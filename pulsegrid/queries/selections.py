@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.columns import all_of
-from pulsegrid.functions.measures import decoded, is_storable
+from pulsegrid.functions.measures import decoded
 from pulsegrid.functions.time import shot_time
 from pulsegrid.operators import filters, polygons, values
 from pulsegrid.queries.downloads import BOW_TIE, MERIDIAN_BOX, SQUARE
 from pulsegrid.sources import tables
 from pulsegrid.sources.dictionary import load_fields
-from pulsegrid.sources.schemas import RAW_CANOPY_MEASURES
 from pulsegrid.sources.tables import read_table, table_path
 
 _BRIEF = ("shotnumber", "delta_time", "longitude", "latitude", "rh95", "cover")
@@ -91,10 +89,9 @@ def rescale_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quantize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw canopy rows whose measures all fit their storage types, encoded."""
+    """Every raw canopy row encoded, with the names of the measures that overflow their storage types."""
     fields = load_fields(read_table(spark, data_dir, "field_specs"))
-    storable = all_of(is_storable(name, fields[name]) for name in RAW_CANOPY_MEASURES if name in fields)
-    return values.quantize(read_table(spark, data_dir, "raw_canopy").where(storable), fields)
+    return values.quantize_with_status(read_table(spark, data_dir, "raw_canopy"), fields)
 
 
 def make_points(spark: SparkSession, data_dir: str) -> DataFrame:

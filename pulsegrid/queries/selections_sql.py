@@ -46,8 +46,10 @@ FROM (SELECT {", ".join(REDUCED_COLUMNS)} FROM shots)
 """
 
 ENCODED_CANOPY = f"""
-WITH fitting AS MATERIALIZED (SELECT * FROM raw_canopy WHERE {" AND ".join(map(fits, RAW_CANOPY_MEASURES))})
-SELECT * REPLACE ({", ".join(f"{encoded(name)} AS {name}" for name in RAW_CANOPY_MEASURES)}) FROM fitting
+SELECT * REPLACE ({", ".join(f"IF({fits(name)}, {encoded(name)}, NULL) AS {name}" for name in RAW_CANOPY_MEASURES)}),
+       nullif(concat_ws(',', {", ".join(f"IF({fits(name)}, NULL, '{name}')" for name in RAW_CANOPY_MEASURES)}), '')
+         AS overflow
+FROM raw_canopy
 """
 
 

@@ -67,7 +67,7 @@ def stream_overpasses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group arriving shots into the instrument's overpasses of each tile."""
     folder = scratch_folder(spark, "overpasses")
     shots.group_overpasses(_stream(spark, data_dir, "shots"), folder).awaitTermination()
-    return Dataset(spark, folder).read("overpasses")
+    return shots.overpass_table(spark, folder).read()
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

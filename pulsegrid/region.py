@@ -9,12 +9,13 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.geojson import FEWEST_POSITIONS, NESTING, POLYGON_KINDS, SRID
-from pulsegrid.functions.geometry import WORLD, Box, Edge, meets
-from pulsegrid.functions.grid import TILE_BOX, TILE_DEGREES
+from pulsegrid.functions.geometry import WORLD, Box, Edge, edges_in_band, meets
+from pulsegrid.functions.grid import TILE_BOX, TILE_DEGREES, has_keys
+from pulsegrid.staging import with_evaluated
 
 # Points and lines have no width, so their envelope is widened by this much before it is covered with cells.
 THIN_MARGIN = 1e-10
@@ -87,20 +88,30 @@ class Region:
         text = json.dumps([[edge._asdict() for edge in edges] for edges in self.parts])
         return f"from_json('{text}', 'array<array<struct<x1: double, y1: double, x2: double, y2: double>>>')"
 
-    def selects_tile(self) -> Column:
-        """Whether the tile in ``lon`` and ``lat`` touches the region. It reads only keys, so it prunes folders."""
+    def selects_tile(self, spark: SparkSession) -> Column:
+        """Whether the tile in ``lon`` and ``lat`` touches the region, as comparisons of keys that reach the scan.
+
+        The geometry is tested once for each whole-degree corner near it. The globe has 68,000 of those.
+        """
         if self.kind == "PointList":
-            corners = sorted({(_corner(edge.x1), _corner(edge.y1)) for edge in self.parts[0]})
-            return F.concat_ws(",", "lon", "lat").isin([f"{west},{south}" for west, south in corners])
+            return has_keys(("lon", "lat"), {(_corner(edge.x1), _corner(edge.y1)) for edge in self.parts[0]})
         if self == Region.box(*self.envelope):
             return self.near_tile()
-        return self.near_tile() & F.expr(meets(self.parts_sql(), str(self.filled), TILE_BOX))
+        west, south, east, north = self._near_corners()
+        rows = spark.range(south, north + 1).toDF("lat")
+        rows = with_evaluated(rows, "band", edges_in_band(self.parts_sql(), TILE_BOX.ymin, TILE_BOX.ymax))
+        corners = rows.withColumn("lon", F.explode(F.sequence(F.lit(west), F.lit(east))))
+        touched = corners.where(meets("band", str(self.filled), TILE_BOX)).select("lon", "lat")
+        return has_keys(touched.columns, touched.collect())
 
     def near_tile(self) -> Column:
         """Whether the tile in ``lon`` and ``lat`` touches the region's envelope."""
+        west, south, east, north = self._near_corners()
+        return F.col("lon").between(west, east) & F.col("lat").between(south, north)
+
+    def _near_corners(self) -> Box:
         west, south, east, north = self.envelope
-        in_columns = F.col("lon").between(math.ceil(west) - TILE_DEGREES, math.floor(east))
-        return in_columns & F.col("lat").between(math.ceil(south) - TILE_DEGREES, math.floor(north))
+        return Box(math.ceil(west) - TILE_DEGREES, math.ceil(south) - TILE_DEGREES, math.floor(east), math.floor(north))
 
 
 def _corner(coordinate: float) -> int:

@@ -8,6 +8,7 @@ unmarked version that nobody reads, and the last good version stays in service.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -24,7 +25,7 @@ MAX_ROWS_PER_FILE = 4_000_000
 _MARKERS = "_versions"
 
 # Creating files costs more than their bytes suggest, so even a small write should use all cores.
-_FOLDER_SETTINGS = {**CODEGEN_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+FOLDER_SETTINGS = {**CODEGEN_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 
 def cluster(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str] = ()) -> DataFrame:
@@ -44,28 +45,29 @@ class Dataset:
         self.spark = spark
         self.folder = Folder(spark, root)
 
-    def commits(self) -> dict[int, str]:
-        """The label of every complete version."""
-        markers = (name.split(".", 2) for name in self.folder.names(_MARKERS))
-        return {int(number): label[0] for number, state, *label in markers if state == "committed"}
+    def history(self) -> Iterator[tuple[int, str]]:
+        """The number and label of each complete version, newest first. Markers are read only as far as needed."""
+        for version in range(self._last_started(), 0, -1):
+            if self.folder.exists(f"{_MARKERS}/{version}.committed"):
+                yield version, self.folder.read(f"{_MARKERS}/{version}.started")
+
+    def exists(self) -> bool:
+        return any(self.history())
 
     def latest(self) -> int:
-        commits = self.commits()
-        if not commits:
-            raise FileNotFoundError(f"No complete version under {self.folder.uri}.")
-        return max(commits)
+        for version, _ in self.history():
+            return version
+        raise FileNotFoundError(f"No complete version under {self.folder.uri}.")
 
     @contextmanager
     def new_version(self, label: str = "run") -> Iterator[int]:
         """Reserve the next version number, and commit it if the block ends without an error."""
-        known = self.commits()
-        numbers = (name.partition(".")[0] for name in self.folder.names(_MARKERS))
-        version = 1 + max((int(number) for number in numbers if number.isdigit()), default=0)
-        self.folder.create(f"{_MARKERS}/{version}.started")
+        known, version = next(self.history(), None), self._last_started() + 1
+        self.folder.create(f"{_MARKERS}/{version}.started", label)
         yield version
-        if self.commits() != known:
+        if next(self.history(), None) != known:
             raise RuntimeError(f"Another job changed {self.folder.uri} meanwhile; run this one again.")
-        self.folder.create(f"{_MARKERS}/{version}.committed.{label}")
+        self.folder.create(f"{_MARKERS}/{version}.committed")
 
     def path(self, table: str, version: int) -> str:
         return f"{self.folder.uri}/{table}/version={version}"
@@ -75,7 +77,7 @@ class Dataset:
     ) -> None:
         """Write one table of a version, in ``key=value`` folders if asked. ``hidden`` keys are not read back."""
         writer = rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*folders)
-        with scoped_settings(rows.sparkSession, _FOLDER_SETTINGS if folders else CODEGEN_SETTINGS):
+        with scoped_settings(rows.sparkSession, FOLDER_SETTINGS if folders else CODEGEN_SETTINGS):
             writer.parquet(self.path(table, version))
         self.declare(table, version, rows.drop(*hidden).schema)
 
@@ -104,13 +106,22 @@ class Dataset:
 
     def read_history(self, table: str) -> DataFrame:
         """What all complete versions wrote to a table without key folders, such as a quarantine."""
-        commits = self.commits()
-        written = (int(name.removeprefix("version=")) for name in self.folder.names(table))
-        versions = sorted(version for version in written if version in commits)
+        versions = [version for version, _ in self.history() if self.folder.exists(_schema_file(table, version))]
         if not versions:
             raise FileNotFoundError(f"No table {table!r} under {self.folder.uri}.")
         paths = (self.path(table, version) for version in versions)
-        return scan(self.spark, self.schema(table, versions[-1]), *paths)
+        return scan(self.spark, self.schema(table, versions[0]), *paths)
+
+    def _last_started(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last, however long the history is."""
+
+        def is_unused(version: int) -> bool:
+            return not self.folder.exists(f"{_MARKERS}/{version}.started")
+
+        unused = 1
+        while not is_unused(unused):
+            unused *= 2
+        return bisect_left(range(unused), True, lo=unused // 2 + 1, key=is_unused) - 1
 
 
 def _schema_file(table: str, version: int) -> str:

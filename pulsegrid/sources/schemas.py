@@ -20,6 +20,7 @@ RAW_CANOPY = f"{_DELIVERY}, " + ", ".join(
 GEO_FILE = "shotnumber bigint, delta_time bigint, longitude double, latitude double, rh95 smallint, geometry binary"
 GEO_POINTS = f"object_name string, {GEO_FILE}"
 BUCKET_OBJECTS = "object_name string, size_bytes bigint, modified_at timestamp"
+BUCKET_FILES = "object_name string, content binary"
 AREAS = (
     "area_id bigint, label string, srid int, geojson string, years array<smallint>, "
     "start_ts timestamp, end_ts timestamp"
@@ -40,6 +41,7 @@ TABLES = {
     "raw_canopy": RAW_CANOPY,
     "geo_points": GEO_POINTS,
     "bucket_objects": BUCKET_OBJECTS,
+    "bucket_files": BUCKET_FILES,
     "areas": AREAS,
     "sites": SITES,
     "field_specs": FIELD_SPECS,

@@ -6,23 +6,21 @@ folders that remain, and an update writes only the partitions it changes and a n
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from pulsegrid.functions.columns import fails
 from pulsegrid.functions.geometry import extent
 from pulsegrid.functions.grid import is_placed
 from pulsegrid.functions.names import folder_name
 from pulsegrid.functions.time import shot_time
 from pulsegrid.layout import YEARLY_TILES, Layout
+from pulsegrid.operators.tiles import build_tile_index, points_in_tiles, total_by_tile
 from pulsegrid.sources.dataset import Dataset, cluster, spatial_order
-from pulsegrid.sources.tables import scan
-from pulsegrid.staging import collect_bounded
-
-MAX_FOLDERS_PER_READ = 2_000_000
+from pulsegrid.sources.tables import MAX_PATHS_PER_READ, scan
+from pulsegrid.sources.tree import TileTree
+from pulsegrid.staging import collect_bounded, materialize
 
 SideTable = DataFrame | Callable[[DataFrame], DataFrame]
 
@@ -32,15 +30,25 @@ class IndexedTable:
 
     The writing methods take further tables as keyword arguments, such as a quarantine or a report, and commit
     them together with the rows. Such a table may be a function of the rows as they were written.
+
+    Each entry records its folder's ``span``: the least value of one column and the greatest of another. By
+    default that is its range of shot numbers.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], order: Sequence[Column | str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        order: Sequence[Column | str] = (),
+        span: tuple[str, str] = ("shotnumber", "shotnumber"),
+    ):
         self.dataset = Dataset(spark, root)
         self.keys = list(keys)
-        self._order = order
+        self._order, self._span = order, span
 
     def exists(self) -> bool:
-        return bool(self.dataset.commits())
+        return self.dataset.exists()
 
     def index(self) -> DataFrame:
         """One entry per live folder: its keys, ``version``, ``dir`` and statistics."""
@@ -49,18 +57,21 @@ class IndexedTable:
     def read(self, entries: DataFrame | None = None) -> DataFrame:
         """The rows of some index entries, by default of all."""
         folders = (self.index() if entries is None else entries).select("version", "dir")
-        return self.read_folders(collect_bounded(folders, MAX_FOLDERS_PER_READ, "folders in one read"))
+        folders = collect_bounded(folders, MAX_PATHS_PER_READ, "folders in one read")
+        dataset = self.dataset
+        paths = sorted({f"{dataset.path('data', version)}/{folder}" for version, folder in folders})
+        schema = dataset.schema("data", dataset.latest())
+        return scan(dataset.spark, schema, *paths, base_path=f"{dataset.folder.uri}/data")
 
     def read_partitions(self, partitions: DataFrame) -> DataFrame:
         """The rows whose keys occur in ``partitions``. Keys that the table lacks give no rows."""
         return self.read(self.index().join(partitions, self.keys, "left_semi"))
 
-    def read_folders(self, folders: Iterable[tuple[int, str]], schema: StructType | None = None) -> DataFrame:
-        """The rows of folders given by version and ``dir``, with all columns or those of a narrower schema."""
-        dataset = self.dataset
-        paths = sorted({f"{dataset.path('data', version)}/{folder}" for version, folder in folders})
-        schema = schema or dataset.schema("data", dataset.latest())
-        return scan(dataset.spark, schema, *paths, base_path=f"{dataset.folder.uri}/data")
+    def overlapping(self, rows: DataFrame) -> DataFrame:
+        """The stored index entries whose span overlaps that of the given rows in the same partition."""
+        spans = rows.groupBy(*self.keys).agg(*self._span_bounds("new"))
+        pairs = self.index().join(spans, self.keys).where("span_start <= new_end AND span_end >= new_start")
+        return materialize(pairs.drop("new_start", "new_end"))
 
     def publish(self, rows: DataFrame, label: str = "publish", **tables: SideTable) -> None:
         """Make ``rows`` the whole table."""
@@ -69,30 +80,35 @@ class IndexedTable:
     def append(self, rows: DataFrame, label: str = "append", **tables: SideTable) -> None:
         self._commit(rows, self.index() if self.exists() else None, label, tables)
 
-    def replace(
-        self, partitions: DataFrame | Column, rows: DataFrame, label: str = "replace", **tables: SideTable
-    ) -> None:
-        """Make ``rows`` the content of some partitions, given by their keys or by a condition on the keys.
+    def replace(self, partitions: DataFrame, rows: DataFrame, label: str = "replace", **tables: SideTable) -> None:
+        """Make ``rows`` the content of the partitions with the given keys. One that gets no rows leaves the table."""
+        untouched = self.index().join(partitions, self.keys, "left_anti") if self.exists() else None
+        self._commit(rows, untouched, label, tables)
+
+    def absorb(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str = "absorb") -> None:
+        """Replace the folders that overlap new rows by what ``combine`` makes of their rows and the new ones.
 
-        A partition that gets no rows leaves the table.
+        All other folders, also those of the same partitions, are neither read nor written.
         """
-        if not self.exists():
-            untouched = None
-        elif isinstance(partitions, Column):
-            untouched = self.index().where(fails(partitions))
-        else:
-            untouched = self.index().join(partitions, self.keys, "left_anti")
-        self._commit(rows, untouched, label, tables)
+        untouched = None
+        if self.exists():
+            entries = self.overlapping(rows)
+            untouched = self.index().join(entries, ["version", "dir"], "left_anti")
+            rows = rows.unionByName(self.read(entries))
+        self._commit(combine(rows), untouched, label, {})
 
     def _statistics(self) -> list[Column]:
         return [F.count("*").alias("n_points")]
 
+    def _span_bounds(self, prefix: str) -> list[Column]:
+        return [F.expr(f"min({self._span[0]}) AS {prefix}_start"), F.expr(f"max({self._span[1]}) AS {prefix}_end")]
+
     def _commit(self, rows: DataFrame, kept: DataFrame | None, label: str, tables: dict[str, SideTable]) -> None:
         dataset = self.dataset
         with dataset.new_version(label) as version:
             dataset.write("data", version, cluster(rows, self.keys, self._order), self.keys)
             written = dataset.read("data", version)
-            entries = written.groupBy(*self.keys).agg(*self._statistics())
+            entries = written.groupBy(*self.keys).agg(*self._statistics(), *self._span_bounds("span"))
             entries = entries.withColumns({"version": F.lit(version), "dir": folder_name(self.keys)})
             dataset.write("index", version, entries if kept is None else kept.unionByName(entries).hint("rebalance"))
             for name, table in tables.items():
@@ -120,8 +136,28 @@ class PointStore(IndexedTable):
         return point_statistics()
 
 
-# What selections read from: a store, whose index lets them skip folders, or any table of shots.
-Source = PointStore | DataFrame
+# What selections read from: a store or tree, whose index lets them skip folders, or any table of shots.
+Source = PointStore | TileTree | DataFrame
+
+
+def read_all(source: Source) -> DataFrame:
+    return source if isinstance(source, DataFrame) else source.read()
+
+
+def read_tiles(source: Source, tiles: DataFrame) -> DataFrame:
+    """The rows of a tiled source that are stored under the given tile-years. No other folder is opened."""
+    return points_in_tiles(source, tiles) if isinstance(source, DataFrame) else source.read_partitions(tiles)
+
+
+def tile_index(source: Source) -> DataFrame:
+    """The ``n_points`` of each tile-year of a tiled source."""
+    # Stored first, or the optimizer would move a test of tiles below the count and run it for every point.
+    return materialize(build_tile_index(source)) if isinstance(source, DataFrame) else total_by_tile(source.index())
+
+
+def entry_path(dataset: Dataset) -> Column:
+    """The folder of an index entry, as ``path``."""
+    return F.format_string("%s/data/version=%d/%s", F.lit(dataset.folder.uri), "version", "dir").alias("path")
 
 
 def point_statistics() -> list[Column]:

@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 from pulsegrid.session import scoped_settings
 from pulsegrid.sources import schemas
 
+# Spark keeps the paths of a scan in one process. A read of more must be split by its caller.
+MAX_PATHS_PER_READ = 2_000_000
+
 
 def scan(spark: SparkSession, schema: StructType | str, *paths: str, base_path: str | None = None) -> DataFrame:
     """Read Parquet files or ``key=value`` folder trees, with the types and column order that are declared."""

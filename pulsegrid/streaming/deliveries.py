@@ -6,31 +6,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulsegrid.functions.columns import fails, first_failure
+from pulsegrid.functions.columns import all_of, fails, first_failure
 from pulsegrid.functions.grid import is_placed, tile_keys
 from pulsegrid.functions.measures import raw_value
 from pulsegrid.functions.time import WEEK_SECONDS, is_timed, shot_date, shot_time
 from pulsegrid.operators.deliveries import SENDING, basic_checks, current_rows, is_sensitive, rejected_shots
+from pulsegrid.operators.filters import union_selections
 from pulsegrid.sources.store import IndexedTable, PointStore
-from pulsegrid.staging import materialize
+from pulsegrid.staging import join_side, materialize_with
 from pulsegrid.streaming.runner import start_commits, start_snapshots
 
 # Tables keyed by shot are cut into buckets of 2**bits consecutive shot numbers. Numbers rise with time, so a batch
-# touches only the buckets of its own orbits however long the table has grown. The default is about a month of
-# orbits. A table must keep the value it was started with.
-BUCKET_BITS = 52
+# touches only the buckets of its own granules however long the table has grown. The default is about one orbit.
+# A table must keep the value it was started with.
+BUCKET_BITS = 44
 
 _WEEK_MICROS = WEEK_SECONDS * 10**6
+_JOINED = ("shotnumber", "revision", "heights_received", "canopy_received", "rh95", "cover")
 
 
 def land_deliveries(heights: DataFrame, store_dir: str, every: str | None = None) -> StreamingQuery:
-    """Append each usable sending to a tiled ``PointStore`` exactly once, and the other rows to its ``quarantine``."""
+    """Append each usable sending to a tiled ``PointStore`` exactly once, and the other rows to its ``quarantine``.
+
+    Repeats are looked for only in the folders whose shot numbers overlap the batch's in the same tile-year.
+    """
 
     def commit(batch: DataFrame, label: str) -> None:
         store = PointStore(batch.sparkSession, store_dir)
-        usable = batch.where(F.col("reason").isNull()).drop("reason")
+        usable = batch.where(F.col("reason").isNull()).drop("reason").dropDuplicates(list(SENDING))
         keyed = usable.withColumns({"shot_time": shot_time(), **tile_keys()})
-        store.append(_unseen(keyed, _stored_with(store, keyed), list(SENDING)), label, quarantine=rejected_shots(batch))
+        store.append(_unseen(keyed, store) if store.exists() else keyed, label, quarantine=rejected_shots(batch))
 
     return start_commits(heights.withColumn("reason", first_failure(basic_checks())), store_dir, commit, every)
 
@@ -38,18 +43,16 @@ def land_deliveries(heights: DataFrame, store_dir: str, every: str | None = None
 def upsert_shots(
     heights: DataFrame, out_dir: str, every: str | None = None, bucket_bits: int = BUCKET_BITS
 ) -> StreamingQuery:
-    """Keep a table of every shot's newest revision. A batch rewrites only the buckets of its own shots."""
+    """Keep a table of every shot's newest revision. A batch rewrites only the folders that its shots fall into."""
 
     def commit(batch: DataFrame, label: str) -> None:
-        table = _by_shot(batch.sparkSession, out_dir)
-        newest = current_rows(batch.unionByName(_stored_with(table, batch)))
-        table.replace(batch.select("bucket").distinct(), newest, label)
+        shot_table(batch.sparkSession, out_dir).absorb(batch, current_rows, label)
 
     return start_commits(heights.withColumn("bucket", _bucket(bucket_bits)), out_dir, commit, every)
 
 
 def read_newest_shots(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _by_shot(spark, out_dir).read().drop("bucket")
+    return shot_table(spark, out_dir).read().drop("bucket")
 
 
 def join_products(
@@ -57,29 +60,24 @@ def join_products(
 ) -> StreamingQuery:
     """Pair the height and canopy rows of one shot and revision that were received at most a week apart.
 
-    A pair is appended to the table ``pairs`` by the batch that brings its second half, whichever that is.
+    A height row without a partner is stored with null canopy columns, and is replaced when its partner arrives.
+    Canopy rows are stored as well, with null height columns, since a partner may still come.
     """
 
-    def tagged(product: DataFrame, is_height: bool, measure: str) -> DataFrame:
-        return product.select(*SENDING, F.lit(is_height).alias("is_height"), raw_value(measure).alias("value"))
-
     def commit(batch: DataFrame, label: str) -> None:
-        table = _by_shot(batch.sparkSession, out_dir)
-        stored = _stored_with(table, batch)
-        fresh = materialize(_unseen(batch, stored, [*SENDING, "is_height"]))
-        table.append(fresh, label, pairs=_pairs(fresh, stored.unionByName(fresh)).union(_pairs(stored, fresh)))
+        shot_table(batch.sparkSession, out_dir).absorb(batch, _rejoined, label)
 
-    arrivals = tagged(heights, True, "rh95").union(tagged(canopy, False, "cover"))
-    return start_commits(arrivals.withColumn("bucket", _bucket(bucket_bits)), out_dir, commit, every)
+    def half(product: DataFrame, received: str, measure: str) -> DataFrame:
+        values = F.col("received_at").alias(received), raw_value(measure).alias(measure)
+        return product.select(_bucket(bucket_bits).alias("bucket"), "shotnumber", "revision", *values)
+
+    arrivals = union_selections(half(heights, "heights_received", "rh95"), half(canopy, "canopy_received", "cover"))
+    return start_commits(arrivals, out_dir, commit, every)
 
 
 def read_joined_products(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All pairs so far, and with null canopy columns every height row that has no partner yet."""
-    table = _by_shot(spark, out_dir)
-    heights = _heights(table.read())
-    pairs = table.dataset.read_history("pairs")
-    joined = heights.join(pairs.drop("rh95"), ["shotnumber", "revision", "heights_received"], "left")
-    return joined.select(*pairs.columns)
+    """All pairs so far, and with null canopy columns every height row that has no partner yet. A plain scan."""
+    return shot_table(spark, out_dir).read().where("heights_received IS NOT NULL").select(*_JOINED)
 
 
 def monitor_deliveries(heights: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
@@ -95,33 +93,29 @@ def monitor_deliveries(heights: DataFrame, out_dir: str, every: str | None = Non
     return start_snapshots(days, out_dir, "days", every)
 
 
-def _bucket(bits: int) -> Column:
-    return F.shiftright("shotnumber", bits)
-
-
-def _by_shot(spark: SparkSession, out_dir: str) -> IndexedTable:
+def shot_table(spark: SparkSession, out_dir: str) -> IndexedTable:
+    """The table that an upsert or a product join keeps."""
     return IndexedTable(spark, out_dir, ["bucket"], ["shotnumber"])
 
 
-def _stored_with(table: IndexedTable, batch: DataFrame) -> DataFrame:
-    """The stored rows of the partitions that a batch touches."""
-    return table.read_partitions(batch.select(*table.keys).distinct()) if table.exists() else batch.limit(0)
-
-
-def _unseen(batch: DataFrame, stored: DataFrame, identity: list[str]) -> DataFrame:
-    """The batch without repeats. The stored side is probed with the batch, so a small batch doesn't shuffle it."""
-    repeats = stored.join(batch, identity, "left_semi")
-    return batch.dropDuplicates(identity).join(repeats, identity, "left_anti").select(*batch.columns)
+def _bucket(bits: int) -> Column:
+    return F.shiftright("shotnumber", bits)
 
 
-def _heights(arrivals: DataFrame) -> DataFrame:
-    heights = arrivals.where("is_height")
-    return heights.selectExpr("shotnumber", "revision", "received_at AS heights_received", "value AS rh95")
+def _unseen(batch: DataFrame, store: PointStore) -> DataFrame:
+    """The sendings that the store lacks. The stored side is probed with the batch, so it is not shuffled."""
+    batch, numbers = materialize_with(batch, first=F.min("shotnumber"), last=F.max("shotnumber"))
+    stored = store.read(store.overlapping(batch)).where(F.col("shotnumber").between(numbers["first"], numbers["last"]))
+    repeats = stored.join(join_side(batch.select(*SENDING)), list(SENDING), "left_semi")
+    return batch.join(repeats, list(SENDING), "left_anti").select(*batch.columns)
 
 
-def _pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The height rows of ``left`` with their partners among the canopy rows of ``right``."""
-    canopy = right.where("NOT is_height").withColumnsRenamed({"received_at": "canopy_received", "value": "cover"})
+def _rejoined(rows: DataFrame) -> DataFrame:
+    """Take stored and new rows apart into their distinct halves, and pair those again."""
+    shot = ["bucket", "shotnumber", "revision"]
+    heights = rows.where("heights_received IS NOT NULL").select(*shot, "heights_received", "rh95").distinct()
+    canopy = rows.where("heights_received IS NULL").select(*shot, "canopy_received", "cover").distinct()
     close = F.abs(F.unix_micros("heights_received") - F.unix_micros("canopy_received")) <= _WEEK_MICROS
-    pairs = _heights(left).join(canopy, ["shotnumber", "revision"]).where(close)
-    return pairs.select("shotnumber", "revision", "heights_received", "canopy_received", "rh95", "cover")
+    partners = canopy.withColumnsRenamed({name: f"canopy_{name}" for name in shot})
+    joined = heights.join(partners, all_of(F.col(name) == F.col(f"canopy_{name}") for name in shot) & close, "left")
+    return union_selections(joined.select(*rows.columns), canopy)

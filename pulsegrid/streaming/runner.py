@@ -2,7 +2,7 @@
 
 Deliveries come months late and none may be dropped, so no job here uses a watermark. State that is bounded by
 the globe or the calendar lives in Spark's state store. State that grows with the shots lives in the stored
-table itself, of which a batch reads only the partitions it touches.
+table itself, of which a batch reads only the folders that overlap it.
 """
 
 from __future__ import annotations
@@ -38,7 +38,8 @@ def start_commits(
     def commit_once(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         label = f"batch-{batch_id}-of-{query_id}"
-        if label not in Dataset(batch.sparkSession, out_dir).commits().values():
+        labels = (name for _, name in Dataset(batch.sparkSession, out_dir).history())
+        if label != next((name for name in labels if name.endswith(query_id)), None):
             commit(batch, label)
 
     return start(stream.writeStream.foreachBatch(commit_once), out_dir, every)

@@ -11,10 +11,10 @@ from pulsegrid.functions.grid import TILE_KEYS
 from pulsegrid.functions.time import month_label, shot_date, shot_time
 from pulsegrid.operators.areas import wants_year
 from pulsegrid.operators.polygons import PolygonIndex
-from pulsegrid.operators.tracks import merge_overpasses, overpass_pieces
-from pulsegrid.sources.dataset import Dataset
-from pulsegrid.sources.store import point_statistics
+from pulsegrid.operators.tracks import OVERPASS_GAP_SECONDS, merge_overpasses, overpass_pieces
+from pulsegrid.sources.store import IndexedTable, point_statistics
 from pulsegrid.sources.tables import scan
+from pulsegrid.staging import materialize
 from pulsegrid.streaming.runner import start, start_commits, start_snapshots
 
 _FEED = "area_id bigint, " + ", ".join(f"{name} {PUBLISHED_FIELDS[name].spark_type}" for name in REDUCED_COLUMNS)
@@ -47,16 +47,18 @@ def summarize_feed(feed: DataFrame) -> DataFrame:
 
 
 def group_overpasses(shots: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
-    """Keep the table ``overpasses``: each tile's shots in sessions. A late shot can merge two of them.
+    """Keep the ``overpass_table``: each tile's shots in sessions. A late shot can merge two of them.
 
     A batch is reduced to a few pieces per tile before anything is sorted, so a crowded tile costs no more than
-    another.
+    another. It meets only the stored folders of its own tiles that come within a session's gap of it in time.
     """
 
     def commit(batch: DataFrame, label: str) -> None:
-        dataset, pieces = Dataset(batch.sparkSession, out_dir), overpass_pieces(batch)
-        if dataset.commits():
-            pieces = pieces.unionByName(dataset.read("overpasses"))
-        dataset.save(label, overpasses=merge_overpasses(pieces))
+        overpass_table(batch.sparkSession, out_dir).absorb(materialize(overpass_pieces(batch)), merge_overpasses, label)
 
     return start_commits(shots.select("lon", "lat", "delta_time", "beamname"), out_dir, commit, every)
+
+
+def overpass_table(spark: SparkSession, out_dir: str) -> IndexedTable:
+    reach = "unix_seconds(start_time)", f"unix_seconds(end_time) + {OVERPASS_GAP_SECONDS}"
+    return IndexedTable(spark, out_dir, ["lon", "lat"], ["start_time"], reach)

@@ -30,9 +30,15 @@ def spark():
     session.stop()
 
 
+def given_tables(scale: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return str(given_tables("sf0.001"))
 
 
 @pytest.fixture(scope="session")
@@ -40,7 +46,7 @@ def data_dir(tmp_path_factory) -> str:
     """The medium tables, with the hand-made awkward rows added."""
     folder = tmp_path_factory.mktemp("tables")
     for name in TABLES:
-        given = pq.read_table(Path(os.environ["TEST_DATA_DIR"], "sf0.01", f"{name}.parquet"))
+        given = pq.read_table(given_tables("sf0.01") / f"{name}.parquet")
         added = pa.Table.from_pylist(AWKWARD_ROWS.get(name, []), given.schema)
         pq.write_table(pa.concat_tables([given, added]), folder / f"{name}.parquet", write_statistics=False)
     return str(folder)

@@ -7,6 +7,7 @@ import math
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 from itertools import count
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -83,6 +84,11 @@ def bag(frame: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, frame.select(*(columns or frame.columns)).collect()))
 
 
+def files_under(folder: Path | str) -> dict[Path, tuple[int, bytes]]:
+    """Every file with its time and content, to show later that it was not written again."""
+    return {path: (path.stat().st_mtime_ns, path.read_bytes()) for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def plan_of(frame: DataFrame) -> str:
     return frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 

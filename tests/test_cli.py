@@ -5,7 +5,7 @@ import pytest
 
 from pulsegrid.cli import COMMANDS, main
 from tests.awkward import PROBES
-from tests.rows import area, arrow_table, canopy_row, height_row, shot
+from tests.rows import area, arrow_table, canopy_row, height_row, shot, site
 
 
 @pytest.mark.parametrize("name", COMMANDS)
@@ -23,6 +23,7 @@ def run(spark, tmp_path):
         "raw_canopy": [canopy_row(1)],
         "shots": [shot(0.5, 0.5, lon=20)] * 2,
         "areas": [area("Point", [0.5, 0.5])],
+        "sites": [site(0.5, 0.5, 0.1)],
         "probes": PROBES[1:2],
         "bucket_objects": [{"object_name": "note.txt", "size_bytes": 2}],
     }
@@ -31,7 +32,7 @@ def run(spark, tmp_path):
     (tmp_path / "note.txt").write_text("hi")
 
     def run_line(line):
-        result = tmp_path / f"result-{line.split()[0]}"
+        result = tmp_path / f"result-{len(list(tmp_path.glob('result-*')))}"
         main([*line.replace("@", f"{tmp_path}/").split(), "--save", str(result)])
         return pq.read_table(result).to_pylist()
 
@@ -46,9 +47,12 @@ def test_deliveries_become_a_store_an_export_and_a_catalog(run, tmp_path):
     assert run(f"retrieve --points @store --geometry {point} --start 2020-07-31 --columns rh95") == [{"rh95": 1.5}]
 
     run("geoparquet --points @store --out @bucket")
-    items = run("catalog --bucket @bucket --prefix data/version=1/ --base-url https://store.example --out @catalog")
+    build = "catalog --bucket @bucket --prefix data/version=1/ --base-url https://store.example --out @catalog"
+    items = run(build)
     assert sorted(item["xmin"] for item in items) == [-9, 1.5]
     assert all(item["size_bytes"] == (tmp_path / "bucket" / item["object_name"]).stat().st_size for item in items)
+    (tmp_path / "bucket" / items[0]["object_name"]).touch()
+    assert sorted(item["action"] for item in run(f"{build} --refresh")) == ["kept", "updated"]
     folders = run("compact --bucket @bucket --prefix data/version=1/ --out @compacted")
     assert [folder["n_files_after"] for folder in folders] == [1, 1]
 
@@ -69,6 +73,18 @@ def test_a_store_is_maintained_and_served(run):
     assert values("mirror --listing @bucket_objects --base-url file:@ --suffix .txt --out @m", "status") == ["copied"]
 
 
+def test_a_foreign_tree_is_indexed_served_exported_and_compared(run):
+    run("ingest --heights @raw_heights --canopy @raw_canopy --out @store")
+    tree = "--points @store/data/version=1"
+    assert [file["status"] for file in run(f"index {tree} --out @index")] == ["ok", "ok"]
+    served = run(f"serve {tree} --index @index --areas @areas --sites @sites --out @served")
+    assert {(request["kind"], request["n_stored"]) for request in served} == {("site", 1), ("list", 1)}
+    exported = run(f"export-selection {tree} --index @index --selection @result-1 --out @tiles")
+    assert [tile["action"] for tile in exported] == ["added", "added"]
+    changes = run("diff --points @shots --new @tiles --out @changes")
+    assert sorted(change["change"] for change in changes) == ["added", "added", "removed"]
+
+
 def test_bad_requests_end_with_a_message(spark, small_dir, tmp_path, capsys):
     for line, message in (
         (f"export-box --points {small_dir}/shots.parquet --geometry 2,0,1,1 --out {tmp_path}", "xmin <= xmax"),

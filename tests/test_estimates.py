@@ -125,7 +125,7 @@ def test_balanced_files_are_even_and_do_not_overlap(spark, data_dir, sql):
         assert a.xmax <= b.xmin or b.xmax <= a.xmin or a.ymax <= b.ymin or b.ymax <= a.ymin
 
 
-def test_cuts_from_a_sample_balance_a_skewed_table(spark):
+def test_cuts_from_sketches_balance_a_skewed_table(spark):
     reach = "IF(id % 3 = 0, 0.001D, 80)"
     points = spark.range(200_000).selectExpr(f"rand(1) * {reach} AS longitude", f"rand(99) * {reach} AS latitude")
     sizes = dict(balanced_chunks(points, 6).groupBy("chunk_id").count().collect())
@@ -135,9 +135,17 @@ def test_cuts_from_a_sample_balance_a_skewed_table(spark):
 def test_the_benchmark_reads_what_the_cost_model_predicts(spark, tmp_path):
     shots = table(spark, "shots", [shot(x * 0.7, y * 0.7, 80_000_001) for x in range(-2, 3) for y in range(-2, 3)])
     probes = table(spark, "probes", awkward.PROBES[:2])
-    candidates = {1: MONTHLY_TILES, 2: Layout("grid", 1.0, 1.0)}
-    timed = benchmark_layouts(shots, candidates, probes, Box(-5, -5, 5, 5), str(tmp_path), clients=2)
+    candidates = {1: MONTHLY_TILES, 2: Layout("grid", 1.0, 1.0), 3: Layout("grid", 0.125, 0.125)}
+    candidates[4] = Layout("named", 0.5, 0.5, "year")
+    timed = benchmark_layouts(shots, candidates, probes, Box(-5, -5, 5, 5), str(tmp_path))
     counts = ("partitions_read", "rows_read", "rows_kept")
     predicted = selectivity(shots, probes, candidates).groupBy("layout_id").sum(*counts)
     assert bag(timed, "layout_id", *counts) == bag(predicted)
     assert all(0 < row.median_extract_seconds < row.median_total_seconds for row in timed.collect())
+
+
+def test_every_candidate_layout_is_timed_and_keeps_the_same_rows(spark, small_dir):
+    timed = layouts.layout_benchmark(spark, small_dir).collect()
+    assert len(timed) == read_table(spark, small_dir, "layouts").where("cell_lon > 0 AND cell_lat > 0").count()
+    assert len({(row.n_probes, row.rows_kept) for row in timed}) == 1
+    assert all(row.rows_read >= row.rows_kept > 0 and row.median_extract_seconds > 0 for row in timed)

@@ -1,17 +1,26 @@
-"""The paths that operators take for very large groups give what the usual paths give."""
+"""Components that span many blocks, and keys that hold a third of all rows."""
 
 import random
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from pulsegrid.functions.grid import packed_sql
+from pulsegrid.operators import cell_join, salting
+from pulsegrid.operators.areas import usable_areas
 from pulsegrid.operators.components import label_components, solve_block
-from pulsegrid.operators.terrain import terrain_grid
-from pulsegrid.queries.canopy_sql import CLIPPED_TERRAIN
-from pulsegrid.sources.tables import read_table
-from tests.comparison import assert_matches_sql
+from pulsegrid.operators.items import file_statistics, search_items
+from pulsegrid.operators.lookup import Lookup
+from pulsegrid.operators.nearest import nearest_shots
+from pulsegrid.operators.polygons import PolygonIndex, points_outside_areas
+from pulsegrid.operators.proximity import repeat_footprints
+from pulsegrid.operators.rasters import normalize, rasterize
+from pulsegrid.operators.sampling import sample_per_group
+from pulsegrid.plans.maintenance import compact_files
+from tests.rows import DAY, MID_2020, area, bag, geo_point, rectangle, shot, site, table
 
 
 def least_connected(nodes, links):
@@ -38,10 +47,67 @@ def test_components_join_across_blocks_of_every_size(spark):
     packed = {(x, y): cell for x, y, cell in cells.collect()}
     pairs = [((x, y), other) for x, y in places for other in ((x + 300, y), (x, y + 300)) if other in packed]
     links = [(packed[a], packed[b]) for a, b in pairs if chance.random() < 0.7]
-    labelled = label_components(cells, spark.createDataFrame(links, "a long, b long"), max_links_per_task=0)
+    labelled = label_components(cells, spark.createDataFrame(links, "a long, b long"))
     assert {row.cell: row.component for row in labelled.collect()} == least_connected(packed.values(), links)
 
 
-def test_crowded_terrain_cells_are_clipped_like_the_others(spark, data_dir):
-    grid = terrain_grid(read_table(spark, data_dir, "shots"), max_histogram_length=1)
-    assert_matches_sql(grid, CLIPPED_TERRAIN, data_dir)
+@pytest.fixture
+def hot_key_tasks(spark, nothing_broadcast, monkeypatch):
+    """For each join that a test makes, the number of tasks over which the rows of its commonest key come out."""
+    counts = []
+
+    def record(joined, key):
+        if not joined.isStreaming:
+            rows = joined.withColumn("task", F.spark_partition_id()).groupBy(key)
+            commonest = rows.agg(F.count("*").alias("n"), F.count_distinct("task")).orderBy(F.desc("n")).first()
+            counts.append(commonest[-1] if commonest else None)
+        return joined
+
+    look_up, salted = Lookup.join, salting.salted_join
+    monkeypatch.setattr(Lookup, "join", lambda self, *args: record(look_up(self, *args), self.key))
+    for module in (salting, cell_join):
+        monkeypatch.setattr(module, "salted_join", lambda *args: record(salted(*args), args[2]))
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    yield counts
+    spark.conf.set("spark.sql.adaptive.enabled", True)
+
+
+def clumped_places(count: int = 1500) -> list[tuple[float, float]]:
+    """A third of the places lie within 50 metres."""
+    chance = random.Random(4)
+    return [tuple(1.0005 + chance.random() * (40 if n % 3 else 0.0004) for _ in "xy") for n in range(count)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        lambda points, _: normalize(rasterize(points)),
+        lambda points, _: sample_per_group(points, "object_name", 10),
+        compact_files,
+    ],
+    ids=["rasters", "sample", "compaction"],
+)
+def test_a_file_with_a_third_of_the_points_is_spread_over_tasks(spark, hot_key_tasks, tmp_path, job):
+    rows = [geo_point(f"{n % 100}/file" if n % 3 else "hot/file", n / 100, 1) for n in range(1500)]
+    job(table(spark, "geo_points", rows), str(tmp_path))
+    assert min(hot_key_tasks) > 1
+
+
+def test_a_cell_with_a_third_of_the_shots_is_spread_over_tasks(spark, hot_key_tasks):
+    places = clumped_places()
+    shots = table(spark, "shots", [shot(*place, MID_2020 + n % 2 * 40 * DAY) for n, place in enumerate(places)])
+    repeat_footprints(shots)
+    nearest_shots(shots, table(spark, "sites", [site(*place) for place in places[:30]]))
+    assert len(hot_key_tasks) == 4 and min(hot_key_tasks) > 1
+
+
+def test_a_cell_with_a_third_of_the_areas_is_spread_over_tasks(spark, hot_key_tasks):
+    places = clumped_places(300)
+    squares = [area("Polygon", [rectangle(x, y, x + 0.0005, y + 0.0005)]) for x, y in places]
+    areas = usable_areas(table(spark, "areas", squares))
+    search_items(file_statistics(table(spark, "geo_points", [geo_point(str(p), *p) for p in places])), areas)
+    outside = points_outside_areas(table(spark, "shots", [shot(*place) for place in [*places, (1.5, 1.5)]]), areas)
+    assert min(hot_key_tasks[:2]) > 1 and bag(outside, "longitude") == {(1.5,): 1}
+
+    stream = spark.readStream.format("rate").load().selectExpr("1D AS longitude", "1D AS latitude")
+    assert "slice" in PolygonIndex(areas).join(stream)._jdf.queryExecution().analyzed().toString()

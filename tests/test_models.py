@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulsegrid.operators import regression
+from pulsegrid.operators.gridding import mean_height_grid
 from pulsegrid.operators.kriging import kriged_heights
 from pulsegrid.plans import products
 from pulsegrid.queries import models
@@ -138,7 +139,7 @@ def test_kriging_recovers_a_smooth_surface_between_tracks(spark):
 
     tracks = [(x, y) for x in range(-40, 40) for y in range(40) if (x + y) % 8 == 0]
     shots = [shot((x + 0.5) / 100, (y + 0.5) / 100, rh95=round(surface(x, y) * 1e4)) for x, y in tracks]
-    pixels = kriged_heights(table(spark, "shots", shots), whole_tiles=True).toPandas()
+    pixels = kriged_heights(table(spark, "shots", shots)).toPandas()
     assert len(pixels) == len(pixels.dropna().drop_duplicates(["cell_x", "cell_y"])) == 2 * 500 * 500
 
     inside = pixels[pixels.cell_x.between(-40, 39) & (pixels.cell_y < 40)]
@@ -149,9 +150,25 @@ def test_kriging_recovers_a_smooth_surface_between_tracks(spark):
     assert inside.rh95_sd[on_track].mean() < inside.rh95_sd[~on_track].mean() < pixels.rh95_sd[pixels.cell_y > 99].min()
 
 
-def test_the_kriged_map_surrounds_every_observed_pixel(spark, small_dir):
-    pixels = models.kriged_height_map(spark, small_dir)
-    observed = read_table(spark, small_dir, "shots").where("rh95 BETWEEN -21300 AND 21300 AND l2b_quality_flag")
-    cells = bag(pixels.where("rh95 BETWEEN -3 AND 3"), "cell_x", "cell_y")
-    assert set(cells.values()) == {1} and len(cells) == pixels.count()
-    assert set(bag(observed.selectExpr("floor(longitude / 0.01D) AS x", "floor(latitude / 0.01D) AS y"))) < set(cells)
+def test_the_kriged_map_has_no_gap_in_any_tile_with_a_good_shot(spark, small_dir):
+    pixels = models.kriged_height_map(spark, small_dir).where("rh95 BETWEEN -3 AND 3 AND rh95_sd BETWEEN 0 AND 3")
+    inside = pixels.where("floor(cell_x / 500) * 5 = lon AND floor(cell_y / 500) * 5 = lat")
+    place = "(cell_x - lon * 100L) * 500 + cell_y - lat * 100"
+    tiles = inside.groupBy("lon", "lat").agg(F.count("*"), F.sum(F.expr(place)))
+    good = read_table(spark, small_dir, "shots").where("rh95 BETWEEN -21300 AND 21300 AND l2b_quality_flag")
+    corners = bag(good.selectExpr("floor(longitude / 5) * 5 AS x", "floor(latitude / 5) * 5 AS y"))
+    assert set(tiles.collect()) == {(*corner, 250_000, sum(range(250_000))) for corner in corners}
+
+
+def test_kriging_beats_the_tile_mean_on_held_out_tracks(spark, data_dir):
+    shots = read_table(spark, data_dir, "shots").where("floor(longitude / 5) = 3 AND floor(latitude / 5) = 1")
+    known, held_out = shots.where("beamname % 4 != 0"), mean_height_grid(shots.where("beamname % 4 = 0"), 0.01)
+    pairs = kriged_heights(known).join(held_out.withColumnRenamed("rh95", "truth"), ["cell_x", "cell_y"]).toPandas()
+    tile_mean = mean_height_grid(known, 0.01).agg(F.avg("rh95")).first()[0]
+    assert len(pairs) == held_out.count() and rmse(pairs.rh95 - pairs.truth) < 0.9 * rmse(tile_mean - pairs.truth)
+
+
+def test_a_tile_with_one_pixel_borrows_its_uncertainty(spark):
+    shots = table(spark, "shots", [shot(1, 1, rh95=10000), shot(7, 1, rh95=20000)])
+    pixels = kriged_heights(shots).groupBy("rh95", F.round("rh95_sd", 4).alias("sd")).count()
+    assert set(bag(pixels)) == {(1.0, 0.7071, 250_000), (2.0, 0.7071, 250_000)}

@@ -19,7 +19,7 @@ from pulsegrid.operators.salting import crowded_keys, salted_join
 from pulsegrid.operators.subsets import bbox_query
 from pulsegrid.operators.tiles import tile_query
 from pulsegrid.operators.values import assign_layout
-from pulsegrid.queries import downloads, joins
+from pulsegrid.queries import downloads, joins, planning, selections
 from pulsegrid.region import Region
 from pulsegrid.sources.tables import scan_points
 from tests.rows import DAY, MID_2020, area, at, bag, plan_of, ring, shot, table, utc
@@ -142,7 +142,7 @@ def test_box_query_prunes_folders_and_columns_without_a_shuffle(spark, tmp_path)
     assert re.search(r"PartitionFilters: .*year.*lon", plan)
     assert "GreaterThanOrEqual(longitude,12.0)" in plan
     assert "ReadSchema: struct<latitude:double,longitude:double,rh95:smallint>" in plan
-    assert "Exchange" not in plan
+    assert "Exchange" not in plan and "lambda" not in plan
     assert subset.count() == 1
 
 
@@ -155,6 +155,27 @@ def test_tile_names_and_months_prune_the_monthly_layout(spark, tmp_path):
     assert bag(months, *MONTHLY_TILES.keys) == {("002W_07N", 2020, 7): 1, ("002W_07N", 2021, 1): 1}
 
 
+@pytest.mark.parametrize(
+    ("query", "pushed"),
+    [
+        (downloads.bbox_query, ["In(lon", "In(lat", "In(year"]),
+        (planning.points_in_tiles, ["In(lon", "In(lat", "In(year"]),
+        (joins.point_list_query, ["In(lon", "In(lat", "In(year"]),
+        (downloads.spacetime_query, ["GreaterThanOrEqual(delta_time", "LessThanOrEqual(delta_time"]),
+        (selections.filter_cell_range, ["GreaterThanOrEqual(lon,-5)", "LessThan(lon,5)", "LessThan(lat,45)"]),
+    ],
+)
+def test_key_and_time_bounds_reach_a_flat_scan(spark, small_dir, query, pushed):
+    (filters_line,) = re.findall("PushedFilters: .*", plan_of(query(spark, small_dir)))
+    assert [bound for bound in pushed if bound not in filters_line] == []
+
+
+def test_tile_names_and_months_prune_a_flat_table_by_place_and_time(spark, small_dir):
+    keyed = assign_layout(selections.scan_points(spark, small_dir), MONTHLY_TILES)
+    plan = plan_of(filters.filter_month_range(filters.filter_tile_ids(keyed, ["002W_07N"]), "2020-07-31", "2021-01-01"))
+    assert "GreaterThanOrEqual(longitude,-2.0)" in plan and "LessThan(delta_time,97372800)" in plan
+
+
 def test_the_box_around_all_discs_reaches_the_scan(spark, small_dir):
     assert re.search(r"GreaterThanOrEqual\(longitude,1\d\.0\)", plan_of(downloads.spacetime_query(spark, small_dir)))
 

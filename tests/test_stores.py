@@ -3,7 +3,9 @@
 import json
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,7 +17,20 @@ from pulsegrid.session import shared_folder
 from pulsegrid.sources.dataset import Dataset
 from pulsegrid.sources.store import PointStore
 from pulsegrid.staging import collect_bounded
-from tests.rows import DAY, MID_2020, area, at, bag, canopy_row, geo_point, height_row, rectangle, shot, table
+from tests.rows import (
+    DAY,
+    MID_2020,
+    area,
+    at,
+    bag,
+    canopy_row,
+    files_under,
+    geo_point,
+    height_row,
+    rectangle,
+    shot,
+    table,
+)
 from tests.stops import Stop, stop_after_writing
 
 REPEATED = shot(-12, -1, shotnumber=4)
@@ -28,10 +43,6 @@ def shots(spark):
     return table(spark, "shots", ROWS)
 
 
-def files_under(folder):
-    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
-
-
 def test_a_store_gives_back_its_rows_and_types_after_a_stop_and_a_rerun(shots, tmp_path):
     store = publish.publish_tiled_store(shots, str(tmp_path))
     before = files_under(tmp_path)
@@ -51,7 +62,17 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
     dataset = Dataset(spark, str(tmp_path))
     with pytest.raises(RuntimeError, match="Another job"), dataset.new_version("slow"), dataset.new_version("fast"):
         pass
-    assert dataset.commits() == {2: "fast"}
+    assert list(dataset.history()) == [(2, "fast")]
+
+
+def test_the_latest_version_is_found_without_reading_the_history(spark, tmp_path):
+    (tmp_path / "_versions").mkdir()
+    for name in (*(f"{n}.{state}" for n in range(1, 701) for state in ("started", "committed")), "701.started"):
+        (tmp_path / "_versions" / name).touch()
+    dataset = Dataset(spark, str(tmp_path))
+    dataset.folder = mock.Mock(wraps=dataset.folder)
+    assert dataset.latest() == 700
+    assert len(dataset.folder.method_calls) < 25 and not dataset.folder.names.called
 
 
 def test_a_merge_rewrites_only_what_changes_and_can_be_repeated(spark, shots, tmp_path):
@@ -104,13 +125,23 @@ def test_dedupe_tells_null_from_no_data(spark, tmp_path):
 
 
 def test_compaction_keeps_every_row_and_splits_only_large_folders(spark, tmp_path):
-    rows = [geo_point(f"big/{n % 7}", 1, n / 100, geometry=bytes([n % 256])) for n in range(400)]
-    points = table(spark, "geo_points", [*rows, geo_point("small/a", 1, 1), geo_point("small/b", 1, 1)])
-    with pytest.raises(Stop), stop_after_writing("data"):
+    rows = [geo_point(f"lon=0/{n % 7}", 1, n / 100, geometry=bytes([n % 256])) for n in range(400)]
+    points = table(spark, "geo_points", [*rows, geo_point("lon=5/a", 6, 1), geo_point("lon=5/b", 6, 1)])
+    with pytest.raises(Stop), stop_after_writing("folders"):
         maintenance.compact_files(points, str(tmp_path), file_rows=20)
     report = {row.folder: row for row in maintenance.compact_files(points, str(tmp_path), file_rows=20).collect()}
-    assert report["small"].n_files_after == 1 < report["big"].n_files_after
-    assert bag(Dataset(spark, str(tmp_path)).read("data").drop("target")) == bag(points.drop("object_name"))
+    assert report["lon=5"].n_files_after == 1 < report["lon=0"].n_files_after
+    assert bag(Dataset(spark, str(tmp_path)).read("data")) == bag(points.drop("object_name"))
+
+    compacted = ds.dataset(Path(report["lon=5"].path.removeprefix("file:")).parent, partitioning="hive")
+    assert compacted.count_rows(ds.field("lon") == 5) == 2
+    assert all(b"geo" in pq.read_metadata(file).metadata for file in compacted.files)
+
+
+def test_compaction_stays_inside_its_folder_whatever_the_names(spark, tmp_path):
+    points = table(spark, "geo_points", [geo_point(name, 1, 1) for name in ("../../../up/a", "/top/a", "_x/a", "a")])
+    report = maintenance.compact_files(points, str(tmp_path / "out"))
+    assert report.count() == len(list(tmp_path.glob("out/data/version=1/*/*.parquet"))) == 4
 
 
 def test_geoparquet_files_declare_their_geometry(shots, tmp_path):
@@ -130,6 +161,7 @@ def test_a_subset_export_is_replaced_by_its_rerun(spark, shots, tmp_path):
     with pytest.raises(ValueError, match="height"):
         export.export_subset(store, EVERYWHERE, out, columns=["height"])
     assert bag(export.scan_export(spark, out)) == {(2,): 1}
+    assert [pq.read_table(path.removeprefix("file:")).num_rows for path in export.export_paths(spark, out)] == [1]
     assert export.export_subset(store, EVERYWHERE, out, years=[1999]).collect() == []
 
 
@@ -147,6 +179,25 @@ def test_a_tile_export_needs_confirming_and_resumes_after_a_stop(spark, shots, t
     assert bag(PointStore(spark, str(out)).index(), "version") == {(1,): 1, (3,): 2}
 
 
+def test_a_rerun_of_a_tile_export_follows_the_store_and_the_region(spark, shots, tmp_path):
+    store, out = publish.publish_tiled_store(shots, str(tmp_path / "store")), str(tmp_path / "out")
+    export.export_tiles(store, EVERYWHERE, out)
+    updated = table(spark, "shots", [{**ROWS[0], "rh95": 9000}])
+    store.replace(updated.select(*store.keys), updated)
+
+    report = export.export_selection(store, store.index().where("lon >= 0").select(*store.keys), out)
+    assert dict(list(bag(report, "lon", "action"))) == {-15: "dropped", 0: "replaced", 5: "kept"}
+    paths = export.export_paths(spark, out)
+    assert set(paths) == {row.path for row in report.dropna().collect()} and "version=1/lon=5" in paths[0]
+    plain = [row for path in paths for row in pq.read_table(path.removeprefix("file:")).to_pylist()]
+    assert sorted((row["shotnumber"], row["rh95"]) for row in plain) == [(1, 9000), (2, 15000), (3, 15000)]
+
+    before = files_under(out)
+    assert export.export_tiles(store, Region.box(1, 1, 6, 2), out).count() == 2 and files_under(out) == before
+    export.export_tiles(store, Region.box(-13, -2, -12, -1), out)
+    assert bag(export.scan_export(spark, out), "shotnumber") == {(4,): 2}
+
+
 def test_area_exports_set_unusable_areas_aside(spark, shots, tmp_path):
     store = publish.publish_tiled_store(shots, str(tmp_path / "store"))
     areas = [area("Polygon", [rectangle(6, 0, 8, 1.5)], area_id=1), area("Point", [1, 1], area_id=2, srid=3857)]

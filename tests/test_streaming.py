@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +15,13 @@ from pulsegrid.operators.areas import usable_areas
 from pulsegrid.queries import streams_sql
 from pulsegrid.sources.dataset import Dataset
 from pulsegrid.sources.schemas import TABLES
-from pulsegrid.sources.store import PointStore
+from pulsegrid.sources.store import IndexedTable, PointStore
 from pulsegrid.sources.tables import read_table
 from pulsegrid.streaming import deliveries, shots
 from pulsegrid.streaming.runner import file_stream
 from tests.awkward import AWKWARD_ROWS
 from tests.comparison import assert_matches_sql
-from tests.rows import arrow_table, bag, canopy_row, height_row, shot
+from tests.rows import DAY, MID_2020, arrow_table, bag, canopy_row, height_row, shot
 from tests.stops import stop_after_writing
 
 
@@ -66,7 +67,7 @@ def test_landing_stores_each_sending_once(spark, arrivals):
     columns = ("shotnumber", "revision", "received_at", "shot_time", "longitude", "latitude", *store.keys)
     arrivals.assert_matches(store.read().select(*columns), streams_sql.LANDED_SENDINGS)
     query_id = json.loads(Path(arrivals.out, "_checkpoint/metadata").read_text())["id"]
-    assert store.dataset.commits() == {1: f"batch-0-of-{query_id}", 2: f"batch-1-of-{query_id}"}
+    assert dict(store.dataset.history()) == {1: f"batch-0-of-{query_id}", 2: f"batch-1-of-{query_id}"}
     reasons = bag(store.dataset.read_history("quarantine"), "reason")
     assert set(reasons) == {("unplaced",), ("untimed",), ("low_sensitivity",)}
 
@@ -111,11 +112,58 @@ def test_feed_delivers_every_row_once(spark, arrivals):
 
 def test_a_late_shot_merges_two_overpasses(spark, arrivals):
     def passes_of_tile():
-        return Dataset(spark, arrivals.out).read("overpasses").where("lon = 60").count()
+        return shots.overpass_table(spark, arrivals.out).read().where("lon = 60").count()
 
     arrivals.run_in_steps(shots.group_overpasses, "shots")
     before = passes_of_tile()
     arrivals.add("shots", [shot(60, 60, 94_694_400 + 300)])
     arrivals.catch_up(shots.group_overpasses, "shots")
     assert passes_of_tile() == before - 1
-    arrivals.assert_matches(Dataset(spark, arrivals.out).read("overpasses"), streams_sql.OVERPASSES)
+    arrivals.assert_matches(shots.overpass_table(spark, arrivals.out).read(), streams_sql.OVERPASSES)
+
+
+def granule(number: int) -> list[int]:
+    return [(number << deliveries.BUCKET_BITS) + n for n in range(100)]
+
+
+@pytest.mark.parametrize(
+    ("job", "history", "late"),
+    [
+        (
+            deliveries.land_deliveries,
+            {"raw_heights": [height_row(n) for number in range(10) for n in granule(number)]},
+            {"raw_heights": [height_row(granule(10)[0])]},
+        ),
+        (
+            deliveries.upsert_shots,
+            {"raw_heights": [height_row(n) for number in range(10) for n in granule(number)]},
+            {"raw_heights": [height_row(granule(3)[5], revision=2)]},
+        ),
+        (
+            deliveries.join_products,
+            {"raw_heights": [height_row(n) for number in range(10) for n in granule(number)], "raw_canopy": []},
+            {"raw_canopy": [canopy_row(granule(3)[5])]},
+        ),
+        (
+            shots.group_overpasses,
+            {"shots": [shot(5 * tile, 1, MID_2020 + n * DAY) for tile in range(10) for n in range(100)]},
+            {"shots": [shot(1, 1, MID_2020 + 60), shot(6, 1, MID_2020 + 200 * DAY)]},
+        ),
+    ],
+    ids=["landing", "upsert", "product join", "overpasses"],
+)
+def test_a_small_batch_reads_and_writes_little_of_a_long_history(spark, arrivals, job, history, late):
+    read, rows_read = IndexedTable.read, []
+
+    def counted_read(table, entries=None):
+        rows = read(table, entries)
+        rows_read.append(rows.count())
+        return rows
+
+    for step in (history, late):
+        for name, rows in step.items():
+            arrivals.add(name, rows)
+        with mock.patch.object(IndexedTable, "read", counted_read):
+            arrivals.catch_up(job, *history)
+    before, written = (Dataset(spark, arrivals.out).read("data", version).count() for version in (1, 2))
+    assert before == 1000 and sum(rows_read) <= 100 and 1 <= written <= 101
