@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from pulsegrid.llm.arrays import bounded_slices, distinct, offsets_of, owners, ranges, run_bounds
+from pulsegrid.llm.arrays import bounded_slices, distinct, offsets_of, ranges, run_bounds
 
 K1, B = 1.2, 0.75
 BLOCK = 16
