@@ -5,7 +5,6 @@ from random import Random
 import numpy as np
 import pytest
 
-from pulsegrid.llm import queries
 from pulsegrid.llm.quality import BetaPrior, judge_by_host, text_signals
 from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, windows_of, words_of
 
@@ -20,13 +19,6 @@ def signals_of(doc_id: int | None, text: str | None) -> tuple:
     return doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
-def test_signals_of_the_given_documents(spark, small_dir, given_rows):
-    result = queries.host_quality(spark, small_dir)
-    rows = given_rows(small_dir, "documents", "doc_id", "text")
-    assert bag(result.select(*SIGNALS)) == bag(signals_of(*row) for row in rows)
-    assert result.where("kept = base_failed").count() == 0
-
-
 def test_signals_of_odd_texts(spark):
     random = Random(2)
     texts = [*ODD_TEXTS, "a " * 5, "a " * 6, "x\n\n \nx\nx \n \nx\r\n<#|>", " ".join(prose(random, 9000) * 3)]

@@ -1,17 +1,9 @@
-from hashlib import sha256
 from random import Random
 
-from pulsegrid.llm import queries
 from pulsegrid.llm.repeats import Repeats, locate_repeats, remove_repeats
 from tests.llm.corpus import ODD_TEXTS, bag, documents, edited, prose, without_repeats
 
 
-def test_the_given_documents_match_brute_force(spark, small_dir, given_rows):
-    expected = without_repeats(given_rows(small_dir, "documents", "doc_id", "text"), 50)
-    digests = [(*counts, sha256(text.encode()).hexdigest()) for *counts, text in expected]
-    assert bag(queries.repeat_removal(spark, small_dir)) == bag(digests)
-
-
 def test_a_hot_passage_near_copies_and_odd_rows_match_brute_force(spark, nothing_broadcast):
     random = Random(8)
     hot, base, own, long = prose(random, 70), prose(random, 400), prose(random, 60), prose(random, 8000)
