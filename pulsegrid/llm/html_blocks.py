@@ -1,7 +1,7 @@
 """Cut a page into leaf blocks: runs of inline text, each with the path of the elements around it.
 
 The scanner forgives what browsers forgive, such as unclosed paragraphs and stray end tags. It decides nothing
-about content, except that scripts, styles, titles and comments are not text.
+about content, except that comments, scripts, styles and their like are not text.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr".split()
 )
+_NOT_TEXT = ("iframe", "noscript", "script", "style", "svg", "template", "textarea", "title")
 _VOID = frozenset("area base col embed hr input link meta param source track".split())
 _CLOSED_BY = {
     "li": ("li",),
@@ -31,7 +32,7 @@ _MAX_DEPTH = 512
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     r"<(?:!--(?:-?>|.*?(?:-->|\Z))"
-    rf"|(script|style|title|textarea|template)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|({'|'.join(_NOT_TEXT)})(?=[\s>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1\s*>|\Z)"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)"
     r"|[!?][^>]*+(?:>|\Z))",
     re.IGNORECASE | re.DOTALL | re.ASCII,

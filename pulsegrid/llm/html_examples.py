@@ -23,7 +23,7 @@ FURNITURE = {
     "header": ("header", "header masthead topbar banner logo"),
     "footer": ("footer", "footer foot copyright legal colophon contentinfo"),
     "sidebar": ("aside", "sidebar side aside widget related recommended popular trending rail complementary"),
-    "notice": ("div", "cookie cookies consent gdpr notice alert popup modal overlay dialog disclaimer paywall hidden"),
+    "notice": ("dialog", "cookie cookies consent gdpr notice alert popup modal dialog disclaimer paywall hidden"),
     "advert": ("div", "ad ads advert advertisement sponsor sponsored promo"),
     "form": ("form", "newsletter subscribe signup login search form"),
     "sharing": ("div", "share sharing social tags"),
@@ -33,7 +33,7 @@ ARTICLE_NAMES = "article content post entry story main text body prose".split()
 NEUTRAL_NAMES = "wrapper wrap container page row col inner box block grid layout site section item".split()
 
 _FURNITURE_TOKENS = frozenset(
-    {"nav", "header", "footer", "aside", "form", "button", "select", "noscript", "dialog", "iframe", "svg"}
+    {"nav", "header", "footer", "aside", "dialog", "form", "button", "select"}
     | {f".{name}" for _, names in FURNITURE.values() for name in names.split()}
 )
 _HEADER_TOKENS = frozenset({"header", ".header"})
@@ -71,7 +71,8 @@ class LayoutMaker:
         body = self._wrap(self._some(menu=0.2, advert=0.2) + inner, "main", ARTICLE_NAMES, chance=0.4)
         body = self._wrap(self._some(sidebar=0.25, advert=0.3) + body + self._some(sidebar=0.4, advert=0.2), chance=0.4)
         top = self._some(notice=0.3, header=0.6, menu=0.7, form=0.15)
-        page = body if random.random() < 0.1 else top + body + self._some(footer=0.9, notice=0.2)
+        rows = [body] if random.random() < 0.1 else [top, body, self._some(footer=0.9, notice=0.2)]
+        page = f"<table><tr><td>{'</td></tr><tr><td>'.join(rows)}</table>" if random.random() < 0.1 else "".join(rows)
         blocks = leaf_blocks(f"<html><body>{self._wrap(page, chance=0.3)}" if random.random() < 0.9 else page)
         labels = [_MARK in block.text for block in blocks]
         return [block._replace(text=block.text.replace(_MARK, "")) for block in blocks], labels
@@ -126,6 +127,8 @@ class LayoutMaker:
                 return heading + random.choice([self._links(2, 10), remark, remark + self._links(2, 10)])
             case "form":
                 return f"{heading}{remark}<label>{self._words(1, 3)}</label><input><button>{self._words(1, 2)}</button>"
+            case "comments" if self._name_chance == 1 and random.random() < 0.3:
+                return heading + "".join(f"<p>{self._words(10, 200)}</p>" for _ in range(random.randint(1, 8)))
             case "comments":
                 return heading + "".join(self._comment() for _ in range(random.randint(1, 6)))
         return remark + random.choice(["", "", " <a href=x>{}</a>", "<button>{}</button>"]).format(self._words(1, 3))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pulsegrid.staging import materialize_as_table
@@ -24,5 +24,5 @@ def with_totals_before(rows: DataFrame, order: Sequence[Column | str], **values:
     return ranged.join(F.broadcast(bases), "_range").withColumns(totals).drop("_range")
 
 
-def _sum_before(value: Column, window) -> Column:
+def _sum_before(value: Column, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
