@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsegrid.llm.arrays import owners, run_bounds
+from pulsegrid.llm.arrays import owners, ranges, run_bounds
 from pulsegrid.llm.block_labeller import FEATURE_COLUMNS, BlockLabeller, PageFeatures
 from pulsegrid.llm.html_blocks import leaf_blocks
 from pulsegrid.llm.html_examples import LayoutMaker, label_by_landmarks
@@ -28,12 +28,14 @@ _FILLER_PAGE = "<article>" + "".join(f"<p>{_FILLER * count}" for count in range(
 class LabellerTraining:
     """The model learns from at most ``max_pages`` pages of at most ``max_page_bytes``, chosen by their hash.
 
-    To them come ``layouts`` made-up pages with the same text. Extraction itself has no such bounds.
+    To them come ``layouts`` made-up pages with the same text. A long page is learned in sequences of
+    ``sequence_blocks``. Extraction itself has no such bounds.
     """
 
     max_pages: int = 300
     max_page_bytes: int = 2**18
     layouts: int = 1200
+    sequence_blocks: int = 256
     steps: int = 300
     seed: int = 0
 
@@ -61,6 +63,7 @@ def train_labeller(pages: DataFrame, training: LabellerTraining = LabellerTraini
     blocks = sample.mapInArrow(labelled_blocks, schema).toArrow()
     blocks = blocks.sort_by([("key", "ascending"), ("place", "ascending")])
     _, lengths = run_bounds(blocks["key"].to_numpy(), blocks["example"].to_numpy())
+    _, lengths = run_bounds(owners(lengths), ranges(0, lengths) // training.sequence_blocks)
     labels = blocks["main"].to_numpy().astype(np.float32)
     return BlockLabeller.fit(PageFeatures.from_columns(lengths, blocks), labels, training.steps, training.seed)
 

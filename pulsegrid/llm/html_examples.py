@@ -145,7 +145,7 @@ class LayoutMaker:
 
     def _prose(self) -> str:
         link = f" <a href=x>{self._words(1, 4)}</a> {self._words(3, 15)}" if self._random.random() < 0.15 else ""
-        return _MARK + html.escape(self._random.choice(self._paragraphs)) + link
+        return _MARK + self._words(100, 400) + link
 
     def _words(self, fewest: int, most: int) -> str:
         count = self._random.randint(fewest, most)
