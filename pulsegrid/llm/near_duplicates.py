@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 
 from pulsegrid.llm.arrays import bounded_slices, is_among, lists_of, offsets_of, owners, ranges, run_bounds
 from pulsegrid.llm.components import connected_components
-from pulsegrid.llm.odd_sketch import OddSketcher, shingle_sets, sketch_distance
+from pulsegrid.llm.odd_sketch import OddSketcher, least_difference, set_parity, shingle_sets, sketch_distance
 from pulsegrid.llm.text import byte_view, map_chunks, text_function
 from pulsegrid.operators.lookup import Lookup
-from pulsegrid.staging import join_side, materialize_as_table, materialize_as_table_with
+from pulsegrid.staging import join_side, materialize, materialize_as_table, materialize_as_table_with
 
 _PAIRS_AT_ONCE = 2**14
-_SIGNATURE = "doc_id long, n_shingles long, fingerprint binary, buckets array<long>, sketch binary"
+_SIGNATURE = "doc_id long, n_shingles long, fingerprint binary, buckets array<long>"
+_SKETCHES = "n_shingles long, buckets array<long>, sketch binary, parity binary"
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,10 @@ class Similarity:
     sketcher: OddSketcher = OddSketcher()
     tile_nodes: int = 256
 
+    def admits(self, total: np.ndarray, difference: np.ndarray) -> np.ndarray:
+        """Whether two sets with so many shingles together, of which so many are unshared, are linked."""
+        return (total > difference) & (100 * (total - difference) >= self.percent * (total + difference))
+
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -55,7 +60,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         F.min(F.when(F.col("n_shingles") > 0, F.col("doc_id"))).alias("node"), F.count("*").alias("n_copies")
     )
     copies = Lookup.of(sets, "fingerprint", "n_copies", may_broadcast=False)
-    members = materialize_as_table(copies.join(signatures.drop("buckets", "sketch"), F.col("doc_id")))
+    members = materialize_as_table(copies.join(signatures.drop("buckets"), F.col("doc_id")))
     firsts = copies.table.select(F.col("node").alias("doc_id"), "fingerprint").dropna()
     nodes = signatures.join(firsts, ["doc_id", "fingerprint"], "left_semi").withColumnRenamed("doc_id", "node")
     roots = _linked_roots(docs, nodes, _links_by_shared_id(members), similarity)
@@ -81,18 +86,30 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _signatures(chunk: pa.RecordBatch, similarity: Similarity) -> dict:
-    sketcher = similarity.sketcher
-    sets = shingle_sets(chunk["text"], similarity.shingle_words)
-    minhashes = sketcher.minhashes(sets)
+    sketcher, sets = similarity.sketcher.for_bands, shingle_sets(chunk["text"], similarity.shingle_words)
     return {
         "doc_id": chunk["doc_id"],
         "n_shingles": [len(shingles) for shingles in sets],
         "fingerprint": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
-        "buckets": lists_of(sketcher.band_keys(minhashes).ravel(), np.full(len(sets), sketcher.bands)),
+        "buckets": _buckets(sketcher.minhashes(sets), sketcher),
+    }
+
+
+def _with_sketches(chunk: pa.RecordBatch, similarity: Similarity) -> dict:
+    sketcher, sets = similarity.sketcher, shingle_sets(chunk["text"], similarity.shingle_words)
+    minhashes = sketcher.minhashes(sets)
+    return dict(zip(chunk.column_names, chunk.columns)) | {
+        "n_shingles": [len(shingles) for shingles in sets],
+        "buckets": _buckets(minhashes, sketcher),
         "sketch": [sketch.tobytes() for sketch in sketcher.sketches(minhashes)],
+        "parity": [set_parity(shingles) for shingles in sets],
     }
 
 
+def _buckets(minhashes: np.ndarray, sketcher: OddSketcher) -> pa.ListArray:
+    return lists_of(sketcher.band_keys(minhashes).ravel(), np.full(len(minhashes), sketcher.bands))
+
+
 def _links_by_shared_id(members: DataFrame) -> DataFrame:
     texts = members.dropna(subset=["doc_id", "node"]).groupBy("doc_id").agg(F.collect_set("node").alias("nodes"))
     return texts.where(F.size("nodes") > 1).select(F.array_min("nodes").alias("a"), F.explode("nodes").alias("b"))
@@ -104,14 +121,16 @@ def _linked_roots(docs: DataFrame, nodes: DataFrame, known_links: DataFrame, sim
     shared = seats.groupBy("bucket").agg(F.count("*").alias("n_nodes")).where("n_nodes > 1")
     seats = Lookup.of(shared, "bucket", "n_nodes", may_broadcast=False).join(seats, F.col("node"))
     seats = seats.groupBy("node").agg(F.collect_set(F.struct("band", "bucket", "n_nodes")).alias("seats"))
-    suspects = nodes.join(seats, "node").dropDuplicates(["node", "fingerprint"])
-    suspects = materialize_as_table(suspects.select("node", "buckets", "sketch", "seats"))
-    texts = docs.withColumnRenamed("doc_id", "node").join(join_side(suspects.select("node")), "node", "left_semi")
-    texts = materialize_as_table(texts)
+    seats = materialize(seats)
+    texts = docs.withColumnRenamed("doc_id", "node").join(join_side(seats.select("node")), "node", "left_semi")
+    seated = texts.distinct().join(seats, "node")
+    schema = f"{seated.schema.toDDL()}, {_SKETCHES}"
+    suspects = materialize_as_table(map_chunks(seated, lambda chunk: _with_sketches(chunk, similarity), schema))
+    texts = suspects.select("node", "text")
 
     likely = _confirmed(_likeliest_pairs(suspects, similarity), texts, similarity)
     roots = connected_components(likely.union(known_links))
-    grouped = suspects.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    grouped = suspects.drop("text").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     rest = _confirmed(_remaining_pairs(materialize_as_table(grouped), similarity), texts, similarity)
     return connected_components(rest.union(roots))
 
@@ -130,8 +149,8 @@ def _likeliest_pairs(suspects: DataFrame, similarity: Similarity) -> DataFrame:
             yield pa.record_batch(columns, ["node", "nearest", "distance", "least"])
 
     seats = suspects.select("node", "sketch", F.inline("seats"), F.col("node").alias("root"))
-    tile = _slice("n_nodes", similarity)
-    tiles = _tiles(seats.withColumns({"asks": F.lit(True), "answers": F.lit(True)}), [tile.alias("tile")])
+    roles = {"asks": F.lit(True), "answers": F.lit(True)}
+    tiles = _tiles(seats.withColumn("tile", _slice("n_nodes", similarity)).withColumns(roles))
     best = tiles.mapInArrow(propose, "node long, nearest long, distance int, least long").groupBy("node")
     best = best.agg(F.array(F.min(F.struct("distance", "nearest"))["nearest"], F.min("least")).alias("partners"))
     return best.select(F.col("node").alias("a"), F.explode(F.array_compact("partners")).alias("b"))
@@ -142,14 +161,20 @@ def _remaining_pairs(grouped: DataFrame, similarity: Similarity) -> DataFrame:
 
     The nodes of a bucket's largest group need not meet each other. So only the strays, the nodes outside it,
     ask; and each slice of the strays meets each slice of the whole bucket in a tile.
+
+    A stray that just misses a large group is within the sketches' margin of error of most members. So these
+    pairs must also pass the sure bound that the parities of the whole sets give.
     """
 
     def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for seat, a, b, _ in _close_pairs(batches, similarity):
             first_meeting = (seat["buckets"][a] == seat["buckets"][b]).argmax(axis=1) == seat["band"][a]
-            yield pa.record_batch({"a": seat["node"][a[first_meeting]], "b": seat["node"][b[first_meeting]]})
+            a, b = a[first_meeting], b[first_meeting]
+            difference = np.fromiter(map(least_difference, seat["parity"][a], seat["parity"][b]), np.int64)
+            possible = similarity.admits(seat["n_shingles"][a] + seat["n_shingles"][b], difference)
+            yield pa.record_batch({"a": seat["node"][a[possible]], "b": seat["node"][b[possible]]})
 
-    seats = grouped.select("node", "root", "sketch", "buckets", F.inline("seats"))
+    seats = grouped.select("*", F.inline("seats")).drop("seats")
     parties = seats.groupBy("bucket", "root").agg(F.count("*").alias("n"))
     largest = F.max(F.struct("n", "root"))
     mixed = parties.groupBy("bucket").agg(
@@ -164,7 +189,8 @@ def _remaining_pairs(grouped: DataFrame, similarity: Similarity) -> DataFrame:
     across = F.transform(_all_slices("n_seats", similarity), lambda column: F.array(own_row, column))
     placed = seats.withColumn("tile", F.explode(F.when(own_row.isNull(), down).otherwise(F.array_union(down, across))))
     roles = {"asks": F.col("tile")[0].eqNullSafe(own_row), "answers": F.col("tile")[1] == own_column}
-    return _tiles(placed.withColumns(roles), ["tile"], "band", "buckets").mapInArrow(report, "a long, b long")
+    tiles = _tiles(placed.withColumns(roles), "band", "buckets", "n_shingles", "parity")
+    return tiles.mapInArrow(report, "a long, b long")
 
 
 def _slice(count: str, similarity: Similarity) -> Column:
@@ -175,9 +201,9 @@ def _all_slices(count: str, similarity: Similarity) -> Column:
     return F.sequence(F.lit(0), F.ceil(F.col(count) / similarity.tile_nodes) - 1)
 
 
-def _tiles(seats: DataFrame, tile: list[Column | str], *fields: str) -> DataFrame:
+def _tiles(seats: DataFrame, *fields: str) -> DataFrame:
     seat = F.struct("node", "root", "sketch", "asks", "answers", *fields)
-    return seats.groupBy("bucket", *tile).agg(F.collect_list(seat).alias("seats")).select("seats")
+    return seats.groupBy("bucket", "tile").agg(F.collect_list(seat).alias("seats")).select("seats")
 
 
 def _close_pairs(
@@ -206,13 +232,13 @@ def _close_pairs(
 def _seat_fields(seats: pa.StructArray) -> dict[str, np.ndarray]:
     """Each field as an array with a row per seat. Sketches and band keys have a fixed length."""
 
-    def as_numpy(values: pa.Array) -> np.ndarray:
-        if pa.types.is_primitive(values.type):
+    def as_numpy(name: str, values: pa.Array) -> np.ndarray:
+        if name not in ("sketch", "buckets"):
             return values.to_numpy(zero_copy_only=False)
         flat = values.flatten().to_numpy() if pa.types.is_list(values.type) else byte_view(values)[0]
         return flat.reshape(len(values), -1)
 
-    return {field.name: as_numpy(values) for field, values in zip(seats.type, seats.flatten())}
+    return {field.name: as_numpy(field.name, values) for field, values in zip(seats.type, seats.flatten())}
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -221,11 +247,11 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     def are_similar(left: pa.Array, right: pa.Array) -> pa.Array:
         sets = zip(shingle_sets(left, similarity.shingle_words), shingle_sets(right, similarity.shingle_words))
         shared, total = np.array([(is_among(a, b).sum(), len(a) + len(b)) for a, b in sets]).T
-        return pa.array((shared > 0) & (100 * shared >= similarity.percent * (total - shared)))
+        return pa.array(similarity.admits(total, total - 2 * shared))
 
     pairs = materialize_as_table(pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
     uses = pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_pairs"))
-    wanted = Lookup.of(texts.join(uses, "node").distinct(), "node", "n_pairs", may_broadcast=False)
+    wanted = Lookup.of(texts.join(uses, "node"), "node", "n_pairs", may_broadcast=False)
     pairs = wanted.select(F.col("text").alias("text_a")).join(pairs, F.col("b"), on="a")
     pairs = wanted.select(F.col("text").alias("text_b")).join(pairs, F.col("a"), on="b")
     return pairs.where(text_function(are_similar, "boolean")("text_a", "text_b")).select("a", "b")

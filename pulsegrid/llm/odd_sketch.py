@@ -7,7 +7,7 @@ sketches, so all bits are spent on the difference: the more alike the documents,
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +61,11 @@ class OddSketcher:
                 np.minimum(row, np.multiply(part, multipliers, out=products[: len(part)]).min(axis=0), out=row)
         return mix(least + self._sample_seeds())
 
+    @property
+    def for_bands(self) -> OddSketcher:
+        """A sketcher that draws only the samples of the band keys."""
+        return replace(self, samples=self.bands * self.band_rows)
+
     def band_keys(self, minhashes: np.ndarray) -> np.ndarray:
         banded = minhashes[:, : self.bands * self.band_rows].reshape(len(minhashes), self.bands, self.band_rows)
         return banded.sum(axis=2).view(np.int64)
@@ -100,3 +105,18 @@ class OddSketcher:
 def sketch_distance(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The population count of the XOR of two equally long lists of sketches."""
     return np.bitwise_count(left.view(np.uint64) ^ right.view(np.uint64)).sum(axis=1, dtype=np.int32)
+
+
+def set_parity(shingles: np.ndarray) -> bytes:
+    """The odd sketch of a whole set, with a power of two as its size and 8 to 16 bits for each shingle."""
+    bits = 8 << len(shingles).bit_length()
+    return np.packbits(np.bincount((shingles % bits).view(np.int64), minlength=bits) & 1).tobytes()
+
+
+def least_difference(left: bytes, right: bytes) -> int:
+    """A sure lower bound on how many shingles only one of two sets has: each differing bit needs one of them."""
+    folded, size = 0, min(len(left), len(right))
+    for parity in (left, right):
+        for start in range(0, len(parity), size):
+            folded ^= int.from_bytes(parity[start : start + size])
+    return folded.bit_count()

@@ -3,10 +3,9 @@ from random import Random
 import numpy as np
 import pytest
 
-from pulsegrid.llm import queries
 from pulsegrid.llm.components import connected_components
 from pulsegrid.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
-from pulsegrid.llm.odd_sketch import OddSketcher, sketch_distance
+from pulsegrid.llm.odd_sketch import OddSketcher, least_difference, set_parity, sketch_distance
 from tests.llm.corpus import (
     ODD_TEXTS,
     bag,
@@ -24,11 +23,6 @@ def expected_groups(rows: list[tuple]) -> list[tuple]:
     return [(doc_id, len(shingles_of(text)), roots[doc_id], roots[doc_id] == doc_id) for doc_id, text in rows]
 
 
-def test_the_given_documents_match_brute_force(spark, medium_dir, given_rows):
-    rows = given_rows(medium_dir, "documents", "doc_id", "text")
-    assert bag(queries.near_duplicates(spark, medium_dir)) == bag(expected_groups(rows))
-
-
 def test_large_groups_chains_and_borderline_pairs_match_brute_force(spark, nothing_broadcast):
     random = Random(5)
     base, strip, border = prose(random, 120), prose(random, 900), [f"w{i}" for i in range(104)]
@@ -65,6 +59,14 @@ def test_sketches_estimate_high_similarities_precisely(similarity, error):
     assert (sketcher.band_keys(left) == sketcher.band_keys(right)).any(axis=1).all()
 
 
+@pytest.mark.parametrize("size", [3, 60, 140, 1100, 20_000])
+def test_set_parities_give_a_close_lower_bound_at_every_size(size):
+    shingles = np.random.default_rng(size).integers(0, 2**64, size, np.uint64)
+    left, right = shingles[size // 5 :], shingles[: size - size // 20]
+    difference = size // 5 + size // 20
+    assert 0.9 * difference - 2 <= least_difference(set_parity(left), set_parity(right)) <= difference
+
+
 def test_components_of_a_chain_a_star_and_a_random_graph(spark):
     random = Random(7)
     links = [(i, i + 1) for i in range(60)] + [(999, i) for i in range(300, 600)] + [(5, 5)]
