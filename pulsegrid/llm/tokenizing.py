@@ -7,6 +7,7 @@ certain borders, so texts are cut there, and only new pieces are encoded. The id
 from __future__ import annotations
 
 import json
+import os
 import string
 from functools import cached_property
 from itertools import chain
@@ -88,6 +89,8 @@ class TokenEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core. By default the library would start a thread, with its own memory, for each of the host's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
