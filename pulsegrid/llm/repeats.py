@@ -1,15 +1,16 @@
 """Remove passages that an earlier document has word for word, with sharded Aho-Corasick automata.
 
 The recurring passages of a corpus grow with it, so they fit no single automaton, and sending every document to
-every shard would be quadratic. Shards are therefore keyed by *anchor*: the least hash among the short word runs
-inside a window. Equal windows have equal anchors, and neighbouring windows mostly do, so a text falls into a few
-*spans* of windows, each of which can only match in one shard.
-
-1. All documents are cut into spans. Anchors that only one document has cannot be part of a repeat.
-2. The windows of the other spans are counted by hash. Runs of recurring windows, taken from the first document
-   that has them, are the confirmed passages.
-3. Each shard compiles the windows of its passages into automata over words, and streams its spans through them.
-   Hashes only choose what to look for: every occurrence that is reported has been matched word by word.
+every shard would be quadratic. So each window is routed by its *anchor*, the least hash among the short word runs
+inside it. Equal windows have equal anchors, and neighbouring windows mostly do.
+
+1. All documents give their anchors. One that occurs only once cannot be part of a repeat. The others get a
+   *route*, a hash of the places where they occur, which neighbouring anchors of a copied text share. So the texts
+   fall into a few long *stretches*, each of which can only match on its own route.
+2. The windows of the stretches are counted by hash. Runs of recurring windows, taken from the first document that
+   has them, are the confirmed passages.
+3. Each shard compiles the windows of its passages into automata over words, and streams its stretches through
+   them. Hashes only choose what to look for: every occurrence that is reported has been matched word by word.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -26,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsegrid.functions.columns import fails
 from pulsegrid.llm.arrays import (
     bounded_slices,
     gram_hashes,
@@ -38,14 +40,21 @@ from pulsegrid.llm.arrays import (
     slide,
     struct_of,
 )
-from pulsegrid.llm.text import Words, chunks, map_chunks
+from pulsegrid.llm.text import Words, chunks, map_chunks, text_function
 from pulsegrid.operators.lookup import Lookup, fair_share
 from pulsegrid.staging import join_side, materialize_as_table
 
 DEFAULT_WINDOW = 50
 
-_PIECE = "doc_id long, version long, anchor long, start long, text string, windows array<long>"
-_OCCURRENCE = "doc_id long, version long, start long, stop long, first_doc_id long"
+# A route covers about two to this power windows of a copied text.
+_ROUTE_BITS = 10
+
+# Compiling a window costs about as much as streaming this many through the automaton.
+_STREAMED_PER_COMPILED = 50
+
+_ANCHOR = "row long, anchor long, start int, stop int"
+_PIECE = "doc_id long, row long, route long, start long, n_windows long, text string"
+_OCCURRENCE = "doc_id long, row long, start long, stop long, first_doc_id long"
 
 
 @dataclass(frozen=True)
@@ -53,26 +62,18 @@ class Repeats:
     """A repeat is ``window`` consecutive words. An automaton holds about ``automaton_windows`` of them."""
 
     window: int = DEFAULT_WINDOW
-    automaton_windows: int = 2_000
+    automaton_windows: int = 4_000
 
 
 def locate_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """Every occurrence of a window that two documents share: the words ``start`` up to ``stop`` of ``doc_id``.
 
-    ``first_doc_id`` is the least document with those windows, and ``version`` is a hash of the text.
+    ``first_doc_id`` is the least document with those windows, and ``row`` is a hash of the id and the text.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
-    window = repeats.window
-    anchors = map_chunks(docs, lambda chunk: _Windows(chunk, window).anchor_rows(), "doc_id long, anchor long")
-    anchors = materialize_as_table(anchors)
-    shared = anchors.groupBy("anchor").agg(F.count("*").alias("n_spans"), _in_several_documents()).where("recurs")
-    shared = Lookup.of(shared.drop("recurs"), "anchor", "n_spans", may_broadcast=False)
-    wanted = shared.join(anchors, F.col("doc_id")).groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    suspects = materialize_as_table(docs.join(join_side(wanted), "doc_id").withColumn("version", F.xxhash64("text")))
-
-    passages = materialize_as_table(_recurring_passages(suspects, window))
-    spans = map_chunks(suspects, lambda chunk: _Windows(chunk, window).shared_spans(), _PIECE)
-    shards = _dealt_to_shards(passages, spans, shared.table, repeats)
+    docs = _keyed(docs).where(F.col("doc_id").isNotNull())
+    stretches = materialize_as_table(_routed_stretches(docs, repeats.window))
+    passages = materialize_as_table(_recurring_passages(stretches, repeats.window))
+    shards = _dealt_to_shards(passages, stretches, repeats)
     return shards.mapInArrow(lambda batches: _search_shards(batches, repeats), _OCCURRENCE)
 
 
@@ -84,63 +85,114 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     empty. Rows that share an id are not earlier than each other, and a row without one is only re-spaced.
     """
     later = locate_repeats(docs, repeats).where("first_doc_id < doc_id")
-    cuts = later.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "stop")).alias("cuts"))
-    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
-    rows = rows.join(join_side(cuts), ["doc_id", "version"], "left")
+    cuts = later.groupBy("doc_id", "row").agg(F.collect_set(F.struct("start", "stop")).alias("cuts"))
+    rows = _keyed(docs).join(join_side(cuts), ["doc_id", "row"], "left")
     cut = F.arrow_udf(_cut_batch, "n_words long, n_removed long, text string")
     return rows.select("doc_id", cut("text", "cuts").alias("left")).select("doc_id", "left.*")
 
 
-def _in_several_documents() -> Column:
-    return (F.min("doc_id") < F.max("doc_id")).alias("recurs")
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("row"))
+
+
+def _routed_stretches(docs: DataFrame, window: int) -> DataFrame:
+    def cut_out(chunk: pa.RecordBatch) -> dict:
+        rows = owners(chunk["stretches"].value_lengths().to_numpy())
+        route, start, stop = (field.to_numpy().astype(np.int64) for field in chunk["stretches"].flatten().flatten())
+        return _Windows(chunk["text"], window).pieces(chunk, rows, route, start, stop - start)
+
+    anchors = materialize_as_table(map_chunks(docs, lambda chunk: _anchor_runs(chunk, window), _ANCHOR))
+    shared = anchors.groupBy("anchor").agg(
+        F.min(F.xxhash64("row", F.shiftright("start", _ROUTE_BITS))).alias("route"),
+        F.count("*").alias("n_runs"),
+    )
+    shared = Lookup.of(shared.where("n_runs > 1"), "anchor", "n_runs", may_broadcast=False)
+    runs = shared.join(anchors, F.col("row")).groupBy("row")
+    runs = runs.agg(F.sort_array(F.collect_set(F.struct("start", "stop", "route"))).alias("runs"))
+    wanted = runs.select("row", _merged(F.col("runs")).alias("stretches"))
+    return map_chunks(docs.join(join_side(wanted), "row"), cut_out, _PIECE)
+
+
+def _anchor_runs(chunk: pa.RecordBatch, window: int) -> dict:
+    windows = _Windows(chunk["text"], window)
+    runs, lengths = run_bounds(windows.rows, anchors := windows.anchors())
+    start = windows.places[runs]
+    bounds = {"start": start.astype(np.int32), "stop": (start + lengths).astype(np.int32)}
+    return {"row": chunk["row"].take(windows.rows[runs]), "anchor": anchors[runs], **bounds}
+
+
+def _merged(runs: Column) -> Column:
+    """Sorted runs of windows, joined where they follow each other on one route."""
 
+    def apart(earlier: Column, later: Column) -> Column:
+        return fails((earlier["stop"] == later["start"]) & (earlier["route"] == later["route"]))
 
-def _recurring_passages(suspects: DataFrame, window: int) -> DataFrame:
-    windows = map_chunks(suspects, lambda chunk: _Windows(chunk, window).shared_hashes(), "doc_id long, hash long")
-    firsts = windows.groupBy("hash").agg(_in_several_documents(), F.min("doc_id").alias("first")).where("recurs")
-    firsts = firsts.groupBy(F.col("first").alias("doc_id")).agg(F.collect_list("hash").alias("recurring"))
-    origins = suspects.drop("anchors").join(firsts.hint("merge"), "doc_id")
-    return map_chunks(origins, lambda chunk: _Windows(chunk, window).recurring_passages(), _PIECE)
+    firsts = F.filter(runs, lambda run, i: apart(F.get(runs, i - 1), run))
+    lasts = F.filter(runs, lambda run, i: apart(run, F.get(runs, i + 1)))
+    return F.zip_with(firsts, lasts, lambda first, last: F.struct(first["route"], first["start"], last["stop"]))
 
 
-def _dealt_to_shards(passages: DataFrame, spans: DataFrame, anchors: DataFrame, repeats: Repeats) -> DataFrame:
-    """Passages and spans, sorted by ``shard`` with the passages first.
+def _recurring_passages(stretches: DataFrame, window: int) -> DataFrame:
+    def hashed(chunk: pa.RecordBatch) -> dict:
+        windows = _Windows(chunk["text"], window)
+        return {name: chunk[name].take(windows.rows) for name in ("doc_id", "route")} | {"hash": windows.hashes()}
 
-    An anchor is one shard unless it is too large. If it has too many recurring windows for an automaton, they
-    are parted by their hash, and a span goes to the parts of its own windows. If it has too many spans for a
+    def cut_out(chunk: pa.RecordBatch) -> dict:
+        windows = _Windows(chunk["text"], window)
+        chosen = windows.listed_in(chunk["recurring"])
+        runs, lengths = run_bounds(chosen - np.arange(len(chosen)), windows.rows[chosen])
+        rows = windows.rows[chosen[runs]]
+        return windows.pieces(chunk, rows, chunk["route"].to_numpy()[rows], windows.places[chosen[runs]], lengths)
+
+    holders = map_chunks(stretches, hashed, "doc_id long, route long, hash long").groupBy("route", "hash")
+    recurring = holders.agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")).where("doc_id < last")
+    firsts = recurring.groupBy("doc_id", "route").agg(F.collect_list("hash").alias("recurring"))
+    return map_chunks(stretches.join(firsts.hint("merge"), ["doc_id", "route"]), cut_out, _PIECE)
+
+
+def _dealt_to_shards(passages: DataFrame, stretches: DataFrame, repeats: Repeats) -> DataFrame:
+    """Passages and stretches, sorted by ``shard`` with the passages first.
+
+    A route is one shard unless it is too large. If it has too many recurring windows for an automaton, they are
+    parted by their hash, and a stretch goes to the parts of its own windows. If it has too many stretches for a
     task, they are dealt over several copies of each part.
     """
-    share = fair_share(anchors, anchors.agg(F.sum("n_spans")).first()[0])
-    sizes = passages.groupBy("anchor").agg(F.sum(F.size("windows")).alias("n_windows")).join(anchors, "anchor")
-    parts, copies = F.ceil(F.col("n_windows") / repeats.automaton_windows), F.ceil(F.col("n_spans") / share)
-    large = join_side(sizes.select("anchor", parts.alias("parts"), copies.alias("copies")).where("parts * copies > 1"))
-
-    def dealt(pieces: DataFrame, is_span: bool, copy: Column) -> DataFrame:
-        pieces = pieces.join(large, "anchor", "left").fillna(1, ["parts", "copies"])
-        own_parts = F.array_distinct(F.transform("windows", lambda window: F.pmod(window, F.col("parts"))))
-        pieces = pieces.withColumn("part", F.explode_outer(F.when(F.col("parts") > 1, own_parts)))
-        shard = F.xxhash64("anchor", "part", "copy").alias("shard")
-        fields = F.lit(is_span).alias("is_span"), "doc_id", "version", "start", "text"
-        return pieces.withColumn("copy", copy).select(shard, *fields, F.size("windows").alias("n_windows"))
 
+    def window_hashes(texts: pa.Array) -> pa.Array:
+        windows = _Windows(texts, repeats.window)
+        return lists_of(windows.hashes(), np.bincount(windows.rows, minlength=len(texts)))
+
+    def dealt(pieces: DataFrame, is_stretch: bool, copy: Column) -> DataFrame:
+        pieces = pieces.join(large, "route", "left").fillna(1, ["parts", "copies"])
+        hashes = text_function(window_hashes, "array<long>")(F.when(F.col("parts") > 1, F.col("text")))
+        own_parts = F.array_distinct(F.transform(hashes, lambda window: F.pmod(window, F.col("parts"))))
+        pieces = pieces.withColumn("part", F.explode_outer(own_parts)).withColumn("copy", copy)
+        shard = F.xxhash64("route", "part", "copy").alias("shard")
+        return pieces.select(shard, F.lit(is_stretch).alias("is_stretch"), *passages.drop("route").columns)
+
+    share = fair_share(stretches, stretches.count())
+    parts = passages.groupBy("route").agg(F.ceil(F.sum("n_windows") / repeats.automaton_windows).alias("parts"))
+    copies = stretches.groupBy("route").agg(F.ceil(F.count("*") / share).alias("copies"))
+    large = join_side(copies.join(parts, "route", "left").where("parts > 1 OR copies > 1"))
     everywhere = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
-    somewhere = F.pmod(F.xxhash64("doc_id"), F.col("copies"))
-    pieces = dealt(passages, False, everywhere).union(dealt(spans, True, somewhere))
-    return pieces.repartition("shard").sortWithinPartitions("shard", "is_span")
+    somewhere = F.pmod(F.xxhash64("row", "start"), F.col("copies"))
+    pieces = dealt(passages, False, everywhere).union(dealt(stretches, True, somewhere))
+    return pieces.repartition("shard").sortWithinPartitions("shard", "is_stretch")
 
 
 def _search_shards(batches: Iterable[pa.RecordBatch], repeats: Repeats) -> Iterator[pa.RecordBatch]:
-    """Work through sorted shards, a bounded number of passages at a time. Small shards share an automaton."""
+    """Work through sorted shards, a bounded number of windows at a time. Small shards share an automaton."""
     passages = None
     for batch in batches:
-        is_span = batch["is_span"].to_numpy(zero_copy_only=False)
-        for rows in bounded_slices(np.where(is_span, 1, batch["n_windows"].to_numpy()), repeats.automaton_windows):
+        is_stretch, n_windows = (batch[name].to_numpy(zero_copy_only=False) for name in ("is_stretch", "n_windows"))
+        costs = np.where(is_stretch, 1 + n_windows // _STREAMED_PER_COMPILED, n_windows)
+        for rows in bounded_slices(costs, repeats.automaton_windows):
             part = batch[rows]
             open_shard = [] if passages is None else [passages.filter(pc.equal(passages["shard"], part["shard"][0]))]
-            passages = pa.concat_batches([*open_shard, part.filter(~is_span[rows])])
-            spans = part.filter(pc.and_(part["is_span"], pc.is_in(part["shard"], passages["shard"])))
-            if len(spans):
-                yield _Automaton(passages, repeats.window).search(spans)
+            passages = pa.concat_batches([*open_shard, part.filter(~is_stretch[rows])])
+            stretches = part.filter(pc.and_(part["is_stretch"], pc.is_in(part["shard"], passages["shard"])))
+            if len(stretches):
+                yield _Automaton(passages, repeats.window).search(stretches)
 
 
 class _Automaton:
@@ -162,18 +214,19 @@ class _Automaton:
             self._automaton.add_word(spelled[start : start + window], passage)
         self._automaton.make_automaton()
 
-    def search(self, spans: pa.RecordBatch) -> pa.RecordBatch:
-        words = Words.by_space(spans["text"])
+    def search(self, stretches: pa.RecordBatch) -> pa.RecordBatch:
+        """The matches in all stretches, which are streamed end to end. Matches one word apart become one row."""
+        words = Words.by_space(stretches["text"])
         codes = pc.add(pc.index_in(words.strings, self._words), self._FIRST_CODE).fill_null(self._STRANGER)
-        matches = np.fromiter(self._automaton.iter(self._spell(codes.to_numpy())), np.dtype((np.int64, 2)))
-        last, first_doc = matches[:, 0], self._first_docs[matches[:, 1]]
-        within_a_span = words.text_of[last] == words.text_of[last - self._window + 1]
-        last, first_doc = last[within_a_span], first_doc[within_a_span]
+        matches = np.fromiter(chain.from_iterable(self._automaton.iter(self._spell(codes.to_numpy()))), np.int64)
+        last, first_doc = matches[::2], self._first_docs[matches[1::2]]
+        within_one = words.text_of[last] == words.text_of[last - self._window + 1]
+        last, first_doc = last[within_one], first_doc[within_one]
         runs, lengths = run_bounds(last - np.arange(len(last)), words.text_of[last], first_doc)
-        span = words.text_of[last[runs]]
-        start = spans["start"].to_numpy()[span] + last[runs] - self._window + 1 - words.first[span]
+        rows = words.text_of[last[runs]]
+        start = stretches["start"].to_numpy()[rows] + last[runs] - self._window + 1 - words.first[rows]
         found = {"start": start, "stop": start + lengths + self._window - 1, "first_doc_id": first_doc[runs]}
-        return pa.record_batch({name: spans[name].take(span) for name in ("doc_id", "version")} | found)
+        return pa.record_batch({name: stretches[name].take(rows) for name in ("doc_id", "row")} | found)
 
     @staticmethod
     def _spell(codes: np.ndarray) -> str:
@@ -181,57 +234,39 @@ class _Automaton:
 
 
 class _Windows:
-    """All windows of a chunk of documents, numbered through."""
+    """All windows of some texts: each has the number of its text in ``rows``, and its first word's in ``places``."""
 
-    def __init__(self, chunk: pa.RecordBatch, window: int):
-        self._chunk, self._window = chunk, window
-        self._words = Words.by_space(chunk["text"])
+    def __init__(self, texts: pa.Array, window: int):
+        self._window, self._words = window, Words.by_space(texts)
         self._starts = self._words.gram_starts(window)
-        self._rows = self._words.text_of[self._starts]
-        anchor_words = max(window // 3, 1)
-        anchors = slide(gram_hashes(self._words.hashes, anchor_words), window - anchor_words + 1, np.minimum)
-        self._anchors = anchors[self._starts].view(np.int64)
-
-    def anchor_rows(self) -> dict:
-        spans, _ = run_bounds(self._rows, self._anchors)
-        return {"doc_id": self._chunk["doc_id"].take(self._rows[spans]), "anchor": self._anchors[spans]}
+        self.rows = self._words.text_of[self._starts]
+        self.places = self._starts - self._words.first[self.rows]
 
-    def shared_hashes(self) -> dict:
-        shared = self._listed(self._anchors, "anchors")
-        return {"doc_id": self._chunk["doc_id"].take(self._rows[shared]), "hash": self._hashes[shared]}
-
-    def shared_spans(self) -> dict:
-        return self._pieces(self._listed(self._anchors, "anchors"))
-
-    def recurring_passages(self) -> dict:
-        return self._pieces(self._listed(self._hashes, "recurring"))
-
-    @cached_property
-    def _hashes(self) -> np.ndarray:
+    def hashes(self) -> np.ndarray:
         return gram_hashes(self._words.hashes, self._window)[self._starts].view(np.int64)
 
-    def _listed(self, values: np.ndarray, column: str) -> np.ndarray:
-        """The windows whose value is in the list that their own document has in a column."""
+    def anchors(self) -> np.ndarray:
+        anchor_words = max(self._window // 3, 1)
+        least = slide(gram_hashes(self._words.hashes, anchor_words), self._window - anchor_words + 1, np.minimum)
+        return least[self._starts].view(np.int64)
+
+    def listed_in(self, lists: pa.ListArray) -> np.ndarray:
+        """The windows whose hash is in the list of their own text."""
 
         def tagged(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
             return hashes.view(np.uint64) ^ mix(rows.view(np.uint64))
 
-        lists = self._chunk[column]
         listed = tagged(lists.flatten().to_numpy(), owners(lists.value_lengths().to_numpy()))
-        return np.flatnonzero(is_among(tagged(values, self._rows), np.sort(listed)))
-
-    def _pieces(self, chosen: np.ndarray) -> dict:
-        """The runs of chosen windows that follow each other and share an anchor, with their words."""
-        runs, lengths = run_bounds(chosen - np.arange(len(chosen)), self._rows[chosen], self._anchors[chosen])
-        rows, starts, n_words = self._rows[chosen[runs]], self._starts[chosen[runs]], lengths + self._window - 1
-        return {
-            "doc_id": self._chunk["doc_id"].take(rows),
-            "version": self._chunk["version"].take(rows),
-            "anchor": self._anchors[chosen[runs]],
-            "start": starts - self._words.first[rows],
-            "text": self._words.joined(ranges(starts, n_words), n_words),
-            "windows": lists_of(self._hashes[chosen], lengths),
-        }
+        return np.flatnonzero(is_among(tagged(self.hashes(), self.rows), np.sort(listed)))
+
+    def pieces(
+        self, chunk: pa.RecordBatch, rows: np.ndarray, route: np.ndarray, start: np.ndarray, n_windows: np.ndarray
+    ) -> dict:
+        """Runs of windows from the given rows of the chunk, with their words."""
+        n_words = np.clip(self._words.counts[rows] - start, 0, n_windows + self._window - 1)
+        text = self._words.joined(ranges(self._words.first[rows] + start, n_words), n_words)
+        keys = {name: chunk[name].take(rows) for name in ("doc_id", "row")}
+        return {**keys, "route": route, "start": start, "n_windows": n_windows, "text": text}
 
 
 def _cut_batch(texts: pa.Array, cuts: pa.Array) -> pa.Array:
