@@ -196,4 +196,4 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_many_slices(spark):
     crowded = crowded_keys(rows, lookup, "key")
     assert [(key, slices >= 16) for key, slices in crowded.collect()] == [(0, True)]
     joined = salted_join(rows, lookup, "key", crowded, F.xxhash64("id"), F.lit(True), "inner")
-    assert bag(joined) == bag(rows.join(lookup, "key"), "id", "value")
+    assert bag(joined) == bag(rows.join(lookup, "key"), "key", "id", "value")
