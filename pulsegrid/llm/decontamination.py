@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.llm.arrays import Vocabulary, gram_hashes, is_among, offsets_of, owners, ranges, run_bounds
 from pulsegrid.llm.bm25 import BlockMaxIndex
-from pulsegrid.llm.text import Words, chunks
+from pulsegrid.llm.text import Words, chunks, use_small_batches
 from pulsegrid.session import scratch_folder
 from pulsegrid.sources.filesystem import Folder, task_filesystem, whole_file
 
@@ -97,15 +97,15 @@ def find_leaks(docs: DataFrame, index: ItemIndex, rules: LeakRules = LeakRules()
     part), the best ``bm25`` share and the ``item_id``. Case and punctuation are ignored. Null and empty texts
     have no leaks, and neither has any text if there are no items. Ids are only carried along.
     """
-    return docs.select("doc_id", _leaks(index, rules).alias("leaks"))
+    return docs.select("doc_id", _leaks(docs, index, rules).alias("leaks"))
 
 
 def drop_contaminated(docs: DataFrame, index: ItemIndex, rules: LeakRules = LeakRules()) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, unchanged."""
-    return docs.where(F.size(_leaks(index, rules)) == 0)
+    return docs.where(F.size(_leaks(docs, index, rules)) == 0)
 
 
-def _leaks(index: ItemIndex, rules: LeakRules) -> Column:
+def _leaks(docs: DataFrame, index: ItemIndex, rules: LeakRules) -> Column:
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         load = lru_cache(maxsize=1)(_Shard.load)
         for texts in batches:
@@ -117,6 +117,7 @@ def _leaks(index: ItemIndex, rules: LeakRules) -> Column:
                         leaks[rows.start + row].append(leak)
             yield pa.array(leaks, _LEAKS)
 
+    use_small_batches(docs.sparkSession)
     return F.sort_array(F.arrow_udf(search, _LEAKS_TYPE)("text"), asc=False)
 
 

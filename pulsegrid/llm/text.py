@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.arrays import GOLDEN, bounded_slices, lists_of, mix, offsets_of, owners, ranges
@@ -19,7 +19,10 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 # Tasks work on this much text at a time, which bounds their memory whatever the size of Spark's batches.
 CHUNK_BYTES = 2**20
+BATCH_BYTES = 4 * CHUNK_BYTES
+
 _ROW_BYTES = 256
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _LANE_MASKS = np.array([(1 << 8 * length) - 1 for length in range(9)], np.uint64)
 _MOST_LANE_BYTES = 32
@@ -33,6 +36,15 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session has chosen a size itself.
+
+    The default of 64 MB is held several times over per task, all of it outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def chunks(*columns: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Slices of rows that hold a bounded amount of text. A longer row is a slice of its own, and is never cut."""
     sizes = sum(pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64) for column in columns)
@@ -45,6 +57,7 @@ def text_function(compute: Callable[..., pa.Array], result_type: str) -> Callabl
     def apply(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(*(column[rows] for column in columns)) for rows in chunks(*columns)])
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)
 
 
@@ -56,6 +69,7 @@ def map_chunks(rows: DataFrame, compute: Callable[[pa.RecordBatch], dict], schem
             for part in chunks(batch["text"]):
                 yield pa.record_batch(compute(batch[part]))
 
+    use_small_batches(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
 
 

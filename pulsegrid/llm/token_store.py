@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pulsegrid.llm.arrays import bounded_slices, offsets_of
 from pulsegrid.llm.plane_files import PlaneLayout, PlaneReader, PlaneWriter
 from pulsegrid.llm.sharing import share
-from pulsegrid.llm.text import chunks, from_bytes
+from pulsegrid.llm.text import chunks, from_bytes, use_small_batches
 from pulsegrid.llm.tokenizing import TokenEncoder
 from pulsegrid.sources.filesystem import Folder, task_filesystem, whole_file
 from pulsegrid.staging import materialize_as_table, spread
@@ -28,7 +28,7 @@ from pulsegrid.staging import materialize_as_table, spread
 FILE_IDS = 2**28
 FILE_DOCUMENTS = 2**21
 
-_TEXT_BYTES_AT_ONCE = 4 * 2**20
+_TEXT_BYTES_AT_ONCE = 2 * 2**20
 _IDS_AT_ONCE = 2**20
 _NO_ID = np.iinfo(np.int64).min
 _MANIFEST = "file string, start long, n_tokens long, n_documents long, n_bytes long"
@@ -75,6 +75,7 @@ def write_tokens(
     an order fixed by their texts, and rows without one come first. No rows give an empty store.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     folder = Folder(spark, path)
     if folder.exists("manifest"):
         raise FileExistsError(f"{path} already holds a token store.")
@@ -91,6 +92,7 @@ def write_tokens(
                 for part in chain([first], parts):
                     ids, counts = encoder.value.encode(part["text"])
                     writer.add(part["doc_id"].fill_null(_NO_ID).to_numpy(), counts, ids)
+                    pa.default_memory_pool().release_unused()
                     if writer.n_ids >= file_ids or writer.n_documents >= FILE_DOCUMENTS:
                         break
                 writer.finish()

@@ -21,8 +21,7 @@ from tokenizers import Tokenizer
 from pulsegrid.llm.arrays import offsets_of
 from pulsegrid.llm.text import byte_view, chunks, from_bytes, in_range
 
-REMEMBERED_BYTES = 16 * 2**20
-_ENCODED_BYTES_AT_ONCE = 2**20
+REMEMBERED_BYTES = 6 * 2**20
 
 
 class TokenEncoder:
@@ -39,15 +38,13 @@ class TokenEncoder:
         splitter = {"use_regex": True, **(settings["pre_tokenizer"] or {})}
         expected = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
         self._may_cut = settings["normalizer"] is None and expected.items() <= splitter.items()
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._memory = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and how many each text has. Null counts as empty."""
         data, offsets = byte_view(texts)
         cuts = np.flatnonzero(self._cuts(texts, data, offsets))
-        pieces = from_bytes(data, cuts, pa.large_string()).dictionary_encode()
-        packed, piece_offsets = byte_view(self._packed_ids(pieces.dictionary).take(pieces.indices))
+        packed, piece_offsets = byte_view(self._packed_ids(from_bytes(data, cuts, pa.large_string())))
         bounds = piece_offsets[np.searchsorted(cuts, offsets)] // self.id_type.itemsize
         return np.insert(packed.view(self.id_type), bounds[1:], self.end_id), np.diff(bounds) + 1
 
@@ -68,24 +65,22 @@ class TokenEncoder:
         return cuts
 
     def _packed_ids(self, pieces: pa.Array) -> pa.Array:
-        """The ids of each piece, as bytes."""
-        if self._known_bytes > self._remembered_bytes:
-            self._known, self._known_bytes = {}, 0
-        packed = pa.array(map(self._known.get, pieces.to_numpy(zero_copy_only=False)), pa.large_binary())
-        if not packed.null_count:
-            return packed
-        new = pieces.filter(packed.is_null())
-        encoded = pa.concat_arrays([self._encode_new(new[rows]) for rows in chunks(new, limit=_ENCODED_BYTES_AT_ONCE)])
-        return pc.replace_with_mask(packed, packed.is_null(), encoded)
+        """The ids of each piece, as bytes. Known pieces come first in the dictionary, so they keep their numbers."""
+        known, known_ids = self._memory
+        if known.nbytes + known_ids.nbytes > self._remembered_bytes:
+            # The commonest pieces were met first.
+            known, known_ids = known[: len(known) // 2], known_ids[: len(known) // 2]
+        coded = pa.concat_arrays([known, pieces]).dictionary_encode()
+        new = coded.dictionary[len(known) :]
+        known_ids = pa.concat_arrays([known_ids, *(self._encode_new(new[rows]) for rows in chunks(new))])
+        self._memory = coded.dictionary, known_ids
+        return known_ids.take(coded.indices[len(known) :])
 
     def _encode_new(self, pieces: pa.Array) -> pa.Array:
         strings = pieces.to_numpy(zero_copy_only=False).tolist()
         ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
         offsets = offsets_of(np.fromiter(map(len, ids), np.int64)) * self.id_type.itemsize
-        packed = from_bytes(np.fromiter(chain.from_iterable(ids), self.id_type), offsets, pa.large_binary())
-        self._known.update(zip(strings, packed.to_numpy(zero_copy_only=False)))
-        self._known_bytes += pieces.nbytes + packed.nbytes
-        return packed
+        return from_bytes(np.fromiter(chain.from_iterable(ids), self.id_type), offsets, pa.large_binary())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
