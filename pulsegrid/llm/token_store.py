@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pulsegrid.llm.arrays import bounded_slices, offsets_of
 from pulsegrid.llm.plane_files import PlaneLayout, PlaneReader, PlaneWriter
 from pulsegrid.llm.sharing import share
-from pulsegrid.llm.text import chunks, from_bytes, use_small_batches
+from pulsegrid.llm.text import BATCH_BYTES, chunks, from_bytes, use_small_batches
 from pulsegrid.llm.tokenizing import TokenEncoder
 from pulsegrid.sources.filesystem import Folder, task_filesystem, whole_file
 from pulsegrid.staging import materialize_as_table, spread
@@ -28,7 +28,6 @@ from pulsegrid.staging import materialize_as_table, spread
 FILE_IDS = 2**28
 FILE_DOCUMENTS = 2**21
 
-_TEXT_BYTES_AT_ONCE = 2 * 2**20
 _IDS_AT_ONCE = 2**20
 _NO_ID = np.iinfo(np.int64).min
 _MANIFEST = "file string, start long, n_tokens long, n_documents long, n_bytes long"
@@ -84,7 +83,7 @@ def write_tokens(
     def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = task_filesystem(folder_uri)
         task, start = TaskContext.get().partitionId(), 0
-        parts = (batch[rows] for batch in batches for rows in chunks(batch["text"], limit=_TEXT_BYTES_AT_ONCE))
+        parts = (batch[rows] for batch in batches for rows in chunks(batch["text"], limit=BATCH_BYTES))
         for number, first in enumerate(parts):
             name = f"ids-{task:06d}-{number:04d}.planes"
             with whole_file(files, f"{root}/{name}") as stream:
