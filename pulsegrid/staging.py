@@ -56,7 +56,12 @@ def total_bytes(frame: DataFrame) -> Column:
 
 
 def fits_broadcast(frame: DataFrame, measured_bytes: int) -> bool:
-    return measured_bytes <= int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return measured_bytes <= _broadcast_bytes(frame)
+
+
+def broadcast_rows(frame: DataFrame, n_columns: int) -> int:
+    """How many rows of so many numbers the frame's session may broadcast."""
+    return _broadcast_bytes(frame) // (_HASH_ENTRY_BYTES + _WORD_BYTES * n_columns)
 
 
 def join_side(frame: DataFrame) -> DataFrame:
@@ -97,6 +102,10 @@ def with_evaluated(frame: DataFrame, name: str, value: Column | str) -> DataFram
     return frame.withColumn(name, F.explode(F.array(F.expr(value) if isinstance(value, str) else value)))
 
 
+def _broadcast_bytes(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def _varies(kind: DataType) -> bool:
     return isinstance(kind, (StringType, BinaryType, ArrayType, StructType))
 
