@@ -42,6 +42,7 @@ from pulsegrid.llm.arrays import (
 )
 from pulsegrid.llm.text import Words, chunks, map_chunks, text_function
 from pulsegrid.operators.lookup import Lookup, fair_share
+from pulsegrid.operators.sparse_join import sparse_join
 from pulsegrid.staging import join_side, materialize_as_table
 
 DEFAULT_WINDOW = 50
@@ -86,7 +87,7 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """
     later = locate_repeats(docs, repeats).where("first_doc_id < doc_id")
     cuts = later.groupBy("doc_id", "row").agg(F.collect_set(F.struct("start", "stop")).alias("cuts"))
-    rows = _keyed(docs).join(join_side(cuts), ["doc_id", "row"], "left")
+    rows = sparse_join(_keyed(docs), cuts, ["doc_id", "row"], "left")
     cut = F.arrow_udf(_cut_batch, "n_words long, n_removed long, text string")
     return rows.select("doc_id", cut("text", "cuts").alias("left")).select("doc_id", "left.*")
 
@@ -110,7 +111,7 @@ def _routed_stretches(docs: DataFrame, window: int) -> DataFrame:
     runs = shared.join(anchors, F.col("row")).groupBy("row")
     runs = runs.agg(F.sort_array(F.collect_set(F.struct("start", "stop", "route"))).alias("runs"))
     wanted = runs.select("row", _merged(F.col("runs")).alias("stretches"))
-    return map_chunks(docs.join(join_side(wanted), "row"), cut_out, _PIECE)
+    return map_chunks(sparse_join(docs, wanted, ["row"]), cut_out, _PIECE)
 
 
 def _anchor_runs(chunk: pa.RecordBatch, window: int) -> dict:
