@@ -26,7 +26,8 @@ from pulsegrid.llm.components import connected_components
 from pulsegrid.llm.odd_sketch import OddSketcher, least_difference, set_parity, shingle_sets, sketch_distance
 from pulsegrid.llm.text import byte_view, map_chunks, text_function
 from pulsegrid.operators.lookup import Lookup
-from pulsegrid.staging import join_side, materialize, materialize_as_table, materialize_as_table_with
+from pulsegrid.operators.sparse_join import sparse_join
+from pulsegrid.staging import materialize, materialize_as_table, materialize_as_table_with
 
 _PAIRS_AT_ONCE = 2**14
 _SIGNATURE = "doc_id long, n_shingles long, fingerprint binary, buckets array<long>"
@@ -78,9 +79,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     verdicts = near_duplicate_groups(docs, similarity).where(F.col("doc_id").isNotNull())
     verdicts = verdicts.groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("n_rows"))
     unusual, seen = materialize_as_table_with(verdicts.where("NOT kept OR n_rows > 1"), repeated=F.count_if("kept"))
-    plain = docs.join(join_side(unusual.select("doc_id")), "doc_id", "left_anti")
+    plain = sparse_join(docs, unusual.select("doc_id"), ["doc_id"], "left_anti")
     if seen["repeated"]:
-        repeated = docs.join(join_side(unusual.where("kept").select("doc_id")), "doc_id", "left_semi")
+        repeated = sparse_join(docs, unusual.where("kept").select("doc_id"), ["doc_id"], "left_semi")
         plain = plain.union(repeated.dropDuplicates(["doc_id", "text"]))
     return plain.to(docs.schema)
 
@@ -122,7 +123,7 @@ def _linked_roots(docs: DataFrame, nodes: DataFrame, known_links: DataFrame, sim
     seats = Lookup.of(shared, "bucket", "n_nodes", may_broadcast=False).join(seats, F.col("node"))
     seats = seats.groupBy("node").agg(F.collect_set(F.struct("band", "bucket", "n_nodes")).alias("seats"))
     seats = materialize(seats)
-    texts = docs.withColumnRenamed("doc_id", "node").join(join_side(seats.select("node")), "node", "left_semi")
+    texts = sparse_join(docs.withColumnRenamed("doc_id", "node"), seats.select("node"), ["node"], "left_semi")
     seated = texts.distinct().join(seats, "node")
     schema = f"{seated.schema.toDDL()}, {_SKETCHES}"
     suspects = materialize_as_table(map_chunks(seated, lambda chunk: _with_sketches(chunk, similarity), schema))
