@@ -2,7 +2,7 @@
 
 Each kind of value is validated, numbered among all valid values of its format, and sent through a Feistel
 permutation of those numbers. So a pseudonym is as valid as its original, two values never share one, and equal
-values get equal pseudonyms in every document, however they are punctuated, with no table and no shuffle.
+values get equal pseudonyms in every document, numbers however they are punctuated, with no table and no shuffle.
 Whoever holds the key can undo it. The formats are small, so this is pseudonymisation and not anonymisation.
 """
 
@@ -32,6 +32,9 @@ _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("len
 _RESULT_TYPE = "text string, spans array<struct<kind: string, start: long, length: long>>"
 _OCTETS_BY_LENGTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SSN_AREAS = [area for area in range(1, 900) if area != 666]
+_MONTHS = "January February March April May June July August September October November December".split()
+_SHORT_MONTHS = [month[:3] for month in _MONTHS]
+_DATE_FIELD = re.compile(r"\w+")
 
 
 @dataclass(frozen=True)
@@ -199,16 +202,58 @@ def _ipv4(value: str, cipher: Feistel) -> str | None:
 
 
 def _date(value: str, cipher: Feistel) -> str | None:
-    """With the year last, dots mean that the day comes first, and slashes that the month does."""
-    separator = re.search("[-./]", value)[0]
-    parts = value.split(separator)
-    order = "Ymd" if len(parts[0]) == 4 else "dmY" if separator == "." else "mdY"
-    try:
-        day = date(*(int(parts[order.index(field)]) for field in "Ymd"))
-    except ValueError:
+    """Walk on to the next day that can be written in the same form.
+
+    A padded form holds every day, so all such forms of a date agree. Others, like ``4 July 1976``, hold only the
+    days whose fields are as long, and a date stays linked among its occurrences in that form.
+    """
+    form = _DateForm.of(value)
+    day = form.read(value)
+    if day is None or day not in DAYS:
         return None
-    fields = cipher.permute_fields([day.toordinal()], [DAYS], "date")
-    return fields and date.fromordinal(fields[0]).strftime(separator.join(f"%{field}" for field in order))
+    while True:
+        (day,) = cipher.permute_fields([day], [DAYS], "date")
+        if _DateForm.of(written := form.write(day)) == form:
+            return written
+
+
+@dataclass(frozen=True)
+class _DateForm:
+    """The ``order`` and ``widths`` of the year, the day and the month (``m`` as a number, ``b`` as a name)."""
+
+    order: str
+    widths: tuple[int, ...]
+    template: str
+
+    @classmethod
+    def of(cls, value: str) -> _DateForm:
+        """With the year last, a number is the month unless a dot or a name follows it, or it is over 12."""
+        first, second, _ = fields = _DATE_FIELD.findall(value)
+        if first.isalpha():
+            order = "bdY"
+        elif second.isalpha():
+            order = "dbY"
+        elif len(first) == 4:
+            order = "Ymd"
+        else:
+            order = "dmY" if "." in value or int(first) > 12 else "mdY"
+        return cls(order, tuple(map(len, fields)), _DATE_FIELD.sub("{}", value))
+
+    def read(self, value: str) -> int | None:
+        """The day's ordinal, or None if the calendar has no such day."""
+        fields = dict(zip(self.order, _DATE_FIELD.findall(value)))
+        month = _SHORT_MONTHS.index(fields["b"][:3]) + 1 if "b" in fields else int(fields["m"])
+        try:
+            return date(int(fields["Y"]), month, int(fields["d"])).toordinal()
+        except ValueError:
+            return None
+
+    def write(self, ordinal: int) -> str:
+        day, widths = date.fromordinal(ordinal), dict(zip(self.order, self.widths))
+        names = _SHORT_MONTHS if widths.get("b") == 3 else _MONTHS
+        numbers = {"Y": day.year, "m": day.month, "d": day.day}
+        fields = (names[day.month - 1] if key == "b" else f"{numbers[key]:0{width}d}" for key, width in widths.items())
+        return self.template.format(*fields)
 
 
 def _email(value: str, cipher: Feistel) -> str | None:
@@ -229,14 +274,23 @@ def _alphabet(char: str) -> Sequence[str]:
     return [other for other in neighbours if unicodedata.category(other) == unicodedata.category(char)]
 
 
-# For each kind, the pattern of its candidates and the function that validates and permutes one. A pattern never
-# depends on a character that its function changes, so a pseudonym is found again exactly as its original was.
+# Dates with the year first or last. Four digits that begin a spaced card number are no year.
+_MONTH_NAME, _FINAL_YEAR = f"(?:{'|'.join(_MONTHS + _SHORT_MONTHS)})", r"[0-9]{4}(?!(?:[ -][0-9]{4,6}){2})"
+_DATE_PATTERNS = (
+    r"[0-9]{4}(?:(?:-[0-9]{1,2}){2}|(?:/[0-9]{1,2}){2})",
+    r"(?:(?:[0-9]{1,2}/){2}|(?:[0-9]{1,2}\.){2}|(?:[0-9]{1,2}-){2})[0-9]{4}",
+    rf"[0-9]{{1,2}}(?: {_MONTH_NAME} |-{_MONTH_NAME}-){_FINAL_YEAR}",
+    rf"{_MONTH_NAME} [0-9]{{1,2}},? {_FINAL_YEAR}",
+)
+
+# For each kind, the pattern of its candidates and the function that validates and permutes one. A function makes
+# no change that a pattern can tell, so a pseudonym is found again exactly as its original was.
 KINDS: dict[str, tuple[str, Callable[[str, Feistel], str | None]]] = {
     "email": (r"\w[\w.%+-]{0,63}+@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
     "iban": (r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)", _iban),
     "card": (r"[0-9]{4}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})", _card),
     "ipv4": (r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", _ipv4),
-    "date": (r"[0-9]{4}(?:(?:-[0-9]{2}){2}|(?:/[0-9]{2}){2})|(?:(?:[0-9]{2}/){2}|(?:[0-9]{2}\.){2})[0-9]{4}", _date),
+    "date": ("|".join(_DATE_PATTERNS), _date),
     "ssn": (r"[0-9]{3}-[0-9]{2}-[0-9]{4}", _ssn),
     "phone": (r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|\+1[0-9]{10}", _phone),
     "world_phone": (r"\+[2-9][0-9]{0,14}(?: \([0-9]{1,4}\))?(?:[ -][0-9]{1,10}){0,5}", _world_phone),

@@ -2,7 +2,7 @@
 
 import re
 import unicodedata
-from datetime import date
+from datetime import date, datetime
 from random import Random
 
 import pytest
@@ -14,6 +14,17 @@ from tests.llm.corpus import ODD_TEXTS, bag, documents
 KEY = b"test key"
 FORWARD, BACKWARD = Feistel(KEY), Feistel(KEY, inverse=True)
 
+DATES_IN_NARROW_FORMS = {
+    "31/12/1999": "%d/%m/%Y",
+    "25-03-1984": "%d-%m-%Y",
+    "7/4/1976": "%m/%d/%Y",
+    "4.11.1976": "%d.%m.%Y",
+    "2001/9/9": "%Y/%m/%d",
+    "4 July 1976": "%d %B %Y",
+    "09-May-2003": "%d-%b-%Y",
+    "September 1, 1939": "%B %d, %Y",
+    "Feb 29 2024": "%b %d %Y",
+}
 VALID = {
     "card": ["4111111111111111", "5555 5555 5555 4444", "3782-822463-10005"],
     "iban": ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"],
@@ -21,7 +32,7 @@ VALID = {
     "world_phone": ["+44 20 7946 0958", "+4915112345678"],
     "ssn": ["078-05-1120"],
     "ipv4": ["192.0.2.17", "203.0.113.255"],
-    "date": ["2024-02-29", "31.12.1999", "07/04/1976", "2001/09/09"],
+    "date": ["2024-02-29", "31.12.1999", "07/04/1976", "2001/09/09", *DATES_IN_NARROW_FORMS],
     "email": ["Jane.Doe+7@mail.example.org", "été.12@example.com"],
 }
 INVALID = "4111111111111112 DE00370400440532013000 666-12-3456 300.1.2.3 1.2.3.4.5 2023-02-29 123-555-0100 v4.0 +44 1"
@@ -61,6 +72,22 @@ def test_equal_values_stay_linked_however_they_are_written():
     assert rewrite("31.12.1999 12/31/1999", FORWARD)[0] == f"{moved:%d.%m.%Y %m/%d/%Y}"
 
 
+@pytest.mark.parametrize(("value", "form"), DATES_IN_NARROW_FORMS.items())
+def test_a_date_becomes_another_real_day_in_its_own_form(value, form):
+    assert datetime.strptime(rewrite(value, FORWARD)[0], form) != datetime.strptime(value, form)
+
+
+def test_the_days_of_a_narrow_form_are_permuted_among_themselves():
+    days = {f"{day} August {year}" for day in range(1, 10) for year in range(1900, 2100)}
+    assert {rewrite(day, FORWARD)[0] for day in days} == days
+
+
+def test_impossible_days_stay_and_a_month_name_hides_no_card():
+    impossible = "31/13/1999, 31 June 2020, May 0, 2020, 1/1/1850"
+    assert rewrite(impossible, FORWARD) == (impossible, [])
+    assert rewrite("May 5 4111 1111 1111 1111", FORWARD)[1] == [("card", 6, 19)]
+
+
 def test_different_cards_never_share_a_pseudonym():
     cards = [(body := f"40000000000{i:04d}") + luhn_digit(body) for i in range(500)]
     assert len({rewrite(card, FORWARD)[0] for card in cards} - set(cards)) == 500
