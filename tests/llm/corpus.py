@@ -11,6 +11,8 @@ from random import Random
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsegrid.llm.text import CHUNK_BYTES
+
 DOCUMENTS = "doc_id long, text string, source string"
 
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "no break space", "ÄÖÜ 😀 日本語 \x00 end", "x" * 70_000]
@@ -27,6 +29,13 @@ def prose(random: Random, n_words: int) -> list[str]:
     return [random.choice("the of and to in a".split()) if random.random() < 0.3 else word for word in rare]
 
 
+def long_text(random: Random) -> str:
+    """Invented prose that is longer than the chunks that tasks work on."""
+    text = "\n".join(" ".join(prose(random, 200)) + "." for _ in range(1000))
+    assert len(text) > CHUNK_BYTES
+    return text
+
+
 def edited(random: Random, words: list[str], n_edits: int) -> list[str]:
     changed = dict.fromkeys(random.sample(range(len(words)), n_edits))
     return [f"new{random.getrandbits(32)}" if i in changed else word for i, word in enumerate(words)]
