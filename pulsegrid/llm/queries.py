@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from pulsegrid.llm.decontamination import ItemIndex, find_leaks, index_items, split_answers
 from pulsegrid.llm.extraction import extract_main_text, train_labeller
+from pulsegrid.llm.head_vocabulary import Features
 from pulsegrid.llm.mixing import Mix, cyclic_weights, document_sizes, plan_mix
 from pulsegrid.llm.near_duplicates import near_duplicate_groups
 from pulsegrid.llm.pseudonyms import pseudonymize
 from pulsegrid.llm.quality import judge_by_host
 from pulsegrid.llm.repeats import remove_repeats
+from pulsegrid.llm.resampling import draw_documents, fit_importance
 from pulsegrid.llm.token_store import write_tokens
 from pulsegrid.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from pulsegrid.llm.warc_reader import read_warc, summarize_captures
@@ -94,6 +96,13 @@ def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pseudonymize(read_corpus_table(spark, data_dir, "documents"), key.encode())
 
 
+def target_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document's words are like the benchmark's, and its rank if it is among the tenth that is drawn."""
+    docs, target = read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "benchmark")
+    drawn = draw_documents(docs, fit_importance(docs, target, Features(max_words=1)))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 

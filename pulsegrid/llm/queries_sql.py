@@ -76,3 +76,32 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM documents LEFT JOIN judged USING (doc_id) GROUP BY 1
 """
+
+# CRC-32 bit by bit, with the reflected polynomial 0xEDB88320.
+_CRC_OF_WORD = """xor(4294967295, list_reduce(
+  [4294967295] || flatten([[(('0x' || pair)::BIGINT >> place) & 1 FOR place IN range(8)]
+                           FOR pair IN regexp_extract_all(hex(word), '..')]),
+  lambda state, digit: xor(state >> 1, (xor(state, digit) & 1) * 3988292384)))"""
+
+DRAWN_FOR_TARGET = rf"""
+WITH words AS MATERIALIZED (
+  SELECT doc_id, is_raw, unnest(regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS word
+  FROM (SELECT doc_id, true AS is_raw, text FROM documents UNION ALL SELECT NULL, false, text FROM benchmark)
+), features AS MATERIALIZED (
+  FROM words JOIN (SELECT word, {_CRC_OF_WORD} % 10000 AS bucket FROM (SELECT DISTINCT word FROM words)) USING (word)
+), totals AS (
+  SELECT bucket, count(*) FILTER (is_raw)::DOUBLE AS s, count(*) FILTER (NOT is_raw)::DOUBLE AS t
+  FROM features GROUP BY 1
+), gains AS (
+  SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+  FROM totals
+), scored AS (
+  SELECT doc_id, count(gain) AS n_features, coalesce(floor(sum(gain) / count(gain)), 0)::BIGINT AS weight,
+         weight + floor(-1000 * ln(-ln((('0x' || sha256('2024:' || doc_id)[:8])::BIGINT + 5e-1) / 4294967296)))::BIGINT
+           AS score
+  FROM documents LEFT JOIN (features JOIN gains USING (bucket)) USING (doc_id) GROUP BY 1
+), drawn AS (
+  SELECT doc_id, row_number() OVER (ORDER BY score DESC, doc_id) AS rank FROM scored WHERE n_features >= 20
+  QUALIFY 100 * rank <= 10 * count(*) OVER ())
+FROM scored LEFT JOIN drawn USING (doc_id)
+"""

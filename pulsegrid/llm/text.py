@@ -101,7 +101,7 @@ class Words:
     def by_space(cls, texts: pa.Array) -> Words:
         """The matches of ``WORD_PATTERN``, unchanged."""
         data, offsets = byte_view(texts)
-        return cls._runs(data, offsets, (data != ord(" ")) & ~in_range(data, "\t", "\r"))
+        return cls.of_runs(data, offsets, (data != ord(" ")) & ~in_range(data, "\t", "\r"))
 
     @classmethod
     def by_letters(cls, texts: pa.Array) -> Words:
@@ -112,10 +112,11 @@ class Words:
             found = np.flatnonzero(data == prefix[0])
             found = found[data[found + len(prefix) - 1] == prefix[-1]]
             inside[found[:, None] + np.arange(length)] = False
-        return cls._runs(data, offsets, inside)
+        return cls.of_runs(data, offsets, inside)
 
     @classmethod
-    def _runs(cls, data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
+    def of_runs(cls, data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
+        """The runs of bytes that are marked as ``inside`` a word."""
         continues = np.zeros(len(data) + 1, bool)
         continues[1:-1] = inside[1:] & inside[:-1]
         continues[offsets] = False

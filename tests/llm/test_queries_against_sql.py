@@ -1,5 +1,6 @@
 """The queries that SQL can state give the same rows as DuckDB, on the given documents with odd rows added."""
 
+import shutil
 from pathlib import Path
 
 import duckdb
@@ -15,6 +16,7 @@ STATEMENTS = {
     queries.host_quality: queries_sql.HOST_VERDICTS,
     queries.near_duplicates: queries_sql.NEAR_DUPLICATE_GROUPS,
     queries.repeat_removal: queries_sql.TEXTS_WITHOUT_REPEATS,
+    queries.target_sample: queries_sql.DRAWN_FOR_TARGET,
 }
 
 
@@ -24,6 +26,8 @@ def test_query_matches_its_sql(spark, medium_dir, tmp_path, query):
     odd = pa.Table.from_pylist([{"doc_id": -n, "text": text} for n, text in enumerate(ODD_TEXTS, 1)], given.schema)
     documents = pa.concat_tables([given, odd])
     pq.write_table(documents, tmp_path / "documents.parquet")
+    benchmark = pq.read_table(shutil.copy(Path(medium_dir, "benchmark.parquet"), tmp_path))
     with duckdb.connect() as connection:
-        expected = pa.table(connection.register("documents", documents).sql(STATEMENTS[query]))
+        connection.register("documents", documents).register("benchmark", benchmark)
+        expected = pa.table(connection.sql(STATEMENTS[query]))
     assert_same_table(query(spark, str(tmp_path)).toArrow(), expected)
