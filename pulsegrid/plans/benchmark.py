@@ -23,7 +23,7 @@ from pulsegrid.functions.time import EPOCH_SECONDS
 from pulsegrid.operators.filters import filter_half_open
 from pulsegrid.operators.layout_costs import PARTITION, Layouts, assign_partitions, layout_ids, probe_cells
 from pulsegrid.sources.dataset import Dataset, cluster
-from pulsegrid.sources.filesystem import task_filesystem
+from pulsegrid.sources.filesystem import Location
 from pulsegrid.sources.parquet_files import write_folders
 from pulsegrid.staging import materialize, spread
 
@@ -42,10 +42,10 @@ def benchmark_layouts(points: DataFrame, layouts: Layouts, probes: DataFrame, re
     dataset = Dataset(points.sparkSession, out_dir)
     probes = probes.where(is_radius("radius_deg"))
     with dataset.new_version("benchmark") as version:
-        root = dataset.path("layouts", version)
-        _write_layouts(filter_half_open(points, region).drop(*TILE_KEYS), layouts, root)
+        root = Location.of(dataset.spark, dataset.path("layouts", version))
+        _write_layouts(filter_half_open(points, region).drop(*TILE_KEYS), layouts, root.uri)
         searches = materialize(_search(probes, layouts, root))
-        steps = _read(searches, probes).unionByName(searches.drop("files"), allowMissingColumns=True).fillna(0)
+        steps = _read(searches, probes, root).unionByName(searches.drop("files"), allowMissingColumns=True).fillna(0)
         sums = (F.sum(name).alias(name) for name in steps.drop(*_QUERY).columns)
         dataset.write("timings", version, steps.groupBy(*_QUERY).agg(*sums))
 
@@ -67,18 +67,18 @@ def _write_layouts(points: DataFrame, layouts: Layouts, root: str) -> None:
     write_folders(cluster(assign_partitions(points, layouts), PARTITION), folder, points.columns, root)
 
 
-def _search(probes: DataFrame, layouts: Layouts, root_uri: str) -> DataFrame:
+def _search(probes: DataFrame, layouts: Layouts, folder: Location) -> DataFrame:
     """One timed search for each layout, probe and row of cells. Named tiles are opened, and grid rows listed."""
 
     def search(rows: pa.Array) -> pa.Array:
-        files, root = task_filesystem(root_uri)
+        files, root = folder.open()
         return pa.array([_search_row(files, f"{root}/{row['layout_id']}", row) for row in rows.to_pylist()], _SEARCH)
 
     cells = probe_cells(probes, layouts).where("read")
     rows = cells.groupBy(*_QUERY, "named", "cell_y", "first_period", "last_period")
     rows = spread(rows.agg(F.min("cell_x").alias("first_x"), F.max("cell_x").alias("last_x")), *_QUERY, "cell_y")
     found = F.arrow_udf(search, "files array<string>, partitions_read long, extract_seconds double")(F.struct("*"))
-    files = F.transform("found.files", lambda path: F.concat(F.lit(f"{root_uri}/"), "layout_id", path))
+    files = F.transform("found.files", lambda path: F.concat("layout_id", path))
     return rows.withColumn("found", found).select(
         *_QUERY, files.alias("files"), "found.partitions_read", "found.extract_seconds"
     )
@@ -101,22 +101,24 @@ def _search_row(files: pafs.FileSystem, root: str, row: dict) -> tuple[list[str]
     return [path.removeprefix(root) for path in children(partitions)], len(partitions), perf_counter() - started
 
 
-def _read(searches: DataFrame, probes: DataFrame) -> DataFrame:
+def _read(searches: DataFrame, probes: DataFrame, folder: Location) -> DataFrame:
     """One timed read for each file that a probe has found."""
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = folder.open()
         for batch in filter(len, batches):
-            yield pa.RecordBatch.from_pylist([_read_file(row) for row in batch.to_pylist()])
+            yield pa.RecordBatch.from_pylist([_read_file(files, root, row) for row in batch.to_pylist()])
 
     offsets = {bound: F.unix_micros(bound) / 1e6 - EPOCH_SECONDS for bound in ("start_ts", "end_ts")}
     wanted = searches.select(*_QUERY, "files").join(probes.withColumns(offsets), "probe_id")
-    return spread(wanted.withColumn("uri", F.explode("files")).drop("files"), "probe_id", "uri").mapInArrow(read, _READ)
+    reads = wanted.withColumn("path", F.explode("files")).drop("files")
+    return spread(reads, "probe_id", "path").mapInArrow(read, _READ)
 
 
-def _read_file(probe: dict) -> dict:
+def _read_file(files: pafs.FileSystem, root: str, probe: dict) -> dict:
     rows_read = rows_kept = 0
-    refining, (files, path), started = 0.0, task_filesystem(probe["uri"]), perf_counter()
-    with pq.ParquetFile(path, filesystem=files) as file:
+    refining, started = 0.0, perf_counter()
+    with pq.ParquetFile(f"{root}/{probe['path']}", filesystem=files) as file:
         for batch in file.iter_batches(use_threads=False):
             loaded = perf_counter()
             x, y, seconds = (batch[name].to_numpy() for name in ("longitude", "latitude", "delta_time"))

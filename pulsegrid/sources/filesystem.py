@@ -6,11 +6,14 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import SparkSession
 
+_S3_ADDRESS = re.compile(r"s3[an]?://(?P<path>(?P<bucket>[^/]+).*)", re.DOTALL)
+
 
 class Folder:
     """A folder on any file system that the session's Hadoop configuration can reach."""
@@ -50,11 +53,74 @@ class Folder:
         return self._path_class(f"{self.uri}/{name}")
 
 
+@dataclass(frozen=True)
+class S3Access:
+    """How to reach a bucket. Without keys or ``anonymous``, each machine's own credentials are used."""
+
+    endpoint: str | None = None
+    region: str | None = None
+    anonymous: bool = False
+    access_key: str | None = field(default=None, repr=False)
+    secret_key: str | None = field(default=None, repr=False)
+    session_token: str | None = field(default=None, repr=False)
+
+    @classmethod
+    def of_session(cls, spark: SparkSession, bucket: str) -> S3Access:
+        """What the session's ``fs.s3a`` settings say, so that tasks address the same store as Spark's readers."""
+        hadoop = spark._jsparkSession.sessionState().newHadoopConf()
+
+        def setting(name: str) -> str | None:
+            return hadoop.get(f"fs.s3a.bucket.{bucket}.{name}") or hadoop.get(f"fs.s3a.{name}") or None
+
+        endpoint = setting("endpoint")
+        if endpoint and "://" not in endpoint and setting("connection.ssl.enabled") == "false":
+            endpoint = f"http://{endpoint}"
+        keys = setting("access.key"), setting("secret.key"), setting("session.token")
+        first_provider, *fallbacks = (setting("aws.credentials.provider") or "").split(",")
+        if "Anonymous" in first_provider or not keys[0] and any("Anonymous" in name for name in fallbacks):
+            return cls(endpoint, setting("endpoint.region"), anonymous=True)
+        return cls(endpoint, setting("endpoint.region"), False, *keys)
+
+    def connect(self, bucket: str, timeout: float | None = None) -> pafs.FileSystem:
+        scheme, _, host = (self.endpoint or "").rpartition("://")
+        return pafs.S3FileSystem(
+            endpoint_override=host.rstrip("/") or None,
+            scheme=scheme or "https",
+            region=self.region or (None if host else pafs.resolve_s3_region(bucket)),
+            anonymous=self.anonymous,
+            access_key=self.access_key,
+            secret_key=self.secret_key,
+            session_token=self.session_token,
+            connect_timeout=timeout,
+            request_timeout=timeout,
+        )
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder as Python tasks reach it, through Arrow. Unlike a ``Folder`` it can be sent to them."""
+
+    uri: str
+    s3: S3Access = S3Access()
+
+    @classmethod
+    def of(cls, spark: SparkSession, path: str, s3: S3Access | None = None) -> Location:
+        """Resolve a path as the session would. On S3, ``s3`` takes the place of the session's settings."""
+        if address := _S3_ADDRESS.fullmatch(path):
+            return cls(path.rstrip("/"), s3 or S3Access.of_session(spark, address["bucket"]))
+        return cls(Folder(spark, path).uri)
+
+    def open(self, timeout: float | None = None) -> tuple[pafs.FileSystem, str]:
+        """The file system, and the path within it."""
+        if self.uri.startswith("file:"):
+            return pafs.LocalFileSystem(), re.sub(r"^file:(//)?", "", self.uri)
+        if address := _S3_ADDRESS.fullmatch(self.uri):
+            return self.s3.connect(address["bucket"], timeout), address["path"]
+        return pafs.FileSystem.from_uri(self.uri)
+
+
 def task_filesystem(folder_uri: str) -> tuple[pafs.FileSystem, str]:
-    """The Arrow file system and path by which a Python task reaches a ``Folder.uri``."""
-    if folder_uri.startswith("file:"):
-        return pafs.LocalFileSystem(), re.sub(r"^file:(//)?", "", folder_uri)
-    return pafs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", folder_uri))
+    return Location(folder_uri).open()
 
 
 @contextmanager

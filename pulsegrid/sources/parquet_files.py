@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from pulsegrid.session import scoped_settings
 from pulsegrid.sources.dataset import FOLDER_SETTINGS
-from pulsegrid.sources.filesystem import task_filesystem, whole_file
+from pulsegrid.sources.filesystem import Location, whole_file
 
 ROW_GROUP_ROWS = 250_000
 
@@ -28,9 +28,10 @@ def write_folders(
     Within each partition of ``arranged``, the rows of a folder must follow each other.
     """
     schema = to_arrow_schema(arranged.select(*columns).schema).with_metadata(metadata or {})
+    target = Location.of(arranged.sparkSession, root_uri)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = task_filesystem(root_uri)
+        files, root = target.open()
         for name, pieces in groupby(_split_by_folder(batches), key=itemgetter(0)):
             path = f"{root}/{name}/part-{TaskContext.get().partitionId():05d}.parquet"
             with whole_file(files, path) as stream, pq.ParquetWriter(stream, schema, write_page_index=True) as writer:
