@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Mapping
 from itertools import groupby
 from operator import itemgetter
@@ -16,6 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pulsegrid.session import scoped_settings
 from pulsegrid.sources.dataset import FOLDER_SETTINGS
 from pulsegrid.sources.filesystem import Location, whole_file
+from pulsegrid.sources.row_groups import NAN_FREE_KEY
+from pulsegrid.staging import run_for_effect
 
 ROW_GROUP_ROWS = 250_000
 
@@ -25,7 +28,8 @@ def write_folders(
 ) -> None:
     """Write the columns of each row into its relative ``folder``: one file per folder and task.
 
-    Within each partition of ``arranged``, the rows of a folder must follow each other.
+    Within each partition of ``arranged``, the rows of a folder must follow each other. A file's footer names the
+    floating columns without NaN, which Parquet's own statistics cannot tell.
     """
     schema = to_arrow_schema(arranged.select(*columns).schema).with_metadata(metadata or {})
     target = Location.of(arranged.sparkSession, root_uri)
@@ -35,12 +39,15 @@ def write_folders(
         for name, pieces in groupby(_split_by_folder(batches), key=itemgetter(0)):
             path = f"{root}/{name}/part-{TaskContext.get().partitionId():05d}.parquet"
             with whole_file(files, path) as stream, pq.ParquetWriter(stream, schema, write_page_index=True) as writer:
+                nan_free = [field.name for field in schema if pa.types.is_floating(field.type)]
                 for group in _row_groups(piece for _, piece in pieces):
                     writer.write_table(pa.Table.from_arrays(group.columns, schema=schema))
+                    nan_free = [column for column in nan_free if not pc.any(pc.is_nan(group[column])).as_py()]
+                writer.add_key_value_metadata({NAN_FREE_KEY: json.dumps(nan_free)})
             yield pa.record_batch({"path": [path]})
 
     with scoped_settings(arranged.sparkSession, FOLDER_SETTINGS):
-        arranged.select(folder.alias("_folder"), *columns).mapInArrow(write_files, "path string").count()
+        run_for_effect(arranged.select(folder.alias("_folder"), *columns).mapInArrow(write_files, "path string"))
 
 
 def _split_by_folder(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:

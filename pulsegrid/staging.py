@@ -48,6 +48,11 @@ def materialize_as_table_with(frame: DataFrame, **aggregates: Column) -> tuple[D
     return materialize_as_table(observed), observation.get
 
 
+def run_for_effect(frame: DataFrame) -> None:
+    """Compute a frame whose tasks write files, and discard its rows."""
+    frame.write.format("noop").mode("append").save()
+
+
 def total_bytes(frame: DataFrame) -> Column:
     """An aggregate for the memory that a frame's rows would take in a hash table."""
     fixed = _HASH_ENTRY_BYTES + _WORD_BYTES * len(frame.columns)

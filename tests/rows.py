@@ -10,6 +10,7 @@ from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -79,6 +80,13 @@ def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows))
 
 
+def parquet_bytes(name: str, rows: list[dict], **options) -> bytes:
+    """A Parquet file as another writer would make it."""
+    content = pa.BufferOutputStream()
+    pq.write_table(arrow_table(name, rows), content, **options)
+    return content.getvalue().to_pybytes()
+
+
 def bag(frame: DataFrame, *columns: str) -> Counter:
     """The rows as a multiset."""
     return Counter(map(tuple, frame.select(*(columns or frame.columns)).collect()))
