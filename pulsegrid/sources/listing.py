@@ -1,13 +1,30 @@
-"""Recursive listings of a bucket or folder, as tables."""
+"""Recursive listings of a bucket or folder, as tables.
+
+A tree is listed level by level. The folders that one level finds are stored, and dealt over the tasks of the next.
+So a tree with most of its files under one top folder is listed by as many tasks as any other, a lost executor costs
+only its share of one level, and the driver learns nothing but the number of folders.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import batched, chain
 from urllib.parse import urlsplit
 
+import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.sources.filesystem import Folder
+from pulsegrid.sources.filesystem import Location
+from pulsegrid.staging import materialize_as_table_with, spread, task_count
+
+FOLDERS_PER_TASK = 2000
+
+_ENTRIES_PER_BATCH = 10_000
+_ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "millis": pa.int64()})
 
 
 def object_name(bucket_uri: str) -> Column:
@@ -17,12 +34,52 @@ def object_name(bucket_uri: str) -> Column:
     return F.substr(path, F.lit(len(urlsplit(bucket_uri).path) + 2))
 
 
-def list_objects(spark: SparkSession, bucket: str, prefix: str = "", suffix: str = "") -> DataFrame:
-    """Name, size and time of every visible file under a folder of a bucket. No content is read."""
-    root = Folder(spark, bucket).uri
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
-    return reader.load(f"{root}/{prefix}").select(
-        object_name(root).alias("object_name"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
+def list_objects(
+    spark: SparkSession, bucket: str | Location, prefix: str = "", suffix: str = "", hidden: bool = False
+) -> DataFrame:
+    """``object_name``, ``size_bytes`` and ``modified_at`` of every file under a folder of a bucket, at any depth.
+
+    No content is read. Names that start with a dot or an underscore are passed over unless ``hidden`` is set. The
+    bucket must exist, since a mistyped one would look like one that has lost all its files; the folder need not.
+    """
+    root = bucket if isinstance(bucket, Location) else Location.of(spark, bucket)
+    files, path = root.open()
+    if files.get_file_info(path).type != pafs.FileType.Directory:
+        raise FileNotFoundError(f"There is no folder {root.uri}.")
+    start = spark.range(1, numPartitions=1).select(F.lit(prefix.strip("/")).alias("path"))
+    return _walk(start, root, suffix, hidden)
+
+
+def list_folders(folders: DataFrame, root: Location, suffix: str = "", hidden: bool = False) -> DataFrame:
+    """Like ``list_objects``, for the folders at each relative ``path``. Absent ones are empty; no other is listed."""
+    return _walk(spread(folders.select("path"), "path"), root, suffix, hidden)
+
+
+def _walk(frontier: DataFrame, root: Location, suffix: str, hidden: bool) -> DataFrame:
+    levels = []
+    while True:
+        level, seen = materialize_as_table_with(_children(frontier, root, suffix, hidden), n=F.count_if("is_folder"))
+        levels.append(level.where("NOT is_folder"))
+        if not seen["n"]:
+            break
+        tasks = max(min(seen["n"], task_count(level)), math.ceil(seen["n"] / FOLDERS_PER_TASK))
+        frontier = level.where("is_folder").select("path").repartition(tasks, "path")
+    return reduce(DataFrame.union, levels).selectExpr(
+        "path AS object_name", "size_bytes", "timestamp_millis(millis) AS modified_at"
     )
+
+
+def _children(folders: DataFrame, root: Location, suffix: str, hidden: bool) -> DataFrame:
+    def is_wanted(info: pafs.FileInfo) -> bool:
+        named = info.path.endswith(suffix) if info.is_file else info.type == pafs.FileType.Directory
+        return named and (hidden or not info.base_name.startswith((".", "_")))
+
+    def list_children(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, top = root.open()
+        paths = (f"{top}/{path}".rstrip("/") for batch in batches for path in batch["path"].to_pylist())
+        found = chain.from_iterable(files.get_file_info(pafs.FileSelector(path, allow_not_found=True)) for path in paths)
+        for infos in batched(filter(is_wanted, found), _ENTRIES_PER_BATCH):
+            rows = ((i.path[len(top) + 1 :], not i.is_file, i.size, i.mtime_ns and i.mtime_ns // 10**6) for i in infos)
+            yield pa.record_batch(list(map(list, zip(*rows))), _ENTRY)
+
+    return folders.mapInArrow(list_children, "path string, is_folder boolean, size_bytes long, millis long")

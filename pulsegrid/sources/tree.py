@@ -6,16 +6,8 @@ opens only the files that it selects from the index.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import chain
-
-import pyarrow as pa
-import pyarrow.dataset as ds
-import pyarrow.fs as pafs
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ShortType, StructField, StructType
 
 from pulsegrid.functions.columns import all_of, first_failure
@@ -23,9 +15,11 @@ from pulsegrid.functions.grid import TILE_BOX, TILE_KEYS
 from pulsegrid.functions.names import folder_name, path_key
 from pulsegrid.sources import schemas
 from pulsegrid.sources.dataset import Dataset
-from pulsegrid.sources.filesystem import Folder, task_filesystem
+from pulsegrid.sources.listing import list_objects
+from pulsegrid.sources.remote import Remote
+from pulsegrid.sources.row_groups import RowGroupScan, zone_maps
 from pulsegrid.sources.tables import MAX_PATHS_PER_READ, scan
-from pulsegrid.staging import collect_bounded, spread
+from pulsegrid.staging import collect_bounded
 
 
 class TileTree:
@@ -41,9 +35,7 @@ class TileTree:
         self, spark: SparkSession, root: str, index_dir: str, suffix: str = ".parquet", schema: str = schemas.SHOTS
     ):
         self.dataset = Dataset(spark, index_dir)
-        self._root, self._suffix = Folder(spark, root), suffix
-        stored = (field for field in StructType.fromDDL(schema) if field.name not in TILE_KEYS)
-        self._schema = StructType([*stored, *(StructField(key, ShortType()) for key in TILE_KEYS)])
+        self._remote, self._suffix, self._schema = Remote.of(spark, root), suffix, keyed_schema(schema)
 
     def index(self) -> DataFrame:
         """The entries of the usable files."""
@@ -61,12 +53,13 @@ class TileTree:
 
     def reindex(self) -> None:
         """Look at the tree again, after its writer has changed it. No bad file stops the job."""
-        keyed = self._with_counts(self._listing()).withColumns({key: _folder_key(key) for key in TILE_KEYS})
+        listing = list_objects(self.dataset.spark, self._remote.base, suffix=self._suffix, hidden=True)
+        groups = zone_maps(listing.selectExpr("'/' || object_name AS dir", "size_bytes"), self._remote, strict=False)
+        counted = groups.groupBy("dir", "size_bytes").agg(F.sum("n_rows").alias("n_points"))
+        keyed = counted.withColumns({key: _folder_key(key) for key in TILE_KEYS})
         has_keys = all_of(F.col(key).isNotNull() for key in TILE_KEYS)
         fault = first_failure({"unreadable": F.col("n_points").isNotNull(), "no_keys": has_keys})
-        start, end = (F.expr(f"try_make_timestamp(year + {years}, 1, 1, 0, 0, 0, 'UTC')") for years in (0, 1))
-        described = {"status": F.coalesce(fault, F.lit("ok")), "start_time": start, "end_time": end}
-        self.dataset.save("index", index=keyed.withColumns({**described, **TILE_BOX.named()}))
+        self.dataset.save("index", index=with_tile_extent(keyed.withColumn("status", F.coalesce(fault, F.lit("ok")))))
 
     def read(self, entries: DataFrame | None = None) -> DataFrame:
         """The rows of some index entries, by default of all usable ones, with their folder keys.
@@ -74,7 +67,7 @@ class TileTree:
         Spark's reader takes the files that lie directly in their three key folders. It would skip or refuse
         hidden names, pattern characters and further folders, so tasks read such files through Arrow.
         """
-        spark, root = self.dataset.spark, self._root.uri
+        spark, root = self.dataset.spark, self._remote.base.uri
         entries = (self.index() if entries is None else entries.where("status = 'ok'")).select("dir", *TILE_KEYS)
         name = F.regexp_extract("dir", r"/([A-Za-z0-9][\w.=-]*)$", 1)
         plain = F.col("dir") == F.concat_ws("/", F.lit(""), folder_name(TILE_KEYS), name)
@@ -86,51 +79,21 @@ class TileTree:
         """The rows whose keys occur in ``partitions``. Keys that the tree lacks give no rows."""
         return self.read(self.index().join(partitions, self.keys, "left_semi"))
 
-    def _listing(self) -> DataFrame:
-        root_uri, suffix = self._root.uri, self._suffix
-
-        def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, root = task_filesystem(root_uri)
-            for name in chain.from_iterable(batch["name"].to_pylist() for batch in batches):
-                top = files.get_file_info(f"{root}/{name}")
-                below = [top] if top.is_file else files.get_file_info(pafs.FileSelector(top.path, recursive=True))
-                found = [info for info in below if info.is_file and info.path.endswith(suffix)]
-                paths = pa.array([info.path.removeprefix(root) for info in found], pa.string())
-                yield pa.record_batch({"dir": paths, "size_bytes": pa.array([info.size for info in found], pa.int64())})
-
-        tops = self.dataset.spark.createDataFrame(pa.table({"name": pa.array(self._root.names(""), pa.string())}))
-        return spread(tops, "name").mapInArrow(walk, "dir string, size_bytes long")
-
-    def _with_counts(self, listing: DataFrame) -> DataFrame:
-        root_uri = self._root.uri
-
-        def count_rows(paths: pa.Array) -> pa.Array:
-            files, root = task_filesystem(root_uri)
-            return pa.array([_footer_rows(files, root + path) for path in paths.to_pylist()], pa.int64())
+    def _read_in_tasks(self, entries: DataFrame) -> DataFrame:
+        return RowGroupScan(zone_maps(entries, self._remote), self._remote, self._schema, TILE_KEYS).read()
 
-        return spread(listing, "dir").withColumn("n_points", F.arrow_udf(count_rows, "long")("dir"))
 
-    def _read_in_tasks(self, entries: DataFrame) -> DataFrame:
-        root_uri, schema = self._root.uri, to_arrow_schema(self._schema)
+def keyed_schema(schema: str) -> StructType:
+    """The columns that the files of a tile tree hold, followed by the keys that their folders spell."""
+    stored = (field for field in StructType.fromDDL(schema) if field.name not in TILE_KEYS)
+    return StructType([*stored, *(StructField(key, ShortType()) for key in TILE_KEYS)])
 
-        def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, root = task_filesystem(root_uri)
-            stored = {name: ds.field(name) for name in schema.names}
-            for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-                keys = {key: ds.scalar(pa.scalar(entry[key], pa.int16())) for key in TILE_KEYS}
-                yield from ds.dataset(root + entry["dir"], schema, filesystem=files).to_batches(columns=stored | keys)
 
-        return spread(entries, "dir").mapInArrow(read_files, self._schema)
+def with_tile_extent(entries: DataFrame) -> DataFrame:
+    """Add the time span and the bounds of each entry's tile-year."""
+    start, end = (F.expr(f"try_make_timestamp(year + {years}, 1, 1, 0, 0, 0, 'UTC')") for years in (0, 1))
+    return entries.withColumns({"start_time": start, "end_time": end, **TILE_BOX.named()})
 
 
 def _folder_key(key: str) -> Column:
     return path_key("dir", key).try_cast("smallint")
-
-
-def _footer_rows(files: pafs.FileSystem, path: str) -> int | None:
-    """The rows that a file's footer states, or None if it has none. A file that cannot be opened fails the task."""
-    with files.open_input_file(path) as file:
-        try:
-            return pq.read_metadata(file).num_rows
-        except (pa.ArrowInvalid, OSError):
-            return None
