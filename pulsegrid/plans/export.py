@@ -22,7 +22,7 @@ from pulsegrid.operators.subsets import area_subsets, bbox_query
 from pulsegrid.operators.tiles import CONFIRMATION_POINTS, MAX_TILE_YEARS, tile_query, tiles_by_geometry, total_by_tile
 from pulsegrid.region import Region
 from pulsegrid.sources.dataset import Dataset, cluster, spatial_order
-from pulsegrid.sources.store import PointStore, Source, entry_path, read_tiles, tile_index
+from pulsegrid.sources.store import PointStore, Source, entry_path, narrowed, read_tiles, tile_index
 from pulsegrid.staging import collect_bounded, materialize
 
 # A whole-tile export commits after about this many points, which is the most that a stop can cost.
@@ -39,7 +39,7 @@ def export_subset(
     source: Source, region: Region, out_dir: str, years: Iterable[int] = MISSION_YEARS, columns: Columns = "reduced"
 ) -> DataFrame:
     """Export the undecoded rows in a region's envelope from the tiles it touches, and read them back as one table."""
-    years = list(years)
+    years, source = list(years), narrowed(source, region.envelope, columns)
     points = source if isinstance(source, DataFrame) else source.read(tile_query(source.index(), region, years))
     return write_export(bbox_query(points, region, years, "all"), out_dir, columns)
 
@@ -72,8 +72,11 @@ def export_paths(spark: SparkSession, folder: str) -> list[str]:
     dataset = Dataset(spark, folder)
     if not dataset.has("index"):
         return [dataset.path("data", dataset.latest())]
-    paths = dataset.read("index").select(entry_path(dataset))
-    return sorted(row.path for row in collect_bounded(paths, MAX_TILE_YEARS, "tile-years"))
+    entries = PointStore(spark, folder).index().select(entry_path(dataset), "n_deleted")
+    folders = dict(collect_bounded(entries, MAX_TILE_YEARS, "tile-years"))
+    if any(folders.values()):
+        raise ValueError(f"Other readers would see the deleted rows of {folder}; compact it first.")
+    return sorted(folders)
 
 
 def export_selection(

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.fields import PUBLISHED_FIELDS, Fields
-from pulsegrid.functions.measures import masked
 from pulsegrid.operators.deliveries import accepted_shots, rejected_shots, screen_deliveries
 from pulsegrid.operators.filters import union_selections
 from pulsegrid.sources import schemas
+from pulsegrid.sources.deletions import ADDRESS
 from pulsegrid.sources.store import PointStore
 from pulsegrid.sources.tables import scan
-from pulsegrid.staging import join_side, materialize, materialize_as_table
+from pulsegrid.staging import materialize, materialize_as_table
 
 _MERGE_COUNTS = ("n_before", "n_removed", "n_updated", "n_inserted", "n_after", "rh95_sum")
 
@@ -23,7 +23,7 @@ def ingest_granules(
     """Screen, encode and tile the two products into a store. Rejected shots go to its ``quarantine`` table."""
     heights, canopy = scan(spark, schemas.RAW_HEIGHTS, heights_path), scan(spark, schemas.RAW_CANOPY, canopy_path)
     screened = materialize_as_table(screen_deliveries(heights, canopy, fields))
-    store = PointStore(spark, store_dir)
+    store = PointStore(spark, store_dir, fields=fields)
     store.publish(accepted_shots(screened, fields), "ingest", quarantine=rejected_shots(screened))
     return store
 
@@ -33,27 +33,22 @@ def merge_deliveries(
 ) -> DataFrame:
     """Upsert new and reprocessed shots by shot number, and report the changes per tile-year.
 
-    A reprocessed shot may have moved, so its number is looked up in the whole store, which reads one column.
-    Only tile-years that lose or gain a row are written again. Rejected shots are quarantined and remove nothing.
+    A reprocessed shot may have moved, so its number is looked for in every folder whose span holds it. The rows
+    found are marked as deleted and the incoming ones appended, so no stored row is written again, and the report
+    comes from the index. Rejected shots are quarantined and remove nothing.
     """
     keys, before = store.keys, store.index()
     screened = materialize_as_table(screen_deliveries(heights, canopy, fields))
     incoming = accepted_shots(screened, fields)
-    numbers = join_side(incoming.select("shotnumber"))
-    replaced = materialize(store.read().join(numbers, "shotnumber", "left_semi").groupBy(*keys, "shotnumber").count())
-    affected = materialize(replaced.select(*keys).union(incoming.select(*keys)).distinct())
-
-    current = store.read_partitions(affected)
-    survivors = current.join(numbers, "shotnumber", "left_anti").select(*current.columns)
-    merged = union_selections(survivors, incoming)
-    store.replace(affected, merged, "merge", quarantine=rejected_shots(screened))
+    replaced = materialize(store.find(incoming.select("shotnumber")).select(*keys, "shotnumber", "rh95", *ADDRESS))
+    store.amend(replaced, incoming, "merge", quarantine=rejected_shots(screened))
 
     known = replaced.select("shotnumber", F.lit(True).alias("known")).distinct()
     landed, updates = incoming.join(known, "shotnumber", "left"), F.col("known").isNotNull().cast("bigint")
     tallies = union_selections(
         before.select(*keys, F.col("n_points").alias("n_before")),
-        replaced.select(*keys, F.col("count").alias("n_removed")),
+        replaced.select(*keys, F.lit(1).alias("n_removed")),
         landed.select(*keys, updates.alias("n_updated"), (1 - updates).alias("n_inserted")),
-        store.read().select(*keys, F.lit(1).alias("n_after"), masked("rh95", fields.get("rh95")).alias("rh95_sum")),
+        store.index().select(*keys, F.col("n_points").alias("n_after"), "rh95_sum"),
     )
     return tallies.groupBy(*keys).agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _MERGE_COUNTS))

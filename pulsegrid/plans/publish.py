@@ -14,7 +14,7 @@ from pulsegrid.operators.filters import filter_half_open
 from pulsegrid.operators.tiles import describe_tiles, total_by_tile
 from pulsegrid.operators.values import assign_layout, decode_points, make_points
 from pulsegrid.sources.dataset import Dataset, cluster, spatial_order
-from pulsegrid.sources.geoparquet import write_geoparquet
+from pulsegrid.sources.geoparquet import with_covering, write_geoparquet
 from pulsegrid.sources.store import PointStore
 
 
@@ -58,10 +58,13 @@ def publish_balanced(points: DataFrame, out_dir: str, chunks: int = 32) -> Datas
     return dataset
 
 
-def publish_geoparquet(points: DataFrame, out_dir: str) -> Dataset:
-    """Write all columns and a WKB point ``geometry`` as the GeoParquet table ``data``, by tile and year."""
+def publish_geoparquet(points: DataFrame, out_dir: str, covering: bool = False) -> Dataset:
+    """Write all columns and a WKB point ``geometry`` as the GeoParquet table ``data``, by tile and year.
+
+    With ``covering``, each row also gets the ``bbox`` that other tools filter by.
+    """
     dataset = Dataset(points.sparkSession, out_dir)
-    edition = make_points(points, wkb=True)
+    edition = make_points(with_covering(points) if covering else points, wkb=True)
     with dataset.new_version() as version:
         write_geoparquet(edition, dataset.path("data", version), TILE_KEYS)
         dataset.declare("data", version, edition.schema)

@@ -1,29 +1,42 @@
 """Partitioned Parquet tables with an index of their folders.
 
 The index says which version holds the rows of each partition. A query filters the index and lists only the
-folders that remain, and an update writes only the partitions it changes and a new index.
+folders that remain. An update costs what it changes: it appends its rows, marks those that they replace in deletion
+vectors, and adds the changed entries to the index.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.geometry import extent
+from pulsegrid.fields import PUBLISHED_FIELDS, Fields
+from pulsegrid.functions.geometry import Box, extent, in_box
 from pulsegrid.functions.grid import is_placed
+from pulsegrid.functions.measures import masked
 from pulsegrid.functions.names import folder_name
 from pulsegrid.functions.time import shot_time
 from pulsegrid.layout import YEARLY_TILES, Layout
+from pulsegrid.operators.filters import Columns, resolve_columns, union_selections
+from pulsegrid.operators.sparse_join import sparse_join
 from pulsegrid.operators.tiles import build_tile_index, points_in_tiles, total_by_tile
 from pulsegrid.sources.dataset import Dataset, cluster, spatial_order
+from pulsegrid.sources.deletions import ADDRESS, to_vectors, with_addresses, without_deleted
+from pulsegrid.sources.hosted import HostedTree
+from pulsegrid.sources.index_log import IndexLog
 from pulsegrid.sources.tables import MAX_PATHS_PER_READ, scan
 from pulsegrid.sources.tree import TileTree
-from pulsegrid.staging import collect_bounded, materialize
+from pulsegrid.staging import collect_bounded, materialize, materialize_with
 
 SideTable = DataFrame | Callable[[DataFrame], DataFrame]
 
+# Wanted values are summed up in at most this many ranges, against which the spans of the folders are tested.
+SEARCH_RANGES = 64
+
+_FOLDER = ["version", "dir"]
+
 
 class IndexedTable:
     """Rows in ``<root>/data/version=N/<key>=<value>/...``, indexed in ``<root>/index/version=N``.
@@ -45,27 +58,27 @@ class IndexedTable:
     ):
         self.dataset = Dataset(spark, root)
         self.keys = list(keys)
+        self.log = IndexLog(self.dataset, [*_FOLDER, "vectors"])
         self._order, self._span = order, span
 
     def exists(self) -> bool:
         return self.dataset.exists()
 
     def index(self) -> DataFrame:
-        """One entry per live folder: its keys, ``version``, ``dir`` and statistics."""
-        return self.dataset.read("index")
+        """One entry per live folder: its keys, ``version``, ``dir`` and statistics.
+
+        ``n_deleted`` of its rows are marked in the deletion vectors of the version ``vectors``, which is 0 if there
+        are none. Counts and sums leave those rows out. Spans and bounds still cover them, until a compaction.
+        """
+        return self.log.read()
 
     def read(self, entries: DataFrame | None = None) -> DataFrame:
-        """The rows of some index entries, by default of all."""
-        folders = (self.index() if entries is None else entries).select("version", "dir")
-        folders = collect_bounded(folders, MAX_PATHS_PER_READ, "folders in one read")
-        dataset = self.dataset
-        paths = sorted({f"{dataset.path('data', version)}/{folder}" for version, folder in folders})
-        schema = dataset.schema("data", dataset.latest())
-        return scan(dataset.spark, schema, *paths, base_path=f"{dataset.folder.uri}/data")
+        """The rows of some index entries, by default of all. Folders without deleted rows are a plain scan."""
+        return self._read_addressed(self.index() if entries is None else entries).drop(*ADDRESS)
 
     def read_partitions(self, partitions: DataFrame) -> DataFrame:
         """The rows whose keys occur in ``partitions``. Keys that the table lacks give no rows."""
-        return self.read(self.index().join(partitions, self.keys, "left_semi"))
+        return self.read(self._entries_of(partitions))
 
     def overlapping(self, rows: DataFrame) -> DataFrame:
         """The stored index entries whose span overlaps that of the given rows in the same partition."""
@@ -73,57 +86,127 @@ class IndexedTable:
         pairs = self.index().join(spans, self.keys).where("span_start <= new_end AND span_end >= new_start")
         return materialize(pairs.drop("new_start", "new_end"))
 
+    def find(self, values: DataFrame) -> DataFrame:
+        """The rows whose span column has one of its ``values``, each with the address that ``amend`` takes.
+
+        Only folders whose span holds some of the values are opened, and their ranges go to the scan.
+        """
+        (column,) = set(self._span)
+        ranges = _ranges(values, column)
+        spans = " OR ".join(["false", *(f"span_start <= {last} AND span_end >= {first}" for first, last in ranges)])
+        within = " OR ".join(["false", *(f"{column} BETWEEN {first} AND {last}" for first, last in ranges)])
+        rows = self._read_addressed(self.index().where(spans)).where(within)
+        return sparse_join(rows, values.select(column), [column], "left_semi")
+
     def publish(self, rows: DataFrame, label: str = "publish", **tables: SideTable) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, None, label, tables)
+        with self.dataset.new_version(label) as version:
+            self.log.checkpoint(version, self._write(version, rows, tables))
 
     def append(self, rows: DataFrame, label: str = "append", **tables: SideTable) -> None:
-        self._commit(rows, self.index() if self.exists() else None, label, tables)
+        self._exchange(None, rows, label, tables)
 
     def replace(self, partitions: DataFrame, rows: DataFrame, label: str = "replace", **tables: SideTable) -> None:
         """Make ``rows`` the content of the partitions with the given keys. One that gets no rows leaves the table."""
-        untouched = self.index().join(partitions, self.keys, "left_anti") if self.exists() else None
-        self._commit(rows, untouched, label, tables)
+        self._exchange(self._entries_of(partitions) if self.exists() else None, rows, label, tables)
 
     def absorb(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str = "absorb") -> None:
         """Replace the folders that overlap new rows by what ``combine`` makes of their rows and the new ones.
 
         All other folders, also those of the same partitions, are neither read nor written.
         """
-        untouched = None
-        if self.exists():
-            entries = self.overlapping(rows)
-            untouched = self.index().join(entries, ["version", "dir"], "left_anti")
-            rows = rows.unionByName(self.read(entries))
-        self._commit(combine(rows), untouched, label, {})
+        entries = self.overlapping(rows) if self.exists() else None
+        self._exchange(entries, combine(rows if entries is None else rows.unionByName(self.read(entries))), label, {})
+
+    def amend(self, found: DataFrame, rows: DataFrame | None, label: str = "amend", **tables: SideTable) -> None:
+        """Delete rows that ``find`` has given and append others, in one version. No stored file is written again.
+
+        Columns that the new rows lack are null. A folder that loses its last row leaves the table.
+        """
+        dataset, totals = self.dataset, self._totals(found)
+        owner = {"version": F.regexp_extract("_file", "[0-9]+", 0).cast("int"), "dir": folder_name(self.keys)}
+        found, no_rows = found.withColumns(owner), self._scan([]).drop(*ADDRESS)
+        losses = found.groupBy(*_FOLDER).agg(*(total.alias(f"lost_{name}") for name, total in totals.items()))
+        before, seen = materialize_with(self.index().join(losses, _FOLDER), vectors=F.collect_set("vectors"))
+
+        with dataset.new_version(label) as version:
+            remains = {name: F.col(name) - F.col(f"lost_{name}") for name in totals}
+            marks = {"n_deleted": F.expr("n_deleted + lost_n_points"), "vectors": F.lit(version)}
+            thinned = before.withColumns(remains | marks).where("n_points > 0")
+            vectors = to_vectors(found, self._vectors(before, seen["vectors"]), *_FOLDER)
+            dataset.write("deletions", version, vectors.withColumn("vectors", F.lit(version)))
+            added = self._write(version, no_rows if rows is None else union_selections(no_rows, rows), tables)
+            self.log.change(version, added.union(thinned.select(*added.columns)), before.select(*added.columns))
 
-    def _statistics(self) -> list[Column]:
-        return [F.count("*").alias("n_points")]
+    def _totals(self, rows: DataFrame) -> dict[str, Column]:
+        """The statistics of a folder that are sums over its rows, so that those of deleted rows can be taken off."""
+        return {"n_points": F.count("*")}
+
+    def _bounds(self) -> list[Column]:
+        return []
 
     def _span_bounds(self, prefix: str) -> list[Column]:
         return [F.expr(f"min({self._span[0]}) AS {prefix}_start"), F.expr(f"max({self._span[1]}) AS {prefix}_end")]
 
-    def _commit(self, rows: DataFrame, kept: DataFrame | None, label: str, tables: dict[str, SideTable]) -> None:
+    def _entries_of(self, partitions: DataFrame) -> DataFrame:
+        wanted = partitions.selectExpr(*(f"{key} AS wanted_{key}" for key in self.keys))
+        return self.index().join(wanted, F.expr(" AND ".join(f"{key} <=> wanted_{key}" for key in self.keys)), "semi")
+
+    def _read_addressed(self, entries: DataFrame) -> DataFrame:
+        folders = collect_bounded(entries.select(*_FOLDER, "vectors"), MAX_PATHS_PER_READ, "folders in one read")
+        rows = self._scan(folder for folder in folders if not folder.vectors)
+        vectors = self._vectors(entries, {folder.vectors for folder in folders})
+        if vectors is None:
+            return rows
+        return rows.union(without_deleted(self._scan(folder for folder in folders if folder.vectors), vectors))
+
+    def _scan(self, folders: Iterable[Row]) -> DataFrame:
         dataset = self.dataset
-        with dataset.new_version(label) as version:
-            dataset.write("data", version, cluster(rows, self.keys, self._order), self.keys)
-            written = dataset.read("data", version)
-            entries = written.groupBy(*self.keys).agg(*self._statistics(), *self._span_bounds("span"))
-            entries = entries.withColumns({"version": F.lit(version), "dir": folder_name(self.keys)})
-            dataset.write("index", version, entries if kept is None else kept.unionByName(entries).hint("rebalance"))
-            for name, table in tables.items():
-                dataset.write(name, version, table(written) if callable(table) else table)
+        paths = sorted({f"{dataset.path('data', folder.version)}/{folder.dir}" for folder in folders})
+        schema = dataset.schema("data", dataset.latest())
+        rows = scan(dataset.spark, schema, *paths, base_path=f"{dataset.folder.uri}/data")
+        return with_addresses(rows, depth=len(self.keys) + 2)
+
+    def _vectors(self, entries: DataFrame, versions: Iterable[int]) -> DataFrame | None:
+        """The current deletion vectors of some entries, which these versions hold. None if there are none."""
+        dataset, versions = self.dataset, sorted(filter(None, versions))
+        if not versions:
+            return None
+        paths = (dataset.path("deletions", version) for version in versions)
+        stored = scan(dataset.spark, dataset.schema("deletions", versions[0]), *paths)
+        return stored.join(entries, [*_FOLDER, "vectors"], "left_semi")
+
+    def _exchange(self, entries: DataFrame | None, rows: DataFrame, label: str, tables: dict[str, SideTable]) -> None:
+        """Take some entries out of the table, and put rows in."""
+        if not self.exists():
+            self.publish(rows, label, **tables)
+            return
+        with self.dataset.new_version(label) as version:
+            self.log.change(version, self._write(version, rows, tables), entries)
+
+    def _write(self, version: int, rows: DataFrame, tables: dict[str, SideTable]) -> DataFrame:
+        """Write a version's rows and side tables, and return the index entries of its folders."""
+        dataset = self.dataset
+        dataset.write("data", version, cluster(rows, self.keys, self._order), self.keys)
+        written = dataset.read("data", version)
+        for name, table in tables.items():
+            dataset.write(name, version, table(written) if callable(table) else table)
+        totals = (total.alias(name) for name, total in self._totals(written).items())
+        entries = written.groupBy(*self.keys).agg(*totals, *self._bounds(), *self._span_bounds("span"))
+        unmarked = {"n_deleted": F.lit(0).cast("long"), "vectors": F.lit(0)}
+        return entries.withColumns({"version": F.lit(version), "dir": folder_name(self.keys), **unmarked})
 
 
 class PointStore(IndexedTable):
     """Shots in one of the layouts, by default in 5-degree tiles by year.
 
-    Besides the count, the index has each folder's first and last time and the box around its placed shots.
+    Besides the count, the index has each folder's first and last time and the box around its placed shots. For
+    encoded shots it also has ``rh95_sum``, the sum of the heights that are not missing according to ``fields``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, layout: Layout = YEARLY_TILES):
+    def __init__(self, spark: SparkSession, root: str, layout: Layout = YEARLY_TILES, fields: Fields = PUBLISHED_FIELDS):
         super().__init__(spark, root, layout.keys, spatial_order())
-        self.layout = layout
+        self.layout, self._fields = layout, fields
 
     def scan_partition(self, **keys: object) -> DataFrame:
         """One tile, tile-year or tile-month, as in ``scan_partition(tile="002W_07N", year=2020)``."""
@@ -132,18 +215,30 @@ class PointStore(IndexedTable):
             entries = entries.where(F.col(key) == value)
         return self.read(entries)
 
-    def _statistics(self) -> list[Column]:
-        return point_statistics()
+    def _totals(self, rows: DataFrame) -> dict[str, Column]:
+        heights = F.coalesce(F.sum(masked("rh95", self._fields.get("rh95"))), F.lit(0))
+        return super()._totals(rows) | ({"rh95_sum": heights} if ("rh95", "smallint") in rows.dtypes else {})
+
+    def _bounds(self) -> list[Column]:
+        return point_bounds()
 
 
 # What selections read from: a store or tree, whose index lets them skip folders, or any table of shots.
-Source = PointStore | TileTree | DataFrame
+Source = PointStore | TileTree | HostedTree | DataFrame
 
 
 def read_all(source: Source) -> DataFrame:
     return source if isinstance(source, DataFrame) else source.read()
 
 
+def narrowed(source: Source, box: Box, columns: Columns = "all", *more: str) -> Source:
+    """Tell hosted files the box and the columns that a selection needs. For other sources the optimizer finds them."""
+    if not isinstance(source, HostedTree):
+        return source
+    needed = [*resolve_columns(source.schema.names, columns), "longitude", "latitude", *more]
+    return source.narrowed(needed, F.expr(in_box(box)))
+
+
 def read_tiles(source: Source, tiles: DataFrame) -> DataFrame:
     """The rows of a tiled source that are stored under the given tile-years. No other folder is opened."""
     return points_in_tiles(source, tiles) if isinstance(source, DataFrame) else source.read_partitions(tiles)
@@ -162,10 +257,23 @@ def entry_path(dataset: Dataset) -> Column:
 
 def point_statistics() -> list[Column]:
     """Aggregates for a group of shots: their count, their time span and the box around the placed ones."""
+    return [F.count("*").alias("n_points"), *point_bounds()]
+
+
+def point_bounds() -> list[Column]:
     placed = is_placed()
     return [
-        F.count("*").alias("n_points"),
         shot_time(F.min("delta_time")).alias("start_time"),
         shot_time(F.max("delta_time")).alias("end_time"),
         *extent(F.when(placed, F.col("longitude")), F.when(placed, F.col("latitude"))),
     ]
+
+
+def _ranges(values: DataFrame, column: str) -> list[Row]:
+    """The first and last value in each of ``SEARCH_RANGES`` equal steps between the least and the greatest."""
+    least, greatest = values.agg(F.min(column), F.max(column)).first()
+    if least is None:
+        return []
+    step = F.floor((F.col(column).cast("double") - float(least)) * (SEARCH_RANGES / (greatest - least + 1)))
+    steps = values.dropna(subset=column).groupBy(step.alias("step"))
+    return steps.agg(F.min(column), F.max(column)).drop("step").collect()

@@ -75,7 +75,7 @@ def test_the_latest_version_is_found_without_reading_the_history(spark, tmp_path
     assert len(dataset.folder.method_calls) < 25 and not dataset.folder.names.called
 
 
-def test_a_merge_rewrites_only_what_changes_and_can_be_repeated(spark, shots, tmp_path):
+def test_a_merge_writes_only_what_changes_and_can_be_repeated(spark, shots, tmp_path):
     store = publish.publish_tiled_store(shots, str(tmp_path))
     moved, rejected = height_row(1, longitude=8.0), height_row(4, sensitivity=0.5)
     heights = table(spark, "raw_heights", [moved, rejected, height_row(5, longitude=30.0), height_row(6)])
@@ -86,7 +86,7 @@ def test_a_merge_rewrites_only_what_changes_and_can_be_repeated(spark, shots, tm
     report = ingest.merge_deliveries(store, heights, canopy)
     counts = bag(report, "lon", "n_before", "n_removed", "n_updated", "n_inserted", "n_after")
     assert set(counts) == {(-15, 2, 0, 0, 0, 2), (0, 1, 1, 0, 0, 0), (5, 2, 0, 1, 0, 3), (30, 0, 0, 0, 1, 1)}
-    assert set(bag(store.index(), "lon", "version")) == {(-15, 1), (5, 3), (30, 3)}
+    assert set(bag(store.index(), "lon", "version")) == {(-15, 1), (5, 1), (5, 3), (30, 3)}
     quarantine = store.dataset.read_history("quarantine")
     assert bag(quarantine, "shotnumber", "reason") == {(4, "low_sensitivity"): 1, (6, "overflow_cover"): 1}
 
