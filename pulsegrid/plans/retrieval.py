@@ -1,7 +1,7 @@
-"""Retrieval by place and time from a store in any layout, or from a plain table.
+"""Retrieval by place and time from a store in any layout, from another writer's tree, or from a plain table.
 
 Folders are skipped by the box and time span that the store's index records for them. So the result doesn't
-depend on the layout, nor on whether a row is filed where it belongs.
+depend on the layout, nor on whether a row is filed where it belongs. Only another writer's folders are trusted.
 """
 
 from __future__ import annotations
@@ -16,13 +16,16 @@ from pyspark.sql.types import StructType
 
 from pulsegrid.functions.geometry import WORLD, Box, boxes_meet, is_radius
 from pulsegrid.functions.time import MISSION_END, MISSION_START, Instant, as_utc, month_start
+from pulsegrid.operators.areas import usable_areas
+from pulsegrid.operators.cover import time_blocks
 from pulsegrid.operators.filters import Columns, filter_half_open, filter_time_range, select_columns
 from pulsegrid.operators.items import search_items
 from pulsegrid.operators.polygons import clip_polygon
 from pulsegrid.operators.proximity import points_in_probes
 from pulsegrid.operators.values import rescale_fixed
 from pulsegrid.region import Region
-from pulsegrid.sources.store import Source
+from pulsegrid.sources.monthly_tree import MonthlyTree
+from pulsegrid.sources.store import Source, narrowed
 
 log = logging.getLogger(__name__)
 
@@ -35,28 +38,41 @@ class Selection(NamedTuple):
 
 
 def retrieve(
-    source: Source, region: Region, start: Instant | None = None, end: Instant | None = None, columns: Columns = "all"
+    source: Source | MonthlyTree,
+    region: Region,
+    start: Instant | None = None,
+    end: Instant | None = None,
+    columns: Columns = "all",
 ) -> DataFrame:
     """All whole 1-degree tiles and whole months that a region's envelope and the dates touch.
 
     Rows are not clipped, and are decoded as the monthly edition is. One missing date stands for that end of the
     mission; with both missing, time doesn't restrict.
     """
+    if isinstance(source, MonthlyTree):
+        return _retrieve_blocks(source, time_blocks(_as_area(source, region, start, end)), columns)[1].drop("n_areas")
     west, south, east, north = map(math.floor, region.cover_box)
     tiles = Box(west, south, east + 1, north + 1)
     first = after = None
     if start is not None or end is not None:
         first, after = month_start(start or MISSION_START), month_start(end or MISSION_END, 1)
-    points = filter_half_open(_overlapping(source, tiles, first, after), tiles)
+    points = filter_half_open(_overlapping(source, tiles, first, after, columns), tiles)
     points = filter_time_range(filter_time_range(points, start=first, inclusive=True), end=after)
     return rescale_fixed(select_columns(points, columns))
 
 
+def retrieve_areas(tree: MonthlyTree, areas: DataFrame, columns: Columns = "all") -> tuple[Selection, DataFrame]:
+    """``retrieve`` for a whole table of areas: first the size and shape of the result, and then its lazy rows.
+
+    The size comes from the files' footers, so no row has been read yet. A row that several usable areas select is
+    read and returned once, with their number as ``n_areas``.
+    """
+    return _retrieve_blocks(tree, time_blocks(usable_areas(areas)), columns)
+
+
 def describe_selection(rows: DataFrame) -> Selection:
     """Count and log what a lazy selection would return. Only the columns that it filters on are read."""
-    selection = Selection(rows.count(), rows.schema)
-    log.info("The selection has %d rows of %s", selection.n_rows, selection.schema.simpleString())
-    return selection
+    return _reported(Selection(rows.count(), rows.schema))
 
 
 def select_polygon(
@@ -75,7 +91,26 @@ def select_discs(source: Source, probes: DataFrame) -> DataFrame:
     return points_in_probes(source, probes)
 
 
-def _overlapping(source: Source, box: Box, start: Instant | None, end: Instant | None) -> DataFrame:
+def _reported(selection: Selection) -> Selection:
+    log.info("The selection has %d rows of %s", selection.n_rows, selection.schema.simpleString())
+    return selection
+
+
+def _retrieve_blocks(tree: MonthlyTree, blocks: DataFrame, columns: Columns) -> tuple[Selection, DataFrame]:
+    scan = tree.select(blocks, columns)
+    rows = rescale_fixed(scan.read())
+    return _reported(Selection(scan.n_rows, rows.schema)), rows
+
+
+def _as_area(tree: MonthlyTree, region: Region, start: Instant | None, end: Instant | None) -> DataFrame:
+    start_ts, end_ts = (F.lit(bound and as_utc(bound)).cast("timestamp") for bound in (start, end))
+    request = {"kind": F.lit(region.kind), "start_ts": start_ts, "end_ts": end_ts, **region.envelope.named()}
+    return tree.spark.range(1, numPartitions=1).toDF("area_id").withColumns(request)
+
+
+def _overlapping(
+    source: Source, box: Box, start: Instant | None, end: Instant | None, columns: Columns = "all"
+) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
     entries = source.index().where(boxes_meet(Box.of_columns(), box))
@@ -83,4 +118,4 @@ def _overlapping(source: Source, box: Box, start: Instant | None, end: Instant |
         entries = entries.where(F.col("end_time") >= as_utc(start))
     if end is not None:
         entries = entries.where(F.col("start_time") <= as_utc(end))
-    return source.read(entries)
+    return narrowed(source, box, columns, "delta_time").read(entries)

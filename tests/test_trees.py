@@ -1,14 +1,19 @@
 """Trees that another writer made: indexed in place, read by selection, and served to whole tables of requests."""
 
+from unittest import mock
+
 import pyarrow.parquet as pq
 import pytest
 
 from pulsegrid.operators.areas import usable_areas
 from pulsegrid.plans import export, requests, retrieval
 from pulsegrid.region import Region
+from pulsegrid.sources import monthly_tree
 from pulsegrid.sources.dataset import Dataset
+from pulsegrid.sources.monthly_tree import MonthlyTree
 from pulsegrid.sources.tree import TileTree
-from tests.rows import DAY, MID_2020, area, arrow_table, bag, files_under, rectangle, shot, site, table
+from tests.hosts import Site
+from tests.rows import DAY, MID_2020, area, arrow_table, at, bag, files_under, parquet_bytes, rectangle, shot, site, table
 
 FILES = {
     "lon=0/lat=0/year=2020/a.parquet": [shot(1, 1, rh95=7), shot(4.9, 1, rh95=-32768)],
@@ -75,3 +80,43 @@ def test_each_request_finds_only_what_is_stored_in_its_own_selection(spark, tree
     }
     found = Dataset(spark, out).read("data")
     assert found.count() == 4 and len(found.columns) == 2 + 34
+
+
+MONTHS = {
+    "tile=002W_07N/year=2020/month=7": [shot(-1.5, 7.5, rh95=-32768)] * 2,
+    "tile=002W_07N/year=2020/month=9": [shot(-1.5, 7.5, MID_2020 + 60 * DAY, rh95=None)],
+    "tile=002W_07N/year=2021/month=5": [shot(-1.1, 7.1, MID_2020 + 300 * DAY)],
+    "tile=001W_07N/year=2020/month=7": [shot(-0.5, 7.5, rh95=5000)],
+}
+
+
+@pytest.fixture
+def months(spark, tmp_path):
+    for folder, rows in MONTHS.items():
+        Site(tmp_path).put(f"{folder}/part.parquet", parquet_bytes("shots", rows))
+    # These are no Parquet files, so a job that opened one would fail.
+    for name in ("050E_07N/year=2020/month=7/a", "001W_07N/year=2020/month=8/a", "002W_07N/year=2020/month=7/_SUCCESS"):
+        Site(tmp_path).put(f"tile={name}", b"made up")
+    return MonthlyTree(spark, str(tmp_path))
+
+
+def test_a_monthly_tree_retrieves_what_a_table_does(spark, months):
+    shots, box = table(spark, "shots", sum(MONTHS.values(), [])), Region.box(-3, 6, -1.2, 7)
+    for dates in ((None, None), ("2020-07-31", "2020-08-01")):
+        rows = retrieval.retrieve(months, box, *dates, "reduced")
+        assert bag(rows) == bag(retrieval.retrieve(shots, box, *dates, "reduced")) != {}
+    assert retrieval.retrieve(months, Region.box(80, 0, 81, 1)).collect() == []
+
+
+def test_areas_share_the_folders_of_a_monthly_tree_and_no_other_is_listed(spark, months, tmp_path):
+    july = {"start_ts": at(MID_2020), "end_ts": at(MID_2020)}
+    areas = [area("Point", [-1.5, 7.5]), area("Point", [-1.5, 7.5], start_ts=at(MID_2020 + 40 * DAY))]
+    areas += [area("LineString", [[-1.5, 7.5], [0.5, 7.5]], **july), area("Point", [50.5, 7.5], srid=None)]
+    before = files_under(tmp_path)
+    with mock.patch.object(monthly_tree, "list_folders", wraps=monthly_tree.list_folders) as listed:
+        selection, rows = retrieval.retrieve_areas(months, table(spark, "areas", areas), ["tile", "month", "rh95"])
+    assert set(bag(listed.call_args.args[0])) == {("tile=002W_07N",), ("tile=001W_07N/year=2020/month=7",)}
+    assert selection == (5, rows.schema)
+    west, east = "002W_07N", "001W_07N"
+    assert bag(rows) == {(west, 7, -32768 * 1e-4, 2): 2, (west, 9, None, 2): 1, (west, 5, 1.5, 2): 1, (east, 7, 0.5, 1): 1}
+    assert files_under(tmp_path) == before
