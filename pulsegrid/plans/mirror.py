@@ -1,96 +1,267 @@
-"""A byte-for-byte mirror of remote files, copied by the executors."""
+"""A byte-for-byte mirror of remote files, made and repaired by the executors.
+
+Files are cut into chunks, and each chunk is a row, so a large file is digested and fetched by many tasks. The
+digests of the copies are joined to a *manifest* of the source's digests, and only chunks that differ are fetched.
+The manifest is one that the publisher has made with ``digest_files``, or else what earlier runs have learned about
+files whose tag has not changed since. A chunk that neither knows is fetched once, and compared then.
+
+A copy gets its name only when it is complete and checked, in one step. Nothing else in the mirror is written, and
+nothing is removed but this run's own loose chunks. The mirror keeps its records in the folder ``_mirror``.
+"""
 
 from __future__ import annotations
 
 import hashlib
-import http.client
-import time
-import urllib.parse
-import urllib.request
-from collections.abc import Iterator
-from dataclasses import dataclass
-from typing import BinaryIO
+import math
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, field
+from functools import reduce
 
 import pyarrow as pa
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from pulsegrid.operators.tiles import CONFIRMATION_POINTS
+from pulsegrid.plans.export import ConfirmationRequired
 from pulsegrid.sources.dataset import Dataset
-from pulsegrid.sources.filesystem import task_filesystem, whole_file
-from pulsegrid.staging import spread
+from pulsegrid.sources.filesystem import whole_file
+from pulsegrid.sources.remote import Remote
+from pulsegrid.staging import materialize_as_table, materialize_as_table_with, spread, task_count
 
-CHUNK_BYTES = 8 * 2**20
+CHUNK_BYTES = 32 * 2**20
+BYTES_PER_TASK = 2**30
 
-_REPORT = pa.schema(
-    {"object_name": "string", "size_bytes": "int64", "status": "string", "sha256": "string", "error": "string"}
-)
+# A run records its progress after about this many bytes, which is the most that a stop can make it fetch again.
+BYTES_PER_COMMIT = 2**40
 
+_RECORDS = "_mirror"
+_FILE = ["object_name", "size_bytes", "tag", "held_bytes"]
+_CHUNK = ["object_name", "size_bytes", "start", "stop"]
+_REPORT = ["object_name", "size_bytes", "status", "sha256", "fetched_bytes", "error"]
 
-@dataclass(frozen=True)
-class Remote:
-    """Where files come from: an HTTP(S) address, a public ``s3://`` bucket, or any URI that Arrow can open.
 
-    ``timeout`` is how many seconds a connection may stall. The pause between attempts doubles each time.
+def mirror_files(
+    listing: DataFrame,
+    remote: Remote,
+    out_dir: str,
+    manifest: DataFrame | None = None,
+    chunk_bytes: int = CHUNK_BYTES,
+    bytes_per_commit: int = BYTES_PER_COMMIT,
+) -> DataFrame:
+    """Make ``<out_dir>/<object_name>`` an exact copy of each listed file, and report on each.
+
+    The ``status`` is *present* if the copy had the same bytes already, and was not touched; *repaired* if it had
+    others; or *copied*. Such a file has the ``path`` of its copy, and its ``sha256`` as read back. The failures are
+    *absent*, *wrong_size* against a ``size_bytes`` that is not null, *timed_out*, and *failed* with an ``error``. They
+    stop nothing, and leave an earlier copy as it was. Running again resumes after a stop and retries the failures.
+
+    A ``manifest`` helps only if it was made with the same ``chunk_bytes``.
     """
+    spark = listing.sparkSession
+    copies = Remote.of(spark, out_dir, attempts=1)
+    records = Dataset(spark, f"{out_dir}/{_RECORDS}")
+    listed = spread(listing, "object_name").groupBy("object_name").agg(F.max("size_bytes").alias("size_bytes"))
+    files, seen = materialize_as_table_with(
+        _apply(listed, _Transfer(remote, copies).probe, "tag string, held_bytes long, status string, error string"),
+        n_bytes=F.expr("coalesce(sum(IF(status IS NULL, size_bytes, 0)), 0)"),
+    )
+    known = _known_digests(files, records, manifest)
+    n_batches = max(1, math.ceil(seen["n_bytes"] / bytes_per_commit))
+    tasks = _tasks_for(files, seen["n_bytes"] / n_batches)
 
-    base_url: str
-    timeout: float = 500.0
-    attempts: int = 3
-    first_pause: float = 1.0
+    reports = []
+    for batch in range(n_batches):
+        with _Transfer(remote, copies) as transfer, records.new_version("mirror") as version:
+            chosen = files.where(F.pmod(F.xxhash64("object_name"), n_batches) == batch)
+            chunks = _gather_chunks(_chunks(chosen.where("status IS NULL"), chunk_bytes, tasks), known, transfer, tasks)
+            refused = chosen.where("status IS NOT NULL").select("object_name", "size_bytes", "status", "error")
+            records.write("report", version, _assemble(chunks, transfer, tasks).unionByName(refused, True))
+            records.write("manifest", version, chunks.where("fetched").select(*_CHUNK, "tag", "digest"))
+        reports.append(records.read("report", version))
+    path = F.when(F.col("sha256").isNotNull(), F.concat(F.lit(f"{copies.base.uri}/"), "object_name"))
+    return reduce(DataFrame.union, reports).withColumn("path", path)
 
-    def open(self, name: str) -> BinaryIO:
-        base = self.base_url.rstrip("/")
-        scheme, _, location = base.partition("://")
-        if scheme in ("http", "https"):
-            return urllib.request.urlopen(f"{base}/{urllib.parse.quote(name, safe='/=')}", timeout=self.timeout)
-        if scheme == "s3":
-            files = pafs.S3FileSystem(anonymous=True, connect_timeout=self.timeout, request_timeout=self.timeout)
-        else:
-            files, location = task_filesystem(base)
-        return files.open_input_stream(f"{location}/{name}", compression=None)
 
+def mirror_tiles(
+    selection: DataFrame,
+    remote: Remote,
+    out_dir: str,
+    confirmed: bool = False,
+    limit: int = CONFIRMATION_POINTS,
+    manifest: DataFrame | None = None,
+) -> DataFrame:
+    """Mirror the files of any rows of a tile index, found by their ``dir``, without decoding them.
 
-def mirror_files(listing: DataFrame, remote: Remote, out_dir: str) -> DataFrame:
-    """Copy the listed objects to ``<out_dir>/files``, and report each as copied, present or failed.
+    Above ``limit`` points nothing is fetched or written unless ``confirmed``.
+    """
+    size = F.col("size_bytes") if "size_bytes" in selection.columns else F.lit(None)
+    files = selection.groupBy(F.regexp_replace("dir", "^/", "").alias("object_name"))
+    files = files.agg(F.max(size.cast("long")).alias("size_bytes"), F.max("n_points").alias("n_points"))
+    files, seen = materialize_as_table_with(files, n_files=F.count("*"), n_points=F.sum("n_points"))
+    if (total := seen["n_points"] or 0) > limit and not confirmed:
+        raise ConfirmationRequired(f"The {seen['n_files']} selected files hold {total:,} points; confirm to copy.")
+    return mirror_files(files, remote, out_dir, manifest)
 
-    A file gets its name only when it has arrived with the listed size. Those that are already there are skipped,
-    so running again resumes after a stop and retries the failures. A file of another size is never replaced.
+
+def digest_files(listing: DataFrame, remote: Remote, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """The manifest of the listed files: each chunk's ``start``, ``stop`` and SHA-256 ``digest``.
+
+    A publisher makes it close to the data, and offers it with the listing. Files that cannot be read are left out.
     """
-    dataset = Dataset(listing.sparkSession, out_dir)
-    target = f"{dataset.folder.uri}/files"
 
-    def copy_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest(chunk: dict) -> dict:
+        return {"digest": _digest(remote.read(chunk["object_name"], chunk["start"], chunk["stop"]))}
+
+    files = listing.select("object_name", "size_bytes")
+    chunks = _chunks(files, chunk_bytes, _tasks_for(files, files.agg(F.sum("size_bytes")).first()[0] or 0))
+    return _apply(chunks, digest, "digest binary").where("digest IS NOT NULL")
+
+
+def _known_digests(files: DataFrame, records: Dataset, manifest: DataFrame | None) -> DataFrame:
+    if manifest is None and records.exists():
+        manifest = records.read_history("manifest").join(files, ["object_name", "size_bytes", "tag"], "left_semi")
+    if manifest is None:
+        manifest = _chunks(files.limit(0), 1, 1).withColumn("digest", F.lit(None).cast("binary"))
+    return manifest.groupBy(*_CHUNK).agg(F.max("digest").alias("digest"))
+
+
+def _chunks(files: DataFrame, chunk_bytes: int, tasks: int) -> DataFrame:
+    """An empty file has one empty chunk."""
+    starts = files.withColumn("start", F.expr(f"explode(sequence(0L, greatest(size_bytes - 1, 0), {chunk_bytes}))"))
+    chunks = starts.withColumn("stop", F.expr(f"least(start + {chunk_bytes}, size_bytes)"))
+    return chunks.repartition(tasks, "object_name", "start")
+
+
+def _gather_chunks(chunks: DataFrame, known: DataFrame, transfer: _Transfer, tasks: int) -> DataFrame:
+    """Every chunk with the digest that its copy ``held``, the source's ``digest``, and whether it was ``fetched``.
+
+    What the copies held is stored first. A task that is run again then still knows what it has changed.
+    """
+    compared = materialize_as_table(_apply(chunks, transfer.digest_copy, "held binary").join(known, _CHUNK, "left"))
+    wanted = compared.where("(held = digest) IS NOT TRUE").repartition(tasks, "object_name", "start")
+    fetched = _apply(wanted, transfer.fetch, "fetched boolean, loose boolean")
+    return materialize_as_table(fetched).unionByName(compared.where("held = digest"), allowMissingColumns=True)
+
+
+def _assemble(chunks: DataFrame, transfer: _Transfer, tasks: int) -> DataFrame:
+    """One task finishes each file, as its digest demands. The list of chunks takes 60 bytes for each."""
+    files = chunks.repartition(tasks, "object_name").groupBy(*_FILE).agg(
+        F.sort_array(F.collect_list(F.struct("start", "stop", "digest", "loose"))).alias("chunks"),
+        F.expr("bool_and((held = digest) IS TRUE) AND held_bytes <=> size_bytes AS unchanged"),
+        F.expr("sum(IF(fetched, stop - start, 0)) AS fetched_bytes"),
+        F.max("status").alias("status"),
+        F.max("error").alias("error"),
+    )
+    return _apply(files, transfer.finish, "sha256 string").select(*_REPORT)
+
+
+def _tasks_for(files: DataFrame, n_bytes: float) -> int:
+    return max(task_count(files), math.ceil(n_bytes / BYTES_PER_TASK))
+
+
+def _apply(rows: DataFrame, step: Callable[[dict], dict], added: str) -> DataFrame:
+    """Update each row by what a step returns for it. A step that fails gives its row a ``status`` and an ``error``."""
+    schema = StructType([*rows.schema, *StructType.fromDDL(added)]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def attempt(row: dict) -> dict:
+        try:
+            return row | step(row)
+        except OSError as error:
+            return row | {"status": "timed_out" if isinstance(error, TimeoutError) else "failed", "error": str(error)}
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [{**row, **copy_object(remote, target, **row)} for row in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(rows, _REPORT)
+            yield pa.RecordBatch.from_pylist(list(map(attempt, batch.to_pylist())), arrow_schema)
+
+    return rows.mapInArrow(apply, schema)
+
+
+@dataclass(frozen=True)
+class _Transfer:
+    """The steps that tasks take for one file or chunk. Each can be taken again with the same outcome."""
+
+    source: Remote
+    copies: Remote
+    loose_folder: str = field(init=False, default_factory=lambda: f"{_RECORDS}/chunks-{uuid.uuid4().hex}")
 
-    objects = spread(listing.select("object_name", "size_bytes"), "object_name")
-    return dataset.save("mirror", report=objects.mapInArrow(copy_all, from_arrow_schema(_REPORT))).read("report")
+    def __enter__(self) -> _Transfer:
+        files, root = self.copies.base.open()
+        files.create_dir(f"{root}/{self.loose_folder}")
+        return self
 
+    def __exit__(self, *error: object) -> None:
+        """Remove the folder for loose chunks, which this transfer has named and made itself."""
+        files, root = self.copies.base.open()
+        files.delete_dir(f"{root}/{self.loose_folder}")
 
-def copy_object(remote: Remote, target_uri: str, object_name: str, size_bytes: int) -> dict[str, str]:
-    """Stream one object into the target folder, unless it is there already."""
-    if {"", ".", ".."} & set(object_name.split("/")):
-        return {"status": "failed", "error": "The name is not a plain relative path."}
-    files, root = task_filesystem(target_uri)
-    path, problem = f"{root}/{object_name}", "No attempt was allowed."
-    for attempt in range(remote.attempts):
-        time.sleep(remote.first_pause * (2**attempt // 2))
+    def probe(self, file: dict) -> dict:
+        name = file["object_name"] or ""
+        if {"", ".", ".."} & set(name.split("/")) or "\0" in name or name.partition("/")[0] == _RECORDS:
+            raise OSError("The name is not a plain relative path.")
         try:
-            existing_size = files.get_file_info(path).size
-            if existing_size == size_bytes:
-                return {"status": "present"}
-            if existing_size is not None:
-                return {"status": "failed", "error": f"A file of {existing_size} bytes is in the way."}
-            digest, received = hashlib.sha256(), 0
-            with remote.open(object_name) as source, whole_file(files, path) as sink:
-                while chunk := source.read(CHUNK_BYTES):
-                    received += sink.write(chunk)
-                    digest.update(chunk)
-                if received != size_bytes:
-                    raise OSError(f"Received {received} bytes, but {size_bytes} are listed.")
-            return {"status": "copied", "sha256": digest.hexdigest()}
-        except (OSError, http.client.HTTPException) as error:
-            problem = f"{type(error).__name__}: {error}"
-    return {"status": "failed", "error": problem}
+            size, tag = self.source.state(name)
+        except FileNotFoundError:
+            return {"status": "absent"}
+        if file["size_bytes"] not in (None, size):
+            return {"status": "wrong_size", "error": f"The source has {size} bytes."}
+        return {"size_bytes": size, "tag": tag, "held_bytes": self._held_bytes(name)}
+
+    def digest_copy(self, chunk: dict) -> dict:
+        if chunk["held_bytes"] is None or chunk["held_bytes"] < chunk["stop"]:
+            return {}
+        return {"held": _digest(self.copies.read(chunk["object_name"], chunk["start"], chunk["stop"]))}
+
+    def fetch(self, chunk: dict) -> dict:
+        """A chunk that is a whole file goes straight to its name. Others stay *loose* until their file is complete."""
+        name, start = chunk["object_name"], chunk["start"]
+        content = self.source.read(name, start, chunk["stop"])
+        digest, is_part = _digest(content), len(content) < chunk["size_bytes"]
+        if chunk["digest"] not in (None, digest):
+            raise OSError(f"The bytes from offset {start} are not those of the manifest.")
+        if self.source.state(name) != (chunk["size_bytes"], chunk["tag"]):
+            raise OSError("The source changed during the transfer.")
+        if digest != chunk["held"]:
+            self._write(self._loose_name(name, start) if is_part else name, [content])
+        return {"digest": digest, "fetched": True, "loose": is_part and digest != chunk["held"]}
+
+    def finish(self, file: dict) -> dict:
+        name, chunks = file["object_name"], file["chunks"]
+        if file["status"]:
+            return {}
+        if any(chunk["loose"] for chunk in chunks) or self._held_bytes(name) != file["size_bytes"]:
+            origins = (self._loose_name(name, chunk["start"]) if chunk["loose"] else name for chunk in chunks)
+            self._write(name, map(self._read_checked, origins, chunks))
+        whole = hashlib.sha256()
+        for chunk in chunks:
+            whole.update(self._read_checked(name, chunk))
+        status = "present" if file["unchanged"] else "copied" if file["held_bytes"] is None else "repaired"
+        return {"status": status, "sha256": whole.hexdigest()}
+
+    def _held_bytes(self, name: str) -> int | None:
+        try:
+            return self.copies.state(name).size
+        except FileNotFoundError:
+            return None
+
+    def _loose_name(self, name: str, start: int) -> str:
+        return f"{self.loose_folder}/{_digest(name.encode()).hex()}-{start}"
+
+    def _read_checked(self, name: str, chunk: dict) -> bytes:
+        start = 0 if name.startswith(f"{self.loose_folder}/") else chunk["start"]
+        content = self.copies.read(name, start, start + chunk["stop"] - chunk["start"])
+        if _digest(content) != chunk["digest"]:
+            raise OSError(f"The stored bytes from offset {chunk['start']} have changed.")
+        return content
+
+    def _write(self, name: str, pieces: Iterable[bytes]) -> None:
+        files, root = self.copies.base.open()
+        with whole_file(files, f"{root}/{name}") as stream:
+            stream.writelines(pieces)
+
+
+def _digest(content: bytes) -> bytes:
+    return hashlib.sha256(content).digest()
