@@ -41,6 +41,10 @@ class Edition:
         relative = F.substr("object_name", F.lit(len(self.prefix) + 1))
         return F.substring_index(F.translate(relative, "/", "_"), ".", 1)
 
+    def folder(self) -> Column:
+        """The folder after the prefix, such as ``/lon=15/lat=5/year=2020``; empty for the edition's own."""
+        return parent_folder(F.concat(F.lit("/"), F.substr("object_name", F.lit(len(self.prefix) + 1))))
+
     def href(self) -> Column:
         return F.concat(F.lit(self.base_url), F.col("object_name"))
 

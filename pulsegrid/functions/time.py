@@ -75,11 +75,12 @@ def in_window(time: Column, start: ColumnOrName = "start_ts", end: ColumnOrName
     return (start.isNull() | (start < time)) & (end.isNull() | (time < end))
 
 
-def iso_utc(timestamp: ColumnOrName) -> Column:
+def iso_utc(timestamp: str) -> Column:
     """A timestamp written like ``2020-07-04T08:05:09Z``."""
-    second = F.pmod(F.unix_seconds(timestamp), F.lit(DAY_SECONDS))
-    clock = (F.floor(second / 3600), F.floor(second % 3600 / 60), second % 60)
-    return F.concat(utc_date(timestamp).cast("string"), F.format_string("T%02d:%02d:%02dZ", *clock))
+    day = f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / {DAY_SECONDS})))"
+    second = f"pmod(unix_seconds({timestamp}), {DAY_SECONDS})"
+    clock = f"format_string('T%02d:%02d:%02dZ', {second} div 3600, {second} % 3600 div 60, {second} % 60)"
+    return F.expr(f"string({day}) || {clock}")
 
 
 def _date_of(unix_seconds: Column) -> Column:

@@ -11,7 +11,7 @@ from pulsegrid.operators.areas import usable_areas
 from pulsegrid.plans import catalog
 from pulsegrid.session import scratch_folder
 from pulsegrid.sources.dictionary import load_fields
-from pulsegrid.sources.stac import Collection, Provider
+from pulsegrid.sources.stac import Collection, Provider, read_folder_overview
 from pulsegrid.sources.tables import read_table
 
 EDITION = Edition(prefix="lidar/ard/level2/points_v2/", suffix="shots.parquet", base_url="https://store.example/")
@@ -40,10 +40,19 @@ def stac_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a self-contained STAC catalog of the point files, and return its items as read back."""
-    written = catalog.build_catalog(*_listing_and_points(spark, data_dir), EDITION, scratch_folder(spark, "catalog"))
+    folder = scratch_folder(spark, "catalog")
+    collection = Collection(columns=tuple(load_fields(read_table(spark, data_dir, "field_specs"))))
+    written = catalog.build_catalog(*_listing_and_points(spark, data_dir), EDITION, folder, collection)
     return written.select(*_ITEM, *_FOOTPRINT)
 
 
+def collection_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the catalog, and return the features of its one overview of all folders, as a client finds it."""
+    folder = scratch_folder(spark, "catalog")
+    catalog.build_catalog(*_listing_and_points(spark, data_dir), EDITION, folder)
+    return read_folder_overview(spark, catalog.current_catalog(spark, folder))
+
+
 def publish_item_overviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the catalog for map clients, with a GeoTIFF of all points beside each item, and describe the files."""
     folder = scratch_folder(spark, "catalog")

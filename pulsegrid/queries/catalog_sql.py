@@ -55,6 +55,15 @@ SELECT href AS asset_file, item_id, size_bytes / 1048576 AS size_in_mb, n_points
 FROM ({ITEMS})
 """
 
+FOLDER_FEATURES = f"""
+SELECT regexp_extract(object_name, '^lidar/ard/level2/points_v2(.*)/', 1, 's') AS dir, count(*) AS n_items,
+       sum(size_bytes) / 1048576 AS size_in_mb, sum(n_points)::BIGINT AS point_counts,
+       strftime(min(start_time), '%Y-%m-%dT%H:%M:%SZ') AS start_date,
+       strftime(max(end_time), '%Y-%m-%dT%H:%M:%SZ') AS end_date,
+       min(west) AS west, min(south) AS south, max(east) AS east, max(north) AS north
+FROM ({ITEMS}) GROUP BY 1
+"""
+
 ITEMS_OF_AREAS = f"""
 WITH {AREAS}
 SELECT area_id, object_name, size_bytes, n_points FROM usable a, ({ITEMS}) i
