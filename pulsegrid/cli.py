@@ -19,13 +19,19 @@ from pulsegrid.functions.names import Edition
 from pulsegrid.functions.time import MISSION_YEARS
 from pulsegrid.layout import YEARLY_TILES, Layout
 from pulsegrid.operators.rasters import OVERVIEW_POINTS
-from pulsegrid.plans import catalog, editions, export, ingest, maintenance, mirror, publish, requests, retrieval
+from pulsegrid.operators.tiles import tile_query
+from pulsegrid.plans import catalog, editions, export, hosted, ingest, maintenance, mirror, publish, requests, retrieval
 from pulsegrid.region import Region
 from pulsegrid.session import build_session
 from pulsegrid.sources import schemas
 from pulsegrid.sources.dictionary import load_fields, read_dictionary_csv
-from pulsegrid.sources.geoparquet import scan_geoparquet, scan_listed_files
+from pulsegrid.sources.filesystem import S3Access
+from pulsegrid.sources.footer_statistics import footer_statistics
+from pulsegrid.sources.geoparquet import read_geoparquet, scan_geoparquet
+from pulsegrid.sources.hosted import HostedTree
 from pulsegrid.sources.listing import list_objects
+from pulsegrid.sources.monthly_tree import MonthlyTree
+from pulsegrid.sources.remote import TIMEOUT_SECONDS, Remote
 from pulsegrid.sources.stac import Collection, Provider
 from pulsegrid.sources.store import PointStore, Source, read_all
 from pulsegrid.sources.tables import scan, scan_points
@@ -91,8 +97,17 @@ OPTIONS = {
     "all-points": {"action": "store_true", "help": "draw overviews from all points and not from a sample"},
     "confirm": {"action": "store_true", "help": "export even more than ten million points"},
     "refresh": {"action": "store_true", "help": "update the catalog that is there"},
+    "catalog": {"required": True, "help": "the folder that a catalog was built in"},
+    "tiles": {"required": True, "help": "the host's tile index: a Parquet table of dir, lon, lat, year and n_points"},
+    "manifest": {"help": "the publisher's table of chunk digests, as the digest command saves it"},
+    "endpoint": {"help": "the address of an S3 service, in place of the session's"},
+    "anonymous": {"action": "store_true", "help": "read the bucket without credentials"},
+    "timeout": {"type": float, "default": TIMEOUT_SECONDS, "help": "the seconds after which a transfer ends"},
+    "nan-free": {"action": "store_true", "help": "promise that no coordinate is NaN, so that footers suffice"},
+    "covering": {"action": "store_true", "help": "add a bbox column by which other tools can filter"},
 }
 
+_HOST_OPTIONS = ("base-url", "endpoint", "anonymous", "timeout")
 _PUBLISHER_OPTIONS = ("extensions", "provider-name", "provider-description", "provider-roles", "provider-url")
 
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -131,10 +146,11 @@ def run_relayout(spark: SparkSession, args: Namespace) -> DataFrame:
     return publish.relayout(_points(spark, args), args.to, args.out, args.region).index()
 
 
-@command("geoparquet", "points", "out")
+@command("geoparquet", "points", "out", "covering")
 def run_geoparquet(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish shots as GeoParquet."""
-    return publish.publish_geoparquet(_points(spark, args), args.out).read("data").groupBy(*YEARLY_TILES.keys).count()
+    edition = publish.publish_geoparquet(_points(spark, args), args.out, args.covering)
+    return edition.read("data").groupBy(*YEARLY_TILES.keys).count()
 
 
 @command("index", "points", "out", "suffix")
@@ -159,7 +175,7 @@ def run_repair(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @command("tidy", "store", "layout")
 def run_tidy(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Compact a store's appended partitions, and list the folders that it no longer uses."""
+    """Fold a store's appends and deletions into its partitions, and list the folders that it no longer uses."""
     store = PointStore(spark, args.store, args.layout)
     maintenance.compact_in_place(store)
     return maintenance.retired_folders(store)
@@ -174,7 +190,7 @@ def run_dedupe(spark: SparkSession, args: Namespace) -> DataFrame:
 @command("compact", "bucket", "out", "prefix", "suffix")
 def run_compact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge the small files of each folder."""
-    return maintenance.compact_files(scan_geoparquet(spark, args.bucket, args.prefix, args.suffix, None), args.out)
+    return maintenance.compact_files(scan_geoparquet(spark, args.bucket, args.prefix, args.suffix), args.out)
 
 
 @command("export-box", "points", "geometry", "out", "index", "srid", "years", "columns")
@@ -231,24 +247,72 @@ def run_spacetime(spark: SparkSession, args: Namespace) -> DataFrame:
 @command("catalog", "bucket", "base-url", "out", "prefix", "suffix", "refresh", "all-points", *_PUBLISHER_OPTIONS)
 def run_catalog(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build or refresh the STAC catalog of a bucket's GeoParquet files."""
-    files = (spark, args.bucket, args.prefix, args.suffix)
+    files = list_objects(spark, args.bucket, args.prefix, args.suffix)
     job = catalog.refresh_catalog if args.refresh else catalog.build_catalog
-    points = partial(scan_listed_files, bucket=args.bucket) if args.refresh else scan_geoparquet(*files)
+    points = partial(read_geoparquet, bucket=args.bucket) if args.refresh else read_geoparquet(files, args.bucket)
     edition = Edition(args.prefix, args.suffix, args.base_url.rstrip("/") + "/")
     provider = Provider(args.provider_name, args.provider_description, tuple(args.provider_roles), args.provider_url)
     collection = Collection(provider=provider, extensions=tuple(args.extensions))
     sample = None if args.all_points else OVERVIEW_POINTS
-    items = job(list_objects(*files), points, edition, args.out, collection, sample)
+    items = job(files, points, edition, args.out, collection, sample)
     print(f"{catalog.current_catalog(spark, args.out)}/catalog.json")
     return items
 
 
-@command("mirror", "listing", "base-url", "out", "prefix", "suffix")
+@command("inventory", "bucket", "prefix", "suffix", "endpoint", "anonymous", "nan-free")
+def run_inventory(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List a bucket's point files with their counts, time spans and boxes."""
+    remote = Remote.of(spark, args.bucket, _s3(args))
+    return footer_statistics(list_objects(spark, remote.base, args.prefix, args.suffix), remote, args.nan_free)
+
+
+@command("audit", "catalog", "bucket", "prefix", "suffix", "endpoint", "anonymous", "nan-free")
+def run_audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Check a catalog against the files that its bucket really holds."""
+    root, edition = catalog.current_catalog(spark, args.catalog), Edition(args.prefix, args.suffix, args.bucket)
+    return catalog.audit_catalog(spark, root, args.bucket, edition, _s3(args), args.nan_free)
+
+
+@command("hosted-box", "tiles", "geometry", "srid", "years", "columns", *_HOST_OPTIONS)
+def run_hosted_box(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Select the shots in a geometry's envelope from hosted files, in place."""
+    tree = HostedTree.of(_remote(spark, args), spark.read.parquet(args.tiles))
+    return hosted.query_hosted_box(tree, _region(args), args.years, args.columns)
+
+
+@command("hosted-areas", "tiles", "areas", "columns", *_HOST_OPTIONS)
+def run_hosted_areas(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Select the box subset of every area in a table from hosted files, in place."""
+    areas = scan(spark, schemas.AREAS, args.areas)
+    return hosted.query_hosted_files(_remote(spark, args), spark.read.parquet(args.tiles), areas, args.columns)
+
+
+@command("retrieve-areas", "points", "areas", "columns", "endpoint", "anonymous")
+def run_retrieve_areas(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Retrieve what a table of areas needs from another writer's tile=/year=/month= tree."""
+    tree, areas = MonthlyTree(spark, args.points, _s3(args)), scan(spark, schemas.AREAS, args.areas)
+    selection, rows = retrieval.retrieve_areas(tree, areas, args.columns)
+    print(f"{selection.n_rows} rows of {selection.schema.simpleString()}")
+    return rows
+
+
+@command("digest", "listing", "prefix", "suffix", *_HOST_OPTIONS)
+def run_digest(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Make the manifest of chunk digests that lets mirrors fetch only what they lack."""
+    return mirror.digest_files(_listed_files(spark, args), _remote(spark, args))
+
+
+@command("mirror", "listing", "out", "prefix", "suffix", "manifest", *_HOST_OPTIONS)
 def run_mirror(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Copy listed files from a public site or bucket."""
-    edition = Edition(args.prefix, args.suffix, args.base_url)
-    files = scan(spark, schemas.BUCKET_OBJECTS, args.listing).where(edition.is_data_file())
-    return mirror.mirror_files(files, mirror.Remote(args.base_url), args.out)
+    """Copy listed files from a site or bucket byte for byte, and repair the copies that differ."""
+    return mirror.mirror_files(_listed_files(spark, args), _remote(spark, args), args.out, _manifest(spark, args))
+
+
+@command("mirror-tiles", "tiles", "geometry", "out", "srid", "years", "confirm", "manifest", *_HOST_OPTIONS)
+def run_mirror_tiles(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy the hosted files of the tiles that a geometry touches, without decoding them."""
+    selection = tile_query(spark.read.parquet(args.tiles), _region(args), args.years)
+    return mirror.mirror_tiles(selection, _remote(spark, args), args.out, args.confirm, manifest=_manifest(spark, args))
 
 
 @command("query", "name", "data-dir")
@@ -293,6 +357,23 @@ def _points(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_all(_open(spark, args.points))
 
 
+def _s3(args: Namespace) -> S3Access | None:
+    return S3Access(args.endpoint, anonymous=args.anonymous) if args.endpoint or args.anonymous else None
+
+
+def _remote(spark: SparkSession, args: Namespace) -> Remote:
+    return Remote.of(spark, args.base_url, _s3(args), timeout=args.timeout)
+
+
+def _listed_files(spark: SparkSession, args: Namespace) -> DataFrame:
+    edition = Edition(args.prefix, args.suffix, args.base_url)
+    return scan(spark, schemas.BUCKET_OBJECTS, args.listing).where(edition.is_data_file())
+
+
+def _manifest(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    return spark.read.parquet(args.manifest) if args.manifest else None
+
+
 def _region(args: Namespace) -> Region:
     if args.geometry.lstrip().startswith("{"):
         return Region.from_geojson(args.geometry, args.srid)

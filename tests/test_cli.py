@@ -53,6 +53,8 @@ def test_deliveries_become_a_store_an_export_and_a_catalog(run, tmp_path):
     assert all(item["size_bytes"] == (tmp_path / "bucket" / item["object_name"]).stat().st_size for item in items)
     (tmp_path / "bucket" / items[0]["object_name"]).touch()
     assert sorted(item["action"] for item in run(f"{build} --refresh")) == ["kept", "updated"]
+    assert [file["status"] for file in run("audit --catalog @catalog --bucket @bucket --prefix data/")] == ["ok", "ok"]
+    assert [file["n_scanned"] for file in run("inventory --bucket @bucket/data/version=1")] == [0, 0]
     folders = run("compact --bucket @bucket --prefix data/version=1/ --out @compacted")
     assert [folder["n_files_after"] for folder in folders] == [1, 1]
 
@@ -65,12 +67,18 @@ def test_a_store_is_maintained_and_served(run):
     assert values("repair --store @store", "true_lon") == [0]
     assert values("dedupe --points @store --out @store", "n_kept") == [1]
     assert values("merge --heights @raw_heights --canopy @raw_canopy --store @store", "n_after") == [1, 2]
-    assert values("tidy --store @store", "n_points") == [1, 2, 2]
+    assert values("tidy --store @store", "n_points") == [1, 1, 2, 2]
     assert values("export-tiles --points @store --geometry=-9,1,-8,2 --out @tiles", "lon") == [-10]
     assert values("export-areas --points @store --areas @areas --out @subsets", "n_points") == [1]
     assert values("relayout --points @shots --to named,1,1,month --out @monthly", "tile") == ["000E_00N"]
     assert values("spacetime --points @monthly --layout named,1,1,month --probes @probes", "longitude") == [0.5, 0.5]
-    assert values("mirror --listing @bucket_objects --base-url file:@ --suffix .txt --out @m", "status") == ["copied"]
+    assert values("retrieve-areas --points @monthly/data/version=1 --areas @areas", "rh95") == [1.5, 1.5]
+
+
+def test_files_are_digested_and_mirrored(run):
+    source = "--listing @bucket_objects --base-url file:@ --suffix .txt"
+    assert [chunk["stop"] for chunk in run(f"digest {source}")] == [2]
+    assert [file["status"] for file in run(f"mirror {source} --manifest @result-0 --out @mirror")] == ["copied"]
 
 
 def test_a_foreign_tree_is_indexed_served_exported_and_compared(run):
@@ -81,6 +89,10 @@ def test_a_foreign_tree_is_indexed_served_exported_and_compared(run):
     assert {(request["kind"], request["n_stored"]) for request in served} == {("site", 1), ("list", 1)}
     exported = run(f"export-selection {tree} --index @index --selection @result-1 --out @tiles")
     assert [tile["action"] for tile in exported] == ["added", "added"]
+    host = "--base-url @store/data/version=1 --tiles @result-1"
+    assert run(f"hosted-box {host} --geometry 1,2,2,3 --columns cover") == [{"cover": 4200}]
+    assert run(f"hosted-areas {host} --areas @areas") == []
+    assert [file["status"] for file in run(f"mirror-tiles {host} --geometry 1,2,2,3 --out @copies")] == ["copied"]
     changes = run("diff --points @shots --new @tiles --out @changes")
     assert sorted(change["change"] for change in changes) == ["added", "added", "removed"]
 
