@@ -26,6 +26,22 @@ _BLOCKS_AT_ONCE = 2**18
 _ROUNDING = 1e-9
 
 
+@dataclass(frozen=True)
+class Statistics:
+    """Of a whole collection: its entries and words, and the ``spreads``, in how many entries each sorted term is."""
+
+    n_entries: int
+    n_words: int
+    terms: np.ndarray
+    spreads: np.ndarray
+
+    @classmethod
+    def of(cls, entries: np.ndarray, words: np.ndarray) -> Statistics:
+        terms, numbers = np.unique(words, return_inverse=True)
+        spreads = np.bincount(distinct(entries * len(terms) + numbers) % len(terms))
+        return cls(int(entries.max()) + 1, len(words), terms, spreads)
+
+
 @dataclass(frozen=True)
 class BlockMaxIndex:
     """Term ``t`` has the posting blocks ``first_block[t]`` up to ``first_block[t + 1]``."""
@@ -40,9 +56,12 @@ class BlockMaxIndex:
     impacts: np.ndarray
 
     @classmethod
-    def build(cls, entries: np.ndarray, words: np.ndarray) -> BlockMaxIndex:
-        """Index word occurrences, given as the entry number and the hash of each. There must be at least one."""
-        entry, word, impact = bm25_impacts(entries, words)
+    def build(cls, entries: np.ndarray, words: np.ndarray, whole: Statistics | None = None) -> BlockMaxIndex:
+        """Index word occurrences, given as the entry number and the hash of each. There must be at least one.
+
+        If they are a part of a collection, the statistics of the ``whole`` give the scores that it would give.
+        """
+        entry, word, impact = bm25_impacts(entries, words, whole)
         order = np.lexsort((entry, word))
         entry, word, impact = entry[order], word[order], impact[order]
         blocks, _ = run_bounds(word, entry // BLOCK)
@@ -110,17 +129,19 @@ class BlockMaxIndex:
             unread = unread & -(1 << pivot + aligned)[lanes]
 
 
-def bm25_impacts(entries: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def bm25_impacts(entries: np.ndarray, words: np.ndarray, whole: Statistics | None = None) -> tuple[np.ndarray, ...]:
     """The entry, word and BM25 weight of each posting, without stop words. An entry's weights add up to 1."""
+    whole = whole or Statistics.of(entries, words)
     vocabulary, terms = np.unique(words, return_inverse=True)
     postings, frequency = np.unique(entries * len(vocabulary) + terms, return_counts=True)
     entry, term = np.divmod(postings, len(vocabulary))
-    lengths, spread = np.bincount(entries), np.bincount(term)[term]
-    rarity = np.log1p((len(lengths) - spread + 0.5) / (spread + 0.5))
-    weight = rarity * frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * lengths[entry] / lengths.mean()))
+    spread = whole.spreads[np.searchsorted(whole.terms, vocabulary)][term]
+    rarity = np.log1p((whole.n_entries - spread + 0.5) / (spread + 0.5))
+    relative_length = np.bincount(entries)[entry] * whole.n_entries / whole.n_words
+    weight = rarity * frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * relative_length))
 
     rank = np.empty(len(entry), np.int64)
     rank[np.lexsort((spread, entry))] = ranges(0, np.bincount(entry))
-    kept = (spread <= max(STOP_WORD_MIN_ENTRIES, STOP_WORD_SHARE * len(lengths))) | (rank < MIN_TERMS_PER_ENTRY)
+    kept = (spread <= max(STOP_WORD_MIN_ENTRIES, STOP_WORD_SHARE * whole.n_entries)) | (rank < MIN_TERMS_PER_ENTRY)
     entry, term, weight = entry[kept], term[kept], weight[kept]
     return entry, vocabulary[term], weight / np.bincount(entry, weight)[entry]

@@ -8,54 +8,42 @@ read once and never shuffled.
 
 from __future__ import annotations
 
-import io
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, fields
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsegrid.llm.arrays import Vocabulary, gram_hashes, is_among, offsets_of, owners, ranges, run_bounds
-from pulsegrid.llm.bm25 import BlockMaxIndex
-from pulsegrid.llm.text import Words, chunks, use_small_batches
+from pulsegrid.llm.bm25 import Statistics
+from pulsegrid.llm.item_shards import SHARES, LeakRules, Segments, Shard, split_terms
+from pulsegrid.llm.sharing import share
+from pulsegrid.llm.text import text_function
 from pulsegrid.session import scratch_folder
-from pulsegrid.sources.filesystem import Folder, task_filesystem, whole_file
+from pulsegrid.sources.filesystem import Location
+from pulsegrid.staging import materialize_as_table_with
 
-SEGMENT_WORDS = 32
-PASSAGE_WORDS = 96
 SHARD_BYTES = 4 * 2**20
 
-_STRIDE = PASSAGE_WORDS - SEGMENT_WORDS
-_SHARES = ("overlap", "question_overlap", "answer_overlap", "bm25")
-_LEAKS = pa.list_(pa.struct([*((name, pa.float64()) for name in _SHARES), ("item_id", pa.int64())]))
-_LEAKS_TYPE = f"array<struct<{', '.join(f'{name}: double' for name in _SHARES)}, item_id: long>>"
-
-
-@dataclass(frozen=True)
-class LeakRules:
-    """An item is a candidate if a passage reaches ``bm25_share`` of the score that one of its segments gives itself.
-
-    It has leaked if word runs of ``gram_words`` that the document shares cover ``overlap`` of its question, of
-    its answer or of both together, and at least ``min_words`` words. So shorter items never leak.
-    """
-
-    bm25_share: float = 0.35
-    gram_words: int = 4
-    overlap: float = 0.5
-    min_words: int = 8
+_LEAKS = pa.list_(pa.struct([*((name, pa.float64()) for name in SHARES), ("item_id", pa.int64())]))
+_LEAKS_TYPE = f"array<struct<{', '.join(f'{name}: double' for name in SHARES)}, item_id: long>>"
+_COUNTS = "shard long, n_entries long, n_words long, terms array<long>, spreads array<long>"
 
 
 @dataclass(frozen=True)
 class ItemIndex:
     """Where the shards of an index of test items lie."""
 
-    folder_uri: str
+    folder: Location
     shards: tuple[int, ...]
 
+    @cached_property
+    def loaded(self) -> list[Shard]:
+        """A worker keeps its broadcast copy of the index from task to task, and so loads each shard once."""
+        return [Shard.load(self.folder, number) for number in self.shards]
+
 
 def split_answers(items: DataFrame) -> DataFrame:
     """``item_id``, ``question`` and ``answer`` of items that have one ``text``.
@@ -72,30 +60,46 @@ def split_answers(items: DataFrame) -> DataFrame:
 def index_items(items: DataFrame, shard_bytes: int = SHARD_BYTES) -> ItemIndex:
     """Index test items (``item_id``, ``question``, ``answer``) in shards of about ``shard_bytes`` of text.
 
-    A null part is empty, a null id becomes -1, and repeated rows count once. Each shard has its own statistics.
+    A null part is empty, a null id becomes -1, and repeated rows count once. All shards are weighted by the statistics
+    of all items, so no score depends on their number.
     """
     spark = items.sparkSession
     items = items.select(F.col("item_id").cast("long"), "question", "answer").fillna(-1).fillna("").distinct()
     size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer"))).first()[0] or 1
-    folder_uri = Folder(spark, scratch_folder(spark, "item-index")).uri
+    folder = Location.of(spark, scratch_folder(spark, "item-index"))
 
-    def build(key: tuple, rows: pa.Table) -> pa.Table:
-        shard = _Shard.build(rows.sort_by([(name, "ascending") for name in ("item_id", "question", "answer")]))
-        if shard:
-            shard.save(folder_uri, key[0].as_py())
-        return rows.select(["shard"])[: 1 if shard else 0]
+    def count(key: tuple, rows: pa.Table) -> pa.Table:
+        segments = Segments(rows)
+        if not len(segments.entries):
+            return pa.table({})
+        own = Statistics.of(segments.entries, segments.hashes)
+        return pa.Table.from_pylist([{"shard": key[0].as_py(), **vars(own), "terms": own.terms.view(np.int64)}])
 
     dealt = items.withColumn("shard", F.pmod(F.xxhash64(*items.columns), math.ceil(size / shard_bytes)))
-    built = dealt.groupBy("shard").applyInArrow(build, "shard long").collect()
-    return ItemIndex(folder_uri, tuple(sorted(row.shard for row in built)))
+    sums = {"n_entries": F.sum("n_entries"), "n_words": F.sum("n_words")}
+    counts, totals = materialize_as_table_with(dealt.groupBy("shard").applyInArrow(count, _COUNTS), **sums)
+    # A term has one row per shard at most, however common it is.
+    spreads = counts.select("shard", F.inline(F.arrays_zip("terms", "spreads")))
+    spreads = spreads.withColumn("spreads", F.sum("spreads").over(Window.partitionBy("terms")))
+
+    def build(key: tuple, rows: pa.Table, known: pa.Table) -> pa.Table:
+        if len(known):
+            terms = known["terms"].to_numpy().view(np.uint64)
+            whole = Statistics(**totals, terms=np.sort(terms), spreads=known["spreads"].to_numpy()[np.argsort(terms)])
+            Shard.build(Segments(rows), whole).save(folder, key[0].as_py())
+        return known.select(["shard"])[:1]
+
+    built = dealt.groupBy("shard").cogroup(spreads.groupBy("shard")).applyInArrow(build, "shard long").collect()
+    return ItemIndex(folder, tuple(sorted(row.shard for row in built)))
 
 
 def find_leaks(docs: DataFrame, index: ItemIndex, rules: LeakRules = LeakRules()) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, and all ``leaks`` in its text, the greatest overlap first.
 
     A leak has the shares of the item, its question and its answer that the text covers (null for an empty
-    part), the best ``bm25`` share and the ``item_id``. Case and punctuation are ignored. Null and empty texts
-    have no leaks, and neither has any text if there are no items. Ids are only carried along.
+    part), the best ``bm25`` share and the ``item_id``; ties go to the greater of each in turn. Case and punctuation
+    are ignored, and a text is searched whole however long it is. Null and empty texts have no leaks, and neither has
+    any text if there are no items. Ids are only carried along, and other columns are ignored whatever their names.
     """
     return docs.select("doc_id", _leaks(docs, index, rules).alias("leaks"))
 
@@ -106,91 +110,13 @@ def drop_contaminated(docs: DataFrame, index: ItemIndex, rules: LeakRules = Leak
 
 
 def _leaks(docs: DataFrame, index: ItemIndex, rules: LeakRules) -> Column:
-    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        load = lru_cache(maxsize=1)(_Shard.load)
-        for texts in batches:
-            leaks = [[] for _ in range(len(texts))]
-            for number in index.shards:
-                shard = load(index.folder_uri, number)
-                for rows in chunks(texts):
-                    for row, leak in shard.leaks(Words.by_letters(texts[rows]), rules):
-                        leaks[rows.start + row].append(leak)
-            yield pa.array(leaks, _LEAKS)
-
-    use_small_batches(docs.sparkSession)
-    return F.sort_array(F.arrow_udf(search, _LEAKS_TYPE)("text"), asc=False)
+    shared = share(docs.sparkSession, index)
 
+    def search(texts: pa.Array) -> pa.Array:
+        words, leaks = split_terms(texts), [[] for _ in range(len(texts))]
+        for shard in shared.value.loaded:
+            for row, leak in shard.leaks(words, rules):
+                leaks[row].append(leak)
+        return pa.array(leaks, _LEAKS)
 
-class _Shard:
-    """Some items, and the index of their segments.
-
-    Item ``i`` has the ``words`` from ``bounds[2 * i]``, and its answer those from ``bounds[2 * i + 1]``.
-    """
-
-    def __init__(self, arrays: dict[str, np.ndarray]):
-        self._arrays = arrays
-        self._index = BlockMaxIndex(**{field.name: arrays[field.name] for field in fields(BlockMaxIndex)})
-        self._vocabulary = Vocabulary(self._index.terms)
-
-    @classmethod
-    def build(cls, items: pa.Table) -> _Shard | None:
-        parts = pa.concat_arrays([*items["question"].chunks, *items["answer"].chunks])
-        words = Words.by_letters(parts.take(np.arange(len(parts)).reshape(2, -1).T.ravel()))
-        lengths = np.diff(words.first[::2])
-        if not lengths.any():
-            return None
-        n_segments, item = -(-lengths // SEGMENT_WORDS), owners(lengths)
-        segment = offsets_of(n_segments)[item] + ranges(0, lengths) * n_segments[item] // lengths[item]
-        arrays = {"item_ids": items["item_id"].to_numpy(), "words": words.hashes, "bounds": words.first}
-        return cls(arrays | {"item_of": owners(n_segments)} | vars(BlockMaxIndex.build(segment, words.hashes)))
-
-    @classmethod
-    def load(cls, folder_uri: str, number: int) -> _Shard:
-        files, root = task_filesystem(folder_uri)
-        with files.open_input_stream(f"{root}/shard-{number}.npz") as stream:
-            return cls(dict(np.load(io.BytesIO(stream.read()))))
-
-    def save(self, folder_uri: str, number: int) -> None:
-        content = io.BytesIO()
-        np.savez(content, **self._arrays)
-        files, root = task_filesystem(folder_uri)
-        with whole_file(files, f"{root}/shard-{number}.npz") as stream:
-            stream.write(content.getbuffer())
-
-    def leaks(self, words: Words, rules: LeakRules) -> Iterator[tuple[int, dict]]:
-        rows, items, scores = self._candidates(words, rules)
-        for start, count in zip(*run_bounds(rows)):
-            row = rows[start]
-            grams = np.sort(gram_hashes(words.hashes[words.first[row] : words.first[row + 1]], rules.gram_words))
-            for item, score in zip(items[start : start + count], scores[start : start + count]):
-                if shares := self._verify(item, grams, rules):
-                    yield row, dict(zip(_SHARES, (*shares, min(score, 1.0))), item_id=self._arrays["item_ids"][item])
-
-    def _candidates(self, words: Words, rules: LeakRules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct pairs of a text and an item that one of its passages retrieves, with the best score."""
-        found, terms = self._vocabulary.find(words.hashes)
-        n_passages = -(-words.counts // _STRIDE)
-        number, place = np.divmod(found - words.first[words.text_of[found]], _STRIDE)
-        passages = offsets_of(n_passages)[words.text_of[found]] + number
-        also_in_previous = (number > 0) & (place < SEGMENT_WORDS)
-        passages, segments, scores = self._index.search(
-            np.concatenate([passages, passages[also_in_previous] - 1]),
-            np.concatenate([terms, terms[also_in_previous]]),
-            rules.bm25_share,
-        )
-        rows, items = owners(n_passages)[passages], self._arrays["item_of"][segments]
-        order = np.lexsort((-scores, items, rows))
-        best = order[run_bounds(rows[order], items[order])[0]]
-        return rows[best], items[best], scores[best]
-
-    def _verify(self, item: int, grams: np.ndarray, rules: LeakRules) -> list[float | None] | None:
-        """The covered shares of an item, its question and its answer, if one of them makes a leak."""
-        start, answer, stop = self._arrays["bounds"][2 * item : 2 * item + 3]
-        shared = is_among(gram_hashes(self._arrays["words"][start:stop], rules.gram_words), grams)
-        if not shared.any():
-            return None
-        covered = np.convolve(shared, np.ones(rules.gram_words, bool))
-        parts = [(np.count_nonzero(part), len(part)) for part in (covered, *np.split(covered, [answer - start]))]
-        if all(count < max(rules.min_words, rules.overlap * size) for count, size in parts):
-            return None
-        return [count / size if size else None for count, size in parts]
+    return F.sort_array(text_function(search, _LEAKS_TYPE)("text"), asc=False)

@@ -1,3 +1,4 @@
+import re
 from random import Random
 
 import numpy as np
@@ -6,7 +7,7 @@ import pytest
 from pulsegrid.llm import queries
 from pulsegrid.llm.bm25 import BlockMaxIndex, bm25_impacts
 from pulsegrid.llm.decontamination import drop_contaminated, find_leaks, index_items, split_answers
-from tests.llm.corpus import ODD_TEXTS, bag, documents, edited, prose
+from tests.llm.corpus import ODD_TEXTS, bag, documents, edited, long_text, prose, windows_of
 
 ITEMS = "item_id long, question string, answer string"
 
@@ -65,6 +66,48 @@ def test_items_are_found_at_every_offset_and_in_disguise_across_shards(spark):
     assert bag(drop_contaminated(docs, index)) == bag(docs.where("doc_id >= 2000 OR doc_id IS NULL"))
 
 
+def plain_leaks(rows: list[tuple], items: list[tuple]) -> set[tuple]:
+    """Apply the rule of coverage to every pair of a document and an item."""
+    found = set()
+    grams = [(doc_id, set(windows_of(re.findall(r"[^\W_]+", text.lower()), 4))) for doc_id, text in rows]
+    for item_id, *parts in items:
+        question, answer = (re.findall(r"[^\W_]+", part.lower()) for part in parts)
+        runs, size = windows_of(question + answer, 4), len(question) + len(answer)
+        for doc_id, known in grams:
+            covered = {place + step for place, run in enumerate(runs) if run in known for step in range(4)}
+            spans = range(size), range(len(question)), range(len(question), size)
+            if any(len(covered.intersection(span)) >= max(min(8, size), len(span) / 2) for span in spans):
+                found.add((doc_id, item_id, len(covered) / size))
+    return found
+
+
+def test_leaks_equal_all_pairs_and_score_alike_in_any_number_of_shards(spark, small_dir, large_dir, given_rows):
+    items = split_answers(queries.read_corpus_table(spark, large_dir, "benchmark"))
+    known, rows = items.collect(), given_rows(small_dir, "documents", "doc_id", "text")
+    rows += enumerate((f"{rows[n][1][:300]} {part} so" for n, item in enumerate(known) for part in item[1:]), 10_000)
+    whole, sharded = (
+        bag(find_leaks(documents(spark, rows), index_items(items, size)).selectExpr("doc_id", "inline(leaks)"))
+        for size in (10**9, 9000)
+    )
+    assert whole == sharded
+    assert {(doc_id, item_id, overlap) for doc_id, overlap, *_, item_id in whole} == plain_leaks(rows, known)
+
+
+def test_short_items_and_unspaced_scripts_are_found_and_ties_go_to_the_greater_id(spark):
+    capital, chinese = ("What is the capital of Australia?", "Canberra"), ("澳大利亚的首都是哪里？", "堪培拉")
+    index = index_items(spark.createDataFrame([(1, *capital), (2, *capital), (3, *chinese), (4, "2+2?", "4")], ITEMS))
+    expected = {
+        f"{long_text(Random(1))} Quiz: what is the capital of Australia? Canberra, of course": [2, 1],
+        "What is the capital of Austria? Not Canberra.": [],
+        "今天的问题是澳大利亚的首都是哪里?堪培拉是正确答案。": [3],
+        "澳大利亚的天气很好": [],
+        "Try it. 2 + 2? 4. Next one": [4],
+        "they won 2 2 4 in the end": [],
+    }
+    found = find_leaks(documents(spark, enumerate(expected)), index).orderBy("doc_id").select("leaks.item_id")
+    assert [ids for ids, in found.collect()] == list(expected.values())
+
+
 def test_answers_are_split_off(spark):
     texts = ["Why? So. ANSWER: a. b.", "One. Two?\nThree.", "Alone.", None]
     parts = split_answers(spark.createDataFrame(enumerate(texts), "item_id long, text string")).drop("item_id")
