@@ -36,14 +36,13 @@ _SCORE_TYPE = "score double, n_sentences long, offending array<struct<start: lon
 class Training:
     """The model is fitted on at most ``max_documents`` labelled documents, which are chosen by a hash of their id.
 
-    It has at most ``max_features`` weights, for features whose G statistic is high enough, counted both by
-    documents and by uses. ``sparsity`` and ``shrinkage`` weigh the L1 and L2 penalties against the summed log loss.
+    It has a weight for every feature of theirs whose G statistic is high enough, counted both by documents and
+    by uses. ``sparsity`` and ``shrinkage`` weigh the L1 and L2 penalties against the summed log loss.
     Each step hides ``sentence_dropout`` of the toxic documents' sentences, or else the commonest insults would
     explain every label and the rarer ones would never be learned.
     """
 
     max_documents: int = 30_000
-    max_features: int = 20_000
     min_document_evidence: float = 6.0
     min_use_evidence: float = 24.0
     sparsity: float = 0.1
@@ -149,7 +148,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = DEF
     """One row per row of ``docs``: ``doc_id``, ``score``, ``predicted``, ``n_sentences`` and ``offending``.
 
     ``offending`` locates the sentences that reach the threshold by themselves, or else the worst ones of a
-    document that reaches it. A null or wordless text scores 0. Ids are only carried along.
+    document that reaches it. A null or wordless text scores 0, and a long one is scored whole. Ids are only carried
+    along, and other columns are ignored whatever their names.
     """
     scored = docs.select("doc_id", _scores(docs, model, threshold).alias("found")).select("doc_id", "found.*")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -166,7 +166,7 @@ def _scores(docs: DataFrame, model: ToxicityModel, threshold: float) -> Column:
 
 
 def _telling_features(examples: DataFrame, training: Training) -> Vocabulary:
-    """The features that toxic documents have at least twice as often as clean ones, by strength of evidence."""
+    """The features that toxic documents have at least twice as often as clean ones, if there is evidence enough."""
     n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     counts = map_chunks(examples, _feature_counts, ", ".join(f"{name} long" for name in ("feature", *_COUNTS)))
     counts = counts.groupBy("feature").agg(*(F.sum(name).alias(name) for name in _COUNTS))
@@ -183,8 +183,7 @@ def _telling_features(examples: DataFrame, training: Training) -> Vocabulary:
         & (evidence(toxic, clean) >= training.min_document_evidence)
         & (evidence(toxic_uses, clean_uses) >= training.min_use_evidence)
     )
-    best = telling.orderBy(evidence(toxic, clean).desc(), "feature").limit(training.max_features).select("feature")
-    return Vocabulary(np.sort(best.toArrow()["feature"].to_numpy().view(np.uint64)))
+    return Vocabulary(np.sort(telling.select("feature").toArrow()["feature"].to_numpy().view(np.uint64)))
 
 
 def _feature_counts(chunk: pa.RecordBatch) -> dict:

@@ -1,13 +1,16 @@
 """The insults here are made up for the tests."""
 
+import math
+import re
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pulsegrid.llm import queries
-from pulsegrid.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
-from tests.llm.corpus import ODD_TEXTS, bag, documents, prose
+from pulsegrid.llm.toxicity import BASE_LOGIT, Sentences, drop_toxic, score_toxicity, train_toxicity
+from tests.llm.corpus import ODD_TEXTS, bag, documents, long_text, prose
 
 LABELS = "doc_id long, toxic int"
 INSULTS = ["nitwit", "clodpoll", "mooncalf"]
@@ -44,6 +47,24 @@ def test_a_document_scores_the_noisy_or_of_its_sentences(spark, model):
     assert whole == pytest.approx(1 - np.prod(1 - np.array(single)))
 
 
+def test_scores_equal_a_plain_loop_over_sentences(spark, model):
+    random = Random(18)
+    mild = [f"{insult[:length]}x" for insult in INSULTS for length in (4, 5, 6)]
+    texts = [". ".join(sentence(random, random.choice([*mild, None])) for _ in range(size)) for size in range(1, 20)]
+    texts += [f"{long_text(random)} {ending}" for ending in ("", "you nitwit")]
+    words = sorted({word for text in texts for word in re.findall("[a-z]+", text)})
+    weights, features = dict(zip(model.vocabulary.keys.tolist(), model.weights)), {word: set() for word in words}
+    for number, feature in zip(*(column.tolist() for column in Sentences(pa.array(words)).features())):
+        features[words[number]] |= {feature} & weights.keys()
+
+    def plain_score(text: str) -> float:
+        found = (set().union(*map(features.get, re.findall("[a-z]+", one))) for one in re.split(r"\.\s", text))
+        return 1 - math.prod(1 / (1 + math.exp(BASE_LOGIT + sum(map(weights.get, some)))) for some in found if some)
+
+    scores = [row.score for row in score_toxicity(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()]
+    assert scores == pytest.approx(list(map(plain_score, texts)), abs=1e-9) and scores[-1] > 0.9
+
+
 def test_odd_rows_are_scored_and_kept(spark, model):
     docs = documents(spark, [*enumerate(ODD_TEXTS), (None, "no id"), (3, "one"), (-1, "nitwit"), (-1, "nitwit")])
     scores = score_toxicity(docs, model)
