@@ -22,7 +22,7 @@ from pulsegrid.llm.plane_files import PlaneLayout, PlaneReader, PlaneWriter
 from pulsegrid.llm.sharing import share
 from pulsegrid.llm.text import BATCH_BYTES, chunks, from_bytes, use_small_batches
 from pulsegrid.llm.tokenizing import TokenEncoder
-from pulsegrid.sources.filesystem import Folder, task_filesystem, whole_file
+from pulsegrid.sources.filesystem import Folder, Location, whole_file
 from pulsegrid.staging import materialize_as_table, spread
 
 FILE_IDS = 2**28
@@ -48,10 +48,10 @@ class TokenStore:
 
         Each has ``doc_id``, its own ``start``, ``n_tokens``, and its ``ids`` as little-endian 32-bit integers.
         """
-        folder_uri = Folder(self.spark, self.path).uri
+        location = Location.of(self.spark, self.path)
 
         def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, root = task_filesystem(folder_uri)
+            files, root = location.open()
             for row in chain.from_iterable(batch.to_pylist() for batch in batches):
                 with files.open_input_file(f"{root}/{row['file']}") as file:
                     yield from _documents(PlaneReader(file), row["start"], start, stop)
@@ -78,10 +78,10 @@ def write_tokens(
     folder = Folder(spark, path)
     if folder.exists("manifest"):
         raise FileExistsError(f"{path} already holds a token store.")
-    folder_uri, encoder = folder.uri, share(spark, TokenEncoder(tokenizer_file, end_id))
+    location, encoder = Location.of(spark, path), share(spark, TokenEncoder(tokenizer_file, end_id))
 
     def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = task_filesystem(folder_uri)
+        files, root = location.open()
         task, start = TaskContext.get().partitionId(), 0
         parts = (batch[rows] for batch in batches for rows in chunks(batch["text"], limit=BATCH_BYTES))
         for number, first in enumerate(parts):

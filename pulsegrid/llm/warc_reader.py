@@ -1,14 +1,19 @@
 """Read WARC files, and put segmented records together again wherever their parts lie.
 
-Each task streams whole files. Records in one piece never meet a shuffle. Segments are first counted per origin,
-and only records that are complete and of bounded size are gathered, ordered and joined.
+Each task streams whole files, once, and their records are stored. Those in one piece are decoded at once and never
+meet a shuffle. Segments are counted per origin, and those of complete records are sorted and streamed through the
+decoder and the digest, so a record may be of any length.
 """
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import io
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby
+from operator import itemgetter
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +21,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pulsegrid.llm.arrays import struct_of
-from pulsegrid.llm.text import CHUNK_BYTES, text_function
-from pulsegrid.llm.warc_records import http_payload, parse_records, sha1_base32
+from pulsegrid.llm.text import CHUNK_BYTES, use_small_batches
+from pulsegrid.llm.warc_records import JoinedBlocks, parse_records, payload_pieces
 from pulsegrid.llm.warc_writer import PAGE_ID_HEADER
 from pulsegrid.operators.lookup import Lookup
-from pulsegrid.sources.filesystem import task_filesystem
+from pulsegrid.session import scoped_settings
+from pulsegrid.sources.filesystem import Location
+from pulsegrid.sources.listing import list_objects
 from pulsegrid.staging import materialize_as_table, spread
 
-MAX_RECORD_BYTES = 256 * 2**20
+# The longest payload that is handed on as a value. A longer one is still decoded, measured and checked whole.
+MAX_VALUE_BYTES = 256 * 2**20
 
 _HEADER_BYTES = 512
 _TEXT_HEADERS = {
@@ -41,30 +48,43 @@ _NUMBER_HEADERS = {
     "total_length": "warc-segment-total-length",
 }
 _IDENTITY = ("record_type", "page_id", "url", "original_id", "stated_digest")
+_BODY = "payload binary, payload_bytes long, digest string"
 
 
-def read_warc(spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, max_value_bytes: int = MAX_VALUE_BYTES) -> DataFrame:
     """The responses and revisits in the ``.warc`` and ``.warc.gz`` files under a folder.
 
     Each has ``record_id``, ``record_type``, ``page_id``, ``url``, the ``original_id`` that it revisits,
-    ``n_segments``, the decoded HTTP ``payload`` (null for a revisit), its ``payload_digest`` and a ``status``.
+    ``n_segments``, a ``status``, and the ``payload_bytes`` and ``payload_digest`` of its whole decoded HTTP payload.
+    The ``payload`` itself is null for a revisit, and above ``max_value_bytes``.
+
     A damaged record is kept, with one of the statuses of ``reassemble``, ``broken_framing`` or ``wrong_digest``
     in place of ``ok``. A file that is not an archive, or is cut short, fails the job and is named.
     """
-    listing = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    files = spread(listing.load(path).select("path"))
-    whole = _scan(files, segmented=False).withColumns({"n_segments": F.lit(1), "status": F.lit("ok")})
-    joined = reassemble(materialize_as_table(_scan(files, segmented=True)), max_record_bytes)
+    use_small_batches(spark)
+    folder = Location.of(spark, path)
+    files = list_objects(spark, folder).where(F.col("object_name").rlike(r"\.warc(\.gz)?\z"))
+    with scoped_settings(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+        scanned = materialize_as_table(_scan(spread(files.select("object_name")), folder, max_value_bytes))
+    whole = scanned.where("segment IS NULL").withColumns({"n_segments": F.lit(1), "status": F.lit("ok")})
+    joined = reassemble(scanned.where("segment IS NOT NULL"), max_value_bytes)
     records = whole.select(joined.columns).union(joined)
-    return _decoded(records.where("record_type IN ('response', 'revisit') OR record_type IS NULL"))
+    return _judged(records.where("record_type IN ('response', 'revisit') OR record_type IS NULL"))
 
 
-def reassemble(segments: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
-    """One row per origin, with the headers of its first segment and its segments' blocks in order.
+def reassemble(segments: DataFrame, max_value_bytes: int = MAX_VALUE_BYTES) -> DataFrame:
+    """One row per origin, with the headers of its first segment and the body that its segments hold in order.
 
-    Segments that were stored twice count once. The block is null unless the ``status`` is ``ok``; otherwise that
-    is ``missing_segments``, ``conflicting_segments``, ``wrong_length`` or ``too_large``.
+    Segments that were stored twice count once. There is no body unless the ``status`` is ``ok``; otherwise that
+    is ``missing_segments``, ``conflicting_segments`` or ``wrong_length``.
     """
+
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        for record_id, own in groupby(rows, itemgetter(0)):
+            blocks = (next(copies)[2] for _, copies in groupby(own, itemgetter(1)))
+            yield {"record_id": record_id} | _body(io.BufferedReader(JoinedBlocks(blocks)), max_value_bytes)
+
     origin = F.coalesce("origin_id", "record_id").alias("record_id")
     head = F.when(F.col("segment") == 1, F.struct(*_IDENTITY)).alias("head")
     sizes = F.octet_length("block").alias("size"), F.xxhash64("block").alias("hash")
@@ -82,31 +102,27 @@ def reassemble(segments: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) ->
         F.when(F.expr("lowest != 1 OR n_numbers != highest OR total_length IS NULL"), "missing_segments")
         .when(F.expr("n_segments != n_numbers"), "conflicting_segments")
         .when(F.expr("size != total_length"), "wrong_length")
-        .when(F.col("size") + F.col("n_segments") * _HEADER_BYTES > max_record_bytes, "too_large")
         .otherwise("ok")
     )
     records = records.select("record_id", "head", "n_segments", status.alias("status"))
     records = Lookup.of(records, "record_id", "n_segments", may_broadcast=False)
 
-    sound = records.select("status").join(segments.select(origin, "segment", "block"), F.col("segment"))
-    sound = sound.where("status = 'ok'").repartition("record_id").dropDuplicates(["record_id", "segment"])
-    ordered = F.sort_array(F.collect_list(F.struct("segment", "block")))["block"]
-    block = F.concat_ws("", ordered.cast("array<string>")).cast("binary")
-    blocks = sound.groupBy("record_id").agg(block.alias("block"))
-    return records.table.join(blocks.hint("merge"), "record_id", "left").select(
-        "record_id", "head.*", "n_segments", "status", "block"
+    wanted = records.select(F.expr("status = 'ok' AND head.record_type = 'response' AS sound"))
+    sound = wanted.join(segments.select(origin, "segment", "block"), F.col("segment")).where("sound").drop("sound")
+    ordered = sound.repartition("record_id").sortWithinPartitions("record_id", "segment")
+    bodies = _map_rows(ordered, decode, f"record_id string, {_BODY}")
+    return records.table.join(bodies.hint("merge"), "record_id", "left").select(
+        "record_id", "head.*", "n_segments", "status", *bodies.columns[1:]
     )
 
 
 def summarize_captures(records: DataFrame) -> DataFrame:
-    """One row per distinct record of ``read_warc``, with ``payload_bytes`` in place of its payload.
+    """One row per distinct record of ``read_warc``, without its payload.
 
     A revisit gets the size of the response that it points to, and that response's page id as ``refers_to``.
     If there is no such response with the same digest, its status is ``missing_original``.
     """
-    size = F.octet_length("payload").cast("long").alias("payload_bytes")
-    captures = records.select("record_id", "original_id", "page_id", size, "payload_digest", "record_type", "status")
-    captures = materialize_as_table(captures.distinct())
+    captures = materialize_as_table(records.drop("url", "n_segments", "payload").distinct())
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     responses, revisits = captures.where(~is_revisit), captures.where(is_revisit)
     originals = responses.selectExpr(
@@ -120,54 +136,72 @@ def summarize_captures(records: DataFrame) -> DataFrame:
     return responses.unionByName(resolved, allowMissingColumns=True).drop("original_id")
 
 
-def _scan(files: DataFrame, segmented: bool) -> DataFrame:
-    """The records of the listed files that are segments, or those that are not."""
+def _scan(files: DataFrame, folder: Location, max_value_bytes: int) -> DataFrame:
+    """The records of the listed files: a segment with its ``block``, and a whole response with its body."""
+
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        for name in chain.from_iterable(batch["object_name"].to_pylist() for batch in batches):
+            for headers, block in _file_records(folder, name):
+                row = {column: headers.get(header) for column, header in _TEXT_HEADERS.items()}
+                row |= {column: int(headers[header]) for column, header in _NUMBER_HEADERS.items() if header in headers}
+                if "segment" in row:
+                    row["block"] = block
+                elif row["record_type"] == "response":
+                    row |= _body(io.BytesIO(block), max_value_bytes)
+                yield row
+
     fields = [*(f"{name} string" for name in _TEXT_HEADERS), *(f"{name} long" for name in _NUMBER_HEADERS)]
-    schema = StructType.fromDDL(", ".join([*fields, "block binary"]))
-    arrow_schema = to_arrow_schema(schema)
+    return _map_rows(files, scan, ", ".join([*fields, "block binary", _BODY]))
 
-    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _map_rows(table: DataFrame, make_rows: Callable[[Iterable], Iterator[dict]], schema: str) -> DataFrame:
+    """Hand on the rows that each task makes, in batches of bounded size."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-            for headers, block in _file_records(path):
-                if (_NUMBER_HEADERS["segment"] in headers) != segmented:
-                    continue
-                texts = {name: headers.get(header) for name, header in _TEXT_HEADERS.items()}
-                numbers = {name: int(headers[header]) for name, header in _NUMBER_HEADERS.items() if header in headers}
-                rows.append({**texts, **numbers, "block": block})
-                if (size := size + len(block) + _HEADER_BYTES) >= CHUNK_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                    rows, size = [], 0
+        for row in make_rows(batches):
+            rows.append(row)
+            if (size := size + len(row.get("block") or row.get("payload") or b"") + _HEADER_BYTES) >= CHUNK_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return files.mapInArrow(scan, schema)
+    return table.mapInArrow(in_batches, schema)
 
 
-def _file_records(uri: str) -> Iterator[tuple[dict[str, str], bytes]]:
-    files, path = task_filesystem(uri)
+def _file_records(folder: Location, name: str) -> Iterator[tuple[dict[str, str], bytes]]:
+    files, root = folder.open()
     try:
-        with files.open_input_stream(path) as stream:
+        with files.open_input_stream(f"{root}/{name}") as stream:
             yield from parse_records(io.BufferedReader(stream, CHUNK_BYTES))
     except (OSError, ValueError) as error:
-        raise ValueError(f"Cannot read {uri}: {error}") from error
+        raise ValueError(f"Cannot read {folder.uri}/{name}: {error}") from error
 
 
-def _decoded(records: DataFrame) -> DataFrame:
-    def decode(blocks: pa.Array) -> pa.Array:
-        payloads = [None if block is None else http_payload(block) for block in blocks.to_pylist()]
-        digests = [None if payload is None else sha1_base32(payload) for payload in payloads]
-        return struct_of(payload=pa.array(payloads, pa.binary()), digest=pa.array(digests, pa.string()))
+def _body(response: BinaryIO, max_value_bytes: int) -> dict:
+    """The payload of a response with its length and digest, or nothing if its framing is broken."""
+    digest, pieces, size = hashlib.sha1(usedforsecurity=False), [], 0
+    try:
+        for piece in payload_pieces(response):
+            digest.update(piece)
+            if (size := size + len(piece)) <= max_value_bytes:
+                pieces.append(piece)
+    except ValueError:
+        return {}
+    payload = b"".join(pieces) if size <= max_value_bytes else None
+    return {"payload": payload, "payload_bytes": size, "digest": base64.b32encode(digest.digest()).decode()}
+
 
-    is_response = F.col("record_type") == "response"
-    body = text_function(decode, "payload binary, digest string")(F.when(is_response, F.col("block")))
+def _judged(records: DataFrame) -> DataFrame:
     stated = F.nullif(F.upper(F.regexp_extract("stated_digest", r"(?i)^sha1:([A-Z2-7]{32})$", 1)), F.lit(""))
     status = (
         F.when(F.col("status") != "ok", F.col("status"))
-        .when(is_response & F.col("body.payload").isNull(), "broken_framing")
-        .when(stated != F.col("body.digest"), "wrong_digest")
+        .when((F.col("record_type") == "response") & F.col("digest").isNull(), "broken_framing")
+        .when(stated != F.col("digest"), "wrong_digest")
         .otherwise("ok")
     )
-    digest = F.coalesce("body.digest", stated).alias("payload_digest")
-    return records.withColumn("body", body).select(
-        "record_id", *_IDENTITY[:-1], "n_segments", "body.payload", digest, status.alias("status")
+    digest = F.coalesce("digest", stated).alias("payload_digest")
+    return records.select(
+        "record_id", *_IDENTITY[:-1], "n_segments", "payload", "payload_bytes", digest, status.alias("status")
     )

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO
 
 _CRLF = b"\r\n"
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHUNKED = re.compile(rb"^transfer-encoding:[^\r\n]*\bchunked[ \t]*\r?$", re.IGNORECASE | re.MULTILINE)
-_HEAD_END = re.compile(rb"\r?\n\r?\n")
 _MOST_LINE_BYTES = 2**20
 
 
@@ -50,17 +50,44 @@ def http_response(payload: bytes, chunk_bytes: int) -> bytes:
 
 def http_payload(response: bytes) -> bytes | None:
     """The body of a response without chunk sizes, extensions and trailers. None if its framing is broken."""
-    if not (head := _HEAD_END.search(response)):
+    try:
+        return b"".join(payload_pieces(io.BytesIO(response)))
+    except ValueError:
         return None
-    if not _CHUNKED.search(response, 0, head.start()):
-        return response[head.end() :]
-    chunks, position = [], head.end()
-    while size := _CHUNK_SIZE.match(response, position):
-        end = size.end() + int(size[1], 16)
-        if end == size.end():
-            return b"".join(chunks)
-        if response[end : end + len(_CRLF)] != _CRLF:
+
+
+def payload_pieces(response: BinaryIO) -> Iterator[bytes]:
+    """The body of a response of any length, in pieces of bounded size. Broken framing is a ``ValueError``."""
+    chunked = False
+    while (line := response.readline(_MOST_LINE_BYTES)) not in (_CRLF, b"\n"):
+        if not line:
+            raise ValueError("The response has no end of its headers.")
+        chunked = chunked or bool(_CHUNKED.match(line))
+    if not chunked:
+        yield from iter(lambda: response.read(_MOST_LINE_BYTES), b"")
+        return
+    while size := _CHUNK_SIZE.fullmatch(response.readline(_MOST_LINE_BYTES)):
+        if not (left := int(size[1], 16)):
+            return
+        while piece := response.read(min(left, _MOST_LINE_BYTES)):
+            left -= len(piece)
+            yield piece
+        if response.read(len(_CRLF)) != _CRLF:
             break
-        chunks.append(response[size.end() : end])
-        position = end + len(_CRLF)
-    return None
+    raise ValueError("The chunks of the response are broken.")
+
+
+class JoinedBlocks(io.RawIOBase):
+    """The blocks of a record's segments as one stream, which holds one of them at a time."""
+
+    def __init__(self, blocks: Iterable[bytes]):
+        self._blocks, self._rest = filter(None, blocks), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        rest = self._rest or memoryview(next(self._blocks, b""))
+        size = min(len(buffer), len(rest))
+        buffer[:size], self._rest = rest[:size], rest[size:]
+        return size

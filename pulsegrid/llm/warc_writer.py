@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pulsegrid.llm.text import chunks
 from pulsegrid.llm.warc_records import format_record, http_response, sha1_base32
 from pulsegrid.operators.lookup import Lookup
-from pulsegrid.sources.filesystem import Folder, task_filesystem, whole_file
+from pulsegrid.sources.filesystem import Folder, Location, whole_file
 from pulsegrid.staging import join_side, materialize_as_table
 
 PAGE_ID_HEADER = "WARC-Page-ID"
@@ -53,7 +53,7 @@ def write_warc(pages: DataFrame, path: str, options: ArchiveOptions | None = Non
     folder = Folder(pages.sparkSession, path)
     if folder.names(""):
         raise FileExistsError(f"{path} is not empty.")
-    folder_uri = folder.uri
+    location = Location.of(pages.sparkSession, path)
     captures = pages.select(
         F.col("page_id").cast("long"),
         F.coalesce("url", F.lit("about:blank")).alias("url"),
@@ -63,7 +63,7 @@ def write_warc(pages: DataFrame, path: str, options: ArchiveOptions | None = Non
     revisits = join_side(_revisits(captures, options.min_revisit_bytes))
 
     def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = task_filesystem(folder_uri)
+        files, root = location.open()
         rows = (row for batch in batches for part in chunks(batch["payload"]) for row in batch[part].to_pylist())
         records = chain.from_iterable(_records(row, options) for row in rows)
         for number, first in enumerate(records):

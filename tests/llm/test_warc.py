@@ -52,7 +52,7 @@ def test_segments_across_files_revisits_and_odd_rows_make_a_round_trip(spark, tm
 
 
 def test_damaged_records_are_reported_and_not_dropped(spark, tmp_path):
-    # These records are made up, and all but the first two are corrupted on purpose.
+    # These records are made up, and all but the first three are corrupted on purpose.
     def segments(name: str, payload: bytes = bytes(range(256)), extra: int = 0) -> list[bytes]:
         block = http_response(payload, 100)
         later = {"WARC-Type": "continuation", "WARC-Segment-Origin-ID": name}
@@ -70,20 +70,22 @@ def test_damaged_records_are_reported_and_not_dropped(spark, tmp_path):
     cases = {
         ("reversed", "ok"): segments("reversed")[::-1],
         ("twice", "ok"): segments("twice") * 2,
+        ("huge", "ok"): segments("huge", bytes(3_000_000)),
         ("gap", "missing_segments"): segments("gap")[::2],
         ("headless", "missing_segments"): segments("headless")[1:],
         ("endless", "missing_segments"): segments("endless")[:2],
         ("rival", "conflicting_segments"): segments("rival") + segments("rival", bytes(256))[1:2],
         ("length", "wrong_length"): segments("length", extra=1),
-        ("huge", "too_large"): segments("huge", bytes(9000)),
         ("framing", "broken_framing"): whole("framing", CHUNKED + b"9\r\nshort"),
         ("digest", "wrong_digest"): whole("digest", http_response(b"", 1), **other_digest),
         ("orphan", "missing_original"): whole("orphan", b"", "revisit", **{"WARC-Refers-To": "gone"}),
     }
     (tmp_path / "plain.warc").write_bytes(b"".join(sum(cases.values(), whole("info", b"a: b", "warcinfo"))))
-    records = read_warc(spark, str(tmp_path), max_record_bytes=5000)
+    records = read_warc(spark, str(tmp_path), max_value_bytes=5000)
     assert bag(summarize_captures(records).select("record_id", "status")) == bag(cases)
     assert records.where("record_id = 'reversed'").first().payload == bytes(range(256))
+    huge = records.where("record_id = 'huge'").select("payload", "payload_bytes", "payload_digest").first()
+    assert huge == (None, 3_000_000, base64.b32encode(sha1(bytes(3_000_000)).digest()).decode())
 
     (tmp_path / "cut.warc").write_bytes(segments("cut")[0][:-20])
     with pytest.raises(PythonException, match="cut.warc"):
