@@ -9,27 +9,31 @@ Whoever holds the key can undo it. The formats are small, so this is pseudonymis
 from __future__ import annotations
 
 import hashlib
+import json
 import math
 import re
 import string
 import unicodedata
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import MAXYEAR, MINYEAR, date
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.arrays import struct_of
 from pulsegrid.llm.text import text_function
 
 STEPS = 10
-DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 
-_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("length", pa.int64())]))
-_RESULT_TYPE = "text string, spans array<struct<kind: string, start: long, length: long>>"
+# A date becomes another of the same era. Eras are so many years long, and one of them starts in 1900.
+ERA_YEARS = 200
+
+_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "length": pa.int64(), "form": pa.string()}))
+_RESULT_TYPE = "text string, spans array<struct<kind: string, start: long, length: long, form: string>>"
 _OCTETS_BY_LENGTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SSN_AREAS = [area for area in range(1, 900) if area != 666]
 _MONTHS = "January February March April May June July August September October November December".split()
@@ -37,6 +41,15 @@ _SHORT_MONTHS = [month[:3] for month in _MONTHS]
 _DATE_FIELD = re.compile(r"\w+")
 
 
+class Span(NamedTuple):
+    """Where a value stands in a text, from 0 and in code points. A date has its ``form``, like ``{d} {month} {y}``."""
+
+    kind: str
+    start: int
+    length: int
+    form: str | None = None
+
+
 @dataclass(frozen=True)
 class Feistel:
     """A family of keyed permutations, one for each tweak and size; or their inverses."""
@@ -91,44 +104,74 @@ class Feistel:
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, the ``text`` with pseudonyms, ``n_replaced``, and their ``spans``.
 
-    ``KINDS`` lists what is replaced. A value that fails its validation, such as a card number with a wrong
-    check digit or 30 February, stays. A text keeps its length, so spans (from 0, in code points) fit both
-    versions. Null and empty texts stay as they are, with no spans. Ids are only carried along.
+    ``KINDS`` lists what is replaced. A value that fails its validation, such as a card number with a wrong check
+    digit or 30 February, stays, but hides no valid value that overlaps it. Only a date may change its length, and the
+    spans are those in the new text. A text is searched whole however long it is; null and empty ones stay as they
+    are, with no spans. Ids are only carried along, and other columns are ignored whatever their names.
     """
-    return _rewritten(docs, Feistel(key))
+    return _rewritten(docs, Feistel(key), F.lit(None).cast("string"))
 
 
 def reidentify(docs: DataFrame, key: bytes) -> DataFrame:
-    """Undo ``pseudonymize`` with the same key. The result has the same columns."""
-    return _rewritten(docs, Feistel(key, inverse=True))
+    """Undo ``pseudonymize`` with the same key. The result has the same columns.
+
+    With the ``spans`` this is exact. Without them the values are searched for again, which can go wrong where a
+    pseudonym has two readings, as ``05/03/2011`` has.
+    """
+    known = F.to_json("spans") if "spans" in docs.columns else F.lit(None).cast("string")
+    return _rewritten(docs, Feistel(key, inverse=True), known)
+
+
+def rewrite(text: str, cipher: Feistel, known: Iterable[Span] | None = None) -> tuple[str, list[Span]]:
+    """One text with its valid values permuted, or just the ``known`` ones, and where they stand afterwards."""
+    replacements = _search(text, cipher) if known is None else ((span, _permuted(text, span, cipher)) for span in known)
+    pieces, spans, done, growth = [], [], 0, 0
+    for span, pseudonym in replacements:
+        pieces += [text[done : span.start], pseudonym]
+        spans.append(span._replace(start=span.start + growth, length=len(pseudonym)))
+        done, growth = span.start + span.length, growth + len(pseudonym) - span.length
+    return "".join([*pieces, text[done:]]), spans
 
 
-def rewrite(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int, int]]]:
-    """One text with its valid values permuted, and the kind, start and length of each."""
-    spans = []
+def _search(text: str, cipher: Feistel) -> Iterator[tuple[Span, str]]:
+    """The leftmost valid values. After a candidate has failed, other kinds, shorter ends and later starts are tried."""
+    position = 0
+    while candidate := _CANDIDATES.search(text, position):
+        position = candidate.start() + 1
+        for span in _readings(text, candidate.start()):
+            if pseudonym := _permuted(text, span, cipher):
+                yield span, pseudonym
+                position = span.start + span.length
+                break
 
-    def replace(match: re.Match) -> str:
-        pseudonym = KINDS[match.lastgroup][1](match[0], cipher)
-        if pseudonym:
-            spans.append((match.lastgroup, match.start(), len(pseudonym)))
-        return pseudonym or match[0]
 
-    return _CANDIDATES.sub(replace, text), spans
+def _readings(text: str, start: int) -> Iterator[Span]:
+    for kind, pattern in _PATTERNS.items():
+        longest = pattern.match(text, start)
+        for end in range(longest.end() if longest else start, start, -1):
+            if _END.match(text, end) and pattern.fullmatch(text, start, end):
+                yield Span(kind, start, end - start, _date_form(text[start:end]) if kind == "date" else None)
 
 
-def _rewritten(docs: DataFrame, cipher: Feistel) -> DataFrame:
+def _permuted(text: str, span: Span, cipher: Feistel) -> str | None:
+    value, permute = text[span.start : span.start + span.length], KINDS[span.kind][1]
+    return permute(value, cipher, span.form) if span.form else permute(value, cipher)
+
+
+def _rewritten(docs: DataFrame, cipher: Feistel, known_spans: Column) -> DataFrame:
     if not cipher.key:
         raise ValueError("Pseudonyms need a key.")
 
-    def rewrite_chunk(texts: pa.Array) -> pa.Array:
+    def rewrite_chunk(texts: pa.Array, known: pa.Array) -> pa.Array:
         """Only changed texts travel back to the JVM; the others are null here."""
         changed, spans = [None] * len(texts), [[]] * len(texts)
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, "[0-9@]")).to_pylist():
-            text, spans[row] = rewrite(texts[row].as_py(), cipher)
+            given = [Span(**span) for span in json.loads(known[row].as_py())] if known[row].is_valid else None
+            text, spans[row] = rewrite(texts[row].as_py(), cipher, given)
             changed[row] = text if spans[row] else None
         return struct_of(text=pa.array(changed, pa.string()), spans=pa.array(spans, _SPANS))
 
-    rows = docs.select("doc_id", "text", text_function(rewrite_chunk, _RESULT_TYPE)("text").alias("new"))
+    rows = docs.select("doc_id", "text", text_function(rewrite_chunk, _RESULT_TYPE)("text", known_spans).alias("new"))
     count = F.size("new.spans").cast("long")
     return rows.select("doc_id", F.coalesce("new.text", "text").alias("text"), count.alias("n_replaced"), "new.spans")
 
@@ -201,59 +244,38 @@ def _ipv4(value: str, cipher: Feistel) -> str | None:
     return fields and ".".join(map(str, fields))
 
 
-def _date(value: str, cipher: Feistel) -> str | None:
-    """Walk on to the next day that can be written in the same form.
-
-    A padded form holds every day, so all such forms of a date agree. Others, like ``4 July 1976``, hold only the
-    days whose fields are as long, and a date stays linked among its occurrences in that form.
-    """
-    form = _DateForm.of(value)
-    day = form.read(value)
-    if day is None or day not in DAYS:
+def _date(value: str, cipher: Feistel, form: str) -> str | None:
+    """The day is permuted once, whatever its form, and written in that form again."""
+    fields = dict(zip(re.findall(r"{(\w+)", form), _DATE_FIELD.findall(value)))
+    name = fields.get("month") or fields.get("mon")
+    try:
+        day = date(int(fields["y"]), _SHORT_MONTHS.index(name[:3]) + 1 if name else int(fields["m"]), int(fields["d"]))
+    except ValueError:
         return None
-    while True:
-        (day,) = cipher.permute_fields([day], [DAYS], "date")
-        if _DateForm.of(written := form.write(day)) == form:
-            return written
+    start = day.year - (day.year - 1900) % ERA_YEARS
+    first, last = date(max(start, MINYEAR), 1, 1), date(min(start + ERA_YEARS - 1, MAXYEAR), 12, 31)
+    (ordinal,) = cipher.permute_fields([day.toordinal()], [range(first.toordinal(), last.toordinal() + 1)], "date")
+    day = date.fromordinal(ordinal)
+    name = _MONTHS[day.month - 1]
+    return form.format(y=day.year, m=day.month, d=day.day, month=name, mon=name[:3])
 
 
-@dataclass(frozen=True)
-class _DateForm:
-    """The ``order`` and ``widths`` of the year, the day and the month (``m`` as a number, ``b`` as a name)."""
-
-    order: str
-    widths: tuple[int, ...]
-    template: str
-
-    @classmethod
-    def of(cls, value: str) -> _DateForm:
-        """With the year last, a number is the month unless a dot or a name follows it, or it is over 12."""
-        first, second, _ = fields = _DATE_FIELD.findall(value)
-        if first.isalpha():
-            order = "bdY"
-        elif second.isalpha():
-            order = "dbY"
-        elif len(first) == 4:
-            order = "Ymd"
-        else:
-            order = "dmY" if "." in value or int(first) > 12 else "mdY"
-        return cls(order, tuple(map(len, fields)), _DATE_FIELD.sub("{}", value))
-
-    def read(self, value: str) -> int | None:
-        """The day's ordinal, or None if the calendar has no such day."""
-        fields = dict(zip(self.order, _DATE_FIELD.findall(value)))
-        month = _SHORT_MONTHS.index(fields["b"][:3]) + 1 if "b" in fields else int(fields["m"])
-        try:
-            return date(int(fields["Y"]), month, int(fields["d"])).toordinal()
-        except ValueError:
-            return None
-
-    def write(self, ordinal: int) -> str:
-        day, widths = date.fromordinal(ordinal), dict(zip(self.order, self.widths))
-        names = _SHORT_MONTHS if widths.get("b") == 3 else _MONTHS
-        numbers = {"Y": day.year, "m": day.month, "d": day.day}
-        fields = (names[day.month - 1] if key == "b" else f"{numbers[key]:0{width}d}" for key, width in widths.items())
-        return self.template.format(*fields)
+def _date_form(value: str) -> str:
+    """With the year last, a number is the month unless a dot or a name follows it, or it is over 12.
+
+    Numbers are padded if one of them shows it, or if none shows otherwise and the date has no spaces.
+    """
+    first, second, _ = fields = _DATE_FIELD.findall(value)
+    if len(first) == 4 and first.isdigit():
+        order = "ymd"
+    else:
+        order = "dmy" if first.isdigit() and (second.isalpha() or "." in value or int(first) > 12) else "mdy"
+    parts = dict(zip(order, fields))
+    padded = "0" in (parts["m"][0], parts["d"][0]) or min(map(len, fields)) > 1 and " " not in value
+    slots = {"y": "{y:04d}"} | {key: f"{{{key}:02d}}" if padded else f"{{{key}}}" for key in "md"}
+    if parts["m"].isalpha():
+        slots["m"] = "{month}" if len(parts["m"]) > 3 or parts["m"] == "May" and " " in value else "{mon}"
+    return _DATE_FIELD.sub("{}", value).format(*map(slots.get, order))
 
 
 def _email(value: str, cipher: Feistel) -> str | None:
@@ -283,10 +305,9 @@ _DATE_PATTERNS = (
     rf"{_MONTH_NAME} [0-9]{{1,2}},? {_FINAL_YEAR}",
 )
 
-# For each kind, the pattern of its candidates and the function that validates and permutes one. A function makes
-# no change that a pattern can tell, so a pseudonym is found again exactly as its original was.
-KINDS: dict[str, tuple[str, Callable[[str, Feistel], str | None]]] = {
-    "email": (r"\w[\w.%+-]{0,63}+@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
+# For each kind, the pattern of its candidates and the function that validates and permutes one.
+KINDS: dict[str, tuple[str, Callable[..., str | None]]] = {
+    "email": (r"(?:(?a:\w)|(?<!\w)\w)[\w.%+-]{0,63}+@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
     "iban": (r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)", _iban),
     "card": (r"[0-9]{4}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})", _card),
     "ipv4": (r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", _ipv4),
@@ -296,9 +317,8 @@ KINDS: dict[str, tuple[str, Callable[[str, Feistel], str | None]]] = {
     "world_phone": (r"\+[2-9][0-9]{0,14}(?: \([0-9]{1,4}\))?(?:[ -][0-9]{1,10}){0,5}", _world_phone),
 }
 
-# A candidate is not part of a longer word or decimal number. A time may follow a date, as in ISO 8601.
-_CANDIDATES = re.compile(
-    r"(?<!\w)(?<![0-9]\.)(?:"
-    + "|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in KINDS.items())
-    + r")(?:(?=T[0-9]{2}:)|(?!\w|\.[0-9]))"
-)
+# A candidate is not part of a longer ASCII word or decimal number; scripts without spaces may touch it. A time may
+# follow a date, as in ISO 8601.
+_END = re.compile(r"(?=T[0-9]{2}:)|(?!(?a:\w)|\.[0-9])")
+_PATTERNS = {kind: re.compile(f"(?:{pattern})(?:{_END.pattern})") for kind, (pattern, _) in KINDS.items()}
+_CANDIDATES = re.compile(r"(?<!(?a:\w))(?<![0-9]\.)(?:" + "|".join(one.pattern for one in _PATTERNS.values()) + ")")

@@ -8,8 +8,8 @@ from random import Random
 import pytest
 
 from pulsegrid.llm import queries
-from pulsegrid.llm.pseudonyms import Feistel, luhn_digit, pseudonymize, reidentify, rewrite
-from tests.llm.corpus import ODD_TEXTS, bag, documents
+from pulsegrid.llm.pseudonyms import KINDS, Feistel, Span, luhn_digit, pseudonymize, reidentify, rewrite
+from tests.llm.corpus import ODD_TEXTS, bag, documents, long_text
 
 KEY = b"test key"
 FORWARD, BACKWARD = Feistel(KEY), Feistel(KEY, inverse=True)
@@ -32,7 +32,7 @@ VALID = {
     "world_phone": ["+44 20 7946 0958", "+4915112345678"],
     "ssn": ["078-05-1120"],
     "ipv4": ["192.0.2.17", "203.0.113.255"],
-    "date": ["2024-02-29", "31.12.1999", "07/04/1976", "2001/09/09", *DATES_IN_NARROW_FORMS],
+    "date": ["2024-02-29", "31.12.1999", "07/04/1976", "2001/09/09", "1850-01-01", "9999-12-31"],
     "email": ["Jane.Doe+7@mail.example.org", "été.12@example.com"],
 }
 INVALID = "4111111111111112 DE00370400440532013000 666-12-3456 300.1.2.3 1.2.3.4.5 2023-02-29 123-555-0100 v4.0 +44 1"
@@ -53,7 +53,7 @@ def test_the_network_permutes_any_range(size):
 def test_a_pseudonym_has_the_format_is_valid_and_depends_on_the_key(kind, value):
     text = f"né ({value})."
     changed, spans = rewrite(text, FORWARD)
-    assert spans == [(kind, 4, len(value))] and shape(changed) == shape(text)
+    assert [span[:3] for span in spans] == [(kind, 4, len(value))] and shape(changed) == shape(text)
     assert len({text, changed, rewrite(text, Feistel(b"other key"))[0]}) == 3
     assert rewrite(changed, BACKWARD) == (text, spans)
 
@@ -73,19 +73,52 @@ def test_equal_values_stay_linked_however_they_are_written():
 
 
 @pytest.mark.parametrize(("value", "form"), DATES_IN_NARROW_FORMS.items())
-def test_a_date_becomes_another_real_day_in_its_own_form(value, form):
-    assert datetime.strptime(rewrite(value, FORWARD)[0], form) != datetime.strptime(value, form)
-
-
-def test_the_days_of_a_narrow_form_are_permuted_among_themselves():
-    days = {f"{day} August {year}" for day in range(1, 10) for year in range(1900, 2100)}
-    assert {rewrite(day, FORWARD)[0] for day in days} == days
+def test_a_date_becomes_the_same_other_day_in_every_form(value, form):
+    changed, spans = rewrite(value, FORWARD)
+    moved = rewrite(f"{datetime.strptime(value, form):%Y-%m-%d}", FORWARD)[0]
+    assert datetime.strptime(changed, form) == datetime.fromisoformat(moved) != datetime.strptime(value, form)
+    assert rewrite(changed, BACKWARD, spans)[0] == value
+
+
+def test_different_days_of_a_narrow_form_never_share_a_pseudonym():
+    days = {f"{day} August {year}" for day in range(1, 10) for year in range(1800, 2200, 2)}
+    assert len({rewrite(day, FORWARD)[0] for day in days}) == len(days)
+
+
+@pytest.mark.parametrize(
+    ("before", "value", "after"),
+    [
+        ("exp 12/2026 ", "4111 1111 1111 1111", ""),
+        ("", "BE68 5390 0754 7034", " 100 EUR"),
+        ("call ", "+44 20 7946 0958", " 2024"),
+        ("卡号", "4111111111111111", "是"),
+    ],
+)
+def test_neighbours_hide_no_valid_value(before, value, after):
+    assert rewrite(before + value + after, FORWARD)[0] == before + rewrite(value, FORWARD)[0] + after
+
+
+def test_no_substring_that_validates_is_left_untouched():
+    random, noise = Random(15), ["12", "2026", "100", "7", "EUR", "May", *INVALID.split()]
+    patterns = re.compile("|".join(pattern for pattern, _ in KINDS.values()))
+    for _ in range(300):
+        tokens = [random.choice(random.choice([noise, sum(VALID.values(), [])])) for _ in range(5)]
+        text = "".join(token + random.choice("   号") for token in tokens)
+        changed, spans = rewrite(text, FORWARD)
+        restored, original_spans = rewrite(changed, BACKWARD, spans)
+        assert restored == text
+        gaps = [-1, *(place for place, char in enumerate(text) if char in " 号")]
+        for start, end in ((before + 1, after) for before in gaps for after in gaps if before < after):
+            value = text[start:end]
+            if patterns.fullmatch(value) and (alone := rewrite(value, FORWARD))[1][:1]:
+                is_valid = alone[1][0].length == len(alone[0])
+                assert not is_valid or any(span.start < end and start < sum(span[1:3]) for span in original_spans)
 
 
 def test_impossible_days_stay_and_a_month_name_hides_no_card():
-    impossible = "31/13/1999, 31 June 2020, May 0, 2020, 1/1/1850"
+    impossible = "31/13/1999, 31 June 2020, May 0, 2020"
     assert rewrite(impossible, FORWARD) == (impossible, [])
-    assert rewrite("May 5 4111 1111 1111 1111", FORWARD)[1] == [("card", 6, 19)]
+    assert rewrite("May 5 4111 1111 1111 1111", FORWARD)[1] == [Span("card", 6, 19)]
 
 
 def test_different_cards_never_share_a_pseudonym():
@@ -94,12 +127,12 @@ def test_different_cards_never_share_a_pseudonym():
 
 
 def test_odd_rows_make_a_round_trip(spark):
-    values = sum(VALID.values(), [])
+    values = sum(VALID.values(), list(DATES_IN_NARROW_FORMS))
     rows = [*enumerate([*ODD_TEXTS, INVALID, " and ".join(Random(16).choices(values, k=500)), "1" * 50_000 + "@"])]
-    rows += [(None, values[0]), *[(99, values[0])] * 2]
+    rows += [(None, values[0]), *[(99, values[0])] * 2, (100, f"{long_text(Random(1))} {values[0]}")]
     changed = pseudonymize(documents(spark, rows), KEY)
     counts = bag(changed.where("n_replaced > 0").select("doc_id", "n_replaced"))
-    assert counts == {(8, 500): 1, (None, 1): 1, (99, 1): 2}
+    assert counts == {(8, 500): 1, (None, 1): 1, (99, 1): 2, (100, 1): 1}
     assert bag(reidentify(changed, KEY).select("doc_id", "text")) == bag(rows)
     assert pseudonymize(documents(spark, []), KEY).collect() == []
 
