@@ -158,7 +158,7 @@ def _per_word(features: PageFeatures, scale: np.ndarray | float) -> np.ndarray:
     return (scale / np.maximum(features.words.counts, 1))[:, None]
 
 
-def _path_rows(tag: str, path: frozenset[str]) -> list[int]:
+def _path_rows(tag: str, path: tuple[str, ...]) -> list[int]:
     return sorted(zlib.crc32(token.encode()) % PATH_TABLE[0] for token in (f"leaf {tag}", *path))
 
 

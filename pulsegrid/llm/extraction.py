@@ -72,7 +72,8 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
     """One row per row of ``pages``: ``page_id``, ``url``, the main ``text`` and its ``n_chars`` in code points.
 
     The chosen blocks are joined by line breaks, in page order. Null, empty and textless html give an empty
-    text, and broken markup is read as far as it goes. Ids and urls are only carried along.
+    text, and broken markup is read as far as it goes. A page is read whole, however long or deep. Ids and urls are
+    only carried along, and other columns are ignored whatever their names.
     """
     shared = share(pages.sparkSession, labeller)
 

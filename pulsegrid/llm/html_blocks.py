@@ -2,21 +2,26 @@
 
 The scanner forgives what browsers forgive, such as unclosed paragraphs and stray end tags. It decides nothing
 about content, except that comments, scripts, styles and their like are not text.
+
+An element around nearly all of a page describes the page and not a part of it, be it a ``form`` or a class like
+``has-sidebar``. So paths keep such a *frame* apart from the elements within it.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from dataclasses import dataclass
 from typing import NamedTuple
 
-# Elements by how they affect the flow of text.
-_INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp small "
-    "span strike strong sub sup time tt u var wbr".split()
+# Elements by how they affect the flow of text. As in a browser, any other is inline.
+_BLOCK = frozenset(
+    "address article aside blockquote body button caption center dd details dialog dir div dl dt fieldset figcaption "
+    "figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html label legend li main menu nav ol optgroup option "
+    "p pre search section select summary table tbody td tfoot th thead tr ul".split()
 )
 _NOT_TEXT = ("iframe", "noscript", "script", "style", "svg", "template", "textarea", "title")
-_VOID = frozenset("area base col embed hr input link meta param source track".split())
 _CLOSED_BY = {
     "li": ("li",),
     "dt": ("dt", "dd"),
@@ -26,8 +31,13 @@ _CLOSED_BY = {
     "tr": ("td", "th", "tr"),
     "option": ("option",),
 }
-# Browsers stop nesting at this depth too.
-_MAX_DEPTH = 512
+LANDMARKS = ("article", "main")
+
+# Without a headline, an element is a frame only if it holds all of a page's text, and so many characters.
+_FRAME_CHARS = 500
+
+# A block is described by so many of the distinct tags and names around it, the nearest first.
+_PATH_TOKENS = 256
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -39,16 +49,21 @@ _MARKUP = re.compile(
 )
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S*)""", re.IGNORECASE)
 _HIDING = re.compile(r"""\shidden(?:=|\s*$|\s+[\w-]+=)|display\s*:\s*none|aria-hidden=["']?true""", re.IGNORECASE)
+_LAYOUT_CLASS = re.compile(r"overflow-[\w-]*")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
-class Element(NamedTuple):
+@dataclass(slots=True, eq=False, repr=False)
+class Element:
     """``path`` holds the tags of this element and its ancestors, and the words of their names after a dot."""
 
     tag: str
     number: int
     parent: int
-    path: frozenset[str]
+    path: tuple[str, ...]
+    n_chars: int = 0
+    has_headline: bool = False
+    has_landmark: bool = False
 
 
 class Block(NamedTuple):
@@ -60,11 +75,11 @@ class Block(NamedTuple):
 def leaf_blocks(page: str | None) -> list[Block]:
     """The blocks with text, in page order: references decoded, and white space and ``<br>`` made one space."""
     blocks: list[Block] = []
-    stack = [Element("", 0, 0, frozenset())]
+    tree = _Tree()
     texts, link_chars, in_link = [], 0, False
     # Split yields the text before each piece of markup and then its four groups. The last text gets an end tag.
     pieces = _MARKUP.split(page or "") + [None, "/", "html", ""]
-    for number, (text, slash, tag, attributes) in enumerate(zip(*(pieces[i::5] for i in (0, 2, 3, 4))), 1):
+    for text, slash, tag, attributes in zip(*(pieces[i::5] for i in (0, 2, 3, 4))):
         if text:
             texts.append(html.unescape(text))
             link_chars += in_link * len(texts[-1].strip())
@@ -75,34 +90,69 @@ def leaf_blocks(page: str | None) -> list[Block]:
             in_link = not slash and "href" in attributes.lower()
         elif tag == "br":
             texts.append(" ")
-        elif tag not in _INLINE:
+        elif tag in _BLOCK:
             if texts and (joined := " ".join("".join(texts).split())):
-                blocks.append(Block(joined, min(link_chars / len(joined), 1.0), stack[-1]))
+                blocks.append(Block(joined, min(link_chars / len(joined), 1.0), tree.stack[-1]))
+                tree.stack[-1].n_chars += len(joined)
             texts, link_chars = [], 0
             if slash:
-                _close(stack, tag)
-            elif tag not in _VOID and not attributes.endswith("/"):
-                _open(stack, tag, attributes, number)
+                tree.close(tag)
+            elif tag != "hr" and not attributes.endswith("/"):
+                tree.open(tag, attributes)
+    tree.complete_paths()
     return blocks
 
 
-def _open(stack: list[Element], tag: str, attributes: str, number: int) -> None:
-    while stack[-1].tag in ("p", "head", *_CLOSED_BY.get(tag, ())):
-        stack.pop()
-    if len(stack) < _MAX_DEPTH:
-        stack.append(Element(tag, number, stack[-1].number, stack[-1].path | _own_tokens(tag, attributes)))
-
-
-def _close(stack: list[Element], tag: str) -> None:
-    for depth in range(len(stack) - 1, 0, -1):
-        if stack[depth].tag == tag:
-            del stack[depth:]
-            return
-
-
-def _own_tokens(tag: str, attributes: str) -> set[str]:
+class _Tree:
+    """The block elements of a page in the order of their start tags, and the stack of those that are open."""
+
+    def __init__(self) -> None:
+        self.stack = [Element("", 0, 0, ())]
+        self._elements, self._open_tags = self.stack.copy(), Counter()
+
+    def open(self, tag: str, attributes: str) -> None:
+        while self.stack[-1].tag in ("p", "head", *_CLOSED_BY.get(tag, ())):
+            self._pop()
+        element = Element(tag, len(self._elements), self.stack[-1].number, _own_tokens(tag, attributes))
+        self._elements.append(element)
+        self.stack.append(element)
+        self._open_tags[tag] += 1
+
+    def close(self, tag: str) -> None:
+        while self._open_tags[tag] and self._pop() != tag:
+            pass
+
+    def complete_paths(self) -> None:
+        """Add up what each element holds, and then give it the tokens of its ancestors."""
+        root, *elements = self._elements
+        for element in reversed(elements):
+            parent = self._elements[element.parent]
+            parent.n_chars += element.n_chars
+            parent.has_headline |= element.has_headline or element.tag == "h1"
+            parent.has_landmark |= element.has_landmark or element.tag in LANDMARKS
+        for element in elements:
+            tokens = _in_context(element, root.n_chars) + self._elements[element.parent].path
+            element.path = tuple(dict.fromkeys(tokens))[:_PATH_TOKENS]
+
+    def _pop(self) -> str:
+        tag = self.stack.pop().tag
+        self._open_tags[tag] -= 1
+        return tag
+
+
+def _own_tokens(tag: str, attributes: str) -> tuple[str, ...]:
     """Names on ``html`` and ``body`` describe the page and not a part of it, so they are left out."""
     if not attributes or tag in ("html", "body"):
-        return {tag}
-    words = _NAME_PART.findall(" ".join(_NAMING.findall(attributes)))
-    return {tag, *(f".{word.lower()}" for word in words), *([".hidden"] if _HIDING.search(attributes) else [])}
+        return (tag,)
+    words = _NAME_PART.findall(_LAYOUT_CLASS.sub("", " ".join(_NAMING.findall(attributes))))
+    return tag, *(f".{word.lower()}" for word in words), *([".hidden"] if _HIDING.search(attributes) else [])
+
+
+def _in_context(element: Element, page_chars: int) -> tuple[str, ...]:
+    """A frame around all text tells no blocks apart. One around the headline and most text has tokens of its own."""
+    if element.tag in ("html", "body", "p") or 2 * element.n_chars <= page_chars:
+        return element.path
+    kept = element.path[: element.tag in LANDMARKS]
+    if element.n_chars == page_chars and (element.has_headline or element.has_landmark or page_chars >= _FRAME_CHARS):
+        return kept
+    return kept + tuple(f"frame {token}" for token in element.path) if element.has_headline else element.path

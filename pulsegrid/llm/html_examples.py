@@ -11,12 +11,10 @@ import html
 from collections.abc import Sequence
 from random import Random
 
-from pulsegrid.llm.html_blocks import Block, leaf_blocks
+from pulsegrid.llm.html_blocks import LANDMARKS, Block, leaf_blocks
 
 Example = tuple[list[Block], list[bool]]
 
-LANDMARKS = (frozenset({"article"}), frozenset({"main"}))
-
 # For each kind of page furniture: its own tag, and the words that sites name it with.
 FURNITURE = {
     "menu": ("nav", "menu nav navbar navigation breadcrumb breadcrumbs pagination pager toolbar"),
@@ -31,6 +29,7 @@ FURNITURE = {
 }
 ARTICLE_NAMES = "article content post entry story main text body prose".split()
 NEUTRAL_NAMES = "wrapper wrap container page row col inner box block grid layout site section item".split()
+FRAME_NAMES = "has-sidebar no-sidebar with-comments nav-closed fixed-header ad-free form-page modal-host".split()
 
 _FURNITURE_TOKENS = frozenset(
     {"nav", "header", "footer", "aside", "dialog", "form", "button", "select"}
@@ -45,7 +44,7 @@ _MARK = "\ue000"
 def label_by_landmarks(blocks: list[Block]) -> Example | None:
     """The blocks inside the article and outside any furniture are main text. None if there are none."""
     for landmark in LANDMARKS:
-        labels = [bool(block.element.path & landmark) and not _is_furniture(block) for block in blocks]
+        labels = [landmark in block.element.path and not _is_furniture(block) for block in blocks]
         if any(labels):
             return blocks, labels
     return None
@@ -53,7 +52,7 @@ def label_by_landmarks(blocks: list[Block]) -> Example | None:
 
 def _is_furniture(block: Block) -> bool:
     """The headline stays with the article even when it stands in the article's own header."""
-    tokens = block.element.path & _FURNITURE_TOKENS
+    tokens = _FURNITURE_TOKENS.intersection(block.element.path)
     return bool(tokens - _HEADER_TOKENS if block.element.tag == "h1" else tokens)
 
 
@@ -70,6 +69,7 @@ class LayoutMaker:
         inner = self._article() + self._some(sharing=0.2, sidebar=0.2, comments=0.5, form=0.2)
         body = self._wrap(self._some(menu=0.2, advert=0.2) + inner, "main", ARTICLE_NAMES, chance=0.4)
         body = self._wrap(self._some(sidebar=0.25, advert=0.3) + body + self._some(sidebar=0.4, advert=0.2), chance=0.4)
+        body = self._wrap(body, "form", FRAME_NAMES, chance=0.2 * ("<h1>" in inner))
         top = self._some(notice=0.3, header=0.6, menu=0.7, form=0.15)
         rows = [body] if random.random() < 0.1 else [top, body, self._some(footer=0.9, notice=0.2)]
         page = f"<table><tr><td>{'</td></tr><tr><td>'.join(rows)}</table>" if random.random() < 0.1 else "".join(rows)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pulsegrid.llm.block_labeller import BlockLabeller, PageFeatures
 from pulsegrid.llm.extraction import LabellerTraining, extract_main_text, train_labeller
 from pulsegrid.llm.html_blocks import leaf_blocks
-from pulsegrid.llm.lstm import Lstm
+from pulsegrid.llm.lstm import Lstm, time_steps
 from pulsegrid.llm.queries import read_corpus_table
 from tests.llm.corpus import bag
 
@@ -57,6 +57,39 @@ def test_blocks_survive_broken_markup():
     assert texts_of("<div>" * 5000 + "deep" + "<a " * 20_000) == ["deep"]
 
 
+def test_unknown_tags_split_no_paragraph_and_depth_hides_no_tag():
+    page = "<p>A <picture><source><img></picture><math><mi>x</mi></math> and <my-note>more</my-note>.</p>"
+    assert texts_of(page) == ["A x and more."]
+    menu, story = leaf_blocks("<div>" * 2000 + "<nav>menu</nav><article>story</article>" + "</ul>" * 2000)
+    assert (menu.element.path[0], story.element.path[0]) == ("nav", "article")
+
+
+def test_a_frame_around_a_page_or_its_article_changes_no_text(spark, labeller, small_dir, given_rows):
+    given = [page for page, in given_rows(small_dir, "pages", "html")][:50]
+    frames = [("", ""), ("<div class='overflow-hidden'>", "</div>"), ("<form id=all>", "</form>")]
+    versions = [(n, page.replace("<body>", f"<body>{a}").replace("</body>", b)) for a, b in frames for n, page in enumerate(given)]
+    inner = STYLES["landmarks"].replace("<main>", "<form class=has-sidebar><main>").replace("</aside>", "</aside></form>")
+    pages = spark.createDataFrame([(n, None, page) for n, page in [*versions, (-1, inner)]], PAGES)
+    texts = set(bag(extract_main_text(pages, labeller).select("page_id", "text")))
+    assert len(texts) == len(given) + 1 and (-1, "\n".join(STORY)) in texts and all(text for _, text in texts)
+
+
+def test_the_packed_lstm_equals_a_plain_loop():
+    generator = np.random.default_rng(17)
+    lstm, lengths = Lstm.random(3, 4, generator), np.array([2, 0, 5, 1, 5])
+    inputs = generator.normal(size=(lengths.sum(), 3))
+    for steps, order in zip(time_steps(lengths), (1, -1)):
+        expected = np.empty((len(inputs), 4))
+        for rows in np.split(np.arange(len(inputs)), lengths.cumsum()):
+            state = cell = np.zeros(4)
+            for row in rows[::order]:
+                *gates, candidate = np.split(inputs[row] @ lstm.input_weights + state @ lstm.state_weights + lstm.bias, 4)
+                admit, keep, show = 1 / (1 + np.exp(-np.array(gates)))
+                cell = keep * cell + admit * np.tanh(candidate)
+                expected[row] = state = show * np.tanh(cell)
+        assert np.allclose(lstm.forward(inputs, steps), expected)
+
+
 def test_unseen_given_pages_lose_all_furniture_and_no_article_text(spark, labeller, large_dir, given_rows):
     def article(page: str) -> str:
         inside = re.sub("</?b>", "", page.partition("<article>")[2].partition("</article>")[0])
