@@ -41,9 +41,9 @@ def relayout(points: DataFrame, layout: Layout, store_dir: str, region: Box | No
         # Looking for such rows reads two columns, and usually spares a second scan of all of them.
         unplaced = points.where(fails(is_placed()))
         unplaced = points.limit(0) if unplaced.isEmpty() else unplaced
-        store.publish(assign_layout(points, layout), "relayout", unplaced=unplaced)
+        store.publish_in_one_pass(assign_layout(points, layout), "relayout", unplaced=unplaced)
     else:
-        store.publish(assign_layout(filter_half_open(points, region), layout), "relayout")
+        store.publish_in_one_pass(assign_layout(filter_half_open(points, region), layout), "relayout")
     return store
 
 

@@ -27,6 +27,9 @@ _MARKERS = "_versions"
 # Creating files costs more than their bytes suggest, so even a small write should use all cores.
 FOLDER_SETTINGS = {**CODEGEN_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
+# On a mounted file system Hadoop puts a checksum file beside each file. Parquet pages have their own.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 
 def cluster(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str] = ()) -> DataFrame:
     """Bring the rows of each key together for writing. Crowded keys are split over as many tasks as they need."""
@@ -76,7 +79,7 @@ class Dataset:
         self, table: str, version: int, rows: DataFrame, folders: Sequence[str] = (), hidden: Sequence[str] = ()
     ) -> None:
         """Write one table of a version, in ``key=value`` folders if asked. ``hidden`` keys are not read back."""
-        writer = rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*folders)
+        writer = rows.write.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **_NO_CHECKSUM_FILES).partitionBy(*folders)
         with scoped_settings(rows.sparkSession, FOLDER_SETTINGS if folders else CODEGEN_SETTINGS):
             writer.parquet(self.path(table, version))
         self.declare(table, version, rows.drop(*hidden).schema)

@@ -119,10 +119,6 @@ class Location:
         return pafs.FileSystem.from_uri(self.uri)
 
 
-def task_filesystem(folder_uri: str) -> tuple[pafs.FileSystem, str]:
-    return Location(folder_uri).open()
-
-
 @contextmanager
 def whole_file(files: pafs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
     """Write a file under a hidden name, and give it its real name once it is complete.

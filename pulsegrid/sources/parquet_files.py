@@ -31,28 +31,47 @@ def write_folders(
     Within each partition of ``arranged``, the rows of a folder must follow each other. A file's footer names the
     floating columns without NaN, which Parquet's own statistics cannot tell.
     """
+    with scoped_settings(arranged.sparkSession, FOLDER_SETTINGS):
+        run_for_effect(written_back(arranged, folder, columns, root_uri, [], metadata))
+
+
+def written_back(
+    arranged: DataFrame,
+    folder: Column,
+    columns: list[str],
+    root_uri: str,
+    echoed: list[str],
+    metadata: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """A frame that does what ``write_folders`` does when it is computed, and has the ``folder`` and ``echoed`` columns.
+
+    Each task reads those back from a file as soon as it has closed it, so no listing and no second job is needed.
+    """
     schema = to_arrow_schema(arranged.select(*columns).schema).with_metadata(metadata or {})
     target = Location.of(arranged.sparkSession, root_uri)
+    floating = [field.name for field in schema if pa.types.is_floating(field.type)]
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = target.open()
-        for name, pieces in groupby(_split_by_folder(batches), key=itemgetter(0)):
-            path = f"{root}/{name}/part-{TaskContext.get().partitionId():05d}.parquet"
+        for name, pieces in groupby(_split_by_folder(batches, schema), key=itemgetter(0)):
+            path, nan_free = f"{root}/{name}/part-{TaskContext.get().partitionId():05d}.parquet", floating
             with whole_file(files, path) as stream, pq.ParquetWriter(stream, schema, write_page_index=True) as writer:
-                nan_free = [field.name for field in schema if pa.types.is_floating(field.type)]
                 for group in _row_groups(piece for _, piece in pieces):
-                    writer.write_table(pa.Table.from_arrays(group.columns, schema=schema))
+                    writer.write_table(group)
                     nan_free = [column for column in nan_free if not pc.any(pc.is_nan(group[column])).as_py()]
                 writer.add_key_value_metadata({NAN_FREE_KEY: json.dumps(nan_free)})
-            yield pa.record_batch({"path": [path]})
+            if echoed:
+                with pq.ParquetFile(path, filesystem=files) as file:
+                    for batch in file.iter_batches(columns=echoed, use_threads=False):
+                        yield batch.select(echoed).append_column("folder", pa.repeat(name, len(batch)))
 
-    with scoped_settings(arranged.sparkSession, FOLDER_SETTINGS):
-        run_for_effect(arranged.select(folder.alias("_folder"), *columns).mapInArrow(write_files, "path string"))
+    result = arranged.select(*echoed, folder.alias("folder")).schema
+    return arranged.select(folder.alias("_folder"), *columns).mapInArrow(write_files, result)
 
 
-def _split_by_folder(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+def _split_by_folder(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[tuple[str, pa.RecordBatch]]:
     for batch in batches:
-        runs, rows, start = pc.run_end_encode(batch.column(0)), batch.remove_column(0), 0
+        runs, rows, start = pc.run_end_encode(batch.column(0)), pa.record_batch(batch.columns[1:], schema), 0
         for folder, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
             yield folder, rows.slice(start, end - start)
             start = end

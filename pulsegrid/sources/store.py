@@ -22,10 +22,12 @@ from pulsegrid.layout import YEARLY_TILES, Layout
 from pulsegrid.operators.filters import Columns, resolve_columns, union_selections
 from pulsegrid.operators.sparse_join import sparse_join
 from pulsegrid.operators.tiles import build_tile_index, points_in_tiles, total_by_tile
-from pulsegrid.sources.dataset import Dataset, cluster, spatial_order
+from pulsegrid.session import scoped_settings
+from pulsegrid.sources.dataset import FOLDER_SETTINGS, Dataset, cluster, spatial_order
 from pulsegrid.sources.deletions import ADDRESS, to_vectors, with_addresses, without_deleted
 from pulsegrid.sources.hosted import HostedTree
 from pulsegrid.sources.index_log import IndexLog
+from pulsegrid.sources.parquet_files import written_back
 from pulsegrid.sources.tables import MAX_PATHS_PER_READ, scan
 from pulsegrid.sources.tree import TileTree
 from pulsegrid.staging import collect_bounded, materialize, materialize_with
@@ -191,6 +193,9 @@ class IndexedTable:
         written = dataset.read("data", version)
         for name, table in tables.items():
             dataset.write(name, version, table(written) if callable(table) else table)
+        return self._describe(version, written)
+
+    def _describe(self, version: int, written: DataFrame) -> DataFrame:
         totals = (total.alias(name) for name, total in self._totals(written).items())
         entries = written.groupBy(*self.keys).agg(*totals, *self._bounds(), *self._span_bounds("span"))
         unmarked = {"n_deleted": F.lit(0).cast("long"), "vectors": F.lit(0)}
@@ -208,6 +213,23 @@ class PointStore(IndexedTable):
         super().__init__(spark, root, layout.keys, spatial_order())
         self.layout, self._fields = layout, fields
 
+    def publish_in_one_pass(self, rows: DataFrame, label: str = "publish", **tables: DataFrame) -> None:
+        """Like ``publish``, for a layout with very many folders, which the driver would commit and list one by one.
+
+        Here each task puts its files in their place, and reads back from them what the index needs.
+        """
+        dataset, stored = self.dataset, rows.drop(*self.keys).columns
+        spelled = F.str_to_map("folder", F.lit("/"), F.lit("="))
+        keys = {key: spelled[key].try_cast(rows.schema[key].dataType) for key in self.keys}
+        indexed = [name for name in stored if name in ("shotnumber", "delta_time", "longitude", "latitude", "rh95")]
+        with dataset.new_version(label) as version, scoped_settings(dataset.spark, FOLDER_SETTINGS):
+            arranged = cluster(rows, self.keys, self._order)
+            written = written_back(arranged, folder_name(self.keys), stored, dataset.path("data", version), indexed)
+            self.log.checkpoint(version, self._describe(version, written.withColumns(keys)))
+            dataset.declare("data", version, rows.schema)
+            for name, table in tables.items():
+                dataset.write(name, version, table)
+
     def scan_partition(self, **keys: object) -> DataFrame:
         """One tile, tile-year or tile-month, as in ``scan_partition(tile="002W_07N", year=2020)``."""
         entries = self.index()
