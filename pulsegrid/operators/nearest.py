@@ -41,8 +41,8 @@ def nearest_shots(points: DataFrame, sites: DataFrame, count: int = 5, max_dista
     frontier = explode_cells(capped, Box.around("site_x", "site_y", "sqrt(cap)"), GRID_SIZES[0])
     frontier = frontier.selectExpr(*_SITE, f"{packed_sql(*CELL)} AS cell", "cap")
     for size, nodes in zip(GRID_SIZES, levels):
-        frontier = _descend(frontier, nodes, size, count)
-    frontier, salt = materialize(frontier), F.struct("shotnumber", F.spark_partition_id())
+        frontier = materialize(_descend(frontier, nodes, size, count))
+    salt = F.struct("shotnumber", F.spark_partition_id())
 
     # Of the shots at one position only the first few can matter, however many there are.
     at_position = Window.partitionBy("longitude", "latitude").orderBy("shotnumber", "delta_time")
@@ -71,14 +71,13 @@ def _pyramid(shots: DataFrame) -> list[DataFrame]:
 
 def _first_caps(centres: DataFrame, levels: list[DataFrame], count: int, max_distance: float) -> DataFrame:
     """Cap each site's squared distance by its own cells, which among dense shots leaves the descent little to do."""
-    own_cell = packed_cell("size", "site_x", "site_y")
+    own_cell = packed_cell("own_size", "site_x", "site_y")
     nodes = union_selections(*(level.withColumn("size", F.lit(size)) for size, level in zip(GRID_SIZES, levels)))
     full = nodes.where(F.col("n") >= count).withColumn("cell", packed_cell("size", "xmin", "ymin"))
     farthest = greatest_squared_distance(Box.of_columns(), "site_x", "site_y")
+    own_cells = centres.withColumn("own_size", F.explode(F.lit(list(GRID_SIZES)))).withColumn("cell", own_cell)
     return (
-        centres.withColumn("size", F.explode(F.lit(list(GRID_SIZES))))
-        .withColumn("cell", own_cell)
-        .join(full, ["cell", "size"], "left")
+        sized_join(own_cells, full, "cell", F.col("site_id"), "size = own_size", "left")
         .transform(spread, "site_id")
         .groupBy(*_SITE)
         .agg(F.expr(f"least({term(max_distance**2)}, min({farthest})) AS cap"))
@@ -89,7 +88,7 @@ def _descend(frontier: DataFrame, nodes: DataFrame, size: float, count: int) ->
     """Replace each site's cells by their children, tighten its squared ``cap``, and drop what lies beyond it."""
     box = Box.of_columns()
     return (
-        frontier.join(nodes, "cell")
+        sized_join(frontier, nodes, "cell", F.col("site_id"))
         .withColumn("cell", packed_cell(size, "xmin", "ymin"))
         .selectExpr(
             "*",

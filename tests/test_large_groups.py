@@ -98,7 +98,7 @@ def test_a_cell_with_a_third_of_the_shots_is_spread_over_tasks(spark, hot_key_ta
     shots = table(spark, "shots", [shot(*place, MID_2020 + n % 2 * 40 * DAY) for n, place in enumerate(places)])
     repeat_footprints(shots)
     nearest_shots(shots, table(spark, "sites", [site(*place) for place in places[:30]]))
-    assert len(hot_key_tasks) == 4 and min(hot_key_tasks) > 1
+    assert len(hot_key_tasks) == 9 and min(hot_key_tasks) > 1
 
 
 def test_a_cell_with_a_third_of_the_areas_is_spread_over_tasks(spark, hot_key_tasks):
