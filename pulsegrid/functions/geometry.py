@@ -6,7 +6,7 @@ one part for a line, and one edge of length zero for a point.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -145,12 +145,11 @@ def contains(polygons: str | Sequence[Sequence[Edge]], x: Sql = "longitude", y:
 
     Edges given as Python values are unrolled into plain arithmetic, which stays in whole-stage code generation.
     """
-    on_ring_or_odd = -_ON_RING | 1
     if isinstance(polygons, str):
-        score = f"aggregate(edges, 0L, (score, edge) -> score + {_ray_score(_EDGE, x, y)})"
-        return f"exists({polygons}, edges -> {score} & {on_ring_or_odd} != 0)"
-    scores = (" + ".join(_ray_score(edge, x, y) for edge in edges) for edges in polygons)
-    return "(" + " OR ".join(f"({score}) & {on_ring_or_odd} != 0" for score in scores) + ")"
+        score = f"aggregate(edges, 0L, (score, edge) -> score + {ray_score(_EDGE, x, y)})"
+        return f"exists({polygons}, edges -> {is_inside(score)})"
+    scores = (" + ".join(ray_score(edge, x, y) for edge in edges) for edges in polygons)
+    return "(" + " OR ".join(map(is_inside, scores)) + ")"
 
 
 def outline_meets(parts: str, box: Box) -> str:
@@ -167,11 +166,7 @@ def meets(parts: str, filled: str, box: Box) -> str:
     return f"({outline_meets(parts, box)} OR {term(filled)} AND {covers_centre})"
 
 
-def _squared_length(dx: str, dy: str) -> str:
-    return f"({dx} * {dx} + {dy} * {dy})"
-
-
-def _ray_score(edge: Edge, x: Sql, y: Sql) -> str:
+def ray_score(edge: Edge, x: Sql = "longitude", y: Sql = "latitude") -> str:
     """1 if a ray going east from the position crosses the edge, and ``_ON_RING`` if it starts on the edge.
 
     Most edges lie wholly to one side of the position, so those cases come first. Otherwise the ray crosses an edge
@@ -186,3 +181,12 @@ def _ray_score(edge: Edge, x: Sql, y: Sql) -> str:
         WHEN IF({y1} > {y}, {y2} > {y}, {y1} < {y} AND {y2} < {y}) THEN 0L
         WHEN {side} = 0 THEN {_ON_RING}L
         ELSE IF({passes} AND ({side} > 0) = ({y2} > {y1}), 1L, 0L) END"""
+
+
+def is_inside(score: str, lanes: Iterable[int] = (0,)) -> str:
+    """Whether a sum of ray scores shows a position on a ring, or an odd count at any of these bits."""
+    return f"({score}) & {-_ON_RING | sum(1 << lane for lane in lanes)} != 0"
+
+
+def _squared_length(dx: str, dy: str) -> str:
+    return f"({dx} * {dx} + {dy} * {dy})"

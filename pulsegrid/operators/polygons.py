@@ -7,83 +7,107 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.columns import term
-from pulsegrid.functions.geometry import SLACK, Box, Edge, contains, edges_in_band, in_box, outline_meets
+from pulsegrid.functions.columns import quoted, term
+from pulsegrid.functions.geometry import (
+    SLACK,
+    Box,
+    Edge,
+    contains,
+    edges_in_band,
+    in_box,
+    is_inside,
+    outline_meets,
+    ray_score,
+)
 from pulsegrid.functions.grid import cell_box, cells_between
 from pulsegrid.functions.time import in_window, shot_time
 from pulsegrid.operators.areas import IS_POLYGON
 from pulsegrid.operators.cell_join import CELLS_ACROSS, CellIndex, choose_grid
-from pulsegrid.operators.cells import explode_bands
+from pulsegrid.operators.salting import sized_join
+from pulsegrid.operators.sparse_join import sparse_join
 from pulsegrid.region import Region
-from pulsegrid.staging import with_evaluated
+from pulsegrid.staging import broadcast_rows, fenced, materialize, materialize_with, spread, with_evaluated
 
 MAX_STRIPS_PER_CELL = 4096
 
 # Beyond this many edges, unrolled arithmetic outgrows what the JVM compiles.
 MAX_UNROLLED_EDGES = 8
 
+# The polygons that share a strip count their crossings in one number, each in so many bits of its own.
+_LANE_BITS = 4
+_EDGE_ROW_WORDS = 11
+
 _ENVELOPE = Box.of_columns("area_")
-_STRIPS = ("strip_height", "first_strip", "strips")
-_EDGES_AT_POINT = "get(strips, int(floor(latitude / strip_height) - first_strip))"
+_STRIPS = ("band_id", "strip_height", "first_strip", "strips", "edge_rows")
+_STRIP_AT_POINT = "int(floor(latitude / strip_height) - first_strip)"
+_POSITION = ["longitude", "latitude"]
 
 
 class PolygonIndex:
     """Polygon areas, cut up so that testing a point is cheap however many vertices they have.
 
     Cells outside a polygon are dropped, and cells wholly inside it accept every point. A cell on the outline is
-    sliced into horizontal strips, and a point is tested against only the edges that reach its strip.
+    sliced into horizontal strips, and a point is tested against only the edges that reach its strip. The usual strip
+    has a few, which it carries along and which are tested by plain arithmetic. The edges of a *crowded* strip are
+    rows of their own: its points are joined to them, and their crossings are summed. No point runs through a loop.
     """
 
     def __init__(self, areas: DataFrame, carry: Sequence[str] = ()):
         """``carry`` names the area columns, besides ``area_id``, that conditions and results need."""
-        envelope, cell = Box.of_columns(), cell_box("grid_size", "grid_size")
-        # Strips by the root of the vertex count balance the cost of cutting against that of testing.
-        wanted = f"IF(n_positions <= {MAX_UNROLLED_EDGES}, 0, 1.5D * sqrt(n_positions))"
-        per_cell = f"least(greatest({wanted} * grid_size / (ymax - ymin + {term(SLACK)}), 1), {MAX_STRIPS_PER_CELL})"
-        first_strip = f"floor(greatest(ymin, {cell.ymin}) / strip_height)"
-        last_strip = f"least(floor(ymax / strip_height), floor({cell.ymax} / strip_height) - 1)"
-        strip_edges = edges_in_band("band", "strip * strip_height", "(strip + 1) * strip_height")
-        strips = f"transform(sequence(first_strip, {last_strip}), strip -> {strip_edges})"
+        crowded = f"size(flatten(strip)) > {MAX_UNROLLED_EDGES}"
+        edge_rows = f"size(flatten(flatten(filter(strips, strip -> {crowded})))) AS edge_rows"
+        bands, seen = materialize_with(_bands(areas, carry).selectExpr("*", edge_rows), n_edges=F.sum("edge_rows"))
+        self._n_edges = seen["n_edges"]
+
+        cell = cell_box("grid_size", "grid_size")
         # A narrow polygon has hardly a cell off its outline, so it isn't worth looking for one.
         on_outline = f"xmax - xmin <= 2 * grid_size OR {outline_meets('band', cell.widened(SLACK))}"
-
-        # The more vertices, the dearer a test, and the more it pays to have small cells that need none.
-        polygons = choose_grid(areas.where(IS_POLYGON), envelope, f"greatest({CELLS_ACROSS}, sqrt(n_positions) / 2)")
-        polygons = polygons.selectExpr("*", f"grid_size / pow(2, ceil(log2({per_cell}))) AS strip_height")
-        bands = explode_bands(polygons, envelope, "grid_size").selectExpr("*", f"{first_strip} AS first_strip")
-        bands = with_evaluated(bands, "strips", strips)
-        cells = bands.withColumn("cell_x", cells_between("xmin", "xmax", "grid_size"))
+        in_lane = f"struct({', '.join(f'edge.{end} AS {end}' for end in Edge._fields)}, part * {_LANE_BITS} AS lane)"
+        few_edges = f"flatten(transform(strip, (edges, part) -> transform(edges, edge -> {in_lane})))"
+        carried = with_evaluated(bands, "strips", f"transform(strips, strip -> IF({crowded}, NULL, {few_edges}))")
+        cells = carried.withColumn("cell_x", cells_between("xmin", "xmax", "grid_size"))
         self._index = CellIndex(
             with_evaluated(cells, "on_outline", on_outline)
             .where(f"on_outline OR {contains('band', cell.xmin, cell.ymin)}")
-            .withColumns({**envelope.named("area_"), "strips": F.expr("IF(on_outline, strips, NULL)")})
+            .withColumns({**Box.of_columns().named("area_"), "strips": F.expr("IF(on_outline, strips, NULL)")})
             .select("area_id", *carry, "level", "cell_x", "cell_y", *_ENVELOPE, *_STRIPS)
         )
 
+        strips = bands.selectExpr("band_id", "posexplode(strips) AS (number, strip)").where(crowded)
+        parts = strips.selectExpr(f"{_strip_id('number')} AS strip_id", "posexplode(strip) AS (part, edges)")
+        self._edges = parts.selectExpr("strip_id", "part", "explode(edges) AS edge")
+
     def join(self, points: DataFrame, condition: Column | None = None) -> DataFrame:
         """Pair each point with every area that contains it and meets the condition.
 
-        Spark interprets loops over arrays. So the exact test stays out of the join, which keeps its generated
-        code, and the usual strip with a few edges of one polygon is tested without a loop.
+        With crowded strips the points are read twice and must not be a stream; those in such strips are shuffled.
         """
         in_envelope = F.expr(in_box(_ENVELOPE))
         candidates = self._index.join(points, in_envelope if condition is None else in_envelope & condition)
+        wanted = list(map(quoted, candidates.drop(*_ENVELOPE, *_STRIPS).columns))
+        near_edges = f"get(strips, {_STRIP_AT_POINT})"
+
         slots = [f"edge_{n}" for n in range(MAX_UNROLLED_EDGES)]
-        first_edges = ", ".join(f"get(get(near_edges, 0), {n}) AS {slot}" for n, slot in enumerate(slots))
-        inside = f"""CASE
-            WHEN near_edges IS NULL THEN true
-            WHEN size(near_edges) > 1 OR size(get(near_edges, 0)) > {MAX_UNROLLED_EDGES} THEN {contains("near_edges")}
-            ELSE {contains([list(map(Edge.of_struct, slots))])} END"""
-        return (
-            with_evaluated(candidates, "near_edges", _EDGES_AT_POINT)
-            .selectExpr("*", f"inline(array(struct({first_edges})))")
-            .where(inside)
-            .drop(*_ENVELOPE, *_STRIPS, "near_edges", *slots)
+        score = " + ".join(f"shiftleft({ray_score(Edge.of_struct(slot))}, coalesce({slot}.lane, 0))" for slot in slots)
+        unpacked = ", ".join(f"get(near_edges, {n}) AS {slot}" for n, slot in enumerate(slots))
+        # The long test must stay out of the join's generated code, or the JVM would compile neither.
+        inside = (
+            fenced(candidates.selectExpr(*wanted, "strips IS NULL AS enclosed", f"{near_edges} AS near_edges"))
+            .selectExpr("*", f"inline(array(struct({unpacked})))")
+            .where(f"enclosed OR {is_inside(score, range(0, MAX_UNROLLED_EDGES * _LANE_BITS, _LANE_BITS))}")
+            .drop("enclosed", "near_edges", *slots)
         )
+        if not self._n_edges:
+            return inside
+        in_crowded_strips = candidates.where(f"edge_rows > 0 AND strips IS NOT NULL AND {near_edges} IS NULL")
+        undecided = in_crowded_strips.selectExpr(*wanted, f"{_strip_id(_STRIP_AT_POINT)} AS strip_id")
+        return inside.union(_inside_by_parity(fenced(undecided), self._edges, self._n_edges))
 
     def exclude(self, points: DataFrame) -> DataFrame:
-        inside = f"{in_box(_ENVELOPE)} AND (strips IS NULL OR {contains(_EDGES_AT_POINT)})"
-        return self._index.exclude(points, F.expr(inside))
+        """The placed points that no area contains. Only their positions are tested, and only in outline cells."""
+        covered = self.join(points.select(*_POSITION), F.expr("strips IS NOT NULL")).select(*_POSITION).distinct()
+        off_inner_cells = self._index.exclude(points, F.expr(f"strips IS NULL AND {in_box(_ENVELOPE)}"))
+        return sparse_join(off_inner_cells, covered, _POSITION, "left_anti").select(*map(quoted, points.columns))
 
 
 def points_in_areas(points: DataFrame, areas: DataFrame) -> DataFrame:
@@ -106,4 +130,59 @@ def clip_polygon(points: DataFrame, region: Region) -> DataFrame:
         return nearby.where(contains(region.parts))
     columns = {"kind": F.lit(region.kind), "n_positions": F.lit(region.n_edges), "parts": F.expr(region.parts_sql())}
     area = points.sparkSession.range(0, 1, 1, 1).toDF("area_id").withColumns({**columns, **region.envelope.named()})
-    return PolygonIndex(area).join(nearby).select(nearby["*"])
+    inside = PolygonIndex(area).join(nearby.withColumnRenamed("area_id", "own_area_id"))
+    return inside.drop("area_id").toDF(*points.columns)
+
+
+def _bands(areas: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """One row per area and row of cells: the edges that reach it as ``band``, and those of each of its ``strips``.
+
+    Each edge goes to its own bands as a row, so the work is linear and a huge outline is shared by many tasks.
+    """
+    # Strips by the root of the vertex count balance the cost of cutting against that of testing.
+    wanted = f"IF(n_positions <= {MAX_UNROLLED_EDGES}, 0, 1.5D * sqrt(n_positions))"
+    per_cell = f"least(greatest({wanted} * grid_size / (ymax - ymin + {term(SLACK)}), 1), {MAX_STRIPS_PER_CELL})"
+    # The more vertices, the dearer a test, and the more it pays to have small cells that need none.
+    across = f"greatest({CELLS_ACROSS}, sqrt(n_positions) / 2)"
+    polygons = choose_grid(areas.where(IS_POLYGON), Box.of_columns(), across).selectExpr(
+        "*", f"grid_size / pow(2, ceil(log2({per_cell}))) AS strip_height", "monotonically_increasing_id() AS shape"
+    )
+    area = ["area_id", "shape", *carry, *Box._fields, "level", "grid_size", "strip_height"]
+    reach = Edge.of_struct("edge").box().widened(SLACK).clamped_into(Box.of_columns())
+    edges = polygons.selectExpr(*area, "posexplode(parts) AS (part, edges)")
+    edges = edges.selectExpr(*area, "part", "explode(edges) AS edge")
+    edges = spread(edges.withColumn("cell_y", cells_between(reach.ymin, reach.ymax, "grid_size")), "area_id", "cell_y")
+    parts = edges.groupBy(*area, "cell_y", "part").agg(F.collect_list("edge").alias("edges"))
+    bands = parts.groupBy(*area, "cell_y").agg(F.collect_list("edges").alias("band"))
+
+    cell = cell_box("grid_size", "grid_size")
+    first_strip = f"floor(greatest(ymin, {cell.ymin}) / strip_height)"
+    last_strip = f"least(floor(ymax / strip_height), floor({cell.ymax} / strip_height) - 1)"
+    strip_edges = edges_in_band("band", "strip * strip_height", "(strip + 1) * strip_height")
+    strips = f"transform(sequence(first_strip, {last_strip}), strip -> {strip_edges}) AS strips"
+    numbered = bands.selectExpr("*", f"{first_strip} AS first_strip", "monotonically_increasing_id() AS band_id")
+    return numbered.selectExpr("*", strips)
+
+
+def _strip_id(number: str) -> str:
+    return f"struct(band_id, {number} AS number)"
+
+
+def _inside_by_parity(candidates: DataFrame, edges: DataFrame, n_edges: int) -> DataFrame:
+    """Join each candidate to the edges of its strip, and keep it if it has an odd number of crossings in any part.
+
+    Only edges that its ray meets go on to the shuffle. A serial tells repeated rows apart, but where a row goes
+    depends on its content alone, so a task that is run again cannot send it elsewhere.
+    """
+    columns = [quoted(name) for name in candidates.columns if name != "strip_id"]
+    serial = f"xxhash64({', '.join(columns)}) AS digest", "monotonically_increasing_id() AS serial"
+    candidates = candidates.selectExpr("*", *serial)
+    if n_edges <= broadcast_rows(edges, n_columns=_EDGE_ROW_WORDS):
+        pairs = candidates.join(F.broadcast(edges), "strip_id")
+    else:
+        pairs = sized_join(materialize(candidates), edges, "strip_id", F.col("serial"))
+    crossings = with_evaluated(pairs, "score", ray_score(Edge.of_struct("edge"))).where("score != 0")
+    row = [F.expr(f"first({name}) AS {name}") for name in columns]
+    by_part = crossings.repartition("digest").groupBy("digest", "serial", "part")
+    contained = by_part.agg(F.sum("score").alias("score"), *row).where(is_inside("score"))
+    return contained.groupBy("digest", "serial").agg(*row).drop("digest", "serial")

@@ -10,7 +10,6 @@ from __future__ import annotations
 import hashlib
 import json
 import math
-import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
@@ -29,7 +28,7 @@ from pulsegrid.sources.remote import Remote
 from pulsegrid.sources.row_groups import ROWS_PER_TASK, RangedParquet, Zone
 from pulsegrid.sources.tables import MAX_PATHS_PER_READ
 from pulsegrid.sources.tree import keyed_schema, with_tile_extent
-from pulsegrid.staging import collect_bounded
+from pulsegrid.staging import collect_bounded, fenced
 
 PUSHDOWN_SETTING = "spark.sql.python.filterPushdown.enabled"
 
@@ -85,10 +84,9 @@ def scan_hosted(
     if spark.conf.get(PUSHDOWN_SETTING, None) is None:
         spark.conf.set(PUSHDOWN_SETTING, "true")
     entries = collect_bounded(files.select("dir", "size_bytes", "n_points", *keys), MAX_PATHS_PER_READ, "files to read")
-    described = [[name, size, n_rows, dict(zip(keys, values))] for name, size, n_rows, *values in dict.fromkeys(entries)]
+    described = [[*entry[:3], dict(zip(keys, entry[3:]))] for entry in dict.fromkeys(entries)]
     rows = spark.read.format(_register(spark, remote)).schema(schema).option("files", json.dumps(described)).load()
-    matching = rows if condition is None else rows.where(condition)
-    return matching.observe(f"hosted_rows_{uuid.uuid4().hex}", F.count(F.lit(1)))
+    return fenced(rows if condition is None else rows.where(condition))
 
 
 def _register(spark: SparkSession, remote: Remote) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, Row
@@ -107,6 +108,11 @@ def with_evaluated(frame: DataFrame, name: str, value: Column | str) -> DataFram
     return frame.withColumn(name, F.explode(F.array(F.expr(value) if isinstance(value, str) else value)))
 
 
+def fenced(frame: DataFrame) -> DataFrame:
+    """The same rows behind a fence: no later filter is moved below it, and no generated code reaches across it."""
+    return frame.observe(f"rows_{uuid.uuid4().hex}", F.count(F.lit(1)))
+
+
 def _broadcast_bytes(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 

@@ -12,10 +12,11 @@ from pulsegrid.functions.time import month_label, shot_date, shot_time
 from pulsegrid.operators.areas import wants_year
 from pulsegrid.operators.polygons import PolygonIndex
 from pulsegrid.operators.tracks import OVERPASS_GAP_SECONDS, merge_overpasses, overpass_pieces
+from pulsegrid.sources.dataset import Dataset
 from pulsegrid.sources.store import IndexedTable, point_statistics
 from pulsegrid.sources.tables import scan
 from pulsegrid.staging import materialize
-from pulsegrid.streaming.runner import start, start_commits, start_snapshots
+from pulsegrid.streaming.runner import start_commits, start_snapshots
 
 _FEED = "area_id bigint, " + ", ".join(f"{name} {PUBLISHED_FIELDS[name].spark_type}" for name in REDUCED_COLUMNS)
 
@@ -28,15 +29,20 @@ def maintain_tile_index(shots: DataFrame, out_dir: str, every: str | None = None
 def feed_areas(shots: DataFrame, areas: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
     """Deliver each shot to every polygon area that contains it and wants its stored year.
 
-    The parsed ``areas`` are indexed once. The join keeps no state, and the file sink commits each batch once.
+    The parsed ``areas`` are indexed once. The join keeps no state, and each batch is committed once.
     """
-    deliveries = PolygonIndex(areas, ["years"]).join(shots, F.expr(wants_year()))
-    writer = deliveries.select("area_id", *REDUCED_COLUMNS).writeStream.format("parquet")
-    return start(writer.option("path", f"{out_dir}/feed"), out_dir, every)
+    index = PolygonIndex(areas, ["years"])
+
+    def commit(batch: DataFrame, label: str) -> None:
+        deliveries = index.join(batch, F.expr(wants_year())).select("area_id", *REDUCED_COLUMNS)
+        Dataset(batch.sparkSession, out_dir).save(label, feed=deliveries)
+
+    return start_commits(shots.select(*REDUCED_COLUMNS), out_dir, commit, every)
 
 
 def read_feed(spark: SparkSession, out_dir: str) -> DataFrame:
-    return scan(spark, _FEED, f"{out_dir}/feed")
+    batches = Dataset(spark, out_dir)
+    return batches.read_history("feed") if batches.exists() else scan(spark, _FEED)
 
 
 def summarize_feed(feed: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from pulsegrid.operators.tiles import tile_query
 from pulsegrid.operators.values import assign_layout
 from pulsegrid.queries import downloads, joins, planning, selections
 from pulsegrid.region import Region
-from pulsegrid.sources.tables import scan_points
+from pulsegrid.sources.tables import read_table, scan_points
 from tests.rows import DAY, MID_2020, area, at, bag, plan_of, ring, shot, table, utc
 
 LATTICE = [(x, y) for x in range(9) for y in range(9)]
@@ -185,9 +186,41 @@ def test_time_bounds_reach_the_scan(spark, small_dir):
     assert "GreaterThan(delta_time,63072000)" in plan and "Exchange" not in plan
 
 
-@pytest.mark.parametrize("query", [joins.points_in_areas, joins.shots_outside_areas, joins.points_near_sites])
+@pytest.mark.parametrize("query", [joins.shots_outside_areas, joins.points_near_sites])
 def test_shots_are_not_shuffled_for_a_small_index(spark, small_dir, query):
-    assert not re.search(r"\bExchange", plan_of(query(spark, small_dir)))
+    assert not re.search(r"\bExchange|lambda", plan_of(query(spark, small_dir)))
+
+
+def test_only_shots_in_crowded_strips_are_shuffled_and_none_runs_through_a_loop(spark, small_dir):
+    plain = usable_areas(read_table(spark, small_dir, "areas")).where("n_positions <= 12")
+    assert not re.search(r"\bExchange|lambda", plan_of(points_in_areas(read_table(spark, small_dir, "shots"), plain)))
+    plan = plan_of(joins.points_in_areas(spark, small_dir))
+    assert "lambda" not in plan and re.findall(r"Arguments: hashpartitioning\((\w+)", plan) == ["digest"]
+
+
+def test_a_multipolygon_of_a_hundred_thousand_vertices_matches_exact_arithmetic(spark):
+    generator, unit = np.random.default_rng(7), 2.0**-16
+
+    def jagged(x: int, radius: int, n_vertices: int) -> np.ndarray:
+        reach = radius * generator.uniform(0.98, 1, n_vertices) * np.exp(2j * np.pi * np.arange(n_vertices) / n_vertices)
+        return np.column_stack([x + reach.real, reach.imag]).astype(np.int64)[[*range(n_vertices), 0]]
+
+    polygons = [[jagged(0, 60_000, 50_000), jagged(0, 30_000, 20_000)], [jagged(50_000, 40_000, 30_000)]]
+    vertices = generator.choice(np.concatenate(sum(polygons, [])), 600)
+    scattered = generator.integers(-60_000, 90_000, (300, 2))
+    places = np.concatenate([vertices[:50], vertices[:50], vertices + generator.integers(-9, 10, (600, 2)), scattered])
+
+    def holds(rings: list[np.ndarray], place: np.ndarray) -> bool:
+        (x1, y1), (x2, y2) = ((np.concatenate([one[ends] for one in rings]) - place).T for ends in np.s_[:-1, 1:])
+        side = x1 * y2 - x2 * y1
+        on_ring = (side == 0) & (x1 * x2 <= 0) & (y1 * y2 <= 0)
+        return on_ring.any() or np.count_nonzero(((y1 > 0) != (y2 > 0)) & ((side > 0) == (y2 > y1))) % 2
+
+    outline = area("MultiPolygon", [[(one * unit).tolist() for one in rings] for rings in polygons])
+    shots = table(spark, "shots", [shot(*place * unit, shotnumber=1) for place in places])
+    found = points_in_areas(shots.select("delta_time", "longitude", "latitude"), usable_areas(table(spark, "areas", [outline])))
+    expected = Counter(tuple(place * unit) for place in places if any(holds(rings, place) for rings in polygons))
+    assert bag(found, "longitude", "latitude") == expected and "lambda" not in plan_of(found)
 
 
 def test_a_key_with_a_third_of_the_rows_is_cut_into_many_slices(spark):
