@@ -1,5 +1,5 @@
 """Operators that turn web pages and raw documents into training data for language models.
 
-Documents have the columns ``doc_id`` and ``text``, and pages ``page_id``, ``url`` and ``html``. An operator reads
-only the columns that it names, so other columns can have any name.
+Documents have the columns ``doc_id`` and ``text``, and pages ``page_id``, ``url`` and ``html``; embeddings have
+``vec_id``, ``embedding`` and ``label``. An operator reads only the columns that it names, so others can have any name.
 """

@@ -85,7 +85,10 @@ class Mix:
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """A stored table of ``doc_id``, ``source`` and ``size`` in words, so that planning reads the texts once."""
+    """A stored table of ``doc_id``, ``source`` and ``size`` in words, so that planning reads the texts once.
+
+    A text is counted whole however long it is. Other columns are ignored, whatever their names.
+    """
     return materialize_as_table(docs.select(*_sized()))
 
 

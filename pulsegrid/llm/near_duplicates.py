@@ -53,7 +53,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     The component is the least id that links lead to, and that document is kept. Null and wordless texts are
     linked with nothing. Rows that share an id are one document with several texts. A row without an id is
-    linked with nothing, has no component, and is kept.
+    linked with nothing, has no component, and is kept. Texts are compared whole however long they are, and other
+    columns are ignored whatever their names.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     signatures = materialize_as_table(map_chunks(docs, lambda chunk: _signatures(chunk, similarity), _SIGNATURE))

@@ -112,7 +112,8 @@ def judge_by_host(docs: DataFrame, origin: str = "source", rules: QualityRules =
 
     ``origin`` names a column of URLs or host names. A document is kept unless it fails a base rule, or its
     host's shrunk failure rate is too high. A null or empty text fails the base rules. A document without an
-    origin is judged alone and has no ``host_rate``. Repeated rows each count, and ids are only carried along.
+    origin is judged alone and has no ``host_rate``. Repeated rows each count, and ids are only carried along. A text is
+    measured whole however long it is, and other columns are ignored whatever their names.
     """
     signals = text_signals(docs, "doc_id", domain_of(F.col(origin)).alias("host"))
     verdicts = {"base_failed": rules.base_failed, "any_failed": rules.any_failed}

@@ -83,7 +83,8 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
 
     A word goes if a window that covers it also occurs in a document with a smaller id. Windows are judged on
     the input, and repeats within one document stay. Kept words are joined by one space; a null text becomes
-    empty. Rows that share an id are not earlier than each other, and a row without one is only re-spaced.
+    empty. Rows that share an id are not earlier than each other, and a row without one is only re-spaced. A text is
+    searched whole however long it is, and other columns are ignored whatever their names.
     """
     later = locate_repeats(docs, repeats).where("first_doc_id < doc_id")
     cuts = later.groupBy("doc_id", "row").agg(F.collect_set(F.struct("start", "stop")).alias("cuts"))

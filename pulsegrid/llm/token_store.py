@@ -71,7 +71,8 @@ def write_tokens(
     """Encode every whole text without special tokens, append ``end_id``, and store the ids in a new folder.
 
     A null or empty text is the end id alone. Every row is written: rows that share an id follow each other in
-    an order fixed by their texts, and rows without one come first. No rows give an empty store.
+    an order fixed by their texts, and rows without one come first. No rows give an empty store. Other columns are
+    ignored, whatever their names.
     """
     spark = docs.sparkSession
     use_small_batches(spark)

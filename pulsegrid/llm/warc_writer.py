@@ -47,7 +47,8 @@ def write_warc(pages: DataFrame, path: str, options: ArchiveOptions | None = Non
 
     Of pages with equal payloads, the one with the largest ``page_id`` is the response and the others revisit
     it. Null html is an empty payload, a null url is ``about:blank``, and a null id is left out and counts as
-    the smallest. Repeated rows get the same record id, so readers see them once. No rows give no files.
+    the smallest. Repeated rows get the same record id, so readers see them once. No rows give no files. A long page
+    is cut into segments, and other columns are ignored whatever their names.
     """
     options = options or ArchiveOptions()
     folder = Folder(pages.sparkSession, path)

@@ -66,9 +66,10 @@ def test_unknown_tags_split_no_paragraph_and_depth_hides_no_tag():
 
 def test_a_frame_around_a_page_or_its_article_changes_no_text(spark, labeller, small_dir, given_rows):
     given = [page for page, in given_rows(small_dir, "pages", "html")][:50]
-    frames = [("", ""), ("<div class='overflow-hidden'>", "</div>"), ("<form id=all>", "</form>")]
-    versions = [(n, page.replace("<body>", f"<body>{a}").replace("</body>", b)) for a, b in frames for n, page in enumerate(given)]
-    inner = STYLES["landmarks"].replace("<main>", "<form class=has-sidebar><main>").replace("</aside>", "</aside></form>")
+    body = re.compile("(?s)(?<=<body>).+(?=</body>)")
+    frames = [r"\g<0>", r"<div class='overflow-hidden'>\g<0></div>", r"<form id=all>\g<0></form>"]
+    versions = [(n, body.sub(frame, page)) for frame in frames for n, page in enumerate(given)]
+    inner = re.sub("<main>.*</aside>", r"<form class=has-sidebar>\g<0></form>", STYLES["landmarks"])
     pages = spark.createDataFrame([(n, None, page) for n, page in [*versions, (-1, inner)]], PAGES)
     texts = set(bag(extract_main_text(pages, labeller).select("page_id", "text")))
     assert len(texts) == len(given) + 1 and (-1, "\n".join(STORY)) in texts and all(text for _, text in texts)
@@ -83,7 +84,8 @@ def test_the_packed_lstm_equals_a_plain_loop():
         for rows in np.split(np.arange(len(inputs)), lengths.cumsum()):
             state = cell = np.zeros(4)
             for row in rows[::order]:
-                *gates, candidate = np.split(inputs[row] @ lstm.input_weights + state @ lstm.state_weights + lstm.bias, 4)
+                total = inputs[row] @ lstm.input_weights + state @ lstm.state_weights + lstm.bias
+                *gates, candidate = np.split(total, 4)
                 admit, keep, show = 1 / (1 + np.exp(-np.array(gates)))
                 cell = keep * cell + admit * np.tanh(candidate)
                 expected[row] = state = show * np.tanh(cell)
@@ -108,10 +110,10 @@ def test_pages_in_other_styles(spark, labeller):
 
 
 def test_odd_pages(spark, labeller):
-    long = f"<nav>{LINKS}</nav><article>" + f"<p>{STORY[1]}" * 6000 + "</article><footer>End</footer>"
+    long = f"<nav>{LINKS}</nav><article>" + f"<p>{STORY[1]}" * 10_000 + "</article><footer>End</footer>"
     rows = [(1, None, None), (2, "u", ""), (None, "u", "<script>x"), (2, "u", ""), (3, "u", long)]
     pages = spark.createDataFrame(rows, PAGES).withColumns({"text": F.lit(1), "n_chars": F.lit(2)})
-    expected = [(*row[:2], "") for row in rows[:-1]] + [(3, "u", "\n".join([STORY[1]] * 6000))]
+    expected = [(*row[:2], "") for row in rows[:-1]] + [(3, "u", "\n".join([STORY[1]] * 10_000))]
     assert bag(extract_main_text(pages, labeller).drop("n_chars")) == bag(expected)
 
 

@@ -1,3 +1,4 @@
+import math
 from collections import Counter
 from random import Random
 
@@ -68,6 +69,25 @@ def test_a_sample_of_fixed_count_follows_unequal_probabilities(spark):
     assert drawn.tolist() == pytest.approx([0.2, 0.4, 0.8], abs=0.03)
 
 
+def test_the_sample_is_the_start_of_all_documents_sorted_by_their_pareto_ranks(spark):
+    rows = [(i, "w " * Random(i).randint(1, 60), "web") for i in range(700)]
+    sizes, weights = document_sizes(documents(spark, rows)), spark.createDataFrame([("web", 1.0)], ["source", "weight"])
+    mix = plan_mix(sizes, weights, budget=1.3, max_copies=2)
+    copies = dict(mix.allocate(sizes).select("doc_id", "copies").collect())
+
+    hashed = sizes.selectExpr("doc_id", "size", "xxhash64(0, doc_id, size)").collect()
+    room = 0.3 * sum(size for _, size, _ in hashed)
+    scale = room / sum(size * math.log1p(size) for _, size, _ in hashed)
+
+    def odds_ratio(row: tuple) -> float:
+        uniform, inclusion = row[2] % 2**64 / 2**64, scale * math.log1p(row[1])
+        return uniform / (1 - uniform) / (inclusion / (1 - inclusion))
+
+    for doc_id, size, _ in sorted(hashed, key=odds_ratio):
+        assert copies[doc_id] == 1 + (size / 2 <= room)
+        room -= size
+
+
 def test_no_documents_give_an_empty_mix(spark):
     sizes = document_sizes(documents(spark, []))
     assert plan_mix(sizes, cyclic_weights(sizes, [1])).allocate(sizes).count() == 0

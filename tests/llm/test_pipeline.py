@@ -1,11 +1,12 @@
 from collections import Counter
+from random import Random
 
 import pytest
 
 import corpus_pipeline
 from pulsegrid.llm import queries
 from pulsegrid.staging import materialize_as_table
-from tests.llm.corpus import ODD_TEXTS, bag, documents, near_duplicate_components, words_of
+from tests.llm.corpus import ODD_TEXTS, bag, documents, long_text, near_duplicate_components, words_of
 
 
 def stage_results(spark, docs, data_dir: str) -> list[list]:
@@ -44,5 +45,13 @@ def test_odd_rows_pass_through_all_stages(spark, small_dir):
     assert (polite, unique, clean) == (10, 9, 9) and encoded == mixed > 0
 
 
+def test_the_ends_of_very_long_texts_count_in_every_stage(spark, small_dir, given_rows):
+    text, ((item,), *_) = long_text(Random(1)), given_rows(small_dir, "benchmark", "text")
+    rows = [(1, text), (2, f"{text} and more"), (3, f"{long_text(Random(2))} {item}")]
+    *kept, encoded = stage_results(spark, documents(spark, rows), small_dir)
+    assert [{row.doc_id for row in stage} for stage in kept] == [{1, 2, 3}, {1, 3}, {1}, {1}]
+    assert kept[-1][0].text == text and encoded[0].n_tokens > len(words_of(text))
+
+
 def test_no_documents_pass_through_all_stages(spark, small_dir):
     assert stage_results(spark, documents(spark, []), small_dir) == [[]] * 5

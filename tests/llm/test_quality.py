@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from pulsegrid.llm.quality import BetaPrior, judge_by_host, text_signals
-from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, windows_of, words_of
+from tests.llm.corpus import ODD_TEXTS, bag, documents, long_text, prose, windows_of, words_of
 
 SIGNALS = "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
 
@@ -23,7 +23,7 @@ def test_signals_of_odd_texts(spark):
     random = Random(2)
     texts = [*ODD_TEXTS, "a " * 5, "a " * 6, "x\n\n \nx\nx \n \nx\r\n<#|>", " ".join(prose(random, 9000) * 3)]
     texts += [" ".join(random.choices("abc", k=60)) for _ in range(20)]
-    rows = [*enumerate(texts), (None, "no id"), (3, "one")]
+    rows = [*enumerate([*texts, long_text(random)]), (None, "no id"), (3, "one")]
     assert bag(judge_by_host(documents(spark, rows)).select(*SIGNALS)) == bag(signals_of(*row) for row in rows)
 
 

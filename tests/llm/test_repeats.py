@@ -1,7 +1,7 @@
 from random import Random
 
 from pulsegrid.llm.repeats import Repeats, locate_repeats, remove_repeats
-from tests.llm.corpus import ODD_TEXTS, bag, documents, edited, prose, without_repeats
+from tests.llm.corpus import ODD_TEXTS, bag, documents, edited, long_text, prose, without_repeats
 
 
 def test_a_hot_passage_near_copies_and_odd_rows_match_brute_force(spark, nothing_broadcast):
@@ -31,5 +31,11 @@ def test_every_occurrence_is_located_with_its_first_document(spark):
     assert bag(found) == bag([(2, 0, 3, 2), (4, 1, 4, 2), (4, 5, 8, 2)])
 
 
+def test_a_passage_at_the_end_of_a_very_long_text_is_found_both_ways(spark):
+    text = long_text(Random(1))
+    rows = [(1, text[-900:]), (2, text), (3, text[-3000:-2000])]
+    assert bag(remove_repeats(documents(spark, rows))) == bag(without_repeats(rows, 50))
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).count() == 0

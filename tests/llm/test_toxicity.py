@@ -61,7 +61,7 @@ def test_scores_equal_a_plain_loop_over_sentences(spark, model):
         found = (set().union(*map(features.get, re.findall("[a-z]+", one))) for one in re.split(r"\.\s", text))
         return 1 - math.prod(1 / (1 + math.exp(BASE_LOGIT + sum(map(weights.get, some)))) for some in found if some)
 
-    scores = [row.score for row in score_toxicity(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()]
+    scores = [row.score for row in sorted(score_toxicity(documents(spark, enumerate(texts)), model).collect())]
     assert scores == pytest.approx(list(map(plain_score, texts)), abs=1e-9) and scores[-1] > 0.9
 
 

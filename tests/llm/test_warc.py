@@ -11,7 +11,7 @@ from pulsegrid.llm import queries
 from pulsegrid.llm.warc_reader import read_warc, summarize_captures
 from pulsegrid.llm.warc_records import format_record, http_payload, http_response, parse_records
 from pulsegrid.llm.warc_writer import ArchiveOptions, write_warc
-from tests.llm.corpus import ODD_TEXTS, bag, prose
+from tests.llm.corpus import ODD_TEXTS, bag, long_text, prose
 
 PAGES = "page_id long, url string, html string"
 COLUMNS = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "status"
@@ -106,6 +106,12 @@ def test_transfer_framing(response, payload):
     assert http_payload(response) == payload
 
 
+def test_a_very_long_page_makes_a_round_trip(spark, tmp_path):
+    pages = [(1, "https://example.org/", long_text(Random(1)))]
+    write_warc(spark.createDataFrame(pages, PAGES), str(tmp_path))
+    assert bag(summarize_captures(read_warc(spark, str(tmp_path))).select(*COLUMNS)) == bag(expected_captures(pages))
+
+
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
     assert write_warc(spark.createDataFrame([], PAGES), str(tmp_path / "none")).count() == 0
     assert summarize_captures(read_warc(spark, str(tmp_path / "none"))).count() == 0
