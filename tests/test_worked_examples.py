@@ -1,7 +1,9 @@
 """Small cases whose results were worked out by hand."""
 
+import pyarrow.parquet as pq
 import pytest
 
+from pulsegrid.functions.time import YEAR_SECONDS
 from pulsegrid.operators.adaptive import quadtree
 from pulsegrid.operators.areas import usable_areas
 from pulsegrid.operators.coverage import area_coverage
@@ -11,8 +13,8 @@ from pulsegrid.operators.rasters import normalize
 from pulsegrid.operators.terrain import terrain_grid
 from pulsegrid.operators.tracks import track_runs
 from pulsegrid.operators.values import quantize_with_status
-from pulsegrid.queries import canopy
-from tests.rows import DAY, MID_2020, area, bag, canopy_row, rectangle, shot, site, table
+from pulsegrid.queries import canopy, catalog, joins, layouts, planning
+from tests.rows import DAY, MID_2020, area, arrow_table, at, bag, canopy_row, geo_point, rectangle, ring, shot, site, table
 
 
 def test_nearest_shots_break_ties_by_number_and_stop_at_the_limit(spark):
@@ -75,3 +77,96 @@ def test_encoding_keeps_every_row_and_names_what_overflows(spark):
     rows = [canopy_row(1), canopy_row(2, cover=None), canopy_row(3, cover=400.0, pai=float("inf"))]
     encoded = quantize_with_status(table(spark, "raw_canopy", rows))
     assert bag(encoded, "cover", "overflow") == {(4200, None): 1, (-32768, None): 1, (None, "cover,pai"): 1}
+
+
+@pytest.fixture
+def answer(spark, tmp_path):
+    """Runs a ready-made query on the given tables, which stay for later calls. Returns its rows, sorted and rounded."""
+
+    def run(query, **tables):
+        for name, rows in tables.items():
+            pq.write_table(arrow_table(name, rows), tmp_path / f"{name}.parquet")
+        rows = zip(*query(spark, str(tmp_path)).toArrow().to_pydict().values())
+        return sorted(tuple(round(value, 9) if isinstance(value, float) else value for value in row) for row in rows)
+
+    return run
+
+
+def test_an_area_is_summarised_in_its_window_and_followed_over_its_years(answer):
+    window = {"start_ts": at(MID_2020 - 1), "end_ts": at(MID_2020 + 1), "years": [2020, 2022]}
+    areas = [area("Polygon", [rectangle(x, 0, x + 2, 2)], area_id=x, **window) for x in (0, 50)]
+    shots = [shot(1, 1, rh95=height, cover=cover) for height, cover in ((1000, 2000), (2000, 4000), (9000, -32768))]
+    shots += [shot(2, 2, rh95=4000, cover=None), shot(1, 1, l2b_quality_flag=False), shot(2.001, 1)]
+    shots += [shot(1, 1, MID_2020 + years * YEAR_SECONDS, rh95=5000) for years in (1, 2)]
+    statistics = answer(joins.zonal_statistics, shots=shots, areas=areas)
+    assert statistics == [(0, 4, 0.4, 0.3, 0.9, 30), (50, 0, None, None, None, None)]
+    assert answer(joins.area_yearly_change) == [(0, 2020, 4, 0.4, None, None), (0, 2022, 1, 0.5, 2020, 0.1)]
+
+
+def test_a_corridor_has_round_ends_and_takes_a_shot_at_a_bend_once(answer):
+    places = [(0.5, 0.004), (0.998, 0.003), (-0.003, -0.004), (-0.008, 0.008), (0.5, 0.011)]
+    shots = [shot(*place, shotnumber=number) for number, place in enumerate(places)]
+    found = answer(joins.points_along_lines, shots=shots, areas=[area("LineString", [[0, 0], [1, 0], [1, 1]])])
+    assert [(row[1], row[3]) for row in found] == [(0, 0.004), (1, 0.002), (2, 0.005)]
+
+
+def test_a_site_takes_the_latest_shot_before_its_visit_and_of_two_the_nearer(answer):
+    shots = [(1.0, -DAY), (1.25, -10), (1.125, -10), (1.0, 1), (1.75, 0)]
+    shots = [shot(x, 1, MID_2020 + offset, shotnumber=number) for number, (x, offset) in enumerate(shots)]
+    sites = [site(1.0, 1.0, 0.5, site_id=1), site(1.0, 1.0, -1.0, site_id=2)]
+    matches = answer(joins.site_latest_shot, shots=shots, sites=sites)
+    assert matches == [(1, 2, at(MID_2020 - 10), 1.5, 10), (2, None, None, None, None)]
+
+
+def test_a_triangle_is_planned_by_its_envelope_or_by_its_shape(answer):
+    # The long side runs along x + y = 9.9, so the triangle stays clear of the corner (5, 5).
+    july = {"start_ts": at(MID_2020), "end_ts": at(MID_2020), "years": [2020]}
+    triangle = area("Polygon", [ring((4.2, 4.2), (5.7, 4.2), (4.2, 5.7))], area_id=1, **july)
+    shots = [shot(4.1, 4.1), shot(4.1, 4.1, MID_2020 + 40 * DAY), shot(1, 1), *[shot(5.9, 5.9)] * 2]
+    shots += [shot(5.5, 4.5, MID_2020 + YEAR_SECONDS)]
+    assert answer(planning.count_selection, shots=shots, areas=[triangle]) == [(1, 4, 2, 3)]
+    assert answer(planning.estimate_volume) == [(1, 1, 3, 3e-6, False)]
+    assert answer(planning.tiles_by_bbox) == [(1, 0, 0, 2020, 3), (1, 5, 5, 2020, 2)]
+    tiles = [(size, tile) for _, size, _, _, tile in answer(planning.cover_exact)]
+    assert tiles == [(1, "004E_04N"), (1, "004E_05N"), (1, "005E_04N"), (3, "003E_03N"), (6, "000E_00N")]
+
+
+def test_the_inventory_tells_empty_files_from_unlisted_ones(answer):
+    names = ["lon=-5/lat=0/year=2020/a.b_shots.parquet", "x_shots.parquet", "y_shots.parquet", "z_SHOTS.parquet"]
+    full, empty, unlisted, other = (catalog.EDITION.prefix + name for name in names)
+    listing = [{"object_name": name, "size_bytes": 7} for name in (full, empty, other)]
+    points = [geo_point(name, 1, 1) for name in (full, full, unlisted, other)]
+    assert answer(catalog.file_inventory, bucket_objects=listing, geo_points=points) == [
+        (full, "lon=-5_lat=0_year=2020_a", -5, 0, 2020, 7, 2, "ok"),
+        (empty, "x_shots", None, None, None, 7, 0, "empty"),
+        (unlisted, "y_shots", None, None, None, None, 1, "unlisted"),
+    ]
+
+
+def test_layouts_are_ranked_by_the_rows_that_a_probe_reads(answer):
+    # The disc's envelope reaches the cell (1, 1), but the disc itself ends 0.07 degrees short of it.
+    probe = {"probe_id": 1, "lon": 0.6, "lat": 0.6, "radius_deg": 0.5, "start_ts": at(MID_2020), "end_ts": at(MID_2020)}
+    kinds = [("grid", 5.0, "none"), ("grid", 1.0, "none"), ("named", 1.0, "none"), ("named", 1.0, "year")]
+    names = "layout_id", "key_kind", "cell_lon", "cell_lat", "time_grain"
+    candidates = [dict(zip(names, (n, kind, size, size, grain))) for n, (kind, size, grain) in enumerate(kinds)]
+    shots = [shot(0.5, 0.5), shot(0.5, 0.5, MID_2020 + YEAR_SECONDS), shot(1.5, 1.5), shot(4, 4)]
+    ranked = answer(layouts.layout_comparison, shots=shots, probes=[probe], layouts=candidates)
+    costs = [(row[1], row[3], row[6], row[8]) for row in ranked]
+    assert costs == [(1, 4, 1, 4), (3, 3, 2, 3), (3, 2, 1, 2), (4, 1, 1, 1)]
+
+
+def test_a_cell_has_a_trend_and_gaps_between_its_visits(answer):
+    # The visits are on 14 July of 2020, 2021 and 2023, and the height rises by 0.1 in a year.
+    times = [MID_2020 - 79_000 + years * YEAR_SECONDS for years in (0, 1, 3)]
+    shots = [shot(0.15, 0.25, time, rh95=height) for time, height in zip(times, (10_000, 11_000, 13_000))] * 4
+    trends = answer(canopy.canopy_trend, shots=[*shots, shot(0.55, 0.25)])
+    assert trends == [(1, 2, 12, at(times[0]), at(times[2]), 1.133333333, 0.1)]
+    gaps = [(row[0], row[2], *row[5:]) for row in answer(canopy.revisit_intervals)]
+    assert gaps == [(1, 3, 547.5, 730), (5, 1, None, None)]
+
+
+def test_tall_shots_are_core_border_or_noise(answer):
+    places = [(1, 1), (1, 1.001), (1.001, 1), (1.001, 1.001), (1.0029, 1), (1.0048, 1)]
+    shots = [*(shot(*place) for place in places), shot(1, 1), shot(1.004, 1, rh95=11_999)]
+    roles = [row[2:] for row in answer(canopy.tall_shot_clusters, shots=shots)]
+    assert roles == [*((n, "core", 1, 1) for n in (4, 4, 5, 4)), (3, "border", 1, 1), (2, "noise", None, None)]
