@@ -15,6 +15,8 @@ _SPACE_KEYS = {"corner": ("lon", "lat"), "named": ("tile",), "grid": ("lat_key",
 _TIME_KEYS = {"year": ("year",), "month": ("year", "month")}
 _PERIOD_MONTHS = {"year": 12, "month": 1}
 
+ALL_KEYS = frozenset(key for keys in (_SPACE_KEYS | _TIME_KEYS).values() for key in keys)
+
 
 @dataclass(frozen=True)
 class Layout:

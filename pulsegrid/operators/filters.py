@@ -12,17 +12,22 @@ from pyspark.sql import functions as F
 from pulsegrid.fields import REDUCED_COLUMNS
 from pulsegrid.functions.columns import ColumnOrName
 from pulsegrid.functions.geometry import Box, in_box
-from pulsegrid.functions.grid import parse_tile_name
+from pulsegrid.functions.grid import TILE_KEYS, parse_tile_name
 from pulsegrid.functions.time import EPOCH, Instant, as_utc, month_start
-from pulsegrid.layout import MONTHLY_TILES, YEARLY_TILES, Layout
+from pulsegrid.layout import ALL_KEYS, MONTHLY_TILES, YEARLY_TILES, Layout
 
 Columns = str | Sequence[str]
 
 
 def resolve_columns(available: Sequence[str], columns: Columns) -> list[str]:
-    """Expand ``all`` or ``*``, ``reduced``, names, and ranges like ``beamname:night_flag`` to a list of names."""
-    available = list(available)
-    presets = {"all": available, "*": available, "reduced": REDUCED_COLUMNS}
+    """Expand ``all`` or ``*``, ``reduced``, names, and ranges like ``beamname:night_flag`` to a list of names.
+
+    In a layout without 5-degree tiles, its own keys take their place in the reduced set.
+    """
+    available, reduced = list(available), REDUCED_COLUMNS
+    if "lon" not in available:
+        reduced = [name for name in reduced if name not in TILE_KEYS] + [key for key in available if key in ALL_KEYS]
+    presets = {"all": available, "*": available, "reduced": reduced}
     chosen = []
     for entry in [columns] if isinstance(columns, str) else columns:
         names = presets.get(entry) or entry.split(":", 1)
