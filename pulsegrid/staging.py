@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, Row
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -18,6 +21,8 @@ DEFAULT_BROADCAST_BYTES = 128 * 2**20
 _WORD_BYTES = 8
 _HASH_ENTRY_BYTES = 32
 
+_staged_paths: ContextVar[list[str]] = ContextVar("staged_paths")
+
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it survives the loss of any executor."""
@@ -32,9 +37,22 @@ def materialize_as_table(frame: DataFrame) -> DataFrame:
     path = scratch_folder(spark, "staged")
     with scoped_settings(spark, CODEGEN_SETTINGS):
         frame.write.parquet(path)
+    _staged_paths.get([]).append(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def temporary_staging(spark: SparkSession) -> Iterator[None]:
+    """When a block ends, remove the tables that it has staged itself. Write or collect its results within it."""
+    token = _staged_paths.set(paths := [])
+    try:
+        yield
+    finally:
+        _staged_paths.reset(token)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, paths):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize a frame, and take global aggregates of it in the same pass."""
     observation = Observation()

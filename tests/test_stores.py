@@ -16,7 +16,7 @@ from pulsegrid.region import Region
 from pulsegrid.session import shared_folder
 from pulsegrid.sources.dataset import Dataset
 from pulsegrid.sources.store import PointStore
-from pulsegrid.staging import collect_bounded
+from pulsegrid.staging import collect_bounded, materialize_as_table, temporary_staging
 from tests.rows import (
     DAY,
     MID_2020,
@@ -236,6 +236,14 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_block_releases_the_tables_that_it_staged_and_no_others(spark):
+    earlier = materialize_as_table(spark.range(3))
+    with temporary_staging(spark):
+        own = materialize_as_table(earlier)
+    exists = [Path(frame.inputFiles()[0].removeprefix("file://")).exists() for frame in (earlier, own)]
+    assert exists == [True, False]
+
+
 def test_a_bounded_collect_fails_rather_than_cut(spark):
     assert len(collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError):
