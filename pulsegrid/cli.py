@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulsegrid import queries
 from pulsegrid.fields import PUBLISHED_FIELDS, Fields
@@ -36,6 +37,7 @@ from pulsegrid.sources.stac import Collection, Provider
 from pulsegrid.sources.store import PointStore, Source, read_all
 from pulsegrid.sources.tables import scan, scan_points
 from pulsegrid.sources.tree import TileTree
+from pulsegrid.staging import temporary_staging
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
@@ -99,6 +101,7 @@ OPTIONS = {
     "refresh": {"action": "store_true", "help": "update the catalog that is there"},
     "catalog": {"required": True, "help": "the folder that a catalog was built in"},
     "tiles": {"required": True, "help": "the host's tile index: a Parquet table of dir, lon, lat, year and n_points"},
+    "where": {"required": True, "help": "a Spark SQL condition on the stored columns"},
     "manifest": {"help": "the publisher's table of chunk digests, as the digest command saves it"},
     "endpoint": {"help": "the address of an S3 service, in place of the session's"},
     "anonymous": {"action": "store_true", "help": "read the bucket without credentials"},
@@ -173,6 +176,14 @@ def run_repair(spark: SparkSession, args: Namespace) -> DataFrame:
     return maintenance.repair_in_place(PointStore(spark, args.store))
 
 
+@command("retract", "store", "where", "layout")
+def run_retract(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Delete the shots that meet a condition from a store, without rewriting a file."""
+    store = PointStore(spark, args.store, args.layout)
+    store.delete(F.expr(args.where))
+    return store.index()
+
+
 @command("tidy", "store", "layout")
 def run_tidy(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fold a store's appends and deletions into its partitions, and list the folders that it no longer uses."""
@@ -334,14 +345,16 @@ def main(argv: Sequence[str] | None = None) -> None:
         subparser.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
         subparser.set_defaults(run=run)
     args = parser.parse_args(argv)
-    try:
-        result = args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (ValueError, export.ConfirmationRequired) as error:
-        parser.exit(2, f"{error}\n")
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(truncate=False)
+    spark = SparkSession.getActiveSession() or build_session()
+    with temporary_staging(spark):
+        try:
+            result = args.run(spark, args)
+        except (ValueError, FileNotFoundError, export.ConfirmationRequired) as error:
+            parser.exit(2, f"{error}\n")
+        if args.save:
+            result.write.parquet(args.save)
+        else:
+            result.show(truncate=False)
 
 
 def _open(spark: SparkSession, path: str, layout: Layout = YEARLY_TILES) -> Source:

@@ -1,7 +1,7 @@
 """Downloads: box subsets and whole tiles, for one region or for a table of areas.
 
-The source is a tiled ``PointStore`` or a ``TileTree``, of which only the needed folders are opened, or any
-DataFrame of points with the tile keys.
+The source is a tiled ``PointStore``, a ``TileTree`` or a ``HostedTree``, of which only the needed files are opened,
+or any DataFrame of points with the tile keys. ``mirror.mirror_tiles`` copies tiles without decoding them.
 """
 
 from __future__ import annotations
@@ -153,7 +153,7 @@ def export_area_subsets(source: Source, areas: DataFrame, out_dir: str, columns:
     keys = ["area_id", *TILE_KEYS]
     parsed, usable = materialize(parse_areas(areas)), F.col("status") == "ok"
     selection = materialize(tiles_by_geometry(tile_index(source), parsed.where(usable)))
-    points = read_tiles(source, selection)
+    points = read_tiles(narrowed(source, None, columns, "shotnumber"), selection)
     chosen = dict.fromkeys(["area_id", *resolve_columns(points.columns, columns), "shotnumber", *TILE_KEYS])
     dataset = Dataset(areas.sparkSession, out_dir).save(
         "export",

@@ -18,7 +18,7 @@ from pulsegrid.operators.proximity import points_near_sites
 from pulsegrid.operators.subsets import point_list_query
 from pulsegrid.operators.tiles import tiles_by_geometry, tiles_by_points, tiles_by_radius
 from pulsegrid.sources.dataset import Dataset, cluster
-from pulsegrid.sources.store import Source, read_tiles, tile_index
+from pulsegrid.sources.store import Source, narrowed, read_tiles, tile_index
 from pulsegrid.staging import materialize
 
 _REQUEST = ["kind", "request_id"]
@@ -50,7 +50,7 @@ def serve_requests(
     selection = Lookup.of(_by_kind(*tile_years, [*TILE_KEYS, "n_points"]).select(pair, "n_points"), "pair", "n_points")
     selected = selection.table.select("pair.*", "n_points")
 
-    points = read_tiles(source, selected)
+    points = read_tiles(narrowed(source, None, columns, "shotnumber", "delta_time", "rh95"), selected)
     chosen = list(dict.fromkeys([*resolve_columns(points.columns, columns), "shotnumber", "rh95", *TILE_KEYS]))
     pairs = points_in_areas(points, polygons), points_near_sites(points, sites), point_list_query(points, sites)
     found = selection.select().join(_by_kind(*pairs, chosen).select("*", pair), F.col("shotnumber"), "left_semi")

@@ -25,13 +25,15 @@ from pyspark.sql.types import StructType
 from pulsegrid.functions.grid import TILE_KEYS
 from pulsegrid.sources import schemas
 from pulsegrid.sources.remote import Remote
-from pulsegrid.sources.row_groups import ROWS_PER_TASK, RangedParquet, Zone
+from pulsegrid.sources.row_groups import ROWS_PER_TASK, RangedParquet, RowGroupScan, Zone, zone_maps
 from pulsegrid.sources.tables import MAX_PATHS_PER_READ
 from pulsegrid.sources.tree import keyed_schema, with_tile_extent
-from pulsegrid.staging import collect_bounded, fenced
+from pulsegrid.staging import collect_bounded, fenced, materialize_as_table
 
 PUSHDOWN_SETTING = "spark.sql.python.filterPushdown.enabled"
 
+_INDEX = "dir string, lon smallint, lat smallint, year smallint, n_points long, size_bytes long, status string"
+
 
 @dataclass(frozen=True)
 class HostedTree:
@@ -54,6 +56,14 @@ class HostedTree:
         entries = usable.select("dir", *keys, "n_points", size.cast("long").alias("size_bytes"))
         return cls(remote, entries.dropDuplicates(["dir"]), keyed_schema(schema))
 
+    @classmethod
+    def open(cls, spark: SparkSession, host: str | Remote, index_name: str, schema: str = schemas.SHOTS) -> HostedTree:
+        """For a host that serves its tile index too, as one Parquet file. It is fetched once, and stored."""
+        remote = host if isinstance(host, Remote) else Remote.of(spark, host)
+        file = spark.range(1, numPartitions=1).select(F.lit(index_name).alias("dir"))
+        index = RowGroupScan(zone_maps(file, remote), remote, StructType.fromDDL(_INDEX)).read()
+        return cls.of(remote, materialize_as_table(index.fillna({"status": "ok"})), schema)
+
     def index(self) -> DataFrame:
         return with_tile_extent(self.entries)
 

@@ -77,8 +77,8 @@ def _children(folders: DataFrame, root: Location, suffix: str, hidden: bool) ->
     def list_children(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, top = root.open()
         paths = (f"{top}/{path}".rstrip("/") for batch in batches for path in batch["path"].to_pylist())
-        found = chain.from_iterable(files.get_file_info(pafs.FileSelector(path, allow_not_found=True)) for path in paths)
-        for infos in batched(filter(is_wanted, found), _ENTRIES_PER_BATCH):
+        listings = (files.get_file_info(pafs.FileSelector(path, allow_not_found=True)) for path in paths)
+        for infos in batched(filter(is_wanted, chain.from_iterable(listings)), _ENTRIES_PER_BATCH):
             rows = ((i.path[len(top) + 1 :], not i.is_file, i.size, i.mtime_ns and i.mtime_ns // 10**6) for i in infos)
             yield pa.record_batch(list(map(list, zip(*rows))), _ENTRY)
 

@@ -30,7 +30,7 @@ from pulsegrid.sources.index_log import IndexLog
 from pulsegrid.sources.parquet_files import written_back
 from pulsegrid.sources.tables import MAX_PATHS_PER_READ, scan
 from pulsegrid.sources.tree import TileTree
-from pulsegrid.staging import collect_bounded, materialize, materialize_with
+from pulsegrid.staging import collect_bounded, materialize, materialize_as_table, materialize_with
 
 SideTable = DataFrame | Callable[[DataFrame], DataFrame]
 
@@ -140,6 +140,11 @@ class IndexedTable:
             added = self._write(version, no_rows if rows is None else union_selections(no_rows, rows), tables)
             self.log.change(version, added.union(thinned.select(*added.columns)), before.select(*added.columns))
 
+    def delete(self, condition: Column, entries: DataFrame | None = None, label: str = "delete") -> None:
+        """Delete the rows that meet a condition, in the folders of some index entries or in all, as ``amend`` does."""
+        found = self._read_addressed(self.index() if entries is None else entries).where(condition)
+        self.amend(materialize_as_table(found), None, label)
+
     def _totals(self, rows: DataFrame) -> dict[str, Column]:
         """The statistics of a folder that are sums over its rows, so that those of deleted rows can be taken off."""
         return {"n_points": F.count("*")}
@@ -209,7 +214,9 @@ class PointStore(IndexedTable):
     encoded shots it also has ``rh95_sum``, the sum of the heights that are not missing according to ``fields``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, layout: Layout = YEARLY_TILES, fields: Fields = PUBLISHED_FIELDS):
+    def __init__(
+        self, spark: SparkSession, root: str, layout: Layout = YEARLY_TILES, fields: Fields = PUBLISHED_FIELDS
+    ):
         super().__init__(spark, root, layout.keys, spatial_order())
         self.layout, self._fields = layout, fields
 
@@ -253,12 +260,12 @@ def read_all(source: Source) -> DataFrame:
     return source if isinstance(source, DataFrame) else source.read()
 
 
-def narrowed(source: Source, box: Box, columns: Columns = "all", *more: str) -> Source:
+def narrowed(source: Source, box: Box | None, columns: Columns = "all", *more: str) -> Source:
     """Tell hosted files the box and the columns that a selection needs. For other sources the optimizer finds them."""
     if not isinstance(source, HostedTree):
         return source
     needed = [*resolve_columns(source.schema.names, columns), "longitude", "latitude", *more]
-    return source.narrowed(needed, F.expr(in_box(box)))
+    return source.narrowed(needed, box and F.expr(in_box(box)))
 
 
 def read_tiles(source: Source, tiles: DataFrame) -> DataFrame:

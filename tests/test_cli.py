@@ -72,6 +72,7 @@ def test_a_store_is_maintained_and_served(run):
     assert values("export-areas --points @store --areas @areas --out @subsets", "n_points") == [1]
     assert values("relayout --points @shots --to named,1,1,month --out @monthly", "tile") == ["000E_00N"]
     assert values("spacetime --points @monthly --layout named,1,1,month --probes @probes", "longitude") == [0.5, 0.5]
+    assert values("retract --store @store --where shotnumber=1", "n_points") == [1, 1]
     assert values("retrieve-areas --points @monthly/data/version=1 --areas @areas", "rh95") == [1.5, 1.5]
 
 

@@ -59,7 +59,8 @@ def test_footers_settle_the_row_groups_that_can_hold_no_unplaced_row(spark, tmp_
     def scanned(summaries):
         return {row.object_name.rpartition("/")[0]: row.n_scanned for row in summaries.collect() if row.n_scanned}
 
-    surely = {"arrow/null": 10, "arrow/beyond": 10, "arrow/bare": 30, "spark/nan": 30, "spark/null": 30, "spark/beyond": 30}
+    surely = {"arrow/null": 10, "arrow/beyond": 10, "arrow/bare": 30}
+    surely |= {"spark/nan": 30, "spark/null": 30, "spark/beyond": 30}
     doubted = {f"arrow/{name}": 30 for name in faults} | {"own/data/version=1/lon=5/lat=0/year=2020": 2}
     assert scanned(summaries) == surely | doubted
     assert scanned(footer_statistics(files, remote, nan_free=True)) == surely
@@ -70,7 +71,8 @@ def test_footer_statistics_equal_a_full_scan_of_the_given_files(spark, data_dir,
     for number, content in enumerate(given):
         Site(tmp_path).put(f"{'whole' if content[4:].endswith(b'PAR1') else 'damaged'}/{number}.parquet", content)
     # This file is corrupted on purpose: its footer is whole, but its first page is not.
-    Site(tmp_path).put("damaged/page.parquet", b"PAR1" + bytes(200) + parquet_bytes(GEO_FILE, [geo_point("", 1, 1)])[204:])
+    sound = parquet_bytes(GEO_FILE, [geo_point("", 1, 1)])
+    Site(tmp_path).put("damaged/page.parquet", sound[:4] + bytes(200) + sound[204:])
 
     summaries = footer_statistics(list_objects(spark, str(tmp_path)), Remote.of(spark, str(tmp_path))).cache()
     assert summaries.count() == len(given) + 1

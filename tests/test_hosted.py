@@ -19,7 +19,8 @@ from pulsegrid.sources.row_groups import ROWS_PER_TASK
 from tests.hosts import Site
 from tests.rows import area, bag, parquet_bytes, rectangle, shot, table
 
-WANTED, OTHER_YEAR, OTHER_TILE = (f"lon={x}/lat=0/year={year}/a é.parquet" for x, year in ((0, 2020), (0, 2021), (50, 2020)))
+FILES = {f"lon={x}/lat=0/year={year}/a é.parquet": (x, 0, year) for x, year in ((0, 2020), (0, 2021), (50, 2020))}
+WANTED = min(FILES)
 INDEX = "dir string, lon int, lat int, year int, n_points long"
 
 # Five row groups of ten rows, one per degree of latitude. The third has rows without a position.
@@ -30,15 +31,14 @@ ROWS[21]["longitude"], ROWS[22]["longitude"] = math.nan, None
 @pytest.fixture
 def site(tmp_path):
     site = Site(tmp_path / "site")
-    for name in (WANTED, OTHER_YEAR, OTHER_TILE):
+    for name in FILES:
         site.put(name, parquet_bytes("shots", ROWS, row_group_size=10))
     return site
 
 
 @pytest.fixture
 def index(spark):
-    keys = {WANTED: (0, 0, 2020), OTHER_YEAR: (0, 0, 2021), OTHER_TILE: (50, 0, 2020)}
-    return spark.createDataFrame([(f"/{name}", *keys[name], len(ROWS)) for name in keys], INDEX)
+    return spark.createDataFrame([(f"/{name}", *keys, len(ROWS)) for name, keys in FILES.items()], INDEX)
 
 
 def chunks_fetched(site: Site) -> set[tuple[str, int, str]]:
@@ -72,6 +72,15 @@ def test_a_box_fetches_only_its_own_files_row_groups_and_columns(site, index, tm
     assert chunks_fetched(site) == expected_chunks([4], "delta_time", "pai")
 
 
+def test_a_host_may_serve_its_own_index_and_stand_in_for_a_store(spark, site, index, tmp_path):
+    site.put("tiles.parquet", parquet_bytes(INDEX, [row.asDict() for row in index.collect()]))
+    tree = HostedTree.open(spark, site.remote(), "tiles.parquet")
+    assert list(site.fetched()) == ["tiles.parquet"]
+    areas = table(spark, "areas", [area("Polygon", [rectangle(0.1, 0.5, 1, 0.6)], years=[2020])])
+    assert bag(export.export_area_subsets(tree, areas, str(tmp_path / "out"), "pai"), "n_points") == {(2,): 1}
+    assert {column for _, _, column in chunks_fetched(site)} == {"footer", "shotnumber", "longitude", "latitude", "pai"}
+
+
 def test_a_large_file_is_split_and_later_filters_do_not_disturb_each_other(spark, site, index):
     large = index.where("lon = 0 AND year = 2020").withColumn("n_points", F.lit(3 * ROWS_PER_TASK))
     rows = HostedTree.of(site.remote(), large).read()
@@ -81,7 +90,8 @@ def test_a_large_file_is_split_and_later_filters_do_not_disturb_each_other(spark
 
 
 def test_a_pushed_filter_finds_the_nan_that_spark_would_and_pushdown_may_be_off(spark, site, index):
-    tree = HostedTree.of(site.remote(), index.where("lon = 50")).narrowed(["longitude", "rh95"], F.expr("longitude > 9"))
+    tree = HostedTree.of(site.remote(), index.where("lon = 50"))
+    tree = tree.narrowed(["longitude", "rh95"], F.expr("longitude > 9"))
     assert bag(tree.read(), "rh95") == {(21,): 1}
     spark.conf.set(PUSHDOWN_SETTING, "false")
     try:
@@ -123,23 +133,23 @@ def test_a_read_gives_all_its_bytes_or_fails_after_its_attempts(tmp_path):
 
 def test_a_bucket_is_reached_at_its_own_endpoint_with_the_same_access_for_every_read(spark, tmp_path):
     # The keys are made up for the test.
-    settings = {"endpoint": "s3.example:9000", "connection.ssl.enabled": "false", "access.key": "id", "secret.key": "pw"}
+    settings = {"endpoint": "s3.example:90", "connection.ssl.enabled": "false", "access.key": "id", "secret.key": "pw"}
     settings["bucket.open.aws.credentials.provider"] = "org.apache.hadoop.fs.s3a.AnonymousAWSCredentialsProvider"
     session = spark.newSession()
     for name, value in settings.items():
         session.conf.set(f"fs.s3a.{name}", value)
-    assert Location.of(session, "s3a://open/x").s3 == S3Access("http://s3.example:9000", anonymous=True)
+    assert Location.of(session, "s3a://open/x").s3 == S3Access("http://s3.example:90", anonymous=True)
 
     (tmp_path / "closed/x").mkdir(parents=True)
     (tmp_path / "closed/x/a").write_bytes(b"abc")
     bucket = pafs.SubTreeFileSystem(str(tmp_path), pafs.LocalFileSystem())
     for s3, expected in (
-        (None, ("http", "s3.example:9000", False, "pw")),
+        (None, ("http", "s3.example:90", False, "pw")),
         (S3Access("https://other.example/", anonymous=True), ("https", "other.example", True, None)),
     ):
         remote = Remote.of(session, "s3://closed/x/", s3)
         with mock.patch("pyarrow.fs.S3FileSystem", return_value=bucket) as connect:
             assert (remote.state("a").size, remote.read("a", 1, 3)) == (3, b"bc")
         (call,) = connect.call_args_list
-        assert tuple(call.kwargs[name] for name in ("scheme", "endpoint_override", "anonymous", "secret_key")) == expected
+        assert tuple(map(call.kwargs.get, ("scheme", "endpoint_override", "anonymous", "secret_key"))) == expected
         assert "pw" not in repr(remote)

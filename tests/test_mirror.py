@@ -1,4 +1,4 @@
-"""The mirror: exact copies, the fewest bytes fetched, and nothing half-made after a failure. All contents are made up."""
+"""The mirror: exact copies, the fewest bytes fetched, and nothing half-made after a failure. Contents are made up."""
 
 import hashlib
 import os
@@ -16,7 +16,7 @@ from tests.stops import Stop, stop_after_writing
 
 CHUNK = 100
 LARGE = Random(1).randbytes(10 * CHUNK + 7)
-SOURCE = {"é x/same.gz": LARGE, "flipped": LARGE, "cut": LARGE, "longer": LARGE, "new": LARGE, "small": b"ab", "empty": b""}
+SOURCE = dict.fromkeys(["é x/same.gz", "flipped", "cut", "longer", "new"], LARGE) | {"small": b"ab", "empty": b""}
 COPIES = {
     "é x/same.gz": LARGE,
     "flipped": LARGE[:350] + bytes([LARGE[350] ^ 1]) + LARGE[351:],
@@ -49,8 +49,8 @@ def site(tmp_path):
 
 
 def test_with_a_manifest_only_bad_chunks_are_fetched(spark, site, tmp_path):
-    out = tmp_path / "mirror"
-    files = listing(spark, {name: len(content) for name, content in SOURCE.items()} | {"gone": 4, "resized": 4, "../up": 1})
+    out, sizes = tmp_path / "mirror", {name: len(content) for name, content in SOURCE.items()}
+    files = listing(spark, sizes | {"gone": 4, "resized": 4, "../up": 1})
     manifest, before = digest_files(files, Remote.of(spark, str(site.folder)), CHUNK), files_under(out)
     report = {row.object_name: row for row in mirror_files(files, site.remote(), str(out), manifest, CHUNK).collect()}
 
@@ -74,7 +74,8 @@ def test_failures_leave_earlier_copies_and_a_rerun_fetches_only_what_it_does_not
     out, files = tmp_path / "mirror", listing(spark, dict.fromkeys(["flipped", "cut", "new"], len(LARGE)))
 
     def run():
-        return dict(list(bag(mirror_files(files, site.remote(attempts=1), str(out), None, CHUNK), "object_name", "status")))
+        report = mirror_files(files, site.remote(attempts=1), str(out), None, CHUNK)
+        return dict(report.select("object_name", "status").collect())
 
     site.faults = {("cut", 900): "timeout", ("new", 0): "short"}
     assert run() == {"flipped": "repaired", "cut": "timed_out", "new": "failed"}

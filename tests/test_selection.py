@@ -202,7 +202,8 @@ def test_a_multipolygon_of_a_hundred_thousand_vertices_matches_exact_arithmetic(
     generator, unit = np.random.default_rng(7), 2.0**-16
 
     def jagged(x: int, radius: int, n_vertices: int) -> np.ndarray:
-        reach = radius * generator.uniform(0.98, 1, n_vertices) * np.exp(2j * np.pi * np.arange(n_vertices) / n_vertices)
+        directions = np.exp(2j * np.pi * np.arange(n_vertices) / n_vertices)
+        reach = radius * generator.uniform(0.98, 1, n_vertices) * directions
         return np.column_stack([x + reach.real, reach.imag]).astype(np.int64)[[*range(n_vertices), 0]]
 
     polygons = [[jagged(0, 60_000, 50_000), jagged(0, 30_000, 20_000)], [jagged(50_000, 40_000, 30_000)]]
@@ -217,8 +218,8 @@ def test_a_multipolygon_of_a_hundred_thousand_vertices_matches_exact_arithmetic(
         return on_ring.any() or np.count_nonzero(((y1 > 0) != (y2 > 0)) & ((side > 0) == (y2 > y1))) % 2
 
     outline = area("MultiPolygon", [[(one * unit).tolist() for one in rings] for rings in polygons])
-    shots = table(spark, "shots", [shot(*place * unit, shotnumber=1) for place in places])
-    found = points_in_areas(shots.select("delta_time", "longitude", "latitude"), usable_areas(table(spark, "areas", [outline])))
+    shots = table(spark, "delta_time long, longitude double, latitude double", [shot(*xy * unit) for xy in places])
+    found = points_in_areas(shots, usable_areas(table(spark, "areas", [outline])))
     expected = Counter(tuple(place * unit) for place in places if any(holds(rings, place) for rings in polygons))
     assert bag(found, "longitude", "latitude") == expected and "lambda" not in plan_of(found)
 

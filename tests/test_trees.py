@@ -13,7 +13,20 @@ from pulsegrid.sources.dataset import Dataset
 from pulsegrid.sources.monthly_tree import MonthlyTree
 from pulsegrid.sources.tree import TileTree
 from tests.hosts import Site
-from tests.rows import DAY, MID_2020, area, arrow_table, at, bag, files_under, parquet_bytes, rectangle, shot, site, table
+from tests.rows import (
+    DAY,
+    MID_2020,
+    area,
+    arrow_table,
+    at,
+    bag,
+    files_under,
+    parquet_bytes,
+    rectangle,
+    shot,
+    site,
+    table,
+)
 
 FILES = {
     "lon=0/lat=0/year=2020/a.parquet": [shot(1, 1, rh95=7), shot(4.9, 1, rh95=-32768)],
@@ -117,6 +130,6 @@ def test_areas_share_the_folders_of_a_monthly_tree_and_no_other_is_listed(spark,
         selection, rows = retrieval.retrieve_areas(months, table(spark, "areas", areas), ["tile", "month", "rh95"])
     assert set(bag(listed.call_args.args[0])) == {("tile=002W_07N",), ("tile=001W_07N/year=2020/month=7",)}
     assert selection == (5, rows.schema)
-    west, east = "002W_07N", "001W_07N"
-    assert bag(rows) == {(west, 7, -32768 * 1e-4, 2): 2, (west, 9, None, 2): 1, (west, 5, 1.5, 2): 1, (east, 7, 0.5, 1): 1}
+    in_the_west = {("002W_07N", 7, -32768 * 1e-4, 2): 2, ("002W_07N", 9, None, 2): 1, ("002W_07N", 5, 1.5, 2): 1}
+    assert bag(rows) == in_the_west | {("001W_07N", 7, 0.5, 1): 1}
     assert files_under(tmp_path) == before
