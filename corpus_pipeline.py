@@ -14,7 +14,8 @@ from pulsegrid.llm.decontamination import drop_contaminated
 from pulsegrid.llm.mixing import document_sizes
 from pulsegrid.llm.near_duplicates import drop_near_duplicates
 from pulsegrid.llm.toxicity import drop_toxic
-from pulsegrid.staging import materialize_as_table
+from pulsegrid.session import scratch_folder
+from pulsegrid.staging import temporary_staging
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +53,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is stored as Parquet in the shared folder."""
+    """Apply all stages to the folder's documents.
+
+    Each result is stored as Parquet in the shared folder, and what its stage needed on the way is then released.
+    """
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_as_table(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with temporary_staging(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(folder)
+        docs = spark.read.schema(result.schema).parquet(folder)
     return docs
