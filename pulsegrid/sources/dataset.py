@@ -109,7 +109,9 @@ class Dataset:
 
     def read_history(self, table: str) -> DataFrame:
         """What all complete versions wrote to a table without key folders, such as a quarantine."""
-        versions = [version for version, _ in self.history() if self.folder.exists(_schema_file(table, version))]
+        markers = set(self.folder.names(_MARKERS))
+        written = (name.removeprefix("version=") for name in self.folder.names(table))
+        versions = sorted((int(number) for number in written if f"{number}.committed" in markers), reverse=True)
         if not versions:
             raise FileNotFoundError(f"No table {table!r} under {self.folder.uri}.")
         paths = (self.path(table, version) for version in versions)

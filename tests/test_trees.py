@@ -116,8 +116,8 @@ def months(spark, tmp_path):
 def test_a_monthly_tree_retrieves_what_a_table_does(spark, months):
     shots, box = table(spark, "shots", sum(MONTHS.values(), [])), Region.box(-3, 6, -1.2, 7)
     for dates in ((None, None), ("2020-07-31", "2020-08-01")):
-        rows = retrieval.retrieve(months, box, *dates, "reduced")
-        assert bag(rows) == bag(retrieval.retrieve(shots, box, *dates, "reduced")) != {}
+        rows = retrieval.retrieve(months, box, *dates, "delta_time:l2b_quality_flag")
+        assert bag(rows) == bag(retrieval.retrieve(shots, box, *dates, "delta_time:l2b_quality_flag")) != {}
     assert retrieval.retrieve(months, Region.box(80, 0, 81, 1)).collect() == []
 
 
