@@ -100,7 +100,7 @@ OPTIONS = {
     "confirm": {"action": "store_true", "help": "export even more than ten million points"},
     "refresh": {"action": "store_true", "help": "update the catalog that is there"},
     "catalog": {"required": True, "help": "the folder that a catalog was built in"},
-    "tiles": {"required": True, "help": "the host's tile index: a Parquet table of dir, lon, lat, year and n_points"},
+    "tiles": {"help": "a Parquet table of dir, lon, lat, year and n_points, if the host offers no index itself"},
     "where": {"required": True, "help": "a Spark SQL condition on the stored columns"},
     "manifest": {"help": "the publisher's table of chunk digests, as the digest command saves it"},
     "endpoint": {"help": "the address of an S3 service, in place of the session's"},
@@ -284,18 +284,25 @@ def run_audit(spark: SparkSession, args: Namespace) -> DataFrame:
     return catalog.audit_catalog(spark, root, args.bucket, edition, _s3(args), args.nan_free)
 
 
+@command("host", "store")
+def run_host(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Offer a store's index and digests beside its files, so that any web server or bucket can serve it."""
+    folder = hosted.prepare_hosting(PointStore(spark, args.store))
+    print(folder)
+    return HostedTree.open(spark, folder).entries
+
+
 @command("hosted-box", "tiles", "geometry", "srid", "years", "columns", *_HOST_OPTIONS)
 def run_hosted_box(spark: SparkSession, args: Namespace) -> DataFrame:
     """Select the shots in a geometry's envelope from hosted files, in place."""
-    tree = HostedTree.of(_remote(spark, args), spark.read.parquet(args.tiles))
-    return hosted.query_hosted_box(tree, _region(args), args.years, args.columns)
+    return hosted.query_hosted_box(_hosted(spark, args), _region(args), args.years, args.columns)
 
 
 @command("hosted-areas", "tiles", "areas", "columns", *_HOST_OPTIONS)
 def run_hosted_areas(spark: SparkSession, args: Namespace) -> DataFrame:
     """Select the box subset of every area in a table from hosted files, in place."""
-    areas = scan(spark, schemas.AREAS, args.areas)
-    return hosted.query_hosted_files(_remote(spark, args), spark.read.parquet(args.tiles), areas, args.columns)
+    tree, areas = _hosted(spark, args), scan(spark, schemas.AREAS, args.areas)
+    return hosted.query_hosted_files(tree.remote, tree.entries, areas, args.columns)
 
 
 @command("retrieve-areas", "points", "areas", "columns", "endpoint", "anonymous")
@@ -322,7 +329,9 @@ def run_mirror(spark: SparkSession, args: Namespace) -> DataFrame:
 @command("mirror-tiles", "tiles", "geometry", "out", "srid", "years", "confirm", "manifest", *_HOST_OPTIONS)
 def run_mirror_tiles(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy the hosted files of the tiles that a geometry touches, without decoding them."""
-    selection = tile_query(spark.read.parquet(args.tiles), _region(args), args.years)
+    if not args.tiles:
+        return hosted.copy_hosted_tiles(spark, _remote(spark, args), _region(args), args.out, args.years, args.confirm)
+    selection = tile_query(_hosted(spark, args).entries, _region(args), args.years)
     return mirror.mirror_tiles(selection, _remote(spark, args), args.out, args.confirm, manifest=_manifest(spark, args))
 
 
@@ -378,6 +387,11 @@ def _remote(spark: SparkSession, args: Namespace) -> Remote:
     return Remote.of(spark, args.base_url, _s3(args), timeout=args.timeout)
 
 
+def _hosted(spark: SparkSession, args: Namespace) -> HostedTree:
+    remote = _remote(spark, args)
+    return HostedTree.of(remote, spark.read.parquet(args.tiles)) if args.tiles else HostedTree.open(spark, remote)
+
+
 def _listed_files(spark: SparkSession, args: Namespace) -> DataFrame:
     edition = Edition(args.prefix, args.suffix, args.base_url)
     return scan(spark, schemas.BUCKET_OBJECTS, args.listing).where(edition.is_data_file())

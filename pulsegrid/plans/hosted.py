@@ -1,4 +1,4 @@
-"""Box queries answered from hosted files in place, for one region or for a whole table of areas."""
+"""Hosting a store as plain files, and what clients do with those: box queries in place, and copies of tiles."""
 
 from __future__ import annotations
 
@@ -10,22 +10,57 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from pulsegrid.functions.geometry import BOUNDS, WORLD, Box, boxes_meet, in_box
 from pulsegrid.functions.grid import TILE_KEYS
+from pulsegrid.functions.names import path_key
 from pulsegrid.functions.time import MISSION_YEARS
 from pulsegrid.operators.areas import usable_areas
 from pulsegrid.operators.filters import Columns, resolve_columns
 from pulsegrid.operators.salting import sized_join
 from pulsegrid.operators.subsets import area_subsets
 from pulsegrid.operators.tiles import tile_query, tiles_by_geometry, total_by_tile
+from pulsegrid.plans.mirror import MANIFEST, digest_files, mirror_tiles
 from pulsegrid.region import Region
 from pulsegrid.sources import schemas
-from pulsegrid.sources.hosted import HostedTree
+from pulsegrid.sources.hosted import HostedTree, fetch_table, offer_table
+from pulsegrid.sources.listing import list_folders
 from pulsegrid.sources.remote import Remote
 from pulsegrid.sources.row_groups import RowGroupScan, zone_maps
+from pulsegrid.sources.store import PointStore
 from pulsegrid.staging import materialize
 
 _POSITION = ("longitude", "latitude")
 
 
+def prepare_hosting(store: PointStore) -> str:
+    """Offer the index and the chunk digests of a tiled store's current files, and return the folder to serve.
+
+    Any web server or bucket that answers range requests can serve it. Run this again after an update.
+    """
+    spark, entries, folder = store.dataset.spark, store.index(), f"{store.dataset.folder.uri}/data"
+    if entries.isEmpty() or not entries.where("n_deleted > 0").isEmpty():
+        raise ValueError("Clients read plain files, so a store must have rows and be compacted before it is hosted.")
+    remote, folders = Remote.of(spark, folder), entries.selectExpr("'version=' || version || '/' || dir AS path")
+    listing = list_folders(folders, remote.base)
+    groups = zone_maps(listing.selectExpr("'/' || object_name AS dir", "size_bytes"), remote)
+    files = groups.groupBy("dir", "size_bytes").agg(F.sum("n_rows").alias("n_points"))
+    offer_table(digest_files(listing, remote), folder, "manifest")
+    offer_table(files.withColumns({key: path_key("dir", key) for key in TILE_KEYS}), folder, "index")
+    return folder
+
+
+def copy_hosted_tiles(
+    spark: SparkSession,
+    host: str | Remote,
+    region: Region,
+    out_dir: str,
+    years: Iterable[int] = MISSION_YEARS,
+    confirmed: bool = False,
+) -> DataFrame:
+    """``mirror_tiles`` for the tiles that a region touches, with the index and manifest of ``prepare_hosting``."""
+    tree = HostedTree.open(spark, host)
+    manifest = fetch_table(spark, tree.remote, "manifest", MANIFEST)
+    return mirror_tiles(tile_query(tree.entries, region, years), tree.remote, out_dir, confirmed, manifest=manifest)
+
+
 def query_hosted_box(
     tree: HostedTree, region: Region, years: Iterable[int] = MISSION_YEARS, columns: Columns = "reduced"
 ) -> DataFrame:

@@ -28,7 +28,7 @@ from pulsegrid.operators.tiles import CONFIRMATION_POINTS
 from pulsegrid.plans.export import ConfirmationRequired
 from pulsegrid.sources.dataset import Dataset
 from pulsegrid.sources.filesystem import whole_file
-from pulsegrid.sources.remote import Remote
+from pulsegrid.sources.remote import REQUESTS_IN_FLIGHT, Remote, concurrently
 from pulsegrid.staging import materialize_as_table, materialize_as_table_with, spread, task_count
 
 CHUNK_BYTES = 32 * 2**20
@@ -37,9 +37,12 @@ BYTES_PER_TASK = 2**30
 # A run records its progress after about this many bytes, which is the most that a stop can make it fetch again.
 BYTES_PER_COMMIT = 2**40
 
+MANIFEST = "object_name string, size_bytes long, start long, stop long, digest binary"
+
 _RECORDS = "_mirror"
 _FILE = ["object_name", "size_bytes", "tag", "held_bytes"]
 _CHUNK = ["object_name", "size_bytes", "start", "stop"]
+_PROBED = "tag string, held_bytes long, status string, error string"
 _REPORT = ["object_name", "size_bytes", "status", "sha256", "fetched_bytes", "error"]
 
 
@@ -65,7 +68,7 @@ def mirror_files(
     records = Dataset(spark, f"{out_dir}/{_RECORDS}")
     listed = spread(listing, "object_name").groupBy("object_name").agg(F.max("size_bytes").alias("size_bytes"))
     files, seen = materialize_as_table_with(
-        _apply(listed, _Transfer(remote, copies).probe, "tag string, held_bytes long, status string, error string"),
+        _apply(listed, _Transfer(remote, copies).probe, _PROBED, REQUESTS_IN_FLIGHT),
         n_bytes=F.expr("coalesce(sum(IF(status IS NULL, size_bytes, 0)), 0)"),
     )
     known = _known_digests(files, records, manifest)
@@ -162,7 +165,7 @@ def _tasks_for(files: DataFrame, n_bytes: float) -> int:
     return max(task_count(files), math.ceil(n_bytes / BYTES_PER_TASK))
 
 
-def _apply(rows: DataFrame, step: Callable[[dict], dict], added: str) -> DataFrame:
+def _apply(rows: DataFrame, step: Callable[[dict], dict], added: str, in_flight: int = 1) -> DataFrame:
     """Update each row by what a step returns for it. A step that fails gives its row a ``status`` and an ``error``."""
     schema = StructType([*rows.schema, *StructType.fromDDL(added)]).toNullable()
     arrow_schema = to_arrow_schema(schema)
@@ -175,7 +178,7 @@ def _apply(rows: DataFrame, step: Callable[[dict], dict], added: str) -> DataFra
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist(list(map(attempt, batch.to_pylist())), arrow_schema)
+            yield pa.RecordBatch.from_pylist(concurrently(attempt, batch.to_pylist(), in_flight), arrow_schema)
 
     return rows.mapInArrow(apply, schema)
 

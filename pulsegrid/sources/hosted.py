@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from pulsegrid.functions.grid import TILE_KEYS
 from pulsegrid.sources import schemas
+from pulsegrid.sources.parquet_files import write_folders
 from pulsegrid.sources.remote import Remote
 from pulsegrid.sources.row_groups import ROWS_PER_TASK, RangedParquet, RowGroupScan, Zone, zone_maps
 from pulsegrid.sources.tables import MAX_PATHS_PER_READ
@@ -32,7 +33,7 @@ from pulsegrid.staging import collect_bounded, fenced, materialize_as_table
 
 PUSHDOWN_SETTING = "spark.sql.python.filterPushdown.enabled"
 
-_INDEX = "dir string, lon smallint, lat smallint, year smallint, n_points long, size_bytes long, status string"
+_INDEX = "dir string, lon smallint, lat smallint, year smallint, n_points long, size_bytes long"
 
 
 @dataclass(frozen=True)
@@ -57,12 +58,10 @@ class HostedTree:
         return cls(remote, entries.dropDuplicates(["dir"]), keyed_schema(schema))
 
     @classmethod
-    def open(cls, spark: SparkSession, host: str | Remote, index_name: str, schema: str = schemas.SHOTS) -> HostedTree:
-        """For a host that serves its tile index too, as one Parquet file. It is fetched once, and stored."""
+    def open(cls, spark: SparkSession, host: str | Remote, schema: str = schemas.SHOTS) -> HostedTree:
+        """For a host that offers its tile index beside the files."""
         remote = host if isinstance(host, Remote) else Remote.of(spark, host)
-        file = spark.range(1, numPartitions=1).select(F.lit(index_name).alias("dir"))
-        index = RowGroupScan(zone_maps(file, remote), remote, StructType.fromDDL(_INDEX)).read()
-        return cls.of(remote, materialize_as_table(index.fillna({"status": "ok"})), schema)
+        return cls.of(remote, fetch_table(spark, remote, "index", _INDEX), schema)
 
     def index(self) -> DataFrame:
         return with_tile_extent(self.entries)
@@ -81,6 +80,17 @@ class HostedTree:
         return self.read(self.entries.join(partitions, self.keys, "left_semi"))
 
 
+def offer_table(rows: DataFrame, folder_uri: str, name: str) -> None:
+    """Put a table about a folder's files into it as one file, at an address that clients know without a listing."""
+    write_folders(rows.repartition(1), F.lit(f"_host/{name}"), rows.columns, folder_uri)
+
+
+def fetch_table(spark: SparkSession, remote: Remote, name: str, schema: str) -> DataFrame:
+    """Have the executors fetch a table that a host offers, and store it."""
+    file = spark.range(1, numPartitions=1).select(F.lit(f"_host/{name}/part-00000.parquet").alias("dir"))
+    return materialize_as_table(RowGroupScan(zone_maps(file, remote), remote, StructType.fromDDL(schema)).read())
+
+
 def scan_hosted(
     remote: Remote, files: DataFrame, schema: StructType, condition: Column | None = None, keys: Sequence[str] = ()
 ) -> DataFrame:

@@ -8,7 +8,8 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any, NamedTuple, TypeVar
@@ -19,6 +20,7 @@ from pyspark.sql import SparkSession
 from pulsegrid.sources.filesystem import Location, S3Access
 
 TIMEOUT_SECONDS = 500.0
+REQUESTS_IN_FLIGHT = 8
 
 # Sends a request as ``urllib.request.urlopen`` does. One of your own can add authentication or a proxy.
 Opener = Callable[..., Any]
@@ -131,6 +133,12 @@ class Remote:
         return self.base.open(self.timeout)
 
 
+def concurrently(request: Callable, items: Iterable, in_flight: int = REQUESTS_IN_FLIGHT) -> list:
+    """Map small requests over some items. They mostly wait, so a task keeps several going at once."""
+    with ThreadPoolExecutor(in_flight) as pool:
+        return list(pool.map(request, items))
+
+
 def is_web_address(url: str) -> bool:
     return bool(_WEB_ADDRESS.match(url))
 

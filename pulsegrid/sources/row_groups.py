@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pulsegrid.sources.remote import Remote
+from pulsegrid.sources.remote import Remote, concurrently
 from pulsegrid.staging import materialize_as_table_with, spread, task_count
 
 # The footer entry in which this library's own writer lists the floating columns that hold no NaN.
@@ -136,7 +136,8 @@ def zone_maps(files: DataFrame, remote: Remote, columns: StructType = StructType
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist(list(chain.from_iterable(map(groups_of, batch.to_pylist()))), schema)
+            groups = chain.from_iterable(concurrently(groups_of, batch.to_pylist()))
+            yield pa.RecordBatch.from_pylist(list(groups), schema)
 
     return spread(files, "dir").mapInArrow(describe, from_arrow_schema(schema))
 

@@ -42,6 +42,7 @@ TABLES = {
     "geo_points": GEO_POINTS,
     "bucket_objects": BUCKET_OBJECTS,
     "bucket_files": BUCKET_FILES,
+    "mirror_files": BUCKET_FILES,
     "areas": AREAS,
     "sites": SITES,
     "field_specs": FIELD_SPECS,

@@ -30,7 +30,7 @@ from pulsegrid.sources.index_log import IndexLog
 from pulsegrid.sources.parquet_files import written_back
 from pulsegrid.sources.tables import MAX_PATHS_PER_READ, scan
 from pulsegrid.sources.tree import TileTree
-from pulsegrid.staging import collect_bounded, materialize, materialize_as_table, materialize_with
+from pulsegrid.staging import collect_bounded, materialize, materialize_with
 
 SideTable = DataFrame | Callable[[DataFrame], DataFrame]
 
@@ -50,6 +50,8 @@ class IndexedTable:
     default that is its range of shot numbers.
     """
 
+    _summed: tuple[str, ...] = ()
+
     def __init__(
         self,
         spark: SparkSession,
@@ -143,7 +145,8 @@ class IndexedTable:
     def delete(self, condition: Column, entries: DataFrame | None = None, label: str = "delete") -> None:
         """Delete the rows that meet a condition, in the folders of some index entries or in all, as ``amend`` does."""
         found = self._read_addressed(self.index() if entries is None else entries).where(condition)
-        self.amend(materialize_as_table(found), None, label)
+        needed = [name for name in found.columns if name in (*self.keys, *self._summed, *ADDRESS)]
+        self.amend(materialize(found.select(needed)), None, label)
 
     def _totals(self, rows: DataFrame) -> dict[str, Column]:
         """The statistics of a folder that are sums over its rows, so that those of deleted rows can be taken off."""
@@ -214,6 +217,8 @@ class PointStore(IndexedTable):
     encoded shots it also has ``rh95_sum``, the sum of the heights that are not missing according to ``fields``.
     """
 
+    _summed = ("rh95",)
+
     def __init__(
         self, spark: SparkSession, root: str, layout: Layout = YEARLY_TILES, fields: Fields = PUBLISHED_FIELDS
     ):

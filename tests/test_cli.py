@@ -92,7 +92,8 @@ def test_a_foreign_tree_is_indexed_served_exported_and_compared(run):
     assert [tile["action"] for tile in exported] == ["added", "added"]
     host = "--base-url @store/data/version=1 --tiles @result-1"
     assert run(f"hosted-box {host} --geometry 1,2,2,3 --columns cover") == [{"cover": 4200}]
-    assert run(f"hosted-areas {host} --areas @areas") == []
+    assert len(run("host --store @store")) == 2
+    assert run("hosted-areas --base-url @store/data --areas @areas") == []
     assert [file["status"] for file in run(f"mirror-tiles {host} --geometry 1,2,2,3 --out @copies")] == ["copied"]
     changes = run("diff --points @shots --new @tiles --out @changes")
     assert sorted(change["change"] for change in changes) == ["added", "added", "removed"]

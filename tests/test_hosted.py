@@ -1,7 +1,9 @@
 """Hosted files queried in place: the same rows as local copies give, and not a byte more fetched than is needed."""
 
 import math
+from functools import partial
 from itertools import count
+from pathlib import Path
 from unittest import mock
 
 import pyarrow.fs as pafs
@@ -9,8 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from pulsegrid.plans import export, retrieval
-from pulsegrid.plans.hosted import query_hosted_box, query_hosted_files
+from pulsegrid.plans import export, publish, retrieval
+from pulsegrid.plans.hosted import copy_hosted_tiles, prepare_hosting, query_hosted_box, query_hosted_files
 from pulsegrid.region import Region
 from pulsegrid.sources.filesystem import Location, S3Access
 from pulsegrid.sources.hosted import PUSHDOWN_SETTING, HostedTree
@@ -72,14 +74,23 @@ def test_a_box_fetches_only_its_own_files_row_groups_and_columns(site, index, tm
     assert chunks_fetched(site) == expected_chunks([4], "delta_time", "pai")
 
 
-def test_a_host_may_serve_its_own_index_and_stand_in_for_a_store(spark, site, index, tmp_path):
-    site.put("tiles.parquet", parquet_bytes(INDEX, [row.asDict() for row in index.collect()]))
-    tree = HostedTree.open(spark, site.remote(), "tiles.parquet")
-    assert list(site.fetched()) == ["tiles.parquet"]
-    areas = table(spark, "areas", [area("Polygon", [rectangle(0.1, 0.5, 1, 0.6)], years=[2020])])
+def test_a_prepared_store_is_queried_and_copied_through_its_address_alone(spark, tmp_path):
+    store = publish.publish_tiled_store(table(spark, "shots", [shot(50, 1), shot(1, 1)]), str(tmp_path / "store"))
+    store.replace(store.index().where("lon = 0"), table(spark, "shots", ROWS))
+    site = Site(Path(prepare_hosting(store).removeprefix("file:")))
+    tree, _ = HostedTree.open(spark, site.remote()), site.fetched()
+    areas = table(spark, "areas", [area("Polygon", [rectangle(0.1, 0.5, 1, 1.1)], years=[2020])])
     assert bag(export.export_area_subsets(tree, areas, str(tmp_path / "out"), "pai"), "n_points") == {(2,): 1}
     assert {column for _, _, column in chunks_fetched(site)} == {"footer", "shotnumber", "longitude", "latitude", "pai"}
 
+    copy = partial(copy_hosted_tiles, spark, site.remote(), Region.box(1, 1, 2, 2), str(tmp_path / "copies"))
+    (first,), (second,) = copy().collect(), copy().collect()
+    assert (first.status, second.status, second.fetched_bytes) == ("copied", "present", 0)
+    assert (tmp_path / "copies" / first.object_name).read_bytes() == (site.folder / first.object_name).read_bytes()
+    store.delete(F.col("rh95") == 3)
+    with pytest.raises(ValueError, match="compacted"):
+        prepare_hosting(store)
+
 
 def test_a_large_file_is_split_and_later_filters_do_not_disturb_each_other(spark, site, index):
     large = index.where("lon = 0 AND year = 2020").withColumn("n_points", F.lit(3 * ROWS_PER_TASK))
