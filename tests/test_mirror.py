@@ -11,7 +11,7 @@ from pulsegrid.plans.mirror import digest_files, mirror_files, mirror_tiles
 from pulsegrid.sources.remote import Remote
 from pulsegrid.staging import materialize
 from tests.hosts import Site
-from tests.rows import bag, files_under
+from tests.rows import files_under
 from tests.stops import Stop, stop_after_writing
 
 CHUNK = 100

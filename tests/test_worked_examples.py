@@ -14,7 +14,21 @@ from pulsegrid.operators.terrain import terrain_grid
 from pulsegrid.operators.tracks import track_runs
 from pulsegrid.operators.values import quantize_with_status
 from pulsegrid.queries import canopy, catalog, joins, layouts, planning
-from tests.rows import DAY, MID_2020, area, arrow_table, at, bag, canopy_row, geo_point, rectangle, ring, shot, site, table
+from tests.rows import (
+    DAY,
+    MID_2020,
+    area,
+    arrow_table,
+    at,
+    bag,
+    canopy_row,
+    geo_point,
+    rectangle,
+    ring,
+    shot,
+    site,
+    table,
+)
 
 
 def test_nearest_shots_break_ties_by_number_and_stop_at_the_limit(spark):
