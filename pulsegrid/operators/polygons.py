@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.columns import quoted, term
+from pulsegrid.functions.columns import term
 from pulsegrid.functions.geometry import (
     SLACK,
     Box,
@@ -35,12 +35,14 @@ MAX_UNROLLED_EDGES = 8
 
 # The polygons that share a strip count their crossings in one number, each in so many bits of its own.
 _LANE_BITS = 4
-_EDGE_ROW_WORDS = 11
+_EDGE_ROW_WORDS = 9
 
 _ENVELOPE = Box.of_columns("area_")
 _STRIPS = ("band_id", "strip_height", "first_strip", "strips", "edge_rows")
 _STRIP_AT_POINT = "int(floor(latitude / strip_height) - first_strip)"
+_STRIP_ID = "struct(band_id, strip_number) AS strip_id"
 _POSITION = ["longitude", "latitude"]
+_PLACE = ["band_id", "strip_number", *_POSITION]
 
 
 class PolygonIndex:
@@ -49,7 +51,7 @@ class PolygonIndex:
     Cells outside a polygon are dropped, and cells wholly inside it accept every point. A cell on the outline is
     sliced into horizontal strips, and a point is tested against only the edges that reach its strip. The usual strip
     has a few, which it carries along and which are tested by plain arithmetic. The edges of a *crowded* strip are
-    rows of their own: its points are joined to them, and their crossings are summed. No point runs through a loop.
+    rows of their own: its positions are joined to them, and their crossings are summed. No point runs through a loop.
     """
 
     def __init__(self, areas: DataFrame, carry: Sequence[str] = ()):
@@ -73,41 +75,51 @@ class PolygonIndex:
             .select("area_id", *carry, "level", "cell_x", "cell_y", *_ENVELOPE, *_STRIPS)
         )
 
-        strips = bands.selectExpr("band_id", "posexplode(strips) AS (number, strip)").where(crowded)
-        parts = strips.selectExpr(f"{_strip_id('number')} AS strip_id", "posexplode(strip) AS (part, edges)")
-        self._edges = parts.selectExpr("strip_id", "part", "explode(edges) AS edge")
+        strips = bands.selectExpr("band_id", "posexplode(strips) AS (strip_number, strip)").where(crowded)
+        parts = strips.selectExpr(_STRIP_ID, "posexplode(strip) AS (part, edges)")
+        self._edges = parts.selectExpr("strip_id", "part", "inline(edges)")
 
     def join(self, points: DataFrame, condition: Column | None = None) -> DataFrame:
         """Pair each point with every area that contains it and meets the condition.
 
-        With crowded strips the points are read twice and must not be a stream; those in such strips are shuffled.
+        If there are crowded strips, a first pass over the positions settles those, so the points must not be a stream.
         """
         in_envelope = F.expr(in_box(_ENVELOPE))
         candidates = self._index.join(points, in_envelope if condition is None else in_envelope & condition)
-        wanted = list(map(quoted, candidates.drop(*_ENVELOPE, *_STRIPS).columns))
         near_edges = f"get(strips, {_STRIP_AT_POINT})"
+        if_crowded = f"IF(strips IS NOT NULL AND {near_edges} IS NULL, {_STRIP_AT_POINT}, NULL) AS strip_number"
+        candidates = candidates.selectExpr("*", f"{near_edges} AS near_edges", if_crowded)
+        if self._n_edges:
+            undecided = candidates.where("edge_rows > 0 AND strip_number IS NOT NULL").select(*_PLACE)
+            candidates = sparse_join(candidates, self._outside(undecided), _PLACE, "left_anti").select(candidates["*"])
 
         slots = [f"edge_{n}" for n in range(MAX_UNROLLED_EDGES)]
         score = " + ".join(f"shiftleft({ray_score(Edge.of_struct(slot))}, coalesce({slot}.lane, 0))" for slot in slots)
         unpacked = ", ".join(f"get(near_edges, {n}) AS {slot}" for n, slot in enumerate(slots))
         # The long test must stay out of the join's generated code, or the JVM would compile neither.
-        inside = (
-            fenced(candidates.selectExpr(*wanted, "strips IS NULL AS enclosed", f"{near_edges} AS near_edges"))
+        return (
+            fenced(candidates)
             .selectExpr("*", f"inline(array(struct({unpacked})))")
-            .where(f"enclosed OR {is_inside(score, range(0, MAX_UNROLLED_EDGES * _LANE_BITS, _LANE_BITS))}")
-            .drop("enclosed", "near_edges", *slots)
+            .where(f"near_edges IS NULL OR {is_inside(score, range(0, MAX_UNROLLED_EDGES * _LANE_BITS, _LANE_BITS))}")
+            .drop(*_ENVELOPE, *_STRIPS, "strip_number", "near_edges", *slots)
         )
-        if not self._n_edges:
-            return inside
-        in_crowded_strips = candidates.where(f"edge_rows > 0 AND strips IS NOT NULL AND {near_edges} IS NULL")
-        undecided = in_crowded_strips.selectExpr(*wanted, f"{_strip_id(_STRIP_AT_POINT)} AS strip_id")
-        return inside.union(_inside_by_parity(fenced(undecided), self._edges, self._n_edges))
 
     def exclude(self, points: DataFrame) -> DataFrame:
         """The placed points that no area contains. Only their positions are tested, and only in outline cells."""
         covered = self.join(points.select(*_POSITION), F.expr("strips IS NOT NULL")).select(*_POSITION).distinct()
         off_inner_cells = self._index.exclude(points, F.expr(f"strips IS NULL AND {in_box(_ENVELOPE)}"))
-        return sparse_join(off_inner_cells, covered, _POSITION, "left_anti").select(*map(quoted, points.columns))
+        return sparse_join(off_inner_cells, covered, _POSITION, "left_anti").select(off_inner_cells["*"])
+
+    def _outside(self, places: DataFrame) -> DataFrame:
+        """The distinct positions in crowded strips that lie on no edge, and cross each part an even number of times."""
+        places = spread(places.distinct(), *_PLACE).selectExpr("*", _STRIP_ID)
+        if self._n_edges <= broadcast_rows(places, n_columns=_EDGE_ROW_WORDS):
+            pairs = places.join(F.broadcast(self._edges), "strip_id")
+        else:
+            pairs = sized_join(materialize(places), self._edges, "strip_id", F.struct(*_POSITION))
+        parts = pairs.groupBy(*_PLACE, "part").agg(F.expr(f"sum({ray_score(Edge(*Edge._fields))}) AS score"))
+        verdicts = parts.groupBy(*_PLACE).agg(F.expr(f"any({is_inside('score')}) AS inside"))
+        return verdicts.where("NOT inside").drop("inside")
 
 
 def points_in_areas(points: DataFrame, areas: DataFrame) -> DataFrame:
@@ -162,27 +174,3 @@ def _bands(areas: DataFrame, carry: Sequence[str]) -> DataFrame:
     strips = f"transform(sequence(first_strip, {last_strip}), strip -> {strip_edges}) AS strips"
     numbered = bands.selectExpr("*", f"{first_strip} AS first_strip", "monotonically_increasing_id() AS band_id")
     return numbered.selectExpr("*", strips)
-
-
-def _strip_id(number: str) -> str:
-    return f"struct(band_id, {number} AS number)"
-
-
-def _inside_by_parity(candidates: DataFrame, edges: DataFrame, n_edges: int) -> DataFrame:
-    """Join each candidate to the edges of its strip, and keep it if it has an odd number of crossings in any part.
-
-    Only edges that its ray meets go on to the shuffle. A serial tells repeated rows apart, but where a row goes
-    depends on its content alone, so a task that is run again cannot send it elsewhere.
-    """
-    columns = [quoted(name) for name in candidates.columns if name != "strip_id"]
-    serial = f"xxhash64({', '.join(columns)}) AS digest", "monotonically_increasing_id() AS serial"
-    candidates = candidates.selectExpr("*", *serial)
-    if n_edges <= broadcast_rows(edges, n_columns=_EDGE_ROW_WORDS):
-        pairs = candidates.join(F.broadcast(edges), "strip_id")
-    else:
-        pairs = sized_join(materialize(candidates), edges, "strip_id", F.col("serial"))
-    crossings = with_evaluated(pairs, "score", ray_score(Edge.of_struct("edge"))).where("score != 0")
-    row = [F.expr(f"first({name}) AS {name}") for name in columns]
-    by_part = crossings.repartition("digest").groupBy("digest", "serial", "part")
-    contained = by_part.agg(F.sum("score").alias("score"), *row).where(is_inside("score"))
-    return contained.groupBy("digest", "serial").agg(*row).drop("digest", "serial")
