@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # The JVM never compiles a method of more than 8,000 bytes, and decoding or encoding all columns of a shot makes
@@ -71,3 +74,11 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iter
     finally:
         for key in applied:
             spark.conf.unset(key)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run independent steps at the same time, so that the short jobs of one use the cores that another leaves idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    for step in started:
+        step.result()
