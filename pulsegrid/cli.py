@@ -107,9 +107,11 @@ OPTIONS = {
     "anonymous": {"action": "store_true", "help": "read the bucket without credentials"},
     "timeout": {"type": float, "default": TIMEOUT_SECONDS, "help": "the seconds after which a transfer ends"},
     "nan-free": {"action": "store_true", "help": "promise that no coordinate is NaN, so that footers suffice"},
+    "footers": {"action": "store_true", "help": "build from the footers of files that have coordinate columns"},
     "covering": {"action": "store_true", "help": "add a bbox column by which other tools can filter"},
 }
 
+_CATALOG_OPTIONS = ("refresh", "all-points", "footers")
 _HOST_OPTIONS = ("base-url", "endpoint", "anonymous", "timeout")
 _PUBLISHER_OPTIONS = ("extensions", "provider-name", "provider-description", "provider-roles", "provider-url")
 
@@ -255,11 +257,12 @@ def run_spacetime(spark: SparkSession, args: Namespace) -> DataFrame:
     return retrieval.select_discs(_source(spark, args, args.layout), scan(spark, schemas.PROBES, args.probes))
 
 
-@command("catalog", "bucket", "base-url", "out", "prefix", "suffix", "refresh", "all-points", *_PUBLISHER_OPTIONS)
+@command("catalog", "bucket", "base-url", "out", "prefix", "suffix", *_CATALOG_OPTIONS, *_PUBLISHER_OPTIONS)
 def run_catalog(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build or refresh the STAC catalog of a bucket's GeoParquet files."""
     files = list_objects(spark, args.bucket, args.prefix, args.suffix)
-    job = catalog.refresh_catalog if args.refresh else catalog.build_catalog
+    known = footer_statistics(files, Remote.of(spark, args.bucket)) if args.footers and not args.refresh else None
+    job = catalog.refresh_catalog if args.refresh else partial(catalog.build_catalog, statistics=known)
     points = partial(read_geoparquet, bucket=args.bucket) if args.refresh else read_geoparquet(files, args.bucket)
     edition = Edition(args.prefix, args.suffix, args.base_url.rstrip("/") + "/")
     provider = Provider(args.provider_name, args.provider_description, tuple(args.provider_roles), args.provider_url)

@@ -55,7 +55,10 @@ def copy_hosted_tiles(
     years: Iterable[int] = MISSION_YEARS,
     confirmed: bool = False,
 ) -> DataFrame:
-    """``mirror_tiles`` for the tiles that a region touches, with the index and manifest of ``prepare_hosting``."""
+    """``mirror_tiles`` for the tiles that a region touches, with the index and manifest of ``prepare_hosting``.
+
+    Copies of files that the host has since replaced stay, so read the tiles from the report's paths.
+    """
     tree = HostedTree.open(spark, host)
     manifest = fetch_table(spark, tree.remote, "manifest", MANIFEST)
     return mirror_tiles(tile_query(tree.entries, region, years), tree.remote, out_dir, confirmed, manifest=manifest)

@@ -49,6 +49,7 @@ def test_deliveries_become_a_store_an_export_and_a_catalog(run, tmp_path):
     run("geoparquet --points @store --out @bucket")
     build = "catalog --bucket @bucket --prefix data/version=1/ --base-url https://store.example --out @catalog"
     items = run(build)
+    assert sorted(map(str, run(f"{build} --footers"))) == sorted(map(str, items))
     assert sorted(item["xmin"] for item in items) == [-9, 1.5]
     assert all(item["size_bytes"] == (tmp_path / "bucket" / item["object_name"]).stat().st_size for item in items)
     (tmp_path / "bucket" / items[0]["object_name"]).touch()

@@ -112,7 +112,9 @@ def test_a_pushed_filter_finds_the_nan_that_spark_would_and_pushdown_may_be_off(
     assert tree.read(tree.index().limit(0)).collect() == []
 
 
-def test_areas_share_one_fetch_of_the_row_groups_that_any_of_them_meets(spark, site, index):
+@pytest.mark.parametrize("session", ["spark", "nothing_broadcast"])
+def test_areas_fetch_only_the_row_groups_that_any_of_them_meets(spark, site, index, request, session):
+    request.getfixturevalue(session)
     low = area("Polygon", [rectangle(0.1, 0.5, 1, 0.6)], years=[2020])
     areas = [low | {"area_id": 1}, low | {"area_id": 2}, low | {"area_id": 3, "srid": 3857}]
     areas += [area("LineString", [[0.1, 2.1], [1.5, 2.5]], area_id=4, years=[2020]), area("Point", [99, 0])]

@@ -62,7 +62,20 @@ def test_deletions_add_up_survive_a_stop_and_are_folded_in_by_compaction(spark,
     assert bag(store.read()) == bag(expected) and "Join" not in plan_of(store.read())
 
 
-def test_a_small_commit_to_a_large_index_writes_only_its_changes(spark, tmp_path):
+def test_a_commit_to_one_of_five_thousand_folders_writes_two_index_rows(spark, tmp_path):
+    keys = "smallint(id % 50) AS lon", "smallint(id div 50) AS lat", "2020S AS year"
+    rows = spark.range(5000).selectExpr("id AS shotnumber", "id AS delta_time", "1D longitude", "1D latitude", *keys)
+    store = PointStore(spark, str(tmp_path))
+    store.publish_in_one_pass(rows)
+    changed = rows.where("shotnumber = 77")
+    store.replace(changed, changed.union(changed))
+    assert [rows_written(tmp_path, "index", version) for version in (1, 2)] == [5000, 2]
+    reopened = PointStore(spark, str(tmp_path))
+    assert bag(reopened.index(), "version", "n_points") == {(1, 1): 4999, (2, 2): 1}
+    assert bag(reopened.scan_partition(lon=28, lat=1)) == bag(rows.where("shotnumber = 78"))
+
+
+def test_an_index_is_checkpointed_before_its_chain_grows_long_and_ignores_a_stopped_commit(spark, tmp_path):
     def entries(start, stop, state):
         return spark.range(start, stop).withColumn("state", F.lit(state))
 
