@@ -7,7 +7,8 @@
 
 A group of n near copies needs n links and not n squared. So the search has two passes. In the first, each node
 proposes two partners at most, which joins nearly every group. The second compares everything that is still in
-different groups, so no link that matters is lost.
+different groups, so no link that matters is lost. Pages of one template crowd a bucket without being linked; most of
+them are ruled out before that pass, by counting the shingles that nobody else has.
 """
 
 from __future__ import annotations
@@ -133,7 +134,13 @@ def _linked_roots(docs: DataFrame, nodes: DataFrame, known_links: DataFrame, sim
     likely = _confirmed(_likeliest_pairs(suspects, similarity), texts, similarity)
     roots = connected_components(likely.union(known_links))
     grouped = suspects.drop("text").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    rest = _confirmed(_remaining_pairs(materialize_as_table(grouped), similarity), texts, similarity)
+    grouped = materialize_as_table(grouped)
+    mixed = _mixed_buckets(grouped)
+    crowds = mixed.where(F.col("n_strays") > similarity.tile_nodes)
+    if not crowds.table.isEmpty():
+        grouped = materialize_as_table(_unseat_loners(grouped, suspects, crowds, similarity))
+        mixed = _mixed_buckets(grouped)
+    rest = _confirmed(_remaining_pairs(grouped, mixed, similarity), texts, similarity)
     return connected_components(rest.union(roots))
 
 
@@ -158,7 +165,42 @@ def _likeliest_pairs(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     return best.select(F.col("node").alias("a"), F.explode(F.array_compact("partners")).alias("b"))
 
 
-def _remaining_pairs(grouped: DataFrame, similarity: Similarity) -> DataFrame:
+def _mixed_buckets(grouped: DataFrame) -> Lookup:
+    """The buckets that hold more than one group: their size, their largest group and their smallest set."""
+    seats = grouped.select("root", "n_shingles", F.explode("seats.bucket").alias("bucket"))
+    fewest, largest = F.min("n_shingles").alias("n_shingles"), F.max(F.struct("n", "root"))
+    parties = seats.groupBy("bucket", "root").agg(F.count("*").alias("n"), fewest)
+    sizes = F.sum("n").alias("n_seats"), (F.sum("n") - largest["n"]).alias("n_strays")
+    mixed = parties.groupBy("bucket").agg(*sizes, largest["root"].alias("majority"), fewest.alias("fewest"))
+    return Lookup.of(mixed.where("n_strays > 0"), "bucket", "n_seats", may_broadcast=False)
+
+
+def _unseat_loners(grouped: DataFrame, suspects: DataFrame, crowds: Lookup, similarity: Similarity) -> DataFrame:
+    """Take those sets out of the crowded buckets that can surely have no link there.
+
+    A shingle that no other set of any crowd has is in no intersection. A set is a loner if all its other shingles
+    would not be enough for a link, even with the smallest set of its crowds.
+    """
+
+    def shingles(chunk: pa.RecordBatch) -> dict:
+        sets = shingle_sets(chunk["text"], similarity.shingle_words)
+        return {"set": chunk["set"].take(owners(list(map(len, sets)))), "shingle": np.concatenate(sets).view(np.int64)}
+
+    seats = crowds.join(grouped.select("node", F.explode("seats.bucket").alias("bucket")), F.col("node"))
+    members = seats.groupBy("node").agg(F.min("fewest").alias("fewest"), F.collect_set("bucket").alias("crowds"))
+    members, identity = materialize(members), F.xxhash64("node", "n_shingles", "parity", "sketch").alias("set")
+    texts = sparse_join(suspects, members.select("node"), ["node"], "left_semi").select(identity, "text")
+    holders = map_chunks(texts, shingles, "set long, shingle long").groupBy("shingle")
+    private = holders.agg(F.count("*").alias("n"), F.min("set").alias("set")).where("n = 1").groupBy("set").count()
+
+    size, percent = F.col("n_shingles"), similarity.percent
+    is_loner = (100 + percent) * (size - F.col("count")) < percent * (size + F.col("fewest"))
+    elsewhere = F.filter("seats", lambda seat: ~F.array_contains("crowds", seat["bucket"]))
+    judged = grouped.select("*", identity).join(members, "node", "left").join(private, "set", "left")
+    return judged.withColumn("seats", F.when(is_loner, elsewhere).otherwise(F.col("seats"))).select(*grouped.columns)
+
+
+def _remaining_pairs(grouped: DataFrame, mixed: Lookup, similarity: Similarity) -> DataFrame:
     """Every pair from different groups that shares a bucket and that the sketches cannot rule out.
 
     The nodes of a bucket's largest group need not meet each other. So only the strays, the nodes outside it,
@@ -176,15 +218,7 @@ def _remaining_pairs(grouped: DataFrame, similarity: Similarity) -> DataFrame:
             possible = similarity.admits(seat["n_shingles"][a] + seat["n_shingles"][b], difference)
             yield pa.record_batch({"a": seat["node"][a[possible]], "b": seat["node"][b[possible]]})
 
-    seats = grouped.select("*", F.inline("seats")).drop("seats")
-    parties = seats.groupBy("bucket", "root").agg(F.count("*").alias("n"))
-    largest = F.max(F.struct("n", "root"))
-    mixed = parties.groupBy("bucket").agg(
-        F.sum("n").alias("n_seats"), largest["root"].alias("majority"), (F.sum("n") - largest["n"]).alias("n_strays")
-    )
-    mixed = Lookup.of(mixed.where("n_strays > 0"), "bucket", "n_seats", may_broadcast=False)
-    seats = mixed.join(seats, F.col("node"))
-
+    seats = mixed.join(grouped.select("*", F.inline("seats")).drop("seats"), F.col("node"))
     own_row = F.when(F.col("root") != F.col("majority"), _slice("n_strays", similarity))
     own_column = _slice("n_seats", similarity)
     down = F.transform(_all_slices("n_strays", similarity), lambda row: F.array(row, own_column))

@@ -1,8 +1,10 @@
 from random import Random
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from pulsegrid.llm import near_duplicates
 from pulsegrid.llm.components import connected_components
 from pulsegrid.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from pulsegrid.llm.odd_sketch import OddSketcher, least_difference, set_parity, sketch_distance
@@ -35,6 +37,17 @@ def test_large_groups_chains_and_borderline_pairs_match_brute_force(spark, nothi
     assert bag(result) == bag(expected_groups(rows))
 
 
+def test_thousands_of_unlinked_pages_of_one_template_are_not_compared_in_pairs(spark):
+    # Two pages share 96 of 144 shingles. Pages 0 to 9 each have a near copy, with one word changed.
+    template = [f"t{place}" for place in range(100)]
+    pages = [template + [f"p{page}x{place}" for place in range(24)] for page in range(3000)]
+    rows = [*enumerate(map(" ".join, pages)), *((-n - 1, " ".join([*pages[n][:-1], "new"])) for n in range(10))]
+    with mock.patch.object(near_duplicates, "_tiles", wraps=near_duplicates._tiles) as tiles:
+        groups = near_duplicate_groups(documents(spark, rows))
+    assert bag(groups.where("NOT kept").select("doc_id", "component_id")) == bag((n, -n - 1) for n in range(10))
+    assert tiles.call_args.args[0].count() < 2 * len(pages)
+
+
 def test_repeated_rows_shared_ids_and_missing_ids(spark):
     rows = [(1, "same"), (1, "same"), (2, "same"), (None, "same"), (3, "left"), (5, "left"), (5, "right"), (4, "right")]
     docs = documents(spark, [*rows, (6, None), (7, None)])
