@@ -83,6 +83,7 @@ class PolygonIndex:
         """Pair each point with every area that contains it and meets the condition.
 
         If there are crowded strips, a first pass over the positions settles those, so the points must not be a stream.
+        Filter the points first: a filter on the pairs doesn't reach their scan.
         """
         in_envelope = F.expr(in_box(_ENVELOPE))
         candidates = self._index.join(points, in_envelope if condition is None else in_envelope & condition)

@@ -29,7 +29,7 @@ from pulsegrid.sources.remote import Remote
 from pulsegrid.sources.row_groups import ROWS_PER_TASK, RangedParquet, RowGroupScan, Zone, zone_maps
 from pulsegrid.sources.tables import MAX_PATHS_PER_READ
 from pulsegrid.sources.tree import keyed_schema, with_tile_extent
-from pulsegrid.staging import collect_bounded, fenced, materialize_as_table
+from pulsegrid.staging import fenced, materialize_as_table
 
 PUSHDOWN_SETTING = "spark.sql.python.filterPushdown.enabled"
 
@@ -99,13 +99,19 @@ def scan_hosted(
     The columns named in ``keys`` come from the file's entry. Unless the session has decided otherwise, this allows it
     to push filters to Python data sources. Only the ``condition`` is pushed, and no filter that is added later: Spark
     4.1 keeps one set of pushed filters per loaded source, and would apply it to every query of the result.
+
+    More files than the driver can plan partitions for are read from a table of their row groups, without pushdown.
     """
     spark = files.sparkSession
     if spark.conf.get(PUSHDOWN_SETTING, None) is None:
         spark.conf.set(PUSHDOWN_SETTING, "true")
-    entries = collect_bounded(files.select("dir", "size_bytes", "n_points", *keys), MAX_PATHS_PER_READ, "files to read")
-    described = [[*entry[:3], dict(zip(keys, entry[3:]))] for entry in dict.fromkeys(entries)]
-    rows = spark.read.format(_register(spark, remote)).schema(schema).option("files", json.dumps(described)).load()
+    files = files.select("dir", "size_bytes", "n_points", *keys)
+    entries = files.limit(MAX_PATHS_PER_READ + 1).collect()
+    if len(entries) > MAX_PATHS_PER_READ:
+        rows = RowGroupScan(zone_maps(files.distinct(), remote), remote, schema, keys).read()
+    else:
+        described = [[*entry[:3], dict(zip(keys, entry[3:]))] for entry in dict.fromkeys(entries)]
+        rows = spark.read.format(_register(spark, remote)).schema(schema).option("files", json.dumps(described)).load()
     return fenced(rows if condition is None else rows.where(condition))
 
 

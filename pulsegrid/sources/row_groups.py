@@ -99,7 +99,8 @@ class RangedParquet:
         chunks = (self.footer.row_group(group).column(self._leaves[path]) for path in leaves)
         pieces = {start: self._remote.read(self._name, start, stop) for start, stop in _merged(map(_extent, chunks))}
         try:
-            file = pq.ParquetFile(_FetchedParts(pieces, self.size), metadata=self.footer, pre_buffer=False)
+            fetched = _FetchedParts(pieces, self.size)
+            file = pq.ParquetFile(fetched, metadata=self.footer, pre_buffer=False, page_checksum_verification=True)
             yield from file.iter_batches(row_groups=[group], columns=leaves, use_threads=False)
         except (OSError, pa.ArrowInvalid) as error:
             raise DamagedFile(f"Row group {group} of {self._name} is broken: {error}") from error

@@ -15,7 +15,7 @@ MAX_PATHS_PER_READ = 2_000_000
 def scan(spark: SparkSession, schema: StructType | str, *paths: str, base_path: str | None = None) -> DataFrame:
     """Read Parquet files or ``key=value`` folder trees, with the types and column order that are declared."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    reader = spark.read.schema(schema)
+    reader = spark.read.schema(schema).option("parquet.page.verify-checksum.enabled", True)
     if base_path and paths:
         reader = reader.option("basePath", base_path)
     # By default Spark lists every folder in a task of its own, which costs more than the listing itself.

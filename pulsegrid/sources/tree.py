@@ -19,7 +19,6 @@ from pulsegrid.sources.listing import list_objects
 from pulsegrid.sources.remote import Remote
 from pulsegrid.sources.row_groups import RowGroupScan, zone_maps
 from pulsegrid.sources.tables import MAX_PATHS_PER_READ, scan
-from pulsegrid.staging import collect_bounded
 
 
 class TileTree:
@@ -65,13 +64,17 @@ class TileTree:
         """The rows of some index entries, by default of all usable ones, with their folder keys.
 
         Spark's reader takes the files that lie directly in their three key folders. It would skip or refuse
-        hidden names, pattern characters and further folders, so tasks read such files through Arrow.
+        hidden names, pattern characters and further folders, so tasks read such files through Arrow. They also
+        read a selection of more files than Spark's reader can keep track of.
         """
         spark, root = self.dataset.spark, self._remote.base.uri
         entries = (self.index() if entries is None else entries.where("status = 'ok'")).select("dir", *TILE_KEYS)
         name = F.regexp_extract("dir", r"/([A-Za-z0-9][\w.=-]*)$", 1)
         plain = F.col("dir") == F.concat_ws("/", F.lit(""), folder_name(TILE_KEYS), name)
-        files = dict(collect_bounded(entries.select("dir", plain), MAX_PATHS_PER_READ, "files in one read"))
+        named = entries.select("dir", plain).limit(MAX_PATHS_PER_READ + 1).collect()
+        if len(named) > MAX_PATHS_PER_READ:
+            return self._read_in_tasks(entries.distinct())
+        files = dict(named)
         rows = scan(spark, self._schema, *sorted(root + path for path in files if files[path]), base_path=root)
         return rows if all(files.values()) else rows.union(self._read_in_tasks(entries.where(~plain).distinct()))
 

@@ -109,6 +109,8 @@ def test_a_pushed_filter_finds_the_nan_that_spark_would_and_pushdown_may_be_off(
         assert bag(tree.read(), "rh95") == {(21,): 1}
     finally:
         spark.conf.unset(PUSHDOWN_SETTING)
+    with mock.patch("pulsegrid.sources.hosted.MAX_PATHS_PER_READ", 0):
+        assert bag(tree.read(), "rh95") == {(21,): 1}
     assert tree.read(tree.index().limit(0)).collect() == []
 
 

@@ -58,6 +58,17 @@ def test_a_store_gives_back_its_rows_and_types_after_a_stop_and_a_rerun(shots, t
     assert store.scan_partition(lon=100).collect() == []
 
 
+def test_a_flipped_bit_in_a_stored_page_fails_the_read(shots, tmp_path):
+    store = publish.publish_tiled_store(shots, str(tmp_path))
+    (file,) = tmp_path.glob("data/version=1/lon=0/*/*/*")
+    chunk, content = pq.read_metadata(file).row_group(0).column(0), bytearray(file.read_bytes())
+    # The file is corrupted on purpose.
+    content[chunk.data_page_offset + chunk.total_compressed_size - 1] ^= 1
+    file.write_bytes(content)
+    with pytest.raises(Exception, match="CRC checksum"):
+        store.read().collect()
+
+
 def test_the_slower_of_two_writers_fails(spark, tmp_path):
     dataset = Dataset(spark, str(tmp_path))
     with pytest.raises(RuntimeError, match="Another job"), dataset.new_version("slow"), dataset.new_version("fast"):

@@ -60,6 +60,8 @@ def test_a_tree_is_indexed_once_and_never_changed(spark, tree, tmp_path):
     assert bag(tree.index().where("lon = 5"), "n_points", "xmin", "xmax") == {(2, 5, 10): 1, (0, 5, 10): 1}
     usable = [row for name, rows in FILES.items() if "year=" in name for row in rows]
     assert bag(tree.read()) == bag(table(spark, "shots", usable))
+    with mock.patch("pulsegrid.sources.tree.MAX_PATHS_PER_READ", 3):
+        assert bag(tree.read()) == bag(table(spark, "shots", usable))
 
     reopened = TileTree(spark, str(tmp_path / "tree"), str(tmp_path / "index"))
     assert reopened.index().count() == 7 and reopened.dataset.latest() == 1
