@@ -60,16 +60,20 @@ class ParetoSampling:
 
 @dataclass(frozen=True)
 class Mix:
-    """The plan of a mix: for each source its target, its whole copies, and the rank at which its sample ends."""
+    """The plan of a mix: for each source its target, its whole copies, and the rank at which its sample ends.
+
+    Of the ``n_tied`` rows that have this last rank, the sample takes ``n_drawn``. ``splits_ties`` says whether any
+    source leaves some out, which takes rows that share an id or have none.
+    """
 
     sources: Lookup
     sampling: ParetoSampling
+    splits_ties: bool
 
     def allocate(self, sizes: DataFrame) -> DataFrame:
         """Add ``source_size``, ``target``, ``inclusion``, ``copies`` and ``taken`` words to ``document_sizes``."""
-        drawn = F.coalesce(self.sampling.rank <= F.col("last_rank"), F.lit(False))
-        copies = F.when(F.col("size") > 0, F.col("whole_copies") + drawn.cast("int")).otherwise(0)
-        return self.sources.join(sizes, F.col("doc_id")).select(
+        copies = F.when(F.col("size") > 0, F.col("whole_copies") + F.col("drawn").cast("int")).otherwise(0)
+        return self._with_drawn(sizes).select(
             *sizes.columns,
             "source_size",
             "target",
@@ -83,6 +87,22 @@ class Mix:
         allocated = self.allocate(docs.select(*_sized(), F.struct("*").alias("row")))
         return allocated.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
+    def _with_drawn(self, sizes: DataFrame) -> DataFrame:
+        """Only the rows of a split tie are shuffled. They are numbered in ranges, as there may be any number of them.
+
+        Each source's numbers follow each other, so their remainders by ``n_tied`` are all different.
+        """
+        rank = self.sampling.rank
+        rows = self.sources.join(sizes, F.col("doc_id"))
+        rows = rows.withColumn("drawn", F.coalesce(rank <= F.col("last_rank"), F.lit(False)))
+        if not self.splits_ties:
+            return rows
+        is_split = F.coalesce(F.expr("n_drawn < n_tied AND size > 0") & (rank == F.col("last_rank")), F.lit(False))
+        lots = {"lot": F.xxhash64(F.struct(*sizes.columns).cast("string")), "seat": F.monotonically_increasing_id()}
+        tied = materialize_as_table(rows.where(is_split).withColumns(lots))
+        tied = with_totals_before(tied, ["source", *lots], number=F.lit(1))
+        return rows.where(~is_split).union(tied.select(*rows.columns[:-1], F.expr("number % n_tied < n_drawn")))
+
 
 def document_sizes(docs: DataFrame) -> DataFrame:
     """A stored table of ``doc_id``, ``source`` and ``size`` in words, so that planning reads the texts once.
@@ -111,8 +131,9 @@ def plan_mix(
 
     No target exceeds ``max_copies`` times its source's words; the excess goes to the others by weight. Null is
     a source of its own, and a source without a positive weight gets nothing. A document without words is never
-    taken. Rows that tie in rank, as repeated rows and equally long rows without an id do, all count and are
-    taken together. The result depends on the seed alone, not on the partitioning. No rows give an empty plan.
+    taken. Rows that tie in rank, as repeated rows and equally long rows without an id do, count one by one: a
+    sample that ends among them takes just as many as it needs, chosen by a hash of their content. The result
+    depends on the seed alone, not on the partitioning. No rows give an empty plan.
     """
     sources = sizes.groupBy("source").agg(
         F.count("*").alias("n_documents"),
@@ -130,7 +151,8 @@ def plan_mix(
     quotas = Lookup.of(quotas, "source", "n_documents")
     ends = _sample_ends(quotas.join(sizes.where("size > 0"), F.col("doc_id")), sampling)
     plan = quotas.table.join(ends, F.col("source").eqNullSafe(F.col("sampled")), "left").drop("sampled")
-    return Mix(Lookup.of(plan, "source", "n_documents"), sampling)
+    plan = Lookup.of(plan, "source", "n_documents")
+    return Mix(plan, sampling, splits_ties=not plan.table.where("n_drawn < n_tied").isEmpty())
 
 
 def _sized() -> list[Column]:
@@ -158,7 +180,7 @@ def _with_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFra
 
 
 def _sample_ends(rows: DataFrame, sampling: ParetoSampling) -> DataFrame:
-    """For each ``sampled`` source, the ``last_rank`` that brings its sample nearest to its quota."""
+    """For each ``sampled`` source, the ``last_rank`` and the share of its rows that come nearest to the quota."""
     rank_bin = F.floor(sampling.rank * F.ceil(F.sqrt("n_documents")))
     ranked = rows.where(sampling.inclusion > 0).select(
         F.struct("source", rank_bin.alias("number")).alias("bin"),
@@ -181,7 +203,10 @@ def _sample_ends(rows: DataFrame, sampling: ParetoSampling) -> DataFrame:
     final_bins = bins.where("room > 0 AND (room <= amount OR is_last)").select("bin", "n_documents", "room", "below")
 
     contested = Lookup.of(final_bins, "bin", "n_documents").join(ranked, F.col("rank"))
-    ties = contested.groupBy("bin", "room", "below", "rank").agg(F.sum("amount").alias("amount"))
-    middle = F.sum("amount").over(Window.partitionBy("bin").orderBy("rank")) - F.col("amount") / 2
-    reach = ties.select("bin", F.when(middle <= F.col("room"), F.col("rank")).otherwise(F.col("below")).alias("rank"))
-    return reach.groupBy("bin").agg(F.max("rank").alias("last_rank")).selectExpr("bin.source AS sampled", "last_rank")
+    ties = contested.groupBy("bin", "room", "below", "rank")
+    ties = ties.agg(F.sum("amount").alias("amount"), F.count("*").alias("n_tied"))
+    room = F.col("room") - F.sum("amount").over(Window.partitionBy("bin").orderBy("rank")) + F.col("amount")
+    ties = ties.withColumn("n_drawn", F.least(F.floor(room * F.col("n_tied") / F.col("amount") + 0.5), "n_tied"))
+    end = F.when(F.col("n_drawn") > 0, F.struct(F.col("rank").alias("last_rank"), "n_tied", "n_drawn"))
+    end = end.otherwise(F.expr("struct(below AS last_rank, 0L AS n_tied, 0L AS n_drawn)"))
+    return ties.groupBy("bin").agg(F.max(end).alias("last")).selectExpr("bin.source AS sampled", "last.*")

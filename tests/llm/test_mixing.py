@@ -58,6 +58,23 @@ def test_a_hot_source_and_odd_rows_give_the_same_mix_however_they_are_dealt(spar
     assert bag(mixed.select("doc_id")) == bag((row.doc_id,) for row in result for _ in range(row.copies))
 
 
+def test_a_sample_that_ends_among_tied_rows_takes_just_as_many_as_it_needs(spark):
+    rows = [(1, "one and the same", "a")] * 400 + [(None, f"no id {i}", None) for i in range(101)]
+    rows += [(None, None, None), *((10 + i, "w " * (1 + i % 5), "b") for i in range(50))]
+    weights = spark.createDataFrame([("a", 1600.0), (None, 303.0), ("b", 150.0)], "source string, weight double")
+
+    def mixed(docs) -> Counter:
+        result = plan_mix(document_sizes(docs), weights, budget=1.3, max_copies=2).apply(docs)
+        assert result.columns == docs.columns
+        return bag(result.select("text", "source"))
+
+    copies = mixed(documents(spark, rows))
+    assert copies["one and the same", "a"] == 520
+    assert Counter(n for (_, source), n in copies.items() if source is None) == {1: 71, 2: 30}
+    assert abs(sum(n * len(words_of(text)) for (text, source), n in copies.items() if source == "b") - 195) <= 2.5
+    assert mixed(documents(spark, reversed(rows), partitions=7)) == copies
+
+
 def test_a_sample_of_fixed_count_follows_unequal_probabilities(spark):
     rows = [(i, "w " * (1, 2, 4)[i % 3], "web") for i in range(6000)] + [(-1, "left out", "unweighted")]
     sizes = document_sizes(documents(spark, rows))
