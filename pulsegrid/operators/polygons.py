@@ -37,6 +37,9 @@ MAX_UNROLLED_EDGES = 8
 _LANE_BITS = 4
 _EDGE_ROW_WORDS = 9
 
+# What fills the places of a strip with fewer edges. It lies west of the globe, where no ray meets it.
+_NO_EDGE = dict.fromkeys(Edge._fields, "-360D") | {"lane": "0"}
+
 _ENVELOPE = Box.of_columns("area_")
 _STRIPS = ("band_id", "strip_height", "first_strip", "strips", "edge_rows")
 _STRIP_AT_POINT = "int(floor(latitude / strip_height) - first_strip)"
@@ -93,17 +96,7 @@ class PolygonIndex:
         if self._n_edges:
             undecided = candidates.where("edge_rows > 0 AND strip_number IS NOT NULL").select(*_PLACE)
             candidates = sparse_join(candidates, self._outside(undecided), _PLACE, "left_anti").select(candidates["*"])
-
-        slots = [f"edge_{n}" for n in range(MAX_UNROLLED_EDGES)]
-        score = " + ".join(f"shiftleft({ray_score(Edge.of_struct(slot))}, coalesce({slot}.lane, 0))" for slot in slots)
-        unpacked = ", ".join(f"get(near_edges, {n}) AS {slot}" for n, slot in enumerate(slots))
-        # The long test must stay out of the join's generated code, or the JVM would compile neither.
-        return (
-            fenced(candidates)
-            .selectExpr("*", f"inline(array(struct({unpacked})))")
-            .where(f"near_edges IS NULL OR {is_inside(score, range(0, MAX_UNROLLED_EDGES * _LANE_BITS, _LANE_BITS))}")
-            .drop(*_ENVELOPE, *_STRIPS, "strip_number", "near_edges", *slots)
-        )
+        return _within_near_edges(candidates.drop(*_ENVELOPE, *_STRIPS, "strip_number"))
 
     def exclude(self, points: DataFrame) -> DataFrame:
         """The placed points that no area contains. Only their positions are tested, and only in outline cells."""
@@ -147,6 +140,27 @@ def clip_polygon(points: DataFrame, region: Region) -> DataFrame:
     return inside.drop("area_id").toDF(*points.columns)
 
 
+def _within_near_edges(candidates: DataFrame) -> DataFrame:
+    """The candidates that their ``near_edges`` enclose, and those that need no test and have null there.
+
+    The JVM compiles no method of over 8,000 bytes. So fences part the join, the unpacking of the edges into columns
+    that need no null checks, and each half of the test.
+    """
+    slots = [{field: f"edge_{n}_{field}" for field in _NO_EDGE} for n in range(MAX_UNROLLED_EDGES)]
+    unpacked = [
+        f"coalesce(get(near_edges, {n}).{field}, {_NO_EDGE[field]}) AS {name}"
+        for n, slot in enumerate(slots)
+        for field, name in slot.items()
+    ]
+    scores = [f"shiftleft({ray_score(Edge(*map(slot.get, Edge._fields)))}, {slot['lane']})" for slot in slots]
+    first, second = " + ".join(scores[: len(scores) // 2]), " + ".join(scores[len(scores) // 2 :])
+    lanes = range(0, MAX_UNROLLED_EDGES * _LANE_BITS, _LANE_BITS)
+    rows = fenced(candidates).selectExpr("* EXCEPT (near_edges)", "near_edges IS NULL AS near_no_edge", *unpacked)
+    rows = fenced(rows).selectExpr("*", f"{first} AS edge_score")
+    inside = fenced(rows).where(f"near_no_edge OR {is_inside(f'edge_score + {second}', lanes)}")
+    return inside.drop("near_no_edge", "edge_score", *(name for slot in slots for name in slot.values()))
+
+
 def _bands(areas: DataFrame, carry: Sequence[str]) -> DataFrame:
     """One row per area and row of cells: the edges that reach it as ``band``, and those of each of its ``strips``.
 

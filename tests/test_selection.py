@@ -191,6 +191,14 @@ def test_shots_are_not_shuffled_for_a_small_index(spark, small_dir, query):
     assert not re.search(r"\bExchange|lambda", plan_of(query(spark, small_dir)))
 
 
+def test_every_step_that_a_shot_takes_through_the_polygon_join_is_short_enough_to_compile(spark, small_dir, capsys):
+    pairs = joins.points_in_areas(spark, small_dir)
+    assert pairs.collect()
+    pairs.explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)]
+    assert 0 < min(sizes) and max(sizes) <= 8000
+
+
 def test_a_multipolygon_of_a_hundred_thousand_vertices_matches_exact_arithmetic(spark):
     generator, unit = np.random.default_rng(7), 2.0**-16
 
