@@ -10,13 +10,14 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any, NamedTuple, TypeVar
 
 import pyarrow.fs as pafs
 from pyspark.sql import SparkSession
 
+from pulsegrid.sources.connections import KeepAliveOpener
 from pulsegrid.sources.filesystem import Location, S3Access
 
 TIMEOUT_SECONDS = 500.0
@@ -27,6 +28,7 @@ Opener = Callable[..., Any]
 
 _Result = TypeVar("_Result")
 _WEB_ADDRESS = re.compile("https?://")
+_CONTENT_RANGE = re.compile(r"bytes (?P<first>\d+)-\d*/?(?P<size>\d+)?")
 _READ_BYTES = 2**20
 _LASTING_ERRORS = {401: PermissionError, 403: PermissionError, 404: FileNotFoundError, 410: FileNotFoundError}
 
@@ -34,7 +36,7 @@ _LASTING_ERRORS = {401: PermissionError, 403: PermissionError, 404: FileNotFound
 class FileState(NamedTuple):
     """A file's length, and a ``tag`` that changes with its content, if the host gives one."""
 
-    size: int
+    size: int | None
     tag: str | None
 
 
@@ -50,7 +52,7 @@ class Remote:
     timeout: float = TIMEOUT_SECONDS
     attempts: int = 3
     first_pause: float = 1.0
-    opener: Opener = urllib.request.urlopen
+    opener: Opener = field(default_factory=KeepAliveOpener, compare=False)
 
     @classmethod
     def of(cls, spark: SparkSession, base_url: str, s3: S3Access | None = None, **options: Any) -> Remote:
@@ -64,7 +66,11 @@ class Remote:
 
     def read(self, name: str, start: int, stop: int) -> bytes:
         """Exactly the bytes from ``start`` up to ``stop``."""
-        return self._persist(self._read_once, name, start, stop) if start < stop else b""
+        return self.read_with_state(name, start, stop)[0] if start < stop else b""
+
+    def read_with_state(self, name: str, start: int, stop: int) -> tuple[bytes, FileState]:
+        """Some bytes, and what the same answer tells of the file that they are from. It costs no further request."""
+        return self._persist(self._read_once, name, start, stop)
 
     def _persist(self, request: Callable[..., _Result], name: str, *arguments: int) -> _Result:
         name = name.removeprefix("/")
@@ -82,40 +88,43 @@ class Remote:
         try:
             return request(name, *arguments)
         except urllib.error.HTTPError as error:
+            error.close()
             raise _LASTING_ERRORS.get(error.code, OSError)(f"{self.base.uri}/{name}: {error}") from error
         except (OSError, http.client.HTTPException) as error:
             raise _kind_of(error)(f"{self.base.uri}/{name}: {error}") from error
 
-    def _read_once(self, name: str, start: int, stop: int) -> bytes:
+    def _read_once(self, name: str, start: int, stop: int) -> tuple[bytes, FileState]:
         if is_web_address(self.base.uri):
-            content = self._download(name, start, stop)
+            content, state = self._download(name, start, stop)
         else:
             files, root = self._files
             with files.open_input_file(f"{root}/{name}") as file:
-                content = file.read_at(stop - start, start)
+                content, tag = file.read_at(stop - start, start), file.metadata().get("ETag")
+                state = FileState(file.size(), tag and tag.decode())
         if len(content) != stop - start:
             raise OSError(f"Got {len(content)} of the {stop - start} bytes from offset {start}.")
-        return content
+        return content, state
 
-    def _download(self, name: str, start: int, stop: int) -> bytes:
+    def _download(self, name: str, start: int, stop: int) -> tuple[bytes, FileState]:
         """A site that ignores ranges sends the whole file, whose start is then passed over."""
         deadline, pieces = time.monotonic() + self.timeout, []
         with self._send(name, "GET", Range=f"bytes={start}-{stop - 1}") as response:
-            first = re.match(r"bytes (\d+)-", response.headers.get("Content-Range", ""))
-            position = int(first[1]) if first else 0
+            headers = response.headers
+            sent = _CONTENT_RANGE.match(headers.get("Content-Range", ""))
+            position, size = (int(sent["first"]), sent["size"]) if sent else (0, headers.get("Content-Length"))
             while position < stop and (piece := response.read1(min(_READ_BYTES, stop - position))):
                 if time.monotonic() > deadline:
                     raise TimeoutError(f"The transfer took more than {self.timeout} seconds.")
                 pieces.append(piece[max(start - position, 0) :])
                 position += len(piece)
-        return b"".join(pieces)
+        return b"".join(pieces), FileState(size and int(size), _tag_of(headers))
 
     def _web_state(self, name: str) -> FileState:
         with self._send(name, "HEAD") as response:
             headers = response.headers
         if headers.get("Content-Length") is None:
             raise OSError("The site doesn't state the file's length.")
-        return FileState(int(headers["Content-Length"]), headers.get("ETag") or headers.get("Last-Modified"))
+        return FileState(int(headers["Content-Length"]), _tag_of(headers))
 
     def _file_state(self, name: str) -> FileState:
         files, root = self._files
@@ -143,6 +152,10 @@ def is_web_address(url: str) -> bool:
     return bool(_WEB_ADDRESS.match(url))
 
 
+def _tag_of(headers: http.client.HTTPMessage) -> str | None:
+    return headers.get("ETag") or headers.get("Last-Modified")
+
+
 def _kind_of(error: Exception) -> type[OSError]:
     """Arrow's S3 client tells a timeout only by its message, and ``urllib`` wraps the errors of a connection."""
     cause = error.reason if isinstance(error, urllib.error.URLError) else error

@@ -11,6 +11,7 @@ import io
 import json
 import math
 import re
+import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import chain
 from typing import Any, NamedTuple
@@ -32,6 +33,7 @@ ROWS_PER_TASK = 4_000_000
 
 _MAGIC = b"PAR1"
 _TAIL_BYTES = 8
+_GROUP = ("dir", "size_bytes", "footer_crc", "row_group", "n_rows")
 
 # Most writers leave NaN out of their statistics. These order it above all numbers, so that it shows in the maximum.
 _WRITERS_THAT_SHOW_NAN = re.compile(r"parquet-mr version 1\.1[0-6]\.")
@@ -41,6 +43,10 @@ class DamagedFile(ValueError):
     """The bytes have arrived, but are not whole Parquet."""
 
 
+class ChangedFile(OSError):
+    """The host has replaced a file while a job was reading it."""
+
+
 class Zone(NamedTuple):
     """The range of a column's numbers in a row group, and what else the column may hold there."""
 
@@ -51,16 +57,22 @@ class Zone(NamedTuple):
 
 
 class RangedParquet:
-    """One Parquet file of a remote. Opening it fetches the footer and nothing else."""
+    """One Parquet file of a remote. Opening it fetches the footer and nothing else.
+
+    All its parts come from one edition of the file: a part with another length or tag raises ``ChangedFile``.
+    """
 
     def __init__(self, remote: Remote, name: str, size: int | None = None):
         self._remote, self._name = remote, name
         self.size = remote.state(name).size if size is None else size
-        tail = remote.read(name, max(self.size - _TAIL_BYTES, 0), self.size)
+        if self.size < _TAIL_BYTES:
+            raise DamagedFile(f"{name} is too short for a Parquet footer.")
+        tail, self._state = remote.read_with_state(name, self.size - _TAIL_BYTES, self.size)
         start = self.size - _TAIL_BYTES - int.from_bytes(tail[:4], "little")
-        if not tail.endswith(_MAGIC) or start < len(_MAGIC):
+        if not tail.endswith(_MAGIC) or not len(_MAGIC) <= start < self.size - _TAIL_BYTES:
             raise DamagedFile(f"{name} doesn't end in a Parquet footer.")
-        footer = remote.read(name, start, self.size - _TAIL_BYTES)
+        footer = self._fetch((start, self.size - _TAIL_BYTES))
+        self.footer_crc = zlib.crc32(footer)
         try:
             self.footer = pq.read_metadata(pa.BufferReader(_MAGIC + footer + tail))
         except (OSError, pa.ArrowInvalid) as error:
@@ -95,9 +107,10 @@ class RangedParquet:
             yield batch.select(schema.names).cast(schema)
 
     def _decode(self, group: int, leaves: list[str]) -> Iterator[pa.RecordBatch]:
-        """Column chunks that follow each other are fetched in one request."""
+        """Column chunks that follow each other are fetched in one request, and the requests go out together."""
         chunks = (self.footer.row_group(group).column(self._leaves[path]) for path in leaves)
-        pieces = {start: self._remote.read(self._name, start, stop) for start, stop in _merged(map(_extent, chunks))}
+        extents = _merged(map(_extent, chunks))
+        pieces = {start: content for (start, _), content in zip(extents, concurrently(self._fetch, extents))}
         try:
             fetched = _FetchedParts(pieces, self.size)
             file = pq.ParquetFile(fetched, metadata=self.footer, pre_buffer=False, page_checksum_verification=True)
@@ -105,6 +118,12 @@ class RangedParquet:
         except (OSError, pa.ArrowInvalid) as error:
             raise DamagedFile(f"Row group {group} of {self._name} is broken: {error}") from error
 
+    def _fetch(self, extent: tuple[int, int]) -> bytes:
+        content, state = self._remote.read_with_state(self._name, *extent)
+        if any(None not in told and told[0] != told[1] for told in zip(state, self._state)):
+            raise ChangedFile(f"{self._name} was replaced during the read.")
+        return content
+
     def _rules_out_nan(self, column: str) -> bool:
         vouched = json.loads((self.footer.metadata or {}).get(NAN_FREE_KEY.encode(), "[]"))
         return column in vouched or bool(_WRITERS_THAT_SHOW_NAN.match(self.footer.created_by or ""))
@@ -115,10 +134,12 @@ def zone_maps(files: DataFrame, remote: Remote, columns: StructType = StructType
 
     A file without row groups has one row, with a null ``row_group`` and 0 rows. A damaged file fails the job,
     unless ``strict`` is off; then it has such a row with null ``n_rows``. A failed fetch always fails the job.
+    By the ``footer_crc``, a later read knows whether the row groups are still the ones described here.
     """
     files = files if "size_bytes" in files.columns else files.withColumn("size_bytes", F.lit(None).cast("long"))
     zones = [(f"zone_{f.name}", _zone_type(f.type)) for f in to_arrow_schema(columns)]
-    schema = pa.schema([*to_arrow_schema(files.schema), ("row_group", pa.int32()), ("n_rows", pa.int64()), *zones])
+    group_fields = ("row_group", pa.int32()), ("n_rows", pa.int64()), ("footer_crc", pa.int64())
+    schema = pa.schema([*to_arrow_schema(files.schema), *group_fields, *zones])
     names = columns.names
 
     def groups_of(entry: dict) -> list[dict]:
@@ -130,7 +151,8 @@ def zone_maps(files: DataFrame, remote: Remote, columns: StructType = StructType
             return [entry]
         return [
             entry
-            | {"size_bytes": file.size, "row_group": group, "n_rows": file.footer.row_group(group).num_rows}
+            | {"size_bytes": file.size, "footer_crc": file.footer_crc}
+            | {"row_group": group, "n_rows": file.footer.row_group(group).num_rows}
             | {f"zone_{name}": file.zone(group, name) for name in names}
             for group in file.groups
         ] or [entry | {"n_rows": 0}]
@@ -150,7 +172,7 @@ class RowGroupScan:
     """
 
     def __init__(self, groups: DataFrame, remote: Remote, schema: StructType, keys: Sequence[str] = ()):
-        groups = groups.where("n_rows > 0").select(*dict.fromkeys(["dir", "size_bytes", "row_group", "n_rows", *keys]))
+        groups = groups.where("n_rows > 0").select(*dict.fromkeys([*_GROUP, *keys]))
         self._groups, seen = materialize_as_table_with(groups, n_rows=F.sum("n_rows"))
         self._remote, self._keys = remote, list(keys)
         self.schema, self.n_rows = schema, seen["n_rows"] or 0
@@ -172,11 +194,16 @@ def dealt_by_rows(groups: DataFrame, n_rows: int) -> DataFrame:
 
 
 def opened(remote: Remote, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[RangedParquet, dict]]:
-    """Each row group with its file, whose footer is fetched once for a run of its groups."""
+    """Each row group with its file, whose footer is fetched once for a run of its groups.
+
+    The groups were chosen by an earlier footer. If the file has another by now, that choice could lose rows.
+    """
     name = file = None
     for group in chain.from_iterable(batch.to_pylist() for batch in batches):
         if group["dir"] != name:
             name, file = group["dir"], RangedParquet(remote, group["dir"], group["size_bytes"])
+        if file.footer_crc != group["footer_crc"]:
+            raise ChangedFile(f"{name} was replaced after its row groups were chosen; run the job again.")
         yield file, group
 
 

@@ -46,7 +46,7 @@ class Site:
                 raise urllib.error.HTTPError(request.full_url, fault, "Refused", None, None)
             if self.honours_ranges:
                 content = content[first : last + (fault != "short")]
-                headers = {"Content-Range": f"bytes {first}-{last}/{headers['Content-Length']}"}
+                headers["Content-Range"] = f"bytes {first}-{last}/{headers.pop('Content-Length')}"
         response = io.BytesIO(content)
         response.headers = headers
         return response

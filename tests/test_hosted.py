@@ -1,11 +1,13 @@
 """Hosted files queried in place: the same rows as local copies give, and not a byte more fetched than is needed."""
 
 import math
+import os
 from functools import partial
 from itertools import count
 from pathlib import Path
 from unittest import mock
 
+import pyarrow as pa
 import pyarrow.fs as pafs
 import pyarrow.parquet as pq
 import pytest
@@ -17,7 +19,7 @@ from pulsegrid.region import Region
 from pulsegrid.sources.filesystem import Location, S3Access
 from pulsegrid.sources.hosted import PUSHDOWN_SETTING, HostedTree
 from pulsegrid.sources.remote import Remote
-from pulsegrid.sources.row_groups import ROWS_PER_TASK
+from pulsegrid.sources.row_groups import ROWS_PER_TASK, ChangedFile, RangedParquet
 from tests.hosts import Site
 from tests.rows import area, bag, parquet_bytes, rectangle, shot, table
 
@@ -133,6 +135,26 @@ def test_a_selected_file_that_cannot_be_read_is_an_error(spark, site, index, dam
         query_hosted_files(site.remote(), broken, table(spark, "areas", [area("Point", [51, 1])])).collect()
 
 
+def test_a_file_that_is_replaced_by_one_as_long_gives_an_error_and_no_mixed_rows(spark, site, index):
+    def edition(latitudes: list[float]) -> bytes:
+        rows, file = pa.table({"longitude": [1.0, 1.0], "latitude": latitudes}), pa.BufferOutputStream()
+        pq.write_table(rows, file, row_group_size=1, compression="none")
+        return file.getvalue().to_pybytes()
+
+    old, new = edition([1.0, 4.0]), edition([4.0, 1.0])
+    assert len(old) == len(new)
+    site.put(WANTED, old)
+    os.utime(site.folder / WANTED, (0, 0))
+    areas = table(spark, "areas", [area("Point", [1, 1], years=[2020])])
+    opened, planned = RangedParquet(site.remote(), WANTED), query_hosted_files(site.remote(), index, areas, ["rh95"])
+
+    site.put(WANTED, new)
+    with pytest.raises(ChangedFile, match="during the read"):
+        list(opened.read(0, pa.schema({"latitude": pa.float64()})))
+    with pytest.raises(Exception, match="after its row groups were chosen"):
+        planned.collect()
+
+
 def test_a_read_gives_all_its_bytes_or_fails_after_its_attempts(tmp_path):
     site = Site(tmp_path / "site", {("a", 1): "short", ("a", 2): 503, ("a", 3): "timeout", ("a", 4): 403})
     site.put("a", b"0123456789")
