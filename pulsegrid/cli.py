@@ -194,6 +194,14 @@ def run_tidy(spark: SparkSession, args: Namespace) -> DataFrame:
     return maintenance.retired_folders(store)
 
 
+@command("reindex", "store", "layout")
+def run_reindex(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rebuild a store's index from its rows, without writing any of them again."""
+    store = PointStore(spark, args.store, args.layout)
+    store.reindex()
+    return store.index()
+
+
 @command("dedupe", "points", "out")
 def run_dedupe(spark: SparkSession, args: Namespace) -> DataFrame:
     """Remove exact repeats of shots."""

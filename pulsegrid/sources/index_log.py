@@ -2,14 +2,17 @@
 
 Each version writes its added entries, and copies of those it removes. It also names its *chain*: the versions, back
 to the last checkpoint, that together make the index. Before a chain grows long, a commit writes the whole index again.
+
+Older tables have no chain: each of their versions holds the whole index. They are read as they are, and a checkpoint
+gives them one.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.sources.dataset import Dataset
@@ -21,13 +24,29 @@ _TABLE = "index"
 
 
 class IndexLog:
-    """``identity`` names the columns that tell an entry from every other that the index has ever had."""
-
-    def __init__(self, dataset: Dataset, identity: Sequence[str], longest_chain: int = LONGEST_CHAIN):
+    """``identity`` names the columns that tell an entry from every other that the index has ever had.
+
+    ``defaults`` are the values of the columns that entries from before the first chain lack.
+    """
+
+    def __init__(
+        self,
+        dataset: Dataset,
+        identity: Sequence[str],
+        longest_chain: int = LONGEST_CHAIN,
+        defaults: Mapping[str, Column] | None = None,
+    ):
         self._dataset, self._identity, self._longest_chain = dataset, list(identity), longest_chain
+        self._defaults = defaults or {}
+
+    def has_chain(self) -> bool:
+        """Whether the index can take changes."""
+        return self._dataset.folder.exists(_chain_file(self._dataset.latest()))
 
     def read(self) -> DataFrame:
         """The live entries. Only versions that removed some are looked at twice, so appends cost no join."""
+        if not self.has_chain():
+            return self._with_defaults(self._dataset.read(_TABLE))
         chain = self._chain()
         entries = self._scan(chain["versions"]).where("NOT removed").drop("removed")
         if not chain["removing"]:
@@ -37,7 +56,7 @@ class IndexLog:
 
     def read_all_ever(self) -> DataFrame:
         """Every entry that any version has had, some of them several times."""
-        return self._dataset.read_history(_TABLE).drop("removed")
+        return self._with_defaults(self._dataset.read_history(_TABLE).drop("removed"))
 
     def checkpoint(self, version: int, entries: DataFrame) -> None:
         """Make these entries the whole index."""
@@ -57,6 +76,10 @@ class IndexLog:
         changes = changes.selectExpr(*(f"CAST({one.name} AS {one.dataType.simpleString()})" for one in declared))
         self._write(version, changes, chain | {"versions": [*chain["versions"], version]})
 
+    def _with_defaults(self, entries: DataFrame) -> DataFrame:
+        known = {name: F.coalesce(name, value) for name, value in self._defaults.items() if name in entries.columns}
+        return entries.withColumns({**self._defaults, **known})
+
     def _write(self, version: int, changes: DataFrame, chain: dict[str, list[int]]) -> None:
         self._dataset.write(_TABLE, version, changes)
         self._dataset.folder.create(_chain_file(version), json.dumps(chain))

@@ -62,7 +62,7 @@ class IndexedTable:
     ):
         self.dataset = Dataset(spark, root)
         self.keys = list(keys)
-        self.log = IndexLog(self.dataset, [*_FOLDER, "vectors"])
+        self.log = IndexLog(self.dataset, [*_FOLDER, "vectors"], defaults=_unmarked())
         self._order, self._span = order, span
 
     def exists(self) -> bool:
@@ -127,8 +127,10 @@ class IndexedTable:
 
         Columns that the new rows lack are null. A folder that loses its last row leaves the table.
         """
+        if not self.log.has_chain():
+            self.reindex()
         dataset, totals = self.dataset, self._totals(found)
-        owner = {"version": F.regexp_extract("_file", "[0-9]+", 0).cast("int"), "dir": folder_name(self.keys)}
+        owner = {"version": _stored_version(), "dir": folder_name(self.keys)}
         found, no_rows = found.withColumns(owner), self._scan([]).drop(*ADDRESS)
         losses = found.groupBy(*_FOLDER).agg(*(total.alias(f"lost_{name}") for name, total in totals.items()))
         before, seen = materialize_with(self.index().join(losses, _FOLDER), vectors=F.collect_set("vectors"))
@@ -148,6 +150,19 @@ class IndexedTable:
         needed = [name for name in found.columns if name in (*self.keys, *self._summed, *ADDRESS)]
         self.amend(materialize(found.select(needed)), None, label)
 
+    def reindex(self) -> None:
+        """Describe every live folder afresh from its rows. Only the indexed columns are read, and no row is written.
+
+        Spans and bounds shrink to the rows that are not deleted. A table whose index has no chain needs this once
+        before an update, which does it unasked.
+        """
+        dataset, entries = self.dataset, self.index()
+        described = self._describe(_stored_version(), self._read_addressed(entries))
+        marked = described.drop(*_unmarked()).join(entries.select(*_FOLDER, *_unmarked()), _FOLDER)
+        with dataset.new_version("reindex") as version:
+            self.log.checkpoint(version, marked.select(*described.columns))
+            dataset.declare("data", version, dataset.schema("data", dataset.latest()))
+
     def _totals(self, rows: DataFrame) -> dict[str, Column]:
         """The statistics of a folder that are sums over its rows, so that those of deleted rows can be taken off."""
         return {"n_points": F.count("*")}
@@ -191,6 +206,9 @@ class IndexedTable:
         if not self.exists():
             self.publish(rows, label, **tables)
             return
+        if not self.log.has_chain():
+            self.reindex()
+            entries = None if entries is None else self.index().join(entries, _FOLDER, "left_semi")
         with self.dataset.new_version(label) as version:
             self.log.change(version, self._write(version, rows, tables), entries)
 
@@ -203,11 +221,12 @@ class IndexedTable:
             dataset.write(name, version, table(written) if callable(table) else table)
         return self._describe(version, written)
 
-    def _describe(self, version: int, written: DataFrame) -> DataFrame:
+    def _describe(self, version: int | Column, written: DataFrame) -> DataFrame:
         totals = (total.alias(name) for name, total in self._totals(written).items())
-        entries = written.groupBy(*self.keys).agg(*totals, *self._bounds(), *self._span_bounds("span"))
-        unmarked = {"n_deleted": F.lit(0).cast("long"), "vectors": F.lit(0)}
-        return entries.withColumns({"version": F.lit(version), "dir": folder_name(self.keys), **unmarked})
+        folders = written.groupBy(*self.keys, F.lit(version).alias("_version"))
+        entries = folders.agg(*totals, *self._bounds(), *self._span_bounds("span"))
+        place = {"version": F.col("_version"), "dir": folder_name(self.keys)}
+        return entries.withColumns(place | _unmarked()).drop("_version")
 
 
 class PointStore(IndexedTable):
@@ -303,6 +322,15 @@ def point_bounds() -> list[Column]:
     ]
 
 
+def _unmarked() -> dict[str, Column]:
+    return {"n_deleted": F.lit(0).cast("long"), "vectors": F.lit(0)}
+
+
+def _stored_version() -> Column:
+    """The version that holds an addressed row."""
+    return F.regexp_extract("_file", "[0-9]+", 0).cast("int")
+
+
 def _ranges(values: DataFrame, column: str) -> list[Row]:
     """The first and last value in each of ``SEARCH_RANGES`` equal steps between the least and the greatest."""
     least, greatest = values.agg(F.min(column), F.max(column)).first()

@@ -13,6 +13,8 @@ from pulsegrid.sources.store import PointStore
 from tests.rows import bag, files_under, height_row, plan_of, shot, table
 from tests.stops import Stop, stop_after_writing
 
+INDEXED = ("shotnumber", "delta_time", "longitude", "latitude", "rh95", "lon", "lat", "year")
+
 
 def rows_written(root, name, version):
     return sum(pq.read_metadata(file).num_rows for file in root.glob(f"{name}/version={version}/**/*.parquet"))
@@ -41,6 +43,37 @@ def test_one_changed_shot_in_the_busiest_tile_writes_one_row(spark, tmp_path):
         export.export_paths(spark, str(tmp_path))
 
 
+def store_without_a_chain(spark, tmp_path, rows):
+    """A store in the older form, whose index has no changes, no deletion marks and no sums of heights."""
+    model = publish.publish_tiled_store(table(spark, "shots", rows).select(*INDEXED), str(tmp_path / "model"))
+    store = PointStore(spark, str(tmp_path / "old"))
+    with store.dataset.new_version("publish") as version:
+        store.dataset.write("data", version, model.read(), store.keys)
+        store.dataset.write("index", version, model.index().drop("rh95_sum", "n_deleted", "vectors"))
+    return store
+
+
+def test_an_older_store_is_read_as_it_is_and_gets_a_chain_with_its_first_deletion(spark, tmp_path):
+    store = store_without_a_chain(spark, tmp_path, [shot(n, 1, shotnumber=n, rh95=10) for n in (1, 2, 3, 50)])
+    before = files_under(tmp_path / "old")
+    assert store.read().count() == 4 and files_under(tmp_path / "old") == before
+
+    store.delete(F.col("shotnumber") == 3)
+    described = "lon", "n_points", "n_deleted", "rh95_sum", "span_end"
+    assert bag(store.index(), *described) == {(0, 2, 1, 20, 3): 1, (50, 1, 0, 10, 50): 1}
+    store.reindex()
+    assert bag(store.index(), *described) == {(0, 2, 1, 20, 2): 1, (50, 1, 0, 10, 50): 1}
+    assert bag(store.read(), "shotnumber") == {(1,): 1, (2,): 1, (50,): 1}
+    assert before.items() <= files_under(tmp_path / "old").items()
+
+
+def test_a_partition_of_an_older_store_is_replaced_and_its_folder_retired(spark, tmp_path):
+    store = store_without_a_chain(spark, tmp_path, [shot(n, 1, shotnumber=n) for n in (1, 2, 50)])
+    store.replace(store.index().where("lon = 0"), table(spark, "shots", [shot(4, 1, shotnumber=4)]).select(*INDEXED))
+    assert bag(store.read(), "shotnumber") == {(4,): 1, (50,): 1}
+    assert bag(maintenance.retired_folders(store), "n_points") == {(2,): 1}
+
+
 def test_deletions_add_up_survive_a_stop_and_are_folded_in_by_compaction(spark, nothing_broadcast, tmp_path):
     random = Random(2)
     live = [shot(random.choice([1, 1, 1, 7]), 1, shotnumber=n // 2, rh95=n) for n in range(600)]
