@@ -116,10 +116,13 @@ class PolygonIndex:
         return verdicts.where("NOT inside").drop("inside")
 
 
-def points_in_areas(points: DataFrame, areas: DataFrame) -> DataFrame:
-    """Each shot with the ``area_id`` of every polygon area that contains it within the area's time window."""
+def points_in_areas(points: DataFrame, areas: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Each shot with the ``area_id`` of every polygon area that contains it within the area's time window.
+
+    ``carry`` names further columns of the areas that the pairs are to have.
+    """
     window = ("start_ts", "end_ts")
-    return PolygonIndex(areas, window).join(points, in_window(shot_time())).drop(*window)
+    return PolygonIndex(areas, [*window, *carry]).join(points, in_window(shot_time())).drop(*window)
 
 
 def points_outside_areas(points: DataFrame, areas: DataFrame) -> DataFrame:

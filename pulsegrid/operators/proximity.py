@@ -29,10 +29,13 @@ def points_in_discs(points: DataFrame, discs: DataFrame, condition: Column | Non
     return pairs.withColumn("squared_distance", distance).drop("disc_x", "disc_y", "radius_deg")
 
 
-def points_near_sites(points: DataFrame, sites: DataFrame) -> DataFrame:
-    """Each shot with the ``site_id`` of every site whose own radius reaches it, and their ``distance_deg``."""
+def points_near_sites(points: DataFrame, sites: DataFrame, condition: Column | None = None) -> DataFrame:
+    """Each shot with the ``site_id`` of every site whose own radius reaches it, and their ``distance_deg``.
+
+    A further ``condition`` on the pairs sees the site as ``disc_x``, ``disc_y`` and ``radius_deg``.
+    """
     discs = sites.where(is_placed("lon", "lat")).select("site_id", "lon", "lat", "radius_deg")
-    pairs = points_in_discs(points, discs)
+    pairs = points_in_discs(points, discs, condition)
     return pairs.withColumn("distance_deg", F.sqrt("squared_distance")).drop("squared_distance")
 
 

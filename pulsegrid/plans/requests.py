@@ -8,18 +8,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.grid import TILE_KEYS, is_placed
+from pulsegrid.functions.geometry import least_squared_distance
+from pulsegrid.functions.grid import TILE_BOX, TILE_KEYS, is_placed
 from pulsegrid.functions.measures import masked
-from pulsegrid.operators.areas import IS_POLYGON, usable_areas
-from pulsegrid.operators.filters import Columns, resolve_columns, union_selections
+from pulsegrid.functions.time import MISSION_YEARS
+from pulsegrid.operators.areas import IS_POLYGON, usable_areas, wants_year
+from pulsegrid.operators.filters import Columns, filter_years, resolve_columns, union_selections
 from pulsegrid.operators.lookup import Lookup
 from pulsegrid.operators.polygons import points_in_areas
 from pulsegrid.operators.proximity import points_near_sites
 from pulsegrid.operators.subsets import point_list_query
 from pulsegrid.operators.tiles import tiles_by_geometry, tiles_by_points, tiles_by_radius
-from pulsegrid.sources.dataset import Dataset, cluster
+from pulsegrid.sources.dataset import Dataset
 from pulsegrid.sources.store import Source, narrowed, read_tiles, tile_index
-from pulsegrid.staging import materialize
+from pulsegrid.staging import materialize, materialize_as_table
 
 _REQUEST = ["kind", "request_id"]
 
@@ -42,19 +44,20 @@ def serve_requests(
     A polygon *area* finds the rows that it contains in its years and window, a *site* those within its radius,
     and a *list* those in the box around its sites. Each finds only rows that are stored in its own selection.
     The report has the selected tile-years with their rows, and the count and summed ``rh95`` of those found.
+
+    The found rows can outnumber the stored ones, so they are written by the tasks that find them. Each file is in
+    the order of the requests, and a request's rows may lie in several files.
     """
     index, sites = tile_index(source), sites.where(is_placed("lon", "lat"))
     polygons = materialize(usable_areas(areas).where(IS_POLYGON))
     tile_years = tiles_by_geometry(index, polygons), tiles_by_radius(index, sites), tiles_by_points(index, sites)
-    pair = F.struct(*_REQUEST, *TILE_KEYS).alias("pair")
-    selection = Lookup.of(_by_kind(*tile_years, [*TILE_KEYS, "n_points"]).select(pair, "n_points"), "pair", "n_points")
-    selected = selection.table.select("pair.*", "n_points")
+    selected = materialize_as_table(_by_kind(*tile_years, [*TILE_KEYS, "n_points"]))
 
     points = read_tiles(narrowed(source, None, columns, "shotnumber", "delta_time", "rh95"), selected)
     chosen = list(dict.fromkeys([*resolve_columns(points.columns, columns), "shotnumber", "rh95", *TILE_KEYS]))
-    pairs = points_in_areas(points, polygons), points_near_sites(points, sites), point_list_query(points, sites)
-    found = selection.select().join(_by_kind(*pairs, chosen).select("*", pair), F.col("shotnumber"), "left_semi")
-    dataset = Dataset(areas.sparkSession, out_dir).save("requests", data=cluster(found.drop("pair"), _REQUEST))
+    pairs = _found_by_areas(points, polygons, selected), _found_by_sites(points, sites), point_list_query(points, sites)
+    found = _by_kind(*pairs, chosen).sortWithinPartitions(*_REQUEST)
+    dataset = Dataset(areas.sparkSession, out_dir).save("requests", data=found)
 
     tallies = union_selections(
         _by_kind(polygons, sites, sites, []),
@@ -65,6 +68,21 @@ def serve_requests(
     return tallies.groupBy(*_REQUEST).agg(*sums)
 
 
+def _found_by_areas(points: DataFrame, polygons: DataFrame, selected: DataFrame) -> DataFrame:
+    """The rows in each area that are stored in its years and tiles. Only the tiles need to be looked up."""
+    pairs = points_in_areas(points, polygons, carry=["years"]).where(wants_year())
+    area_tile = F.struct("area_id", "lon", "lat").alias("area_tile")
+    tile_years = selected.where("kind = 'area'").withColumnRenamed("request_id", "area_id")
+    tiles = Lookup.of(tile_years.groupBy(area_tile).agg(F.sum("n_points").alias("n_points")), "area_tile", "n_points")
+    return tiles.select().join(pairs.select("*", area_tile), F.col("shotnumber"), "left_semi")
+
+
+def _found_by_sites(points: DataFrame, sites: DataFrame) -> DataFrame:
+    """The rows near each site whose stored keys pass the test by which the site selects its tile-years."""
+    reaches_tile = f"{least_squared_distance(TILE_BOX, 'disc_x', 'disc_y')} <= radius_deg * radius_deg"
+    return points_near_sites(filter_years(points, MISSION_YEARS), sites, F.expr(reaches_tile))
+
+
 def _by_kind(areas: DataFrame, sites: DataFrame, lists: DataFrame, columns: list[str]) -> DataFrame:
     kinds = {"area": areas, "site": sites, "list": lists}
     named = (rows.selectExpr(f"'{kind}' AS kind", f"{kind}_id AS request_id", *columns) for kind, rows in kinds.items())
