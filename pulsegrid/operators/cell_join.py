@@ -7,6 +7,10 @@ lives on one grid, so a pair meets at most once and nothing has to be de-duplica
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +18,9 @@ from pulsegrid.functions.columns import Sql, term
 from pulsegrid.functions.geometry import BOUNDS, WORLD, Box, in_box
 from pulsegrid.functions.grid import CELL, PACKED_AXIS_BITS, cell_box, index_sql, is_placed, packed_sql
 from pulsegrid.operators.cells import explode_cells
-from pulsegrid.operators.lookup import Lookup
 from pulsegrid.operators.salting import crowded_keys, salted_join
-from pulsegrid.staging import fits_broadcast, materialize, materialize_with, total_bytes
+from pulsegrid.operators.sparse_join import sparse_join, split_by_keys
+from pulsegrid.staging import fits_broadcast, materialize_with, total_bytes
 
 # Cell sizes in degrees. They are powers of two, so that indexes and cell edges are exact in doubles.
 _BITS_PER_LEVEL = 3
@@ -42,74 +46,79 @@ def cover_boxes(regions: DataFrame, box: Box) -> DataFrame:
 
 
 class CellIndex:
-    """Regions by cell, stored once and measured.
+    """Regions by cell, stored once as ``cells`` and measured grid by grid.
 
-    An index that is small enough is broadcast, and the points are never shuffled. A larger one is merged with
-    the points by cell, and its crowded cells are salted. Either way, the box around all regions goes to the scan.
+    The smallest grids are broadcast, as many as fit together, and no point is shuffled for them. The others are
+    merged with the points by cell, and their crowded cells are salted. Bloom filters keep from that shuffle the points
+    in cells without a region, and the regions in cells without a point. The box around all regions goes to the scan.
     """
 
     def __init__(self, cells: DataFrame):
         """``cells`` has ``level``, ``cell_x`` and ``cell_y``, and whatever the conditions and results need."""
         cells = cells.drop("grid_size")
         bounds = {name: F.expr(f"{name[1:]}({edge})") for name, edge in zip(BOUNDS, cell_box(_GRID_SIZE, _GRID_SIZE))}
-        stored, measured = materialize_with(cells, size=total_bytes(cells), levels=F.collect_set("level"), **bounds)
-        self._cells = stored.withColumn("grid_cell", F.expr(_key("level", *CELL))).drop("level", *CELL)
+        per_grid = {f"bytes_{level}": total_bytes(cells, f"level = {level}") for level in range(len(GRID_SIZES))}
+        self.cells, measured = materialize_with(cells, **per_grid, **bounds)
         self._extent = Box(*(measured[name] or 0.0 for name in BOUNDS))
-        self._levels = sorted(measured["levels"]) or [0]
-        self._broadcast = fits_broadcast(cells, measured["size"])
+
+        sizes = {level: measured[name] for level, name in enumerate(per_grid) if measured[name]} or {0: 0}
+        levels = sorted(sizes, key=sizes.get)
+        n_broadcast = sum(fits_broadcast(cells, total) for total in accumulate(map(sizes.get, levels)))
+        self._broadcast_levels, self._merged_levels = levels[:n_broadcast], levels[n_broadcast:]
+        if self._merged_levels:
+            occupied = self._regions(self._merged_levels).select("grid_cell").distinct()
+            self._occupied, seen = materialize_with(occupied, n_cells=F.count("*"))
+            self._n_occupied = seen["n_cells"]
+
+    @property
+    def is_broadcast(self) -> bool:
+        return not self._merged_levels
 
     def join(self, points: DataFrame, condition: Column, x: str = "longitude", y: str = "latitude") -> DataFrame:
         """Pair each placed point with the regions that cover the position ``x``, ``y`` and meet the condition."""
-        probes = self._probes(points, x, y)
-        return self._match(probes, self._cells, self._crowded(probes), condition, "inner")
+        nearby = points.where(is_placed()).where(in_box(self._extent, x, y))
+        ways = (self._look_up, self._broadcast_levels), (self._merge, self._merged_levels)
+        pairs = (match(_probes(nearby, levels, x, y), levels, condition) for match, levels in ways if levels)
+        return reduce(DataFrame.union, pairs)
 
     def exclude(self, points: DataFrame, condition: Column) -> DataFrame:
-        """The placed points for which no region meets the condition.
-
-        Without a broadcast, the regions meet only distinct positions. The whole rows are then shuffled once,
-        and only those from a square degree in which some position is covered.
-        """
+        """The placed points for which no region meets the condition."""
         remaining = points.where(is_placed())
-        if self._broadcast:
-            for level in self._levels:
-                probes = remaining.withColumn("grid_cell", F.expr(_point_key(level, *_POSITION)))
-                remaining = self._match(probes, self._cells.where(_level() == level), None, condition, "left_anti")
+        for level in self._broadcast_levels:
+            probes = remaining.withColumn("grid_cell", F.expr(_point_key(level, *_POSITION)))
+            remaining = self._look_up(probes, [level], condition, "left_anti")
+        if self.is_broadcast:
             return remaining
+        probes = _probes(remaining, self._merged_levels, *_POSITION)
+        covered = self._merge(probes, self._merged_levels, condition).select(*_POSITION).distinct()
+        return sparse_join(remaining, covered, _POSITION, "left_anti").select(remaining["*"])
 
-        probes = materialize(self._probes(points, *_POSITION).groupBy("grid_cell", *_POSITION).count())
-        covered = self._match(probes, self._cells, self._crowded(probes), condition, "left_semi").distinct()
-        position, degree = F.struct(*_POSITION).alias("position"), F.expr(_point_key(0, *_POSITION))
-        covered = Lookup.of(covered.select(position, degree.alias("occupied"), "count"), "position", "count")
-        degrees = F.broadcast(covered.table.select("occupied").distinct())
-        near, far = (remaining.join(degrees, degree == F.col("occupied"), how) for how in ("left_semi", "left_anti"))
-        near = covered.join(near.select("*", position), F.spark_partition_id(), "left_anti")
-        return far.union(near.drop("position"))
-
-    def _probes(self, points: DataFrame, x: str, y: str) -> DataFrame:
-        keys = ", ".join(_point_key(level, x, y) for level in self._levels)
-        nearby = points.where(is_placed()).where(in_box(self._extent, x, y))
-        probes = nearby.selectExpr("*", f"explode(array({keys})) AS grid_cell")
-        if self._broadcast:
-            return probes
-        # A point is shuffled only for the grids that have a region in its square degree. The globe bounds this
-        # table: 361 by 181 square degrees for each of the four grids.
-        degrees = self._cells.select(_square_degree().alias("occupied")).distinct()
-        return probes.join(F.broadcast(degrees), _square_degree() == F.col("occupied"), "left_semi")
-
-    def _crowded(self, probes: DataFrame) -> DataFrame | None:
-        """A stream's points cannot be counted ahead, so they are taken to crowd where the regions do."""
-        counted = self._cells if probes.isStreaming else probes
-        return None if self._broadcast else crowded_keys(counted, self._cells, "grid_cell")
-
-    def _match(
-        self, probes: DataFrame, cells: DataFrame, crowded: DataFrame | None, condition: Column, how: str
-    ) -> DataFrame:
-        if crowded is not None:
-            salt = F.xxhash64("longitude", "latitude", F.spark_partition_id())
-            return salted_join(probes, cells, "grid_cell", crowded, salt, condition, how).drop("grid_cell")
-        cells = F.broadcast(cells.withColumnRenamed("grid_cell", "region_cell"))
+    def _regions(self, levels: Sequence[int]) -> DataFrame:
+        cells = self.cells.where(F.col("level").isin(*levels))
+        return cells.withColumn("grid_cell", F.expr(_key("level", *CELL))).drop("level", *CELL)
+
+    def _look_up(self, probes: DataFrame, levels: Sequence[int], condition: Column, how: str = "inner") -> DataFrame:
+        cells = F.broadcast(self._regions(levels).withColumnRenamed("grid_cell", "region_cell"))
         return probes.join(cells, F.expr("grid_cell = region_cell") & condition, how).drop("grid_cell", "region_cell")
 
+    def _merge(self, probes: DataFrame, levels: Sequence[int], condition: Column) -> DataFrame:
+        cells = self._regions(levels)
+        probes, _ = split_by_keys(probes, self._occupied, self._n_occupied)
+        if probes.isStreaming:
+            # A stream's points cannot be counted ahead, so they are taken to crowd where the regions do.
+            crowded = crowded_keys(cells, cells, "grid_cell")
+        else:
+            visited, seen = materialize_with(probes.groupBy("grid_cell").count(), n_cells=F.count("*"))
+            cells, _ = split_by_keys(cells, visited.select("grid_cell"), seen["n_cells"])
+            crowded = crowded_keys(visited, cells, "grid_cell", weight="count")
+        salt = F.xxhash64(*_POSITION, F.spark_partition_id())
+        return salted_join(probes, cells, "grid_cell", crowded, salt, condition, "inner").drop("grid_cell")
+
+
+def _probes(points: DataFrame, levels: Sequence[int], x: str, y: str) -> DataFrame:
+    keys = ", ".join(_point_key(level, x, y) for level in levels)
+    return points.selectExpr("*", f"explode(array({keys})) AS grid_cell")
+
 
 def _key(level: object, cell_x: str, cell_y: str) -> str:
     return f"shiftleft(bigint({level}), {_LEVEL_SHIFT}) | {packed_sql(cell_x, cell_y)}"
@@ -117,13 +126,3 @@ def _key(level: object, cell_x: str, cell_y: str) -> str:
 
 def _point_key(level: int, x: str, y: str) -> str:
     return _key(level, index_sql(x, GRID_SIZES[level]), index_sql(y, GRID_SIZES[level]))
-
-
-def _level() -> Column:
-    return F.shiftright("grid_cell", _LEVEL_SHIFT)
-
-
-def _square_degree() -> Column:
-    """A key that all cells of one grid in one square degree share: their own, with the finer bits set."""
-    finer_bits = f"(shiftleft(1L, {_BITS_PER_LEVEL} * int(shiftright(grid_cell, {_LEVEL_SHIFT}))) - 1)"
-    return F.expr(f"grid_cell | shiftleft({finer_bits}, {PACKED_AXIS_BITS}) | {finer_bits}")

@@ -77,6 +77,12 @@ class PolygonIndex:
             .withColumns({**Box.of_columns().named("area_"), "strips": F.expr("IF(on_outline, strips, NULL)")})
             .select("area_id", *carry, "level", "cell_x", "cell_y", *_ENVELOPE, *_STRIPS)
         )
+        self._crowded_index = self._index
+        if self._n_edges and not self._index.is_broadcast:
+            # Finding the positions in crowded strips takes only the cells that have some, and none of their edges.
+            with_crowded = self._index.cells.where("exists(strips, strip -> strip IS NULL)")
+            emptied = F.expr("transform(strips, strip -> slice(strip, 1, 0))")
+            self._crowded_index = CellIndex(with_crowded.withColumn("strips", emptied))
 
         strips = bands.selectExpr("band_id", "posexplode(strips) AS (strip_number, strip)").where(crowded)
         parts = strips.selectExpr(_STRIP_ID, "posexplode(strip) AS (part, edges)")
@@ -88,13 +94,10 @@ class PolygonIndex:
         If there are crowded strips, a first pass over the positions settles those, so the points must not be a stream.
         Filter the points first: a filter on the pairs doesn't reach their scan.
         """
-        in_envelope = F.expr(in_box(_ENVELOPE))
-        candidates = self._index.join(points, in_envelope if condition is None else in_envelope & condition)
-        near_edges = f"get(strips, {_STRIP_AT_POINT})"
-        if_crowded = f"IF(strips IS NOT NULL AND {near_edges} IS NULL, {_STRIP_AT_POINT}, NULL) AS strip_number"
-        candidates = candidates.selectExpr("*", f"{near_edges} AS near_edges", if_crowded)
+        candidates = _candidates(self._index, points, condition)
         if self._n_edges:
-            undecided = candidates.where("edge_rows > 0 AND strip_number IS NOT NULL").select(*_PLACE)
+            undecided = _candidates(self._crowded_index, points, condition)
+            undecided = undecided.where("edge_rows > 0 AND strip_number IS NOT NULL").select(*_PLACE)
             candidates = sparse_join(candidates, self._outside(undecided), _PLACE, "left_anti").select(candidates["*"])
         return _within_near_edges(candidates.drop(*_ENVELOPE, *_STRIPS, "strip_number"))
 
@@ -143,6 +146,15 @@ def clip_polygon(points: DataFrame, region: Region) -> DataFrame:
     return inside.drop("area_id").toDF(*points.columns)
 
 
+def _candidates(index: CellIndex, points: DataFrame, condition: Column | None) -> DataFrame:
+    """Points in the envelopes of their cells' areas, with their strip's ``near_edges`` or, if crowded, its number."""
+    in_envelope = F.expr(in_box(_ENVELOPE))
+    pairs = index.join(points, in_envelope if condition is None else in_envelope & condition)
+    near_edges = f"get(strips, {_STRIP_AT_POINT})"
+    if_crowded = f"IF(strips IS NOT NULL AND {near_edges} IS NULL, {_STRIP_AT_POINT}, NULL) AS strip_number"
+    return pairs.selectExpr("*", f"{near_edges} AS near_edges", if_crowded)
+
+
 def _within_near_edges(candidates: DataFrame) -> DataFrame:
     """The candidates that their ``near_edges`` enclose, and those that need no test and have null there.
 

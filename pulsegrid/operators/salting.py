@@ -14,12 +14,14 @@ from pulsegrid.staging import fits_broadcast, materialize_with, task_count, tota
 SLICES_PER_TASK = 16
 
 
-def crowded_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def crowded_keys(rows: DataFrame, table: DataFrame, key: str, weight: str | None = None) -> DataFrame:
     """The keys with more than a fair share of all pairs, and into how many ``slices`` to cut each.
 
     By that definition there are fewer than ``SLICES_PER_TASK`` of them per task, so they are broadcast.
+    If the rows are counted already, ``weight`` names the column with their counts.
     """
-    left, right = rows.groupBy(key).agg(F.count("*").alias("n")), table.groupBy(key).agg(F.count("*").alias("m"))
+    n_rows = F.sum(weight) if weight else F.count("*")
+    left, right = rows.groupBy(key).agg(n_rows.alias("n")), table.groupBy(key).agg(F.count("*").alias("m"))
     pairs = left.join(right, key).selectExpr(key, "double(n) * m AS pairs")
     pairs, totals = materialize_with(pairs, pairs=F.sum("pairs"))
     share = (totals["pairs"] or 1.0) / (SLICES_PER_TASK * task_count(rows))
