@@ -102,10 +102,14 @@ class PolygonIndex:
         return _within_near_edges(candidates.drop(*_ENVELOPE, *_STRIPS, "strip_number"))
 
     def exclude(self, points: DataFrame) -> DataFrame:
-        """The placed points that no area contains. Only their positions are tested, and only in outline cells."""
-        covered = self.join(points.select(*_POSITION), F.expr("strips IS NOT NULL")).select(*_POSITION).distinct()
-        off_inner_cells = self._index.exclude(points, F.expr(f"strips IS NULL AND {in_box(_ENVELOPE)}"))
-        return sparse_join(off_inner_cells, covered, _POSITION, "left_anti").select(off_inner_cells["*"])
+        """The placed points that no area contains.
+
+        Those in the inner cells of broadcast grids are dropped at once. The positions of the others meet the index
+        in one join, and a whole row is shuffled at most once, to be matched with its covered position.
+        """
+        remaining = self._index.thin(points, F.expr(f"strips IS NULL AND {in_box(_ENVELOPE)}"))
+        covered = self.join(remaining.select(*_POSITION)).select(*_POSITION).distinct()
+        return sparse_join(remaining, covered, _POSITION, "left_anti").select(remaining["*"])
 
     def _outside(self, places: DataFrame) -> DataFrame:
         """The distinct positions in crowded strips that lie on no edge, and cross each part an even number of times."""

@@ -4,6 +4,7 @@ import pytest
 
 from pulsegrid.operators import cell_join
 from pulsegrid.operators.areas import usable_areas
+from pulsegrid.operators.polygons import points_outside_areas
 from pulsegrid.sources.schemas import SHOTS
 from pulsegrid.staging import BROADCAST_SETTING
 from pulsegrid.streaming.runner import file_stream
@@ -54,3 +55,10 @@ def test_a_feed_shuffles_only_the_shots_and_cells_that_meet(spark, tmp_path, sho
     deliveries = [*enumerate(IN_PLOTS), (FOREST, IN_FOREST), (COMB, IN_TOOTH)]
     assert bag(read_feed(spark, feed), "area_id", "longitude", "latitude") == {(n, *xy): 2 for n, xy in deliveries}
     assert merges == [(2 * len(IN_PLOTS), len(IN_PLOTS))]
+
+
+def test_a_mask_merges_the_positions_with_the_index_once(shots, areas, merges):
+    outside = points_outside_areas(shots, areas)
+    assert outside.columns == shots.columns
+    assert bag(outside, "longitude", "latitude") == dict.fromkeys([BETWEEN_TEETH, *ELSEWHERE], 2)
+    assert merges == [(2 * len(IN_PLOTS), len(IN_PLOTS))]
