@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.columns import row_digest
+from pulsegrid.functions.columns import quoted, row_digest
 from pulsegrid.operators.filters import Columns, resolve_columns
 from pulsegrid.operators.lookup import Lookup
+from pulsegrid.operators.sparse_join import split_by_keys
+from pulsegrid.session import scoped_settings
 from pulsegrid.sources.dataset import Dataset
 from pulsegrid.sources.store import Source, read_all
+from pulsegrid.staging import materialize, task_count
+
+# About so many rows, or single values, are grouped or sorted by one task. Larger editions take more tasks.
+ROWS_PER_TASK = 500_000
 
 
 def diff_editions(old: Source, new: Source, out_dir: str, columns: Columns = "reduced") -> DataFrame:
@@ -20,7 +28,7 @@ def diff_editions(old: Source, new: Source, out_dir: str, columns: Columns = "re
     number is shuffled.
 
     The report says whether a number was added, removed or changed, and for a changed one which columns have
-    other sets of values.
+    other sets of values. Only a changed number with several rows in one edition is taken apart into single values.
     """
     old, new = read_all(old), read_all(new)
     wanted = {"shotnumber", *resolve_columns(old.columns, columns)}
@@ -29,15 +37,28 @@ def diff_editions(old: Source, new: Source, out_dir: str, columns: Columns = "re
     both, is_new = old.union(new), F.col("edition") == "new"
 
     balance = F.sum(F.when(is_new, 1).otherwise(-1) * row_digest(compared))
-    numbers = both.groupBy("shotnumber").agg(balance.alias("balance"), F.count("*").alias("n_rows"))
-    differing = Lookup.of(numbers.where("balance != 0").drop("balance"), "shotnumber", "n_rows")
+    counts = F.count_if(~is_new).alias("n_old"), F.count_if(is_new).alias("n_new")
+    numbers = both.groupBy("shotnumber").agg(balance.alias("balance"), *counts).where("balance != 0").drop("balance")
     dataset = Dataset(old.sparkSession, out_dir)
-    changes = dataset.save("diff", changes=differing.join(both, F.struct(*compared), "left_semi")).read("changes")
+    with scoped_settings(old.sparkSession, _shuffle_settings(both, both.count())):
+        differing = Lookup.of(numbers.withColumn("n_rows", F.expr("n_old + n_new")), "shotnumber", "n_rows")
+        if not differing.small:
+            both, _ = split_by_keys(both, differing.select().table, differing.table.count())
+        salt = F.struct(*compared)
+        changes = dataset.save("diff", changes=differing.select().join(both, salt, "left_semi")).read("changes")
+
+        changed = differing.where(F.expr("n_old > 0 AND n_new > 0"))
+        pairs, groups = (
+            changed.where(size).select().join(changes, salt, "left_semi")
+            for size in (F.col("n_rows") == 2, F.col("n_rows") > 2)
+        )
+        unequal, groups = materialize(_unequal_values(pairs, compared)), materialize(groups)
+    unequal = unequal.union(_differing_columns(groups, compared))
 
-    counts = changes.groupBy("shotnumber").agg(F.count_if(~is_new).alias("n_old"), F.count_if(is_new).alias("n_new"))
     change = F.when(F.col("n_old") == 0, "added").when(F.col("n_new") == 0, "removed").otherwise("changed")
     names = F.concat_ws(",", F.transform("positions", lambda position: F.lit(compared)[position]))
-    return counts.join(_differing_columns(changes, compared), "shotnumber", "left").select(
+    report = differing.table.repartition(_task_count(changes, differing.table.count()), "shotnumber")
+    return report.join(unequal.hint("merge"), "shotnumber", "left").select(
         "shotnumber",
         change.alias("change"),
         "n_old",
@@ -46,13 +67,37 @@ def diff_editions(old: Source, new: Source, out_dir: str, columns: Columns = "re
     )
 
 
-def _differing_columns(changes: DataFrame, compared: list[str]) -> DataFrame:
+def _unequal_values(rows: DataFrame, compared: list[str]) -> DataFrame:
+    """For numbers with one row in each edition, the ``positions`` of the columns in which the two differ."""
+    old, new = (rows.where(F.col("edition") == name).alias(name) for name in ("old", "new"))
+    unequal = (f"IF(old.{name} <=> new.{name}, NULL, {n})" for n, name in enumerate(map(quoted, compared)))
+    pairs = old.join(new.hint("merge"), F.expr("old.shotnumber = new.shotnumber"))
+    return pairs.selectExpr("old.shotnumber", f"array_compact(array({', '.join(unequal)})) AS positions")
+
+
+def _differing_columns(rows: DataFrame, compared: list[str]) -> DataFrame:
     """Per shot number, the ``positions`` of the columns with a value that only one edition has."""
-    kinds = dict(changes.dtypes)
+    n_cells, kinds = rows.count() * len(compared), dict(rows.dtypes)
+    # Equal rows of both editions go to the same task, and a number with very many rows to all tasks.
+    rows = rows.repartition(_task_count(rows, n_cells), *compared)
     # Adding zero turns -0.0 into 0.0, which is equal but would be spelled differently.
     texts = ((F.col(name) + 0.0 if kinds[name] == "double" else F.col(name)).cast("string") for name in compared)
-    cells = changes.select("shotnumber", "edition", F.posexplode(F.array(*texts)).alias("position", "value"))
+    cells = rows.select("shotnumber", "edition", F.posexplode(F.array(*texts)).alias("position", "value"))
     is_new = F.col("edition") == "new"
     values = cells.groupBy("shotnumber", "position", "value").agg((F.min(is_new) == F.max(is_new)).alias("one_sided"))
     positions = F.sort_array(F.collect_set("position")).alias("positions")
-    return values.where("one_sided").groupBy("shotnumber").agg(positions)
+    with scoped_settings(rows.sparkSession, _shuffle_settings(rows, n_cells)):
+        return materialize(values.where("one_sided").groupBy("shotnumber").agg(positions))
+
+
+def _task_count(frame: DataFrame, n_rows: int) -> int:
+    return max(task_count(frame), math.ceil(n_rows / ROWS_PER_TASK))
+
+
+def _shuffle_settings(frame: DataFrame, n_rows: int) -> dict[str, object]:
+    """Settings under which a shuffle has more partitions, and not larger ones, the more rows it has."""
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": max(partitions, _task_count(frame, n_rows)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    }

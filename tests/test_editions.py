@@ -1,5 +1,9 @@
 """Comparing two editions of the point table."""
 
+from collections import Counter
+
+from pyspark.sql import functions as F
+
 from pulsegrid.plans.editions import diff_editions
 from pulsegrid.sources.dataset import Dataset
 from tests.rows import bag, shot, table
@@ -33,3 +37,18 @@ def test_rows_are_compared_as_multisets_and_the_change_set_leads_from_old_to_new
 def test_an_edition_does_not_differ_from_itself(spark, tmp_path):
     shots = table(spark, "shots", [shot(NAN, 1), shot(1, 1, cover=None)] * 2)
     assert diff_editions(shots, shots, str(tmp_path), "all").collect() == []
+
+
+def test_more_changes_take_more_tasks_and_not_larger_ones(spark, tmp_path, nothing_broadcast, monkeypatch):
+    monkeypatch.setattr("pulsegrid.plans.editions.ROWS_PER_TASK", 50, raising=False)
+    old = spark.range(600).selectExpr("greatest(id, 99) AS shotnumber", "id % 7 AS rh95", "id AS cover")
+    new = old.selectExpr("IF(cover < 500, shotnumber, -cover) AS shotnumber", "6 - rh95 AS rh95", "cover + 1 AS cover")
+    report = diff_editions(old, new, str(tmp_path), "all")
+
+    expected = [(99, "changed", 100, 100, "cover")]
+    expected += [(number, "changed", 1, 1, "cover" if number % 7 == 3 else "rh95,cover") for number in range(100, 500)]
+    expected += [(number, "removed", 1, 0, None) for number in range(500, 600)]
+    expected += [(-number, "added", 0, 1, None) for number in range(500, 600)]
+    rows = report.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:-1] for row in rows) == sorted(expected)
+    assert max(Counter(row.task for row in rows).values()) <= 100
